@@ -69,6 +69,7 @@ def field_uses(reports: DataFrame) -> DataFrame:
     tables = F.when(F.col("in_filter"), F.array("origin.Entity")).otherwise(_aliased_tables())
     return (
         with_document(elements, "visual", visual_config, shapes.VISUAL_QUERY)
+        .where("level != 'visual' OR visual IS NOT NULL")
         .select(
             "report_id",
             "page_id",
