@@ -10,6 +10,7 @@ from importlib import import_module
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tenantlens.session import build_session
@@ -73,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tenantlens").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"tenantlens: {error}", file=sys.stderr)
         return 2
     if save:

@@ -22,13 +22,14 @@ def decode_payload(payload: ColumnOrName) -> Column:
 
 
 def _decode_exactly(payload: ColumnOrName) -> Column:
-    """Spark's decoder forgives white space and missing padding; the length reveals both."""
-    return let(
-        F.try_to_binary(payload, F.lit("base64")),
-        lambda content: F.when(
-            F.octet_length(payload) == F.ceil(F.octet_length(content) / 3) * 4, content
-        ),
-    )
+    """Spark's decoder forgives white space and missing padding, so check for both."""
+
+    def checked(content: Column) -> Column:
+        size = F.octet_length(content)
+        is_padded = (size % 3 == 0) | F.endswith(payload, F.lit("="))
+        return F.when(is_padded & (F.octet_length(payload) == F.ceil(size / 3) * 4), content)
+
+    return let(F.try_to_binary(payload, F.lit("base64")), checked)
 
 
 def _one_line(text: ColumnOrName) -> Column:

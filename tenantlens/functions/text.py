@@ -42,6 +42,13 @@ def whitespace_as_html(text: ColumnOrName) -> Column:
     return F.replace(F.replace(text, F.lit("\n"), F.lit("<br>")), F.lit("\t"), F.lit("&emsp;"))
 
 
+def xml_escaped(text: ColumnOrName) -> Column:
+    """A text made safe to stand between XML tags."""
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return text
+
+
 def file_extension(path: ColumnOrName) -> Column:
     """A file name from its last dot on. Leading dots don't count; no dot gives ''."""
     name = F.ltrim(F.substring_index(path, "/", -1), F.lit("."))

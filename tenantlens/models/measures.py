@@ -22,10 +22,11 @@ _MEASURE = ("model_id", "table_name", "measure_name", "measure_expression")
 def open_registry(catalogs: DataFrame, store: Store) -> DataFrame:
     """The stored measures plus those that only the catalogs know.
 
-    `created_by` is the request that added a measure; `requested_at` and `request_id` are
-    those of its last update.
+    `created_by` is the time and id of the request that added a measure; `requested_at` and
+    `request_id` are those of its last update.
     """
-    collected = listing(catalogs, "measure").selectExpr("*", "bigint(NULL) AS created_by")
+    no_request = F.lit(None).cast("struct<requested_at: timestamp, request_id: bigint>")
+    collected = listing(catalogs, "measure").withColumn("created_by", no_request)
     return store.registry(REGISTRY, never_changed(collected), _NAME)
 
 
@@ -33,7 +34,8 @@ def judge_creations(requests: DataFrame, registry: DataFrame, tables: DataFrame)
     """Add the status that each creation request gets when they act one after another.
 
     No replay is needed: of the requests that could create a name, the earliest does, and
-    every request for that name after it finds the name taken.
+    every request for that name after it finds the name taken. `created_by` is set on the
+    requests whose measure is still to be inserted.
     """
     taken = registry.groupBy(*_NAME).agg(F.struct(F.max("created_by").alias("by")).alias("taken"))
     checked = flag_exists(
@@ -44,18 +46,20 @@ def judge_creations(requests: DataFrame, registry: DataFrame, tables: DataFrame)
         .groupBy(*_NAME)
         .agg(F.min("turn").alias("winning_turn"))
     )
-    refusals = {
+    # A name created in an earlier run is still free for the requests before its creator, but
+    # only for explaining their refusal: one that arrives late cannot create it again.
+    rules = {
         "missing_model": "model_id IS NULL",
         "invalid": "measure_name IS NULL OR measure_expression IS NULL",
-        "created": "taken.by = request_id",
-        "exists": "taken IS NOT NULL OR winning_turn < turn",
+        "created": "taken.by = turn",
+        "exists": "IF(taken.by > turn, has_table, taken IS NOT NULL) OR winning_turn < turn",
         "missing_table": "NOT has_table",
     }
     return lookup(checked, winners, _NAME).select(
         "request_id",
         *_MEASURE,
-        first_label(refusals, "created").alias("status"),
-        F.expr("winning_turn <=> turn AS is_new"),
+        first_label(rules, "created").alias("status"),
+        F.expr("IF(winning_turn = turn, turn, NULL) AS created_by"),
     )
 
 
@@ -69,8 +73,8 @@ def create_measures(
     """
     registry = open_registry(catalogs, store)
     decisions = store.publish(DECISIONS, judge_creations(requests, registry, tables))
-    new = decisions.where("is_new").selectExpr(*_MEASURE, "request_id AS created_by")
-    outcomes = decisions.drop("measure_expression", "is_new")
+    new = decisions.where("created_by IS NOT NULL").select(*_MEASURE, "created_by")
+    outcomes = decisions.drop("measure_expression", "created_by")
     store.publish_all(
         {
             REGISTRY: registry.unionByName(never_changed(new)),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import or_zero
-from tenantlens.functions.text import qualified_name
+from tenantlens.functions.text import qualified_name, xml_escaped
 from tenantlens.memory.sizes import column_dictionaries
 from tenantlens.operators.joins import lookup
 from tenantlens.sources.catalog import listing
@@ -89,7 +89,7 @@ def clear_cache_plan(requests: DataFrame, items: DataFrame) -> DataFrame:
         or_zero("match_count").alias("match_count"),
         F.when(unique, F.col("item_id")).alias("model_id"),
         message.alias("message"),
-        F.when(unique, F.format_string(CLEAR_COMMAND, "item_id")).alias("command"),
+        F.when(unique, F.format_string(CLEAR_COMMAND, xml_escaped("item_id"))).alias("command"),
     )
 
 

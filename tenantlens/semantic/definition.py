@@ -104,6 +104,8 @@ class ModelDefinition:
 
     def route(self, start: str, end: str) -> list[Relationship]:
         """The one chain of active relationships that leads from table `start` to table `end`."""
+        if end not in self.tables:
+            raise ModelError(f"Unknown table {end!r}.")
         routes = list(islice(self._routes(start, end, {start}), 2))
         if len(routes) != 1:
             problem = "More than one route leads" if routes else "No route leads"

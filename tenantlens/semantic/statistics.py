@@ -1,5 +1,6 @@
 """The number of distinct values in every column of some tables."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,20 +17,29 @@ SKETCH_PRECISION = 15
 def exact_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's exact count of distinct non-null values, ranked from the highest.
 
-    Each column is counted on its own. With columnar files that reads no more than one scan
-    does, and it avoids copying every row once per column, as one combined query would.
+    Columns of one type are stacked as (column number, value) and deduplicated together. With
+    columnar files that reads no more than one scan does, and its keys are far narrower than
+    those of a query with one distinct count per column.
     """
-    counts = [
-        rows.select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count_distinct(quoted(column)).alias("cardinality"),
-        )
-        for table, rows in tables.items()
-        for column in rows.columns
+    columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
+    by_type = defaultdict(list)
+    for number, (table, field) in enumerate(columns):
+        values = tables[table].selectExpr(f"{number} AS number", f"{quoted(field.name)} AS value")
+        by_type[field.dataType].append(values)
+    distinct_values = [
+        union_all(stack).distinct().selectExpr("number", "value IS NOT NULL AS is_value")
+        for stack in by_type.values()
     ]
+    # Listing every number keeps the columns that have no value at all.
+    spark = distinct_values[0].sparkSession
+    numbers = spark.range(len(columns), numPartitions=1).selectExpr("int(id) AS number")
+    counts = union_all([numbers, *distinct_values]).groupBy("number").agg(
+        F.get(F.lit([table for table, _ in columns]), "number").alias("table_name"),
+        F.get(F.lit([field.name for _, field in columns]), "number").alias("column_name"),
+        F.count_if("is_value").alias("cardinality"),
+    )
     order = [F.desc("cardinality"), "table_name", "column_name"]
-    return top_ranked(union_all(counts), len(counts), order, "cardinality_rank")
+    return top_ranked(counts.drop("number"), len(columns), order, "cardinality_rank")
 
 
 def estimated_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tenantlens.session import build_session
+from tenantlens.sinks.store import Store
+from tests.scrambled import Scrambler
 from tests.tenants import write_tenant
 
 
@@ -36,3 +38,35 @@ def sample_data() -> Path:
 def tenant_of(spark, tmp_path_factory) -> Callable[..., str]:
     """Write a tenant from lists of rows by table name, and return its folder."""
     return lambda **tables: write_tenant(tmp_path_factory.mktemp("tenant"), tables)
+
+
+@pytest.fixture(scope="session")
+def scrambled(spark, tmp_path_factory) -> str:
+    """The folder of a small tenant that is full of clashes, gaps and repeats."""
+    return write_tenant(tmp_path_factory.mktemp("scrambled"), Scrambler(1).tenant())
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    """A new folder for a job's tables."""
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def store(spark, output_dir) -> Store:
+    """The tables in `output_dir`."""
+    return Store(spark, output_dir)
+
+
+@pytest.fixture
+def with_settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(before)
