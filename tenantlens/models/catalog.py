@@ -71,11 +71,11 @@ def measure_listing(catalogs: DataFrame, items: DataFrame) -> DataFrame:
 
 def role_members(catalogs: DataFrame) -> DataFrame:
     """Every security role with its members. A role without any keeps one row."""
-    return listing(catalogs, "role").select(
-        "model_id",
-        "role_name",
-        F.explode_outer("member_list").alias("member_name"),
-        entry_count("member_list").alias("member_count"),
+    return (
+        listing(catalogs, "role")
+        .withColumn("member_count", entry_count("member_list"))
+        .withColumn("member_name", F.explode_outer("member_list"))
+        .select("model_id", "role_name", "member_name", "member_count")
     )
 
 

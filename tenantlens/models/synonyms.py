@@ -73,7 +73,8 @@ def typed_synonyms(terms: DataFrame, catalogs: DataFrame, columns: DataFrame) ->
         for rank, (rows, name) in enumerate(kinds.values())
     )
     first_kinds = objects.groupBy(*_OBJECT).agg(F.min("kind").alias("kind"))
-    kind = F.when(F.col("is_table"), "Table").otherwise(decode_codes("kind", dict(enumerate(kinds))))
+    found_kind = decode_codes("kind", dict(enumerate(kinds)))
+    kind = F.when(F.col("is_table"), "Table").otherwise(found_kind)
     output = [kind.alias("object_type") if name == "is_table" else name for name in terms.columns]
     return lookup(terms, first_kinds, _OBJECT).select(*output)
 
@@ -130,19 +131,20 @@ def _term_occurrences(entities: DataFrame) -> DataFrame:
     Parsing sorts the keys of an object, so the order of terms within one entry is read from
     the entry's text.
     """
-    entry_texts = "from_json(entity_text, 'Terms array<string>').Terms"
-    key_orders = f"transform({entry_texts}, entry -> json_object_keys(entry))"
+    entries = """zip_with(
+        entity.Terms,
+        from_json(entity_text, 'Terms array<string>').Terms,
+        (terms, text) -> struct(terms, reverse(json_object_keys(text)) AS last_to_first))"""
+    mentions = """transform(map_entries(entry.terms), mention -> struct(
+        mention.key AS term,
+        mention.value AS properties,
+        array(entry_place, -array_position(entry.last_to_first, mention.key)) AS place))"""
+    owner = (*_ENTITY_KEY, "culture_name", "binding")
     return (
         with_document(entities, "entity", "entity_text", _ENTITY)
-        .selectExpr(
-            *_ENTITY_KEY,
-            "culture_name",
-            "entity.Definition.Binding AS binding",
-            f"""posexplode(zip_with(entity.Terms, {key_orders}, (terms, keys) -> (terms, keys)))
-                AS (entry_place, entry)""",
-        )
-        .selectExpr("*", "explode(entry.terms) AS (term, properties)")
-        .selectExpr("*", "array(entry_place, -array_position(reverse(entry.keys), term)) AS place")
+        .withColumn("binding", F.col("entity.Definition.Binding"))
+        .selectExpr(*owner, f"posexplode({entries}) AS (entry_place, entry)")
+        .selectExpr(*owner, f"inline({mentions})")
     )
 
 

@@ -1,4 +1,4 @@
-"""Joins whose hot keys Spark can split."""
+"""Joins that spread a hot key over many tasks."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPARE_KEY = "_spare_key"
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,6 +25,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     )
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join distinct `rows` to a `table` in which each key has many rows.
+
+    A frequent key then makes a huge output from a modest input, which adaptive execution
+    does not see as skew. So `rows` are salted, and a key's part of `table` is copied to just
+    the salts that occur with it. The copies never outnumber the result.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    copies = lookup(table, salted.select(*keys, _SALT).distinct(), keys, "inner")
+    return salted.join(copies, [*keys, _SALT]).drop(_SALT)
+
+
 def flag_exists(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the flag `name`: whether `others` has the row's keys. Rows never multiply."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))

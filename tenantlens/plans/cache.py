@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.expressions import or_zero
 from tenantlens.functions.text import qualified_name, xml_escaped
 from tenantlens.memory.sizes import column_dictionaries
-from tenantlens.operators.joins import lookup
+from tenantlens.operators.joins import fan_out, lookup
 from tenantlens.sources.catalog import listing
 from tenantlens.sources.items import MODEL, name_index, with_model_id
 
@@ -56,8 +56,9 @@ def perspective_columns(requests: DataFrame, items: DataFrame, catalogs: DataFra
         .groupBy(*_PERSPECTIVE, "table_name", "column_name")
         .agg(F.bool_or("listed").alias("listed"))
     )
+    resolved = with_model_id(requests, items).select("request_id", *_PERSPECTIVE, "add_keys")
     return (
-        lookup(with_model_id(requests, items), columns, _PERSPECTIVE, "inner")
+        fan_out(resolved, columns, _PERSPECTIVE)
         .where("listed OR add_keys")
         .select("request_id", "model_id", "table_name", "column_name")
         .withColumn("dax_object_name", qualified_name("table_name", "column_name"))
@@ -67,7 +68,8 @@ def perspective_columns(requests: DataFrame, items: DataFrame, catalogs: DataFra
 def warm_up_queries(columns: DataFrame, *owner: str) -> DataFrame:
     """One query per `owner` and table, naming that table's columns in ascending order.
 
-    Tables are kept apart because a query across them would multiply their rows.
+    Tables are kept apart because a query across them would multiply their rows. The
+    names gathered here are the query's text, so no group is larger than one result value.
     """
     names = F.sort_array(F.collect_list(F.struct("column_name", "dax_object_name")))
     query = F.format_string(WARM_UP_QUERY, F.array_join(names["dax_object_name"], ","))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import first_label, flat_map
 from tenantlens.functions.json_text import number, parse_document
+from tenantlens.operators.joins import lookup
 from tenantlens.operators.ordering import successive_times
 from tenantlens.reports import shapes
 from tenantlens.reports.documents import parse_reports
@@ -26,9 +27,8 @@ def visual_changes(definitions: DataFrame) -> DataFrame:
     Each fetch is reduced to digests of its visuals once. Comparisons are keyed by fetch, not
     by report, so a report that is fetched all the time is spread over the cluster.
     """
-    fetches = fetches_of(definitions, REPORT_FILE).dropDuplicates(["item_id", "fetched_at"])
     versions = checkpoint(
-        parse_reports(fetches)
+        parse_reports(_comparable(fetches_of(definitions, REPORT_FILE)))
         .where("report IS NOT NULL")
         .select("report_id", "fetched_at", flat_map("report.sections", _digests).alias("visuals"))
     )
@@ -55,6 +55,16 @@ def visual_changes(definitions: DataFrame) -> DataFrame:
     )
 
 
+def _comparable(fetches: DataFrame) -> DataFrame:
+    """The distinct fetches of reports that have several. The others need not be decoded."""
+    key = ["item_id", "fetched_at"]
+    times = fetches.select(*key).distinct()
+    refetched = times.groupBy("item_id").count().where("count > 1")
+    wanted = lookup(times, refetched, ["item_id"], "left_semi")
+    # Joining on the whole key reuses the shuffle that removes repeats.
+    return fetches.dropDuplicates(key).join(wanted.hint("merge"), key)
+
+
 def _digests(page: Column) -> Column:
     """Each container of a page as its identity, SHA-256 digests of its texts, and its geometry."""
 

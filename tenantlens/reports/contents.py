@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import entry_count, first_entry, flat_map
+from tenantlens.functions.expressions import entry_count, flat_map
 from tenantlens.functions.json_text import number, parse_document
 from tenantlens.reports import shapes
 from tenantlens.reports.documents import element_rows
@@ -41,21 +41,18 @@ def bookmarks(reports: DataFrame) -> DataFrame:
 
     The page is the one the bookmark opens; `section_id` is the page the visual is on.
     """
+    described = """transform(saved, bookmark -> struct(
+        bookmark.name AS bookmark_id,
+        bookmark.displayName AS bookmark_name,
+        bookmark.explorationState.activeSection AS page_id,
+        get(filter(pages, page -> page.name = bookmark.explorationState.activeSection), 0)
+            .displayName AS page_name,
+        bookmark.explorationState.sections AS sections))"""
     saved = parse_document("report.config", shapes.REPORT_CONFIG)["bookmarks"]
-    page_titles = F.expr("transform(report.sections, page -> (page.name, page.displayName))")
-    page_id = F.col("explorationState.activeSection")
-    opened_page = first_entry("pages", lambda page: page["name"] == page_id)
     return (
-        reports.select("report_id", page_titles.alias("pages"), "report")
-        .select("report_id", "pages", F.inline(saved))
-        .select(
-            "report_id",
-            F.col("name").alias("bookmark_id"),
-            F.col("displayName").alias("bookmark_name"),
-            page_id.alias("page_id"),
-            opened_page["displayName"].alias("page_name"),
-            F.explode("explorationState.sections").alias("section_id", "section"),
-        )
+        reports.select("report_id", F.col("report.sections").alias("pages"), saved.alias("saved"))
+        .selectExpr("report_id", f"inline({described})")
+        .selectExpr("* EXCEPT (sections)", "explode(sections) AS (section_id, section)")
         .selectExpr("* EXCEPT (section)", "explode(section.visualContainers) AS (visual_id, state)")
         .selectExpr(
             "* EXCEPT (state)", "state.singleVisual.display.mode <=> 'hidden' AS visual_hidden"

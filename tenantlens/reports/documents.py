@@ -3,13 +3,14 @@
 Once the newest fetch is chosen, everything here is a per-row expansion. Whatever belongs
 together within a report is matched inside its row, so nothing is shuffled again and reports
 that share page or visual names never mix.
+
+Each level takes the few values it needs from its parent *before* expanding. Left to the
+optimizer, the whole parent may be copied onto every child, which is quadratic in its size.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tenantlens.functions.encoding import decode_payload
-from tenantlens.functions.expressions import or_empty
 from tenantlens.functions.json_text import with_document
 from tenantlens.reports import shapes
 from tenantlens.sources.definitions import REPORT_FILE, newest_fetches
@@ -26,18 +27,21 @@ def newest_reports(definitions: DataFrame) -> DataFrame:
     return parse_reports(newest_fetches(definitions, REPORT_FILE))
 
 
-def page_rows(reports: DataFrame) -> DataFrame:
-    """One row per page, adding page_pos, page, page_id and page_name."""
-    pages = reports.selectExpr("*", "posexplode(report.sections) AS (page_pos, page)")
+def page_rows(reports: DataFrame, *carried: str) -> DataFrame:
+    """One row per page: report_id, the `carried` columns, page, page_id and page_name."""
+    pages = reports.selectExpr("report_id", *carried, "explode(report.sections) AS page")
     return pages.selectExpr("*", "page.name AS page_id", "page.displayName AS page_name")
 
 
-def visual_rows(reports: DataFrame, shape: str) -> DataFrame:
-    """One row per container with a readable config, adding container, visual and visual_id.
+def container_rows(reports: DataFrame, *carried: str) -> DataFrame:
+    """One row per visual container: as `page_rows`, with container in place of page."""
+    return page_rows(reports, *carried).selectExpr(
+        "* EXCEPT (page)", "explode(page.visualContainers) AS container"
+    )
 
-    `visual` is the config read as `shape`.
-    """
-    containers = page_rows(reports).selectExpr("*", "explode(page.visualContainers) AS container")
+
+def visual_rows(containers: DataFrame, shape: str) -> DataFrame:
+    """The containers with a readable config, adding it as `visual`, and visual_id."""
     parsed = with_document(containers, "visual", "container.config", shape)
     return parsed.where("visual IS NOT NULL").selectExpr("*", "visual.name AS visual_id")
 
@@ -48,27 +52,24 @@ def element_rows(reports: DataFrame) -> DataFrame:
     Columns: report_id, readable, level ('report', 'page' or 'visual'), page_pos, visual_pos,
     page_id and the element's raw config and filters. An unreadable report keeps its own row.
     """
-
-    def element(level: str, holder: Column, page_id=None, page_pos=None, visual_pos=None) -> Column:
-        return F.struct(
-            F.lit(level).alias("level"),
-            F.lit(page_pos).cast("int").alias("page_pos"),
-            F.lit(visual_pos).cast("int").alias("visual_pos"),
-            F.lit(page_id).cast("string").alias("page_id"),
-            holder["config"].alias("config"),
-            holder["filters"].alias("filters"),
-        )
-
-    def of_page(page: Column, page_pos: Column) -> Column:
-        containers = F.transform(
-            or_empty(page["visualContainers"]),
-            lambda container, pos: element("visual", container, page["name"], page_pos, pos),
-        )
-        return F.array_prepend(containers, element("page", page, page["name"], page_pos))
-
-    below = F.flatten(F.transform(or_empty("report.sections"), of_page))
-    return reports.select(
-        "report_id",
-        F.expr("report IS NOT NULL AS readable"),
-        F.inline(F.array_prepend(below, element("report", F.col("report")))),
-    )
+    own = _element("report", "report")
+    page = _element("page", "page", "page.name", "page_pos")
+    container = _element("visual", "container", "page.name", "page_pos", "visual_pos")
+    elements = f"""array({own}) || flatten(transform(
+        nvl(report.sections, array()),
+        (page, page_pos) -> array({page}) || transform(
+            nvl(page.visualContainers, array()), (container, visual_pos) -> {container})))"""
+    flagged = reports.selectExpr("report_id", "report IS NOT NULL AS readable", "report")
+    return flagged.selectExpr("report_id", "readable", f"inline({elements})")
+
+
+def _element(
+    level: str, node: str, page_id: str = "NULL", page_pos: str = "NULL", visual_pos: str = "NULL"
+) -> str:
+    return f"""struct(
+        '{level}' AS level,
+        int({page_pos}) AS page_pos,
+        int({visual_pos}) AS visual_pos,
+        string({page_id}) AS page_id,
+        {node}.config AS config,
+        {node}.filters AS filters)"""

@@ -1,44 +1,46 @@
-"""The model fields (columns, measures, hierarchy levels) that reports show or filter on."""
+"""The model fields (columns, measures, hierarchy levels) that reports show or filter on.
 
-from pyspark.sql import Column, DataFrame
+Every kind of field is first brought into one form: (object_type, object_name, origin, sparkline).
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import flat_map, or_empty, or_false
+from tenantlens.functions.expressions import flat_map, or_false
 from tenantlens.functions.json_text import flag, parse_document, with_document
-from tenantlens.functions.text import dotted
 from tenantlens.reports import shapes
-from tenantlens.reports.documents import element_rows, visual_rows
+from tenantlens.reports.documents import container_rows, element_rows, visual_rows
 
 FIELD = ("object_type", "table_name", "object_name")
 
 _QUERY = "visual.singleVisual.prototypeQuery"
 _PROJECTIONS = "visual.singleVisual.projections"
+_ALIASED_TABLES = "filter(aliases, alias -> alias.Name = origin.Source).Entity"
 
 
-def filtered_field(expression: Column) -> Column:
-    """The field that a filter's expression restricts, as (object_type, object_name, origin)."""
-    return F.coalesce(
-        _level(expression["HierarchyLevel"]),
-        _property("Measure", expression["Measure"]),
-        _property("Column", expression["Column"]),
-    )
+def filtered_field(expression: str) -> str:
+    """SQL for the field that a filter's expression restricts, which is null if it names none."""
+    candidates = [
+        _level(f"{expression}.HierarchyLevel"),
+        _property(f"{expression}.Measure", "Measure"),
+        _property(f"{expression}.Column", "Column"),
+    ]
+    return f"coalesce({', '.join(candidates)})"
 
 
 def visual_objects(reports: DataFrame) -> DataFrame:
     """The fields each visual shows, with their tables and the roles they are placed in."""
-    fields = visual_rows(reports, shapes.VISUAL_QUERY).select(
-        "report_id",
-        "page_id",
-        "visual_id",
-        F.col(f"{_QUERY}.From").alias("aliases"),
-        _placements().alias("placements"),
-        F.inline(_shown_fields()),
+    placements = flat_map(
+        F.map_entries(_PROJECTIONS),
+        lambda role: F.transform(role["value"], lambda entry: entry.withField("role", role["key"])),
     )
-    query_ref = dotted("table_name", "object_name")
-    placed = F.filter("placements", lambda placement: placement["queryRef"] == query_ref)
+    placed = "filter(placements, entry -> entry.queryRef = table_name || '.' || object_name)"
     return (
-        fields.withColumn("table_name", F.explode_outer(_aliased_tables()))
-        .withColumn("placement", F.explode_outer(placed))
+        visual_rows(container_rows(reports), shapes.VISUAL_QUERY)
+        .withColumns({"aliases": F.col(f"{_QUERY}.From"), "placements": placements})
+        .selectExpr("*", f"inline({_shown_fields()})")
+        .selectExpr("*", f"explode_outer({_ALIASED_TABLES}) AS table_name")
+        .selectExpr("*", f"explode_outer({placed}) AS placement")
         .select(
             "report_id",
             "page_id",
@@ -61,82 +63,57 @@ def field_uses(reports: DataFrame) -> DataFrame:
     """
     elements = element_rows(reports).where("readable")
     visual_config = F.expr("IF(level = 'visual', config, NULL)")
-    shown = F.transform(_shown_fields(), lambda field: _use(field, in_filter=False))
-    filtered = F.transform(
-        or_empty(parse_document("filters", shapes.FILTERS)),
-        lambda entry: _use(filtered_field(entry["expression"]), in_filter=True),
-    )
-    tables = F.when(F.col("in_filter"), F.array("origin.Entity")).otherwise(_aliased_tables())
+    filtered = f"transform(nvl(filters, array()), entry -> {filtered_field('entry.expression')})"
+    tables = f"IF(in_filter, array(origin.Entity), {_ALIASED_TABLES})"
     return (
-        with_document(elements, "visual", visual_config, shapes.VISUAL_QUERY)
+        with_document(elements, "visual", visual_config, shapes.VISUAL_FIELDS)
         .where("level != 'visual' OR visual IS NOT NULL")
-        .select(
+        .withColumn("filters", parse_document("filters", shapes.FILTERS))
+        .selectExpr(
             "report_id",
             "page_id",
-            F.col("visual.name").alias("visual_id"),
-            F.col(f"{_QUERY}.From").alias("aliases"),
-            F.inline_outer(F.concat(shown, filtered)),
+            "visual.name AS visual_id",
+            f"{_QUERY}.From AS aliases",
+            f"explode(map(false, {_shown_fields()}, true, {filtered})) AS (in_filter, fields)",
         )
-        .withColumn("table_name", F.explode_outer(tables))
+        .selectExpr("*", "inline_outer(fields)")
+        .selectExpr("*", f"explode_outer({tables}) AS table_name")
         .select("report_id", "page_id", "visual_id", "in_filter", *FIELD)
     )
 
 
-def _shown_fields() -> Column:
-    """All fields in the visual's query. A visual without a complete query shows none."""
-
-    def of_entry(entry: Column) -> Column:
-        sparkline = entry["SparklineData"]
-        plotted = sparkline["Measure"]
-        single = F.array(
-            _property("Column", entry["Column"]),
-            _property("Measure", entry["Measure"]),
-            _level(entry["HierarchyLevel"]),
-            _property("Column", entry["Aggregation"]["Expression"]["Column"]),
-            _property("Measure", plotted["Measure"], sparkline=True),
-            _property("Column", plotted["Aggregation"]["Expression"]["Column"], sparkline=True),
-        )
-        axes = F.transform(
-            or_empty(sparkline["Groupings"]),
-            lambda grouping: _property("Column", grouping["Column"], sparkline=True),
-        )
-        return F.filter(F.concat(single, axes), lambda field: F.isnotnull(field))
-
-    complete = F.isnotnull(f"{_QUERY}.From") & F.isnotnull(_PROJECTIONS)
-    return flat_map(F.when(complete, F.col(f"{_QUERY}.Select")), of_entry)
-
-
-def _placements() -> Column:
-    """The visual's projections as one list of (queryRef, active, role)."""
-    return flat_map(
-        F.map_entries(_PROJECTIONS),
-        lambda role: F.transform(role["value"], lambda entry: entry.withField("role", role["key"])),
-    )
-
-
-def _aliased_tables() -> Column:
-    return F.expr("filter(aliases, alias -> alias.Name = origin.Source).Entity")
-
-
-def _use(field: Column, in_filter: bool) -> Column:
-    return field.withField("in_filter", F.lit(in_filter))
-
-
-def _property(object_type: str, node: Column, sparkline: bool = False) -> Column:
-    return _field(object_type, node["Property"], node, sparkline)
-
-
-def _level(node: Column) -> Column:
-    hierarchy = node["Expression"]["Hierarchy"]
-    return _field("Hierarchy", dotted(hierarchy["Hierarchy"], node["Level"]), hierarchy, False)
-
-
-def _field(object_type: str, name: Column, owner: Column, sparkline: bool) -> Column:
-    """A field in the form all kinds share, or null if it has no name."""
-    field = F.struct(
-        F.lit(object_type).alias("object_type"),
-        name.alias("object_name"),
-        owner["Expression"]["SourceRef"].alias("origin"),
-        F.lit(sparkline).alias("sparkline"),
-    )
-    return F.when(F.isnotnull(name), field)
+def _shown_fields() -> str:
+    """SQL for all fields in the visual's query. A visual without a complete query shows none."""
+    plotted = "entry.SparklineData.Measure"
+    single = [
+        _property("entry.Column", "Column"),
+        _property("entry.Measure", "Measure"),
+        _level("entry.HierarchyLevel"),
+        _property("entry.Aggregation.Expression.Column", "Column"),
+        _property(f"{plotted}.Measure", "Measure", sparkline=True),
+        _property(f"{plotted}.Aggregation.Expression.Column", "Column", sparkline=True),
+    ]
+    axis = _property("axis.Column", "Column", sparkline=True)
+    complete = f"{_PROJECTIONS} IS NOT NULL AND {_QUERY}.From IS NOT NULL"
+    return f"""flatten(transform(
+        nvl(IF({complete}, {_QUERY}.Select, NULL), array()),
+        entry -> array_compact(concat(
+            array({", ".join(single)}),
+            transform(nvl(entry.SparklineData.Groupings, array()), axis -> {axis})))))"""
+
+
+def _property(node: str, object_type: str, sparkline: bool = False) -> str:
+    return _field(object_type, f"{node}.Property", node, sparkline)
+
+
+def _level(node: str) -> str:
+    hierarchy = f"{node}.Expression.Hierarchy"
+    return _field("Hierarchy", f"{hierarchy}.Hierarchy || '.' || {node}.Level", hierarchy, False)
+
+
+def _field(object_type: str, name: str, owner: str, sparkline: bool) -> str:
+    return f"""IF({name} IS NULL, NULL, struct(
+        '{object_type}' AS object_type,
+        {name} AS object_name,
+        {owner}.Expression.SourceRef AS origin,
+        {sparkline} AS sparkline))"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.expressions import or_false
 from tenantlens.functions.json_text import flag, parse_document
 from tenantlens.reports import shapes
-from tenantlens.reports.documents import page_rows, visual_rows
+from tenantlens.reports.documents import container_rows, page_rows, visual_rows
 from tenantlens.reports.fields import filtered_field
 from tenantlens.reports.visuals import title
 
@@ -23,7 +23,9 @@ def page_filters(reports: DataFrame) -> DataFrame:
 
 def visual_filters(reports: DataFrame) -> DataFrame:
     """The filters of every visual, with that visual's title."""
-    titled = visual_rows(reports, shapes.VISUAL_APPEARANCE).withColumn("visual_title", title())
+    # Most visuals have no filters, and then their config need not be parsed.
+    filtered = container_rows(reports).where("container.filters != '[]'")
+    titled = visual_rows(filtered, shapes.VISUAL_APPEARANCE).withColumn("visual_title", title())
     owner = ("report_id", "page_id", "page_name", "visual_id", "visual_title")
     return _filter_rows(titled, "container.filters", *owner)
 
@@ -32,7 +34,7 @@ def _filter_rows(owners: DataFrame, filters: str, *owner_columns: str) -> DataFr
     """One row per filter, with the field it restricts. Other expressions leave the field null."""
     return (
         owners.select(*owner_columns, F.inline(parse_document(filters, shapes.FILTERS)))
-        .withColumn("field", filtered_field(F.col("expression")))
+        .withColumn("field", F.expr(filtered_field("expression")))
         .select(
             *owner_columns,
             F.col("name").alias("filter_name"),

@@ -56,7 +56,7 @@ FILTERS = f"""array<struct<
     name: string, type: string, isHiddenInViewMode: variant, isLockedInViewMode: variant,
     expression: struct<{_FIELD_MEMBERS}>>>"""
 
-# Three views of a visual's config. Each job converts only the one it needs.
+# Views of a visual's config. Each job converts only the one it needs.
 VISUAL_IDENTITY = "struct<name: string, singleVisual: struct<visualType: string>>"
 
 VISUAL_APPEARANCE = f"""struct<
@@ -73,15 +73,21 @@ VISUAL_APPEARANCE = f"""struct<
         objects: struct<data: array<struct<properties: struct<mode: {_LITERAL}>>>>,
         prototypeQuery: struct<`Select`: array<struct<>>>>>"""
 
+_PROTOTYPE_QUERY = f"""struct<
+    `From`: array<struct<Name: string, Entity: string>>,
+    `Select`: array<struct<
+        {_FIELD_MEMBERS},
+        Aggregation: {_AGGREGATION},
+        SparklineData: struct<
+            Measure: struct<Measure: {_PROPERTY}, Aggregation: {_AGGREGATION}>,
+            Groupings: array<struct<Column: {_PROPERTY}>>>>>>"""
+
+VISUAL_FIELDS = f"""struct<
+    name: string,
+    singleVisual: struct<projections: struct<>, prototypeQuery: {_PROTOTYPE_QUERY}>>"""
+
 VISUAL_QUERY = f"""struct<
     name: string,
     singleVisual: struct<
         projections: map<string, array<struct<queryRef: string, active: variant>>>,
-        prototypeQuery: struct<
-            `From`: array<struct<Name: string, Entity: string>>,
-            `Select`: array<struct<
-                {_FIELD_MEMBERS},
-                Aggregation: {_AGGREGATION},
-                SparklineData: struct<
-                    Measure: struct<Measure: {_PROPERTY}, Aggregation: {_AGGREGATION}>,
-                    Groupings: array<struct<Column: {_PROPERTY}>>>>>>>>"""
+        prototypeQuery: {_PROTOTYPE_QUERY}>>"""

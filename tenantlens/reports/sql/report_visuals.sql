@@ -14,7 +14,8 @@ SELECT report_id, page_id, page_name, config->>'name' AS visual_id,
        object_count > 0 AS data_visual,
        coalesce((v->>'$.showAllRoles[0]') = 'Values', false) AS show_items_with_no_data,
        (v->>'$.vcObjects.general[0].properties.altText.expr.Literal.Value')[2:-2] AS alt_text,
-       CASE if(visual_type = 'slicer', v->>'$.objects.data[0].properties.mode.expr.Literal.Value', '')
+       CASE if(visual_type = 'slicer',
+               v->>'$.objects.data[0].properties.mode.expr.Literal.Value', '')
            WHEN '''Basic''' THEN 'List' WHEN '''Dropdown''' THEN 'Dropdown' ELSE 'N/A'
        END AS slicer_type
 FROM (SELECT *, config->'singleVisual' AS v FROM fetched_containers

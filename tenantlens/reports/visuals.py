@@ -7,7 +7,7 @@ from tenantlens.functions.expressions import entry_count, first_label, flat_map,
 from tenantlens.functions.json_text import flag, integer, number, parse_document
 from tenantlens.functions.text import unquote
 from tenantlens.reports import shapes
-from tenantlens.reports.documents import visual_rows
+from tenantlens.reports.documents import container_rows, visual_rows
 
 # Slicer styles by the mode literal that selects them. Anything else is "N/A".
 SLICER_MODES = {"List": "'Basic'", "Dropdown": "'Dropdown'"}
@@ -21,11 +21,14 @@ def visuals(reports: DataFrame) -> DataFrame:
         flag("visual.singleVisualGroup.isHidden"),
         F.expr("visual.singleVisual.display.mode <=> 'hidden'"),
     )
-    is_custom = or_false(F.array_contains("report.publicCustomVisuals", visual_type))
+    is_custom = or_false(F.array_contains("installed", visual_type))
     object_count = entry_count("visual.singleVisual.prototypeQuery.Select")
     slicer_mode = F.when(own_type == "slicer", _setting("objects.data", "mode"))
     slicer_styles = {style: slicer_mode == mode for style, mode in SLICER_MODES.items()}
-    return visual_rows(reports, shapes.VISUAL_APPEARANCE).select(
+    containers = container_rows(
+        reports.withColumn("installed", F.col("report.publicCustomVisuals")), "installed"
+    )
+    return visual_rows(containers, shapes.VISUAL_APPEARANCE).select(
         "report_id",
         "page_id",
         "page_name",
@@ -83,11 +86,11 @@ def _custom_visual_uses(reports: DataFrame, names: Column) -> DataFrame:
         configs,
         lambda config: parse_document(config, shapes.VISUAL_IDENTITY)["singleVisual"]["visualType"],
     )
+    counted = "transform(names, name -> (name, array_size(filter(types, used -> used = name))))"
     return (
         reports.where("array_size(report.publicCustomVisuals) > 0")
         .select("report_id", "workspace_id", names.alias("names"), types.alias("types"))
-        .selectExpr("report_id", "workspace_id", "types", "explode(names) AS custom_visual_name")
-        .withColumn("uses", F.expr("array_size(filter(types, used -> used = custom_visual_name))"))
+        .selectExpr("report_id", "workspace_id", f"inline({counted}) AS (custom_visual_name, uses)")
     )
 
 

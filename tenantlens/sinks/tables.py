@@ -79,6 +79,16 @@ class Table:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*map(self.path, commits))
 
+    def unseen(self, keys: DataFrame) -> DataFrame:
+        """The distinct rows of `keys`, some of the table's columns, that are not stored yet.
+
+        The table is first narrowed to the given keys. Spark can do that by broadcasting them
+        when they are few, and then the table is scanned but not shuffled.
+        """
+        keys = keys.distinct()
+        stored = self.read().join(keys, keys.columns, "left_semi")
+        return keys.join(stored.select(*keys.columns).distinct(), keys.columns, "left_anti")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         self.replace(rows, since=0)
@@ -87,16 +97,6 @@ class Table:
         """Add rows that have the table's columns."""
         self.replace(rows, since=None)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose non-null keys are not stored yet, so that a replay adds nothing.
-
-        The stored keys are first narrowed to the arriving ones. Spark can do that by
-        broadcasting a small batch, and then the table is scanned but not shuffled.
-        """
-        repeated = self.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        self.append(rows.join(repeated, list(keys), "left_anti").select(*rows.columns))
-        self.consolidate()
-
     def replace(self, rows: DataFrame, since: int | None) -> None:
         """Write `rows` in place of the commits numbered `since` and up, or of none."""
         self._writer(rows).parquet(self._next_path(since))

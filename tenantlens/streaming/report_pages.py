@@ -61,6 +61,7 @@ def _store_versions(versions: DataFrame, store: Store) -> None:
     try:
         _page_table(store).upsert(versions.where("readable").drop("readable"))
         unreadable = versions.where("NOT readable").select("report_id", "fetched_at")
-        quarantine.append_new(unreadable.distinct(), unreadable.columns)
+        quarantine.append(quarantine.unseen(unreadable))
+        quarantine.consolidate()
     finally:
         versions.unpersist()

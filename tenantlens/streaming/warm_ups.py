@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tenantlens.operators.joins import lookup
+from tenantlens.operators.joins import fan_out
 from tenantlens.plans.cache import resident_columns, warm_up_queries
 from tenantlens.sinks.store import Store
 from tenantlens.sinks.tables import Table
@@ -11,7 +11,6 @@ from tenantlens.streaming.arrivals import Arrivals
 QUERIES = "model_warm_up_queries"
 OUTBOX = "refresh_warm_up_outbox"
 
-_TRIGGER = ("refresh_id", "model_id")
 _SCHEMA = """refresh_id string, model_id string, table_name string, column_count bigint,
     query_text string"""
 
@@ -26,11 +25,12 @@ def issue_warm_ups(arrivals: Arrivals, storage_columns: DataFrame, store: Store)
     outbox = _outbox(store)
 
     def issue(triggers: DataFrame, _batch_id: int) -> None:
-        warm_ups = lookup(triggers.distinct(), queries, ["model_id"], "inner")
-        outbox.append_new(warm_ups.select("refresh_id", *queries.columns), _TRIGGER)
+        warm_ups = fan_out(outbox.unseen(triggers), queries, ["model_id"])
+        outbox.append(warm_ups.select("refresh_id", *queries.columns))
+        outbox.consolidate()
 
     polls = arrivals.read(store.spark, "refresh_polls")
-    completions = polls.where("refresh_status = 'Completed'").select(*_TRIGGER)
+    completions = polls.where("refresh_status = 'Completed'").select("refresh_id", "model_id")
     arrivals.run(completions.writeStream.foreachBatch(issue), store, OUTBOX)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.text import dotted
-from tenantlens.operators.joins import flag_exists, lookup
+from tenantlens.operators.joins import fan_out, flag_exists, lookup
 from tenantlens.operators.rowsets import union_all
 from tenantlens.reports.fields import FIELD
 from tenantlens.sources.catalog import columns_with_tables, listing
@@ -74,7 +74,7 @@ def rebind_impact(rebinds: DataFrame, uses: DataFrame, available: DataFrame) ->
     """
     pair = ["report_id", "model_id"]
     fields = uses.select("report_id", *FIELD).distinct()
-    needed = lookup(rebinds.select(*pair).distinct(), fields, ["report_id"], "inner")
+    needed = fan_out(rebinds.select(*pair).distinct(), fields, ["report_id"])
     counts = (
         flag_exists(needed, available, _MODEL_FIELD, "is_available")
         .groupBy(*pair)

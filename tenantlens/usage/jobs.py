@@ -32,10 +32,10 @@ def rebind_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = requests_for(tenant["job_requests"], "rebind_report")
     resolved = resolve_rebinds(requests, tenant["workspace_items"])
     rebinds = checkpoint(resolved.select("request_id", "report_id", "model_id").dropna())
-    # Only the reports that some request names are worth decoding.
-    fetches = newest_fetches(tenant["item_definitions"], REPORT_FILE).join(
-        rebinds.selectExpr("report_id AS item_id").distinct(), "item_id"
-    )
+    # Only the reports that some request names are worth decoding. A merge join reuses the
+    # shuffle that finds the newest fetch, and rules out broadcasting the payloads.
+    named = rebinds.selectExpr("report_id AS item_id").distinct().hint("merge")
+    fetches = newest_fetches(tenant["item_definitions"], REPORT_FILE).join(named, "item_id")
     available = fields.model_fields(*[tenant[name] for name in _MODEL_CONTENTS])
     return fields.rebind_impact(rebinds, field_uses(parse_reports(fetches)), available)
 

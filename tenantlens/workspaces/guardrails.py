@@ -16,8 +16,8 @@ def sku_limits(responses: DataFrame) -> DataFrame:
     page = successful(responses, "guardrails").orderBy(*map(F.desc, RESPONSE_ORDER)).limit(1)
     rows = (
         page.select(first_table("response_body").alias("grid"))
-        .selectExpr("get(grid, 0) AS header", "posexplode(grid) AS (row_place, cells)")
-        .where("row_place > 0")
+        .withColumn("header", F.get("grid", 0))
+        .selectExpr("header", "explode(slice(grid, 2, array_size(grid))) AS cells")
         .withColumn("sku_place", F.array_position("header", SKU_HEADER).cast("int") - 1)
     )
     digits = F.replace("limit_text", F.lit(","))

@@ -19,6 +19,8 @@ REPORTS = [f"r{n}" for n in range(24)]
 LAKEHOUSES = ["l0", "l1", "l2", "l3"]
 WORKSPACES = ["w0", "w1", "w2"]
 ENDPOINTS = ["e0", "E0", "e1", "e2"]
+PAGE_SIZES = [(320, 240), (816, 1056), (960, 720), (1280.0, 720), (320.5, 240)]
+PATHS = ["a/b.csv", "b.parquet", "b.CSV", ".csv", "a.b/c", "..a.csv", "a.csv/", "a.", "a.csv\n"]
 STATUSES = ["InProgress", "Completed", "Failed", "Cancelled", "completed"]
 
 
@@ -92,6 +94,7 @@ class Scrambler(random.Random):
         def alias() -> dict:
             return self.partly(Name=self.choice("st"), Entity=self.choice(TABLES[:2]))
 
+        slicer_mode = self.literal("'Basic'", "'Dropdown'", "x")
         single = self.partly(
             visualType=self.choice(["slicer", "table", "custom1"]),
             display={"mode": self.maybe(["hidden", "Hidden"])},
@@ -100,7 +103,7 @@ class Scrambler(random.Random):
                 title=[{"properties": {"text": self.literal("'It''s 数'", "'", "")}}],
                 general=[{"properties": {"altText": self.literal("'alt'", "''")}}],
             ),
-            objects={"data": [{"properties": {"mode": self.literal("'Basic'", "'Dropdown'", "x")}}]},
+            objects={"data": [{"properties": {"mode": slicer_mode}}]},
             projections=self.partly(Y=self.some(placement, 8), Values=self.some(placement, 8)),
             prototypeQuery=self.partly(
                 From=self.some(alias, 3), Select=self.some(lambda: self.field("Source"), 2)
@@ -118,7 +121,8 @@ class Scrambler(random.Random):
             colour = self.choice([self.literal("'#FFF'")["expr"], {}])
             colour |= self.choice([{"ThemeDataColor": {"ColorId": 2}}, {}])
             image = {"image": {"url": {"expr": {"ResourcePackageItem": {"ItemName": "i.png"}}}}}
-            return [{"properties": self.partly(color={"solid": {"color": {"expr": colour}}}, image=image)}]
+            solid = {"solid": {"color": {"expr": colour}}}
+            return [{"properties": self.partly(color=solid, image=image)}]
 
         alignment = self.literal("'Middle'", "'")
         return self.partly(
@@ -136,10 +140,10 @@ class Scrambler(random.Random):
     def page(self) -> dict:
         def container() -> dict:
             geometry = {name: self.choice([0, -2.5, 10]) for name in "x y z width height".split()}
-            texts = {"config": self.text(self.visual_config()), "filters": self.text(self.filters())}
-            return self.partly(**geometry, **texts)
+            config, filters = self.text(self.visual_config()), self.text(self.filters())
+            return self.partly(**geometry, config=config, filters=filters)
 
-        width, height = self.choice([(320, 240), (816, 1056), (960, 720), (1280.0, 720), (320.5, 240)])
+        width, height = self.choice(PAGE_SIZES)
         return self.partly(
             name=self.choice(["p0", "p1"]),
             displayName=self.maybe(NAMES),
@@ -156,8 +160,8 @@ class Scrambler(random.Random):
             return {"singleVisual": {"display": self.partly(mode=self.choice(["hidden", "shown"]))}}
 
         def bookmark() -> dict:
-            section = self.partly(visualContainers=self.partly(v0=state(), v9=self.maybe([state()])))
-            exploration = self.partly(activeSection="p0", sections=self.partly(p0=section, p1=section))
+            page = self.partly(visualContainers=self.partly(v0=state(), v9=self.maybe([state()])))
+            exploration = self.partly(activeSection="p0", sections=self.partly(p0=page, p1=page))
             return self.partly(name="b", displayName="B", explorationState=exploration)
 
         def package() -> dict:
@@ -246,7 +250,7 @@ class Scrambler(random.Random):
             "expression_list": self.entries(
                 5, expression_name=["DatabaseQuery"], expression_text=connections
             ),
-            "fallback_list": self.entries(8, table_name=TABLES, fallback_reason=[-1, 0, 1, 4, 6, 9]),
+            "fallback_list": self.entries(8, table_name=TABLES, fallback_reason=range(-1, 8)),
             "datasource_list": self.entries(3, gateway_id=["g0", "g1", "g9"], datasource_id="de"),
             "role_list": self.entries(
                 3, role_name=NAMES, member_list=[[], ["a", None, "a"]], rule_list=rules
@@ -290,9 +294,10 @@ class Scrambler(random.Random):
                 listed("value", id="de", credentialType=["OAuth2", "Basic"]),
             ),
         }
+        codes = [200, 200, 500]
         rows = [
             response(0, endpoint, self.maybe(resources), self.maybe([self.text(body())], 0.05))
-            | {"fetched_at": moment(self.randint(0, 2)), "http_status": self.choice([200, 200, 500])}
+            | {"fetched_at": moment(self.randint(0, 2)), "http_status": self.choice(codes)}
             for endpoint, (resources, body) in endpoints.items()
             for _ in range(14)
         ]
@@ -305,7 +310,6 @@ class Scrambler(random.Random):
     def requests(self) -> list[dict]:
         jobs = """rebind_report clear_cache warm_perspective assign_capacity add_user create_measure
             update_measure refresh create_model create_blank_model load_table""".split()
-        paths = ["a/b.csv", "b.parquet", "b.CSV", ".csv", "a.b/c", "..a.csv", "a.csv/", "a.", "a.csv\n"]
         arguments = {
             "model_name": NAMES,
             "report_name": NAMES,
@@ -319,7 +323,7 @@ class Scrambler(random.Random):
             "refresh_type": ["full", "dataOnly", "Full"],
             "compatibility_level": [1500],
             "lakehouse_id": LAKEHOUSES,
-            "source_path": paths,
+            "source_path": PATHS,
             "load_mode": ["Append", "Overwrite", "append"],
             "user_email": ["ann@example.test", "ANN@example.test", " ann@example.test"],
             "file_text": ["[]", "", "{} ", "{} x", '{"a": "' + "数" * 99 + '"}'],
@@ -329,7 +333,9 @@ class Scrambler(random.Random):
             | {name: self.maybe(values) for name, values in arguments.items()}
             | {
                 "workspace_id": self.choice([*WORKSPACES, "gone"]),
-                "refresh_objects": self.entries(3, table_name=TABLES, partition_name=["p", "q", None]),
+                "refresh_objects": self.entries(
+                    3, table_name=TABLES, partition_name=["p", "q", None]
+                ),
             }
             for n in range(2500)
         ]
@@ -353,7 +359,8 @@ class Scrambler(random.Random):
 
         def segment() -> dict:
             ending = f"({self.randint(0, 9)})"
-            endings = [ending] * 5 + [f"(kg) {ending}", f"{ending}\n", "(", f"({'9' * 19})", "(007)"]
+            endings = [ending] * 5 + [f"(kg) {ending}", "(007)"]
+            endings += [f"{ending}\n", "(", f"({'9' * 19})"]
             prefix = self.choice(["", "", "", "H$", "H$", "R$", "U$", "h$"])
             return {
                 "model_id": self.choice(MODELS[1:]),
@@ -423,7 +430,8 @@ class Scrambler(random.Random):
                 o_orderdate=days,
                 o_orderpriority=NAMES,
             ),
-            "lineitem": [line | {"l_orderkey": self.randint(4, 32)} for line in lines] + lines[:5] * 2,
+            "lineitem": [line | {"l_orderkey": self.randint(4, 32)} for line in lines]
+            + lines[:5] * 2,
         }
 
     def tenant(self) -> dict[str, list[dict]]:

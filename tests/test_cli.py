@@ -31,7 +31,7 @@ def test_options_take_the_types_of_the_parameters(line, expected):
     assert {name: value for name, value in options.items() if name not in common} == expected
 
 
-def test_a_job_writes_and_its_table_can_be_read_back(spark, scrambled, output_dir, tmp_path, capsys):
+def test_a_written_table_can_be_read_back(spark, scrambled, output_dir, tmp_path, capsys):
     assert cli.main(["frame-tables", scrambled, "--output-dir", output_dir, "--show", "2"]) == 0
     assert "tables_string" in capsys.readouterr().out
     copy = str(tmp_path / "copy")

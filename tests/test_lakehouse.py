@@ -68,11 +68,13 @@ def random_loads():
 
 @pytest.mark.parametrize("source", ["sample", "random"])
 def test_replay_equals_running_the_loads_in_turn(spark, sample_data, tenant_of, store, source):
-    data_dir = sample_data / "sf0.01" if source == "sample" else tenant_of(job_requests=random_loads())
+    data_dir = str(sample_data / "sf0.01")
+    if source == "random":
+        data_dir = tenant_of(job_requests=random_loads())
     log = pq.read_table(f"{data_dir}/job_requests.parquet").to_pylist()
     loaded, quarantined = replay_one_by_one(log)
     for _ in range(2):
-        assert_rows(jobs.load_requested_files(spark, str(data_dir), output_dir=store.folder), loaded)
+        assert_rows(jobs.load_requested_files(spark, data_dir, output_dir=store.folder), loaded)
     assert_rows(store.table("quarantined_records").read().select("request_id"), quarantined)
 
 

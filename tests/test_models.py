@@ -55,15 +55,17 @@ def test_only_times_with_a_zone_are_instants(synonyms_of):
     expected |= dict.fromkeys(["2025", "2025-01-02T12:00:00", "2025-02-30T12:00:00Z", "now"])
     terms = ", ".join(f'"{text}": {{"LastModified": "{text}"}}' for text in expected)
     found = synonyms_of(f'"e": {{"Terms": [{{{terms}}}]}}')
-    assert_rows(found.selectExpr("upper(synonym)", "last_modified"), [
-        (text.upper(), instant) for text, instant in expected.items()
-    ])
+    assert_rows(
+        found.select("synonym", "last_modified"),
+        [(text.lower(), instant) for text, instant in expected.items()],
+    )
 
 
 def test_catalog_export_stores_every_listing(spark, scrambled, store, output_dir):
     jobs.export_model_catalog(spark, scrambled, output_dir=output_dir)
     assert len(store.table_names()) == 15
-    assert_rows(store.table("role").read(), jobs.list_model_objects(spark, scrambled, listing="role"))
+    roles = jobs.list_model_objects(spark, scrambled, listing="role")
+    assert_rows(store.table("role").read(), roles)
 
 
 def test_listings_filter_by_values_and_lists(spark, tenant_of):
@@ -95,5 +97,6 @@ def test_sizes_can_be_limited_to_one_model(spark, scrambled):
 def test_a_changed_input_schema_is_reported(spark, tenant_of):
     data_dir = tenant_of()
     pq.write_table(pa.table({"model_id": [1]}), f"{data_dir}/model_tables.parquet")
-    with pytest.raises(SchemaError, match="model_id is bigint, expected string.*table_id is missing"):
+    problems = "model_id is bigint, expected string.*table_id is missing"
+    with pytest.raises(SchemaError, match=problems):
         memory.resident_model_size(spark, data_dir)

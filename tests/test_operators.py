@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantlens.operators.graph import distances_from, shortest_paths
-from tenantlens.operators.joins import flag_exists, lookup
+from tenantlens.operators.joins import fan_out, flag_exists, lookup
 from tenantlens.operators.latest import apply_latest
 from tenantlens.operators.ordering import numbered, successive_times
 from tenantlens.operators.rowsets import matching, preview, run_sql, select_columns
@@ -56,10 +56,11 @@ def test_a_route_count_beyond_bigint_is_null_instead_of_fatal(spark):
 
 def test_distances_match_breadth_first_search(spark, edges):
     starts = [(graph, node) for graph in range(10) for node in (0, 0, 3)]
+    at_start = {0: (0, 1), 3: (0, 1)}
     expected = [
         (graph, node, hops)
         for graph in range(10)
-        for node, (hops, _) in (breadth_first(edges, graph, [0, 3]) | {0: (0, 1), 3: (0, 1)}).items()
+        for node, (hops, _) in (breadth_first(edges, graph, at_start) | at_start).items()
     ]
     found = distances_from(
         spark.createDataFrame(starts, "graph int, node int"), spark.createDataFrame(edges, EDGES)
@@ -111,6 +112,18 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(spark, with_settings)
     assert "skew=true" in top._jdf.queryExecution().executedPlan().toString()
 
 
+def test_fan_out_spreads_the_output_of_a_hot_key(spark, with_settings):
+    with_settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    )
+    rows = spark.range(300).selectExpr("nullif(IF(id < 290, 0, id % 5), 4) AS key", "id")
+    table = spark.range(90).selectExpr("id % 3 AS key", "id AS entry")
+    joined = fan_out(rows, table, ["key"])
+    assert_rows(joined, rows.join(table, "key"))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_flag_exists_neither_multiplies_nor_matches_null(spark):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
     others = spark.createDataFrame([(1,), (1,), (None,)], "key bigint")

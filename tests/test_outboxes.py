@@ -36,7 +36,8 @@ def test_names_and_files_come_back_from_creation_calls(spark, tenant_of):
     data_dir = tenant_of(job_requests=log, workspaces=[workspace("w1", "W")])
     body = json.loads(jobs.create_semantic_models(spark, data_dir).first().request_body)
     model_part = body["definition"]["parts"][0]["payload"]
-    assert (body["displayName"], base64.b64decode(model_part, validate=True).decode()) == (name, text)
+    assert body["displayName"] == name
+    assert base64.b64decode(model_part, validate=True).decode() == text
     script = json.loads(jobs.create_blank_models(spark, data_dir).first().script)
     assert script["createOrReplace"]["database"]["name"] == name
 
@@ -48,7 +49,10 @@ def test_a_list_of_reports_can_be_rebound(spark, tenant_of):
     )
     assert_rows(
         jobs.rebind_reports(spark, data_dir, reports=["R", "Gone"], model="M", workspace="W"),
-        [(1, "w1", "r", "m", "ok", '{"datasetId":"m"}'), (2, "w1", None, "m", "missing_report", None)],
+        [
+            (1, "w1", "r", "m", "ok", '{"datasetId":"m"}'),
+            (2, "w1", None, "m", "missing_report", None),
+        ],
     )
     with pytest.raises(ValueError, match="together"):
         jobs.rebind_reports(spark, data_dir, reports=["R"])

@@ -85,7 +85,8 @@ def refresh(spark, tenant_of, output_dir):
 
 
 def test_a_full_refresh_replaces_only_what_it_names(refresh, tmp_path):
-    assert refresh({1999: 1, 2000: 1, None: 1}, None, "full") == {"1999": 1, "2000": 1, "undated": 1}
+    stored = refresh({1999: 1, 2000: 1, None: 1}, None, "full")
+    assert stored == {"1999": 1, "2000": 1, "undated": 1}
     files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
     for _ in range(2):
         stored = refresh({1999: 2, 2001: 2, None: 2}, ["2000", "2001", "undated"], "full")

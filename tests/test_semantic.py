@@ -144,7 +144,9 @@ def test_zeros_and_nans_are_one_value_each_and_texts_differ_exactly(spark):
     values = zip([0.0, -0.0, float("nan"), -float("nan"), None], ["é", "e\u0301", "É", "é ", "é"])
     rows = [(number, text, None) for number, text in values]
     tables = {"t": spark.createDataFrame(rows, "`a.b` double, c string, d date")}
-    assert_rows(exact_cardinalities(tables), [("t", "c", 4, 1), ("t", "a.b", 2, 2), ("t", "d", 0, 3)])
+    assert_rows(
+        exact_cardinalities(tables), [("t", "c", 4, 1), ("t", "a.b", 2, 2), ("t", "d", 0, 3)]
+    )
     assert_rows(
         estimated_cardinalities(tables),
         [("t", "c", 5, 0, 4), ("t", "a.b", 5, 1, 2), ("t", "d", 5, 5, 0)],
@@ -153,7 +155,8 @@ def test_zeros_and_nans_are_one_value_each_and_texts_differ_exactly(spark):
 
 def test_estimates_are_close_to_exact_counts(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
-    exact = {row[:2]: row[2] for row in rows_of(query_duckdb(data_dir, statement("column_statistics")))}
+    counts = query_duckdb(data_dir, statement("column_statistics"))
+    exact = {row[:2]: row[2] for row in rows_of(counts)}
     estimates = jobs.column_statistics_approx(spark, data_dir).collect()
     assert {row[:2]: row.cardinality for row in estimates} == pytest.approx(exact, rel=0.03)
     assert all(row.cardinality <= row.row_count - row.null_count for row in estimates)

@@ -49,9 +49,10 @@ def test_pages_follow_the_last_good_version(spark, tmp_path, store):
         return payload({"sections": [{"name": name} for name in names]})
 
     # The error text stands for a failed download and is made up for the test.
+    failed = fetch("kept", 9, "<error>")
     batches = [
-        [fetch("kept", 5, pages("a", "b")), fetch("emptied", 5, pages("a")), fetch("kept", 9, "<e>")],
-        [fetch("kept", 1, pages("late")), fetch("emptied", 6, pages()), fetch("kept", 9, "<e>")],
+        [fetch("kept", 5, pages("a", "b")), fetch("emptied", 5, pages("a")), failed],
+        [fetch("kept", 1, pages("late")), fetch("emptied", 6, pages()), failed],
     ]
     for number, rows in enumerate(batches):
         file = tmp_path / "item_definitions.parquet" / f"{number}.parquet"

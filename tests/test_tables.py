@@ -59,11 +59,12 @@ def test_upserts_merge_and_commits_stay_bounded(spark, store, monkeypatch):
     assert table.commits()[0] == first
 
 
-def test_append_new_skips_stored_keys(spark, store):
+def test_unseen_gives_each_new_key_once(spark, store):
     table = Table(spark, store.path("once"), "id bigint, v int")
-    table.append_new(spark.range(2).selectExpr("id", "explode(array(1, 2)) AS v"), ["id"])
-    table.append_new(spark.range(1, 3).selectExpr("id", "9 AS v"), ["id"])
-    assert_rows(table.read(), [(0, 1), (0, 2), (1, 1), (1, 2), (2, 9)])
+    keys = spark.range(6).selectExpr("id % 3 AS id")
+    assert_rows(table.unseen(keys), [(0,), (1,), (2,)])
+    table.append(spark.range(2).selectExpr("id", "explode(array(1, 2)) AS v"))
+    assert_rows(table.unseen(keys), [(2,)])
 
 
 def test_partitions_are_replaced_singly_whatever_their_names(spark, store):
