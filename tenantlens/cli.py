@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from types import UnionType
 from typing import get_args, get_origin
@@ -29,6 +29,14 @@ JOB_PACKAGES = (
     "sources",
     "sinks",
 )
+SHARED_OPTIONS = {
+    "output_dir": "where to write tables; by default a new folder under spark.checkpoint.dir",
+    "workspace": "the name or id of a workspace",
+    "requests": "JSON objects with a workspace and arguments, to handle instead of the log",
+    "model_file": "the JSON definition of the model; by default the bundled sales model",
+    "arrivals_dir": "the folder to watch; by default the table's own",
+    "every_seconds": "keep running and look for new files at this interval",
+}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -59,8 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
                     "--" + parameter.name.replace("_", "-"),
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
+                    help=_option_help(parameter),
                     **_option_format(parameter.annotation),
                 )
+        command.add_argument("--only", metavar="SQL", help="keep the result rows that match")
         command.add_argument("--save", metavar="DIR", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     return parser
@@ -69,21 +79,27 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the command line names, and save or print its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    job, only, save, show = (options.pop(name) for name in ("job", "only", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tenantlens").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(), **options).where(only or "true")
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=60)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"tenantlens: {error}", file=sys.stderr)
         return 2
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=60)
     return 0
 
 
+def _option_help(parameter: inspect.Parameter) -> str | None:
+    if parameter.default in (None, (), parameter.empty):
+        return SHARED_OPTIONS.get(parameter.name)
+    return f"default: {parameter.default}"
+
+
 def _option_format(annotation: object) -> dict:
     """How to read an option of some type: lists as several words, and mappings as JSON."""
     if isinstance(annotation, UnionType):
@@ -91,8 +107,8 @@ def _option_format(annotation: object) -> dict:
     kind = get_origin(annotation) or annotation
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if kind is dict:
+    if kind in (dict, Mapping):
         return {"type": json.loads, "metavar": "JSON"}
     if kind in (list, Sequence):
-        return {"nargs": "*"}
+        return {"nargs": "*", **_option_format(get_args(annotation)[0])}
     return {"type": kind}

@@ -1,21 +1,19 @@
 """Merging the small files of lakehouse tables."""
 
-import json
 import logging
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tenantlens.operators.rowsets import literal_rows
 from tenantlens.session import run_concurrently
 from tenantlens.sinks.store import Store
 from tenantlens.sinks.tables import Commit, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_REPORT = """array<struct<
-    table_name: string, table_no: int, table_count: int,
-    rows_before: bigint, rows_after: bigint, files_before: bigint, files_after: bigint>>"""
+_REPORT = """table_name string, table_no int, table_count int,
+    rows_before bigint, rows_after bigint, files_before bigint, files_after bigint"""
 
 _log = logging.getLogger(__name__)
 
@@ -62,5 +60,5 @@ def compact_lakehouse(lakehouse: Store, target_bytes: int = TARGET_FILE_BYTES) -
             "files_after": len(after.inputFiles()),
         }
 
-    report = json.dumps(run_concurrently(lakehouse.spark, compact, range(len(names))))
-    return lakehouse.spark.range(1).select(F.inline(F.from_json(F.lit(report), _REPORT)))
+    report = run_concurrently(lakehouse.spark, compact, range(len(names)))
+    return literal_rows(lakehouse.spark, report, _REPORT)

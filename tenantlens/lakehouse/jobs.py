@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from tenantlens.lakehouse import compaction, lineage, listing, loading, replay
 from tenantlens.sinks.store import Store
-from tenantlens.sources.items import LAKEHOUSE, rows_of_items
-from tenantlens.sources.requests import requests_for
+from tenantlens.sources.items import LAKEHOUSE, Selection
+from tenantlens.sources.requests import DirectRequests, requests_for
 from tenantlens.sources.tenant import Tenant
 from tenantlens.workspaces.inventory import item_listing
 
@@ -57,10 +57,11 @@ def direct_lake_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.table_lineage(tenant["model_catalogs"], tenant["service_responses"])
 
 
-def load_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the mode, file type and target of logged load requests, and build their calls."""
-    log = Tenant(spark, data_dir)["job_requests"]
-    return loading.load_instructions(requests_for(log, "load_table"))
+def load_request_check(
+    spark: SparkSession, data_dir: str, *, requests: DirectRequests | None = None
+) -> DataFrame:
+    """Check the mode, file type and target of load requests, and build their calls."""
+    return loading.load_instructions(requests_for(Tenant(spark, data_dir), "load_table", requests))
 
 
 def load_requested_files(
@@ -71,7 +72,7 @@ def load_requested_files(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the logged CSV loads into `loaded_records`; bad ones go to `quarantined_records`."""
-    requests = requests_for(Tenant(spark, data_dir)["job_requests"], "load_table", "file_text")
+    requests = requests_for(Tenant(spark, data_dir), "load_table", extra_columns=["file_text"])
     return replay.replay_loads(requests, StructType.fromDDL(schema), Store(spark, output_dir))
 
 
@@ -102,9 +103,8 @@ def optimize_lakehouse(
 
 
 def _responses(tenant: Tenant, lakehouse: str | None, workspace: str | None) -> DataFrame:
-    return rows_of_items(
-        tenant, "service_responses", "resource_id", LAKEHOUSE, lakehouse, workspace
-    )
+    chosen = Selection(tenant, LAKEHOUSE, lakehouse, workspace)
+    return chosen.rows("service_responses", "resource_id")
 
 
 def _placed_items(tenant: Tenant) -> DataFrame:

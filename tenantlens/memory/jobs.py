@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantlens.memory import capacity, segments, sizes, system_views
 from tenantlens.models.lake import lake_connections
 from tenantlens.operators.rowsets import run_sql
-from tenantlens.sources.items import MODEL, rows_of_items
+from tenantlens.sources.items import MODEL, Selection
 from tenantlens.sources.tenant import Tenant
 from tenantlens.workspaces.capacity import placements
 from tenantlens.workspaces.guardrails import sku_limits, workspace_limits
@@ -76,10 +76,8 @@ def query_system_views(
 
 
 def _size_inputs(tenant: Tenant, model: str | None, workspace: str | None) -> list[DataFrame]:
-    return [
-        rows_of_items(tenant, table, "model_id", MODEL, model, workspace)
-        for table in sizes.SIZE_INPUTS
-    ]
+    models = Selection(tenant, MODEL, model, workspace)
+    return [models.rows(table, "model_id") for table in sizes.SIZE_INPUTS]
 
 
 def _resident_sizes(

@@ -6,8 +6,8 @@ from tenantlens.models import catalog, dependencies, files, lake, measures, syno
 from tenantlens.operators.rowsets import matching, select_columns
 from tenantlens.sinks.store import Store
 from tenantlens.sources.definitions import MODEL_FILE, backups
-from tenantlens.sources.items import MODEL, chosen_items, rows_of_items, with_model_id
-from tenantlens.sources.requests import requests_for
+from tenantlens.sources.items import MODEL, Selection, with_model_id
+from tenantlens.sources.requests import DirectRequests, requests_for
 from tenantlens.sources.tenant import Tenant
 
 _TABLE_COLUMNS = {
@@ -66,19 +66,18 @@ def get_model_definition(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Back up model files as decoded JSON in `model_backups`, noting missing and damaged ones."""
-    tenant = Tenant(spark, data_dir)
-    items = chosen_items(tenant, MODEL, model, workspace)
-    definitions = rows_of_items(tenant, "item_definitions", "item_id", MODEL, model, workspace)
-    documents = backups(items, definitions, MODEL_FILE).withColumnsRenamed(
+    chosen = Selection(Tenant(spark, data_dir), MODEL, model, workspace)
+    definitions = chosen.rows("item_definitions", "item_id")
+    documents = backups(chosen.items, definitions, MODEL_FILE).withColumnsRenamed(
         {"item_id": "model_id", "display_name": "model_name", "text": "model_json"}
     )
-    return Store(spark, output_dir).publish("model_backups", documents)
+    return Store(spark, output_dir).publish("model_backups", documents, chosen.ids("model_id"))
 
 
 def model_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """List models with the storage mode, compatibility level and object counts of their files."""
     tenant = Tenant(spark, data_dir)
-    return files.properties(chosen_items(tenant, MODEL), tenant["item_definitions"])
+    return files.properties(Selection(tenant, MODEL).items, tenant["item_definitions"])
 
 
 def model_file_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +146,16 @@ def relationship_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_measures(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Add the requested measures to `measure_registry`; refusals go to `measure_refusals`."""
     tenant = Tenant(spark, data_dir)
     return measures.create_measures(
-        _model_requests(tenant, "create_measure"),
+        _model_requests(tenant, "create_measure", requests),
         tenant["model_catalogs"],
         tenant["model_tables"],
         Store(spark, output_dir),
@@ -160,17 +163,21 @@ def create_measures(
 
 
 def update_measures(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Apply the requested expression changes to `measure_registry`, and return it."""
     tenant = Tenant(spark, data_dir)
-    requests = _model_requests(tenant, "update_measure")
-    return measures.update_measures(requests, tenant["model_catalogs"], Store(spark, output_dir))
+    updates = _model_requests(tenant, "update_measure", requests)
+    return measures.update_measures(updates, tenant["model_catalogs"], Store(spark, output_dir))
 
 
 def _catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tenant(spark, data_dir)["model_catalogs"]
 
 
-def _model_requests(tenant: Tenant, job_name: str) -> DataFrame:
-    return with_model_id(requests_for(tenant["job_requests"], job_name), tenant["workspace_items"])
+def _model_requests(tenant: Tenant, job_name: str, direct: DirectRequests | None) -> DataFrame:
+    return with_model_id(requests_for(tenant, job_name, direct), tenant["workspace_items"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import lookup
-from tenantlens.session import checkpoint_measuring
+from tenantlens.session import checkpoint
 
 _PAIR = ("graph", "source", "target")
 
@@ -24,12 +24,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = edges.groupBy(*_PAIR).agg(F.lit(1).alias("hops"), F.count("*").alias("routes"))
     covered = 1
     while True:
-        paths, longest = checkpoint_measuring(paths, F.max("hops"))
-        if longest is None or longest < covered:
+        paths = checkpoint(paths)
+        longest = paths.where(F.col("hops") == covered)
+        if longest.isEmpty():
             return paths
         # A longer shortest path passes exactly one node at distance `covered`, so cutting
         # it there counts it exactly once.
-        longer = _extend(paths.where(F.col("hops") == covered), paths).selectExpr(
+        longer = _extend(longest, paths).selectExpr(
             "graph",
             "source",
             "onward.target",
@@ -58,12 +59,9 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     paths = reached.unionByName(edges.selectExpr(*_PAIR, "1 AS hops"))
     stride = 1
     while True:
-        paths, farthest = checkpoint_measuring(
-            paths.groupBy(*_PAIR).agg(F.min("hops").alias("hops")),
-            F.expr("max(IF(source IS NULL, hops, NULL))"),
-        )
+        paths = checkpoint(paths.groupBy(*_PAIR).agg(F.min("hops").alias("hops")))
         reached = paths.where("source IS NULL")
-        if farthest is None or farthest < stride - 1:
+        if reached.where(F.col("hops") == stride - 1).isEmpty():
             return reached.selectExpr("graph", "target AS node", "hops AS distance")
         further = _extend(paths, paths).selectExpr(
             "graph", "source", "onward.target", "hops + onward.hops AS hops"

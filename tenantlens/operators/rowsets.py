@@ -1,5 +1,6 @@
-"""Caller-defined filters, projections and previews over any listing."""
+"""Small operations on whole listings: filtering, projecting, previewing, stacking and counting."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from string import Formatter
@@ -40,6 +41,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A handful of JSON-like rows as a frame that needs no Python workers to read."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def row_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """One row per key found in any of `tables`, with a column of row counts for each table."""
     tagged = union_all(

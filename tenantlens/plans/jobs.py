@@ -1,4 +1,7 @@
-"""Jobs that turn requests and model state into calls for the service. They send nothing."""
+"""Jobs that turn requests and model state into calls for the service. They send nothing.
+
+Jobs that take `requests` work through the request log unless some are given directly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,8 +9,8 @@ from tenantlens.plans import cache, creation, rebind, refreshes
 from tenantlens.plans.outbox import post
 from tenantlens.sinks.store import Store
 from tenantlens.sources.catalog import listing
-from tenantlens.sources.items import chosen_workspaces
-from tenantlens.sources.requests import requests_for
+from tenantlens.sources.items import MODEL, Selection, workspace_id_of
+from tenantlens.sources.requests import DirectRequests, requests_for
 from tenantlens.sources.tenant import Tenant
 
 
@@ -18,74 +21,101 @@ def rebind_reports(
     reports: list[str] | None = None,
     model: str | None = None,
     workspace: str | None = None,
+    model_workspace: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Plan pointing reports at other models.
 
     Works through the logged requests, unless `reports` names some reports of `workspace`
-    that are to be bound to `model`.
+    that are to be bound to `model`, which may live in another `model_workspace`.
     """
     tenant = Tenant(spark, data_dir)
+    direct = None
     if reports and model and workspace:
-        workspaces = chosen_workspaces(tenant["workspaces"], workspace)
-        if workspaces.count() != 1:
-            raise ValueError(f"{workspace!r} does not identify exactly one workspace.")
-        requests = rebind.rebind_requests(workspaces, reports, model)
-    elif reports or model or workspace:
+        direct = [dict(workspace=workspace, report_name=name, model_name=model) for name in reports]
+    elif reports or model or workspace or model_workspace:
         raise ValueError("Give reports, model and workspace together, or none of them.")
-    else:
-        requests = requests_for(tenant["job_requests"], "rebind_report")
-    plan = rebind.rebind_plan(requests, tenant["workspace_items"])
+    plan = rebind.rebind_plan(
+        requests_for(tenant, "rebind_report", direct),
+        tenant["workspace_items"],
+        model_workspace and workspace_id_of(tenant, model_workspace),
+    )
     call = ("request_id", "workspace_id", "report_id", "request_body")
     return post(Store(spark, output_dir), "rebind", plan, *call)
 
 
 def create_semantic_models(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Validate submitted model files and encode them as creation calls."""
     tenant = Tenant(spark, data_dir)
-    requests = requests_for(tenant["job_requests"], "create_model")
-    plan = creation.creation_plan(requests, tenant["workspaces"])
+    wanted = requests_for(tenant, "create_model", requests)
+    plan = creation.creation_plan(wanted, tenant["workspaces"])
     call = ("request_id", "workspace_id", "request_body")
     return post(Store(spark, output_dir), "create_model", plan, *call)
 
 
 def create_blank_models(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write the script that creates each requested empty model."""
     tenant = Tenant(spark, data_dir)
-    requests = requests_for(tenant["job_requests"], "create_blank_model")
-    plan = creation.blank_model_plan(requests, tenant["workspaces"])
+    wanted = requests_for(tenant, "create_blank_model", requests)
+    plan = creation.blank_model_plan(wanted, tenant["workspaces"])
     call = ("request_id", "workspace_id", "script")
     return post(Store(spark, output_dir), "blank_model", plan, *call)
 
 
 def patch_datasource_credentials(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    workspace: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Plan the credential update that a newly created model's data source needs."""
     tenant = Tenant(spark, data_dir)
-    plan = creation.credential_plan(tenant["model_catalogs"], tenant["service_responses"])
+    catalogs = Selection(tenant, MODEL, model, workspace).rows("model_catalogs", "model_id")
+    plan = creation.credential_plan(catalogs, tenant["service_responses"])
     call = ("model_id", "gateway_id", "datasource_id", "request_body")
     return post(Store(spark, output_dir), "credentials", plan, *call)
 
 
-def frame_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def frame_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    workspace: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Plan a refresh of the tables that fall back only because they need one."""
-    plan = refreshes.frame_plan(Tenant(spark, data_dir)["model_catalogs"])
+    models = Selection(Tenant(spark, data_dir), MODEL, model, workspace)
+    plan = refreshes.frame_plan(models.rows("model_catalogs", "model_id"))
     call = ("model_id", "refresh_type", "objects_json")
     return post(Store(spark, output_dir), "frame", plan, *call, accepted="table_count > 0")
 
 
 def refresh_requests(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Validate refresh requests against each model's partitions and count what they cover."""
     tenant = Tenant(spark, data_dir)
     plan = refreshes.refresh_plan(
-        requests_for(tenant["job_requests"], "refresh"),
+        requests_for(tenant, "refresh", requests),
         tenant["workspace_items"],
         listing(tenant["model_catalogs"], "partition"),
     )
@@ -94,22 +124,25 @@ def refresh_requests(
 
 
 def warm_resident_columns(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    workspace: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Record what is in memory, then plan a full refresh and the queries that load it again.
 
     The record, `resident_columns`, is complete before any refresh call is written, because
     the refresh empties the cache that it describes.
     """
+    models = Selection(Tenant(spark, data_dir), MODEL, model, workspace)
+    columns = models.rows("storage_columns", "model_id")
     store = Store(spark, output_dir)
-    resident = store.publish(
-        "resident_columns", cache.resident_columns(Tenant(spark, data_dir)["storage_columns"])
-    )
-    models = resident.select("model_id").distinct()
-    full_refresh = refreshes.refresh_body("full")
+    resident = store.publish("resident_columns", cache.resident_columns(columns))
     store.publish_all(
         {
-            "resident_refresh_outbox": models.withColumn("request_body", full_refresh),
+            "resident_refresh_outbox": refreshes.full_refreshes(columns),
             "resident_warm_up_outbox": cache.warm_up_queries(resident, "model_id"),
         }
     )
@@ -117,13 +150,17 @@ def warm_resident_columns(
 
 
 def warm_perspective_columns(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Plan the queries that load a perspective's columns into memory, table by table."""
     tenant = Tenant(spark, data_dir)
     store = Store(spark, output_dir)
     columns = cache.perspective_columns(
-        requests_for(tenant["job_requests"], "warm_perspective"),
+        requests_for(tenant, "warm_perspective", requests),
         tenant["workspace_items"],
         tenant["model_catalogs"],
     )
@@ -133,11 +170,17 @@ def warm_perspective_columns(
     return stored
 
 
-def clear_cache(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def clear_cache(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Plan clearing model caches, acting only on names that identify a single model."""
     tenant = Tenant(spark, data_dir)
-    requests = requests_for(tenant["job_requests"], "clear_cache")
-    plan = cache.clear_cache_plan(requests, tenant["workspace_items"])
+    wanted = requests_for(tenant, "clear_cache", requests)
+    plan = cache.clear_cache_plan(wanted, tenant["workspace_items"])
     call = ("request_id", "model_id", "command")
     stored = post(Store(spark, output_dir), "clear_cache", plan, *call, accepted="match_count = 1")
     return stored.drop("command")

@@ -9,28 +9,30 @@ from tenantlens.plans.outbox import if_accepted
 from tenantlens.sources.items import with_model_id, with_report_id
 
 
-def resolve_rebinds(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the report_id and model_id that each request's names stand for."""
-    return with_model_id(with_report_id(requests, items), items)
-
-
-def rebind_plan(requests: DataFrame, items: DataFrame) -> DataFrame:
+def resolve_rebinds(
+    requests: DataFrame, items: DataFrame, model_workspace_id: str | None = None
+) -> DataFrame:
+    """Add the report_id and model_id that each request's names stand for.
+
+    Models are looked up in the request's workspace, unless `model_workspace_id` names another.
+    """
+    located = with_report_id(requests, items)
+    if not model_workspace_id:
+        return with_model_id(located, items)
+    elsewhere = with_model_id(requests.withColumn("workspace_id", F.lit(model_workspace_id)), items)
+    return located.join(elsewhere.select("request_id", "model_id"), "request_id")
+
+
+def rebind_plan(
+    requests: DataFrame, items: DataFrame, model_workspace_id: str | None = None
+) -> DataFrame:
     """Each rebind request with its ids, its status and the body of the call."""
     status = first_label(
         {"missing_report": "report_id IS NULL", "missing_model": "model_id IS NULL"}, "ok"
     )
     body = json_text(json_object(datasetId=F.col("model_id")))
     return (
-        resolve_rebinds(requests, items)
+        resolve_rebinds(requests, items, model_workspace_id)
         .select("request_id", "workspace_id", "report_id", "model_id", status.alias("status"))
         .withColumn("request_body", if_accepted(body))
     )
-
-
-def rebind_requests(workspaces: DataFrame, reports: list[str], model: str) -> DataFrame:
-    """Requests to rebind the named reports of `workspaces`, numbered as the names are listed."""
-    return workspaces.select(
-        "workspace_id",
-        F.lit(model).alias("model_name"),
-        F.posexplode(F.lit(reports)).alias("place", "report_name"),
-    ).selectExpr("bigint(place + 1) AS request_id", "* EXCEPT (place)")

@@ -74,7 +74,7 @@ def refresh_plan(requests: DataFrame, items: DataFrame, partitions: DataFrame) -
         or_zero(F.sum("tables")).alias("table_count"),
         F.sum("partitions").alias("partition_count"),
     )
-    bodies = requests.select("request_id", refresh_body(effective_type, objects).alias("body"))
+    bodies = requests.select("request_id", _refresh_body(effective_type, objects).alias("body"))
     return judged.join(bodies, "request_id").select(
         *request,
         "status",
@@ -84,7 +84,12 @@ def refresh_plan(requests: DataFrame, items: DataFrame, partitions: DataFrame) -
     )
 
 
-def refresh_body(refresh_type: Column | str, objects: Column | None = None) -> Column:
+def full_refreshes(rows: DataFrame) -> DataFrame:
+    """One call for a full refresh of each model that occurs in `rows`."""
+    return rows.select("model_id").distinct().withColumn("request_body", _refresh_body("full"))
+
+
+def _refresh_body(refresh_type: Column | str, objects: Column | None = None) -> Column:
     """The body of a refresh call. Without objects it covers the whole model."""
     return json_text(json_object(type=refresh_type, objects=objects), keep_nulls=False)
 

@@ -28,13 +28,16 @@ def inventory_tables(reports: DataFrame, items: DataFrame) -> dict[str, DataFram
     }
 
 
-def export_inventory(reports: DataFrame, items: DataFrame, store: Store) -> DataFrame:
+def export_inventory(
+    reports: DataFrame, items: DataFrame, store: Store, only: DataFrame | None = None
+) -> DataFrame:
     """Write all inventory tables and count their stored rows per report.
 
     The definitions are decoded once, into a checkpoint that all tables read. Each table is
-    replaced as a whole, so a stopped export is completed by running it again.
+    replaced as a whole, so a stopped export is completed by running it again. If `only` holds
+    some report ids, the stored rows of other reports are kept.
     """
-    stored = store.publish_all(inventory_tables(checkpoint(reports), items))
+    stored = store.publish_all(inventory_tables(checkpoint(reports), items), only)
     # Every report is in `summary` or in `parse_errors`, so none is missing from the counts.
     counts = row_counts(stored, "report_id")
     return counts.unpivot("report_id", list(stored), "output_name", "row_count")

@@ -7,8 +7,8 @@ from tenantlens.reports import bindings, changes, contents, export, fields, filt
 from tenantlens.reports.documents import newest_reports
 from tenantlens.sinks.store import Store
 from tenantlens.sources.definitions import REPORT_FILE, backups
-from tenantlens.sources.items import REPORT, chosen_items, rows_of_items
-from tenantlens.sources.requests import requests_for
+from tenantlens.sources.items import REPORT, Selection
+from tenantlens.sources.requests import DirectRequests, requests_for
 from tenantlens.sources.tenant import Tenant
 
 
@@ -26,9 +26,12 @@ def export_report_objects(
     the written rows of every report and table.
     """
     tenant = Tenant(spark, data_dir)
-    definitions = rows_of_items(tenant, "item_definitions", "item_id", REPORT, report, workspace)
+    chosen = Selection(tenant, REPORT, report, workspace)
     return export.export_inventory(
-        newest_reports(definitions), tenant["workspace_items"], Store(spark, output_dir)
+        newest_reports(chosen.rows("item_definitions", "item_id")),
+        tenant["workspace_items"],
+        Store(spark, output_dir),
+        only=chosen.ids("report_id"),
     )
 
 
@@ -41,13 +44,12 @@ def get_report_json(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Back up reports as decoded JSON in `report_backups`, noting missing and unreadable ones."""
-    tenant = Tenant(spark, data_dir)
-    items = chosen_items(tenant, REPORT, report, workspace)
-    definitions = rows_of_items(tenant, "item_definitions", "item_id", REPORT, report, workspace)
-    documents = backups(items, definitions, REPORT_FILE).withColumnsRenamed(
+    chosen = Selection(Tenant(spark, data_dir), REPORT, report, workspace)
+    definitions = chosen.rows("item_definitions", "item_id")
+    documents = backups(chosen.items, definitions, REPORT_FILE).withColumnsRenamed(
         {"item_id": "report_id", "display_name": "report_name", "text": "report_json"}
     )
-    return Store(spark, output_dir).publish("report_backups", documents)
+    return Store(spark, output_dir).publish("report_backups", documents, chosen.ids("report_id"))
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +123,16 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_report_bindings(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the logged rebind requests to `report_registry`; each report's last one wins."""
+    """Apply rebind requests to `report_registry`; each report's last one wins."""
     tenant = Tenant(spark, data_dir)
     items = tenant["workspace_items"]
-    rebinds = resolve_rebinds(requests_for(tenant["job_requests"], "rebind_report"), items)
+    rebinds = resolve_rebinds(requests_for(tenant, "rebind_report", requests), items)
     return bindings.merge_bindings(rebinds, items, Store(spark, output_dir))
 
 

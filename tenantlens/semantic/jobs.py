@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tenantlens.operators.rowsets import preview, run_sql
+from tenantlens.operators.rowsets import literal_rows, preview, run_sql
 from tenantlens.semantic import statistics, summaries, warming
 from tenantlens.semantic.model import open_model
 
@@ -177,4 +176,4 @@ def clear_data_tables(
     model = open_model(spark, data_dir, model_file)
     tables = warming.perspective_tables(model, perspective, add_keys)
     warming.release(model, tables)
-    return spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    return literal_rows(spark, [{"table_name": name} for name in tables], "table_name string")

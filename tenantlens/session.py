@@ -4,18 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Documents compress well but are costly to parse, so few shuffled bytes are worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Jobs with many stages generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -24,6 +17,17 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# These apply only where neither the cluster nor the caller has chosen a value.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A row may hold a whole document, so read fewer of them at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Documents compress well but are costly to parse, so few shuffled bytes are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The rows of one hot key compress well too, so split join partitions earlier.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 CONCURRENT_ACTIONS = 8
 
 
@@ -34,7 +38,12 @@ def build_session(
     builder = SparkSession.builder.appName("tenantlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in chosen and not spark.sparkContext.getConf().contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,13 +74,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint `rows` and evaluate one aggregate over them in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, aggregate.alias("value")))
-    return saved, observation.get.get("value")
-
-
 def run_concurrently(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
     """Run independent Spark actions side by side, so that one's tail leaves no core idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

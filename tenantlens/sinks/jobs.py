@@ -3,8 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.sinks.store import Store
+from tenantlens.sinks.tables import PartitionedTable
+from tenantlens.streaming.refresh_status import STATUS_TABLE, current_status
+from tenantlens.streaming.report_pages import PAGE_TABLE, current_pages
+from tenantlens.workspaces.administration import MEMBERS, current_members
+
+# Upserted tables can be read only through the code that knows how their rows merge.
+_UPSERTED = {STATUS_TABLE: current_status, PAGE_TABLE: current_pages, MEMBERS: current_members}
 
 
 def read_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
     """Read a written table. Here the data folder is the `output_dir` of an earlier job."""
-    return Store(spark, data_dir).table(table).read()
+    store = Store(spark, data_dir)
+    if table in _UPSERTED:
+        return _UPSERTED[table](store)
+    partitioned = PartitionedTable(spark, store.path(table))
+    return (partitioned if partitioned.exists() else store.table(table)).read()

@@ -32,19 +32,29 @@ class Store:
         return Table(self.spark, self.path(name))
 
     def table_names(self) -> list[str]:
-        """The sorted names of the tables that have been written."""
+        """The sorted names of the plain tables that have been written."""
         names = filter(_TABLE_NAME.fullmatch, Folder(self.spark, self.folder).children())
         return [name for name in names if self.table(name).exists()]
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored, so later steps need not recompute it."""
+    def publish(self, name: str, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Replace a table and return `rows` as stored, so later steps need not recompute them.
+
+        With `only`, a frame of keys, the stored rows of all other keys are kept.
+        """
         table = self.table(name)
-        table.overwrite(rows)
-        return table.read()
+        if only is None or not table.exists():
+            table.overwrite(rows)
+            return table.read()
+        table.overwrite(rows.unionByName(lookup(table.read(), only, only.columns, "left_anti")))
+        return lookup(table.read(), only, only.columns, "left_semi").select(*rows.columns)
 
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish_all(
+        self, tables: Mapping[str, DataFrame], only: DataFrame | None = None
+    ) -> dict[str, DataFrame]:
         """Publish several tables side by side."""
-        stored = run_concurrently(self.spark, lambda name: self.publish(name, tables[name]), tables)
+        stored = run_concurrently(
+            self.spark, lambda name: self.publish(name, tables[name], only), tables
+        )
         return dict(zip(tables, stored, strict=True))
 
     def registry(self, name: str, collected: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ readers keep a consistent view and a job may read the table it is replacing. A t
 one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from tenantlens.operators.rowsets import union_all
 from tenantlens.sinks.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """One write. It stands for itself and all earlier commits numbered `since` or higher."""
@@ -99,8 +102,10 @@ class Table:
 
     def replace(self, rows: DataFrame, since: int | None) -> None:
         """Write `rows` in place of the commits numbered `since` and up, or of none."""
-        self._writer(rows).parquet(self._next_path(since))
+        path = self._next_path(since)
+        self._writer(rows).parquet(path)
         self.schema = rows.schema
+        _log.info("Wrote %s.", path)
 
     def consolidate(self) -> None:
         """Keep the number of commits bounded by merging the recent ones into one.
@@ -141,6 +146,8 @@ class KeyedTable(Table):
     merge the commits, so its cost follows the size of the change, not that of the table.
     """
 
+    PREFIX = "upserts"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -179,6 +186,9 @@ class PartitionedTable(Table):
         self._writer(rows.where(F.col(self.COLUMN).isin(list(names)))).mode("append").parquet(path)
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        if self.schema is None:
+            files = self.spark.read.parquet(*map(self.path, commits), recursiveFileLookup=True)
+            self.schema = files.schema.add(self.COLUMN, "string")
         replaced: list[str] = []
         parts = []
         for commit in reversed(commits):

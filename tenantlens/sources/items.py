@@ -22,30 +22,40 @@ def chosen_workspaces(workspaces: DataFrame, *names_or_ids: str | None) -> DataF
     )
 
 
-def chosen_items(
-    tenant: Tenant, item_type: str, name: str | None = None, workspace: str | None = None
-) -> DataFrame:
-    """The items of one type, narrowed to a display name and a workspace name or id if given."""
-    items = matching(tenant["workspace_items"], item_type=item_type, display_name=name)
-    if workspace is None:
-        return items
-    workspaces = chosen_workspaces(tenant["workspaces"], workspace)
-    return lookup(items, workspaces, ["workspace_id"], "left_semi")
-
-
-def rows_of_items(
-    tenant: Tenant,
-    table: str,
-    id_column: str,
-    item_type: str,
-    name: str | None,
-    workspace: str | None,
-) -> DataFrame:
-    """A raw table narrowed to the chosen items, or whole if no name or workspace is given."""
-    if name is None and workspace is None:
-        return tenant[table]
-    ids = chosen_items(tenant, item_type, name, workspace).select(F.col("item_id").alias(id_column))
-    return lookup(tenant[table], ids, [id_column], "left_semi")
+def workspace_id_of(tenant: Tenant, name_or_id: str) -> str:
+    """The id of the one workspace with this name or id."""
+    found = chosen_workspaces(tenant["workspaces"], name_or_id).take(2)
+    if len(found) != 1:
+        raise ValueError(f"{name_or_id!r} does not identify exactly one workspace.")
+    return found[0].workspace_id
+
+
+class Selection:
+    """The items of one type that a job works on: all, or those of a name and/or workspace.
+
+    A name or workspace that matches no item is an error, not an empty run.
+    """
+
+    def __init__(
+        self, tenant: Tenant, item_type: str, name: str | None = None, workspace: str | None = None
+    ):
+        self._tenant = tenant
+        self._is_everything = name is None and workspace is None
+        self.items = matching(tenant["workspace_items"], item_type=item_type, display_name=name)
+        if workspace is not None:
+            workspaces = chosen_workspaces(tenant["workspaces"], workspace)
+            self.items = lookup(self.items, workspaces, ["workspace_id"], "left_semi")
+        if not self._is_everything and self.items.isEmpty():
+            raise ValueError(f"No {item_type} item matches name={name!r}, workspace={workspace!r}.")
+
+    def ids(self, column: str) -> DataFrame | None:
+        """The chosen item ids as `column`, or None if nothing was narrowed."""
+        return None if self._is_everything else self.items.select(F.col("item_id").alias(column))
+
+    def rows(self, table: str, id_column: str) -> DataFrame:
+        """A raw table's rows for the chosen items. Unnarrowed, those of unlisted items stay."""
+        rows, ids = self._tenant[table], self.ids(id_column)
+        return rows if ids is None else lookup(rows, ids, [id_column], "left_semi")
 
 
 def name_index(items: DataFrame, item_type: str) -> DataFrame:

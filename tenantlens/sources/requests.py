@@ -1,8 +1,16 @@
-"""The log of arguments that users called jobs with."""
+"""Users' requests: the arguments they call jobs with, from the log or given directly."""
+
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.operators.rowsets import literal_rows
+from tenantlens.sources.items import workspace_id_of
+from tenantlens.sources.schemas import TABLES
+from tenantlens.sources.tenant import Tenant
+
 REQUEST_ORDER = ("requested_at", "request_id")
 
 # The argument columns that each kind of request fills.
@@ -20,16 +28,39 @@ ARGUMENTS = {
     "warm_perspective": ("model_name", "perspective_name", "add_keys"),
 }
 
+# Requests given directly: each has a `workspace` name or id, and the arguments of its kind.
+DirectRequests = Sequence[Mapping[str, object]]
+
 
-def requests_for(log: DataFrame, job_name: str, *extra_columns: str) -> DataFrame:
-    """The requests of one kind with their arguments, each once however often it was logged."""
-    return (
-        log.where(F.col("job_name") == job_name)
-        .select("request_id", "requested_at", "workspace_id", *ARGUMENTS[job_name], *extra_columns)
-        .distinct()
-    )
+def requests_for(
+    tenant: Tenant,
+    job_name: str,
+    direct: DirectRequests | None = None,
+    extra_columns: Sequence[str] = (),
+) -> DataFrame:
+    """The `direct` requests, or else the logged ones of a kind, each once however often logged."""
+    arguments = [*ARGUMENTS[job_name], *extra_columns]
+    columns = ["request_id", "requested_at", "workspace_id", *arguments]
+    if direct is not None:
+        return _as_log(tenant, direct, arguments).select(*columns)
+    return tenant["job_requests"].where(F.col("job_name") == job_name).select(*columns).distinct()
 
 
 def never_changed(rows: DataFrame) -> DataFrame:
     """Give new registry rows the empty stamp that any request sorts after."""
     return rows.selectExpr("*", "timestamp(NULL) AS requested_at", "bigint(NULL) AS request_id")
+
+
+def _as_log(tenant: Tenant, direct: DirectRequests, arguments: Sequence[str]) -> DataFrame:
+    """Direct requests as rows of the log, made just now and numbered from 1."""
+    for request in direct:
+        if "workspace" not in request or request.keys() - {"workspace", *arguments}:
+            raise ValueError(f"A request needs a workspace and may have {', '.join(arguments)}.")
+    workspaces = {request["workspace"] for request in direct}
+    ids = {workspace: workspace_id_of(tenant, workspace) for workspace in workspaces}
+    now = datetime.now(UTC).isoformat()
+    rows = [
+        dict(request, request_id=number, requested_at=now, workspace_id=ids[request["workspace"]])
+        for number, request in enumerate(direct, start=1)
+    ]
+    return literal_rows(tenant.spark, rows, TABLES["job_requests"])

@@ -29,7 +29,7 @@ def broken_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebind_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each requested rebind beforehand for fields that the new model lacks."""
     tenant = Tenant(spark, data_dir)
-    requests = requests_for(tenant["job_requests"], "rebind_report")
+    requests = requests_for(tenant, "rebind_report")
     resolved = resolve_rebinds(requests, tenant["workspace_items"])
     rebinds = checkpoint(resolved.select("request_id", "report_id", "model_id").dropna())
     # Only the reports that some request names are worth decoding. A merge join reuses the

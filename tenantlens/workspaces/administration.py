@@ -37,9 +37,19 @@ def add_members(requests: DataFrame, workspaces: DataFrame, store: Store) -> Dat
     grants = lookup(complete, workspaces, ["workspace_id"], "left_semi").withColumns(
         {"user_email": F.lower("user_email"), "added_at": F.col("requested_at")}
     )
-    members = KeyedTable(store.spark, store.path(MEMBERS), _merge_grants)
-    members.upsert(grants)
-    return members.read().drop("requested_at")
+    _members(store).upsert(grants)
+    return current_members(store)
+
+
+def current_members(store: Store) -> DataFrame:
+    """Each workspace's members with their role and the request that granted it."""
+    return _members(store).read().drop("requested_at")
+
+
+def _members(store: Store) -> KeyedTable:
+    schema = """workspace_id string, user_email string, role_name string, requested_at timestamp,
+        request_id bigint, added_at timestamp"""
+    return KeyedTable(store.spark, store.path(MEMBERS), _merge_grants, schema)
 
 
 def _merge_grants(grants: DataFrame) -> DataFrame:

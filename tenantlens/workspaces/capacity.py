@@ -34,3 +34,9 @@ def capacity_listing(placed: DataFrame) -> DataFrame:
         "capacity_state",
     )
     return numbered(rows, [], ["workspace_name", "workspace_id"], "name_rank")
+
+
+def occupancy(capacities: DataFrame, placed: DataFrame) -> DataFrame:
+    """Every capacity with the number of workspaces that `placements` puts on it."""
+    counts = placed.groupBy("capacity_id").agg(F.count("*").alias("workspace_count"))
+    return capacities.join(counts, "capacity_id", "left").fillna(0, "workspace_count")

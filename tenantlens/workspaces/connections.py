@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import or_false
+from tenantlens.functions.expressions import entry_count, or_false
 from tenantlens.functions.json_text import flag
+from tenantlens.sources.catalog import listing
 from tenantlens.sources.responses import current_bodies
 
 _ACCOUNTS = "struct<value: array<struct<id: string, name: string, isEnabled: variant>>>"
@@ -37,3 +38,22 @@ def gateway_datasources(responses: DataFrame, keep_empty: bool = False) -> DataF
             "entry.credentialType AS credential_type",
         )
     )
+
+
+def gateways(responses: DataFrame, catalogs: DataFrame) -> DataFrame:
+    """Every gateway that answered or that a model names, with its data sources and models.
+
+    `datasource_count` is null for a gateway without a readable answer.
+    """
+    answered = current_bodies(responses, "gateway_datasources", _DATASOURCES).select(
+        F.col("resource_id").alias("gateway_id"), entry_count("body.value").alias("datasources")
+    )
+    named = listing(catalogs, "datasource").select("gateway_id", "model_id").dropna()
+    return (
+        answered.unionByName(named, allowMissingColumns=True)
+        .groupBy("gateway_id")
+        .agg(
+            F.max("datasources").alias("datasource_count"),
+            F.count_distinct("model_id").alias("model_count"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantlens.operators.rowsets import matching
 from tenantlens.sinks.store import Store
 from tenantlens.sources.items import chosen_workspaces
-from tenantlens.sources.requests import requests_for
+from tenantlens.sources.requests import DirectRequests, requests_for
 from tenantlens.sources.tenant import Tenant
 from tenantlens.workspaces import administration, capacity, connections, guardrails, inventory
 
@@ -18,6 +18,12 @@ def list_workspaces(
     return chosen.orderBy("workspace_name", "workspace_id")
 
 
+def list_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List capacities with the number of workspaces on each, to find idle and crowded ones."""
+    tenant = Tenant(spark, data_dir)
+    return capacity.occupancy(tenant["capacities"], _placements(tenant, None))
+
+
 def list_items(
     spark: SparkSession,
     data_dir: str,
@@ -74,18 +80,28 @@ def dataflow_storage_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.storage_accounts(Tenant(spark, data_dir)["service_responses"])
 
 
+def list_gateways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List gateways with how many data sources they offer and how many models rely on them."""
+    tenant = Tenant(spark, data_dir)
+    return connections.gateways(tenant["service_responses"], tenant["model_catalogs"])
+
+
 def list_gateway_datasources(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the data sources behind each gateway, with the kind of credential they take."""
     return connections.gateway_datasources(Tenant(spark, data_dir)["service_responses"])
 
 
 def assign_workspace_capacity(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the logged capacity moves to `workspace_registry`."""
+    """Apply the requested capacity moves to `workspace_registry`."""
     tenant = Tenant(spark, data_dir)
     return administration.assign_capacities(
-        requests_for(tenant["job_requests"], "assign_capacity"),
+        requests_for(tenant, "assign_capacity", requests),
         tenant["workspaces"],
         tenant["capacities"],
         Store(spark, output_dir),
@@ -93,12 +109,16 @@ def assign_workspace_capacity(
 
 
 def add_workspace_users(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DirectRequests | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the logged role grants to `workspace_members`."""
+    """Apply the requested role grants to `workspace_members`."""
     tenant = Tenant(spark, data_dir)
-    requests = requests_for(tenant["job_requests"], "add_user")
-    return administration.add_members(requests, tenant["workspaces"], Store(spark, output_dir))
+    grants = requests_for(tenant, "add_user", requests)
+    return administration.add_members(grants, tenant["workspaces"], Store(spark, output_dir))
 
 
 def _placements(tenant: Tenant, workspace: str | None) -> DataFrame:

@@ -23,11 +23,12 @@ def test_every_job_is_listed_in_the_help():
         (["list-items", "d", "--item-types", "App", "Report"], {"item_types": ["App", "Report"]}),
         (["summarize-columns", "d", "--group-by"], {"group_by": []}),
         (["refresh-tables", "d", "--scope", '{"t": null}'], {"scope": {"t": None}}),
+        (["clear-cache", "d", "--requests", "{}", '{"a": 1}'], {"requests": [{}, {"a": 1}]}),
     ],
 )
 def test_options_take_the_types_of_the_parameters(line, expected):
     options = vars(cli.build_parser().parse_args(line))
-    common = ("job", "data_dir", "save", "show")
+    common = ("job", "data_dir", "only", "save", "show")
     assert {name: value for name, value in options.items() if name not in common} == expected
 
 
@@ -35,8 +36,9 @@ def test_a_written_table_can_be_read_back(spark, scrambled, output_dir, tmp_path
     assert cli.main(["frame-tables", scrambled, "--output-dir", output_dir, "--show", "2"]) == 0
     assert "tables_string" in capsys.readouterr().out
     copy = str(tmp_path / "copy")
-    assert cli.main(["read-table", output_dir, "--table", "frame_plan", "--save", copy]) == 0
-    assert spark.read.parquet(copy).count() == 8
+    line = ["read-table", output_dir, "--table", "frame_plan", "--only", "model_id < 'm4'"]
+    assert cli.main([*line, "--save", copy]) == 0
+    assert spark.read.parquet(copy).count() == 3
 
 
 def test_inputs_can_be_checked(sample_data, capsys):

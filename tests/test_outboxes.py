@@ -60,6 +60,32 @@ def test_a_list_of_reports_can_be_rebound(spark, tenant_of):
         jobs.rebind_reports(spark, data_dir, reports=["R"], model="M", workspace="Other")
 
 
+def test_a_report_can_be_bound_to_a_model_elsewhere(spark, tenant_of):
+    models = [item("near", "SemanticModel", "M"), item("far", "SemanticModel", "M", "w2")]
+    data_dir = tenant_of(
+        workspaces=[workspace("w1", "W"), workspace("w2", "Shared")],
+        workspace_items=[item("r", "Report", "R"), *models],
+    )
+    plan = jobs.rebind_reports(
+        spark, data_dir, reports=["R"], model="M", workspace="W", model_workspace="Shared"
+    )
+    assert_rows(plan.select("workspace_id", "report_id", "model_id"), [("w1", "r", "far")])
+
+
+def test_direct_requests_stand_in_for_the_log(spark, tenant_of):
+    data_dir = tenant_of(
+        job_requests=[request(7, 0, "refresh", model_name="Logged")],
+        workspaces=[workspace("w1", "W")],
+        workspace_items=[item("m", "SemanticModel", "M")],
+    )
+    whole = {"workspace": "W", "model_name": "M"}
+    requests = [whole, whole | {"refresh_objects": [{"table_name": "Gone"}]}]
+    plan = jobs.refresh_requests(spark, data_dir, requests=requests)
+    assert_rows(plan.select("request_id", "status"), [(1, "ok"), (2, "unknown_object")])
+    with pytest.raises(ValueError, match="may have model_name"):
+        jobs.clear_cache(spark, data_dir, requests=[{"workspace": "W", "model": "M"}])
+
+
 def test_refresh_and_clear_calls_name_their_targets(spark, tenant_of, store):
     objects = [{"table_name": "T"}, {"table_name": "T", "partition_name": "p"}]
     partitions = [{"table_name": "T", "partition_name": name} for name in "pq"]

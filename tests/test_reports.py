@@ -182,7 +182,7 @@ def test_wrong_types_and_repeated_keys_read_like_nulls_and_single_keys(spark, te
         assert nulled == mistyped != [], name
 
 
-def test_exporting_one_report_gives_its_part_of_the_whole(spark, tenant_of, store, output_dir):
+def test_exporting_one_report_leaves_the_others_stored(spark, tenant_of, store, output_dir):
     content = payload(worked_example())
     data_dir = tenant_of(
         item_definitions=[fetch(name, 0, content) for name in "abc"] + [fetch("c", 1, "<error>")],
@@ -196,7 +196,9 @@ def test_exporting_one_report_gives_its_part_of_the_whole(spark, tenant_of, stor
     )
     assert_rows(one, whole.where("report_id = 'b'"))
     assert len(store.table_names()) == 13
-    assert store.table("visuals").read().count() == 2
+    assert_rows(store.table("visuals").read().select("report_id"), [("a",), ("b",)] * 2)
+    with pytest.raises(ValueError, match="No Report item"):
+        jobs.export_report_objects(spark, data_dir, report="twin", output_dir=output_dir)
 
 
 def test_backups_keep_the_text_as_it_is(spark, tenant_of, store, output_dir):

@@ -5,6 +5,7 @@ import itertools
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tenantlens.sinks.jobs import read_table
 from tenantlens.sinks.tables import Table
 from tenantlens.statements import statement
 from tenantlens.streaming import jobs
@@ -14,14 +15,16 @@ from tests.tenants import fetch, moment, payload, write_rows
 
 
 @pytest.mark.parametrize(
-    ("job", "table"),
+    ("job", "table", "output"),
     [
-        (jobs.refresh_status_stream, "refresh_polls"),
-        (jobs.warm_after_refresh_stream, "refresh_polls"),
-        (jobs.report_export_stream, "item_definitions"),
+        (jobs.refresh_status_stream, "refresh_polls", "live_refresh_status"),
+        (jobs.warm_after_refresh_stream, "refresh_polls", "refresh_warm_up_outbox"),
+        (jobs.report_export_stream, "item_definitions", "live_report_pages"),
     ],
 )
-def test_a_stream_resumes_after_a_crash(spark, scrambled, tmp_path, store, monkeypatch, job, table):
+def test_a_stream_resumes_after_a_crash(
+    spark, scrambled, tmp_path, store, monkeypatch, job, table, output
+):
     rows = Scrambler(1).tenant()[table]
     arrivals = tmp_path / "arrivals"
 
@@ -41,7 +44,9 @@ def test_a_stream_resumes_after_a_crash(spark, scrambled, tmp_path, store, monke
     with pytest.raises(StreamingQueryException, match="stopped after writing"):
         run()
     write_rows(arrivals / "2.parquet", table, rows[2::3])
-    assert_rows(run(), query_duckdb(scrambled, statement(job.__name__)))
+    expected = query_duckdb(scrambled, statement(job.__name__))
+    assert_rows(run(), expected)
+    assert_rows(read_table(spark, store.folder, table=output), expected)
 
 
 def test_pages_follow_the_last_good_version(spark, tmp_path, store):

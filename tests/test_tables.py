@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tenantlens.session import scratch_folder, shared_folder
+from tenantlens.sinks.jobs import read_table
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
 from tests.comparing import assert_rows
 
@@ -75,6 +76,7 @@ def test_partitions_are_replaced_singly_whatever_their_names(spark, store):
     table.overwrite(old)
     table.replace_partitions(new, names[:3])
     assert_rows(table.read(), [(1, "007"), (1, "a/b c%41"), (0, "kept")])
+    assert_rows(read_table(spark, store.folder, table="parts"), table.read())
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
