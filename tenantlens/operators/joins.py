@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 _SPARE_KEY = "_spare_key"
 _SALT = "_salt"
 
+# Below this estimated size, even a key that holds every row is little work for one task.
+SKEW_CHECK_BYTES = 8 * 1024 * 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to `table` on equally named keys.
@@ -25,6 +28,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     )
 
 
+def frequent_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Per column, at most 50 values that include all those holding over 2% of the rows.
+
+    It costs a scan of the columns, so use it on stored tables. Small ones are not examined.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if not columns or int(str(estimate)) < SKEW_CHECK_BYTES:
+        return {}
+    found = rows.select(*columns).sample(0.01, seed=0).freqItems(list(columns), 0.02).first()
+    return dict(zip(columns, found, strict=True))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_values: Sequence) -> DataFrame:
+    """A left `lookup` that spreads the `hot_values` of `key`, and nulls, over all partitions.
+
+    Adaptive execution judges skew by shuffled bytes, and so misses a hot key whose narrow,
+    alike rows compress to nearly nothing. The result does not depend on `hot_values`.
+    """
+    if not hot_values:
+        return lookup(rows, table, [key])
+    salts = _salt_count(rows)
+    is_hot = F.col(key).isin(list(hot_values))
+    # Unlike a random salt, the partition number is the same when a lost task is run again.
+    own_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        rows.withColumn(_SALT, own_salt)
+        .join(table.withColumn(_SALT, F.explode(all_salts)), [key, _SALT], "left")
+        .drop(_SALT)
+    )
+
+
 def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join distinct `rows` to a `table` in which each key has many rows.
 
@@ -32,8 +67,7 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     does not see as skew. So `rows` are salted, and a key's part of `table` is copied to just
     the salts that occur with it. The copies never outnumber the result.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(_salt_count(rows))))
     copies = lookup(table, salted.select(*keys, _SALT).distinct(), keys, "inner")
     return salted.join(copies, [*keys, _SALT]).drop(_SALT)
 
@@ -42,3 +76,7 @@ def flag_exists(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: s
     """Add the flag `name`: whether `others` has the row's keys. Rows never multiply."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))
     return lookup(rows, present, keys).withColumn(name, F.isnotnull(name))
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import quoted
-from tenantlens.operators.joins import lookup
+from tenantlens.operators.joins import frequent_values, salted_lookup
 from tenantlens.operators.ordering import top_ranked
 from tenantlens.operators.rowsets import union_all
 from tenantlens.semantic.definition import (
@@ -155,8 +155,10 @@ def _dimension(model: SemanticModel, link: Relationship, groups: _Groups, key: s
 def _attach(
     model: SemanticModel, rows: DataFrame, branches: Mapping[str, tuple[Relationship, _Groups]]
 ) -> DataFrame:
+    """Join a stored table's rows to the group columns behind each of its keys."""
+    hot = frequent_values(rows, list(branches))
     for key, (link, beyond) in branches.items():
-        rows = lookup(rows, _dimension(model, link, beyond, key), [key])
+        rows = salted_lookup(rows, _dimension(model, link, beyond, key), key, hot.get(key, []))
     return rows
 
 

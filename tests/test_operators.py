@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tenantlens.operators import joins
 from tenantlens.operators.graph import distances_from, shortest_paths
-from tenantlens.operators.joins import fan_out, flag_exists, lookup
+from tenantlens.operators.joins import fan_out, flag_exists, frequent_values, lookup, salted_lookup
 from tenantlens.operators.latest import apply_latest
 from tenantlens.operators.ordering import numbered, successive_times
 from tenantlens.operators.rowsets import matching, preview, run_sql, select_columns
@@ -16,6 +17,15 @@ from tests.comparing import assert_rows
 from tests.tenants import moment
 
 EDGES = "graph int, source int, target int"
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
+
+
+def largest_task_share(rows):
+    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
 
 
 def breadth_first(edges, graph, starts):
@@ -113,15 +123,25 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(spark, with_settings)
 
 
 def test_fan_out_spreads_the_output_of_a_hot_key(spark, with_settings):
-    with_settings(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    )
+    with_settings(SHUFFLED_JOINS)
     rows = spark.range(300).selectExpr("nullif(IF(id < 290, 0, id % 5), 4) AS key", "id")
     table = spark.range(90).selectExpr("id % 3 AS key", "id AS entry")
     joined = fan_out(rows, table, ["key"])
     assert_rows(joined, rows.join(table, "key"))
-    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < sum(per_task) / 2
+    assert largest_task_share(joined) < 0.5
+
+
+def test_frequent_keys_are_found_and_salted(spark, with_settings, monkeypatch):
+    with_settings(SHUFFLED_JOINS | {"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(60_000, numPartitions=32).selectExpr("array(7, NULL, id)[id % 3] AS key")
+    table = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    assert frequent_values(rows, ["key"]) == {}
+    monkeypatch.setattr(joins, "SKEW_CHECK_BYTES", 0)
+    hot = frequent_values(rows, ["key"])["key"]
+    assert 7 in hot and len(hot) <= 50
+    joined = salted_lookup(rows, table, "key", hot)
+    assert_rows(joined, rows.join(table, "key", "left"))
+    assert largest_task_share(joined) < 0.15
 
 
 def test_flag_exists_neither_multiplies_nor_matches_null(spark):

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from tenantlens.operators import joins
 from tenantlens.semantic import jobs, warming
 from tenantlens.semantic.definition import (
     DerivedMeasure,
@@ -115,6 +116,13 @@ def test_ambiguous_routes_are_refused(model):
         summarize(model, ["land[name]"], ["Km"])
 
 
+@pytest.mark.parametrize("job", [jobs.summarize_columns, jobs.evaluate_measure, jobs.topn_summary])
+def test_salting_changes_no_result(spark, sample_data, monkeypatch, job):
+    monkeypatch.setattr(joins, "SKEW_CHECK_BYTES", 0)
+    data_dir = str(sample_data / "sf0.01")
+    assert_rows(job(spark, data_dir), query_duckdb(data_dir, statement(job.__name__)))
+
+
 def test_warmed_columns_are_used_and_change_no_result(model):
     def query():
         return summarize(model, ["land[name]"], ["Km"])
