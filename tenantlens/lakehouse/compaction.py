@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tenantlens.operators.rowsets import literal_rows
 from tenantlens.session import run_concurrently
 from tenantlens.sinks.store import Store
-from tenantlens.sinks.tables import Commit, Table
+from tenantlens.sinks.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -24,15 +24,11 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     Early commits whose files are large enough stay as they are. The old files remain the
     table until the new ones are complete, and a compact table is not touched at all.
     """
-
-    def file_count(commits: list[Commit]) -> int:
-        return len(table.read_commits(commits).inputFiles())
-
     commits = table.commits()
-    while commits and table.size(commits[0]) >= file_count(commits[:1]) * target_bytes / 2:
+    while commits and table.size(commits[0]) >= table.file_count(commits[0]) * target_bytes / 2:
         commits = commits[1:]
     needed = math.ceil(sum(map(table.size, commits)) / target_bytes)
-    if commits and file_count(commits) > needed:
+    if sum(map(table.file_count, commits)) > needed:
         table.replace(table.read_commits(commits).coalesce(needed), since=commits[0].since)
 
 
@@ -45,20 +41,23 @@ def compact_lakehouse(lakehouse: Store, target_bytes: int = TARGET_FILE_BYTES) -
 
     def compact(place: int) -> dict:
         table = lakehouse.table(names[place])
-        before = table.read()
-        table.schema = before.schema
+        rows_before, files_before = _rows_and_files(table)
         compact_table(table, target_bytes)
-        after = table.read()
+        rows_after, files_after = _rows_and_files(table)
         _log.info("Compacted table %s (%d of %d).", names[place], place + 1, len(names))
         return {
             "table_name": names[place],
             "table_no": place + 1,
             "table_count": len(names),
-            "rows_before": before.count(),
-            "rows_after": after.count(),
-            "files_before": len(before.inputFiles()),
-            "files_after": len(after.inputFiles()),
+            "rows_before": rows_before,
+            "rows_after": rows_after,
+            "files_before": files_before,
+            "files_after": files_after,
         }
 
     report = run_concurrently(lakehouse.spark, compact, range(len(names)))
     return literal_rows(lakehouse.spark, report, _REPORT)
+
+
+def _rows_and_files(table: Table) -> tuple[int, int]:
+    return table.read().count(), sum(map(table.file_count, table.commits()))

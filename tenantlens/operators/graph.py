@@ -5,13 +5,20 @@ cover with every join, so a chain of a thousand edges takes about ten steps. Joi
 by node, which spreads one large graph over the cluster, and each step is checkpointed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tenantlens.operators.joins import lookup
+from tenantlens.operators.joins import fan_out, lookup
 from tenantlens.session import checkpoint
 
-_PAIR = ("graph", "source", "target")
+# A node where more paths than this meet is a hub, and the join through it is salted.
+HUB_PATHS = 1000
+# How far the jumps of `distances_from` may outgrow the edges they are made of.
+JUMPS_PER_EDGE = 4
+
+_PAIR = ["graph", "source", "target"]
+_END = ["graph", "target"]
+_JOINED = ("graph", "source", "onward.target", "hops + onward.hops AS hops")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -25,17 +32,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     covered = 1
     while True:
         paths = checkpoint(paths)
-        longest = paths.where(F.col("hops") == covered)
-        if longest.isEmpty():
+        heads = paths.where(f"hops = {covered}")
+        busiest = heads.groupBy(*_END).count().orderBy(F.desc("count")).first()
+        if busiest is None:
             return paths
         # A longer shortest path passes exactly one node at distance `covered`, so cutting
         # it there counts it exactly once.
-        longer = _extend(longest, paths).selectExpr(
-            "graph",
-            "source",
-            "onward.target",
-            "hops + onward.hops AS hops",
-            "try_multiply(routes, onward.routes) AS routes",
+        join = fan_out if busiest["count"] > HUB_PATHS else DataFrame.join
+        longer = join(heads, _onward(paths), _END).selectExpr(
+            *_JOINED, "try_multiply(routes, onward.routes) AS routes"
         )
         paths = (
             paths.unionByName(longer)
@@ -51,26 +56,51 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """How far each reachable node is from the nearest start: (graph, node, distance).
 
-    `starts` holds (graph, node). Unlike `shortest_paths` this keeps only the jumps of the
-    current stride, so its work on a chain stays linear in the chain's length.
+    `starts` holds (graph, node). The search advances by jumps of `stride` edges. It doubles
+    the stride only while the jumps stay about as few as the edges, so around a hub it takes
+    more steps instead of pairing up the hub's neighbours.
     """
-    # A null source stands for "any start"; all other rows are jumps of exactly `stride` edges.
+    # Rows with a null source are the nodes fewer than `covered` edges from a start. All other
+    # rows are jumps. Keeping both in one frame lets one join advance both.
     reached = starts.selectExpr("graph", "NULL AS source", "node AS target", "0 AS hops")
     paths = reached.unionByName(edges.selectExpr(*_PAIR, "1 AS hops"))
-    stride = 1
+    stride = covered = 1
+    most_jumps = 0
     while True:
         paths = checkpoint(paths.groupBy(*_PAIR).agg(F.min("hops").alias("hops")))
         reached = paths.where("source IS NULL")
-        if reached.where(F.col("hops") == stride - 1).isEmpty():
+        progress = _progress(paths)
+        if progress.farthest != covered - 1:
             return reached.selectExpr("graph", "target AS node", "hops AS distance")
-        further = _extend(paths, paths).selectExpr(
-            "graph", "source", "onward.target", "hops + onward.hops AS hops"
-        )
-        paths = reached.unionByName(further)
-        stride *= 2
+        most_jumps = most_jumps or JUMPS_PER_EDGE * progress.jumps
+        covered += stride
+        if progress.double_jumps <= most_jumps:
+            kept, heads, stride = reached, paths, 2 * stride
+        else:
+            kept, heads = paths, reached
+        paths = kept.unionByName(lookup(heads, _onward(paths), _END, "inner").selectExpr(*_JOINED))
+
+
+def _progress(paths: DataFrame) -> Row:
+    """The farthest distance reached, the jumps, and how many doubling would make of them."""
+    ends = paths.selectExpr(
+        "graph",
+        "source IS NULL AS is_reached",
+        "hops",
+        "stack(2, source, true, target, false) AS (node, leaves)",
+    )
+    nodes = ends.groupBy("graph", "node").agg(
+        F.expr("max(IF(is_reached, hops, NULL)) AS distance"),
+        F.expr("count_if(NOT is_reached AND leaves) AS leaving"),
+        F.expr("count_if(NOT is_reached AND NOT leaves) AS arriving"),
+    )
+    return nodes.selectExpr(
+        "max(distance) AS farthest",
+        "sum(leaving) AS jumps",
+        "sum(arriving * leaving) AS double_jumps",
+    ).first()
 
 
-def _extend(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Attach to each head, as struct `onward`, the tails that start where it ends."""
-    onward = tails.selectExpr("graph", "source AS target", "struct(*) AS onward")
-    return lookup(heads, onward, ["graph", "target"], "inner")
+def _onward(paths: DataFrame) -> DataFrame:
+    """Each path as the struct `onward`, keyed like the paths that it can continue."""
+    return paths.selectExpr("graph", "source AS target", "struct(*) AS onward")

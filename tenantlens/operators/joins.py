@@ -10,6 +10,7 @@ _SALT = "_salt"
 
 # Below this estimated size, even a key that holds every row is little work for one task.
 SKEW_CHECK_BYTES = 8 * 1024 * 1024
+ROWS_PER_PORTION = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -64,11 +65,17 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     """Inner-join distinct `rows` to a `table` in which each key has many rows.
 
     A frequent key then makes a huge output from a modest input, which adaptive execution
-    does not see as skew. So `rows` are salted, and a key's part of `table` is copied to just
-    the salts that occur with it. The copies never outnumber the result.
+    does not see as skew. So a key's `rows` are salted into small portions, and its part of
+    `table` is copied once per portion. Rare keys have one portion and are not copied.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(_salt_count(rows))))
-    copies = lookup(table, salted.select(*keys, _SALT).distinct(), keys, "inner")
+    needed = F.least(F.ceil(F.count("*") / ROWS_PER_PORTION), F.lit(_salt_count(rows)))
+    portions = rows.groupBy(*keys).agg(needed.alias(_SALT))
+    salted = lookup(rows, portions, keys, "inner").withColumn(
+        _SALT, F.pmod(F.xxhash64(*rows.columns), _SALT) + 1
+    )
+    copies = lookup(table, portions, keys, "inner").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(1), _SALT))
+    )
     return salted.join(copies, [*keys, _SALT]).drop(_SALT)
 
 

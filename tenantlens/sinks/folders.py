@@ -25,6 +25,10 @@ class Folder:
         """Create an empty folder inside."""
         self._system.mkdirs(self._as_path(self._root, name))
 
+    def count(self, pattern: str) -> int:
+        """How many entries directly inside match a glob pattern."""
+        return len(self._system.globStatus(self._as_path(self._root, pattern)))
+
     def size(self) -> int:
         """The bytes of all files below."""
         return self._system.getContentSummary(self._root).getLength()

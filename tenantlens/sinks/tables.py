@@ -63,6 +63,10 @@ class Table:
         """The stored bytes of one commit."""
         return Folder(self.spark, self.path(commit)).size()
 
+    def file_count(self, commit: Commit) -> int:
+        """The data files of one commit."""
+        return Folder(self.spark, self.path(commit)).count("*.parquet")
+
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned commits, which a retention policy may remove."""
         live = self.commits()

@@ -49,7 +49,10 @@ def edges():
     return tangles + [(9, n, (n + 1) % 70) for n in range(70)]
 
 
-def test_shortest_paths_match_breadth_first_search(spark, edges):
+@pytest.mark.parametrize("hub_paths", [2, 1000])
+def test_shortest_paths_match_breadth_first_search(spark, edges, monkeypatch, hub_paths):
+    monkeypatch.setattr("tenantlens.operators.graph.HUB_PATHS", hub_paths)
+    monkeypatch.setattr(joins, "ROWS_PER_PORTION", 2)
     expected = [
         (graph, source, target, *figures)
         for graph, source in {edge[:2] for edge in edges}
@@ -64,7 +67,9 @@ def test_a_route_count_beyond_bigint_is_null_instead_of_fatal(spark):
     assert_rows(paths, [(0, 0, 7, 7, 2**56), (0, 0, 8, 8, None)])
 
 
-def test_distances_match_breadth_first_search(spark, edges):
+@pytest.mark.parametrize("jumps_per_edge", [4, 1000])
+def test_distances_match_breadth_first_search(spark, edges, monkeypatch, jumps_per_edge):
+    monkeypatch.setattr("tenantlens.operators.graph.JUMPS_PER_EDGE", jumps_per_edge)
     starts = [(graph, node) for graph in range(10) for node in (0, 0, 3)]
     at_start = {0: (0, 1), 3: (0, 1)}
     expected = [
@@ -78,6 +83,13 @@ def test_distances_match_breadth_first_search(spark, edges):
     assert_rows(found, expected)
 
 
+def test_distances_do_not_pair_up_the_neighbours_of_a_hub(spark):
+    spokes = spark.range(1, 100_001).selectExpr("0 AS graph", "int(id) AS node")
+    edges = spokes.selectExpr("graph", "stack(2, node, 0, 0, -node) AS (source, target)")
+    found = distances_from(spokes.where("node = 1"), edges).groupBy("distance").count()
+    assert_rows(found, [(0, 1), (1, 1), (2, 100_000)])
+
+
 @pytest.mark.parametrize("groups", [["key"], []])
 def test_numbering_continues_across_slices(spark, with_settings, groups):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
