@@ -57,7 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in available_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")

@@ -28,8 +28,7 @@ def quoted_strings(text: ColumnOrName) -> Column:
 
 def final_id(text: ColumnOrName) -> Column:
     """The number in the parentheses that end a storage name: 34 for `Weight (kg) (34)`."""
-    ending = F.right(text, F.lit(20))
-    return F.regexp_extract(ending, r"\((\d{1,18})\)\z", 1).try_cast("bigint")
+    return F.regexp_extract(text, r"\((\d{1,18})\)\z", 1).try_cast("bigint")
 
 
 def first_parenthesized(text: ColumnOrName) -> Column:

@@ -52,7 +52,11 @@ def lakehouse_tables(
 
 
 def direct_lake_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow lake-backed model tables to their lakehouse tables, to find sources that are gone."""
+    """Follow lake-backed model tables to their lakehouse tables, to find sources that are gone.
+
+    `status` is 'ok', or where the trail ends: 'no_endpoint', 'no_lakehouse', 'no_listing' or
+    'missing_table'.
+    """
     tenant = Tenant(spark, data_dir)
     return lineage.table_lineage(tenant["model_catalogs"], tenant["service_responses"])
 
@@ -60,7 +64,10 @@ def direct_lake_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_request_check(
     spark: SparkSession, data_dir: str, *, requests: DirectRequests | None = None
 ) -> DataFrame:
-    """Check the mode, file type and target of load requests, and build their calls."""
+    """Check the mode, file type and target of load requests, and build their calls.
+
+    `status` is 'ok', 'invalid_mode', 'invalid_extension' or 'missing_target'.
+    """
     return loading.load_instructions(requests_for(Tenant(spark, data_dir), "load_table", requests))
 
 
@@ -71,7 +78,11 @@ def load_requested_files(
     schema: str = replay.LEDGER_SCHEMA,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Replay the logged CSV loads into `loaded_records`; bad ones go to `quarantined_records`."""
+    """Replay the logged CSV loads into `loaded_records`; bad ones go to `quarantined_records`.
+
+    A record is bad if its number of fields or one of its values does not fit `schema`. The
+    result is what all target tables hold in the end.
+    """
     requests = requests_for(Tenant(spark, data_dir), "load_table", extra_columns=["file_text"])
     return replay.replay_loads(requests, StructType.fromDDL(schema), Store(spark, output_dir))
 

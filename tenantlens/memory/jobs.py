@@ -21,12 +21,19 @@ def column_sizes(
 def resident_model_size(
     spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
 ) -> DataFrame:
-    """Add up the memory that all models, or those of one name, hold right now."""
+    """Add up the memory that all models, or those of one name, hold right now.
+
+    Sizes are bytes. `resident_size` counts one data segment per resident column, and
+    `resident_size_all_segments` all of them.
+    """
     return _resident_sizes(Tenant(spark, data_dir).check(*sizes.SIZE_INPUTS), model, workspace)
 
 
 def hottest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each model's columns by use, to show which ones are worth keeping in memory."""
+    """Rank each model's columns by use, to show which ones are worth keeping in memory.
+
+    Every stored column is listed. Those without a temperature come last, and ties go by name.
+    """
     return sizes.hottest_columns(Tenant(spark, data_dir)["storage_columns"])
 
 
@@ -52,7 +59,10 @@ def capacity_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guardrail_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check lake-backed models against the row, row group and memory limits of their capacity."""
+    """Check lake-backed models against the row, row group and memory limits of their capacity.
+
+    `observed` is in the limit's own unit. A limit that is not a number is never exceeded.
+    """
     tenant = Tenant(spark, data_dir)
     placed = placements(tenant["workspaces"], tenant["capacities"])
     return capacity.guardrail_breaches(

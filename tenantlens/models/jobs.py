@@ -108,7 +108,11 @@ def row_level_security(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_lake_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which models are lake-backed, and the SQL endpoint each of them uses."""
+    """Tell which models are lake-backed, and the SQL endpoint each of them uses.
+
+    One lake-backed partition is enough. The endpoint's host and id are the first two quoted
+    texts of the model's connection expression.
+    """
     return lake.lake_connections(_catalogs(spark, data_dir))
 
 
@@ -123,7 +127,11 @@ def fallback_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each culture's synonyms for model objects, merging terms that differ only in case."""
+    """List each culture's synonyms for model objects, merging terms that differ only in case.
+
+    Later mentions of a term override earlier ones, property by property. `object_type` is null
+    for an object that the model no longer has.
+    """
     tenant = Tenant(spark, data_dir)
     catalogs = tenant["model_catalogs"]
     columns = catalog.flat_listing(tenant, "column")
@@ -131,17 +139,27 @@ def list_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ambiguous_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the synonyms that could mean several objects, and the meaning that would win."""
+    """Find the synonyms that could mean several objects, and the meaning that would win.
+
+    Deleted terms are ignored. The highest weight wins, then the first name in order.
+    """
     return synonyms.ambiguous_terms(synonyms.merged_terms(_catalogs(spark, data_dir)))
 
 
 def measure_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow citations between measures to any depth, to show what an edit would affect."""
+    """Follow citations between measures to any depth, to show what an edit would affect.
+
+    `depth` is 1 for a direct citation. A measure that depends on itself lies on a cycle.
+    """
     return dependencies.measure_dependencies(_catalogs(spark, data_dir))
 
 
 def relationship_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which tables each table can be grouped by, and where several routes tie."""
+    """Find which tables each table can be grouped by, and where several routes tie.
+
+    Only active relationships count, from their many side to their one side. A `route_count`
+    above 1 makes the grouping ambiguous.
+    """
     return dependencies.relationship_paths(_catalogs(spark, data_dir))
 
 
@@ -152,7 +170,11 @@ def create_measures(
     requests: DirectRequests | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Add the requested measures to `measure_registry`; refusals go to `measure_refusals`."""
+    """Add the requested measures to `measure_registry`; refusals go to `measure_refusals`.
+
+    Requests act in order. One is 'created' unless it is 'missing_model', 'invalid' (no name or
+    expression), 'exists' (in any table of the model) or 'missing_table'.
+    """
     tenant = Tenant(spark, data_dir)
     return measures.create_measures(
         _model_requests(tenant, "create_measure", requests),
@@ -169,7 +191,10 @@ def update_measures(
     requests: DirectRequests | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the requested expression changes to `measure_registry`, and return it."""
+    """Apply the requested expression changes to `measure_registry`, and return it.
+
+    The last request for a name wins. Requests for unknown models or measures change nothing.
+    """
     tenant = Tenant(spark, data_dir)
     updates = _model_requests(tenant, "update_measure", requests)
     return measures.update_measures(updates, tenant["model_catalogs"], Store(spark, output_dir))

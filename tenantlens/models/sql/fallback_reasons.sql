@@ -1,3 +1,4 @@
+-- The texts are the meanings of the fallback codes that the engine reports.
 SELECT *, CASE fallback_reason
     WHEN 0 THEN 'No reason for fallback'
     WHEN 1 THEN 'This table is not framed'

@@ -100,7 +100,11 @@ def ambiguous_terms(terms: DataFrame) -> DataFrame:
 
 
 def _entities(catalogs: DataFrame) -> DataFrame:
-    """Each entity of each readable culture as JSON text, spread over the cluster by entity."""
+    """Each entity of each readable culture as JSON text, spread over the cluster by entity.
+
+    The text is needed for the order of terms. `from_json` gives it, but also keeps repeated
+    keys and values that are not objects; the strict reading and the last step remove those.
+    """
     cultures = catalogs.selectExpr(
         "model_id", "posexplode(culture_list.linguistic_json) AS (culture_place, text)"
     )

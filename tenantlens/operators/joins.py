@@ -10,6 +10,7 @@ _SALT = "_salt"
 
 # Below this estimated size, even a key that holds every row is little work for one task.
 SKEW_CHECK_BYTES = 8 * 1024 * 1024
+# How many rows of one key share a salt in `fan_out`, until the salts run out.
 ROWS_PER_PORTION = 32
 
 
@@ -30,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """Per column, at most 50 values that include all those holding over 2% of the rows.
+    """Per column, at most 50 values, among them all that hold over 2% of a sample of `rows`.
 
     It costs a scan of the columns, so use it on stored tables. Small ones are not examined.
     """
@@ -76,7 +77,8 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     copies = lookup(table, portions, keys, "inner").withColumn(
         _SALT, F.explode(F.sequence(F.lit(1), _SALT))
     )
-    return salted.join(copies, [*keys, _SALT]).drop(_SALT)
+    # A broadcast would leave all copies of a key in the task that made them.
+    return salted.join(copies.hint("merge"), [*keys, _SALT]).drop(_SALT)
 
 
 def flag_exists(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -51,7 +51,10 @@ def create_semantic_models(
     requests: DirectRequests | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Validate submitted model files and encode them as creation calls."""
+    """Validate submitted model files and encode them as creation calls.
+
+    `status` is 'ok', 'missing_name', 'missing_workspace' or 'bad_file' (not one JSON object).
+    """
     tenant = Tenant(spark, data_dir)
     wanted = requests_for(tenant, "create_model", requests)
     plan = creation.creation_plan(wanted, tenant["workspaces"])
@@ -66,7 +69,11 @@ def create_blank_models(
     requests: DirectRequests | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the script that creates each requested empty model."""
+    """Write the script that creates each requested empty model.
+
+    `status` is 'ok', 'missing_name', 'missing_workspace', or 'replaced' if a later request
+    creates the same model.
+    """
     tenant = Tenant(spark, data_dir)
     wanted = requests_for(tenant, "create_blank_model", requests)
     plan = creation.blank_model_plan(wanted, tenant["workspaces"])
@@ -82,7 +89,11 @@ def patch_datasource_credentials(
     workspace: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Plan the credential update that a newly created model's data source needs."""
+    """Plan the credential update that a newly created model's data source needs.
+
+    `status` is 'ok', 'no_datasource', 'no_gateway' (no readable answer from it) or
+    'not_listed'. The calls name a kind of credential and hold no secrets.
+    """
     tenant = Tenant(spark, data_dir)
     catalogs = Selection(tenant, MODEL, model, workspace).rows("model_catalogs", "model_id")
     plan = creation.credential_plan(catalogs, tenant["service_responses"])
@@ -112,7 +123,11 @@ def refresh_requests(
     requests: DirectRequests | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Validate refresh requests against each model's partitions and count what they cover."""
+    """Validate refresh requests against each model's partitions and count what they cover.
+
+    A request without objects covers its whole model. `status` is 'ok', 'invalid_type',
+    'missing_model' or 'unknown_object'.
+    """
     tenant = Tenant(spark, data_dir)
     plan = refreshes.refresh_plan(
         requests_for(tenant, "refresh", requests),
@@ -156,7 +171,10 @@ def warm_perspective_columns(
     requests: DirectRequests | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Plan the queries that load a perspective's columns into memory, table by table."""
+    """Plan the queries that load a perspective's columns into memory, table by table.
+
+    A request for an unknown model or perspective gives no rows.
+    """
     tenant = Tenant(spark, data_dir)
     store = Store(spark, output_dir)
     columns = cache.perspective_columns(

@@ -14,12 +14,19 @@ from tenantlens.sources.tenant import Tenant
 
 
 def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the status polls to one line per refresh: its latest status and its duration."""
+    """Reduce the status polls to one line per refresh: its latest status and its duration.
+
+    Failed polls are counted but leave the status alone. The duration ends at the first poll
+    that found the refresh completed, failed or cancelled.
+    """
     return status.refresh_status(Tenant(spark, data_dir)["refresh_polls"])
 
 
 def refresh_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each model's refresh outcomes, to find the models that have been failing."""
+    """Show each model's refresh outcomes, to find the models that have been failing.
+
+    A refresh is open until its latest status is Completed, Failed or Cancelled.
+    """
     return status.reliability(Tenant(spark, data_dir)["refresh_polls"])
 
 

@@ -1,30 +1,34 @@
 """The full report inventory, written in one run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tenantlens.operators.rowsets import row_counts
 from tenantlens.reports import contents, fields, filters, pages, visuals
-from tenantlens.session import checkpoint
+from tenantlens.session import checkpoint, run_concurrently
 from tenantlens.sinks.store import Store
 
 
-def inventory_tables(reports: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
-    """The twelve inventory tables and the quarantine of unreadable JSON, by name."""
-    resources = contents.resources(reports)
+def inventory_listings(items: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The twelve inventory tables and the quarantine, as functions of the parsed reports.
+
+    The costly ones come first, so that the cheap ones fill the gaps at the end of a run.
+    """
     return {
-        "visual_objects": fields.visual_objects(reports),
-        "visuals": visuals.visuals(reports),
-        "visual_filters": filters.visual_filters(reports),
-        "custom_visuals": visuals.custom_visuals(reports),
-        "pages": pages.pages(reports),
-        "page_filters": filters.page_filters(reports),
-        "interactions": pages.interactions(reports),
-        "summary": contents.summary(reports, items),
-        "filters": filters.report_filters(reports),
-        "bookmarks": contents.bookmarks(reports),
-        "themes": resources.where("resource_kind = 'theme'"),
-        "images": resources.where("resource_kind = 'image'"),
-        "parse_errors": contents.parse_errors(reports),
+        "visual_objects": fields.visual_objects,
+        "visuals": visuals.visuals,
+        "parse_errors": contents.parse_errors,
+        "visual_filters": filters.visual_filters,
+        "custom_visuals": visuals.custom_visuals,
+        "pages": pages.pages,
+        "page_filters": filters.page_filters,
+        "interactions": pages.interactions,
+        "summary": lambda reports: contents.summary(reports, items),
+        "filters": filters.report_filters,
+        "bookmarks": contents.bookmarks,
+        "themes": lambda reports: contents.resources(reports).where("resource_kind = 'theme'"),
+        "images": lambda reports: contents.resources(reports).where("resource_kind = 'image'"),
     }
 
 
@@ -37,7 +41,11 @@ def export_inventory(
     replaced as a whole, so a stopped export is completed by running it again. If `only` holds
     some report ids, the stored rows of other reports are kept.
     """
-    stored = store.publish_all(inventory_tables(checkpoint(reports), items), only)
+    decoded = checkpoint(reports)
+    listings = inventory_listings(items)
+    stored = run_concurrently(
+        store.spark, lambda name: store.publish(name, listings[name](decoded), only), listings
+    )
     # Every report is in `summary` or in `parse_errors`, so none is missing from the counts.
-    counts = row_counts(stored, "report_id")
-    return counts.unpivot("report_id", list(stored), "output_name", "row_count")
+    counts = row_counts(dict(zip(listings, stored, strict=True)), "report_id")
+    return counts.unpivot("report_id", list(listings), "output_name", "row_count")

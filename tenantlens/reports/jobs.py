@@ -53,22 +53,36 @@ def get_report_json(
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each report's pages, custom visuals, themes, images and filters."""
+    """Count each report's pages, custom visuals, themes, images and filters.
+
+    One row per readable report. Repeated entries count each time; unreadable lists count 0.
+    """
     return contents.summary(_reports(spark, data_dir), Tenant(spark, data_dir)["workspace_items"])
 
 
 def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List pages with their format, visibility, background and counts."""
+    """List pages with their format, visibility, background and counts.
+
+    `visual_count` includes containers that cannot be read, so it can exceed the page's rows in
+    `report_visuals`.
+    """
     return pages.pages(_reports(spark, data_dir))
 
 
 def report_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List how the visuals of a page act on one another."""
+    """List how the visuals of a page act on one another.
+
+    One row per interaction that a page's config lists. An unknown type code has no label.
+    """
     return pages.interactions(_reports(spark, data_dir))
 
 
 def report_visuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List visuals with their type, title, position and accessibility settings."""
+    """List visuals with their type, title, position and accessibility settings.
+
+    A container without a visual type is a 'Group'. One whose config is unreadable is left out
+    and shows up in `report_parse_errors`.
+    """
     return visuals.visuals(_reports(spark, data_dir))
 
 
@@ -78,12 +92,19 @@ def report_custom_visuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_visual_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare where each custom visual is installed with where it is used."""
+    """Compare where each custom visual is installed with where it is used.
+
+    Uses count only within reports that install the visual.
+    """
     return visuals.custom_visual_adoption(_reports(spark, data_dir))
 
 
 def report_visual_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the model fields that each visual shows, and in which role."""
+    """List the model fields that each visual shows, and in which role.
+
+    A field placed in several roles has a row for each. One that no role names exactly, such as
+    an aggregated column, has a single row without a location.
+    """
     return fields.visual_objects(_reports(spark, data_dir))
 
 
@@ -113,12 +134,20 @@ def report_themes_and_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the definitions, configs and filter lists that cannot be read."""
+    """Locate the definitions, configs and filter lists that cannot be read.
+
+    `scope` is 'definition' for a whole file, else the level and member, such as 'page_config'.
+    Positions count from 0.
+    """
     return contents.parse_errors(_reports(spark, data_dir))
 
 
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace visuals through all fetches of a report: added, removed, edited or moved."""
+    """Trace visuals through all fetches of a report: added, removed, edited or moved.
+
+    A visual is known by its page and its name. Any difference in its config or filters is an
+    edit; it has 'moved' only if nothing but its position or size differs.
+    """
     return changes.visual_changes(Tenant(spark, data_dir)["item_definitions"])
 
 

@@ -145,7 +145,10 @@ def column_statistics(
 def column_statistics_approx(
     spark: SparkSession, data_dir: str, *, model_file: str | None = None
 ) -> DataFrame:
-    """Estimate every column's distinct values in a single scan that shuffles no data."""
+    """Estimate every column's distinct values in a single scan that shuffles no data.
+
+    Estimates are typically within 1%. Row and null counts are exact.
+    """
     return statistics.estimated_cardinalities(open_model(spark, data_dir, model_file).tables())
 
 

@@ -175,7 +175,8 @@ class KeyedTable(Table):
 class PartitionedTable(Table):
     """A table split by its `partition_name` column, whose partitions are replaced singly.
 
-    A partition's rows are those in the newest commit that has a folder for it.
+    A partition's rows are those in the newest commit that has a folder for it. Commits pile
+    up with every partial replacement until the table is next overwritten as a whole.
     """
 
     PREFIX = "partitions"

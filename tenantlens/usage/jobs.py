@@ -16,18 +16,28 @@ _MODEL_CONTENTS = ("model_catalogs", "model_tables", "model_columns")
 
 
 def field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the reports, visuals and filters that depend on each model field."""
+    """Count the reports, visuals and filters that depend on each model field.
+
+    Uses are credited to the model that the report is bound to, whether or not it has the field.
+    A visual that shows a field twice counts once.
+    """
     return fields.field_usage(_bound_uses(Tenant(spark, data_dir)))
 
 
 def broken_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields that reports rely on but their models do not have."""
+    """Find the fields that reports rely on but their models do not have.
+
+    `problem` is 'missing_table' if the whole table is gone, else 'missing_object'.
+    """
     tenant = Tenant(spark, data_dir)
     return fields.broken_fields(_bound_uses(tenant), *[tenant[name] for name in _MODEL_CONTENTS])
 
 
 def rebind_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each requested rebind beforehand for fields that the new model lacks."""
+    """Check each requested rebind beforehand for fields that the new model lacks.
+
+    `is_safe` is null if the report's definition is missing or unreadable.
+    """
     tenant = Tenant(spark, data_dir)
     requests = requests_for(tenant, "rebind_report")
     resolved = resolve_rebinds(requests, tenant["workspace_items"])
@@ -41,14 +51,21 @@ def rebind_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns that could be dropped, with the bytes that would free."""
+    """List the columns that could be dropped, with the bytes that would free.
+
+    A column is kept by any report field, relationship, hierarchy level, measure or security
+    rule that names it. Unreadable reports keep nothing, so check `report_parse_errors` first.
+    """
     tenant = Tenant(spark, data_dir)
     sizes = column_sizes(*[tenant[name] for name in SIZE_INPUTS])
     return unused.unused_columns(sizes, _bound_uses(tenant), tenant["model_catalogs"])
 
 
 def unused_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort measures into those that reports use directly, indirectly, or never."""
+    """Sort measures into those that reports use directly, indirectly, or never.
+
+    `distance` is the fewest citations from a measure that a report shows or filters on.
+    """
     tenant = Tenant(spark, data_dir)
     return unused.measure_usage(_bound_uses(tenant), tenant["model_catalogs"])
 

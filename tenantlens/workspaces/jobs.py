@@ -58,12 +58,18 @@ def workspace_inventory(
 def workspace_capacity(
     spark: SparkSession, data_dir: str, *, workspace: str | None = None
 ) -> DataFrame:
-    """Show the size, region and state of the capacity behind all workspaces, or behind one."""
+    """Show the size, region and state of the capacity behind all workspaces, or behind one.
+
+    Workspaces without a known capacity are left out.
+    """
     return capacity.capacity_listing(_placements(Tenant(spark, data_dir), workspace))
 
 
 def sku_guardrails(spark: SparkSession, data_dir: str, *, sku: str | None = None) -> DataFrame:
-    """Turn the published page of limits into one row per capacity size and limit."""
+    """Turn the published page of limits into one row per capacity size and limit.
+
+    `limit_value` is null where the page gives a word, such as 'Unlimited', or nothing.
+    """
     return matching(guardrails.sku_limits(Tenant(spark, data_dir)["service_responses"]), sku=sku)
 
 
@@ -98,7 +104,10 @@ def assign_workspace_capacity(
     requests: DirectRequests | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the requested capacity moves to `workspace_registry`."""
+    """Apply the requested capacity moves to `workspace_registry`.
+
+    A workspace's last request that names a known capacity wins. Ids are given in upper case.
+    """
     tenant = Tenant(spark, data_dir)
     return administration.assign_capacities(
         requests_for(tenant, "assign_capacity", requests),
@@ -115,7 +124,10 @@ def add_workspace_users(
     requests: DirectRequests | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the requested role grants to `workspace_members`."""
+    """Apply the requested role grants to `workspace_members`.
+
+    A member has the role granted last, and `added_at` is the time of their first grant.
+    """
     tenant = Tenant(spark, data_dir)
     grants = requests_for(tenant, "add_user", requests)
     return administration.add_members(grants, tenant["workspaces"], Store(spark, output_dir))

@@ -15,6 +15,14 @@ def test_every_job_is_listed_in_the_help():
     assert all(name in text for name in cli.available_jobs())
 
 
+def test_every_job_explains_itself(capsys):
+    parser = cli.build_parser()
+    for name, job in cli.available_jobs().items():
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert job.__doc__.splitlines()[0] in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("line", "expected"),
     [

@@ -7,7 +7,7 @@ import pytest
 
 from tenantlens.reports import jobs
 from tenantlens.reports.documents import newest_reports
-from tenantlens.reports.export import inventory_tables
+from tenantlens.reports.export import inventory_listings
 from tenantlens.session import run_concurrently
 from tenantlens.sources.tenant import Tenant
 from tenantlens.usage.jobs import field_usage
@@ -95,8 +95,10 @@ def worked_example():
 
 def inventory(spark, data_dir):
     tenant = Tenant(spark, data_dir)
-    tables = inventory_tables(newest_reports(tenant["item_definitions"]), tenant["workspace_items"])
-    return dict(zip(tables, run_concurrently(spark, rows_of, tables.values()), strict=True))
+    reports = newest_reports(tenant["item_definitions"])
+    listings = inventory_listings(tenant["workspace_items"])
+    rows = run_concurrently(spark, lambda listing: rows_of(listing(reports)), listings.values())
+    return dict(zip(listings, rows, strict=True))
 
 
 def test_worked_example(spark, tenant_of):
