@@ -110,11 +110,12 @@ def table_breakdown(segments: DataFrame, storage_columns: DataFrame) -> DataFram
     segment_parts = distinct_segments(segments, "dimension_name", "used_size").select(
         "model_id", "dimension_name", structure_kind().alias("kind"), "used_size"
     )
+    # The rows of indexes add no bytes here, but they do show that their table exists.
+    counted = "IF(column_type = 'BASIC_DATA', (attribute_name, dictionary_size), NULL) AS counted"
     dictionary_parts = (
-        storage_columns.where("column_type = 'BASIC_DATA'")
-        .select("model_id", "dimension_name", "attribute_name", "dictionary_size")
+        storage_columns.selectExpr("model_id", "dimension_name", counted)
         .distinct()
-        .selectExpr("model_id", "dimension_name", "'dictionary'", "dictionary_size")
+        .selectExpr("model_id", "dimension_name", "'dictionary'", "counted.dictionary_size")
     )
     kinds = (DATA, "dictionary", *STRUCTURE_PREFIXES)
     by_kind = [

@@ -473,3 +473,11 @@ class Scrambler(random.Random):
             **self.storage(),
             **self.sales(),
         }
+
+    def sparse_tenant(self) -> dict[str, list[dict]]:
+        """A tenant with few rows per table, in which most things lack their counterparts."""
+        most = {"job_requests": 150}
+        return {
+            table: self.sample(rows, min(len(rows) * 4 // 5, most.get(table, 40)))
+            for table, rows in self.tenant().items()
+        }

@@ -11,15 +11,20 @@ from tests.scrambled import Scrambler
 from tests.tenants import write_tenant
 
 JOBS = {job.__name__: job for job in available_jobs().values() if job.__name__ in statement_files()}
+BUILT_TENANTS = {
+    "scrambled": Scrambler(1).tenant,
+    "sparse": Scrambler(1).sparse_tenant,
+    "empty": dict,
+}
 
 
-@pytest.fixture(scope="module", params=["sample", "scrambled", "empty"])
+@pytest.fixture(scope="module", params=["sample", *BUILT_TENANTS])
 def outcomes(request, spark, sample_data, tmp_path_factory):
     """Each selected job's rows and its statement's, for one tenant, computed side by side."""
     if request.param == "sample":
         data_dir = str(sample_data / "sf0.01")
     else:
-        tables = Scrambler(1).tenant() if request.param == "scrambled" else {}
+        tables = BUILT_TENANTS[request.param]()
         data_dir = write_tenant(tmp_path_factory.mktemp(request.param), tables)
 
     def both(name: str):
