@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantlens.operators.rowsets import literal_rows
 from tenantlens.sinks.store import Store
 from tenantlens.sinks.tables import PartitionedTable
 from tenantlens.streaming.refresh_status import STATUS_TABLE, current_status
@@ -19,3 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
         return _UPSERTED[table](store)
     partitioned = PartitionedTable(spark, store.path(table))
     return (partitioned if partitioned.exists() else store.table(table)).read()
+
+
+def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders in an `output_dir` that a retention policy may remove.
+
+    Wait until readers that started before the latest write have finished.
+    """
+    folders = Store(spark, data_dir).superseded_folders()
+    return literal_rows(spark, [{"folder": folder} for folder in folders], "folder string")

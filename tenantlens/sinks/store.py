@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tenantlens.operators.joins import lookup
 from tenantlens.session import run_concurrently, scratch_folder
 from tenantlens.sinks.folders import Folder
-from tenantlens.sinks.tables import Table
+from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
 
 _TABLE_NAME = re.compile(r"\w[\w -]*")
 
@@ -33,8 +34,13 @@ class Store:
 
     def table_names(self) -> list[str]:
         """The sorted names of the plain tables that have been written."""
-        names = filter(_TABLE_NAME.fullmatch, Folder(self.spark, self.folder).children())
-        return [name for name in names if self.table(name).exists()]
+        return [name for name in self._folder_names() if self.table(name).exists()]
+
+    def superseded_folders(self) -> list[str]:
+        """The commits, of tables of any kind, that are no longer part of their table."""
+        kinds = (Table, PartitionedTable, partial(KeyedTable, merge=DataFrame.distinct))
+        tables = [kind(self.spark, self.path(n)) for n in self._folder_names() for kind in kinds]
+        return [folder for table in tables for folder in table.superseded_folders()]
 
     def publish(self, name: str, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Replace a table and return `rows` as stored, so later steps need not recompute them.
@@ -64,3 +70,6 @@ class Store:
             collected.select("*", key), stored.select(key).distinct(), ["_key"], "left_anti"
         )
         return stored.unionByName(unseen.drop("_key"))
+
+    def _folder_names(self) -> list[str]:
+        return list(filter(_TABLE_NAME.fullmatch, Folder(self.spark, self.folder).children()))

@@ -12,9 +12,11 @@ _CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "escape": '"',
+    # Left at its default, NUL, this would make the parser drop that character inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
     # With any marker but the empty one, an empty field is null and a quoted one stays empty.
-    "nullValue": "\x00null",
+    "nullValue": "\x00no value\x00",
 }
 
 

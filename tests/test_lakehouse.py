@@ -92,7 +92,7 @@ def load(spark, tmp_path, output_dir):
 
 
 def test_csv_values_are_loaded_exactly(load):
-    values = ["", " a ", 'b,"c"\\', "d\ne", "f\r\ng", "h\ri", "数😀", "#j", "null"]
+    values = ["", " a ", 'b,"c"\\', "d\ne", "f\r\ng", "h\ri", "数😀", "#j", "null", '"\x00']
     lines = [f'{n},"{value.replace(chr(34), chr(34) * 2)}",' for n, value in enumerate(values)]
     text = "\n".join(["n,text,at", *lines, "-1,,2025-03-01T02:00:00.000001+02:00"])
     assert_rows(

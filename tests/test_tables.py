@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tenantlens.session import scratch_folder, shared_folder
-from tenantlens.sinks.jobs import read_table
+from tenantlens.sinks.jobs import read_table, superseded_folders
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
 from tests.comparing import assert_rows
 
@@ -21,7 +21,8 @@ def test_overwrite_replaces_and_append_adds(spark, store):
     table.append(spark.range(1))
     assert_rows(store.table("numbers").read(), [(0,), (0,), (1,)])
     assert earlier.count() == 5
-    assert len(table.superseded_folders()) == 1
+    replaced = str(Path(table.folder) / "commit-000000001-from-000000001")
+    assert_rows(superseded_folders(spark, store.folder), [(replaced,)])
 
 
 def test_a_failed_write_changes_nothing(spark, store):
@@ -37,7 +38,7 @@ def test_a_failed_write_changes_nothing(spark, store):
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(spark, store):
     assert Table(spark, store.path("new"), "id bigint").read().collect() == []
-    assert store.table_names() == []
+    assert store.table_names() == superseded_folders(spark, store.folder).collect() == []
     with pytest.raises(FileNotFoundError):
         store.table("new").read()
 
@@ -58,6 +59,7 @@ def test_upserts_merge_and_commits_stay_bounded(spark, store, monkeypatch):
     assert_rows(table.read(), [(n, 5 if n < 5 else 0) for n in range(5000)])
     assert len(table.commits()) <= 3
     assert table.commits()[0] == first
+    assert store.superseded_folders() == table.superseded_folders() != []
 
 
 def test_unseen_gives_each_new_key_once(spark, store):
