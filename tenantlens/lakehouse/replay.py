@@ -25,12 +25,13 @@ def replay_loads(requests: DataFrame, schema: StructType, store: Store) -> DataF
 
     Loads are not run one by one: a target ends up with its last Overwrite and the Appends
     after it. The outcome depends on the log alone, so a restart loads nothing twice. All
-    targets share one table, which spares the file system a folder for each.
+    targets share one table, which spares the file system a folder for each. It is sorted by
+    target, so that reading one of them skips the files of the others.
     """
     records = checkpoint(parse_records(_with_outcome(requests), schema))
     loaded = records.where("survives AND problem IS NULL").select(*_TARGET, "request_id", "row.*")
     quarantined = records.where("problem IS NOT NULL").drop("survives", "row")
-    tables = {LOADED: loaded.sortWithinPartitions(*_TARGET), QUARANTINED: quarantined}
+    tables = {LOADED: loaded.orderBy(*_TARGET, "request_id"), QUARANTINED: quarantined}
     return store.publish_all(tables)[LOADED]
 
 
