@@ -29,8 +29,9 @@ def read_files(
     """Read a file, folder or glob in the format that its extension names.
 
     CSV files need a header that matches `schema`; without a schema all columns are text. A
-    malformed record fails the read. Turn `multi_line` off when no value holds a line break,
-    so that Spark can split single large files between tasks.
+    malformed record fails the read, and so does `""`, the empty text, in a column of another
+    type. Turn `multi_line` off when no value holds a line break, so that Spark can split
+    single large files between tasks.
     """
     extension = posixpath.splitext(source.rstrip("/"))[1]
     if extension not in FILE_FORMATS:

@@ -115,8 +115,9 @@ def test_refused_and_failed_loads_leave_the_table_alone(load, store):
         load("b.CSV", "x\n2")
     with pytest.raises(ValueError, match="y is missing"):
         load("b.csv", "x,y\n2,3", mode="Append")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        load("b.csv", "x\n2\nthree", schema="x int")
+    for misfit in ("three", '""'):
+        with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+            load("b.csv", f"x\n2\n{misfit}", schema="x int")
     assert_rows(store.table("t").read(), [("1",)])
 
 

@@ -1,5 +1,6 @@
 """Measures, routes and warm-ups, on a model that the tests define themselves."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -123,6 +124,17 @@ def test_salting_changes_no_result(spark, sample_data, monkeypatch, job):
     assert_rows(job(spark, data_dir), query_duckdb(data_dir, statement(job.__name__)))
 
 
+def test_a_model_file_replaces_the_bundled_model(spark, tenant_of, tmp_path):
+    measure = {"table": "orders", "aggregate": "max", "of": "2 * o_totalprice"}
+    file = tmp_path / "model.json"
+    file.write_text(json.dumps({"tables": ["orders"], "measures": {"Twice Top": measure}}))
+    data_dir = tenant_of(orders=[{"o_orderstatus": "F", "o_totalprice": p} for p in (1.0, 4.0)])
+    found = jobs.evaluate_stored_measures(
+        spark, data_dir, group_by=["orders[o_orderstatus]"], model_file=str(file)
+    )
+    assert found.first().asDict() == {"o_orderstatus": "F", "twice_top": 8.0}
+
+
 def test_warmed_columns_are_used_and_change_no_result(model):
     def query():
         return summarize(model, ["land[name]"], ["Km"])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tenantlens.session import scratch_folder, shared_folder
+from tenantlens.session import build_session, scratch_folder, shared_folder
 from tenantlens.sinks.jobs import read_table, superseded_folders
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
 from tests.comparing import assert_rows
@@ -81,6 +81,10 @@ def test_partitions_are_replaced_singly_whatever_their_names(spark, store):
     assert_rows(read_table(spark, store.folder, table="parts"), table.read())
 
 
+def test_session_defaults_yield_to_chosen_settings(spark):
+    assert build_session().conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
