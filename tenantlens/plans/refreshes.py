@@ -58,7 +58,7 @@ def refresh_plan(requests: DataFrame, items: DataFrame, partitions: DataFrame) -
         .agg(
             F.expr("bool_or(partitions IS NULL AND array_size(scope) > 0) AS covers_nothing"),
             F.expr("max(tables) AS tables"),
-            F.expr("greatest(max(partitions), count_if(array_size(scope) = 2)) AS partitions"),
+            F.expr("greatest(max(partitions), count(DISTINCT get(scope, 1))) AS partitions"),
         )
     )
     status = first_label(
@@ -101,7 +101,7 @@ def _requested_scopes() -> Column:
         array(wanted.table_name),
         array(wanted.table_name, wanted.partition_name)))""")
     has_objects = F.array_size("refresh_objects") > 0
-    return F.when(has_objects, F.array_distinct(named)).otherwise(F.array(F.array()))
+    return F.when(has_objects, named).otherwise(F.array(F.array()))
 
 
 def _scope_sizes(partitions: DataFrame) -> DataFrame:

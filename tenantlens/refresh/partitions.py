@@ -70,6 +70,7 @@ class StoredModel:
         elif refresh_type == "automatic":
             wanted = rows.where(_covered(partitions)).select(PartitionedTable.COLUMN)
             unloaded = wanted.subtract(table.read().select(PartitionedTable.COLUMN).distinct())
+            # Only names are collected, one for each folder that is about to be written.
             partitions = [partition for (partition,) in unloaded.collect()]
 
         if partitions is None:
