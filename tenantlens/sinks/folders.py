@@ -1,15 +1,26 @@
 """Folder listings on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds `path`, and the path in full, with its scheme."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)
+
+
 class Folder:
     """A folder on Hadoop's file system interface. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._as_path(path)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, self._root = hadoop_location(spark, path)
+
+    def full_path(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._root.toString()
 
     def children(self) -> list[str]:
         """The sorted names of the entries directly inside."""
