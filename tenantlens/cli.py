@@ -39,9 +39,9 @@ SHARED_OPTIONS = {
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all `jobs` modules, by command name."""
-    modules = [import_module(f"tenantlens.{package}.jobs") for package in JOB_PACKAGES]
+def available_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the packages' `jobs` modules, by command name."""
+    modules = [import_module(f"tenantlens.{package}.jobs") for package in packages]
     return {
         name.replace("_", "-"): job
         for module in modules
@@ -50,11 +50,11 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(packages: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentParser:
+    """The parser for the jobs of some packages."""
     parser = argparse.ArgumentParser(prog="tenantlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -79,9 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> int:
     """Run the job that the command line names, and save or print its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, only, save, show = (options.pop(name) for name in ("job", "only", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tenantlens").setLevel(logging.INFO)

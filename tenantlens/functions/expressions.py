@@ -1,5 +1,6 @@
 """General-purpose building blocks for column expressions."""
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A large nested literal. It reaches the JVM in one call, not in one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once per row, however often `use` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)
