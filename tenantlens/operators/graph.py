@@ -1,106 +1,106 @@
 """Shortest paths over many directed graphs at once.
 
-Edges are rows of (graph, source, target), none null. Both searches double the distance they
-cover with every join, so a chain of a thousand edges takes about ten steps. Joins are keyed
-by node, which spreads one large graph over the cluster, and each step is checkpointed.
+Edges are rows of (graph, source, target), none null. Joins are keyed by node, which spreads one
+large graph over the cluster. Every step writes a table, so plans and their size estimates stay
+small, and a graph that is finished takes no part in later steps.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import fan_out, lookup
-from tenantlens.session import checkpoint
-
-# A node where more paths than this meet is a hub, and the join through it is salted.
-HUB_PATHS = 1000
-# How far the jumps of `distances_from` may outgrow the edges they are made of.
-JUMPS_PER_EDGE = 4
+from tenantlens.operators.rowsets import union_all
+from tenantlens.scratch import Scratch, staged
 
 _PAIR = ["graph", "source", "target"]
-_END = ["graph", "target"]
-_JOINED = ("graph", "source", "onward.target", "hops + onward.hops AS hops")
+_NODE = ["graph", "node"]
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every reachable pair: (graph, source, target, hops, routes).
 
-    `hops` is the fewest edges needed and `routes` the number of paths that short, with
-    parallel edges counted apart; it is null if it exceeds a bigint. A node is paired with
-    itself if it lies on a cycle.
+    `hops` is the fewest edges needed and `routes` the number of paths that short, with parallel
+    edges counted apart. A node is paired with itself if it lies on a cycle. Each step doubles the
+    distance covered and writes only the new pairs. Reading `routes` beyond a bigint is an error.
     """
-    paths = edges.groupBy(*_PAIR).agg(F.lit(1).alias("hops"), F.count("*").alias("routes"))
-    covered = 1
-    while True:
-        paths = checkpoint(paths)
-        heads = paths.where(f"hops = {covered}")
-        busiest = heads.groupBy(*_END).count().orderBy(F.desc("count")).first()
-        if busiest is None:
-            return paths
-        # A longer shortest path passes exactly one node at distance `covered`, so cutting
-        # it there counts it exactly once.
-        join = fan_out if busiest["count"] > HUB_PATHS else DataFrame.join
-        longer = join(heads, _onward(paths), _END).selectExpr(
-            *_JOINED, "try_multiply(routes, onward.routes) AS routes"
+    direct = edges.groupBy(*_PAIR).agg(F.lit(1).alias("hops"), F.count("*").alias("routes"))
+    layers, covered = [staged(direct)], 1
+    # A longer shortest path passes exactly one node at distance `covered`, so cutting it there
+    # counts it exactly once.
+    while not (heads := layers[-1].where(f"hops = {covered}")).isEmpty():
+        known = _of_graphs(union_all(layers), heads)
+        onward = known.selectExpr("graph", "source AS target", "(target, hops, routes) AS rest")
+        longer = fan_out(heads, onward, ["graph", "target"]).selectExpr(
+            "graph",
+            "source",
+            "rest.target",
+            "hops + rest.hops AS hops",
+            "try_multiply(routes, rest.routes) AS routes",
         )
-        paths = (
-            paths.unionByName(longer)
-            .repartition(*_PAIR)
-            .groupBy(*_PAIR, "hops")
+        new = (
+            longer.groupBy(*_PAIR, "hops")
             .agg(F.expr("IF(count(routes) = count(*), try_sum(routes), NULL) AS routes"))
             .groupBy(*_PAIR)
             .agg(F.min("hops").alias("hops"), F.min_by("routes", "hops").alias("routes"))
+            .join(known, _PAIR, "left_anti")
         )
+        layers.append(staged(new))
         covered *= 2
+    too_many = "raise_error('Graph ' || graph || ' has more routes than a bigint can count.')"
+    return union_all(layers).selectExpr(*_PAIR, "hops", f"coalesce(routes, {too_many}) AS routes")
 
 
 def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """How far each reachable node is from the nearest start: (graph, node, distance).
 
-    `starts` holds (graph, node). The search advances by jumps of `stride` edges. It doubles
-    the stride only while the jumps stay about as few as the edges, so around a hub it takes
-    more steps instead of pairing up the hub's neighbours.
+    `starts` holds (graph, node). Each step follows the edges and jumps that leave the nodes whose
+    distance has just improved. A jump leads to a node from 2, 4, 8... edges back along one chosen
+    line of predecessors. A chain thus takes few steps, yet there are never more jumps of one
+    length than nodes, whatever hubs the graph has.
     """
-    # Rows with a null source are the nodes fewer than `covered` edges from a start. All other
-    # rows are jumps. Keeping both in one frame lets one join advance both.
-    reached = starts.selectExpr("graph", "NULL AS source", "node AS target", "0 AS hops")
-    paths = reached.unionByName(edges.selectExpr(*_PAIR, "1 AS hops"))
-    stride = covered = 1
-    most_jumps = 0
-    while True:
-        paths = checkpoint(paths.groupBy(*_PAIR).agg(F.min("hops").alias("hops")))
-        reached = paths.where("source IS NULL")
-        progress = _progress(paths)
-        if progress.farthest != covered - 1:
-            return reached.selectExpr("graph", "target AS node", "hops AS distance")
-        most_jumps = most_jumps or JUMPS_PER_EDGE * progress.jumps
-        covered += stride
-        if progress.double_jumps <= most_jumps:
-            kept, heads, stride = reached, paths, 2 * stride
-        else:
-            kept, heads = paths, reached
-        paths = kept.unionByName(lookup(heads, _onward(paths), _END, "inner").selectExpr(*_JOINED))
-
-
-def _progress(paths: DataFrame) -> Row:
-    """The farthest distance reached, the jumps, and how many doubling would make of them."""
-    ends = paths.selectExpr(
-        "graph",
-        "source IS NULL AS is_reached",
-        "hops",
-        "stack(2, source, true, target, false) AS (node, leaves)",
+    with Scratch(edges.sparkSession) as scratch:
+        steps = scratch.write(edges.where("source != target").selectExpr(*_PAIR, "1 AS hops"))
+        jumps = steps.groupBy("graph", "target", "hops").agg(F.min("source").alias("source"))
+        reached = starts.distinct().selectExpr(*_NODE, "0 AS distance", "true AS improved")
+        frontiers = []
+        while True:
+            reached = scratch.write(reached)
+            frontiers.append(reached.where("improved"))
+            if frontiers[-1].isEmpty():
+                everything = union_all(frontiers).groupBy(*_NODE)
+                return staged(everything.agg(F.min("distance").alias("distance")))
+            if jumps is not None:
+                jumps = scratch.write(_doubled(_of_graphs(jumps, frontiers[-1])))
+                steps = steps.unionByName(jumps)
+                jumps = None if jumps.isEmpty() else jumps
+            reached = _relaxed(_of_graphs(reached, frontiers[-1]), frontiers[-1], steps)
+
+
+def _relaxed(reached: DataFrame, frontier: DataFrame, steps: DataFrame) -> DataFrame:
+    """The best distances after one step from the frontier, and which of them have improved."""
+    leaving = frontier.selectExpr("graph", "node AS source", "distance")
+    offers = lookup(steps, leaving, ["graph", "source"], "inner").selectExpr(
+        "graph", "target AS node", "distance + hops AS distance", "true AS improved"
     )
-    nodes = ends.groupBy("graph", "node").agg(
-        F.expr("max(IF(is_reached, hops, NULL)) AS distance"),
-        F.expr("count_if(NOT is_reached AND leaves) AS leaving"),
-        F.expr("count_if(NOT is_reached AND NOT leaves) AS arriving"),
+    return (
+        offers.unionByName(reached.withColumn("improved", F.lit(False)))
+        .groupBy(*_NODE)
+        .agg(
+            F.min("distance").alias("distance"),
+            F.expr("min(distance) IS DISTINCT FROM min(IF(improved, NULL, distance)) AS improved"),
+        )
+    )
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Jumps of twice the length. Around a cycle they could grow for ever, so huge ones end."""
+    earlier = jumps.selectExpr("graph", "target AS source", "source AS origin")
+    return (
+        lookup(jumps.where(f"hops < {1 << 29}"), earlier, ["graph", "source"], "inner")
+        .selectExpr("graph", "origin AS source", "target", "2 * hops AS hops")
+        .where("source != target")
     )
-    return nodes.selectExpr(
-        "max(distance) AS farthest",
-        "sum(leaving) AS jumps",
-        "sum(arriving * leaving) AS double_jumps",
-    ).first()
 
 
-def _onward(paths: DataFrame) -> DataFrame:
-    """Each path as the struct `onward`, keyed like the paths that it can continue."""
-    return paths.selectExpr("graph", "source AS target", "struct(*) AS onward")
+def _of_graphs(rows: DataFrame, active: DataFrame) -> DataFrame:
+    return lookup(rows, active.select("graph").distinct(), ["graph"], "left_semi")

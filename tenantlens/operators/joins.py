@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPARE_KEY = "_spare_key"
-_SALT = "_salt"
 
-# Below this estimated size, even a key that holds every row is little work for one task.
-SKEW_CHECK_BYTES = 8 * 1024 * 1024
-# How many rows of one key share a salt in `fan_out`, until the salts run out.
-ROWS_PER_PORTION = 32
+# How many output rows of one key share a salt in `fan_out`, until the salts run out.
+PAIRS_PER_SALT = 10_000
+SALTS_PER_PARTITION = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,62 +28,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     )
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
-    """Per column, at most 50 values, among them all that hold over 2% of a sample of `rows`.
-
-    It costs a scan of the columns, so use it on stored tables. Small ones are not examined.
-    """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if not columns or int(str(estimate)) < SKEW_CHECK_BYTES:
-        return {}
-    found = rows.select(*columns).sample(0.01, seed=0).freqItems(list(columns), 0.02).first()
-    return dict(zip(columns, found, strict=True))
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot_values: Sequence) -> DataFrame:
-    """A left `lookup` that spreads the `hot_values` of `key`, and nulls, over all partitions.
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join `rows` to a `table`, where both may have many different rows for one key.
 
-    Adaptive execution judges skew by shuffled bytes, and so misses a hot key whose narrow,
-    alike rows compress to nearly nothing. The result does not depend on `hot_values`.
+    Such a key makes a huge output from a modest input, which adaptive execution does not see as
+    skew. So its output is cut into a grid of tiles, each with a salt of its own: a row goes to
+    one line of the grid, and a row of `table` to one column. Other keys are a single tile.
     """
-    if not hot_values:
-        return lookup(rows, table, [key])
-    salts = _salt_count(rows)
-    is_hot = F.col(key).isin(list(hot_values))
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
-    own_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn(_SALT, own_salt)
-        .join(table.withColumn(_SALT, F.explode(all_salts)), [key, _SALT], "left")
-        .drop(_SALT)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own, other = F.count_if("_own").cast("double"), F.count_if(~F.col("_own"))
+    tiles = F.least(own * other / PAIRS_PER_SALT, F.lit(SALTS_PER_PARTITION * partitions))
+    lines = F.ceil(F.least(F.sqrt(F.try_divide(tiles * own, other)), tiles))
+    grids = (
+        rows.select(*keys, F.lit(True).alias("_own"))
+        .union(table.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(lines.alias("_lines"), F.ceil(F.try_divide(tiles, lines)).alias("_columns"))
+        .where("_lines * _columns > 1")
     )
 
+    def salted(side: DataFrame, chosen: str, every: str) -> DataFrame:
+        place = F.coalesce(F.pmod(F.xxhash64(*side.columns), chosen), F.lit(0))
+        all_places = F.explode(F.sequence(F.lit(0), F.coalesce(every, F.lit(1)) - 1))
+        placed = lookup(side, grids, keys).withColumn(chosen, place).withColumn(every, all_places)
+        # With a stated number of partitions, adaptive execution cannot merge the tiles again.
+        return placed.repartition(partitions, *keys, "_lines", "_columns")
 
-def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join distinct `rows` to a `table` in which each key has many rows.
-
-    A frequent key then makes a huge output from a modest input, which adaptive execution
-    does not see as skew. So a key's `rows` are salted into small portions, and its part of
-    `table` is copied once per portion. Rare keys have one portion and are not copied.
-    """
-    needed = F.least(F.ceil(F.count("*") / ROWS_PER_PORTION), F.lit(_salt_count(rows)))
-    portions = rows.groupBy(*keys).agg(needed.alias(_SALT))
-    salted = lookup(rows, portions, keys, "inner").withColumn(
-        _SALT, F.pmod(F.xxhash64(*rows.columns), _SALT) + 1
-    )
-    copies = lookup(table, portions, keys, "inner").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(1), _SALT))
-    )
-    # A broadcast would leave all copies of a key in the task that made them.
-    return salted.join(copies.hint("merge"), [*keys, _SALT]).drop(_SALT)
+    copies = salted(table, "_columns", "_lines").hint("merge")
+    joined = salted(rows, "_lines", "_columns").join(copies, [*keys, "_lines", "_columns"])
+    return joined.drop("_lines", "_columns")
 
 
 def flag_exists(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the flag `name`: whether `others` has the row's keys. Rows never multiply."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))
     return lookup(rows, present, keys).withColumn(name, F.isnotnull(name))
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

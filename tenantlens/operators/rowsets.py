@@ -1,9 +1,9 @@
 """Small operations on whole listings: filtering, projecting, previewing, stacking and counting."""
 
 import json
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from string import Formatter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import ColumnOrName, as_column, quoted
 
+# A table name in braces, or a stretch of SQL in which braces are plain text.
+_TABLE_OR_TEXT = re.compile(
+    r"""\{(?P<table>[^{}'"]+)\}
+    | \b[rR]'[^']*' | \b[rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*`
+    | --[^\n]* | /\*.*?\*/""",
+    re.VERBOSE | re.DOTALL,
+)
+
 
 def matching(rows: DataFrame, **wanted: Any) -> DataFrame:
     """Keep rows whose columns equal a value or one of a list. `None` accepts anything."""
@@ -60,8 +68,20 @@ def row_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 def run_sql(
     spark: SparkSession, query: str, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> DataFrame:
-    """Run Spark SQL text that names its tables as `{name}`. Only the named ones are opened."""
-    named = {name for _, name, _, _ in Formatter().parse(query) if name is not None}
-    if unknown := named - tables.keys():
-        raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {sorted(tables)}.")
-    return spark.sql(query, **{name: tables[name]() for name in named})
+    """Run Spark SQL text that names its tables as `{name}`. Only the named ones are opened.
+
+    Braces inside strings, quoted names and comments are plain text.
+    """
+    named = sorted({match["table"] for match in _TABLE_OR_TEXT.finditer(query)} - {None})
+    if unknown := [name for name in named if name not in tables]:
+        raise ValueError(f"Unknown tables {unknown}; choose from {sorted(tables)}.")
+    if not named:
+        return spark.sql(query)
+
+    def as_template(match: re.Match) -> str:
+        if match["table"]:
+            return f"{{table{named.index(match['table'])}}}"
+        return match[0].replace("{", "{{").replace("}", "}}")
+
+    opened = {f"table{place}": tables[name]() for place, name in enumerate(named)}
+    return spark.sql(_TABLE_OR_TEXT.sub(as_template, query), **opened)

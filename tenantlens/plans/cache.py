@@ -7,6 +7,7 @@ from tenantlens.functions.expressions import or_zero
 from tenantlens.functions.text import qualified_name, xml_escaped
 from tenantlens.memory.sizes import column_dictionaries
 from tenantlens.operators.joins import fan_out, lookup
+from tenantlens.scratch import staged
 from tenantlens.sources.catalog import listing
 from tenantlens.sources.items import MODEL, name_index, with_model_id
 
@@ -19,6 +20,8 @@ CLEAR_COMMAND = (
 CLEARED = "Cache cleared for dataset '%s'."
 NOT_CLEARED = "Dataset '%s' does not exist in this workspace."
 
+SAVED_COLUMNS = "resident_columns"
+
 _PERSPECTIVE = ["model_id", "perspective_name"]
 
 
@@ -51,7 +54,7 @@ def perspective_columns(requests: DataFrame, items: DataFrame, catalogs: DataFra
         .dropna()
     )
     keys = _connecting_keys(listed, listing(catalogs, "relationship"))
-    columns = (
+    columns = staged(
         listed.unionByName(keys.withColumn("listed", F.lit(False)))
         .groupBy(*_PERSPECTIVE, "table_name", "column_name")
         .agg(F.bool_or("listed").alias("listed"))
@@ -100,7 +103,7 @@ def _connecting_keys(listed: DataFrame, relationships: DataFrame) -> DataFrame:
     tables = listed.select(*_PERSPECTIVE, "table_name").distinct()
     starts = tables.withColumnRenamed("table_name", "from_table")
     ends = tables.withColumnRenamed("table_name", "to_table")
-    leaving = lookup(relationships, starts, ["model_id", "from_table"], "inner")
+    leaving = fan_out(relationships, starts, ["model_id", "from_table"])
     inside = lookup(leaving, ends, [*_PERSPECTIVE, "to_table"], "left_semi")
     return inside.selectExpr(
         *_PERSPECTIVE,

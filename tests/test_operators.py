@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tenantlens.operators import joins
 from tenantlens.operators.graph import distances_from, shortest_paths
-from tenantlens.operators.joins import fan_out, flag_exists, frequent_values, lookup, salted_lookup
+from tenantlens.operators.joins import fan_out, flag_exists, lookup
 from tenantlens.operators.latest import apply_latest
 from tenantlens.operators.ordering import numbered, successive_times
 from tenantlens.operators.rowsets import matching, preview, run_sql, select_columns
@@ -17,10 +18,6 @@ from tests.comparing import assert_rows
 from tests.tenants import moment
 
 EDGES = "graph int, source int, target int"
-SHUFFLED_JOINS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.enabled": "false",
-}
 
 
 def largest_task_share(rows):
@@ -49,10 +46,9 @@ def edges():
     return tangles + [(9, n, (n + 1) % 70) for n in range(70)]
 
 
-@pytest.mark.parametrize("hub_paths", [2, 1000])
-def test_shortest_paths_match_breadth_first_search(spark, edges, monkeypatch, hub_paths):
-    monkeypatch.setattr("tenantlens.operators.graph.HUB_PATHS", hub_paths)
-    monkeypatch.setattr(joins, "ROWS_PER_PORTION", 2)
+@pytest.mark.parametrize("pairs_per_salt", [2, joins.PAIRS_PER_SALT])
+def test_shortest_paths_match_breadth_first_search(spark, edges, monkeypatch, pairs_per_salt):
+    monkeypatch.setattr(joins, "PAIRS_PER_SALT", pairs_per_salt)
     expected = [
         (graph, source, target, *figures)
         for graph, source in {edge[:2] for edge in edges}
@@ -61,15 +57,16 @@ def test_shortest_paths_match_breadth_first_search(spark, edges, monkeypatch, hu
     assert_rows(shortest_paths(spark.createDataFrame(edges, EDGES)), expected)
 
 
-def test_a_route_count_beyond_bigint_is_null_instead_of_fatal(spark):
+def test_a_route_count_beyond_bigint_is_an_error_only_if_it_is_read(spark):
     chain = [(0, n, n + 1) for n in range(8)] * 256
     paths = shortest_paths(spark.createDataFrame(chain, EDGES)).where("source = 0 AND target > 6")
-    assert_rows(paths, [(0, 0, 7, 7, 2**56), (0, 0, 8, 8, None)])
+    assert_rows(paths.where("target = 7"), [(0, 0, 7, 7, 2**56)])
+    assert_rows(paths.drop("routes"), [(0, 0, 7, 7), (0, 0, 8, 8)])
+    with pytest.raises(SparkRuntimeException, match="more routes than a bigint"):
+        paths.collect()
 
 
-@pytest.mark.parametrize("jumps_per_edge", [4, 1000])
-def test_distances_match_breadth_first_search(spark, edges, monkeypatch, jumps_per_edge):
-    monkeypatch.setattr("tenantlens.operators.graph.JUMPS_PER_EDGE", jumps_per_edge)
+def test_distances_match_breadth_first_search(spark, edges):
     starts = [(graph, node) for graph in range(10) for node in (0, 0, 3)]
     at_start = {0: (0, 1), 3: (0, 1)}
     expected = [
@@ -134,26 +131,14 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(spark, with_settings)
     assert "skew=true" in top._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fan_out_spreads_the_output_of_a_hot_key(spark, with_settings):
-    with_settings(SHUFFLED_JOINS)
-    rows = spark.range(300).selectExpr("nullif(IF(id < 290, 0, id % 5), 4) AS key", "id")
-    table = spark.range(90).selectExpr("id % 3 AS key", "id AS entry")
+@pytest.mark.parametrize(("many", "entries"), [(3000, 1000), (3, 300_000), (300_000, 3)])
+def test_fan_out_spreads_the_output_of_a_hot_key(spark, many, entries):
+    rows = spark.range(-9, many).selectExpr("nullif(least(id, 0), -4) AS key", "id")
+    table = spark.range(-6, entries).selectExpr("nullif(least(id, 0), -4) AS key", "id AS entry")
     joined = fan_out(rows, table, ["key"])
-    assert_rows(joined, rows.join(table, "key"))
-    assert largest_task_share(joined) < 0.5
-
-
-def test_frequent_keys_are_found_and_salted(spark, with_settings, monkeypatch):
-    with_settings(SHUFFLED_JOINS | {"spark.sql.shuffle.partitions": "32"})
-    rows = spark.range(60_000, numPartitions=32).selectExpr("array(7, NULL, id)[id % 3] AS key")
-    table = spark.range(1000).selectExpr("id AS key", "-id AS value")
-    assert frequent_values(rows, ["key"]) == {}
-    monkeypatch.setattr(joins, "SKEW_CHECK_BYTES", 0)
-    hot = frequent_values(rows, ["key"])["key"]
-    assert 7 in hot and len(hot) <= 50
-    joined = salted_lookup(rows, table, "key", hot)
-    assert_rows(joined, rows.join(table, "key", "left"))
-    assert largest_task_share(joined) < 0.15
+    digest = ("count(*)", "sum(hash(id, entry))")
+    assert_rows(joined.selectExpr(*digest), rows.join(table, "key").selectExpr(*digest))
+    assert largest_task_share(joined) < 0.3
 
 
 def test_flag_exists_neither_multiplies_nor_matches_null(spark):
@@ -181,3 +166,11 @@ def test_rowset_helpers(spark):
         run_sql(spark, "SELECT * FROM {other}", {"t": lambda: rows})
     with pytest.raises(ValueError, match="negative"):
         preview(rows, -1)
+
+
+@pytest.mark.parametrize("source", ["{t}", "VALUES (1)"])
+def test_braces_in_strings_and_comments_are_plain_text(spark, source):
+    query = rf"""SELECT '12' RLIKE '[0-9]{{2}}', "{{t}}", 'it\'s {{', r'\', '}}' AS `{{u}}` -- {{v}}
+        FROM /* {{w}} */ {source}"""
+    found = run_sql(spark, query, {"t": lambda: spark.range(1)})
+    assert tuple(found.first()) == (True, "{t}", "it's {", "\\", "}")
