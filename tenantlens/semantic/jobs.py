@@ -41,16 +41,27 @@ def evaluate_measure(
     spark: SparkSession,
     data_dir: str,
     *,
-    measure: str = "Order Count",
-    group_by: Sequence[str] = ("'nation'[n_name]", "orders[o_orderpriority]"),
-    relationships: Sequence[str] = ("supplier nation",),
+    measure: str,
+    group_by: Sequence[str] = (),
+    relationships: Sequence[str] = (),
     model_file: str | None = None,
 ) -> DataFrame:
-    """Evaluate one measure, by default the distinct orders per supplier nation and priority."""
+    """Evaluate one measure by some columns, as `summarize_columns` does for several."""
     model = open_model(spark, data_dir, model_file, relationships)
     return summaries.summarize(model, group_by, [measure])
 
 
+def orders_by_supplier_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the distinct orders per priority and nation of the supplier, not of the customer."""
+    return evaluate_measure(
+        spark,
+        data_dir,
+        measure="Order Count",
+        group_by=("'nation'[n_name]", "orders[o_orderpriority]"),
+        relationships=("supplier nation",),
+    )
+
+
 def summarize_grand_total(
     spark: SparkSession,
     data_dir: str,
@@ -163,7 +174,7 @@ def warm_data_tables(
     """Hold a perspective's columns in memory until `clear_data_tables` or the session's end."""
     model = open_model(spark, data_dir, model_file)
     tables = warming.perspective_tables(model, perspective, add_keys)
-    warming.warm(model, tables)
+    warming.warm(tables)
     return warming.describe(tables)
 
 
@@ -178,5 +189,5 @@ def clear_data_tables(
     """Release what `warm_data_tables` holds for the same options, and name the tables."""
     model = open_model(spark, data_dir, model_file)
     tables = warming.perspective_tables(model, perspective, add_keys)
-    warming.release(model, tables)
+    warming.release(tables)
     return literal_rows(spark, [{"table_name": name} for name in tables], "table_name string")

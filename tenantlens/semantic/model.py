@@ -1,12 +1,15 @@
 """A model definition together with its data."""
 
+import re
 from collections.abc import Callable, Collection, Iterable
 from importlib import resources
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.functions.expressions import quoted
 from tenantlens.semantic.definition import ModelColumn, ModelDefinition, ModelError
 from tenantlens.session import run_concurrently
 from tenantlens.sinks.tables import PartitionedTable
@@ -20,7 +23,6 @@ class SemanticModel:
     ):
         self.spark = spark
         self.definition = definition
-        self.warmed: dict[str, DataFrame] = {}
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
@@ -37,12 +39,42 @@ class SemanticModel:
         wanted = list(dict.fromkeys(self.definition.tables if names is None else names))
         return dict(zip(wanted, run_concurrently(self.spark, self.table, wanted), strict=True))
 
+    def perspective_columns(self, perspective: str, add_keys: bool) -> dict[str, list[str]]:
+        """The sorted column names of a perspective, by table.
+
+        `add_keys` adds both ends of the relationships between its tables, which joins need.
+        """
+        if perspective not in self.definition.perspectives:
+            raise ModelError(f"Unknown perspective {perspective!r}.")
+        columns = set(map(ModelColumn.parse, self.definition.perspectives[perspective]))
+        tables = {column.table for column in columns}
+        for link in self.definition.relationships:
+            if add_keys and {link.many.table, link.one.table} <= tables:
+                columns |= {link.many, link.one}
+        return {
+            table: sorted(column.name for column in columns if column.table == table)
+            for table in sorted(tables)
+        }
+
     def covering(self, name: str, columns: Collection[str]) -> DataFrame:
-        """A table's rows with at least `columns`, from memory if those have been warmed."""
-        warmed = self.warmed.get(name)
-        if warmed is not None and set(columns) <= set(warmed.columns):
-            return warmed
-        return self.table(name)
+        """A table's rows with at least `columns`, from memory if any job has warmed those."""
+        rows = self.table(name)
+        for perspective, add_keys in product(self.definition.perspectives, (True, False)):
+            held = self.perspective_columns(perspective, add_keys).get(name)
+            if held and set(columns) <= set(held) <= set(rows.columns):
+                warmed = rows.select(*map(quoted, held))
+                if warmed.storageLevel.useMemory:
+                    return warmed
+        return rows
+
+    def mentioned(self, name: str, expressions: Iterable[str]) -> list[str]:
+        """The columns of a table that SQL expressions may read: those whose names they hold."""
+        text = " ".join(expressions).replace("``", "`")
+        return [
+            column
+            for column in self.table(name).columns
+            if re.search(rf"(?<!\w){re.escape(column)}(?!\w)", text, re.IGNORECASE)
+        ]
 
     def column(self, text: str) -> ModelColumn:
         """Resolve `'Table'[Column]` or `Table[Column]`."""

@@ -17,15 +17,17 @@ SKETCH_PRECISION = 15
 def exact_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's exact count of distinct non-null values, ranked from the highest.
 
-    Columns of one type are stacked as (column number, value) and deduplicated together. With
-    columnar files that reads no more than one scan does, and its keys are far narrower than
-    those of a query with one distinct count per column.
+    A table's columns of one type are read together, stacked as (column number, value) and
+    deduplicated with those of other tables. These keys are far narrower than those of a query
+    with one distinct count per column.
     """
     columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
-    by_type = defaultdict(list)
+    entries, by_type = defaultdict(list), defaultdict(list)
     for number, (table, field) in enumerate(columns):
-        values = tables[table].selectExpr(f"{number} AS number", f"{quoted(field.name)} AS value")
-        by_type[field.dataType].append(values)
+        entries[table, field.dataType].append(f"{number}, {quoted(field.name)}")
+    for (table, data_type), own in entries.items():
+        stacked = f"stack({len(own)}, {', '.join(own)}) AS (number, value)"
+        by_type[data_type].append(tables[table].selectExpr(stacked))
     distinct_values = [
         union_all(stack).distinct().selectExpr("number", "value IS NOT NULL AS is_value")
         for stack in by_type.values()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import quoted
-from tenantlens.operators.joins import frequent_values, salted_lookup
+from tenantlens.operators.joins import lookup
 from tenantlens.operators.ordering import top_ranked
 from tenantlens.operators.rowsets import union_all
 from tenantlens.semantic.definition import (
@@ -28,6 +28,7 @@ _TWO_STEP = {
     "min": (["min"], "min({0})"),
     "max": (["max"], "max({0})"),
     "avg": (["sum", "count"], "try_divide(sum({0}), sum({1}))"),
+    "count_distinct": ([], "count(DISTINCT {column})"),
 }
 
 # Group columns by the working name they have until the result is labelled.
@@ -105,22 +106,30 @@ def column_name(measure: str) -> str:
 def _aggregate(
     model: SemanticModel, table: str, groups: _Groups, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """One table's measures by the group columns."""
+    """One table's measures by the group columns.
+
+    The branches that lead to plain dimensions are joined first. Before the last and largest
+    join, the rows are aggregated as far as they can be, which also shrinks a frequent key.
+    """
     own, branches = _branches(model, table, groups)
     inputs = {f"_input{place}": measure for place, measure in enumerate(measures.values())}
     keys = {**own, **{key: link.many.name for key, (link, _) in branches.items()}}
-    rows = model.table(table).selectExpr(
-        *map(quoted, keys.values()), *[measure.of for measure in inputs.values()]
-    )
-    rows = rows.toDF(*keys, *inputs)
-
-    if len(branches) == 1 and not own and all(m.aggregate in _TWO_STEP for m in inputs.values()):
-        # All group columns hang on one key. Aggregating by it first leaves one row per key,
-        # however frequent, and the join reuses that shuffle.
-        [(key, (link, beyond))] = branches.items()
+    values = [*map(quoted, keys.values()), *[measure.of for measure in inputs.values()]]
+    rows = model.covering(table, model.mentioned(table, values))
+    rows = rows.selectExpr(*values).toDF(*keys, *inputs)
+
+    if branches and all(measure.aggregate in _TWO_STEP for measure in inputs.values()):
+        measured = {m.table for m in model.definition.measures.values() if isinstance(m, Measure)}
+        key = max(branches, key=lambda name: branches[name][0].one.table in measured)
+        link, beyond = branches.pop(key)
         partials, finals = _two_steps(inputs)
-        rows = rows.groupBy(key).agg(*map(F.expr, partials))
-        rows = rows.join(_dimension(model, link, beyond, key), key, "left")
+        distinct = [name for name, m in inputs.items() if m.aggregate == "count_distinct"]
+        beside = [*(name for name in groups if name not in beyond), *distinct]
+        rows = _attach(model, rows, branches).groupBy(key, *beside)
+        rows = rows.agg(F.count("*"), *map(F.expr, partials))
+        # With one row left per key, the join cannot be skewed and may reuse that shuffle.
+        join = lookup if beside else DataFrame.join
+        rows = join(rows, _dimension(model, link, beyond, key), [key], "left")
     else:
         finals = [_one_step(measure, name) for name, measure in inputs.items()]
         rows = _attach(model, rows, branches)
@@ -155,10 +164,9 @@ def _dimension(model: SemanticModel, link: Relationship, groups: _Groups, key: s
 def _attach(
     model: SemanticModel, rows: DataFrame, branches: Mapping[str, tuple[Relationship, _Groups]]
 ) -> DataFrame:
-    """Join a stored table's rows to the group columns behind each of its keys."""
-    hot = frequent_values(rows, list(branches))
+    """Join a table's rows to the group columns behind each of its keys."""
     for key, (link, beyond) in branches.items():
-        rows = salted_lookup(rows, _dimension(model, link, beyond, key), key, hot.get(key, []))
+        rows = lookup(rows, _dimension(model, link, beyond, key), [key])
     return rows
 
 
@@ -173,7 +181,7 @@ def _two_steps(inputs: Mapping[str, Measure]) -> tuple[list[str], list[str]]:
     for column, measure in inputs.items():
         steps, combine = _TWO_STEP[measure.aggregate]
         partials += [f"{step}({column}) AS {column}_{step}" for step in steps]
-        finals.append(combine.format(*[f"{column}_{step}" for step in steps]))
+        finals.append(combine.format(*[f"{column}_{step}" for step in steps], column=column))
     return partials, finals
 
 

@@ -7,48 +7,33 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import or_zero, quoted
 from tenantlens.operators.rowsets import union_all
-from tenantlens.semantic.definition import ModelError
 from tenantlens.semantic.model import SemanticModel
 
 
 def perspective_tables(
     model: SemanticModel, perspective: str, add_keys: bool
 ) -> dict[str, DataFrame]:
-    """Each table of a perspective, cut down to its columns in that perspective.
-
-    `add_keys` adds both ends of the relationships between those tables, which joins need.
-    """
-    if perspective not in model.definition.perspectives:
-        raise ModelError(f"Unknown perspective {perspective!r}.")
-    columns = {model.column(text) for text in model.definition.perspectives[perspective]}
-    tables = {column.table for column in columns}
-    if add_keys:
-        for link in model.definition.relationships:
-            if {link.many.table, link.one.table} <= tables:
-                columns |= {link.many, link.one}
+    """Each table of a perspective, cut down to its columns in that perspective."""
     return {
-        table: model.table(table).select(
-            *[quoted(column.name) for column in sorted(columns) if column.table == table]
-        )
-        for table in sorted(tables)
+        table: model.table(table).select(*map(quoted, columns))
+        for table, columns in model.perspective_columns(perspective, add_keys).items()
     }
 
 
-def warm(model: SemanticModel, tables: Mapping[str, DataFrame]) -> None:
+def warm(tables: Mapping[str, DataFrame]) -> None:
     """Load `perspective_tables` into memory, one table at a time to spare the cluster.
 
-    Blocks that are lost with an executor are read from the files again.
+    Later jobs of the session find them there. Blocks that are lost with an executor are read
+    from the files again.
     """
-    for name, rows in tables.items():
+    for rows in tables.values():
         rows.persist().count()
-        model.warmed[name] = rows
 
 
-def release(model: SemanticModel, tables: Mapping[str, DataFrame]) -> None:
+def release(tables: Mapping[str, DataFrame]) -> None:
     """Drop `perspective_tables` from memory, whichever job of this session warmed them."""
-    for name, rows in tables.items():
+    for rows in tables.values():
         rows.unpersist()
-        model.warmed.pop(name, None)
 
 
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import replace
 
 import pytest
 
-from tenantlens.operators import joins
 from tenantlens.semantic import jobs, warming
 from tenantlens.semantic.definition import (
     DerivedMeasure,
@@ -117,11 +116,13 @@ def test_ambiguous_routes_are_refused(model):
         summarize(model, ["land[name]"], ["Km"])
 
 
-@pytest.mark.parametrize("job", [jobs.summarize_columns, jobs.evaluate_measure, jobs.topn_summary])
-def test_salting_changes_no_result(spark, sample_data, monkeypatch, job):
-    monkeypatch.setattr(joins, "SKEW_CHECK_BYTES", 0)
-    data_dir = str(sample_data / "sf0.01")
-    assert_rows(job(spark, data_dir), query_duckdb(data_dir, statement(job.__name__)))
+@pytest.mark.parametrize("measure", ["Revenue", "Order Total"])
+def test_one_measure_follows_the_active_relationships(spark, scrambled, measure):
+    by_nation = {"group_by": ["nation[n_name]"]}
+    assert_rows(
+        jobs.evaluate_measure(spark, scrambled, measure=measure, **by_nation),
+        jobs.summarize_columns(spark, scrambled, measures=[measure], **by_nation),
+    )
 
 
 def test_a_model_file_replaces_the_bundled_model(spark, tenant_of, tmp_path):
@@ -145,10 +146,10 @@ def test_warmed_columns_are_used_and_change_no_result(model):
         "city": ["land", "name"],
         "land": ["id", "name"],
     }
-    warming.warm(model, tables)
+    warming.warm(tables)
     assert "InMemoryTableScan" in query()._jdf.queryExecution().executedPlan().toString()
     assert rows_of(query()) == cold
-    warming.release(model, tables)
+    warming.release(tables)
     assert rows_of(query()) == cold
 
 
@@ -160,6 +161,21 @@ def test_a_later_job_clears_what_an_earlier_one_warmed(spark, scrambled):
     assert not any(rows.storageLevel.useMemory for rows in tables.values())
 
 
+def test_a_later_job_reads_warmed_facts_and_dimensions_from_memory(spark, scrambled):
+    def query():
+        options = {"group_by": ["customer[c_mktsegment]"], "measures": ["Order Count"]}
+        return jobs.summarize_columns(spark, scrambled, **options)
+
+    def tables_in_memory():
+        return query()._jdf.queryExecution().executedPlan().toString().count("InMemoryTableScan")
+
+    cold = rows_of(query())
+    jobs.warm_data_tables(spark, scrambled)
+    assert (tables_in_memory(), rows_of(query())) == (3, cold)
+    jobs.clear_data_tables(spark, scrambled)
+    assert tables_in_memory() == 0
+
+
 def test_zeros_and_nans_are_one_value_each_and_texts_differ_exactly(spark):
     values = zip([0.0, -0.0, float("nan"), -float("nan"), None], ["é", "e\u0301", "É", "é ", "é"])
     rows = [(number, text, None) for number, text in values]
