@@ -1,63 +1,156 @@
-"""Merging the small files of lakehouse tables."""
+"""Merging the small files of lakehouse tables.
+
+A file is small if it has less than half the target size. Small files are merged within their
+partition, and only if that leaves fewer of them, so a second run adds none.
+"""
 
 import logging
 import math
+import posixpath
+from collections import defaultdict
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.operators.rowsets import literal_rows
 from tenantlens.session import run_concurrently
+from tenantlens.sinks.folders import escape_glob
+from tenantlens.sinks.ordinary import OrdinaryTable, catalog_tables
 from tenantlens.sinks.store import Store
-from tenantlens.sinks.tables import Table
+from tenantlens.sinks.tables import PartitionedTable, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+AnyTable = Table | OrdinaryTable
+
 _REPORT = """table_name string, table_no int, table_count int,
     rows_before bigint, rows_after bigint, files_before bigint, files_after bigint"""
 
 _log = logging.getLogger(__name__)
 
 
-def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite a table's small files into files of about `target_bytes`, without a shuffle.
+def lakehouse_tables(lakehouse: Store, database: str | None = None) -> dict[str, AnyTable]:
+    """The tables of every kind in the lakehouse's folder and in a catalog database, by name."""
+    listed = catalog_tables(lakehouse.spark, database) if database else {}
+    tables: dict[str, AnyTable] = dict(listed)
+    locations = {table.folder for table in listed.values()}
+    for name, table in lakehouse.all_tables().items():
+        if table.folder not in locations:
+            tables[f"{name}/" if name in listed else name] = table
+    return dict(sorted(tables.items()))
+
+
+def file_layout(spark: SparkSession, tables: Mapping[str, AnyTable]) -> DataFrame:
+    """The number and bytes of the data files in each subfolder of each table."""
+    rows = [
+        {"table_name": name, "folder": folder, "files": len(files), "bytes": sum(files.values())}
+        for name, table in tables.items()
+        for folder, files in _by_folder(table.files()).items()
+    ]
+    return literal_rows(spark, rows, "table_name string, folder string, files bigint, bytes bigint")
+
+
+def compact_table(table: AnyTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge a table's small files into files of about `target_bytes`.
 
-    Early commits whose files are large enough stay as they are. The old files remain the
-    table until the new ones are complete, and a compact table is not touched at all.
+    The old files remain the table until the new ones are complete, and a compact table is not
+    touched at all.
     """
-    commits = table.commits()
-    while commits and table.size(commits[0]) >= table.file_count(commits[0]) * target_bytes / 2:
-        commits = commits[1:]
-    needed = math.ceil(sum(map(table.size, commits)) / target_bytes)
-    if sum(map(table.file_count, commits)) > needed:
-        table.replace(table.read_commits(commits).coalesce(needed), since=commits[0].since)
+    if isinstance(table, OrdinaryTable):
+        _compact_folders(table, target_bytes)
+    elif isinstance(table, PartitionedTable):
+        _compact_partitions(table, target_bytes)
+    else:
+        _compact_commits(table, target_bytes)
 
 
-def compact_lakehouse(lakehouse: Store, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_lakehouse(
+    spark: SparkSession, tables: Mapping[str, AnyTable], target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Compact every table, and report each one's rows and files before and after.
 
-    Running it again after a stop skips the tables that were finished.
+    Running it again after a stop skips what was finished. A table that must not be touched is
+    reported without row counts, and a warning says why.
     """
-    names = lakehouse.table_names()
+    names = list(tables)
 
     def compact(place: int) -> dict:
-        table = lakehouse.table(names[place])
-        rows_before, files_before = _rows_and_files(table)
-        compact_table(table, target_bytes)
-        rows_after, files_after = _rows_and_files(table)
-        _log.info("Compacted table %s (%d of %d).", names[place], place + 1, len(names))
-        return {
-            "table_name": names[place],
-            "table_no": place + 1,
-            "table_count": len(names),
-            "rows_before": rows_before,
-            "rows_after": rows_after,
-            "files_before": files_before,
-            "files_after": files_after,
-        }
-
-    report = run_concurrently(lakehouse.spark, compact, range(len(names)))
-    return literal_rows(lakehouse.spark, report, _REPORT)
-
-
-def _rows_and_files(table: Table) -> tuple[int, int]:
-    return table.read().count(), sum(map(table.file_count, table.commits()))
+        name, table = names[place], tables[names[place]]
+        line = {"table_name": name, "table_no": place + 1, "table_count": len(names)}
+        if isinstance(table, OrdinaryTable):
+            table.finish_swaps()
+        line["files_before"] = len(table.files())
+        if isinstance(table, OrdinaryTable) and (obstacle := table.obstacle()):
+            _log.warning("Left table %s (%d of %d): %s.", name, place + 1, len(names), obstacle)
+        else:
+            line["rows_before"] = _stored_rows(table)
+            compact_table(table, target_bytes)
+            line["rows_after"] = _stored_rows(table)
+            _log.info("Compacted table %s (%d of %d).", name, place + 1, len(names))
+        return line | {"files_after": len(table.files())}
+
+    return literal_rows(spark, run_concurrently(spark, compact, range(len(names))), _REPORT)
+
+
+def _compact_folders(table: OrdinaryTable, target_bytes: int) -> None:
+    """Swap each partition's small files for merged ones, without a shuffle. Large files stay."""
+    partitions = _by_folder(table.files())
+
+    def compact(folder: str) -> None:
+        small, needed = _mergeable(partitions[folder], target_bytes)
+        if small:
+            table.swap(_read(table, small).coalesce(needed).write, small, into=folder)
+
+    run_concurrently(table.spark, compact, partitions)
+    table.refresh()
+
+
+def _compact_commits(table: Table, target_bytes: int) -> None:
+    """Replace the commits from the first with a small file onward by one, without a shuffle."""
+    files = table.files()
+    small, needed = _mergeable(files, target_bytes)
+    if not small:
+        return
+    first = posixpath.dirname(min(small))
+    rows = _read(table, small).coalesce(needed)
+    if large := [name for name in sorted(files.keys() - small) if name > first]:
+        kept = _read(table, large).coalesce(len(large))
+        rows = kept.unionByName(rows, allowMissingColumns=True)
+    since = next(commit.since for commit in table.commits() if table.path(commit).endswith(first))
+    table.replace(rows, since)
+
+
+def _compact_partitions(table: PartitionedTable, target_bytes: int) -> None:
+    """Replace the partitions that have small files, all in one commit."""
+    most_files = {}
+    for folder, files in _by_folder(table.files()).items():
+        small, needed = _mergeable(files, target_bytes)
+        if small:
+            most_files[table.partition_of(folder)] = len(files) - len(small) + needed
+    if most_files:
+        table.rewrite_partitions(most_files)
+
+
+def _mergeable(files: Mapping[str, int], target_bytes: int) -> tuple[list[str], int]:
+    """The small files and how many they merge into; no files if that would not be fewer."""
+    small = {name: size for name, size in files.items() if 2 * size < target_bytes}
+    needed = max(1, math.ceil(sum(small.values()) / target_bytes))
+    return list(small) if needed < len(small) else [], needed
+
+
+def _by_folder(files: Mapping[str, int]) -> dict[str, dict[str, int]]:
+    folders = defaultdict(dict)
+    for name, size in files.items():
+        folders[posixpath.dirname(name)][name] = size
+    return folders
+
+
+def _read(table: AnyTable, files: list[str], merge_schemas: bool = True) -> DataFrame:
+    """What some files store. Columns that only some of them have are kept."""
+    paths = [escape_glob(f"{table.folder}/{name}") for name in files]
+    return table.spark.read.parquet(*paths, mergeSchema=merge_schemas, recursiveFileLookup=True)
+
+
+def _stored_rows(table: AnyTable) -> int:
+    files = list(table.files())
+    return _read(table, files, merge_schemas=False).count() if files else 0

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tenantlens.lakehouse import compaction, lineage, listing, loading, replay
+from tenantlens.sinks.ordinary import CatalogTable
 from tenantlens.sinks.store import Store
 from tenantlens.sources.items import LAKEHOUSE, Selection
 from tenantlens.sources.requests import DirectRequests, requests_for
@@ -96,21 +97,44 @@ def load_table(
     mode: str | None = None,
     schema: str | None = None,
     multi_line: bool = True,
+    database: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load CSV or Parquet files into a table of the lakehouse at `output_dir`.
 
-    `source` is a file, folder or glob in the data folder; `mode` is Overwrite or Append.
+    `source` is a file, folder or glob in the data folder; `mode` is Overwrite or Append. The table
+    may be a plain or partitioned Parquet folder, or with `database` a table of the catalog.
     """
-    path = posixpath.join(data_dir, source)
-    return loading.load_files(Store(spark, output_dir), table, path, mode, schema, multi_line)
+    if database:
+        target = CatalogTable(spark, database, table)
+    else:
+        lakehouse = Store(spark, output_dir)
+        target = lakehouse.find(table) or lakehouse.table(table)
+    return loading.load_files(target, posixpath.join(data_dir, source), mode, schema, multi_line)
 
 
 def optimize_lakehouse(
-    spark: SparkSession, data_dir: str, *, target_bytes: int = compaction.TARGET_FILE_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    target_bytes: int = compaction.TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Merge the small files of every table. Here the data folder is the lakehouse itself.
+
+    That covers this library's tables, plain and partitioned Parquet folders, and the tables of the
+    catalog `database`. Tables of other formats are listed without row counts and left alone.
+    """
+    tables = compaction.lakehouse_tables(Store(spark, data_dir), database)
+    return compaction.compact_lakehouse(spark, tables, target_bytes)
+
+
+def lakehouse_files(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
 ) -> DataFrame:
-    """Merge the small files of every table. Here the data folder is the lakehouse itself."""
-    return compaction.compact_lakehouse(Store(spark, data_dir), target_bytes)
+    """Count the data files in each partition of the tables that `optimize_lakehouse` covers."""
+    tables = compaction.lakehouse_tables(Store(spark, data_dir), database)
+    return compaction.file_layout(spark, tables)
 
 
 def _responses(tenant: Tenant, lakehouse: str | None, workspace: str | None) -> DataFrame:

@@ -8,7 +8,8 @@ from tenantlens.functions.expressions import decode_codes, first_label, quoted
 from tenantlens.functions.json_text import json_object, json_text
 from tenantlens.functions.text import file_extension
 from tenantlens.plans.outbox import if_accepted
-from tenantlens.sinks.store import Store
+from tenantlens.sinks.ordinary import OrdinaryTable
+from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
 from tenantlens.sources.files import FILE_FORMATS, read_files
 from tenantlens.sources.schemas import require_schema
 
@@ -17,25 +18,28 @@ APPEND = "Append"
 
 
 def load_files(
-    lakehouse: Store,
-    name: str,
+    table: Table | OrdinaryTable,
     source: str,
     mode: str | None = None,
     schema: StructType | str | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Load `source` into table `name`, by default replacing it, and return the stored table.
+    """Load `source` into a table, by default replacing its rows, and return the stored table.
 
-    A load that is refused or fails midway leaves the table as it was.
+    A table of another program keeps its schema and partitioning. A load that is refused or fails
+    while writing leaves the table as it was.
     """
     if mode not in (None, OVERWRITE, APPEND):
         raise ValueError(f"The mode must be {OVERWRITE!r} or {APPEND!r}, not {mode!r}.")
-    table = lakehouse.table(name)
-    rows = read_files(lakehouse.spark, source, schema, multi_line)
-    if mode == APPEND and table.exists():
+    if isinstance(table, KeyedTable | PartitionedTable):
+        raise ValueError(f"{table.folder} is kept by another job and takes no loads.")
+    rows = read_files(table.spark, source, schema, multi_line)
+    if isinstance(table, OrdinaryTable):
+        table.load(rows, overwrite=mode != APPEND)
+    elif mode == APPEND and table.exists():
         stored = table.read().schema
         require_schema(source, rows.schema, stored)
-        require_schema(name, stored, rows.schema)
+        require_schema(table.folder, stored, rows.schema)
         table.append(rows.select(*map(quoted, stored.names)))
     else:
         table.overwrite(rows)

@@ -1,8 +1,12 @@
-"""Folder listings on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
+
+import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = re.compile(r"\..*|_[^=]*")
+
 
 def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds `path`, and the path in full, with its scheme."""
@@ -11,6 +15,11 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
     return system, system.makeQualified(location)
 
 
+def escape_glob(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on Hadoop's file system interface. It need not exist yet."""
 
@@ -30,16 +39,60 @@ class Folder:
 
     def contains(self, relative_path: str) -> bool:
         """Whether a file or folder exists below this one."""
-        return self._system.exists(self._as_path(self._root, relative_path))
+        return self._system.exists(self._below(relative_path))
 
     def make_child(self, name: str) -> None:
         """Create an empty folder inside."""
-        self._system.mkdirs(self._as_path(self._root, name))
+        self._system.mkdirs(self._below(name))
+
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders directly inside that readers do not skip."""
+        return [name for name, entry in self._visible(self._root) if entry.isDirectory()]
 
-    def count(self, pattern: str) -> int:
-        """How many entries directly inside match a glob pattern."""
-        return len(self._system.globStatus(self._as_path(self._root, pattern)))
+    def data_files(self) -> dict[str, int]:
+        """The bytes of all files below that readers do not skip, by relative path."""
+        files, pending = {}, [("", self._root)]
+        while pending:
+            prefix, folder = pending.pop()
+            for name, entry in self._visible(folder):
+                if entry.isDirectory():
+                    pending.append((f"{prefix}{name}/", entry.getPath()))
+                else:
+                    files[prefix + name] = entry.getLen()
+        return files
+
+    def move(self, relative_path: str, destination: str) -> None:
+        """Give a file below this folder a new path on the same file system."""
+        target = self._as_path(destination)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._below(relative_path), target):
+            raise OSError(f"Could not move {relative_path} to {destination}.")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new small file, which appears only once it is complete."""
+        stream = self._system.create(self._below(f"{name}.part"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(f"{name}.part", f"{self.full_path()}/{name}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._below(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def size(self) -> int:
         """The bytes of all files below."""
         return self._system.getContentSummary(self._root).getLength()
+
+    def _below(self, relative_path: str) -> JavaObject:
+        return self._as_path(self._root, f"./{relative_path}")
+
+    def _visible(self, folder: JavaObject) -> list[tuple[str, JavaObject]]:
+        entries = self._system.listStatus(folder) if self._system.exists(folder) else []
+        named = {entry.getPath().getName(): entry for entry in entries}
+        return [(name, named[name]) for name in sorted(named) if not _HIDDEN.fullmatch(name)]

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.operators.rowsets import literal_rows
 from tenantlens.sinks.store import Store
-from tenantlens.sinks.tables import PartitionedTable
 from tenantlens.streaming.refresh_status import STATUS_TABLE, current_status
 from tenantlens.streaming.report_pages import PAGE_TABLE, current_pages
+from tenantlens.streaming.rewarming import ENDINGS, refresh_endings
 from tenantlens.workspaces.administration import MEMBERS, current_members
 
 # Upserted tables can be read only through the code that knows how their rows merge.
-_UPSERTED = {STATUS_TABLE: current_status, PAGE_TABLE: current_pages, MEMBERS: current_members}
+_UPSERTED = {
+    ENDINGS: refresh_endings,
+    MEMBERS: current_members,
+    PAGE_TABLE: current_pages,
+    STATUS_TABLE: current_status,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
@@ -18,8 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
     store = Store(spark, data_dir)
     if table in _UPSERTED:
         return _UPSERTED[table](store)
-    partitioned = PartitionedTable(spark, store.path(table))
-    return (partitioned if partitioned.exists() else store.table(table)).read()
+    return (store.find(table) or store.table(table)).read()
 
 
 def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import lookup
+from tenantlens.operators.latest import apply_latest
 from tenantlens.session import run_concurrently, scratch_folder
 from tenantlens.sinks.folders import Folder
+from tenantlens.sinks.ordinary import OrdinaryTable
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
 
 _TABLE_NAME = re.compile(r"\w[\w -]*")
@@ -32,14 +34,18 @@ class Store:
         """One table, written or not."""
         return Table(self.spark, self.path(name))
 
-    def table_names(self) -> list[str]:
-        """The sorted names of the plain tables that have been written."""
-        return [name for name in self._folder_names() if self.table(name).exists()]
+    def find(self, name: str) -> Table | OrdinaryTable | None:
+        """The table, of whichever kind, that has been written under a name."""
+        return self._table_at(self.path(name))
+
+    def all_tables(self) -> dict[str, Table | OrdinaryTable]:
+        """The tables of every kind in the folder, by name, those of other programs included."""
+        names = Folder(self.spark, self.folder).subfolders()
+        return {name: table for name in names if (table := self._table_at(f"{self.folder}/{name}"))}
 
     def superseded_folders(self) -> list[str]:
         """The commits, of tables of any kind, that are no longer part of their table."""
-        kinds = (Table, PartitionedTable, partial(KeyedTable, merge=DataFrame.distinct))
-        tables = [kind(self.spark, self.path(n)) for n in self._folder_names() for kind in kinds]
+        tables = [table for table in self.all_tables().values() if isinstance(table, Table)]
         return [folder for table in tables for folder in table.superseded_folders()]
 
     def publish(self, name: str, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -54,22 +60,35 @@ class Store:
         table.overwrite(rows.unionByName(lookup(table.read(), only, only.columns, "left_anti")))
         return lookup(table.read(), only, only.columns, "left_semi").select(*rows.columns)
 
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish_all(
+        self, tables: Mapping[str, DataFrame], only: DataFrame | None = None
+    ) -> dict[str, DataFrame]:
         """Publish several tables side by side."""
-        stored = run_concurrently(self.spark, lambda name: self.publish(name, tables[name]), tables)
+        stored = run_concurrently(self.spark, lambda n: self.publish(n, tables[n], only), tables)
         return dict(zip(tables, stored, strict=True))
 
-    def registry(self, name: str, collected: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A stored registry, completed by the `collected` rows whose keys it lacks so far."""
-        table = Table(self.spark, self.path(name), collected.schema)
-        if not table.exists():
-            return collected
-        stored = table.read()
-        key = F.struct(*keys).alias("_key")
-        unseen = lookup(
-            collected.select("*", key), stored.select(key).distinct(), ["_key"], "left_anti"
-        )
-        return stored.unionByName(unseen.drop("_key"))
-
-    def _folder_names(self) -> list[str]:
-        return list(filter(_TABLE_NAME.fullmatch, Folder(self.spark, self.folder).children()))
+    def merge_registry(
+        self,
+        name: str,
+        collected: DataFrame,
+        changes: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+    ) -> DataFrame:
+        """Publish the `collected` rows, each with the latest change that any run has seen for it.
+
+        Only changes are carried over from the stored registry. Everything else follows
+        `collected`, so rows come, go and change with their source.
+        """
+        stored = Table(self.spark, self.path(name), collected.schema).read()
+        earlier = stored.dropna(subset=list(order)).select(*changes.columns)
+        return self.publish(name, apply_latest(collected, changes.union(earlier), keys, order))
+
+    def _table_at(self, path: str) -> Table | OrdinaryTable | None:
+        # Only an upserted table's owner knows how its rows merge, so here they stay as stored.
+        for kind in (Table, PartitionedTable, partial(KeyedTable, merge=lambda rows: rows)):
+            if (table := kind(self.spark, path)).last_number():
+                break
+        else:
+            table = OrdinaryTable(self.spark, path)
+        return table if table.exists() else None

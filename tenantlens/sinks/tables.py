@@ -9,14 +9,15 @@ one writer at a time.
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenantlens.functions.expressions import constant
 from tenantlens.operators.rowsets import union_all
 from tenantlens.sinks.folders import Folder
 
@@ -42,15 +43,19 @@ class Table:
         self.schema = schema
         self._files = Folder(spark, folder)
 
-    def commits(self) -> list[Commit]:
-        """The commits that make up the table now, oldest first."""
+    def commits(self, after: int = 0) -> list[Commit]:
+        """The commits that make up the table now, or those numbered above `after`, oldest first."""
         live: list[Commit] = []
         for commit in reversed(self._attempts()):
-            replaced = bool(live) and commit.number >= live[0].since
-            if not replaced and self._files.contains(f"{self._name(commit)}/_SUCCESS"):
+            passed = commit.number <= after or bool(live) and commit.number >= live[0].since
+            if not passed and self._files.contains(f"{self._name(commit)}/_SUCCESS"):
                 live.insert(0, commit)
         return live
 
+    def last_number(self) -> int:
+        """The number of the latest write, complete or not. All later commits are above it."""
+        return max((commit.number for commit in self._attempts()), default=0)
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.commits())
@@ -63,9 +68,13 @@ class Table:
         """The stored bytes of one commit."""
         return Folder(self.spark, self.path(commit)).size()
 
-    def file_count(self, commit: Commit) -> int:
-        """The data files of one commit."""
-        return Folder(self.spark, self.path(commit)).count("*.parquet")
+    def files(self) -> dict[str, int]:
+        """The bytes of each data file that is part of the table now, by its path within it."""
+        return {
+            f"{folder}/{name}": size
+            for folder in self._live_folders()
+            for name, size in Folder(self.spark, f"{self.folder}/{folder}").data_files().items()
+        }
 
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned commits, which a retention policy may remove."""
@@ -126,6 +135,9 @@ class Table:
             kept += 1
         self.replace(self.read_commits(commits[kept:]), since=commits[kept].since)
 
+    def _live_folders(self) -> list[str]:
+        return [self._name(commit) for commit in self.commits()]
+
     def _name(self, commit: Commit) -> str:
         return f"{self.PREFIX}-{commit.number:09d}-from-{commit.since:09d}"
 
@@ -135,7 +147,7 @@ class Table:
         return sorted(Commit(int(name[1]), int(name[2])) for name in names)
 
     def _next_path(self, since: int | None) -> str:
-        number = max((commit.number for commit in self._attempts()), default=0) + 1
+        number = self.last_number() + 1
         return self.path(Commit(number, number if since is None else since))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -164,7 +176,9 @@ class KeyedTable(Table):
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         rows = super().read_commits(commits)
-        return rows if len(commits) == 1 else self._merge(rows)
+        # Only a single upsert is known to be merged. A compaction may just have joined files.
+        is_merged = len(commits) == 1 and commits[0].since == commits[0].number
+        return rows if is_merged else self._merge(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows into the table."""
@@ -175,12 +189,14 @@ class KeyedTable(Table):
 class PartitionedTable(Table):
     """A table split by its `partition_name` column, whose partitions are replaced singly.
 
-    A partition's rows are those in the newest commit that has a folder for it. Commits pile
-    up with every partial replacement until the table is next overwritten as a whole.
+    A partition's rows are those in the newest commit that has a folder for it, so `append`
+    replaces the partitions that it has rows for. Commits with no such folder left are not read.
     """
 
     PREFIX = "partitions"
     COLUMN = "partition_name"
+    # What Spark calls the partition of the rows without a name.
+    UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
     def replace_partitions(self, rows: DataFrame, names: Sequence[str]) -> None:
         """Make the named partitions hold exactly their share of `rows`, be it nothing."""
@@ -190,21 +206,49 @@ class PartitionedTable(Table):
             folder.make_child(f"{self.COLUMN}={quote(name, safe='')}")
         self._writer(rows.where(F.col(self.COLUMN).isin(list(names)))).mode("append").parquet(path)
 
+    def rewrite_partitions(self, most_files: Mapping[str, int]) -> None:
+        """Store some partitions anew, each in at most the given number of files."""
+        files = F.try_element_at(constant(dict(most_files), "map<string, int>"), self._partition())
+        rows = (
+            self.read()
+            .where(files.isNotNull())
+            .withColumn("_file", F.spark_partition_id() % files)
+            .repartition(sum(most_files.values()), self.COLUMN, "_file")
+        )
+        writer = super()._writer(rows.drop("_file")).partitionBy(self.COLUMN)
+        writer.parquet(self._next_path(since=None))
+
+    def partition_of(self, folder: str) -> str:
+        """The name of the partition that a folder holds."""
+        return unquote(folder.partition("=")[2])
+
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         if self.schema is None:
             files = self.spark.read.parquet(*map(self.path, commits), recursiveFileLookup=True)
             self.schema = files.schema.add(self.COLUMN, "string")
-        replaced: list[str] = []
-        parts = []
-        for commit in reversed(commits):
-            is_current = F.isnull(self.COLUMN) | ~F.col(self.COLUMN).isin(replaced)
+        parts = [self.spark.read.schema(self.schema).parquet()]
+        for commit, folders in self._current(commits).items():
+            is_current = self._partition().isin(*map(self.partition_of, folders))
             parts.append(super().read_commits([commit]).where(is_current))
-            for child in Folder(self.spark, self.path(commit)).children():
-                column, _, name = child.partition("=")
-                if column == self.COLUMN:
-                    replaced.append(unquote(name))
         return union_all(parts)
 
+    def _partition(self) -> Column:
+        return F.coalesce(self.COLUMN, F.lit(self.UNNAMED))
+
+    def _current(self, commits: Sequence[Commit]) -> dict[Commit, list[str]]:
+        """The partition folders that no later commit has replaced, by commit."""
+        current, replaced = {}, set()
+        for commit in reversed(commits):
+            folders = Folder(self.spark, self.path(commit)).subfolders()
+            if own := [folder for folder in folders if self.partition_of(folder) not in replaced]:
+                current[commit] = own
+            replaced.update(map(self.partition_of, folders))
+        return current
+
+    def _live_folders(self) -> list[str]:
+        current = self._current(self.commits())
+        return [f"{self._name(commit)}/{name}" for commit in current for name in current[commit]]
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives small partitions one file and spreads large ones over many tasks.
         return super()._writer(rows.hint("rebalance", self.COLUMN)).partitionBy(self.COLUMN)

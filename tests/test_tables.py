@@ -38,7 +38,7 @@ def test_a_failed_write_changes_nothing(spark, store):
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(spark, store):
     assert Table(spark, store.path("new"), "id bigint").read().collect() == []
-    assert store.table_names() == superseded_folders(spark, store.folder).collect() == []
+    assert list(store.all_tables()) == superseded_folders(spark, store.folder).collect() == []
     with pytest.raises(FileNotFoundError):
         store.table("new").read()
 
