@@ -19,15 +19,34 @@ _NAME = ["model_id", "measure_name"]
 _MEASURE = ("model_id", "table_name", "measure_name", "measure_expression")
 
 
-def open_registry(catalogs: DataFrame, store: Store) -> DataFrame:
-    """The stored measures plus those that only the catalogs know.
+def collected_measures(catalogs: DataFrame) -> DataFrame:
+    """The catalogs' measures as registry rows that no request has touched.
 
     `created_by` is the time and id of the request that added a measure; `requested_at` and
     `request_id` are those of its last update.
     """
     no_request = F.lit(None).cast("struct<requested_at: timestamp, request_id: bigint>")
-    collected = listing(catalogs, "measure").withColumn("created_by", no_request)
-    return store.registry(REGISTRY, never_changed(collected), _NAME)
+    return never_changed(listing(catalogs, "measure").withColumn("created_by", no_request))
+
+
+def open_registry(catalogs: DataFrame, items: DataFrame, store: Store) -> DataFrame:
+    """The measures that the catalogs hold now, with the creations and updates of earlier runs.
+
+    A created measure is carried along until a catalog lists it or its model is gone.
+    """
+    collected = collected_measures(catalogs)
+    if not store.table(REGISTRY).exists():
+        return collected
+    stored = store.table(REGISTRY).read()
+    unlisted = lookup(stored.where("created_by IS NOT NULL"), collected, _NAME, "left_anti")
+    pending = lookup(unlisted, items.selectExpr("item_id AS model_id"), ["model_id"], "left_semi")
+    return updated(collected.unionByName(pending), stored)
+
+
+def updated(registry: DataFrame, requests: DataFrame) -> DataFrame:
+    """The registry with the expression last requested for each name."""
+    changes = requests.select(*_NAME, "measure_expression", *REQUEST_ORDER).dropna()
+    return apply_latest(registry, changes, _NAME, REQUEST_ORDER)
 
 
 def judge_creations(requests: DataFrame, registry: DataFrame, tables: DataFrame) -> DataFrame:
@@ -64,14 +83,13 @@ def judge_creations(requests: DataFrame, registry: DataFrame, tables: DataFrame)
 
 
 def create_measures(
-    requests: DataFrame, catalogs: DataFrame, tables: DataFrame, store: Store
+    requests: DataFrame, registry: DataFrame, tables: DataFrame, store: Store
 ) -> DataFrame:
     """Insert the measures that may be created, record the refusals, and return each status.
 
     `requests` must have their `model_id`. A request that created its measure in an earlier
     run is reported as 'created' again but inserts nothing.
     """
-    registry = open_registry(catalogs, store)
     decisions = store.publish(DECISIONS, judge_creations(requests, registry, tables))
     new = decisions.where("created_by IS NOT NULL").select(*_MEASURE, "created_by")
     outcomes = decisions.drop("measure_expression", "created_by")
@@ -84,11 +102,9 @@ def create_measures(
     return outcomes
 
 
-def update_measures(requests: DataFrame, catalogs: DataFrame, store: Store) -> DataFrame:
+def update_measures(requests: DataFrame, registry: DataFrame, store: Store) -> DataFrame:
     """Give each measure the expression last requested for its name, and return the registry.
 
     `requests` must have their `model_id`.
     """
-    changes = requests.select(*_NAME, "measure_expression", *REQUEST_ORDER).dropna()
-    merged = apply_latest(open_registry(catalogs, store), changes, _NAME, REQUEST_ORDER)
-    return store.publish(REGISTRY, merged).select(*_MEASURE, "request_id")
+    return store.publish(REGISTRY, updated(registry, requests)).select(*_MEASURE, "request_id")

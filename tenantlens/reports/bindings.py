@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tenantlens.operators.latest import apply_latest
 from tenantlens.operators.rowsets import matching
 from tenantlens.sinks.store import Store
 from tenantlens.sources.items import REPORT
@@ -16,9 +15,10 @@ def merge_bindings(rebinds: DataFrame, items: DataFrame, store: Store) -> DataFr
     collected = matching(items, item_type=REPORT).selectExpr(
         "item_id AS report_id", "bound_model_id AS previous_model_id", "bound_model_id AS model_id"
     )
-    registry = store.registry(REGISTRY, never_changed(collected), ["report_id"])
     changes = rebinds.select("report_id", "model_id", *REQUEST_ORDER).dropna()
-    merged = store.publish(REGISTRY, apply_latest(registry, changes, ["report_id"], REQUEST_ORDER))
+    merged = store.merge_registry(
+        REGISTRY, never_changed(collected), changes, ["report_id"], REQUEST_ORDER
+    )
     return merged.selectExpr(
         "* EXCEPT (requested_at)", "model_id IS DISTINCT FROM previous_model_id AS changed"
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import lookup
-from tenantlens.operators.latest import apply_latest
 from tenantlens.sinks.store import Store
 from tenantlens.sinks.tables import KeyedTable
 from tenantlens.sources.requests import REQUEST_ORDER, never_changed
@@ -26,9 +25,9 @@ def assign_capacities(
         "upper(capacity_id) AS previous_capacity_id",
         "upper(capacity_id) AS capacity_id",
     )
-    registry = store.registry(WORKSPACE_REGISTRY, never_changed(collected), ["workspace_id"])
-    merged = apply_latest(registry, moves, ["workspace_id"], REQUEST_ORDER)
-    return store.publish(WORKSPACE_REGISTRY, merged).drop("requested_at")
+    return store.merge_registry(
+        WORKSPACE_REGISTRY, never_changed(collected), moves, ["workspace_id"], REQUEST_ORDER
+    ).drop("requested_at")
 
 
 def add_members(requests: DataFrame, workspaces: DataFrame, store: Store) -> DataFrame:

@@ -118,6 +118,25 @@ def poll(refresh_id: str, second: float, status: str | None, **more) -> dict:
     }
 
 
+def stored_column(model_id: str, table: str, column: str, **more) -> dict:
+    """A row of storage_columns, by default for a resident column."""
+    return {
+        "model_id": model_id,
+        "dimension_name": table,
+        "measure_group_name": table,
+        "attribute_name": column,
+        "column_type": "BASIC_DATA",
+        "isrownumber": False,
+        "dictionary_isresident": True,
+        **more,
+    }
+
+
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows or list entries from their values, in the order of the space-separated `columns`."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL((TABLES | SALES_TABLES)[table]))

@@ -7,7 +7,7 @@ from tenantlens.reports.jobs import merge_report_bindings
 from tenantlens.workspaces.jobs import add_workspace_users, assign_workspace_capacity
 from tests.comparing import assert_rows
 from tests.scrambled import Scrambler
-from tests.tenants import item, request
+from tests.tenants import item, request, workspace
 
 
 @pytest.mark.parametrize(
@@ -54,3 +54,60 @@ def test_measures_are_created_once_and_can_then_be_updated(spark, tenant_of, sto
         update_measures(spark, data_dir, output_dir=output_dir).drop("model_id", "table_name"),
         [("Old", None, None), (None, None, None), ("New", "6", 6), ("Collected later", None, None)],
     )
+
+
+def test_bindings_follow_the_newer_snapshot(spark, tenant_of, output_dir):
+    def run(log, **bindings):
+        items = [item(name, "Report", name, bound_model_id=to) for name, to in bindings.items()]
+        items.append(item("asked", "SemanticModel", "M"))
+        data_dir = tenant_of(workspace_items=items, job_requests=log)
+        return merge_report_bindings(spark, data_dir, output_dir=output_dir)
+
+    log = [request(1, 0, "rebind_report", report_name="moved", model_name="M")]
+    run(log, moved="m1", changed="m1", deleted="m1")
+    assert_rows(
+        run([], moved="m2", changed="m2", added=None),
+        [
+            ("moved", "m2", "asked", 1, True),
+            ("changed", "m2", "m2", None, False),
+            ("added", None, None, None, False),
+        ],
+    )
+
+
+def test_capacities_follow_the_newer_snapshot(spark, tenant_of, output_dir):
+    def run(log, **homes):
+        data_dir = tenant_of(
+            workspaces=[workspace(name, name, home) for name, home in homes.items()],
+            capacities=[{"capacity_id": "asked", "capacity_name": "C"}],
+            job_requests=log,
+        )
+        return assign_workspace_capacity(spark, data_dir, output_dir=output_dir)
+
+    run([request(1, 0, "assign_capacity", capacity_name="C")], w1="c1", changed="c1", deleted="c1")
+    assert_rows(
+        run([], w1="c2", changed="c2", added="c3"),
+        [("w1", "C2", "ASKED", 1), ("changed", "C2", "C2", None), ("added", "C3", "C3", None)],
+    )
+
+
+def test_measures_follow_the_newer_snapshot(spark, tenant_of, output_dir):
+    def snapshot(job, name, **expressions):
+        measures = [{"measure_name": n, "measure_expression": e} for n, e in expressions.items()]
+        arguments = {"table_name": "T", "measure_name": name, "measure_expression": "asked"}
+        return tenant_of(
+            job_requests=[request(1, 0, job, model_name="M", **arguments)],
+            workspace_items=[item("m", "SemanticModel", "M")],
+            model_tables=[{"model_id": "m", "table_id": 1, "table_name": "T"}],
+            model_catalogs=[{"model_id": "m", "measure_list": measures}],
+        )
+
+    older = snapshot("update_measure", "edited", edited="1", changed="1", deleted="1", reused="1")
+    update_measures(spark, older, output_dir=output_dir)
+    newer = snapshot("create_measure", "reused", edited="1", changed="99", added="2")
+    assert create_measures(spark, newer, output_dir=output_dir).first().status == "created"
+    registry = update_measures(spark, newer, output_dir=output_dir)
+    assert_rows(
+        registry.select("measure_name", "measure_expression"),
+        [("edited", "asked"), ("changed", "99"), ("added", "2"), ("reused", "asked")],
+    )
