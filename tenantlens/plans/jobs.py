@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.plans import cache, creation, rebind, refreshes
 from tenantlens.plans.outbox import post
+from tenantlens.reports.bindings import merge_bindings
 from tenantlens.sinks.store import Store
 from tenantlens.sources.catalog import listing
-from tenantlens.sources.items import MODEL, Selection, workspace_id_of
-from tenantlens.sources.requests import DirectRequests, requests_for
+from tenantlens.sources.items import MODEL, Selection
+from tenantlens.sources.requests import DirectRequests, requests_for, stamped
 from tenantlens.sources.tenant import Tenant
 
 
@@ -21,27 +22,59 @@ def rebind_reports(
     reports: list[str] | None = None,
     model: str | None = None,
     workspace: str | None = None,
-    model_workspace: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Plan pointing reports at other models.
+    """Plan pointing reports at other models of their workspace.
 
     Works through the logged requests, unless `reports` names some reports of `workspace`
-    that are to be bound to `model`, which may live in another `model_workspace`.
+    that are to be bound to `model`.
     """
     tenant = Tenant(spark, data_dir)
     direct = None
     if reports and model and workspace:
         direct = [dict(workspace=workspace, report_name=name, model_name=model) for name in reports]
-    elif reports or model or workspace or model_workspace:
+    elif reports or model or workspace:
         raise ValueError("Give reports, model and workspace together, or none of them.")
-    plan = rebind.rebind_plan(
-        requests_for(tenant, "rebind_report", direct),
-        tenant["workspace_items"],
-        model_workspace and workspace_id_of(tenant, model_workspace),
-    )
+    wanted = requests_for(tenant, "rebind_report", direct)
+    plan = rebind.rebind_plan(wanted, tenant["workspace_items"])
     call = ("request_id", "workspace_id", "report_id", "request_body")
-    return post(Store(spark, output_dir), "rebind", plan, *call)
+    return post(Store(spark, output_dir), "rebind", plan, call, wanted.select("request_id"))
+
+
+def rebind_across_workspaces(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reports: list[str] | str | None = None,
+    report_workspace: str | None = None,
+    model: str | None = None,
+    model_workspace: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Plan pointing lists of reports at a model in any workspace, and update `report_registry`.
+
+    Works through `rebind_requests`, unless `reports`, their workspace and a `model` are given.
+    Workspaces go by name or id, and the model's is by default that of the reports. `status` is
+    'ok' or says what is missing. `is_final` marks the call that each report ends up with.
+    """
+    tenant, store = Tenant(spark, data_dir), Store(spark, output_dir)
+    if reports and model and report_workspace:
+        request = {
+            "report_names": [reports] if isinstance(reports, str) else list(reports),
+            "report_workspace": report_workspace,
+            "model_name": model,
+            "model_workspace": model_workspace or report_workspace,
+        }
+        wanted = stamped(tenant, "rebind_requests", [request])
+    elif reports or model or report_workspace or model_workspace:
+        raise ValueError("Give reports, report_workspace and model together, or none of them.")
+    else:
+        wanted = tenant["rebind_requests"].distinct()
+    plan = rebind.list_rebind_plan(wanted, tenant["workspaces"], tenant["workspace_items"])
+    call = ("request_id", "report_pos", "report_workspace_id", "report_id", "request_body")
+    stored = post(store, "list_rebind", plan, (*call, "is_final"), wanted.select("request_id"))
+    merge_bindings(stored.where("is_final"), tenant["workspace_items"], store)
+    return stored.drop("requested_at")
 
 
 def create_semantic_models(
@@ -59,7 +92,7 @@ def create_semantic_models(
     wanted = requests_for(tenant, "create_model", requests)
     plan = creation.creation_plan(wanted, tenant["workspaces"])
     call = ("request_id", "workspace_id", "request_body")
-    return post(Store(spark, output_dir), "create_model", plan, *call)
+    return post(Store(spark, output_dir), "create_model", plan, call, wanted.select("request_id"))
 
 
 def create_blank_models(
@@ -78,7 +111,7 @@ def create_blank_models(
     wanted = requests_for(tenant, "create_blank_model", requests)
     plan = creation.blank_model_plan(wanted, tenant["workspaces"])
     call = ("request_id", "workspace_id", "script")
-    return post(Store(spark, output_dir), "blank_model", plan, *call)
+    return post(Store(spark, output_dir), "blank_model", plan, call, wanted.select("request_id"))
 
 
 def patch_datasource_credentials(
@@ -95,10 +128,10 @@ def patch_datasource_credentials(
     'not_listed'. The calls name a kind of credential and hold no secrets.
     """
     tenant = Tenant(spark, data_dir)
-    catalogs = Selection(tenant, MODEL, model, workspace).rows("model_catalogs", "model_id")
-    plan = creation.credential_plan(catalogs, tenant["service_responses"])
+    models = Selection(tenant, MODEL, model, workspace)
+    plan = creation.credential_plan(models["model_catalogs"], tenant["service_responses"])
     call = ("model_id", "gateway_id", "datasource_id", "request_body")
-    return post(Store(spark, output_dir), "credentials", plan, *call)
+    return post(Store(spark, output_dir), "credentials", plan, call, models.ids("model_id"))
 
 
 def frame_tables(
@@ -111,9 +144,10 @@ def frame_tables(
 ) -> DataFrame:
     """Plan a refresh of the tables that fall back only because they need one."""
     models = Selection(Tenant(spark, data_dir), MODEL, model, workspace)
-    plan = refreshes.frame_plan(models.rows("model_catalogs", "model_id"))
+    plan = refreshes.frame_plan(models["model_catalogs"])
     call = ("model_id", "refresh_type", "objects_json")
-    return post(Store(spark, output_dir), "frame", plan, *call, accepted="table_count > 0")
+    only = models.ids("model_id")
+    return post(Store(spark, output_dir), "frame", plan, call, only, accepted="table_count > 0")
 
 
 def refresh_requests(
@@ -129,13 +163,12 @@ def refresh_requests(
     'missing_model' or 'unknown_object'.
     """
     tenant = Tenant(spark, data_dir)
-    plan = refreshes.refresh_plan(
-        requests_for(tenant, "refresh", requests),
-        tenant["workspace_items"],
-        listing(tenant["model_catalogs"], "partition"),
-    )
+    wanted = requests_for(tenant, "refresh", requests)
+    partitions = listing(tenant["model_catalogs"], "partition")
+    plan = refreshes.refresh_plan(wanted, tenant["workspace_items"], partitions)
     call = ("request_id", "model_id", "request_body")
-    return post(Store(spark, output_dir), "refresh", plan, *call).drop("request_body")
+    stored = post(Store(spark, output_dir), "refresh", plan, call, wanted.select("request_id"))
+    return stored.drop("request_body")
 
 
 def warm_resident_columns(
@@ -149,17 +182,18 @@ def warm_resident_columns(
     """Record what is in memory, then plan a full refresh and the queries that load it again.
 
     The record, `resident_columns`, is complete before any refresh call is written, because
-    the refresh empties the cache that it describes.
+    the refresh empties the cache that it describes. A run for some models keeps the others' rows.
     """
     models = Selection(Tenant(spark, data_dir), MODEL, model, workspace)
-    columns = models.rows("storage_columns", "model_id")
+    columns, only = models["storage_columns"], models.ids("model_id")
     store = Store(spark, output_dir)
-    resident = store.publish("resident_columns", cache.resident_columns(columns))
+    resident = store.publish(cache.SAVED_COLUMNS, cache.resident_columns(columns), only)
     store.publish_all(
         {
             "resident_refresh_outbox": refreshes.full_refreshes(columns),
             "resident_warm_up_outbox": cache.warm_up_queries(resident, "model_id"),
-        }
+        },
+        only,
     )
     return resident
 
@@ -177,14 +211,11 @@ def warm_perspective_columns(
     """
     tenant = Tenant(spark, data_dir)
     store = Store(spark, output_dir)
-    columns = cache.perspective_columns(
-        requests_for(tenant, "warm_perspective", requests),
-        tenant["workspace_items"],
-        tenant["model_catalogs"],
-    )
-    stored = store.publish("perspective_columns", columns)
+    wanted = requests_for(tenant, "warm_perspective", requests)
+    columns = cache.perspective_columns(wanted, tenant["workspace_items"], tenant["model_catalogs"])
+    stored = store.publish("perspective_columns", columns, wanted.select("request_id"))
     queries = cache.warm_up_queries(stored, "request_id", "model_id")
-    store.publish("perspective_warm_up_outbox", queries)
+    store.publish("perspective_warm_up_outbox", queries, wanted.select("request_id"))
     return stored
 
 
@@ -199,6 +230,6 @@ def clear_cache(
     tenant = Tenant(spark, data_dir)
     wanted = requests_for(tenant, "clear_cache", requests)
     plan = cache.clear_cache_plan(wanted, tenant["workspace_items"])
-    call = ("request_id", "model_id", "command")
-    stored = post(Store(spark, output_dir), "clear_cache", plan, *call, accepted="match_count = 1")
+    call, only = ("request_id", "model_id", "command"), wanted.select("request_id")
+    stored = post(Store(spark, output_dir), "clear_cache", plan, call, only, "match_count = 1")
     return stored.drop("command")

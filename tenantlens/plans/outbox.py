@@ -1,5 +1,7 @@
 """What all plans share: a status for every request, and an outbox for the accepted ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,18 @@ def if_accepted(value: ColumnOrName) -> Column:
 
 
 def post(
-    store: Store, name: str, plan: DataFrame, *call_columns: str, accepted: str = ACCEPTED
+    store: Store,
+    name: str,
+    plan: DataFrame,
+    call: Sequence[str],
+    only: DataFrame | None,
+    accepted: str = ACCEPTED,
 ) -> DataFrame:
-    """Write `<name>_plan` in full and the accepted rows' calls to `<name>_outbox`.
+    """Write `<name>_plan`, and the `call` columns of its accepted rows to `<name>_outbox`.
 
-    Returns the stored plan.
+    `only` holds the ids of the requests or models that this run covers. The stored rows of all
+    others stay, since their calls may not have been sent yet. Returns this run's stored plan.
     """
-    stored = store.publish(f"{name}_plan", plan)
-    store.publish(f"{name}_outbox", stored.where(accepted).select(*call_columns))
+    stored = store.publish(f"{name}_plan", plan, only)
+    store.publish(f"{name}_outbox", stored.where(accepted).select(*call), only)
     return stored

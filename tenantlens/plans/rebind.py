@@ -1,38 +1,60 @@
 """Pointing reports at other models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import first_label
 from tenantlens.functions.json_text import json_object, json_text
-from tenantlens.plans.outbox import if_accepted
-from tenantlens.sources.items import with_model_id, with_report_id
+from tenantlens.operators.joins import flag_exists
+from tenantlens.operators.latest import latest_per_key
+from tenantlens.plans.outbox import ACCEPTED, if_accepted
+from tenantlens.scratch import staged
+from tenantlens.sources.items import with_model_id, with_report_id, with_workspace_id
+from tenantlens.sources.requests import REQUEST_ORDER
 
 
-def resolve_rebinds(
-    requests: DataFrame, items: DataFrame, model_workspace_id: str | None = None
-) -> DataFrame:
-    """Add the report_id and model_id that each request's names stand for.
-
-    Models are looked up in the request's workspace, unless `model_workspace_id` names another.
-    """
-    located = with_report_id(requests, items)
-    if not model_workspace_id:
-        return with_model_id(located, items)
-    elsewhere = with_model_id(requests.withColumn("workspace_id", F.lit(model_workspace_id)), items)
-    return located.join(elsewhere.select("request_id", "model_id"), "request_id")
+def resolve_rebinds(requests: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the report_id and model_id that each request's names stand for in its workspace."""
+    return with_model_id(with_report_id(requests, items), items)
 
 
-def rebind_plan(
-    requests: DataFrame, items: DataFrame, model_workspace_id: str | None = None
-) -> DataFrame:
+def rebind_plan(requests: DataFrame, items: DataFrame) -> DataFrame:
     """Each rebind request with its ids, its status and the body of the call."""
-    status = first_label(
-        {"missing_report": "report_id IS NULL", "missing_model": "model_id IS NULL"}, "ok"
-    )
-    body = json_text(json_object(datasetId=F.col("model_id")))
     return (
-        resolve_rebinds(requests, items, model_workspace_id)
-        .select("request_id", "workspace_id", "report_id", "model_id", status.alias("status"))
-        .withColumn("request_body", if_accepted(body))
+        resolve_rebinds(requests, items)
+        .select("request_id", "workspace_id", "report_id", "model_id", _status("report", "model"))
+        .withColumn("request_body", _body())
     )
+
+
+def list_rebind_plan(requests: DataFrame, workspaces: DataFrame, items: DataFrame) -> DataFrame:
+    """One call per report of each request that names a list of them, and a workspace per side.
+
+    A side without a workspace is in the caller's. Workspaces and the model are resolved once per
+    request, before its list is expanded.
+    """
+    for side in ("report_workspace", "model_workspace"):
+        named = requests.withColumn(side, F.coalesce(side, "workspace_id"))
+        requests = with_workspace_id(named, workspaces, side, f"{side}_id")
+    listed = with_model_id(requests, items, "model_workspace_id").selectExpr(
+        "* EXCEPT (report_names)", "posexplode(report_names) AS (report_pos, report_name)"
+    )
+    needed = ("report_workspace", "model_workspace", "report", "model")
+    calls = staged(
+        with_report_id(listed, items, "report_workspace_id")
+        .select(*REQUEST_ORDER, "report_pos", *(f"{name}_id" for name in needed), _status(*needed))
+        .withColumn("request_body", _body())
+    )
+    order = [*REQUEST_ORDER, "report_pos"]
+    last = latest_per_key(calls.where(ACCEPTED).select("report_id", *order), ["report_id"], order)
+    return flag_exists(calls, last, ["request_id", "report_pos"], "is_final")
+
+
+def _status(*needed: str) -> Column:
+    """'ok', or the first of the things `needed` whose id was not found."""
+    missing = {f"missing_{name}": f"{name}_id IS NULL" for name in needed}
+    return first_label(missing, "ok").alias("status")
+
+
+def _body() -> Column:
+    return if_accepted(json_text(json_object(datasetId=F.col("model_id"))))

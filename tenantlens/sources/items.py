@@ -33,29 +33,58 @@ def workspace_id_of(tenant: Tenant, name_or_id: str) -> str:
 class Selection:
     """The items of one type that a job works on: all, or those of a name and/or workspace.
 
-    A name or workspace that matches no item is an error, not an empty run.
+    A name or workspace that matches no item is an error, not an empty run. `among`, a frame with
+    one column of item ids, narrows the items further and may leave none.
     """
 
     def __init__(
-        self, tenant: Tenant, item_type: str, name: str | None = None, workspace: str | None = None
+        self,
+        tenant: Tenant,
+        item_type: str,
+        name: str | None = None,
+        workspace: str | None = None,
+        among: DataFrame | None = None,
     ):
-        self._tenant = tenant
-        self._is_everything = name is None and workspace is None
+        self.tenant = tenant
+        is_named = name is not None or workspace is not None
+        self._is_everything = not is_named and among is None
         self.items = matching(tenant["workspace_items"], item_type=item_type, display_name=name)
         if workspace is not None:
             workspaces = chosen_workspaces(tenant["workspaces"], workspace)
             self.items = lookup(self.items, workspaces, ["workspace_id"], "left_semi")
-        if not self._is_everything and self.items.isEmpty():
+        if is_named and self.items.isEmpty():
             raise ValueError(f"No {item_type} item matches name={name!r}, workspace={workspace!r}.")
+        if among is not None:
+            self.items = self.items.join(among.toDF("item_id"), "item_id", "left_semi")
+
+    def __getitem__(self, table: str) -> DataFrame:
+        """The chosen models' rows of a raw table that has a `model_id`."""
+        return self.rows(table, "model_id")
 
     def ids(self, column: str) -> DataFrame | None:
         """The chosen item ids as `column`, or None if nothing was narrowed."""
         return None if self._is_everything else self.items.select(F.col("item_id").alias(column))
 
     def rows(self, table: str, id_column: str) -> DataFrame:
-        """A raw table's rows for the chosen items. Unnarrowed, those of unlisted items stay."""
-        rows, ids = self._tenant[table], self.ids(id_column)
-        return rows if ids is None else lookup(rows, ids, [id_column], "left_semi")
+        """A raw table's rows for the chosen items."""
+        return self.narrow(self.tenant[table], id_column)
+
+    def narrow(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The rows of the chosen items. Unnarrowed, those of unlisted items stay."""
+        ids = self.ids(id_column)
+        if ids is None:
+            return rows
+        return lookup(rows, ids, [id_column], "left_semi").select(*rows.columns)
+
+
+def with_workspace_id(rows: DataFrame, workspaces: DataFrame, wanted: str, name: str) -> DataFrame:
+    """Add as `name` the workspace with the id in `wanted`, else the lowest with that name."""
+    spellings = (
+        workspaces.selectExpr("workspace_id", "posexplode(array(workspace_id, workspace_name))")
+        .groupBy(F.col("col").alias(wanted))
+        .agg(F.min(F.struct("pos", "workspace_id"))["workspace_id"].alias(name))
+    )
+    return lookup(rows, spellings, [wanted])
 
 
 def name_index(items: DataFrame, item_type: str) -> DataFrame:
@@ -67,16 +96,15 @@ def name_index(items: DataFrame, item_type: str) -> DataFrame:
     )
 
 
-def with_model_id(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the `model_id` that `model_name` has in the request's workspace, or null."""
-    return _resolve(requests, name_index(items, MODEL), "model_name", "model_id")
+def with_model_id(requests: DataFrame, items: DataFrame, home: str = "workspace_id") -> DataFrame:
+    """Add the `model_id` that `model_name` has in the workspace with the id in `home`, or null."""
+    return _resolve(requests, name_index(items, MODEL), [home, "model_name"], "model_id")
 
 
-def with_report_id(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the `report_id` that `report_name` has in the request's workspace, or null."""
-    return _resolve(requests, name_index(items, REPORT), "report_name", "report_id")
+def with_report_id(requests: DataFrame, items: DataFrame, home: str = "workspace_id") -> DataFrame:
+    """Add the `report_id` that `report_name` has in the workspace with the id in `home`."""
+    return _resolve(requests, name_index(items, REPORT), [home, "report_name"], "report_id")
 
 
-def _resolve(requests: DataFrame, index: DataFrame, name: str, item_id: str) -> DataFrame:
-    ids = index.selectExpr("workspace_id", f"display_name AS {name}", f"item_id AS {item_id}")
-    return lookup(requests, ids, ["workspace_id", name])
+def _resolve(requests: DataFrame, index: DataFrame, keys: list[str], item_id: str) -> DataFrame:
+    return lookup(requests, index.drop("match_count").toDF(*keys, item_id), keys)

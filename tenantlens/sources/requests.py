@@ -1,5 +1,6 @@
 """Users' requests: the arguments they call jobs with, from the log or given directly."""
 
+import time
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -51,16 +52,26 @@ def never_changed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "timestamp(NULL) AS requested_at", "bigint(NULL) AS request_id")
 
 
+def stamped(tenant: Tenant, log: str, requests: Sequence[Mapping[str, object]]) -> DataFrame:
+    """Requests as rows of the raw table `log`, made just now.
+
+    Their ids are negative, unlike the log's, and follow the clock in nanoseconds, so they rise
+    within a call and differ from those of earlier calls.
+    """
+    now = datetime.now(UTC).isoformat()
+    rows = [
+        dict(request, request_id=number, requested_at=now)
+        for number, request in enumerate(requests, start=time.time_ns() - 2**63)
+    ]
+    return literal_rows(tenant.spark, rows, TABLES[log])
+
+
 def _as_log(tenant: Tenant, direct: DirectRequests, arguments: Sequence[str]) -> DataFrame:
-    """Direct requests as rows of the log, made just now and numbered from 1."""
+    """Direct requests as rows of the log."""
     for request in direct:
         if "workspace" not in request or request.keys() - {"workspace", *arguments}:
             raise ValueError(f"A request needs a workspace and may have {', '.join(arguments)}.")
     workspaces = {request["workspace"] for request in direct}
     ids = {workspace: workspace_id_of(tenant, workspace) for workspace in workspaces}
-    now = datetime.now(UTC).isoformat()
-    rows = [
-        dict(request, request_id=number, requested_at=now, workspace_id=ids[request["workspace"]])
-        for number, request in enumerate(direct, start=1)
-    ]
-    return literal_rows(tenant.spark, rows, TABLES["job_requests"])
+    rows = [dict(request, workspace_id=ids[request["workspace"]]) for request in direct]
+    return stamped(tenant, "job_requests", rows)

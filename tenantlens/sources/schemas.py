@@ -57,6 +57,11 @@ TABLES = {
         refresh_objects array<struct<table_name string, partition_name string>>,
         compatibility_level int, lakehouse_id string, source_path string, load_mode string,
         file_text string, capacity_name string, user_email string, role_name string""",
+    "rebind_requests": """request_id bigint, requested_at timestamp, workspace_id string,
+        report_names array<string>, report_workspace string, model_name string,
+        model_workspace string""",
+    "model_sessions": """session_id bigint, model_id string, user_name string,
+        started_at timestamp, last_command string, last_command_at timestamp""",
 }
 
 

@@ -11,14 +11,19 @@ SKU_HEADER = "SKUs"
 _DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
 
 
-def sku_limits(responses: DataFrame) -> DataFrame:
-    """One row per size code and limit on the latest page. `C64/D1` counts for both codes."""
+def sku_limits(responses: DataFrame, sku_header: str = SKU_HEADER) -> DataFrame:
+    """One row per size code and limit on the latest page. `C64/D1` counts for both codes.
+
+    The codes stand in the column `sku_header`. A table without that column is an error.
+    """
+    complaint = F.raise_error(f"The table of limits has no column {sku_header!r}.")
+    place = F.coalesce(F.nullif(F.array_position("header", sku_header), F.lit(0)), complaint)
     page = successful(responses, "guardrails").orderBy(*map(F.desc, RESPONSE_ORDER)).limit(1)
     rows = (
         page.select(first_table("response_body").alias("grid"))
         .withColumn("header", F.get("grid", 0))
         .selectExpr("header", "explode(slice(grid, 2, array_size(grid))) AS cells")
-        .withColumn("sku_place", F.array_position("header", SKU_HEADER).cast("int") - 1)
+        .withColumn("sku_place", place.cast("int") - 1)
     )
     digits = F.replace("limit_text", F.lit(","))
     return (

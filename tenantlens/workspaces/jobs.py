@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantlens.operators.joins import lookup
 from tenantlens.operators.rowsets import matching
 from tenantlens.sinks.store import Store
 from tenantlens.sources.items import chosen_workspaces
@@ -49,10 +50,19 @@ def workspace_inventory(
     item_types: list[str] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write `item_listing`, and count each workspace's items and ambiguous names by type."""
+    """Write `item_listing`, and count each workspace's items and ambiguous names by type.
+
+    A run for some workspaces or types keeps the stored rows of all others.
+    """
     items = list_items(spark, data_dir, workspaces=workspaces, item_types=item_types)
     chosen = chosen_workspaces(Tenant(spark, data_dir)["workspaces"], *(workspaces or ()))
-    return inventory.item_counts(Store(spark, output_dir).publish("item_listing", items), chosen)
+    store, only = Store(spark, output_dir), None
+    if (workspaces or item_types) and store.table("item_listing").exists():
+        earlier = matching(store.table("item_listing").read(), item_type=item_types)
+        if workspaces:
+            earlier = lookup(earlier, chosen, ["workspace_id"], "left_semi")
+        only = earlier.select("item_id").union(items.select("item_id"))
+    return inventory.item_counts(store.publish("item_listing", items, only), chosen)
 
 
 def workspace_capacity(
@@ -65,20 +75,33 @@ def workspace_capacity(
     return capacity.capacity_listing(_placements(Tenant(spark, data_dir), workspace))
 
 
-def sku_guardrails(spark: SparkSession, data_dir: str, *, sku: str | None = None) -> DataFrame:
+def sku_guardrails(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sku: str | None = None,
+    sku_header: str = guardrails.SKU_HEADER,
+) -> DataFrame:
     """Turn the published page of limits into one row per capacity size and limit.
 
-    `limit_value` is null where the page gives a word, such as 'Unlimited', or nothing.
+    `sku_header` names the page's column of size codes. `limit_value` is null where the page gives
+    a word, such as 'Unlimited', or nothing.
     """
-    return matching(guardrails.sku_limits(Tenant(spark, data_dir)["service_responses"]), sku=sku)
+    responses = Tenant(spark, data_dir)["service_responses"]
+    return matching(guardrails.sku_limits(responses, sku_header), sku=sku)
 
 
 def workspace_guardrails(
-    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    workspace: str | None = None,
+    sku_header: str = guardrails.SKU_HEADER,
 ) -> DataFrame:
     """Show the limits that all workspaces, or one, get from their capacity size."""
     placed = _placements(Tenant(spark, data_dir), workspace)
-    return guardrails.workspace_limits(placed, sku_guardrails(spark, data_dir))
+    limits = sku_guardrails(spark, data_dir, sku_header=sku_header)
+    return guardrails.workspace_limits(placed, limits)
 
 
 def dataflow_storage_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -434,6 +434,28 @@ class Scrambler(random.Random):
             + lines[:5] * 2,
         }
 
+    def list_rebinds(self) -> list[dict]:
+        places = [*WORKSPACES, *NAMES, "gone"]
+        rows = [
+            request(number, self.randrange(9), "", workspace_id=self.choice([*WORKSPACES, "gone"]))
+            | {
+                "report_names": self.maybe([self.some(lambda: self.maybe(NAMES))]),
+                "report_workspace": self.maybe(places, 0.4),
+                "model_name": self.maybe(NAMES),
+                "model_workspace": self.maybe(places, 0.4),
+            }
+            for number in range(150)
+        ]
+        return self.repeated(rows, "request_id")
+
+    def sessions(self) -> list[dict]:
+        rows = [
+            {"session_id": number, "model_id": self.maybe(MODELS), "started_at": moment(number)}
+            | {"last_command": self.maybe(NAMES)}
+            for number in range(20)
+        ]
+        return self.repeated(rows, "session_id")
+
     def tenant(self) -> dict[str, list[dict]]:
         """The rows of all tables."""
         kinds = {"SemanticModel": MODELS[:-1], "Report": REPORTS, "Lakehouse": LAKEHOUSES[:-1]}
@@ -472,6 +494,8 @@ class Scrambler(random.Random):
             "refresh_polls": self.polls(),
             **self.storage(),
             **self.sales(),
+            "rebind_requests": self.list_rebinds(),
+            "model_sessions": self.sessions(),
         }
 
     def sparse_tenant(self) -> dict[str, list[dict]]:

@@ -6,7 +6,8 @@ import json
 import pytest
 
 from tenantlens.plans import jobs
-from tests.comparing import assert_rows
+from tenantlens.workspaces.jobs import workspace_inventory
+from tests.comparing import assert_rows, rows_of
 from tests.tenants import item, request, workspace
 
 
@@ -47,32 +48,42 @@ def test_a_list_of_reports_can_be_rebound(spark, tenant_of):
         workspaces=[workspace("w1", "W")],
         workspace_items=[item("r", "Report", "R"), item("m", "SemanticModel", "M")],
     )
-    assert_rows(
-        jobs.rebind_reports(spark, data_dir, reports=["R", "Gone"], model="M", workspace="W"),
-        [
-            (1, "w1", "r", "m", "ok", '{"datasetId":"m"}'),
-            (2, "w1", None, "m", "missing_report", None),
-        ],
-    )
+    plan = jobs.rebind_reports(spark, data_dir, reports=["R", "Gone"], model="M", workspace="W")
+    assert [row[1:] for row in sorted(plan.collect())] == [
+        ("w1", "r", "m", "ok", '{"datasetId":"m"}'),
+        ("w1", None, "m", "missing_report", None),
+    ]
     with pytest.raises(ValueError, match="together"):
         jobs.rebind_reports(spark, data_dir, reports=["R"])
     with pytest.raises(ValueError, match="exactly one workspace"):
         jobs.rebind_reports(spark, data_dir, reports=["R"], model="M", workspace="Other")
 
 
-def test_a_report_can_be_bound_to_a_model_elsewhere(spark, tenant_of):
+def test_a_report_can_be_bound_to_a_model_elsewhere(spark, tenant_of, store):
     models = [item("near", "SemanticModel", "M"), item("far", "SemanticModel", "M", "w2")]
     data_dir = tenant_of(
         workspaces=[workspace("w1", "W"), workspace("w2", "Shared")],
         workspace_items=[item("r", "Report", "R"), *models],
     )
-    plan = jobs.rebind_reports(
-        spark, data_dir, reports=["R"], model="M", workspace="W", model_workspace="Shared"
+    common = {"report_workspace": "W", "model": "M", "output_dir": store.folder}
+    jobs.rebind_across_workspaces(spark, data_dir, reports="R", **common)
+    plan = jobs.rebind_across_workspaces(
+        spark, data_dir, reports=["R", "R", "Gone"], model_workspace="w2", **common
     )
-    assert_rows(plan.select("workspace_id", "report_id", "model_id"), [("w1", "r", "far")])
+    assert_rows(
+        plan.drop("request_id", "request_body"),
+        [
+            (0, "w1", "w2", "r", "far", "ok", False),
+            (1, "w1", "w2", "r", "far", "ok", True),
+            (2, "w1", "w2", None, "far", "missing_report", False),
+        ],
+    )
+    calls = store.table("list_rebind_outbox").read()
+    assert_rows(calls.select("report_workspace_id", "report_id"), [("w1", "r")] * 3)
+    assert_rows(store.table("report_registry").read().select("model_id"), [("far",)])
 
 
-def test_direct_requests_stand_in_for_the_log(spark, tenant_of):
+def test_direct_requests_stand_in_for_the_log(spark, tenant_of, store):
     data_dir = tenant_of(
         job_requests=[request(7, 0, "refresh", model_name="Logged")],
         workspaces=[workspace("w1", "W")],
@@ -80,8 +91,11 @@ def test_direct_requests_stand_in_for_the_log(spark, tenant_of):
     )
     whole = {"workspace": "W", "model_name": "M"}
     requests = [whole, whole | {"refresh_objects": [{"table_name": "Gone"}]}]
-    plan = jobs.refresh_requests(spark, data_dir, requests=requests)
-    assert_rows(plan.select("request_id", "status"), [(1, "ok"), (2, "unknown_object")])
+    for _ in range(2):
+        plan = jobs.refresh_requests(spark, data_dir, requests=requests, output_dir=store.folder)
+        assert [row.status for row in sorted(plan.collect())] == ["ok", "unknown_object"]
+    assert jobs.refresh_requests(spark, data_dir, output_dir=store.folder).first().request_id == 7
+    assert len({call.request_id for call in store.table("refresh_outbox").read().collect()}) == 2
     with pytest.raises(ValueError, match="may have model_name"):
         jobs.clear_cache(spark, data_dir, requests=[{"workspace": "W", "model": "M"}])
 
@@ -126,3 +140,22 @@ def test_each_warm_up_query_names_one_tables_columns(spark, scrambled, store, jo
         store.table(outbox).read().select(owner, "table_name", "query_text"),
         [(*key, f"EVALUATE TOPN(1,SUMMARIZECOLUMNS({','.join(names[key])}))") for key in names],
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "choice"),
+    [
+        (jobs.warm_resident_columns, {"workspace": "w1"}),
+        (jobs.frame_tables, {"workspace": "w1"}),
+        (jobs.patch_datasource_credentials, {"workspace": "w1"}),
+        (workspace_inventory, {"workspaces": ["w1"], "item_types": ["Report"]}),
+    ],
+)
+def test_a_narrowed_run_keeps_the_other_stored_rows(spark, scrambled, store, job, choice):
+    def stored():
+        return {name: rows_of(table.read()) for name, table in store.all_tables().items()}
+
+    whole = job(spark, scrambled, output_dir=store.folder)
+    before = stored()
+    assert 0 < job(spark, scrambled, output_dir=store.folder, **choice).count() < whole.count()
+    assert stored() == before

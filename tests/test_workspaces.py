@@ -1,6 +1,7 @@
 """Options that narrow the workspace jobs, and the reading of limits."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tenantlens.workspaces import jobs
 from tests.comparing import assert_rows
@@ -41,3 +42,12 @@ def test_inventory_filters_by_workspace_and_type(spark, data_dir, store):
     assert_rows(found, [("w1", "App", "One", 1, 1, 0), ("w2", None, "Two", 0, 0, 0)])
     assert_rows(store.table("item_listing").read().select("item_id"), [("a",)])
     assert_rows(jobs.list_items(spark, data_dir, workspaces=["Two"]).select("item_id"), [("r",)])
+
+
+def test_the_column_of_size_codes_can_have_another_header(spark, tenant_of):
+    page = "<table><tr><th>Rows<th>Sizes<tr><td>5<td>C2</table>"
+    data_dir = tenant_of(service_responses=[response(1, "guardrails", None, page)])
+    limits = jobs.sku_guardrails(spark, data_dir, sku_header="Sizes")
+    assert_rows(limits, [("C2", "Rows", "5", 5.0)])
+    with pytest.raises(SparkRuntimeException, match="no column 'SKUs'"):
+        jobs.sku_guardrails(spark, data_dir).collect()
