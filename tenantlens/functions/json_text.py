@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import ColumnOrName, let
 
+# Spark's JSON parser refuses longer strings, and does not tell that from damage.
+MAX_STRING_LENGTH = 20_000_000
+
 _END_MARK = "end-of-text-7c1e9b52"
 _STRING_LEAF = re.compile(r"(:\s*|array<)string\b")
 
@@ -47,9 +50,15 @@ def with_document(rows: DataFrame, name: str, text: ColumnOrName, shape: str) ->
     The column comes out of a generator, so the optimizer cannot copy the parse into later
     filters. This also switches the session to accept repeated keys in JSON objects, which
     Spark offers only as a session setting.
+
+    A text that fails to parse and is long enough to have hit the parser's limits stops the run,
+    since it may be a valid document that would otherwise vanish from every listing.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, F.explode(F.array(parse_document(text, shape))))
+    too_long = F.raise_error(f"A JSON text of over {MAX_STRING_LENGTH} bytes could not be parsed.")
+    refusal = F.when(F.octet_length(text) > MAX_STRING_LENGTH, too_long)
+    document = F.coalesce(parse_document(text, shape), refusal)
+    return rows.withColumn(name, F.explode(F.array(document)))
 
 
 def string(value: ColumnOrName) -> Column:
@@ -73,9 +82,20 @@ def flag(value: ColumnOrName) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
-def json_object(**members: Column | str | int) -> Column:
+def members(value: ColumnOrName) -> Column:
+    """A variant's members as a map of variants, or null unless it is a JSON object."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def with_member(value: Column, name: str, member: Column) -> Column:
+    """A variant object in which the member `name` is the variant `member`."""
+    others = F.map_filter(members(value), lambda key, _: key != name)
+    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), member)))
+
+
+def json_object(**fields: Column | str | int) -> Column:
     """A struct to be written as a JSON object. Plain values are constants."""
-    return F.named_struct(*[F.lit(part) for member in members.items() for part in member])
+    return F.named_struct(*[F.lit(part) for field in fields.items() for part in field])
 
 
 def json_text(value: Column, keep_nulls: bool = True) -> Column:

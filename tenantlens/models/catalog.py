@@ -9,13 +9,14 @@ from tenantlens.operators.joins import flag_exists
 from tenantlens.operators.rowsets import row_counts
 from tenantlens.sinks.store import Store
 from tenantlens.sources.catalog import columns_with_tables, listing
+from tenantlens.sources.items import Selection
 from tenantlens.sources.schemas import CATALOG_LISTINGS
 from tenantlens.sources.tenant import Tenant
 
 LISTING_NAMES = ("column", "table", *CATALOG_LISTINGS)
 
 
-def flat_listing(tenant: Tenant, name: str) -> DataFrame:
+def flat_listing(tenant: Tenant | Selection, name: str) -> DataFrame:
     """One of `LISTING_NAMES`, with a row per entry of every model."""
     if name == "table":
         return tenant["model_tables"]

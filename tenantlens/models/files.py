@@ -1,13 +1,17 @@
 """What the model files say about their models."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.encoding import decode_payload
-from tenantlens.functions.expressions import entry_count, flat_map
-from tenantlens.functions.json_text import integer, string, with_document
+from tenantlens.functions.expressions import entry_count, flat_map, let
+from tenantlens.functions.json_text import flag, integer, members, number, string, with_document
 from tenantlens.sources.definitions import MODEL_FILE, newest_fetches
 
+DEFAULT_PROPERTIES = ("Model.DefaultMode", "Model.DirectLakeBehavior", "CompatibilityLevel")
+
 _PROPERTIES = """struct<
     compatibilityLevel: variant,
     model: struct<
@@ -37,6 +41,27 @@ def properties(models: DataFrame, definitions: DataFrame) -> DataFrame:
     return named.join(figures, "model_id", "left")
 
 
+def named_properties(definitions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named strings, numbers and booleans of each newest file: (model_id, name, value).
+
+    A name is a dotted path from the root, such as Model.DefaultMode. The file spells each step
+    with a small first letter.
+    """
+
+    def entry(name: str) -> Column:
+        node = F.col("file")
+        for step in name.split("."):
+            node = F.try_element_at(members(node), F.lit(step[:1].lower() + step[1:]))
+        return F.struct(F.lit(name), let(node, _plain_value))
+
+    entries = F.array(*map(entry, dict.fromkeys(names)))
+    return (
+        _model_files(definitions, "variant")
+        .select("model_id", F.inline(entries.cast("array<struct<name: string, value: string>>")))
+        .where("value IS NOT NULL")
+    )
+
+
 def file_measures(definitions: DataFrame) -> DataFrame:
     """The measures in each model's newest file. An expression stored as lines is joined."""
     lines = F.try_variant_get("expression", "$", "array<variant>")
@@ -49,6 +74,10 @@ def file_measures(definitions: DataFrame) -> DataFrame:
     )
 
 
+def _plain_value(value: Column) -> Column:
+    return F.coalesce(string(value), number(value, "string"), flag(value).cast("string"))
+
+
 def _model_files(definitions: DataFrame, shape: str) -> DataFrame:
     fetches = newest_fetches(definitions, MODEL_FILE)
     parsed = with_document(fetches, "file", decode_payload("payload"), shape)

@@ -1,8 +1,11 @@
 """Jobs that list, analyse and edit semantic models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantlens.models import catalog, dependencies, files, lake, measures, synonyms
+from tenantlens.models import catalog, dependencies, editing, files, measures, synonyms
+from tenantlens.models.descriptions import LISTINGS, describe, named_models
 from tenantlens.operators.rowsets import matching, select_columns
 from tenantlens.sinks.store import Store
 from tenantlens.sources.definitions import MODEL_FILE, backups
@@ -34,12 +37,15 @@ def list_model_objects(
     *,
     listing: str = "column",
     where: dict[str, object] | None = None,
+    model: str | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Read one catalog listing of all models, such as column, relationship or translation.
 
     `where` maps column names to the value, or list of values, to keep.
     """
-    return matching(catalog.flat_listing(Tenant(spark, data_dir), listing), **(where or {}))
+    models = _models(spark, data_dir, model, workspace)
+    return matching(catalog.flat_listing(models, listing), **(where or {}))
 
 
 def find_model_tables(
@@ -66,7 +72,7 @@ def get_model_definition(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Back up model files as decoded JSON in `model_backups`, noting missing and damaged ones."""
-    chosen = Selection(Tenant(spark, data_dir), MODEL, model, workspace)
+    chosen = _models(spark, data_dir, model, workspace)
     definitions = chosen.rows("item_definitions", "item_id")
     documents = backups(chosen.items, definitions, MODEL_FILE).withColumnsRenamed(
         {"item_id": "model_id", "display_name": "model_name", "text": "model_json"}
@@ -80,62 +86,106 @@ def model_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.properties(Selection(tenant, MODEL).items, tenant["item_definitions"])
 
 
+def named_model_properties(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    properties: Sequence[str] = files.DEFAULT_PROPERTIES,
+    model: str | None = None,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Read any plain properties of the newest model files, each named by its dotted path."""
+    definitions = _models(spark, data_dir, model, workspace).rows("item_definitions", "item_id")
+    return files.named_properties(definitions, properties)
+
+
+def describe_named_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: DirectRequests | None = None,
+    properties: Sequence[str] = files.DEFAULT_PROPERTIES,
+    listings: Sequence[str] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the listings that document some models, and count each model's rows in them.
+
+    `models` are JSON objects with a workspace (name or id) and a model_name; by default they are
+    all that the request log names. `listings` picks some of the eleven. The rows that earlier runs
+    wrote for other models stay. A name that matches no model gives one row without a listing.
+    """
+    tenant = Tenant(spark, data_dir)
+    asked = named_models(tenant, models)
+    return describe(tenant, asked, properties, listings, Store(spark, output_dir))
+
+
 def model_file_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List measures as the newest model files state them, for when a catalog is stale."""
     return files.file_measures(Tenant(spark, data_dir)["item_definitions"])
 
 
-def partition_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_listing(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """List partitions with their source queries ready for an HTML page."""
-    return catalog.partition_listing(_catalogs(spark, data_dir))
+    return LISTINGS["partition_listing"](_models(spark, data_dir, model, workspace))
 
 
-def measure_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_listing(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """List measures with their expressions, as plain lines and as HTML."""
-    tenant = Tenant(spark, data_dir)
-    return catalog.measure_listing(tenant["model_catalogs"], tenant["workspace_items"])
+    return LISTINGS["measure_listing"](_models(spark, data_dir, model, workspace))
 
 
-def role_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_members(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """List security roles and who is in them."""
-    return catalog.role_members(_catalogs(spark, data_dir))
+    return LISTINGS["role_members"](_models(spark, data_dir, model, workspace))
 
 
-def row_level_security(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_level_security(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """List the row filters of all roles, flagging those whose table is gone."""
-    tenant = Tenant(spark, data_dir)
-    return catalog.checked_security_rules(tenant["model_catalogs"], tenant["model_tables"])
+    return LISTINGS["row_level_security"](_models(spark, data_dir, model, workspace))
 
 
-def direct_lake_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_lake_check(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """Tell which models are lake-backed, and the SQL endpoint each of them uses.
 
     One lake-backed partition is enough. The endpoint's host and id are the first two quoted
     texts of the model's connection expression.
     """
-    return lake.lake_connections(_catalogs(spark, data_dir))
+    return LISTINGS["direct_lake_check"](_models(spark, data_dir, model, workspace))
 
 
-def direct_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_lake_tables(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """List lake-backed model tables with their source tables."""
-    return lake.lake_tables(_catalogs(spark, data_dir))
+    return LISTINGS["direct_lake_tables"](_models(spark, data_dir, model, workspace))
 
 
-def fallback_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_reasons(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """Put into words why lake-backed tables fall back to slower direct queries."""
-    return lake.fallback_reasons(_catalogs(spark, data_dir))
+    return LISTINGS["fallback_reasons"](_models(spark, data_dir, model, workspace))
 
 
-def list_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_synonyms(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """List each culture's synonyms for model objects, merging terms that differ only in case.
 
     Later mentions of a term override earlier ones, property by property. `object_type` is null
     for an object that the model no longer has.
     """
-    tenant = Tenant(spark, data_dir)
-    catalogs = tenant["model_catalogs"]
-    columns = catalog.flat_listing(tenant, "column")
-    return synonyms.typed_synonyms(synonyms.merged_terms(catalogs), catalogs, columns)
+    return LISTINGS["list_synonyms"](_models(spark, data_dir, model, workspace))
 
 
 def ambiguous_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,13 +225,9 @@ def create_measures(
     Requests act in order. One is 'created' unless it is 'missing_model', 'invalid' (no name or
     expression), 'exists' (in any table of the model) or 'missing_table'.
     """
-    tenant = Tenant(spark, data_dir)
-    return measures.create_measures(
-        _model_requests(tenant, "create_measure", requests),
-        tenant["model_catalogs"],
-        tenant["model_tables"],
-        Store(spark, output_dir),
-    )
+    tenant, store = Tenant(spark, data_dir), Store(spark, output_dir)
+    wanted = _model_requests(tenant, "create_measure", requests)
+    return measures.create_measures(wanted, _registry(tenant, store), tenant["model_tables"], store)
 
 
 def update_measures(
@@ -195,9 +241,48 @@ def update_measures(
 
     The last request for a name wins. Requests for unknown models or measures change nothing.
     """
-    tenant = Tenant(spark, data_dir)
+    tenant, store = Tenant(spark, data_dir), Store(spark, output_dir)
     updates = _model_requests(tenant, "update_measure", requests)
-    return measures.update_measures(updates, tenant["model_catalogs"], Store(spark, output_dir))
+    return measures.update_measures(updates, _registry(tenant, store), store)
+
+
+def save_measures_to_model_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    workspace: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write `edited_model_files`: each readable model file with the logged measure changes made.
+
+    Requests count as in `update_measures` and `create_measures`. A creation is skipped if the
+    file lacks its table or has its name already. All else in the file keeps its value.
+    """
+    models = _models(spark, data_dir, model, workspace)
+    registry = measures.collected_measures(models["model_catalogs"])
+    updates, creations = (
+        _model_requests(models.tenant, kind, None) for kind in ("update_measure", "create_measure")
+    )
+    originals = backups(models.items, models.rows("item_definitions", "item_id"), MODEL_FILE)
+    edited = editing.with_measures(
+        originals.where("status = 'ok'").selectExpr("item_id AS model_id", "text"),
+        measures.updated(registry, updates).where("request_id IS NOT NULL"),
+        measures.judge_creations(creations, registry, models["model_tables"]).where(
+            "status = 'created'"
+        ),
+    )
+    return Store(spark, output_dir).publish("edited_model_files", edited, models.ids("model_id"))
+
+
+def _models(
+    spark: SparkSession, data_dir: str, model: str | None, workspace: str | None
+) -> Selection:
+    return Selection(Tenant(spark, data_dir), MODEL, model, workspace)
+
+
+def _registry(tenant: Tenant, store: Store) -> DataFrame:
+    return measures.open_registry(tenant["model_catalogs"], tenant["workspace_items"], store)
 
 
 def _catalogs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import decode_codes, or_zero
+from tenantlens.functions.expressions import decode_codes, let, or_zero
 from tenantlens.functions.json_text import number, string, with_document
 from tenantlens.operators.joins import lookup
 from tenantlens.operators.latest import latest_per_key
@@ -15,6 +15,7 @@ _ENTITY = """struct<
     Definition: struct<Binding: struct<ConceptualEntity: string, ConceptualProperty: string>>,
     Terms: array<map<string, struct<
         Type: variant, State: variant, Weight: variant, LastModified: variant>>>>"""
+_BASIC_FORMAT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 _ENTITY_KEY = ("entity_key", "model_id", "culture_place")
@@ -154,5 +155,9 @@ def _term_occurrences(entities: DataFrame) -> DataFrame:
 
 def _instant(text: Column) -> Column:
     """An ISO 8601 time with a zone as a timestamp. Anything else, even a bare date, is null."""
-    with_seconds = F.regexp_replace(text, r"(?<=T\d\d:\d\d)(?=[Z+-])", ":00")
-    return F.when(with_seconds.rlike(_INSTANT), with_seconds.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, r"T\d\d(?<colon>:?)\d\d(?=[Z+-])", "$0${colon}00")
+    extended = F.regexp_replace(with_seconds, _BASIC_FORMAT, "$1-$2-$3T$4:$5:$6")
+    return let(
+        F.translate(extended, ",", "."),
+        lambda full: F.when(full.rlike(_INSTANT), full.try_cast("timestamp")),
+    )

@@ -10,16 +10,19 @@ from tenantlens.refresh.kinds import DEFAULT_REFRESH_TYPE
 from tenantlens.refresh.partitions import StoredModel
 from tenantlens.semantic.model import open_model
 from tenantlens.sinks.store import Store
+from tenantlens.sources.items import MODEL, Selection
 from tenantlens.sources.tenant import Tenant
 
 
-def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_status(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """Reduce the status polls to one line per refresh: its latest status and its duration.
 
     Failed polls are counted but leave the status alone. The duration ends at the first poll
     that found the refresh completed, failed or cancelled.
     """
-    return status.refresh_status(Tenant(spark, data_dir)["refresh_polls"])
+    return status.status_of(Selection(Tenant(spark, data_dir), MODEL, model, workspace))
 
 
 def refresh_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,23 @@ def refresh_tables(
     stored = StoredModel(Store(spark, output_dir), sources)
     stored.refresh(scope, refresh_type)
     return stored.summary(scope, model.definition.control_totals)
+
+
+def refresh_in_steps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    steps: list[dict],
+    tables: list[str] | None = None,
+    model_file: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run several refreshes of a stored model in order, and show its partitions after each.
+
+    A step is a JSON object that may have a `scope` and a `refresh_type`, as in `refresh_tables`.
+    `tables` are the ones that the stored model consists of, by default all.
+    """
+    model = open_model(spark, data_dir, model_file)
+    sources = {name: model.partitioned(name) for name in tables or model.definition.tables}
+    stored = StoredModel(Store(spark, output_dir), sources)
+    return stored.refresh_in_steps(steps, model.definition.control_totals)

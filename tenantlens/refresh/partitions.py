@@ -34,16 +34,41 @@ class StoredModel:
         partitions without rows. `clearValues` empties, and `defragment` rewrites the stored
         rows. `calculate` has nothing to do, as measures are computed when they are queried.
         """
-        if refresh_type not in REFRESH_TYPES:
-            raise ValueError(f"Unknown refresh type {refresh_type!r}; use one of {REFRESH_TYPES}.")
+        self._check(scope, refresh_type)
         scope = scope or dict.fromkeys(self.tables)
-        if unknown := scope.keys() - self.tables.keys():
-            raise ValueError(f"Unknown tables: {sorted(unknown)}.")
         if refresh_type != "calculate":
             run_concurrently(
                 self._spark, lambda name: self._refresh(name, scope[name], refresh_type), scope
             )
 
+    def refresh_in_steps(self, steps: Sequence[Mapping], totals: Mapping[str, str]) -> DataFrame:
+        """Run refreshes in order, each with an optional `scope` and `refresh_type`.
+
+        All are checked before the first one writes. The result says what storage holds after each
+        step for every partition that has source rows.
+        """
+        plan = [(s.get("scope"), s.get("refresh_type") or DEFAULT_REFRESH_TYPE) for s in steps]
+        if not steps or any(step.keys() - {"scope", "refresh_type"} for step in steps):
+            raise ValueError("Give one or more steps, which may have a scope and a refresh_type.")
+        for scope, refresh_type in plan:
+            self._check(scope, refresh_type)
+        states = []
+        for place, (scope, refresh_type) in enumerate(plan):
+            self.refresh(scope, refresh_type)
+            states.append(self.summary(scope, totals).withColumn("pos", F.lit(place)))
+        keys = ["table_name", PartitionedTable.COLUMN]
+        partitions = union_all(
+            rows.withColumn("table_name", F.lit(name)).select(*keys)
+            for name, rows in self.sources.items()
+        )
+        return (
+            partitions.distinct()
+            .select(F.posexplode(F.lit([refresh_type for _, refresh_type in plan])), *keys)
+            .join(union_all(states), ["pos", *keys], "left")
+            .selectExpr("pos + 1 AS step_no", "col AS refresh_type", *keys, "row_count", "total")
+            .withColumns({name: or_zero(name) for name in ("row_count", "total")})
+        )
+
     def summary(self, scope: Scope | None, totals: Mapping[str, str]) -> DataFrame:
         """Each stored partition, whether `scope` covers it, its rows, and a control total.
 
@@ -61,19 +86,24 @@ class StoredModel:
             for name, table in self.tables.items()
         )
 
+    def _check(self, scope: Scope | None, refresh_type: str) -> None:
+        if refresh_type not in REFRESH_TYPES:
+            raise ValueError(f"Unknown refresh type {refresh_type!r}; use one of {REFRESH_TYPES}.")
+        if unknown := set(scope or ()) - self.tables.keys():
+            raise ValueError(f"Unknown tables: {sorted(unknown)}.")
+
     def _refresh(self, name: str, partitions: Sequence[str] | None, refresh_type: str) -> None:
         table, rows = self.tables[name], self.sources[name]
         if refresh_type == "clearValues":
             rows = rows.limit(0)
         elif refresh_type == "defragment":
             rows = table.read()
-        elif refresh_type == "automatic":
-            wanted = rows.where(_covered(partitions)).select(PartitionedTable.COLUMN)
-            unloaded = wanted.subtract(table.read().select(PartitionedTable.COLUMN).distinct())
-            # Only names are collected, one for each folder that is about to be written.
-            partitions = [partition for (partition,) in unloaded.collect()]
 
-        if partitions is None:
+        if refresh_type == "automatic":
+            loaded = table.read().select(F.col(PartitionedTable.COLUMN).alias("_loaded")).distinct()
+            same = F.col(PartitionedTable.COLUMN).eqNullSafe(F.col("_loaded"))
+            table.append(rows.where(_covered(partitions)).join(loaded, same, "left_anti"))
+        elif partitions is None:
             table.overwrite(rows)
         elif partitions:
             table.replace_partitions(rows, partitions)

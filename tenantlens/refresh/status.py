@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenantlens.operators.joins import lookup
 from tenantlens.refresh.kinds import FINAL_STATUSES
 from tenantlens.session import checkpoint
+from tenantlens.sources.items import Selection
 
 
 def refreshes(polls: DataFrame) -> DataFrame:
@@ -44,6 +45,15 @@ def refresh_status(polls: DataFrame) -> DataFrame:
     return refreshes(polls.drop("received_at").distinct()).drop("completion_seconds")
 
 
+def status_of(models: Selection) -> DataFrame:
+    """`refresh_status` for some models. A refresh belongs to the model of its first poll."""
+    polls = models.tenant["refresh_polls"]
+    if models.ids("model_id") is not None:
+        seen = models["refresh_polls"].select("refresh_id").distinct()
+        polls = lookup(polls, seen, ["refresh_id"], "left_semi")
+    return models.narrow(refresh_status(polls), "model_id")
+
+
 def reliability(polls: DataFrame) -> DataFrame:
     """Each model's refreshes by outcome, its last success, and its failures since then."""
     runs = checkpoint(refreshes(polls).select("model_id", "started_at", "refresh_status"))

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tenantlens.functions.json_text import MAX_STRING_LENGTH
 from tenantlens.models import jobs as models
 from tenantlens.reports import jobs as reports
 from tenantlens.usage.jobs import field_usage
@@ -57,3 +58,14 @@ def data_dir(spark, tmp_path_factory):
 )
 def test_every_part_of_a_large_document_is_listed(spark, data_dir, job):
     assert job(spark, data_dir).toArrow().num_rows == PARTS
+
+
+def test_a_string_beyond_the_parsers_limit_stops_the_run(spark, tenant_of):
+    def summary(*strings):
+        data_dir = tenant_of(item_definitions=[fetch("r", 0, payload({"notes": strings}))])
+        return reports.report_summary(spark, data_dir).collect()
+
+    half = "x" * (MAX_STRING_LENGTH // 2 + 100_000)
+    assert len(summary(half, half)) == 1
+    with pytest.raises(Exception, match="could not be parsed"):
+        summary(half + half)

@@ -1,5 +1,6 @@
 """Model listings and synonyms, where their SQL statements cannot tell."""
 
+import json
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -9,9 +10,11 @@ import pytest
 
 from tenantlens.memory import jobs as memory
 from tenantlens.models import jobs
+from tenantlens.refresh.jobs import refresh_status
 from tenantlens.sources.schemas import SchemaError
 from tenantlens.sources.tenant import Tenant
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
+from tests.tenants import fetch, item, payload, records, request, workspace
 
 
 @pytest.fixture
@@ -52,6 +55,8 @@ def test_terms_merge_in_document_order(synonyms_of):
 def test_only_times_with_a_zone_are_instants(synonyms_of):
     noon = datetime(2025, 1, 2, 12, tzinfo=UTC)
     expected = {"2025-01-02T14:00:00+02:00": noon, "2025-01-02T12:00Z": noon}
+    expected |= dict.fromkeys(["20250102T120000Z", "20250102T1300+0100"], noon)
+    expected["2025-01-02T12:00:00,5Z"] = noon.replace(microsecond=500_000)
     expected |= dict.fromkeys(["2025", "2025-01-02T12:00:00", "2025-02-30T12:00:00Z", "now"])
     terms = ", ".join(f'"{text}": {{"LastModified": "{text}"}}' for text in expected)
     found = synonyms_of(f'"e": {{"Terms": [{{{terms}}}]}}')
@@ -63,7 +68,7 @@ def test_only_times_with_a_zone_are_instants(synonyms_of):
 
 def test_catalog_export_stores_every_listing(spark, scrambled, store, output_dir):
     jobs.export_model_catalog(spark, scrambled, output_dir=output_dir)
-    assert len(store.table_names()) == 15
+    assert len(store.all_tables()) == 15
     roles = jobs.list_model_objects(spark, scrambled, listing="role")
     assert_rows(store.table("role").read(), roles)
 
@@ -100,3 +105,88 @@ def test_a_changed_input_schema_is_reported(spark, tenant_of):
     problems = "model_id is bigint, expected string.*table_id is missing"
     with pytest.raises(SchemaError, match=problems):
         memory.resident_model_size(spark, data_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.list_synonyms,
+        jobs.fallback_reasons,
+        jobs.direct_lake_check,
+        jobs.direct_lake_tables,
+        jobs.partition_listing,
+        jobs.measure_listing,
+        jobs.role_members,
+        jobs.row_level_security,
+        jobs.named_model_properties,
+        jobs.list_model_objects,
+        memory.hottest_columns,
+        refresh_status,
+    ],
+)
+def test_a_narrowed_listing_is_the_filtered_whole(spark, scrambled, job):
+    items = Tenant(spark, scrambled)["workspace_items"].where("item_type = 'SemanticModel'")
+    names = {row.item_id: (row.display_name, row.workspace_id) for row in items.collect()}
+    whole = job(spark, scrambled).collect()
+    name, home = min(n for row in whole if (n := names.get(row.model_id)) and n[1] != "gone")
+    expected = [row for row in whole if names.get(row.model_id) == (name, home)]
+    narrowed = job(spark, scrambled, model=name, workspace=home).collect()
+    assert sorted(narrowed, key=str) == sorted(expected, key=str) and len(expected) < len(whole)
+
+
+def test_describing_one_model_keeps_the_others_rows(spark, tenant_of, store):
+    file = payload({"a": {"on": True, "size": 1.5, "it's": "x", "list": [1], "none": None}})
+    data_dir = tenant_of(
+        workspaces=[workspace("w1", "One")],
+        workspace_items=[item(name, "SemanticModel", name.upper()) for name in "mn"],
+        item_definitions=[fetch(name, 0, file, "model.bim") for name in "mn"],
+    )
+
+    def describe(properties, *names):
+        options = {"listings": ["properties"], "properties": properties, "output_dir": store.folder}
+        models = records("workspace model_name", *names)
+        return jobs.describe_named_models(spark, data_dir, models=models, **options)
+
+    first = describe("A.On A.Size A.List A.None A A.On.X".split(), ("One", "M"), ("?", "M"))
+    assert_rows(first, [("w1", "M", "properties", "m", 2), ("?", "M", None, None, None)])
+    assert_rows(describe(["a.It's"], ("w1", "N")), [("w1", "N", "properties", "n", 1)])
+    assert_rows(
+        store.table("properties").read(),
+        [("m", "A.On", "true"), ("m", "A.Size", "1.5"), ("n", "a.It's", "x")],
+    )
+
+
+def test_measures_are_saved_into_model_files(spark, tenant_of, store):
+    def asks(number, job, name, table=None):
+        arguments = {"table_name": table, "measure_name": name, "measure_expression": f"={number}"}
+        return request(number, -number, f"{job}_measure", model_name="m", **arguments)
+
+    def file(first, second):
+        tables = [None, {"name": "T", **first}, {"name": "T", "measures": [7, *second]}]
+        unknown = [1.5, None, "1", {}, [], False, "数\n"]
+        return {"model": {"tables": tables, "unknown": unknown}, "nothing": None}
+
+    old = [{"name": "Old", "expression": ["a", "b"], "hidden": True}, {"name": "Filed"}]
+    data_dir = tenant_of(
+        workspace_items=[item(name, "SemanticModel", name) for name in ("m", "idle", "unfetched")],
+        item_definitions=[fetch(n, 0, payload(file({}, old)), "model.bim") for n in ("m", "idle")],
+        model_catalogs=[{"model_id": "m", "measure_list": [{"measure_name": "Old"}] * 2}],
+        model_tables=records("model_id table_id table_name", ("m", 1, "T"), ("m", 2, "Unfiled")),
+        job_requests=[
+            asks(1, "update", "Old"),
+            asks(2, "update", "Old"),
+            asks(3, "update", "Filed"),
+            asks(4, "create", "Second", "T"),
+            asks(5, "create", "First", "T"),
+            asks(6, "create", "Filed", "T"),
+            asks(7, "create", "Homeless", "Unfiled"),
+            asks(8, "create", "Old", "T"),
+        ],
+    )
+    saved = jobs.save_measures_to_model_files(spark, data_dir, output_dir=store.folder)
+    added = {"measures": records("name expression", ("First", "=5"), ("Second", "=4"))}
+    assert [(*row[:4], json.loads(row[4])) for row in rows_of(saved)] == [
+        ("idle", 0, 0, 0, file({}, old)),
+        ("m", 1, 2, 2, file(added, [old[0] | {"expression": "=1"}, old[1]])),
+    ]
+    assert_rows(jobs.save_measures_to_model_files(spark, data_dir, output_dir=store.folder), saved)
