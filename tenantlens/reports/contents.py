@@ -4,39 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import entry_count, flat_map
-from tenantlens.functions.json_text import number, parse_document
+from tenantlens.functions.json_text import number
 from tenantlens.reports import shapes
-from tenantlens.reports.documents import element_rows
+from tenantlens.reports.documents import Reports
 
 # The type codes of resource packages.
 PACKAGE_TYPES = {"image": 1, "theme": 2}
 
 
-def summary(reports: DataFrame, items: DataFrame) -> DataFrame:
+def summary(reports: Reports, items: DataFrame) -> DataFrame:
     """Each readable report's name and its numbers of pages, resources and filters."""
-    filters = parse_document("report.filters", "array<struct<>>")
-    counts = reports.where("report IS NOT NULL").select(
+    counts = reports.whole(filters="array<struct<>>").select(
         "report_id",
         entry_count("report.sections").alias("page_count"),
         entry_count("report.publicCustomVisuals").alias("custom_visual_count"),
         entry_count(_packaged("theme")).alias("theme_count"),
         entry_count(_packaged("image")).alias("image_count"),
-        entry_count(filters).alias("report_filter_count"),
+        entry_count("filters").alias("report_filter_count"),
     )
     names = items.selectExpr("item_id AS report_id", "display_name AS report_name")
     return names.join(counts, "report_id", "right")
 
 
-def resources(reports: DataFrame) -> DataFrame:
+def resources(reports: Reports) -> DataFrame:
     """The theme files and images packaged with each report."""
     by_kind = F.map_from_arrays(F.lit(list(PACKAGE_TYPES)), F.array(*map(_packaged, PACKAGE_TYPES)))
-    kinds = reports.select("report_id", F.explode(by_kind).alias("resource_kind", "files"))
+    kinds = reports.whole().select("report_id", F.explode(by_kind).alias("resource_kind", "files"))
     return kinds.selectExpr(
         "report_id", "resource_kind", "inline(files) AS (resource_name, resource_path)"
     )
 
 
-def bookmarks(reports: DataFrame) -> DataFrame:
+def bookmarks(reports: Reports) -> DataFrame:
     """The visuals that each bookmark captures, and whether it hides them.
 
     The page is the one the bookmark opens; `section_id` is the page the visual is on.
@@ -48,9 +47,9 @@ def bookmarks(reports: DataFrame) -> DataFrame:
         get(filter(pages, page -> page.name = bookmark.explorationState.activeSection), 0)
             .displayName AS page_name,
         bookmark.explorationState.sections AS sections))"""
-    saved = parse_document("report.config", shapes.REPORT_CONFIG)["bookmarks"]
     return (
-        reports.select("report_id", F.col("report.sections").alias("pages"), saved.alias("saved"))
+        reports.whole(shapes.REPORT_CONFIG)
+        .selectExpr("report_id", "report.sections AS pages", "config.bookmarks AS saved")
         .selectExpr("report_id", f"inline({described})")
         .selectExpr("* EXCEPT (sections)", "explode(sections) AS (section_id, section)")
         .selectExpr("* EXCEPT (section)", "explode(section.visualContainers) AS (visual_id, state)")
@@ -60,20 +59,15 @@ def bookmarks(reports: DataFrame) -> DataFrame:
     )
 
 
-def parse_errors(reports: DataFrame) -> DataFrame:
+def parse_errors(reports: Reports) -> DataFrame:
     """Where each unreadable definition or embedded JSON string is."""
-
-    def damaged(member: str, shape: str) -> Column:
-        unreadable = F.isnotnull(member) & F.isnull(parse_document(member, shape))
-        return F.when(unreadable, F.concat("level", F.lit(f"_{member}")))
-
     scopes = F.array(
         F.expr("IF(readable, NULL, 'definition')"),
-        damaged("config", "struct<>"),
-        damaged("filters", "array<struct<>>"),
+        F.expr("IF(bad_config, level || '_config', NULL)"),
+        F.expr("IF(bad_filters, level || '_filters', NULL)"),
     )
     return (
-        element_rows(reports)
+        reports.damage()
         .select("report_id", F.explode(scopes).alias("scope"), "page_pos", "visual_pos", "page_id")
         .where("scope IS NOT NULL")
     )

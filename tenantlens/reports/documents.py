@@ -9,12 +9,29 @@ optimizer, the whole parent may be copied onto every child, which is quadratic i
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenantlens.functions.encoding import decode_payload
-from tenantlens.functions.json_text import with_document
+from tenantlens.functions.expressions import flat_map
+from tenantlens.functions.json_text import parse_document, with_document
 from tenantlens.reports import shapes
+from tenantlens.scratch import Scratch
 from tenantlens.sources.definitions import REPORT_FILE, newest_fetches
 
+_CONFIG_SHAPES = {
+    "report": shapes.REPORT_CONFIG,
+    "page": shapes.PAGE_CONFIG,
+    "visual": shapes.VISUAL,
+}
+# What the listings read of each element besides its texts. Of its children only a trace is kept.
+_OWN_MEMBERS = {
+    "report": """report.publicCustomVisuals, report.resourcePackages,
+        transform(report.sections, s -> (s.name AS name, s.displayName AS displayName)) sections""",
+    "page": """page.width AS width, page.height AS height, page.displayOption AS displayOption,
+        transform(page.visualContainers, c -> true) AS visualContainers""",
+    "container": ", ".join(f"container.{n} AS {n}" for n in ("x", "y", "z", "width", "height")),
+}
+
 
 def parse_reports(fetches: DataFrame) -> DataFrame:
     """(report_id, workspace_id, fetched_at, report); `report` is null if unreadable."""
@@ -27,49 +44,144 @@ def newest_reports(definitions: DataFrame) -> DataFrame:
     return parse_reports(newest_fetches(definitions, REPORT_FILE))
 
 
-def page_rows(reports: DataFrame, *carried: str) -> DataFrame:
-    """One row per page: report_id, the `carried` columns, page, page_id and page_name."""
-    pages = reports.selectExpr("report_id", *carried, "explode(report.sections) AS page")
-    return pages.selectExpr("*", "page.name AS page_id", "page.displayName AS page_name")
-
-
-def container_rows(reports: DataFrame, *carried: str) -> DataFrame:
-    """One row per visual container: as `page_rows`, with container in place of page."""
-    return page_rows(reports, *carried).selectExpr(
-        "* EXCEPT (page)", "explode(page.visualContainers) AS container"
-    )
-
+class Reports:
+    """Rows of `parse_reports` by level, with the embedded JSON that a listing asks for.
 
-def visual_rows(containers: DataFrame, shape: str) -> DataFrame:
-    """The containers with a readable config, adding it as `visual`, and visual_id."""
-    parsed = with_document(containers, "visual", "container.config", shape)
-    return parsed.where("visual IS NOT NULL").selectExpr("*", "visual.name AS visual_id")
+    A shape says what a listing needs of a `config` or `filters` text, and nothing else is parsed.
+    """
 
+    def __init__(self, parsed: DataFrame):
+        self._parsed = parsed
+
+    def whole(self, config: str | None = None, filters: str | None = None) -> DataFrame:
+        """One row per readable report: report_id, workspace_id, report, config and filters."""
+        return _opened(self._parsed.where("report IS NOT NULL"), "report", config, filters)
+
+    def pages(self, config: str | None = None, filters: str | None = None) -> DataFrame:
+        """One row per page: report_id, page_id, page_name, page, config and filters."""
+        return _opened(self._page_rows(), "page", config, filters)
+
+    def visuals(self, shape: str, filters: str | None = None) -> DataFrame:
+        """One row per container with a readable config, which is `visual`.
+
+        It also has the report's `installed` custom visuals, page_id, page_name, container and
+        visual_id. When `filters` are asked for, containers without any may be left out.
+        """
+        containers = self._page_rows("report.publicCustomVisuals AS installed").selectExpr(
+            "* EXCEPT (page)", "explode(page.visualContainers) AS container"
+        )
+        if filters:
+            containers = containers.where("container.filters != '[]'")
+        visuals = with_document(containers, "visual", "container.config", shape)
+        named = visuals.where("visual IS NOT NULL").selectExpr("*", "visual.name AS visual_id")
+        return _opened(named, "container", None, filters)
+
+    def installs(self) -> DataFrame:
+        """Per report with `installed` custom visuals: its workspace_id and its visuals' `types`."""
+        configs = flat_map("report.sections", lambda page: page["visualContainers"]["config"])
+        visuals = F.transform(configs, lambda text: parse_document(text, shapes.VISUAL_IDENTITY))
+        return self._parsed.where("array_size(report.publicCustomVisuals) > 0").select(
+            "report_id",
+            "workspace_id",
+            F.col("report.publicCustomVisuals").alias("installed"),
+            visuals["singleVisual"]["visualType"].alias("types"),
+        )
+
+    def damage(self) -> DataFrame:
+        """The `element_rows`, with the flags bad_config and bad_filters."""
+        kinds = {"config": "struct<>", "filters": "array<struct<>>"}
+        return element_rows(self._parsed).withColumns(
+            {
+                f"bad_{member}": F.isnotnull(member) & F.isnull(parse_document(member, shape))
+                for member, shape in kinds.items()
+            }
+        )
+
+    def _page_rows(self, *carried: str) -> DataFrame:
+        reports = self._parsed.selectExpr("report_id", *carried, "report.sections")
+        pages = reports.selectExpr("* EXCEPT (sections)", "explode(sections) AS page")
+        return pages.selectExpr("*", "page.name AS page_id", "page.displayName AS page_name")
+
+
+class StagedReports(Reports):
+    """The same rows for many listings: every text is parsed once, into a Parquet table.
+
+    Shapes no longer matter, since each listing reads only the columns and fields that it uses.
+    """
 
-def element_rows(reports: DataFrame) -> DataFrame:
+    def __init__(self, parsed: DataFrame, scratch: Scratch):
+        super().__init__(parsed)
+        rows = element_rows(parsed, details=True)
+        rows = with_document(rows, "listed", "filters", shapes.FILTERS)
+        for level, shape in _CONFIG_SHAPES.items():
+            text = F.when(F.col("level") == level, F.col("config"))
+            rows = with_document(rows, f"{level}_config", text, shape)
+        unread = " AND ".join(f"{level}_config IS NULL" for level in _CONFIG_SHAPES)
+        self._elements = scratch.write(
+            rows.selectExpr(
+                "* EXCEPT (config, filters, listed)",
+                "listed AS filters",
+                "config IS NOT NULL AS has_config",
+                f"config IS NOT NULL AND {unread} AS bad_config",
+                "filters IS NOT NULL AND listed IS NULL AS bad_filters",
+            )
+        )
+
+    def whole(self, config: str | None = None, filters: str | None = None) -> DataFrame:
+        reports = self._elements.where("level = 'report' AND readable")
+        return reports.withColumnRenamed("report_config", "config")
+
+    def pages(self, config: str | None = None, filters: str | None = None) -> DataFrame:
+        return self._elements.where("level = 'page'").withColumnRenamed("page_config", "config")
+
+    def visuals(self, shape: str, filters: str | None = None) -> DataFrame:
+        visuals = self._elements.where("level = 'visual' AND has_config AND NOT bad_config")
+        return visuals.selectExpr("*", "visual_config AS visual", "visual_config.name AS visual_id")
+
+    def installs(self) -> DataFrame:
+        types = F.collect_list("visual_config.singleVisual.visualType").alias("types")
+        installing = self._elements.where("array_size(installed) > 0")
+        return installing.groupBy("report_id", "workspace_id", "installed").agg(types)
+
+    def damage(self) -> DataFrame:
+        return self._elements
+
+
+def element_rows(reports: DataFrame, details: bool = False) -> DataFrame:
     """One row for the report itself, each page and each container, in a single pass.
 
     Columns: report_id, readable, level ('report', 'page' or 'visual'), page_pos, visual_pos,
     page_id and the element's raw config and filters. An unreadable report keeps its own row.
+    `details` adds workspace_id, installed, page_name and the element's `_OWN_MEMBERS`.
     """
-    own = _element("report", "report")
-    page = _element("page", "page", "page.name", "page_pos")
-    container = _element("visual", "container", "page.name", "page_pos", "visual_pos")
-    elements = f"""array({own}) || flatten(transform(
+
+    def element(level: str, node: str) -> str:
+        on_page = node != "report"
+        fields = {
+            "level": f"'{level}'",
+            "page_pos": "page_pos" if on_page else "NULL",
+            "visual_pos": "visual_pos" if node == "container" else "NULL",
+            "page_id": "page.name" if on_page else "NULL",
+            "config": f"{node}.config",
+            "filters": f"{node}.filters",
+        }
+        if details:
+            fields["page_name"] = "page.displayName" if on_page else "NULL"
+            fields |= dict.fromkeys(_OWN_MEMBERS, "NULL") | {node: f"struct({_OWN_MEMBERS[node]})"}
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+    elements = f"""array({element("report", "report")}) || flatten(transform(
         nvl(report.sections, array()),
-        (page, page_pos) -> array({page}) || transform(
-            nvl(page.visualContainers, array()), (container, visual_pos) -> {container})))"""
-    flagged = reports.selectExpr("report_id", "report IS NOT NULL AS readable", "report")
-    return flagged.selectExpr("report_id", "readable", f"inline({elements})")
-
-
-def _element(
-    level: str, node: str, page_id: str = "NULL", page_pos: str = "NULL", visual_pos: str = "NULL"
-) -> str:
-    return f"""struct(
-        '{level}' AS level,
-        int({page_pos}) AS page_pos,
-        int({visual_pos}) AS visual_pos,
-        string({page_id}) AS page_id,
-        {node}.config AS config,
-        {node}.filters AS filters)"""
+        (page, page_pos) -> array({element("page", "page")}) || transform(
+            nvl(page.visualContainers, array()),
+            (container, visual_pos) -> {element("visual", "container")})))"""
+    carried = ["workspace_id", "report.publicCustomVisuals AS installed"] if details else []
+    flagged = reports.selectExpr("report_id", "report IS NOT NULL AS readable", *carried, "report")
+    return flagged.selectExpr("* EXCEPT (report)", f"inline({elements})")
+
+
+def _opened(rows: DataFrame, node: str, config: str | None, filters: str | None) -> DataFrame:
+    for member, shape in {"config": config, "filters": filters}.items():
+        if shape:
+            rows = with_document(rows, member, f"{node}.{member}", shape)
+    return rows

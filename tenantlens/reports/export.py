@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from tenantlens.operators.rowsets import row_counts
 from tenantlens.reports import contents, fields, filters, pages, visuals
-from tenantlens.session import checkpoint, run_concurrently
+from tenantlens.reports.documents import Reports, StagedReports
+from tenantlens.scratch import Scratch
+from tenantlens.session import run_concurrently
 from tenantlens.sinks.store import Store
 
 
-def inventory_listings(items: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
+def inventory_listings(items: DataFrame) -> dict[str, Callable[[Reports], DataFrame]]:
     """The twelve inventory tables and the quarantine, as functions of the parsed reports.
 
     The costly ones come first, so that the cheap ones fill the gaps at the end of a run.
@@ -37,15 +39,16 @@ def export_inventory(
 ) -> DataFrame:
     """Write all inventory tables and count their stored rows per report.
 
-    The definitions are decoded once, into a checkpoint that all tables read. Each table is
-    replaced as a whole, so a stopped export is completed by running it again. If `only` holds
-    some report ids, the stored rows of other reports are kept.
+    Every text is parsed once, into a table from which each listing reads its own columns. Each
+    listing is replaced as a whole, so a stopped export is completed by running it again. If `only`
+    holds some report ids, the stored rows of other reports are kept.
     """
-    decoded = checkpoint(reports)
     listings = inventory_listings(items)
-    stored = run_concurrently(
-        store.spark, lambda name: store.publish(name, listings[name](decoded), only), listings
-    )
+    with Scratch(store.spark) as scratch:
+        parsed = StagedReports(reports, scratch)
+        stored = run_concurrently(
+            store.spark, lambda name: store.publish(name, listings[name](parsed), only), listings
+        )
     # Every report is in `summary` or in `parse_errors`, so none is missing from the counts.
     counts = row_counts(dict(zip(listings, stored, strict=True)), "report_id")
     return counts.unpivot("report_id", list(listings), "output_name", "row_count")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.expressions import flat_map, or_false
 from tenantlens.functions.json_text import flag, parse_document, with_document
 from tenantlens.reports import shapes
-from tenantlens.reports.documents import container_rows, element_rows, visual_rows
+from tenantlens.reports.documents import Reports, element_rows
 
 FIELD = ("object_type", "table_name", "object_name")
 
@@ -28,7 +28,7 @@ def filtered_field(expression: str) -> str:
     return f"coalesce({', '.join(candidates)})"
 
 
-def visual_objects(reports: DataFrame) -> DataFrame:
+def visual_objects(reports: Reports) -> DataFrame:
     """The fields each visual shows, with their tables and the roles they are placed in."""
     placements = flat_map(
         F.map_entries(_PROJECTIONS),
@@ -36,7 +36,7 @@ def visual_objects(reports: DataFrame) -> DataFrame:
     )
     placed = "filter(placements, entry -> entry.queryRef = table_name || '.' || object_name)"
     return (
-        visual_rows(container_rows(reports), shapes.VISUAL_QUERY)
+        reports.visuals(shapes.VISUAL_QUERY)
         .withColumns({"aliases": F.col(f"{_QUERY}.From"), "placements": placements})
         .selectExpr("*", f"inline({_shown_fields()})")
         .selectExpr("*", f"explode_outer({_ALIASED_TABLES}) AS table_name")

@@ -4,36 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import or_false
-from tenantlens.functions.json_text import flag, parse_document
+from tenantlens.functions.json_text import flag
 from tenantlens.reports import shapes
-from tenantlens.reports.documents import container_rows, page_rows, visual_rows
+from tenantlens.reports.documents import Reports
 from tenantlens.reports.fields import filtered_field
 from tenantlens.reports.visuals import title
 
 
-def report_filters(reports: DataFrame) -> DataFrame:
+def report_filters(reports: Reports) -> DataFrame:
     """The filters that apply to whole reports."""
-    return _filter_rows(reports, "report.filters", "report_id")
+    return _filter_rows(reports.whole(filters=shapes.FILTERS), "report_id")
 
 
-def page_filters(reports: DataFrame) -> DataFrame:
+def page_filters(reports: Reports) -> DataFrame:
     """The filters of every page."""
-    return _filter_rows(page_rows(reports), "page.filters", "report_id", "page_id", "page_name")
+    return _filter_rows(reports.pages(filters=shapes.FILTERS), "report_id", "page_id", "page_name")
 
 
-def visual_filters(reports: DataFrame) -> DataFrame:
+def visual_filters(reports: Reports) -> DataFrame:
     """The filters of every visual, with that visual's title."""
-    # Most visuals have no filters, and then their config need not be parsed.
-    filtered = container_rows(reports).where("container.filters != '[]'")
-    titled = visual_rows(filtered, shapes.VISUAL_APPEARANCE).withColumn("visual_title", title())
+    visuals = reports.visuals(shapes.VISUAL_APPEARANCE, filters=shapes.FILTERS)
     owner = ("report_id", "page_id", "page_name", "visual_id", "visual_title")
-    return _filter_rows(titled, "container.filters", *owner)
+    return _filter_rows(visuals.withColumn("visual_title", title()), *owner)
 
 
-def _filter_rows(owners: DataFrame, filters: str, *owner_columns: str) -> DataFrame:
+def _filter_rows(owners: DataFrame, *owner_columns: str) -> DataFrame:
     """One row per filter, with the field it restricts. Other expressions leave the field null."""
     return (
-        owners.select(*owner_columns, F.inline(parse_document(filters, shapes.FILTERS)))
+        owners.select(*owner_columns, F.inline("filters"))
         .withColumn("field", F.expr(filtered_field("expression")))
         .select(
             *owner_columns,

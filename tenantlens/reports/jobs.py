@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.plans.rebind import resolve_rebinds
 from tenantlens.reports import bindings, changes, contents, export, fields, filters, pages, visuals
-from tenantlens.reports.documents import newest_reports
+from tenantlens.reports.documents import Reports, newest_reports
 from tenantlens.sinks.store import Store
 from tenantlens.sources.definitions import REPORT_FILE, backups
 from tenantlens.sources.items import REPORT, Selection
@@ -165,5 +165,5 @@ def merge_report_bindings(
     return bindings.merge_bindings(rebinds, items, Store(spark, output_dir))
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_reports(Tenant(spark, data_dir)["item_definitions"])
+def _reports(spark: SparkSession, data_dir: str) -> Reports:
+    return Reports(newest_reports(Tenant(spark, data_dir)["item_definitions"]))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import decode_codes, entry_count, first_label
-from tenantlens.functions.json_text import integer, number, parse_document, with_document
+from tenantlens.functions.json_text import integer, number
 from tenantlens.functions.text import unquote
 from tenantlens.reports import shapes
-from tenantlens.reports.documents import page_rows
+from tenantlens.reports.documents import Reports
 
 # The standard page formats, by size in pixels. Any other page is "Custom".
 PAGE_TYPES = {
@@ -20,10 +20,9 @@ PAGE_TYPES = {
 INTERACTION_TYPES = {0: "blank", 1: "Filter", 2: "Highlight", 3: "None"}
 
 
-def pages(reports: DataFrame) -> DataFrame:
+def pages(reports: Reports) -> DataFrame:
     """Every page with its format, visibility, background, wallpaper, alignment and counts."""
-    rows = with_document(page_rows(reports), "config", "page.config", shapes.PAGE_CONFIG)
-    measured = rows.withColumns(
+    measured = reports.pages(shapes.PAGE_CONFIG, filters="array<struct<>>").withColumns(
         {
             "width": number("page.width"),
             "height": number("page.height"),
@@ -46,16 +45,15 @@ def pages(reports: DataFrame) -> DataFrame:
         *_fill("config.objects.outspace", "wallpaper"),
         F.coalesce(unquote(alignment), F.lit("Top")).alias("vertical_alignment"),
         entry_count("page.visualContainers").alias("visual_count"),
-        entry_count(parse_document("page.filters", "array<struct<>>")).alias("page_filter_count"),
+        entry_count("filters").alias("page_filter_count"),
     )
 
 
-def interactions(reports: DataFrame) -> DataFrame:
+def interactions(reports: Reports) -> DataFrame:
     """How the visuals of each page filter or highlight one another."""
-    links = parse_document("page.config", shapes.PAGE_CONFIG)["relationships"]
     return (
-        page_rows(reports)
-        .select("report_id", "page_id", "page_name", F.inline(links))
+        reports.pages(shapes.PAGE_CONFIG)
+        .select("report_id", "page_id", "page_name", F.inline("config.relationships"))
         .withColumnsRenamed({"source": "source_visual_id", "target": "target_visual_id"})
         .withColumn("type_id", integer("type"))
         .withColumn("interaction_type", decode_codes("type_id", INTERACTION_TYPES))

@@ -59,19 +59,23 @@ FILTERS = f"""array<struct<
 # Views of a visual's config. Each job converts only the one it needs.
 VISUAL_IDENTITY = "struct<name: string, singleVisual: struct<visualType: string>>"
 
-VISUAL_APPEARANCE = f"""struct<
+_PLACEMENT = """
     name: string,
     layouts: array<struct<position: struct<tabOrder: variant>>>,
-    singleVisualGroup: struct<isHidden: variant>,
-    singleVisual: struct<
-        visualType: string,
-        display: struct<mode: string>,
-        showAllRoles: array<string>,
-        vcObjects: struct<
-            title: array<struct<properties: struct<text: {_LITERAL}>>>,
-            general: array<struct<properties: struct<altText: {_LITERAL}>>>>,
-        objects: struct<data: array<struct<properties: struct<mode: {_LITERAL}>>>>,
-        prototypeQuery: struct<`Select`: array<struct<>>>>>"""
+    singleVisualGroup: struct<isHidden: variant>"""
+
+_LOOKS = f"""
+    visualType: string,
+    display: struct<mode: string>,
+    showAllRoles: array<string>,
+    vcObjects: struct<
+        title: array<struct<properties: struct<text: {_LITERAL}>>>,
+        general: array<struct<properties: struct<altText: {_LITERAL}>>>>,
+    objects: struct<data: array<struct<properties: struct<mode: {_LITERAL}>>>>"""
+
+VISUAL_APPEARANCE = f"""struct<
+    {_PLACEMENT},
+    singleVisual: struct<{_LOOKS}, prototypeQuery: struct<`Select`: array<struct<>>>>>"""
 
 _PROTOTYPE_QUERY = f"""struct<
     `From`: array<struct<Name: string, Entity: string>>,
@@ -86,8 +90,10 @@ VISUAL_FIELDS = f"""struct<
     name: string,
     singleVisual: struct<projections: struct<>, prototypeQuery: {_PROTOTYPE_QUERY}>>"""
 
-VISUAL_QUERY = f"""struct<
-    name: string,
-    singleVisual: struct<
-        projections: map<string, array<struct<queryRef: string, active: variant>>>,
-        prototypeQuery: {_PROTOTYPE_QUERY}>>"""
+_QUERY = f"""
+    projections: map<string, array<struct<queryRef: string, active: variant>>>,
+    prototypeQuery: {_PROTOTYPE_QUERY}"""
+
+VISUAL_QUERY = f"struct<name: string, singleVisual: struct<{_QUERY}>>"
+
+VISUAL = f"struct<{_PLACEMENT}, singleVisual: struct<{_LOOKS}, {_QUERY}>>"

@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import entry_count, first_label, flat_map, or_false
-from tenantlens.functions.json_text import flag, integer, number, parse_document
+from tenantlens.functions.expressions import entry_count, first_label, or_false
+from tenantlens.functions.json_text import flag, integer, number
 from tenantlens.functions.text import unquote
 from tenantlens.reports import shapes
-from tenantlens.reports.documents import container_rows, visual_rows
+from tenantlens.reports.documents import Reports
 
 # Slicer styles by the mode literal that selects them. Anything else is "N/A".
 SLICER_MODES = {"List": "'Basic'", "Dropdown": "'Dropdown'"}
 
 
-def visuals(reports: DataFrame) -> DataFrame:
+def visuals(reports: Reports) -> DataFrame:
     """Every visual with its type, title, position, visibility and accessibility text."""
     own_type = F.col("visual.singleVisual.visualType")
     visual_type = F.coalesce(own_type, F.lit("Group"))
@@ -25,10 +25,7 @@ def visuals(reports: DataFrame) -> DataFrame:
     object_count = entry_count("visual.singleVisual.prototypeQuery.Select")
     slicer_mode = F.when(own_type == "slicer", _setting("objects.data", "mode"))
     slicer_styles = {style: slicer_mode == mode for style, mode in SLICER_MODES.items()}
-    containers = container_rows(
-        reports.withColumn("installed", F.col("report.publicCustomVisuals")), "installed"
-    )
-    return visual_rows(containers, shapes.VISUAL_APPEARANCE).select(
+    return reports.visuals(shapes.VISUAL_APPEARANCE).select(
         "report_id",
         "page_id",
         "page_name",
@@ -57,16 +54,16 @@ def title() -> Column:
     return unquote(_setting("vcObjects.title", "text"))
 
 
-def custom_visuals(reports: DataFrame) -> DataFrame:
+def custom_visuals(reports: Reports) -> DataFrame:
     """Each custom visual that a report installs, and whether that report uses it."""
-    return _custom_visual_uses(reports, F.col("report.publicCustomVisuals")).selectExpr(
+    return _custom_visual_uses(reports, F.col("installed")).selectExpr(
         "report_id", "custom_visual_name", "uses > 0 AS used_in_report"
     )
 
 
-def custom_visual_adoption(reports: DataFrame) -> DataFrame:
+def custom_visual_adoption(reports: Reports) -> DataFrame:
     """Per custom visual: how widely it is installed, and how often it is really used."""
-    installs = _custom_visual_uses(reports, F.array_distinct("report.publicCustomVisuals"))
+    installs = _custom_visual_uses(reports, F.array_distinct("installed"))
     return (
         installs.where("custom_visual_name IS NOT NULL")
         .groupBy("custom_visual_name")
@@ -79,17 +76,12 @@ def custom_visual_adoption(reports: DataFrame) -> DataFrame:
     )
 
 
-def _custom_visual_uses(reports: DataFrame, names: Column) -> DataFrame:
+def _custom_visual_uses(reports: Reports, names: Column) -> DataFrame:
     """One row per report and entry of `names`, with the number of visuals of that type."""
-    configs = flat_map("report.sections", lambda page: page["visualContainers"]["config"])
-    types = F.transform(
-        configs,
-        lambda config: parse_document(config, shapes.VISUAL_IDENTITY)["singleVisual"]["visualType"],
-    )
     counted = "transform(names, name -> (name, array_size(filter(types, used -> used = name))))"
     return (
-        reports.where("array_size(report.publicCustomVisuals) > 0")
-        .select("report_id", "workspace_id", names.alias("names"), types.alias("types"))
+        reports.installs()
+        .withColumn("names", names)
         .selectExpr("report_id", "workspace_id", f"inline({counted}) AS (custom_visual_name, uses)")
     )
 

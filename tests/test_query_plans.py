@@ -7,13 +7,17 @@ import pytest
 from tenantlens.memory.jobs import column_sizes
 from tenantlens.models.jobs import direct_lake_check, fallback_reasons
 from tenantlens.reports import jobs as reports
+from tenantlens.reports.documents import StagedReports, newest_reports
+from tenantlens.reports.export import inventory_listings
+from tenantlens.scratch import Scratch
 from tenantlens.semantic.jobs import summarize_columns
+from tenantlens.sources.tenant import Tenant
 from tenantlens.usage.jobs import field_usage
 
 
 @pytest.fixture
 def plan_of(spark, scrambled, with_settings):
-    with_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    with_settings({"spark.sql.maxMetadataStringLength": "10000"})
     return lambda job: job(spark, scrambled)._jdf.queryExecution().executedPlan().toString()
 
 
@@ -45,5 +49,18 @@ def test_scans_read_only_what_is_needed(plan_of):
     assert "source_query" not in plan_of(direct_lake_check)
     assert "l_shipdate" not in plan_of(summarize_columns)
     sizes = plan_of(column_sizes)
-    assert "records_count" not in sizes
+    assert "records_count" not in sizes and sizes.count("column_segments.parquet") == 1
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(column_type,BASIC_DATA\)", sizes)
+
+
+def test_exported_listings_parse_nothing_and_read_only_their_fields(spark, scrambled, plan_of):
+    tenant = Tenant(spark, scrambled)
+    with Scratch(spark) as scratch:
+        staged = StagedReports(newest_reports(tenant["item_definitions"]), scratch)
+        listings = inventory_listings(tenant["workspace_items"])
+        plans = {name: plan_of(lambda *_, name=name: listings[name](staged)) for name in listings}
+    assert not any("parseJson" in plan for plan in plans.values())
+    read = {name: "".join(re.findall("ReadSchema: .*", plan)) for name, plan in plans.items()}
+    assert [name for name in read if "queryRef" in read[name]] == ["visual_objects"]
+    assert [name for name in read if "tabOrder" in read[name]] == ["visuals"]
+    assert [name for name in read if "explorationState" in read[name]] == ["bookmarks"]

@@ -6,12 +6,13 @@ import random
 import pytest
 
 from tenantlens.reports import jobs
-from tenantlens.reports.documents import newest_reports
+from tenantlens.reports.documents import Reports, StagedReports, newest_reports
 from tenantlens.reports.export import inventory_listings
+from tenantlens.scratch import Scratch
 from tenantlens.session import run_concurrently
 from tenantlens.sources.tenant import Tenant
 from tenantlens.usage.jobs import field_usage
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, in_order, rows_of
 from tests.scrambled import Scrambler
 from tests.tenants import fetch, item, moment, payload, workspace
 
@@ -35,7 +36,7 @@ def report(*containers):
 
 
 def worked_example():
-    """One page with a slicer, a group and a damaged container."""
+    """A page with a slicer, a group and a damaged container, and one with only filters."""
     filters = json.dumps(
         [
             {"name": "f", "type": "TopN", "isLockedInViewMode": True}
@@ -43,6 +44,9 @@ def worked_example():
             {"expression": {"Other": {}}},
         ]
     )
+    twice = json.dumps(
+        [{"isHiddenInViewMode": True, "expression": {"Measure": column("Entity", "T", "M")}}] * 2
+    )
     hierarchy = {"Expression": {"SourceRef": {"Source": "s"}}, "Hierarchy": "Time"}
     slicer = {
         "visualType": "slicer",
@@ -79,7 +83,8 @@ def worked_example():
         "config": json.dumps(page_config),
         "filters": "",
         "visualContainers": [
-            {"x": 1.5, "z": 2.9, "config": json.dumps({"name": "v", "singleVisual": slicer})},
+            {"x": 1.5, "z": 2.9, "config": json.dumps({"name": "v", "singleVisual": slicer})}
+            | {"filters": twice},
             {"config": json.dumps({"name": "g", "singleVisualGroup": {"isHidden": True}})},
             {"config": '{"name": "cut', "filters": filters},
         ],
@@ -89,30 +94,35 @@ def worked_example():
         "resourcePackages": [{"resourcePackage": {"type": 2, "items": [{"name": "Dark"}]}}],
         "config": json.dumps({"bookmarks": [bookmark]}),
         "filters": filters,
-        "sections": [page],
+        "sections": [page, {"name": "q", "filters": twice}],
     }
 
 
-def inventory(spark, data_dir):
+def inventory(spark, data_dir, staging):
     tenant = Tenant(spark, data_dir)
-    reports = newest_reports(tenant["item_definitions"])
+    parsed = newest_reports(tenant["item_definitions"])
     listings = inventory_listings(tenant["workspace_items"])
-    rows = run_concurrently(spark, lambda listing: rows_of(listing(reports)), listings.values())
+    with Scratch(spark) as scratch:
+        reports = StagedReports(parsed, scratch) if staging else Reports(parsed)
+        rows = run_concurrently(spark, lambda listing: rows_of(listing(reports)), listings.values())
     return dict(zip(listings, rows, strict=True))
 
 
-def test_worked_example(spark, tenant_of):
+@pytest.mark.parametrize("staging", [False, True])
+def test_worked_example(spark, tenant_of, staging):
     data_dir = tenant_of(
         item_definitions=[fetch("r", 1, payload(worked_example())), fetch("r", 0, report())],
         workspace_items=[item("r", "Report", "Example", bound_model_id="m")],
     )
     slicer = ("v", "By month", "slicer", False, False, 1.5, None, 2, None, None, None)
     group = ("g", None, "Group", True, True, None, None, None, None, None, None)
+    on_measure = (None, None, "M", "Measure", "T", True, False)
     expected = {
-        "summary": [("Example", 1, 2, 1, 0, 2)],
+        "summary": [("Example", 2, 2, 1, 0, 2)],
         "pages": [
             ("p", "Page", True, 320, 240, 3, "Tooltip", None, None, "'#F'", "Custom Color")
-            + ("Top", 3, 0)
+            + ("Top", 3, 0),
+            ("q", None, False, None, None, None, "Custom", None, None, None, None, "Top", 0, 2),
         ],
         "visuals": [
             ("p", "Page", *slicer, True, 2, True, True, None, "Dropdown"),
@@ -122,8 +132,8 @@ def test_worked_example(spark, tenant_of):
             ("f", "TopN", "Year", "Column", "Sales", False, True),
             (None, None, None, None, None, False, False),
         ],
-        "page_filters": [],
-        "visual_filters": [],
+        "page_filters": [("q", None, *on_measure)] * 2,
+        "visual_filters": [("p", "Page", "v", "By month", *on_measure)] * 2,
         "visual_objects": [
             ("p", "v", "Rows", "Time.Month", "Hierarchy", "Sales", True, False),
             ("p", "v", None, "Total", "Measure", "Sales", False, True),
@@ -139,9 +149,8 @@ def test_worked_example(spark, tenant_of):
         "images": [],
         "parse_errors": [("page_filters", 0, None, "p"), ("visual_config", 0, 2, "p")],
     }
-    found = inventory(spark, data_dir)
-    assert {name: set(rows) for name, rows in found.items()} == {
-        name: {("r", *row) for row in rows} for name, rows in expected.items()
+    assert inventory(spark, data_dir, staging) == {
+        name: in_order(("r", *row) for row in rows) for name, rows in expected.items()
     }
     usage = field_usage(spark, data_dir).where("object_name = 'Year'")
     assert_rows(usage, [("m", "Column", "Sales", "Year", 1, 0, 1)])
@@ -179,7 +188,10 @@ def test_wrong_types_and_repeated_keys_read_like_nulls_and_single_keys(spark, te
         for n, document in enumerate(documents)
         for mistype in (0, 1)
     ]
-    for name, rows in inventory(spark, tenant_of(item_definitions=fetches)).items():
+    data_dir = tenant_of(item_definitions=fetches)
+    found = inventory(spark, data_dir, staging=False)
+    assert inventory(spark, data_dir, staging=True) == found
+    for name, rows in found.items():
         nulled, mistyped = ([(r[0][2:], *r[1:]) for r in rows if r[0][0] == kind] for kind in "01")
         assert nulled == mistyped != [], name
 
@@ -197,7 +209,7 @@ def test_exporting_one_report_leaves_the_others_stored(spark, tenant_of, store,
         spark, data_dir, report="Twin", workspace="Second", output_dir=output_dir
     )
     assert_rows(one, whole.where("report_id = 'b'"))
-    assert len(store.table_names()) == 13
+    assert len(store.all_tables()) == 13
     assert_rows(store.table("visuals").read().select("report_id"), [("a",), ("b",)] * 2)
     with pytest.raises(ValueError, match="No Report item"):
         jobs.export_report_objects(spark, data_dir, report="twin", output_dir=output_dir)
