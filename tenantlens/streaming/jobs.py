@@ -7,9 +7,11 @@ running. Given the same `output_dir`, the next run resumes where this one ended.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantlens.plans.cache import SAVED_COLUMNS, resident_columns
 from tenantlens.sinks.store import Store
+from tenantlens.sources.items import MODEL, Selection
 from tenantlens.sources.tenant import Tenant
-from tenantlens.streaming import refresh_status, report_pages, warm_ups
+from tenantlens.streaming import refresh_status, report_pages, rewarming, warm_ups
 from tenantlens.streaming.arrivals import Arrivals
 
 
@@ -49,15 +51,48 @@ def warm_after_refresh_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    use_saved: bool = False,
     arrivals_dir: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Add a model's warm-up queries to `refresh_warm_up_outbox` after each completed refresh."""
-    tenant = Tenant(spark, data_dir)
+    """Add a model's warm-up queries to `refresh_warm_up_outbox` after each completed refresh.
+
+    They name the columns that are resident now, or with `use_saved` those that
+    `warm_resident_columns` saved in the same `output_dir`.
+    """
+    tenant, store = Tenant(spark, data_dir), Store(spark, output_dir)
+    if use_saved:
+        resident = store.table(SAVED_COLUMNS).read()
+    else:
+        resident = resident_columns(tenant["storage_columns"])
     folder = arrivals_dir or tenant.path("refresh_polls")
-    store = Store(spark, output_dir)
-    arrivals = Arrivals(folder, files_per_batch, every_seconds)
-    warm_ups.issue_warm_ups(arrivals, tenant["storage_columns"], store)
+    warm_ups.issue_warm_ups(Arrivals(folder, files_per_batch, every_seconds), resident, store)
     return warm_ups.issued_warm_ups(store)
+
+
+def refresh_and_rewarm(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    workspace: str | None = None,
+    start_over: bool = False,
+    arrivals_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every_seconds: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Save each model's resident columns, request its refresh, and warm them when it completes.
+
+    The calls go to `rewarm_refresh_outbox` and `rewarm_query_outbox`. A later run goes on with
+    the saved sets, unless `start_over` begins a new cycle for its models. The result has each
+    saved column with its `outcome`: 'rewarmed', 'failed' or 'waiting'.
+    """
+    tenant, store = Tenant(spark, data_dir), Store(spark, output_dir)
+    models = Selection(tenant, MODEL, model, workspace)
+    rewarming.save_and_request(models, store, start_over)
+    folder = arrivals_dir or tenant.path("refresh_polls")
+    rewarming.await_and_warm(Arrivals(folder, files_per_batch, every_seconds), store)
+    return models.narrow(rewarming.outcomes(store), "model_id")

@@ -1,33 +1,43 @@
 """Warm-up queries, issued once for every refresh that completes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import fan_out
-from tenantlens.plans.cache import resident_columns, warm_up_queries
+from tenantlens.plans.cache import warm_up_queries
 from tenantlens.sinks.store import Store
 from tenantlens.sinks.tables import Table
 from tenantlens.streaming.arrivals import Arrivals
 
 QUERIES = "model_warm_up_queries"
+LEDGER = "refresh_warm_up_ledger"
 OUTBOX = "refresh_warm_up_outbox"
 
-_SCHEMA = """refresh_id string, model_id string, table_name string, column_count bigint,
-    query_text string"""
+_TRIGGER = "refresh_id string, model_id string"
 
 
-def issue_warm_ups(arrivals: Arrivals, storage_columns: DataFrame, store: Store) -> None:
-    """Append a model's warm-up queries to the outbox when one of its refreshes completes.
+def issue_warm_ups(arrivals: Arrivals, resident: DataFrame, store: Store) -> None:
+    """Append the queries for a model's `resident` columns when one of its refreshes completes.
 
-    The queries are prepared once per run. The outbox is its own record of what has been
-    issued, so repeated polls and replayed batches add nothing, however late they come.
+    The queries are prepared once per run. A ledger with one row per trigger says which batch owns
+    it, so repeated polls add nothing, however late they come. It also notes where the outbox stood
+    then. A fresh batch therefore reads none of the outbox, and a replayed one only what came after.
     """
-    queries = store.publish(QUERIES, warm_up_queries(resident_columns(storage_columns), "model_id"))
+    queries = store.publish(QUERIES, warm_up_queries(resident, "model_id"))
+    ledger = Table(store.spark, store.path(LEDGER), f"{_TRIGGER}, batch_id long, after_commit long")
     outbox = _outbox(store)
 
-    def issue(triggers: DataFrame, _batch_id: int) -> None:
-        warm_ups = fan_out(outbox.unseen(triggers), queries, ["model_id"])
-        outbox.append(warm_ups.select("refresh_id", *queries.columns))
-        outbox.consolidate()
+    def issue(triggers: DataFrame, batch_id: int) -> None:
+        claim = (f"{batch_id}L AS batch_id", f"{outbox.last_number()}L AS after_commit")
+        ledger.append(ledger.unseen(triggers).selectExpr("*", *claim))
+        due = ledger.read().where(F.col("batch_id") == batch_id)
+        after = due.agg(F.min("after_commit")).first()[0]
+        if after is not None:
+            if written := outbox.commits(after):
+                due = due.join(outbox.read_commits(written), triggers.columns, "left_anti")
+            warm_ups = fan_out(due, queries, ["model_id"])
+            outbox.append(warm_ups.select("refresh_id", *queries.columns))
+        ledger.consolidate()
 
     polls = arrivals.read(store.spark, "refresh_polls")
     completions = polls.where("refresh_status = 'Completed'").select("refresh_id", "model_id")
@@ -40,4 +50,5 @@ def issued_warm_ups(store: Store) -> DataFrame:
 
 
 def _outbox(store: Store) -> Table:
-    return Table(store.spark, store.path(OUTBOX), _SCHEMA)
+    schema = f"{_TRIGGER}, table_name string, column_count bigint, query_text string"
+    return Table(store.spark, store.path(OUTBOX), schema)

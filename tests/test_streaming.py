@@ -5,13 +5,14 @@ import itertools
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tenantlens.plans.jobs import warm_resident_columns
 from tenantlens.sinks.jobs import read_table
 from tenantlens.sinks.tables import Table
 from tenantlens.statements import statement
 from tenantlens.streaming import jobs
 from tests.comparing import assert_rows, query_duckdb
 from tests.scrambled import Scrambler
-from tests.tenants import fetch, moment, payload, write_rows
+from tests.tenants import fetch, item, moment, payload, poll, stored_column, write_rows
 
 
 @pytest.mark.parametrize(
@@ -65,3 +66,66 @@ def test_pages_follow_the_last_good_version(spark, tmp_path, store):
         found = jobs.report_export_stream(spark, str(tmp_path), output_dir=store.folder)
     assert_rows(found.select("report_id", "page_id"), [("kept", "a"), ("kept", "b")])
     assert_rows(store.table("unreadable_fetches").read(), [("kept", moment(9))])
+
+
+def warm_up(column):
+    return f"EVALUATE TOPN(1,SUMMARIZECOLUMNS('T'[{column}]))"
+
+
+def test_saved_columns_are_warmed_once_without_reading_earlier_warm_ups(
+    spark, tenant_of, tmp_path, store, monkeypatch
+):
+    before_refresh = tenant_of(storage_columns=[stored_column("m1", "T", "A")])
+    warm_resident_columns(spark, before_refresh, output_dir=store.folder)
+
+    def run():
+        options = {"arrivals_dir": str(tmp_path / "polls"), "output_dir": store.folder}
+        return jobs.warm_after_refresh_stream(spark, tenant_of(), use_saved=True, **options)
+
+    def stop(*_):
+        raise OSError("stopped between the ledger and the outbox")
+
+    write_rows(tmp_path / "polls" / "1.parquet", "refresh_polls", [poll("a", 1, "Completed")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr("tenantlens.streaming.warm_ups.fan_out", stop)
+        run()
+    assert run().count() == 1
+
+    polls = [poll("a", 2, "Completed"), poll("b", 3, "Completed")]
+    write_rows(tmp_path / "polls" / "2.parquet", "refresh_polls", polls)
+    read, read_commits = [], Table.read_commits
+
+    def recorded(table, commits):
+        read.append(table.folder)
+        return read_commits(table, commits)
+
+    monkeypatch.setattr(Table, "read_commits", recorded)
+    issued = run().select("refresh_id", "query_text")
+    assert_rows(issued, [("a", warm_up("A")), ("b", warm_up("A"))])
+    assert store.path("refresh_warm_up_outbox") not in read[:-1]
+
+
+def test_rewarming_goes_on_from_each_models_saved_set(spark, tenant_of, tmp_path, store):
+    polls = [poll("old", 1, "Completed"), poll("m2's", 1, "Completed", model_id="m2")]
+    polls.append(poll("new", 9, "Failed", started_at=moment(5)))
+
+    def run(model, *columns, **options):
+        data_dir = tenant_of(
+            storage_columns=[stored_column(model, "T", column) for column in columns],
+            workspace_items=[item(name, "SemanticModel", name) for name in ("m1", "m2", "m3")],
+            refresh_polls=polls,
+        )
+        write_rows(tmp_path / "polls" / f"{len(polls)}.parquet", "refresh_polls", polls)
+        options |= {"arrivals_dir": str(tmp_path / "polls"), "output_dir": store.folder}
+        found = jobs.refresh_and_rewarm(spark, data_dir, model=model, **options)
+        return found.select("column_name", "refresh_id", "outcome")
+
+    assert_rows(run("m1", "A"), [("A", "new", "failed")])
+    assert_rows(run("m2", "B"), [("B", "m2's", "rewarmed")])
+    polls.append(poll("new", 8, "Completed", started_at=moment(5)))
+    assert_rows(run("m1"), [("A", "new", "rewarmed")])
+    assert_rows(run("m3", "C", start_over=True), [("C", None, "waiting")])
+    queries = store.table("rewarm_query_outbox").read().select("model_id", "query_text")
+    assert_rows(queries, [("m1", warm_up("A")), ("m2", warm_up("B"))])
+    calls = store.table("rewarm_refresh_outbox").read().drop("refresh_id")
+    assert_rows(calls, [(model, '{"type":"full"}') for model in ("m1", "m2", "m3")])
