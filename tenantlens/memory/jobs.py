@@ -8,7 +8,7 @@ from tenantlens.operators.rowsets import run_sql
 from tenantlens.sources.items import MODEL, Selection
 from tenantlens.sources.tenant import Tenant
 from tenantlens.workspaces.capacity import placements
-from tenantlens.workspaces.guardrails import sku_limits, workspace_limits
+from tenantlens.workspaces.guardrails import SKU_HEADER, sku_limits, workspace_limits
 
 
 def column_sizes(
@@ -29,12 +29,15 @@ def resident_model_size(
     return _resident_sizes(Tenant(spark, data_dir).check(*sizes.SIZE_INPUTS), model, workspace)
 
 
-def hottest_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def hottest_columns(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, workspace: str | None = None
+) -> DataFrame:
     """Rank each model's columns by use, to show which ones are worth keeping in memory.
 
     Every stored column is listed. Those without a temperature come last, and ties go by name.
     """
-    return sizes.hottest_columns(Tenant(spark, data_dir)["storage_columns"])
+    models = Selection(Tenant(spark, data_dir), MODEL, model, workspace)
+    return sizes.hottest_columns(models["storage_columns"])
 
 
 def table_storage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,9 @@ def capacity_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def guardrail_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def guardrail_breaches(
+    spark: SparkSession, data_dir: str, *, sku_header: str = SKU_HEADER
+) -> DataFrame:
     """Check lake-backed models against the row, row group and memory limits of their capacity.
 
     `observed` is in the limit's own unit. A limit that is not a number is never exceeded.
@@ -68,26 +73,26 @@ def guardrail_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.guardrail_breaches(
         lake_connections(tenant["model_catalogs"]).where("is_direct_lake").select("model_id"),
         tenant["workspace_items"],
-        workspace_limits(placed, sku_limits(tenant["service_responses"])),
+        workspace_limits(placed, sku_limits(tenant["service_responses"], sku_header)),
         segments.largest_columns(tenant["column_segments"]),
         _resident_sizes(tenant),
     )
 
 
 def query_system_views(
-    spark: SparkSession, data_dir: str, *, query: str = system_views.DICTIONARY_PROFILE
+    spark: SparkSession, data_dir: str, *, query: str = "SELECT * FROM {sessions}"
 ) -> DataFrame:
     """Run Spark SQL over the system views of all models.
 
-    Name views in braces: {table}, {column}, {storage_columns}, {column_segments} or any
-    catalog listing, such as {measure}. The default query profiles dictionary memory.
+    Name views in braces: {sessions}, {table}, {column}, {storage_columns}, {column_segments} or
+    any catalog listing, such as {fallback}. The default query lists the open sessions.
     """
     return run_sql(spark, query, system_views.system_views(Tenant(spark, data_dir)))
 
 
 def _size_inputs(tenant: Tenant, model: str | None, workspace: str | None) -> list[DataFrame]:
     models = Selection(tenant, MODEL, model, workspace)
-    return [models.rows(table, "model_id") for table in sizes.SIZE_INPUTS]
+    return [models[table] for table in sizes.SIZE_INPUTS]
 
 
 def _resident_sizes(

@@ -7,7 +7,7 @@ so a model that holds much of the tenant's data is spread over the cluster like
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import or_zero
+from tenantlens.functions.expressions import first_entry, or_zero
 from tenantlens.functions.text import final_id
 from tenantlens.memory.segments import (
     DATA,
@@ -48,8 +48,9 @@ def column_sizes(
     )
     return (
         named.join(dictionaries.distinct(), ["model_id", "table_name", "column_name"], "left")
-        .join(_data_sizes(segments), ["column_id", "model_id", "table_name"], "left")
-        .join(_hierarchy_sizes(segments), ["column_id", "model_id"], "left")
+        .join(_segment_sizes(segments), ["column_id", "model_id"], "left")
+        .withColumn("own", first_entry("data", lambda data: data["table"] == F.col("table_name")))
+        .select("*", "own.data_size", "own.first_segment_size")
         .selectExpr(
             *named.columns,
             "data_size",
@@ -133,24 +134,31 @@ def table_breakdown(segments: DataFrame, storage_columns: DataFrame) -> DataFram
     )
 
 
-def _data_sizes(segments: DataFrame) -> DataFrame:
-    """Per column: the bytes of all data segments, and of the first (the smallest on a tie)."""
-    owned = distinct_segments(segments.where(is_kind(DATA)), "dimension_name", "used_size").select(
-        final_id("column_id").alias("column_id"),
+def _segment_sizes(segments: DataFrame) -> DataFrame:
+    """Per column id: its hierarchy's bytes, and as `data` its data segments' under each table name.
+
+    These are the bytes of all of them and of the first, the smallest on a tie.
+    """
+    is_data = is_kind(DATA)
+    owner = final_id(F.when(is_data, F.col("column_id")).otherwise(F.col("table_id")))
+    wanted = segments.where(is_data | is_kind("column_hierarchy"))
+    owned = distinct_segments(wanted, "dimension_name", "used_size").select(
+        owner.alias("column_id"),
         "model_id",
-        F.col("dimension_name").alias("table_name"),
+        is_data.alias("is_data"),
+        F.col("dimension_name").alias("table"),
         "segment_number",
         or_zero("used_size").alias("size"),
     )
-    return owned.groupBy("column_id", "model_id", "table_name").agg(
-        F.sum("size").alias("data_size"),
-        F.expr("min(struct(segment_number, size)).size AS first_segment_size"),
-    )
-
-
-def _hierarchy_sizes(segments: DataFrame) -> DataFrame:
     return (
-        distinct_segments(segments.where(is_kind("column_hierarchy")), "used_size")
-        .groupBy(final_id("table_id").alias("column_id"), "model_id")
-        .agg(F.sum("used_size").alias("hierarchy_size"))
+        owned.groupBy("column_id", "model_id", "is_data", "table")
+        .agg(
+            F.sum("size").alias("data_size"),
+            F.expr("min(struct(segment_number, size)).size AS first_segment_size"),
+        )
+        .groupBy("column_id", "model_id")
+        .agg(
+            F.expr("sum(IF(is_data, 0, data_size)) AS hierarchy_size"),
+            F.expr("collect_list(IF(is_data, (table, data_size, first_segment_size), NULL)) data"),
+        )
     )

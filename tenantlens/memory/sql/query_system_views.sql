@@ -1,6 +1,2 @@
-SELECT model_id, datatype AS data_type, column_encoding, count(*) AS column_count,
-       count(*) FILTER (WHERE dictionary_isresident) AS resident_count,
-       coalesce(sum(dictionary_size), 0)::BIGINT AS dictionary_size,
-       max(dictionary_last_accessed) AS last_accessed
-FROM (SELECT DISTINCT * FROM storage_columns WHERE column_type = 'BASIC_DATA' AND NOT isrownumber)
-GROUP BY ALL
+SELECT DISTINCT session_id, model_id, user_name, started_at, last_command, last_command_at
+FROM model_sessions

@@ -9,18 +9,6 @@ from tenantlens.sources.catalog import listing
 from tenantlens.sources.schemas import CATALOG_LISTINGS
 from tenantlens.sources.tenant import Tenant
 
-# The default query: which kinds of column take the most dictionary memory in each model.
-DICTIONARY_PROFILE = """
-SELECT model_id, datatype AS data_type, column_encoding,
-       count(*) AS column_count,
-       count_if(dictionary_isresident) AS resident_count,
-       coalesce(sum(dictionary_size), 0) AS dictionary_size,
-       max(dictionary_last_accessed) AS last_accessed
-FROM {storage_columns}
-WHERE column_type = 'BASIC_DATA' AND NOT isrownumber
-GROUP BY ALL
-"""
-
 
 def system_views(tenant: Tenant) -> dict[str, Callable[[], DataFrame]]:
     """A reader for every view by name. Rows that the collector repeated appear once."""
@@ -29,6 +17,7 @@ def system_views(tenant: Tenant) -> dict[str, Callable[[], DataFrame]]:
         return listing(tenant["model_catalogs"], name)
 
     return {
+        "sessions": lambda: tenant["model_sessions"].distinct(),
         "table": lambda: tenant["model_tables"],
         "column": lambda: tenant["model_columns"],
         "storage_columns": lambda: tenant["storage_columns"].distinct(),
