@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantlens.lakehouse.lineage import table_lineage
+from tenantlens.lakehouse.listing import table_lists
 from tenantlens.memory.sizes import SIZE_INPUTS, column_sizes
 from tenantlens.plans.rebind import resolve_rebinds
 from tenantlens.reports.documents import newest_reports, parse_reports
@@ -10,7 +12,7 @@ from tenantlens.session import checkpoint
 from tenantlens.sources.definitions import REPORT_FILE, newest_fetches
 from tenantlens.sources.requests import requests_for
 from tenantlens.sources.tenant import Tenant
-from tenantlens.usage import fields, unused
+from tenantlens.usage import fields, impact, unused
 
 _MODEL_CONTENTS = ("model_catalogs", "model_tables", "model_columns")
 
@@ -70,6 +72,19 @@ def unused_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return unused.measure_usage(_bound_uses(tenant), tenant["model_catalogs"])
 
 
+def lakehouse_table_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the models, measures and reports that depend on each lakehouse table.
+
+    A measure depends on it by naming a model table that it feeds, or by citing such a measure at
+    any depth. A report does by using a field of that table or one of these measures.
+    """
+    tenant = Tenant(spark, data_dir)
+    catalogs, responses = tenant["model_catalogs"], tenant["service_responses"]
+    listed = table_lists(responses).selectExpr("lakehouse_id", "explode(tables.name) AS table_name")
+    lineage = table_lineage(catalogs, responses)
+    return impact.table_impact(listed, lineage, catalogs, _bound_uses(tenant))
+
+
 def _bound_uses(tenant: Tenant) -> DataFrame:
     uses = field_uses(newest_reports(tenant["item_definitions"]))
     return fields.bound_uses(uses, tenant["workspace_items"])
