@@ -156,8 +156,9 @@ def _shared_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = max(MIN_COLUMN_BLOCKS, 4 * partitions, math.ceil(text_bytes / SLICE_BYTES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A shingle that repeats within a batch is credited here and sent on once, without its
-        # documents, so that a column holds at most one entry per batch.
+        # A shingle that repeats within a batch is known to be shared, so its documents are credited
+        # and it is sent once: a column holds at most one entry per batch. The credits go to the
+        # shingle's block, whose counts are then the same however a repeated task cuts its batches.
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
             sets = [_lowest_hashes(shingles, similarity.percent) for shingles in sets]
@@ -165,40 +166,36 @@ def _shared_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
             shingles = np.concatenate(sets)
             distinct, numbers, uses = np.unique(shingles, return_inverse=True, return_counts=True)
             alone, common = uses[numbers] == 1, distinct[uses > 1]
-            credited, credits = np.unique(owners[~alone], return_counts=True)
+            homes = shingles % blocks
             yield _packed(
-                blocks,
-                {"shingles": shingles[alone], "owners": owners[alone]},
-                {"common": common},
-                {"credited": credited, "credits": credits},
+                (homes[alone], {"shingles": shingles[alone], "owners": owners[alone]}),
+                (common % blocks, {"common": common}),
+                (homes[~alone], {"credited": owners[~alone]}),
             )
 
     def count(column_blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in column_blocks:
-            shingles, owners, common, credited, credits = (
+            shingles, owners, common, credited = (
                 lists.flatten().to_numpy() for lists in block.columns[1:]
             )
             entries = np.concatenate([shingles, common])
             _, numbers, uses = np.unique(entries, return_inverse=True, return_counts=True)
             is_shared = uses[numbers[: len(owners)]] > 1
-            sharing, shared = np.unique(owners[is_shared], return_counts=True)
-            yield pa.record_batch(
-                {"doc_id": np.append(sharing, credited), "shared": np.append(shared, credits)}
-            )
+            sharing, shared = np.unique(np.append(owners[is_shared], credited), return_counts=True)
+            yield pa.record_batch({"doc_id": sharing, "shared": shared})
 
-    lists = ("shingles", "owners", "common", "credited", "credits")
+    lists = ("shingles", "owners", "common", "credited")
     dealt = texts.mapInArrow(deal, "block long, " + ", ".join(f"{n} array<long>" for n in lists))
     counts = map_groups(dealt, ["block"], count, "doc_id long, shared long")
     return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
 
 
-def _packed(blocks: int, *tables: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Deal each table to blocks by its first column. A block is one row of lists."""
-    homes = [next(iter(table.values())) % blocks for table in tables]
-    present = np.sort(np.concatenate(homes))
+def _packed(*tables: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
+    """Deal the entries of each table to their home blocks. A block is one row of lists."""
+    present = np.sort(np.concatenate([home for home, _ in tables]))
     columns = {"block": present[run_starts(present)]}
-    for home, table in zip(homes, tables, strict=True):
-        order = np.argsort(home.astype(np.min_scalar_type(blocks)), kind="stable")
+    for home, table in tables:
+        order = np.argsort(home.astype(np.min_scalar_type(home.max(initial=0))), kind="stable")
         sizes = np.diff(np.searchsorted(home[order], columns["block"]), append=len(home))
         columns |= {name: as_lists(values[order], sizes) for name, values in table.items()}
     return pa.record_batch(columns)
