@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.batches import as_lists, list_parts, map_groups, slices
 from tenantlens.llm.components import connected_components, local_roots
+from tenantlens.llm.corpus import uniform_draw
 from tenantlens.llm.quantiser import Quantiser, fit_quantiser, padded_width
 from tenantlens.operators.joins import lookup
 from tenantlens.scratch import Scratch, staged
@@ -87,7 +88,9 @@ def near_duplicate_vectors(
 
 def _trained(vectors: DataFrame, threshold: float, sample_size: int) -> Broadcast:
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    drawn = vectors.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample_size)
+    draw = uniform_draw("embedding")
+    shortlist = vectors.select("embedding").where(draw * count < 2 * sample_size + 100)
+    drawn = shortlist.orderBy(draw).limit(sample_size)
     sample = _units(drawn.toArrow()["embedding"].combine_chunks(), padded_width(dimensions))
     lists = max(1, min(math.isqrt(count), len(sample) // SAMPLES_PER_LIST))
     quantiser = fit_quantiser(sample, lists, threshold)
