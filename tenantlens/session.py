@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Checkpoint files go when the frames that read them do.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs with many stages generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds artifacts, and per-session class loaders make generated code slow to compile.
