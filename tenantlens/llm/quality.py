@@ -20,10 +20,10 @@ SYMBOLS = "[#*$%&|<>]"
 
 # Spaces and lower-case or caseless letters: the two classes that make up most of any prose.
 _BULK = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-# Capitals, digits, other white space, calm and emphatic punctuation. What is left is a symbol.
+# Capitals with digits, other white space, calm and emphatic punctuation. What is left is a symbol.
+# Digits have no bin of their own: most texts have none, so a few numbers would look foreign.
 _RARE_CLASSES = (
-    r"[\p{Lu}\p{Lt}]",
-    r"\p{N}",
+    r"[\p{Lu}\p{Lt}\p{N}]",
     r"[\x09-\x0D\p{Z}]",
     r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]""",
     "[!?¡¿！？]",
@@ -64,8 +64,8 @@ class Limit:
         return F.coalesce(distance / allowed, F.lit(0.0))
 
 
-CLASS_LIMIT = Limit(distance=0.15, noise=1.5)
-WORD_LIMIT = Limit(distance=0.2, noise=1.5)
+CLASS_LIMIT = Limit(distance=0.15, noise=0.9)
+WORD_LIMIT = Limit(distance=0.2, noise=2.0)
 
 
 def fit_references(
