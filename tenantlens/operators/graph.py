@@ -38,7 +38,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             "try_multiply(routes, rest.routes) AS routes",
         )
         new = (
-            longer.groupBy(*_PAIR, "hops")
+            longer.repartition(*_PAIR)
+            .groupBy(*_PAIR, "hops")
             .agg(F.expr("IF(count(routes) = count(*), try_sum(routes), NULL) AS routes"))
             .groupBy(*_PAIR)
             .agg(F.min("hops").alias("hops"), F.min_by("routes", "hops").alias("routes"))

@@ -1,14 +1,12 @@
 """Filling and clearing the column cache of models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import or_zero
+from tenantlens.functions.expressions import flat_map, let, or_zero
 from tenantlens.functions.text import qualified_name, xml_escaped
 from tenantlens.memory.sizes import column_dictionaries
 from tenantlens.operators.joins import fan_out, lookup
-from tenantlens.scratch import staged
-from tenantlens.sources.catalog import listing
 from tenantlens.sources.items import MODEL, name_index, with_model_id
 
 # The query that loads columns, the command that drops them, and the messages for the user.
@@ -47,15 +45,11 @@ def perspective_columns(requests: DataFrame, items: DataFrame, catalogs: DataFra
 
     The columns of a perspective are worked out once, however many requests name it.
     """
-    listed = (
-        listing(catalogs, "perspective")
-        .where("object_type = 'Column'")
-        .selectExpr(*_PERSPECTIVE, "table_name", "object_name AS column_name", "true AS listed")
+    complete = "e.object_type = 'Column' AND e.table_name IS NOT NULL AND e.object_name IS NOT NULL"
+    entries = let(F.expr(f"filter(perspective_list, e -> {complete})"), _with_connecting_keys)
+    columns = (
+        catalogs.select("model_id", F.inline(entries))
         .dropna()
-    )
-    keys = _connecting_keys(listed, listing(catalogs, "relationship"))
-    columns = staged(
-        listed.unionByName(keys.withColumn("listed", F.lit(False)))
         .groupBy(*_PERSPECTIVE, "table_name", "column_name")
         .agg(F.bool_or("listed").alias("listed"))
     )
@@ -98,14 +92,37 @@ def clear_cache_plan(requests: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _connecting_keys(listed: DataFrame, relationships: DataFrame) -> DataFrame:
-    """Both end columns of every relationship whose two tables are in a perspective."""
-    tables = listed.select(*_PERSPECTIVE, "table_name").distinct()
-    starts = tables.withColumnRenamed("table_name", "from_table")
-    ends = tables.withColumnRenamed("table_name", "to_table")
-    leaving = fan_out(relationships, starts, ["model_id", "from_table"])
-    inside = lookup(leaving, ends, [*_PERSPECTIVE, "to_table"], "left_semi")
-    return inside.selectExpr(
-        *_PERSPECTIVE,
-        "stack(2, from_table, from_column, to_table, to_column) AS (table_name, column_name)",
-    ).dropna()
+def _with_connecting_keys(entries: Column) -> Column:
+    """One model's perspective columns, and both ends of the relationships within a perspective.
+
+    All of it lies in the model's catalog row, so no join has to pair them up.
+    """
+
+    def column(perspective: Column, table: Column, name: Column, listed: bool) -> Column:
+        return F.struct(
+            perspective.alias("perspective_name"),
+            table.alias("table_name"),
+            name.alias("column_name"),
+            F.lit(listed).alias("listed"),
+        )
+
+    def keys(perspective: Column) -> Column:
+        def ends(link: Column, tables: Column) -> Column:
+            return F.when(
+                F.array_contains(tables, link.from_table) & F.array_contains(tables, link.to_table),
+                F.array(
+                    column(perspective, link.from_table, link.from_column, listed=False),
+                    column(perspective, link.to_table, link.to_column, listed=False),
+                ),
+            )
+
+        own = F.filter(entries, lambda entry: entry.perspective_name == perspective)
+        return let(
+            F.array_distinct(own.table_name),
+            lambda tables: flat_map("relationship_list", lambda link: ends(link, tables)),
+        )
+
+    named = F.transform(
+        entries, lambda e: column(e.perspective_name, e.table_name, e.object_name, listed=True)
+    )
+    return F.concat(named, flat_map(F.array_distinct(entries.perspective_name), keys))
