@@ -61,7 +61,7 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         steps = scratch.write(edges.where("source != target").selectExpr(*_PAIR, "1 AS hops"))
-        jumps = steps.groupBy("graph", "target", "hops").agg(F.min("source").alias("source"))
+        jumps = _main_lines(steps)
         reached = starts.distinct().selectExpr(*_NODE, "0 AS distance", "true AS improved")
         frontiers = []
         while True:
@@ -93,6 +93,17 @@ def _relaxed(reached: DataFrame, frontier: DataFrame, steps: DataFrame) -> DataF
     )
 
 
+def _main_lines(steps: DataFrame) -> DataFrame:
+    """One edge into each node, if possible from a node that can be reached and is no hub."""
+    degrees = (
+        steps.selectExpr("graph", "stack(2, source, true, target, false) AS (node, leaves)")
+        .groupBy("graph", F.col("node").alias("source"))
+        .agg(F.bool_and("leaves").alias("is_origin"), F.count_if("leaves").alias("leaving"))
+    )
+    best = F.min(F.struct("is_origin", "leaving", "source"))["source"].alias("source")
+    return lookup(steps, degrees, ["graph", "source"]).groupBy("graph", "target", "hops").agg(best)
+
+
 def _doubled(jumps: DataFrame) -> DataFrame:
     """Jumps of twice the length. Around a cycle they could grow for ever, so huge ones end."""
     earlier = jumps.selectExpr("graph", "target AS source", "source AS origin")

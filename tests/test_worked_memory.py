@@ -250,6 +250,7 @@ def test_usage(spark, used, job):
 
 def test_a_long_chain_beside_hubs_takes_few_steps(spark, tenant_of, monkeypatch):
     chain = [("T", f"c{n}", f"[c{n + 1}]") for n in range(201)]
+    chain.append(("T", "all of them", "".join(f"[c{n}]" for n in range(201))))
     hub = [("T", "hub", "".join(f"[out{n}]" for n in range(50)))]
     hub += [row for n in range(50) for row in (("T", f"in{n}", "[hub]"), ("T", f"out{n}", "1"))]
     models = {"long": (chain + hub, "c0"), "wide": (hub, "in0")}
