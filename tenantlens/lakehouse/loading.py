@@ -33,6 +33,8 @@ def load_files(
         raise ValueError(f"The mode must be {OVERWRITE!r} or {APPEND!r}, not {mode!r}.")
     if isinstance(table, KeyedTable | PartitionedTable):
         raise ValueError(f"{table.folder} is kept by another job and takes no loads.")
+    if isinstance(table, OrdinaryTable) and source.endswith(".csv"):
+        schema = schema or table.read().schema
     rows = read_files(table.spark, source, schema, multi_line)
     if isinstance(table, OrdinaryTable):
         table.load(rows, overwrite=mode != APPEND)

@@ -127,3 +127,11 @@ def test_loads_keep_a_tables_partitioning(spark, tmp_path, database):
     assert_rows(read(), [(0, "a"), (0, "a"), (1, "a"), (2, "a"), (3, "a"), (9, "b")])
     load("Overwrite", day=["c"], n=[5])
     assert_rows(read(), [(5, "c")])
+
+
+def test_csv_is_read_with_the_types_of_the_table(spark, tmp_path):
+    write_files(tmp_path / "t", [1])
+    (tmp_path / "more.csv").write_text("n\n2\n")
+    folder = str(tmp_path)
+    load_table(spark, folder, table="t", source="more.csv", mode="Append", output_dir=folder)
+    assert_rows(pq.read_table(tmp_path / "t"), [(1,), (2,)])
