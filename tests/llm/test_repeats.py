@@ -103,5 +103,15 @@ def test_salted_shards_lose_nothing(spark):
     assert_like_plain_removal(spark, rows, 32, copies_per_shard=8)
 
 
+def test_texts_full_of_short_periods_and_chance_matches(spark):
+    chance = random.Random(3)
+
+    def stretch():
+        return "".join(chance.choices("abé", k=chance.randint(1, 9))) * chance.choice([1, 1, 2, 5])
+
+    rows = [(n, "".join(stretch() for _ in range(n % 9))) for n in range(600)]
+    assert_like_plain_removal(spark, rows, 21, copies_per_shard=32)
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
