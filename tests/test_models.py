@@ -1,6 +1,7 @@
 """Model listings and synonyms, where their SQL statements cannot tell."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -13,7 +14,8 @@ from tenantlens.models import jobs
 from tenantlens.refresh.jobs import refresh_status
 from tenantlens.sources.schemas import SchemaError
 from tenantlens.sources.tenant import Tenant
-from tests.comparing import assert_rows, rows_of
+from tenantlens.statements import statement
+from tests.comparing import assert_rows, query_duckdb, rows_of
 from tests.tenants import fetch, item, payload, records, request, workspace
 
 
@@ -190,3 +192,38 @@ def test_measures_are_saved_into_model_files(spark, tenant_of, store):
         ("m", 1, 2, 2, file(added, [old[0] | {"expression": "=1"}, old[1]])),
     ]
     assert_rows(jobs.save_measures_to_model_files(spark, data_dir, output_dir=store.folder), saved)
+
+
+def test_saved_sample_files_equal_plain_edits(spark, sample_data):
+    data_dir = str(sample_data / "sf0.01")
+    requests = pq.read_table(f"{data_dir}/job_requests.parquet").to_pylist()
+    log = {row["request_id"]: row for row in requests}
+    files, updates, creations = (
+        query_duckdb(data_dir, statement(name)).to_pylist()
+        for name in ("get_model_definition", "update_measures", "create_measures")
+    )
+    creations.sort(key=lambda row: (log[row["request_id"]]["requested_at"], row["request_id"]))
+    changes = {(u["model_id"], u["measure_name"]): u for u in updates if u["request_id"]}
+
+    def edited(model_id, file):
+        tables = file["model"].get("tables", [])
+        measures = [measure for table in tables for measure in table.get("measures", [])]
+        counts = Counter()
+        for measure in measures:
+            if change := changes.get((model_id, measure["name"])):
+                measure["expression"] = change["measure_expression"]
+                counts["updated"] += 1
+        for row in creations:
+            if (row["model_id"], row["status"]) == (model_id, "created"):
+                home = next((t for t in tables if t["name"] == row["table_name"]), None)
+                fits = home and row["measure_name"] not in [m["name"] for m in measures]
+                counts["created" if fits else "skipped"] += 1
+                if fits:
+                    new = (row["measure_name"], log[row["request_id"]]["measure_expression"])
+                    home.setdefault("measures", []).extend(records("name expression", new))
+        return model_id, counts["updated"], counts["created"], counts["skipped"], file
+
+    readable = [file for file in files if file["status"] == "ok"]
+    expected = [edited(file["model_id"], json.loads(file["model_json"])) for file in readable]
+    saved = rows_of(jobs.save_measures_to_model_files(spark, data_dir))
+    assert [(*row[:4], json.loads(row[4])) for row in saved] == sorted(expected)
