@@ -35,6 +35,9 @@ MIN_COLUMN_BLOCKS = 256
 # A stripe's budget of shingles is this many per row. Smaller sets count as this large.
 SHINGLES_PER_ROW = 512
 
+# For narrow tables that grow with the corpus. It also spares sorting the texts or sets they meet.
+_NEVER_BROADCAST = "shuffle_hash"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -130,7 +133,8 @@ def _blocked(
     """All documents, the distinct sets that may link, and these sets' places in row blocks."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shared = scratch.write(_shared_counts(texts.where("doc_id IS NOT NULL"), similarity))
-    documents = scratch.write(_screened(texts.join(shared, "doc_id", "left"), similarity))
+    counted = texts.join(shared.hint(_NEVER_BROADCAST), "doc_id", "left")
+    documents = scratch.write(_screened(counted, similarity))
     sets = scratch.write(
         documents.where("digest IS NOT NULL")
         .groupBy("digest")
@@ -296,6 +300,7 @@ def _map_tiles(
     tiles = (
         striped.selectExpr("block", "row", "stripe", f"explode(sequence(0L, {last_partner}))")
         .selectExpr("*", "least(stripe, col) AS low", "greatest(stripe, col) AS high")
+        .hint(_NEVER_BROADCAST)
         .join(sets, "row")
         .select("block", "low", "high", "stripe", "row", "node", "shingles")
     )
