@@ -48,7 +48,7 @@ class Similarity:
 
     percent: int = 75
     shingle_words: int = 5
-    stripe_rows: int = 1024
+    stripe_rows: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.stripe_rows) < 1:
