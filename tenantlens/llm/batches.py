@@ -75,10 +75,17 @@ def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray)
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
-def concatenated(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
-    """Join consecutive lists: the first `counts[0]` into one, then the next `counts[1]`."""
+def gathered(lists: pa.ListArray, rows: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
+    """Join the lists at `rows`: the first `counts[0]` of them into one, then the next `counts[1]`.
+
+    They are taken as byte strings, which Arrow copies whole instead of number by number.
+    """
     values, lengths = list_parts(lists)
-    return as_lists(values, np.diff(offsets_of(lengths)[offsets_of(counts)]))
+    buffers = map(pa.py_buffer, (offsets_of(lengths) * values.itemsize, values))
+    taken = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, *buffers]).take(rows)
+    _, offsets, content = taken.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[offsets_of(counts)] // values.itemsize
+    return as_lists(np.frombuffer(content, values.dtype, bounds[-1]), np.diff(bounds))
 
 
 def eight_bytes(data: bytes) -> np.ndarray:

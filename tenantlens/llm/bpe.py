@@ -6,9 +6,10 @@ frequent words is broadcast and joined inside the tasks. All other words, which
 make up little of the text, go through a shuffle join.
 """
 
-import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenantlens.llm.batches import SLICE_BYTES, as_lists, concatenated, offsets_of, slices
+from tenantlens.llm.batches import SLICE_BYTES, as_lists, gathered, offsets_of, slices
 from tenantlens.llm.corpus import ROW_KEY, row_key, spare_name, whole_text
 from tenantlens.llm.vocabulary import ID_LISTS, encode_words, piece_table, special_tokens
 from tenantlens.operators.joins import lookup
@@ -119,10 +120,10 @@ def _split(tokenizer: Tokenizer) -> Column:
     The split is coarse if the text holds a special token, or a character newer than the JVM's
     Unicode tables. The tokenizer then makes the remaining cuts itself.
     """
-    doubtful = "|".join([r"\p{Cn}", *map(re.escape, special_tokens(tokenizer).values())])
     text = whole_text()
+    doubts = [text.rlike(r"\p{Cn}"), *map(text.contains, special_tokens(tokenizer).values())]
     coarse, exact = (F.regexp_extract_all(text, F.lit(cut), 0) for cut in (_COARSE_SPLIT, _SPLIT))
-    return F.when(text.rlike(doubtful), coarse).otherwise(exact)
+    return F.when(reduce(or_, doubts), coarse).otherwise(exact)
 
 
 def _frequent(table: DataFrame, most: int) -> Column:
@@ -186,8 +187,8 @@ def _joined_ids(numbers: Column, rare_ids: Column, frequent_ids: Broadcast) -> C
             rows = np.frombuffer(np.concatenate(planes, axis=1).T.tobytes(), "<i4") - 1
             rare_lists = batch["rare"].flatten().cast(ID_LISTS)
             rows[rows < 0] = len(frequent) + np.arange(len(rare_lists))
-            word_ids = pa.concat_arrays([frequent, rare_lists]).take(rows)
-            joined.append(concatenated(word_ids, np.array([text.shape[1] for text in planes])))
+            counts = np.array([text.shape[1] for text in planes])
+            joined.append(gathered(pa.concat_arrays([frequent, rare_lists]), rows, counts))
         return pa.concat_arrays(joined)
 
     return join(numbers, rare_ids)

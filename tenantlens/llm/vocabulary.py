@@ -7,6 +7,7 @@ ids of its words in a row, and a word that recurs need not be encoded again.
 import json
 import os
 import re
+from codecs import charmap_decode
 from pathlib import Path
 
 import numpy as np
@@ -14,15 +15,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tenantlens.llm.batches import as_lists, concatenated, offsets_of
+from tenantlens.llm.batches import gathered, offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_LISTS = pa.list_(pa.int32())
 MEMO_BYTES = 64 << 20
 
-_WORDS_AT_ONCE = 500
-# The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_WORDS_AT_ONCE = 20_000
+# A byte-level vocabulary writes these bytes as themselves, and the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+_SPELLING = "".join(chr(n if n in _PRINTABLE else 256 + _UNPRINTABLE.index(n)) for n in range(256))
+# A run of Latin, Greek, Cyrillic, kana, Han or Hangul letters, which the split pattern never cuts.
+_UNSPLIT_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-џぁ-ゖァ-ヺ一-龥가-힣]+$"
 
 
 def _byte_class(pattern: bytes) -> np.ndarray:
@@ -31,7 +36,7 @@ def _byte_class(pattern: bytes) -> np.ndarray:
 
 _SPACES = _byte_class(rb"[ \t\n]")
 _LETTERS = _byte_class(rb"[A-Za-z]")
-_STOPS = _byte_class(rb"[!,.]")
+_STOPS = _byte_class(rb"[!-.]")
 # First bytes of characters that are certainly neither white space nor part of a special token.
 _SOLID = _byte_class(rb"[0-9A-Za-z\xC3-\xE0\xE4-\xF4]")
 
@@ -69,8 +74,7 @@ def special_tokens(tokenizer: Tokenizer) -> dict[int, str]:
 
 def piece_table(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of every id, in the order of the ids."""
-    unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    to_byte = {0x100 + number: byte for number, byte in enumerate(unprintable)}
+    to_byte = {ord(character): byte for byte, character in enumerate(_SPELLING)}
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     pieces = {id_: piece.translate(to_byte).encode("latin-1") for piece, id_ in vocabulary.items()}
     pieces |= {id_: content.encode() for id_, content in special_tokens(tokenizer).items()}
@@ -78,13 +82,23 @@ def piece_table(tokenizer: Tokenizer) -> pa.Array:
 
 
 def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """The ids of each word, encoded by itself."""
+    """The ids of each word, encoded by itself.
+
+    Words that need no splitting go straight to the tokenizer's model, which is far faster.
+    """
+    merge = tokenizer.model.tokenize
+
+    def ids_of(word: bytes, is_unsplit: bool) -> list[int]:
+        if is_unsplit:
+            return [token.id for token in merge(charmap_decode(word, "strict", _SPELLING)[0])]
+        return tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
     encoded = [pa.array([], ID_LISTS)]
     for start in range(0, len(words), _WORDS_AT_ONCE):
-        some = words.slice(start, _WORDS_AT_ONCE).to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        encoded.append(as_lists(np.array(encoding.ids, np.int32), lengths))
+        some = words.slice(start, _WORDS_AT_ONCE)
+        unsplit = pc.match_substring_regex(some, _UNSPLIT_WORD).to_numpy(False).tolist()
+        id_lists = list(map(ids_of, some.cast(pa.binary()).to_numpy(False), unsplit))
+        encoded.append(pa.array(id_lists, ID_LISTS))
     return pa.concat_arrays(encoded)
 
 
@@ -104,20 +118,26 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> pa.ListAr
     ids = pa.concat_arrays([known_ids, encode_words(tokenizer, new)])
     if known.nbytes + new.nbytes + ids.nbytes <= MEMO_BYTES:
         memo.update(words=pa.concat_arrays([known, new]), ids=ids)
-    return concatenated(ids.take(rows).take(places.indices), counts)
+    return gathered(ids.take(rows), places.indices, counts)
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where the split pattern surely cuts too, and each text's number of parts.
 
-    That is before the last white space ahead of a word, and between a letter and a stop.
+    That is between a letter and a stop, before the last white space ahead of a word, and after
+    it unless it is a space.
     """
     raw = texts.cast(pa.binary()).to_pylist()
     joined, bounds = b"".join(raw), offsets_of([len(text) for text in raw])
     data = np.frombuffer(joined, np.uint8)
-    at = np.flatnonzero(data[1:-1] <= ord(".")) + 1
+    marks = np.flatnonzero(data[1:-1] <= ord(".")) + 1
+    kinds = data[marks]
+    before_word = _SPACES.take(kinds) & _SOLID.take(data[1:][marks])
+    stops = marks[_STOPS.take(kinds)]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[at] = _SPACES[data[at]] & _SOLID[data[at + 1]] | _STOPS[data[at]] & _LETTERS[data[at - 1]]
+    cuts[marks] = before_word
+    cuts[marks[before_word & (kinds != ord(" "))] + 1] = True
+    cuts[stops] = _LETTERS.take(data[stops - 1])
     # What follows a text's last byte belongs to another text.
     cuts[bounds - 1] = False
     cuts[bounds] = True

@@ -14,7 +14,7 @@ import pytest
 from tenantlens.llm import bpe
 from tenantlens.llm.jobs import bpe_round_trip, token_export
 from tenantlens.llm.token_files import read_token_files, write_token_files
-from tenantlens.llm.vocabulary import encode_texts, load_tokenizer
+from tenantlens.llm.vocabulary import encode_texts, encode_words, load_tokenizer
 from tests.llm.samples import ODD_ROWS, documents
 
 
@@ -33,6 +33,12 @@ def test_encoding_by_remembered_words(tokenizer, plain_ids):
         assert encoded.to_pylist() == [*map(plain_ids, some)]
 
 
+def test_words_of_any_script_are_encoded_as_the_library_does(tokenizer, plain_ids):
+    points = [*range(1, 0x600), *range(0x3000, 0x3100), 0x4E00, 0x9FA5, 0xAC00, 0xD7A3]
+    words = [f" the{chr(point)}{ending}" for point in points for ending in ("", "s")]
+    assert encode_words(tokenizer, pa.array(words)).to_pylist() == [*map(plain_ids, words)]
+
+
 def test_a_tokenizer_that_looks_beyond_words_is_refused(tokenizer, tmp_path):
     definition = json.loads(tokenizer.to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
