@@ -36,21 +36,28 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     one line of the grid, and a row of `table` to one column. Other keys are a single tile.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own, other = F.count_if("_own").cast("double"), F.count_if(~F.col("_own"))
-    tiles = F.least(own * other / PAIRS_PER_SALT, F.lit(SALTS_PER_PARTITION * partitions))
-    lines = F.ceil(F.least(F.sqrt(F.try_divide(tiles * own, other)), tiles))
+    rows, table = rows.dropna(subset=list(keys)), table.dropna(subset=list(keys))
     grids = (
-        rows.select(*keys, F.lit(True).alias("_own"))
-        .union(table.select(*keys, F.lit(False)))
+        rows.select(*keys, F.expr("1D AS _own"))
+        .union(table.select(*keys, F.lit(0.0)))
         .groupBy(*keys)
-        .agg(lines.alias("_lines"), F.ceil(F.try_divide(tiles, lines)).alias("_columns"))
-        .where("_lines * _columns > 1")
+        .agg(F.expr("sum(_own) AS _own"), F.expr("sum(1 - _own) AS _other"))
+        .where(f"_own * _other > {PAIRS_PER_SALT}")
+        .selectExpr(
+            *keys,
+            f"least(_own * _other / {PAIRS_PER_SALT}, {SALTS_PER_PARTITION * partitions}) _tiles",
+            "ceil(least(sqrt(_tiles * _own / _other), _tiles)) AS _lines",
+            "ceil(_tiles / _lines) AS _columns",
+        )
+        .drop("_tiles")
     )
 
     def salted(side: DataFrame, chosen: str, every: str) -> DataFrame:
-        place = F.coalesce(F.pmod(F.xxhash64(*side.columns), chosen), F.lit(0))
-        all_places = F.explode(F.sequence(F.lit(0), F.coalesce(every, F.lit(1)) - 1))
-        placed = lookup(side, grids, keys).withColumn(chosen, place).withColumn(every, all_places)
+        placed = lookup(side, grids, keys).selectExpr(
+            "* EXCEPT (_lines, _columns)",
+            f"nvl(pmod(xxhash64(*), {chosen}), 0) AS {chosen}",
+            f"explode(sequence(0, nvl({every}, 1) - 1)) AS {every}",
+        )
         # With a stated number of partitions, adaptive execution cannot merge the tiles again.
         return placed.repartition(partitions, *keys, "_lines", "_columns")
 
