@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every sort and aggregate clears a page before its first row; by default one of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Checkpoint files go when the frames that read them do.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs with many stages generate more classes than the default cache of 100 holds.
