@@ -70,13 +70,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         striped = _striped(members.withColumn("open", F.lit(True)), similarity)
         first_only = striped.withColumn("open_stripes", F.lit(1))
         forest = scratch.write(_forest(first_only, sets, similarity))
-        edges = forest.select("node", "root")
         rest = scratch.write(_striped(_unsettled(striped, forest), similarity))
         if not rest.isEmpty():
-            edges = edges.union(_forest(rest, sets, similarity).select("node", "root"))
+            forest = forest.union(scratch.write(_forest(rest, sets, similarity)))
 
-        copies = lookup(documents.where("digest IS NOT NULL"), sets, ["digest"], "inner")
-        components = connected_components(edges.union(copies.select("doc_id", "node")), scratch)
+        edges = forest.select("node", "root").union(_copies(documents, sets))
+        components = connected_components(edges, scratch)
         return staged(
             documents.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
                 "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -100,9 +99,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         documents, sets, members = _blocked(docs, similarity, scratch)
         striped = _striped(members.withColumn("open", F.lit(True)), similarity)
         links = _map_tiles(striped, sets, pairs, "doc_id long, node long, jaccard double")
-        copies = lookup(documents.where("digest IS NOT NULL"), sets, ["digest"], "inner")
         return staged(
-            links.union(copies.select("doc_id", "node", F.lit(1.0)))
+            links.union(_copies(documents, sets).withColumn("jaccard", F.lit(1.0)))
             .where("doc_id != node")
             .selectExpr(
                 "least(doc_id, node) AS doc_id", "greatest(doc_id, node) AS other_id", "jaccard"
@@ -144,6 +142,12 @@ def _blocked(
     return documents.drop("shingles"), sets, scratch.write(_row_blocks(sets, similarity.percent))
 
 
+def _copies(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each document that may link, with the `node` that stands for its set."""
+    hopeful = documents.where("digest IS NOT NULL")
+    return lookup(hopeful, sets, ["digest"], "inner").select("doc_id", "node")
+
+
 def _lowest_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     """A set without its highest hashes, as many as four fifths of the overlap that it needs.
 
