@@ -7,7 +7,8 @@ column with the name of one of its results is replaced.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM, white space is by default only the space and the characters 0x09 to 0x0D.
+WORD = r"\S+"
 ROW_KEY = ["id", "version"]
 
 

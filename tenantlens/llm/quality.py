@@ -5,21 +5,24 @@ for their language in two histograms, of character classes and of the language's
 words, by Jensen-Shannon distance. Everything is built-in expressions, and judging needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import constant, let
+from tenantlens.functions.expressions import constant, flat_map, let
 from tenantlens.llm.corpus import WORD, whole_text, with_fields, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 
-# Spaces and lower-case or caseless letters: the two classes that make up most of any prose.
-_BULK = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Spaces and lower-case or caseless letters: the two classes that make up most of any prose. A
+# class that lists its characters is matched many times faster, so the ASCII ones are taken first.
+_BULK = (f"[ {ascii_lowercase}]+", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+")
 # Capitals with digits, other white space, calm and emphatic punctuation. What is left is a symbol.
 # Digits have no bin of their own: most texts have none, so a few numbers would look foreign.
 _RARE_CLASSES = (
@@ -222,7 +225,7 @@ def _class_shares(text: Column) -> Column:
 
         return let(F.struct(F.length(text).alias("all"), spaces.alias("spaces")), of_counts)
 
-    return let(F.regexp_replace(text, _BULK, ""), shares)
+    return let(reduce(lambda rest, bulk: F.regexp_replace(rest, bulk, ""), _BULK, text), shares)
 
 
 def _word_shares(text_words: Column, common: Column) -> Column:
@@ -251,22 +254,39 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(text_words: Column) -> Column:
-    """Sorting the windows by a 64-bit hash puts equal ones side by side, in n log n steps."""
-    last = F.size(text_words) - 3
+    """Sorting puts equal windows side by side, in n log n steps.
 
-    def window(start: Column) -> Column:
-        content = F.xxhash64(text_words[start], text_words[start + 1], text_words[start + 2])
-        return F.struct(content.alias("content"), start.alias("start"))
+    Plain numbers sort fastest, so each window is first a hash with its start in the low bits.
+    Only those that share their hash are then sorted and compared by their words.
+    """
+    last, start_bits = F.size(text_words) - 3, 31
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), last), lambda n: ordered[n].content == ordered[n - 1].content
-        )
-        places = F.transform(
-            twins,
-            lambda n: F.array(*(ordered[at].start + k for at in (n - 1, n) for k in range(3))),
+    def content(start: Column) -> list[Column]:
+        return [text_words[start], text_words[start + 1], text_words[start + 2]]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*content(start)), start_bits).bitwiseOR(start)
+
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND((1 << start_bits) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *content(start)).alias("words"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), last), as_number)
+    suspects = _with_twin(numbers, lambda number: F.shiftright(number, start_bits))
+    repeats = _with_twin(F.transform(suspects, as_words), lambda window: window.words)
+    covered = flat_map(repeats.start, lambda start: F.array(start, start + 1, start + 2))
+    return F.when(last > 0, F.size(F.array_distinct(covered))).otherwise(0).cast("long")
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key` with another. Entries must sort by it first."""
+
+    def pick(ordered: Column) -> Column:
+        seconds = F.filter(
+            F.sequence(F.lit(0), F.size(ordered)),
+            lambda n: key(F.get(ordered, n)) == key(F.get(ordered, n - 1)),
         )
-        return F.size(F.array_distinct(F.flatten(places)))
+        both = F.array_union(seconds, F.transform(seconds, lambda n: n - 1))
+        return F.transform(both, lambda n: ordered[n])
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last), window))
-    return F.when(last > 0, let(windows, covered)).otherwise(0).cast("long")
+    return let(F.sort_array(entries), pick)
