@@ -5,17 +5,15 @@ The folder holds the Parquet tables `documents` (doc_id, text, lang, source, n_c
 operators return them in full.
 """
 
-import zlib
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.llm import bpe, embeddings, jaccard, language, mixing, pii, quality, sharding
 from tenantlens.llm.corpus import read_table
 from tenantlens.llm.repeats import remove_repeats
-from tenantlens.llm.token_files import read_token_files, write_token_files
+from tenantlens.llm.token_files import audit_token_files, write_token_files
 from tenantlens.llm.vocabulary import load_tokenizer
 from tenantlens.session import scratch_folder
 
@@ -86,21 +84,10 @@ def token_export(
     end_id: int = 0,
 ) -> DataFrame:
     """Write the documents as compressed token files, and describe each as it is read back."""
-
-    @F.arrow_udf("long")
-    def checksum(id_lists: pa.Array) -> pa.Array:
-        arrays = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array(map(zlib.crc32, arrays), pa.int64())
-
     folder = output_dir or scratch_folder(spark)
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, load_tokenizer(tokenizer_file), end_id)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
-    )
+    return audit_token_files(spark, folder)
 
 
 def near_duplicate_texts(

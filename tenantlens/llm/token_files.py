@@ -17,7 +17,8 @@ names count. A lost executor can therefore leave a stray file but never a damage
 import hashlib
 import json
 import posixpath
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -52,7 +53,7 @@ def write_token_files(
 ) -> None:
     """Encode each `text`, append `end_id`, and write the ids to the new `folder` by `doc_id`.
 
-    The dictionary is trained on at most `sample_documents` short documents, chosen by hash; with
+    The dictionary is trained on the short ones of `sample_documents` texts, chosen by hash; with
     too few to train on, it is empty. A null or empty text is the end id alone, and long texts are
     written whole. Every row is written: a null `doc_id` sorts first, and rows that share one are
     ordered by text. An empty table gives a valid, empty folder. Other columns are ignored.
@@ -126,6 +127,34 @@ def read_token_files(
     `start` is the number of ids of all documents before it. Only the frames asked for are read.
     A dictionary that the files were not written with, or a damaged frame, raises an error.
     """
+
+    def as_ids(arrays: list[np.ndarray]) -> dict:
+        return {"ids": as_lists(np.concatenate(arrays).astype(np.int32), [*map(len, arrays)])}
+
+    return _read_frames(spark, folder, doc_ids, as_ids, "ids array<int>")
+
+
+def audit_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every frame, but report only (doc_id, start, n_tokens, ids_crc32).
+
+    The checksum is that of the ids as little-endian 32-bit numbers, whatever type they are stored
+    in. The ids never leave the task that read them.
+    """
+
+    def as_checksums(arrays: list[np.ndarray]) -> dict:
+        checksums = [zlib.crc32(ids.astype("<u4")) for ids in arrays]
+        return {"n_tokens": [*map(len, arrays)], "ids_crc32": checksums}
+
+    return _read_frames(spark, folder, None, as_checksums, "n_tokens long, ids_crc32 long")
+
+
+def _read_frames(
+    spark: SparkSession,
+    folder: str,
+    doc_ids: Sequence[int] | None,
+    as_columns: Callable[[list[np.ndarray]], dict],
+    schema: str,
+) -> DataFrame:
     location = Folder(spark, folder).full_path()
     manifest = json.loads(_read_file(location, "manifest.json"))
     dictionary = _read_file(location, "dictionary")
@@ -148,7 +177,7 @@ def read_token_files(
             {
                 "doc_id": pa.array([entry["doc_id"] for entry in entries], pa.int64()),
                 "start": [manifest["parts"][name] + entry["ids_before"] for entry in entries],
-                "ids": as_lists(np.concatenate(arrays).astype(np.int32), [*map(len, arrays)]),
+                **as_columns(arrays),
             }
         )
 
@@ -162,15 +191,15 @@ def read_token_files(
 
     index = _index(spark, location)
     wanted = index if doc_ids is None else index.where(F.col("doc_id").isin(list(doc_ids)))
-    return wanted.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return wanted.mapInArrow(read, f"doc_id long, start long, {schema}")
 
 
 def _sample(texts: DataFrame, count: int) -> pa.Array:
-    """At most `count` short texts. Only their hashes compete, so no other text leaves its task."""
-    short = texts.where(F.octet_length("text").between(1, SHORT_DOCUMENT_BYTES))
-    draw = F.xxhash64("doc_id", "text")
-    highest = short.select(draw.alias("draw")).orderBy("draw").limit(count).agg(F.max("draw"))
-    drawn = short.where(draw <= highest.first()[0]).orderBy(draw).limit(count)
+    """The short texts among the `count` documents whose ids hash lowest."""
+    draw = F.xxhash64("doc_id")
+    highest = texts.select(draw.alias("draw")).orderBy("draw").limit(count).agg(F.max("draw"))
+    is_short = F.octet_length("text").between(1, SHORT_DOCUMENT_BYTES)
+    drawn = texts.where((draw <= highest.first()[0]) & is_short).orderBy(draw, "text").limit(count)
     return pa.array([row.text for row in drawn.collect()], pa.string())
 
 
