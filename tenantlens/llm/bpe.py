@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenantlens.llm.batches import SLICE_BYTES, as_lists, gathered, offsets_of, slices
+from tenantlens.llm.batches import (
+    BATCH_BYTES,
+    as_lists,
+    gathered,
+    limit_batches,
+    offsets_of,
+    slices,
+)
 from tenantlens.llm.corpus import ROW_KEY, row_key, spare_name, whole_text
 from tenantlens.llm.vocabulary import ID_LISTS, encode_words, piece_table, special_tokens
 from tenantlens.operators.joins import lookup
@@ -43,6 +50,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 500_000)
     own text. An empty table stays empty. An input column `ids` is replaced.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     text_words = _split(tokenizer)
     with Scratch(spark) as scratch:
         table = scratch.write(word_table(docs, tokenizer))
@@ -148,7 +156,7 @@ def _rare_words(split: DataFrame, frequent: Broadcast) -> DataFrame:
     """Each use of a word that is not frequent, with its place `pos` among its text's rare words."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 * SLICE_BYTES):
+        for batch in slices(batches, 2 * BATCH_BYTES):
             rows, bounds = _numbered(batch, frequent.value)
             places = np.flatnonzero(rows == 0)
             counts = np.diff(np.searchsorted(places, bounds))
@@ -165,7 +173,7 @@ def _word_numbers(text_words: Column, frequent: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def pack(word_lists: pa.Array) -> pa.Array:
         compressor, packed = zstandard.ZstdCompressor(level=1), []
-        for batch in slices([pa.record_batch({"words": word_lists})], 4 * SLICE_BYTES):
+        for batch in slices([pa.record_batch({"words": word_lists})], 2 * BATCH_BYTES):
             rows, bounds = _numbered(batch, frequent.value)
             planes = rows.astype("<i4").view(np.uint8).reshape(-1, 4).T
             packed += [compressor.compress(planes[:, a:b].tobytes()) for a, b in pairwise(bounds)]
