@@ -106,18 +106,22 @@ def _compact_folders(table: OrdinaryTable, target_bytes: int) -> None:
 
 
 def _compact_commits(table: Table, target_bytes: int) -> None:
-    """Replace the commits from the first with a small file onward by one, without a shuffle."""
+    """Replace the commits from the first with a small file onward by one. Hidden rows go."""
     files = table.files()
     small, needed = _mergeable(files, target_bytes)
     if not small:
         return
     first = posixpath.dirname(min(small))
-    rows = _read(table, small).coalesce(needed)
-    if large := [name for name in sorted(files.keys() - small) if name > first]:
-        kept = _read(table, large).coalesce(len(large))
-        rows = kept.unionByName(rows, allowMissingColumns=True)
-    since = next(commit.since for commit in table.commits() if table.path(commit).endswith(first))
-    table.replace(rows, since)
+    commits = [one for one in table.commits() if posixpath.basename(table.path(one)) >= first]
+    large = [name for name in sorted(files.keys() - small) if name > first]
+    if table.patches(commits[1:]):
+        rows = table.read_commits(commits).coalesce(len(large) + needed)
+    else:
+        rows = _read(table, small).coalesce(needed)
+        if large:
+            kept = _read(table, large).coalesce(len(large))
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+    table.replace(rows, commits[0].since)
 
 
 def _compact_partitions(table: PartitionedTable, target_bytes: int) -> None:
@@ -152,5 +156,7 @@ def _read(table: AnyTable, files: list[str], merge_schemas: bool = True) -> Data
 
 
 def _stored_rows(table: AnyTable) -> int:
+    if isinstance(table, Table) and table.patches(table.commits()):
+        return table.read().count()
     files = list(table.files())
     return _read(table, files, merge_schemas=False).count() if files else 0

@@ -41,7 +41,7 @@ def export_inventory(
 
     Every text is parsed once, into a table from which each listing reads its own columns. Each
     listing is replaced as a whole, so a stopped export is completed by running it again. If `only`
-    holds some report ids, the stored rows of other reports are kept.
+    holds some report ids, just their rows are written, and those of other reports stay.
     """
     listings = inventory_listings(items)
     with Scratch(store.spark) as scratch:

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantlens.operators.joins import lookup
 from tenantlens.operators.latest import apply_latest
 from tenantlens.session import run_concurrently, scratch_folder
 from tenantlens.sinks.folders import Folder
@@ -50,14 +49,13 @@ class Store:
     def publish(self, name: str, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Replace a table and return `rows` as stored, so later steps need not recompute them.
 
-        With `only`, a frame of keys, the stored rows of all other keys are kept.
+        With `only`, a frame of keys, the stored rows of all other keys stay where they are.
         """
         table = self.table(name)
         if only is None or not table.exists():
             table.overwrite(rows)
             return table.read()
-        table.overwrite(rows.unionByName(lookup(table.read(), only, only.columns, "left_anti")))
-        return lookup(table.read(), only, only.columns, "left_semi").select(*rows.columns)
+        return table.replace_keys(rows, only)
 
     def publish_all(
         self, tables: Mapping[str, DataFrame], only: DataFrame | None = None

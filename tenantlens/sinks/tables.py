@@ -5,6 +5,8 @@ its success marker there. The folder's name tells which earlier commits it repla
 an append, all for an overwrite, the last few for a compaction. Nothing is ever deleted, so
 readers keep a consistent view and a job may read the table it is replacing. A table takes
 one writer at a time.
+
+A *patch* is a commit that also holds some keys, and hides their rows in the commits before it.
 """
 
 import logging
@@ -18,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenantlens.functions.expressions import constant
+from tenantlens.operators.joins import lookup
 from tenantlens.operators.rowsets import union_all
 from tenantlens.sinks.folders import Folder
 
+_PATCH_KEYS = "_patch/keys"
+
 _log = logging.getLogger(__name__)
 
 
@@ -36,6 +41,8 @@ class Table:
 
     PREFIX = "commit"
     MAX_COMMITS = 12
+    # Each patch costs a reader one join.
+    MAX_PATCHES = 3
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
         self.spark = spark
@@ -52,6 +59,10 @@ class Table:
                 live.insert(0, commit)
         return live
 
+    def patches(self, commits: Sequence[Commit]) -> list[Commit]:
+        """Those of the commits that hide rows of earlier ones."""
+        return [one for one in commits if self._files.contains(f"{self._name(one)}/{_PATCH_KEYS}")]
+
     def last_number(self) -> int:
         """The number of the latest write, complete or not. All later commits are above it."""
         return max((commit.number for commit in self._attempts()), default=0)
@@ -91,7 +102,11 @@ class Table:
         return self.spark.read.schema(self.schema).parquet()
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows stored in some of the table's commits."""
+        """The rows stored in some of the table's commits, less those that their patches hide."""
+        if patches := self.patches(commits[1:]):
+            cut, keys = commits.index(patches[-1]), self._keys(patches[-1:])
+            earlier = lookup(self.read_commits(commits[:cut]), keys, keys.columns, "left_anti")
+            return self.read_commits(commits[cut:]).unionByName(earlier)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*map(self.path, commits))
 
@@ -115,19 +130,29 @@ class Table:
 
     def replace(self, rows: DataFrame, since: int | None) -> None:
         """Write `rows` in place of the commits numbered `since` and up, or of none."""
-        path = self._next_path(since)
-        self._writer(rows).parquet(path)
-        self.schema = rows.schema
-        _log.info("Wrote %s.", path)
+        patches = self.patches(self.commits(after=since - 1)) if since else []
+        self._write(rows, since, self._keys(patches) if patches else None)
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Write `rows` in place of the stored rows of some `keys`, and return them as stored.
 
-    def consolidate(self) -> None:
-        """Keep the number of commits bounded by merging the recent ones into one.
+        The cost follows the size of the change, not that of the table.
+        """
+        patches = self.patches(self.commits())
+        if patches and (names := self._keys(patches).columns) != keys.columns:
+            raise ValueError(f"The rows of {self.folder} are replaced by {names}.")
+        path = self._write(rows, None, keys)
+        self.consolidate(1 + self.MAX_PATCHES)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def consolidate(self, most: int | None = None) -> None:
+        """Keep to `most` commits, by default `MAX_COMMITS`, by merging the recent ones into one.
 
         Older commits that outweigh everything after them stay, so a row is rewritten only
         a logarithmic number of times.
         """
         commits = self.commits()
-        if len(commits) <= self.MAX_COMMITS:
+        if len(commits) <= (most or self.MAX_COMMITS):
             return
         sizes = [self.size(commit) for commit in commits]
         kept = 0
@@ -135,6 +160,20 @@ class Table:
             kept += 1
         self.replace(self.read_commits(commits[kept:]), since=commits[kept].since)
 
+    def _keys(self, patches: Sequence[Commit]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path(one)}/{_PATCH_KEYS}" for one in patches))
+
+    def _write(self, rows: DataFrame, since: int | None, keys: DataFrame | None) -> str:
+        path, writer = self._next_path(since), self._writer(rows)
+        if keys is not None:
+            # The keys go first, so that the rows' success marker vouches for both.
+            keys.distinct().write.parquet(f"{path}/{_PATCH_KEYS}")
+            writer = writer.mode("append")
+        writer.parquet(path)
+        self.schema = rows.schema
+        _log.info("Wrote %s.", path)
+        return path
+
     def _live_folders(self) -> list[str]:
         return [self._name(commit) for commit in self.commits()]
 

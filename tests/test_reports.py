@@ -210,7 +210,9 @@ def test_exporting_one_report_leaves_the_others_stored(spark, tenant_of, store,
     )
     assert_rows(one, whole.where("report_id = 'b'"))
     assert len(store.all_tables()) == 13
-    assert_rows(store.table("visuals").read().select("report_id"), [("a",), ("b",)] * 2)
+    visuals = store.table("visuals")
+    assert_rows(visuals.read().select("report_id"), [("a",), ("b",)] * 2)
+    assert_rows(visuals.read_commits(visuals.commits()[1:]).select("report_id"), [("b",)] * 2)
     with pytest.raises(ValueError, match="No Report item"):
         jobs.export_report_objects(spark, data_dir, report="twin", output_dir=output_dir)
 

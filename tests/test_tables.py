@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tenantlens.lakehouse.compaction import compact_lakehouse
 from tenantlens.session import build_session, scratch_folder, shared_folder
 from tenantlens.sinks.jobs import read_table, superseded_folders
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
@@ -62,6 +63,39 @@ def test_upserts_merge_and_commits_stay_bounded(spark, store, monkeypatch):
     assert store.superseded_folders() == table.superseded_folders() != []
 
 
+def test_replacing_some_keys_leaves_the_other_files_alone(spark, store):
+    table = store.table("values")
+    store.publish("values", spark.range(20_000).selectExpr("id", "0 AS v"))
+    first, expected = table.commits()[0], dict.fromkeys(range(20_000), 0)
+    for value, key in enumerate((7, 20, 8, 30, 7, 40), start=1):
+        rows = spark.range(key, key + 1).selectExpr("id", f"{value} AS v")
+        assert_rows(store.publish("values", rows, spark.range(key, key + 2)), [(key, value)])
+        expected[key] = value
+        expected.pop(key + 1, None)
+        assert table.commits()[0] == first and len(table.commits()) <= 1 + Table.MAX_PATCHES
+    assert_rows(table.read(), list(expected.items()))
+    with pytest.raises(ValueError, match="replaced by"):
+        store.publish("values", rows, rows.select("v"))
+
+
+def test_a_failed_patch_hides_nothing(spark, store):
+    store.publish("numbers", spark.range(2))
+    failing = spark.range(2).where("assert_true(id < 1) IS NULL")
+    with pytest.raises(SparkRuntimeException):
+        store.publish("numbers", failing, spark.range(2))
+    assert_rows(store.table("numbers").read(), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("target_bytes, files_after", [(20_000, 2), (1 << 27, 1)])
+def test_compaction_brings_no_replaced_row_back(spark, store, target_bytes, files_after):
+    store.publish("values", spark.range(20_000, numPartitions=1).selectExpr("id", "0 AS v"))
+    store.publish("values", spark.range(2).selectExpr("id", "1 AS v"), spark.range(3))
+    store.publish("values", spark.range(1).selectExpr("id", "2 AS v"), spark.range(1))
+    (line,) = compact_lakehouse(spark, store.all_tables(), target_bytes).collect()
+    assert (line.rows_before, line.rows_after, line.files_after) == (19_999, 19_999, files_after)
+    assert_rows(store.table("values").read().where("id < 4"), [(0, 2), (1, 1), (3, 0)])
+
+
 def test_unseen_gives_each_new_key_once(spark, store):
     table = Table(spark, store.path("once"), "id bigint, v int")
     keys = spark.range(6).selectExpr("id % 3 AS id")
