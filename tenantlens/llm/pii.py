@@ -22,6 +22,26 @@ SUPPORT_BONUS = 0.35
 DOUBT_PENALTY = 0.3
 # Words that announce a number which belongs to a thing, not to a person.
 DOUBTING_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
+# The countries whose international bank account numbers have each length.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 _LETTERS = regex.compile(r"\p{L}+")
 _SPAN = pa.struct(
@@ -93,6 +113,15 @@ def _is_issuable_ssn(number: str) -> bool:
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon teléfono telephone téléphone"
 _NETWORK_WORDS = "address client host ip ipv server"
+# What follows an account's check digits. Its country says where it ends, so that a bank code or an
+# amount after it is not taken for a part of it. Accounts of other countries run as far as they can.
+_ACCOUNT_BODIES = [
+    *(
+        f"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    ),
+    "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
 
 # The look-behinds make each search linear: no match is tried again from inside a failed run.
 RECOGNIZERS = (
@@ -131,7 +160,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="iban",
-        pattern=r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        pattern=rf"[A-Z](?<!\w.)[A-Z][0-9][0-9](?:{'|'.join(_ACCOUNT_BODIES)})\b",
         clues=digits,
         confirm=passes_mod_97,
         score=0.9,
@@ -146,6 +175,16 @@ RECOGNIZERS = (
         supporting_words=_CARD_WORDS,
         secondary=True,
     ),
+    # A card that runs on into other digits, such as its expiry date or security code.
+    Recognizer(
+        kind="embedded_card",
+        pattern=r"[2-6](?<![0-9]{2})[0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        clues=digits,
+        confirm=passes_luhn,
+        score=0.4,
+        supporting_words=_CARD_WORDS,
+        secondary=True,
+    ),
     Recognizer(
         kind="ssn",
         pattern=r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",

@@ -80,6 +80,22 @@ def test_validators_and_context_decide_what_is_masked(spark):
     assert {row.text: row.redacted_text for row in findings(spark, expected)} == expected
 
 
+def test_what_follows_a_number_does_not_hide_it(spark):
+    expected = {
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "<IBAN> BIC GKCCBEBB",
+        "BE68539007547034 250 EUR": "<IBAN> 250 EUR",
+        "BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332": "<IBAN> <IBAN>",
+        "SO21 1000 0010 0100 0100 141 today": "<IBAN> today",
+        "card 4111 1111 1111 1111 12/29": "card <EMBEDDED_CARD> 12/29",
+        "visa 4111111111111111 737": "visa <EMBEDDED_CARD> 737",
+        "card 4111111111111111 5555555555554444": "card <EMBEDDED_CARD> <EMBEDDED_CARD>",
+        "card 4111 1111 1111 1111": "card <CARD>",
+        "card 4111 1111 1111 1112 12/29": "card 4111 1111 1111 1112 12/29",
+        "rows 4111 1111 1111 1111 1200": "rows 4111 1111 1111 1111 1200",
+    }
+    assert {row.text: row.redacted_text for row in findings(spark, expected)} == expected
+
+
 def test_context_moves_the_score(spark):
     texts = ["version 10.2.3.4", "see 10.2.3.4", "server 10.2.3.4"]
     assert [row.pii_spans[0].score for row in findings(spark, texts)] == [0.5, 0.8, 1.0]
