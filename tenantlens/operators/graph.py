@@ -21,27 +21,27 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     `hops` is the fewest edges needed and `routes` the number of paths that short, with parallel
     edges counted apart. A node is paired with itself if it lies on a cycle. Each step doubles the
-    distance covered. Reading `routes` beyond a bigint is an error.
+    distance covered and writes only its new pairs. Reading `routes` beyond a bigint is an error.
     """
-    paths = staged(edges.groupBy(*_PAIR).agg(F.lit(1).alias("hops"), F.count("*").alias("routes")))
-    layers, covered = [paths], 1
+    direct = edges.groupBy(*_PAIR).agg(F.lit(1).alias("hops"), F.count("*").alias("routes"))
+    layers, covered = [staged(direct)], 1
     # A longer shortest path passes exactly one node at distance `covered`, so cutting it there
     # counts it exactly once. A graph without paths of that length is finished.
-    while not (heads := paths.where(f"hops = {covered}")).isEmpty():
+    while not (heads := layers[-1].where(f"hops = {covered}")).isEmpty():
+        paths = _of_graphs(union_all(layers), heads)
         onward = paths.selectExpr("graph", "source AS target", "(target, hops, routes) AS rest")
         longer = fan_out(heads, onward, ["graph", "target"]).selectExpr(
             *_PAIR[:2], "rest.target", "hops + rest.hops", "try_multiply(routes, rest.routes)"
         )
-        paths = staged(
-            _of_graphs(paths, heads)
-            .union(longer)
+        shortest = (
+            paths.union(longer)
             .repartition(*_PAIR)
             .groupBy(*_PAIR, "hops")
             .agg(F.expr("IF(count(routes) = count(*), try_sum(routes), NULL) AS routes"))
             .groupBy(*_PAIR)
             .agg(F.min("hops").alias("hops"), F.min_by("routes", "hops").alias("routes"))
         )
-        layers.append(paths.where(f"hops > {covered}"))
+        layers.append(staged(shortest.where(f"hops > {covered}")))
         covered *= 2
     too_many = "raise_error('Graph ' || graph || ' has more routes than a bigint can count.')"
     return union_all(layers).selectExpr(*_PAIR, "hops", f"coalesce(routes, {too_many}) AS routes")

@@ -54,7 +54,9 @@ def test_shortest_paths_match_breadth_first_search(spark, edges, monkeypatch, pa
         for graph, source in {edge[:2] for edge in edges}
         for target, figures in breadth_first(edges, graph, [source]).items()
     ]
-    assert_rows(shortest_paths(spark.createDataFrame(edges, EDGES)), expected)
+    paths = shortest_paths(spark.createDataFrame(edges, EDGES))
+    assert_rows(paths, expected)
+    assert spark.read.parquet(*paths.inputFiles()).count() == len(expected)
 
 
 def test_a_route_count_beyond_bigint_is_an_error_only_if_it_is_read(spark):
