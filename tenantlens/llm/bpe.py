@@ -163,7 +163,7 @@ def _rare_words(split: DataFrame, frequent: Broadcast) -> DataFrame:
             rare = as_lists(batch["words"].flatten().take(places), counts)
             yield batch.select(ROW_KEY).append_column("words", rare)
 
-    picked = split.mapInArrow(pick, "id long, version int, words array<string>")
+    picked = split.mapInArrow(pick, "id long, version long, words array<string>")
     return picked.select(*ROW_KEY, F.posexplode("words").alias("pos", "word"))
 
 

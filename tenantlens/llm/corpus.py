@@ -28,10 +28,10 @@ def words() -> Column:
 
 
 def row_key() -> list[Column]:
-    """The columns `ROW_KEY`: never null, and different for different texts that share a doc_id."""
+    """The columns `ROW_KEY`: never null. A 64-bit hash tells apart texts that share a doc_id."""
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
-        F.hash("text").alias("version"),
+        F.xxhash64("text").alias("version"),
     ]
 
 

@@ -42,7 +42,7 @@ ARRAY_BYTES = 1 << 20
 
 _WINDOWS_AT_ONCE = 1 << 15
 _PASSAGE_KEY = [*ROW_KEY, "offset"]
-_PASSAGE = "id long, version int, offset long"
+_PASSAGE = "id long, version long, offset long"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _OUTCOME = pa.struct({"removed_spans": _SPANS, "kept_bytes": pa.binary()})
 
