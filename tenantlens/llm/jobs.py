@@ -1,8 +1,8 @@
 """Jobs that apply one operator to a whole corpus folder and report on every row.
 
 The folder holds the Parquet tables `documents` (doc_id, text, lang, source, n_chars), `labels`
-(doc_id, quality) and `embeddings` (vec_id, embedding). Texts and ids are reported by checksum; the
-operators return them in full.
+(doc_id, quality), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text).
+Texts and ids are reported by checksum; the operators return them in full.
 """
 
 from collections.abc import Mapping
@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.llm import bpe, embeddings, jaccard, language, mixing, pii, quality, sharding
+from tenantlens.llm.collocations import mine_collocations
+from tenantlens.llm.conversations import repair_conversations, repair_report
 from tenantlens.llm.corpus import read_table
+from tenantlens.llm.quality_classifier import fit_quality_model, score_quality
+from tenantlens.llm.random_indexing import fit_word_vectors
 from tenantlens.llm.repeats import remove_repeats
 from tenantlens.llm.token_files import audit_token_files, write_token_files
 from tenantlens.llm.vocabulary import load_tokenizer
@@ -157,3 +161,29 @@ def document_shards(
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's faults, and give the cheapest edits that make it well formed."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, min_count: int = 10, top: int = 2000
+) -> DataFrame:
+    """Rank each language's phrases of two or three words by how firmly their words hold together."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), min_count, top)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, *, max_examples: int = 20_000) -> DataFrame:
+    """Predict each document's quality rating. A third, chosen by id, is `held_out` from training.
+
+    Word vectors come from all texts. The ratings are learned from at most `max_examples` labels.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_quality(
+        docs, fit_quality_model(docs, labels, fit_word_vectors(docs), max_examples)
+    )
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
