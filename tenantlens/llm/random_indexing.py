@@ -25,6 +25,8 @@ from tenantlens.llm.batches import eight_bytes, limit_batches, run_starts, scram
 from tenantlens.llm.corpus import whole_text
 
 _SIGNS = (1, -1, 1, -1)
+# The working arrays of this much text stay in the processor's cache.
+_CACHED_BYTES = 256 << 10
 
 # A token is a run of bytes of one class. A byte that no UTF-8 text holds separates documents.
 _BORDER_BYTE = b"\xff"
@@ -51,21 +53,22 @@ class WordVectors(NamedTuple):
         """One row per text, all zeros if it has no token.
 
         The row has the mean vector of its tokens, the mean over its distinct buckets, which shows
-        a little junk in a long text, and the logarithms of how many went into each.
+        a little junk in a long text, and the logarithms of how many went into each. Means know
+        nothing of order, so it ends with the share of tokens that echo one of the two before them.
         """
-        dimensions = self.table.shape[1]
-        pools = np.zeros((len(texts), 2, dimensions + 1), np.float32)
-        done = 0
-        for batch in slices([pa.record_batch({"text": texts})]):
-            buckets = token_buckets(batch["text"], len(self.table))
-            for own in np.split(buckets, np.flatnonzero(buckets < 0))[1:]:
-                distinct, counts = np.unique(own[1:], return_counts=True)
-                weights = np.array([counts, np.ones_like(counts)], np.float32)
-                sizes = weights.sum(axis=1, keepdims=True)
-                pools[done, :, :-1] = weights @ self.table[distinct] / np.maximum(sizes, 1)
-                pools[done, :, -1:] = np.log1p(sizes)
-                done += 1
-        return pools.reshape(len(texts), 2 * (dimensions + 1))
+        rows = []
+        for batch in slices([pa.record_batch({"text": texts})], _CACHED_BYTES):
+            tokens = token_buckets(batch["text"], len(self.table))
+            rows += [self._pool(own[1:]) for own in np.split(tokens, np.flatnonzero(tokens < 0))[1:]]
+        return np.array(rows, np.float32).reshape(len(texts), 2 * self.table.shape[1] + 3)
+
+    def _pool(self, tokens: np.ndarray) -> np.ndarray:
+        distinct, counts = np.unique(tokens, return_counts=True)
+        weights = np.array([counts, np.ones_like(counts)], np.float32)
+        sizes = weights.sum(axis=1)
+        means = weights @ self.table[distinct] / np.maximum(sizes, 1)[:, None]
+        echoes = np.count_nonzero((tokens[2:] == tokens[1:-1]) | (tokens[2:] == tokens[:-2]))
+        return np.concatenate([*means, np.log1p(sizes), [echoes / max(len(tokens), 1)]])
 
 
 def fit_word_vectors(docs: DataFrame, buckets: int = 1 << 15, dimensions: int = 64) -> WordVectors:
@@ -82,12 +85,13 @@ def fit_word_vectors(docs: DataFrame, buckets: int = 1 << 15, dimensions: int =
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((buckets, dimensions), np.int64)
         places = index_places(buckets, dimensions)
-        for batch in slices(batches):
+        after, before = (places + 1) % dimensions, (places - 1) % dimensions
+        for batch in slices(batches, _CACHED_BYTES):
             tokens = token_buckets(batch["text"], buckets)
             adjacent = (tokens[:-1] >= 0) & (tokens[1:] >= 0)
             left, right = tokens[:-1][adjacent], tokens[1:][adjacent]
-            for own, neighbours, shift in ((left, right, 1), (right, left, -1)):
-                for sign, place in zip(_SIGNS, (places + shift) % dimensions, strict=True):
+            for own, neighbours, shifted in ((left, right, after), (right, left, before)):
+                for sign, place in zip(_SIGNS, shifted, strict=True):
                     np.add.at(sums.reshape(-1), own * dimensions + place[neighbours], sign)
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([used, *sums[used].T], ["bucket", *names])
