@@ -1,76 +1,58 @@
 """Merging the small files of lakehouse tables.
 
 A file is small if it has less than half the target size. Small files are merged within their
-partition, and only if that leaves fewer of them, so a second run adds none.
+folder, and only if that leaves fewer of them, so a second run adds none.
+
+Spark lists a table's files and packs the small ones into bins. Their footers tell whether it can
+write their types back. One job then rewrites the bins of all partitions, and the new files are
+swapped in only if they hold as many rows as the old footers state.
 """
 
 import logging
 import math
 import posixpath
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DateType, TimestampNTZType, TimestampType, VariantType
 
+from tenantlens.errors import SPARK_ERRORS, reason_of
+from tenantlens.functions.expressions import quoted
+from tenantlens.lakehouse.storage import AnyTable
 from tenantlens.operators.rowsets import literal_rows
+from tenantlens.scratch import Scratch
 from tenantlens.session import run_concurrently
-from tenantlens.sinks.folders import escape_glob
-from tenantlens.sinks.ordinary import OrdinaryTable, catalog_tables
-from tenantlens.sinks.store import Store
+from tenantlens.sinks.folders import Folder, escape_glob
+from tenantlens.sinks.footers import Layout, footer_of, require_same_types, writer_like
+from tenantlens.sinks.inventory import inventory
+from tenantlens.sinks.ordinary import OrdinaryTable
+from tenantlens.sinks.swaps import DESTINATION, Swap
 from tenantlens.sinks.tables import PartitionedTable, Table
+from tenantlens.sources.schemas import SchemaError
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-AnyTable = Table | OrdinaryTable
-
-_REPORT = """table_name string, table_no int, table_count int,
-    rows_before bigint, rows_after bigint, files_before bigint, files_after bigint"""
+# Scans skip the files whose path falls into none of the buckets that a planned file falls into.
+_PATH_BUCKETS = 1 << 14
+# Fetching such a file whole is several times faster than opening a Parquet reader on it.
+_TINY_BYTES = 256 * 1024
+_REPORT = """table_name string, table_no int, table_count int, rows_before bigint,
+    rows_after bigint, files_before bigint, files_after bigint, left_because string"""
 
 _log = logging.getLogger(__name__)
 
 
-def lakehouse_tables(lakehouse: Store, database: str | None = None) -> dict[str, AnyTable]:
-    """The tables of every kind in the lakehouse's folder and in a catalog database, by name."""
-    listed = catalog_tables(lakehouse.spark, database) if database else {}
-    tables: dict[str, AnyTable] = dict(listed)
-    locations = {table.folder for table in listed.values()}
-    for name, table in lakehouse.all_tables().items():
-        if table.folder not in locations:
-            tables[f"{name}/" if name in listed else name] = table
-    return dict(sorted(tables.items()))
-
-
-def file_layout(spark: SparkSession, tables: Mapping[str, AnyTable]) -> DataFrame:
-    """The number and bytes of the data files in each subfolder of each table."""
-    rows = [
-        {"table_name": name, "folder": folder, "files": len(files), "bytes": sum(files.values())}
-        for name, table in tables.items()
-        for folder, files in _by_folder(table.files()).items()
-    ]
-    return literal_rows(spark, rows, "table_name string, folder string, files bigint, bytes bigint")
-
-
-def compact_table(table: AnyTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge a table's small files into files of about `target_bytes`.
-
-    The old files remain the table until the new ones are complete, and a compact table is not
-    touched at all.
-    """
-    if isinstance(table, OrdinaryTable):
-        _compact_folders(table, target_bytes)
-    elif isinstance(table, PartitionedTable):
-        _compact_partitions(table, target_bytes)
-    else:
-        _compact_commits(table, target_bytes)
-
-
 def compact_lakehouse(
-    spark: SparkSession, tables: Mapping[str, AnyTable], target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    tables: Mapping[str, AnyTable],
+    target_bytes: int = TARGET_FILE_BYTES,
+    convert_types: bool = False,
 ) -> DataFrame:
     """Compact every table, and report each one's rows and files before and after.
 
-    Running it again after a stop skips what was finished. A table that must not be touched is
-    reported without row counts, and a warning says why.
+    Running it again after a stop skips what was finished. A table that cannot be read, or not be
+    rewritten as it is, stays untouched, and `left_because` says why.
     """
     names = list(tables)
 
@@ -79,84 +61,220 @@ def compact_lakehouse(
         line = {"table_name": name, "table_no": place + 1, "table_count": len(names)}
         if isinstance(table, OrdinaryTable):
             table.finish_swaps()
-        line["files_before"] = len(table.files())
-        if isinstance(table, OrdinaryTable) and (obstacle := table.obstacle()):
-            _log.warning("Left table %s (%d of %d): %s.", name, place + 1, len(names), obstacle)
-        else:
-            line["rows_before"] = _stored_rows(table)
-            compact_table(table, target_bytes)
-            line["rows_after"] = _stored_rows(table)
-            _log.info("Compacted table %s (%d of %d).", name, place + 1, len(names))
-        return line | {"files_after": len(table.files())}
+        try:
+            line["files_before"] = line["files_after"] = _inventory(table).count()
+            if isinstance(table, OrdinaryTable) and (obstacle := table.obstacle()):
+                raise SchemaError(obstacle)
+            line["rows_before"] = line["rows_after"] = _stored_rows(table, is_scattered=True)
+            has_changed = compact_table(table, target_bytes, convert_types)
+        except (SchemaError, *SPARK_ERRORS) as error:
+            reason = reason_of(error)
+            _log.warning("Left table %s (%d of %d): %s.", name, place + 1, len(names), reason)
+            return line | {"left_because": reason}
+        if has_changed:
+            line |= {"rows_after": _stored_rows(table), "files_after": _inventory(table).count()}
+        _log.info("Compacted table %s (%d of %d).", name, place + 1, len(names))
+        return line
 
     return literal_rows(spark, run_concurrently(spark, compact, range(len(names))), _REPORT)
 
 
-def _compact_folders(table: OrdinaryTable, target_bytes: int) -> None:
-    """Swap each partition's small files for merged ones, without a shuffle. Large files stay."""
-    partitions = _by_folder(table.files())
-
-    def compact(folder: str) -> None:
-        small, needed = _mergeable(partitions[folder], target_bytes)
-        if small:
-            table.swap(_read(table, small).coalesce(needed).write, small, into=folder)
+def compact_table(
+    table: AnyTable, target_bytes: int = TARGET_FILE_BYTES, convert_types: bool = False
+) -> bool:
+    """Merge a table's small files into files of about `target_bytes`, and say if there were any.
 
-    run_concurrently(table.spark, compact, partitions)
+    The old files remain the table until the new ones are complete. If a column would change its
+    type, this raises `SchemaError`, unless `convert_types` accepts the types that Spark writes.
+    """
+    if isinstance(table, OrdinaryTable):
+        return compact_files(table, table.inventory(), target_bytes, convert_types)
+    is_small = _is_small(F.col("size"), target_bytes)
+    folders = _inventory(table).groupBy("folder").agg(
+        F.count_if(is_small).alias("small"),
+        F.count_if(~is_small).alias("large"),
+        F.sum(F.when(is_small, F.col("size")).otherwise(0)).alias("small_bytes"),
+    )
+    merge = _compact_partitions if isinstance(table, PartitionedTable) else _compact_commits
+    return merge(table, folders.collect(), target_bytes)
+
+
+def pack_bins(files: DataFrame, target_bytes: int) -> DataFrame:
+    """The rows of an inventory that are worth merging, each with its `bin` within its folder.
+
+    A folder's small files are laid end to end by name, and cut into the fewest equal stretches of
+    at most `target_bytes`. A file goes where its middle lies, so neighbours stay together.
+    """
+    folder = Window.partitionBy("folder")
+    return (
+        files.where(_is_small(F.col("size"), target_bytes))
+        .withColumns(
+            {
+                "file_count": F.count("*").over(folder),
+                "total": F.sum("size").over(folder),
+                "reach": F.sum("size").over(folder.orderBy("path")),
+            }
+        )
+        .withColumn("bins", F.expr(f"ceil(total / {target_bytes})"))
+        .where("bins < file_count")
+        .selectExpr(*files.columns, "reach", "floor((reach - size / 2) * bins / total) AS bin")
+    )
+
+
+def compact_files(
+    table: OrdinaryTable,
+    files: DataFrame,
+    target_bytes: int = TARGET_FILE_BYTES,
+    convert_types: bool = False,
+) -> bool:
+    """`compact_table` for some `files` of an ordinary table's inventory. Large ones stay."""
+    spark = table.spark
+    with Scratch(spark) as scratch:
+        plan = scratch.write(pack_bins(files.select("path", "url", "folder", "size"), target_bytes))
+        extent = plan.agg(
+            F.collect_set(_bucket(F.col("url"))).alias("buckets"),
+            F.expr(f"greatest(max(bin) + 1, ceil(sum(size) / {target_bytes})) AS tasks"),
+            F.expr("count_if(reach = size) AS folders"),
+        ).first()
+        if not (buckets := set(extent.buckets)):
+            return False
+        marks = bytes(bucket in buckets for bucket in range(_PATH_BUCKETS))
+
+        def planned(rows: DataFrame) -> DataFrame:
+            """Rows with the `url` and `size` of a planned file, and its plan. Others stay unread."""
+            wanted = F.substring(F.lit(marks), _bucket(F.col("url")) + 1, 1) == F.lit(b"\1")
+            rows = rows.where(_is_small(F.col("size"), target_bytes) & wanted)
+            return rows.drop("size").join(plan, "url")
+
+        kinds = _kinds_of_files(planned(files.select("url", "size", "content")))
+        layouts = [Layout.from_json(kind.layout) for kind in kinds]
+        examples = [escape_glob(kind.example) for kind in kinds]
+        schema = spark.read.parquet(*examples, mergeSchema=True, recursiveFileLookup=True).schema
+        if not convert_types:
+            require_same_types(spark, schema, layouts)
+
+        swap = Swap(spark, table.folder)
+        tasks = max(extent.tasks, min(extent.folders, spark.sparkContext.defaultParallelism))
+        stored = spark.read.schema(schema)
+        stored = stored.parquet(escape_glob(table.folder), recursiveFileLookup=True)
+        file = stored.metadataColumn("_metadata")
+        rows = stored.select(F.struct("*"), file.file_path, file.file_size, file.row_index)
+        rows = planned(rows.toDF("row", "url", "size", "row_index"))
+        merged = _with_required(_in_bins(rows, tasks), layouts)
+        writer = writer_like(merged, layouts).option("maxRecordsPerFile", 0)
+        expected = sum(kind.rows for kind in kinds)
+        if expected:
+            writer.partitionBy(DESTINATION).parquet(swap.new)
+        else:
+            # One file without rows remains, in case no other states the table's columns.
+            folder = posixpath.dirname(kinds[0].example).removeprefix(table.folder)
+            writer_like(merged.drop(DESTINATION).limit(0), layouts).parquet(swap.new + folder)
+        if (written := _count_rows(spark, [swap.new])) != expected:
+            raise SchemaError(f"its files state {expected} rows, but {written} could be read")
+        swap.commit(plan)
     table.refresh()
+    return True
+
+
+def _kinds_of_files(files: DataFrame) -> list[Row]:
+    """Each distinct `layout` among some files, with their `rows` and the path of an `example`."""
+    kinds = (
+        files.select("path", footer_of("content").alias("footer"))
+        .groupBy("footer.layout")
+        .agg(F.sum("footer.rows").alias("rows"), F.min("path").alias("example"))
+        .collect()
+    )
+    if strangers := [kind.example for kind in kinds if kind.layout is None]:
+        raise SchemaError(f"{strangers[0]} is not a readable Parquet file")
+    return kinds
+
+
+def _in_bins(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal the bins of a folder to different tasks, with their rows in the order of the files."""
+    task = F.pmod(F.hash("folder") + F.col("bin"), F.lit(tasks)).cast("int")
+    destination = F.concat("folder", F.lit("/")).alias(DESTINATION)
+    return (
+        rows.select(task.alias("task"), destination, "reach", "row_index", "row")
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(DESTINATION, "reach", "row_index")
+        .select("row.*", DESTINATION)
+    )
+
+
+def _with_required(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Spark reads every column as nullable. A fallback that is never used makes it required again."""
+    for name in set.intersection(*(set(layout.required) for layout in layouts)):
+        field, column = rows.schema[name], F.col(quoted(name))
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType):
+            is_time = isinstance(field.dataType, DateType | TimestampType | TimestampNTZType)
+            fallback = F.lit("2000" if is_time else "0").cast(field.dataType)
+            column = F.coalesce(column, fallback).alias(name, metadata=field.metadata)
+        else:
+            column = F.explode(F.array_compact(F.array(column)))
+        rows = rows.withColumn(name, column)
+    return rows
 
 
-def _compact_commits(table: Table, target_bytes: int) -> None:
+def _compact_commits(table: Table, folders: Sequence[Row], target_bytes: int) -> bool:
     """Replace the commits from the first with a small file onward by one. Hidden rows go."""
-    files = table.files()
-    small, needed = _mergeable(files, target_bytes)
-    if not small:
-        return
-    first = posixpath.dirname(min(small))
+    needed = math.ceil(sum(folder.small_bytes for folder in folders) / target_bytes)
+    if needed >= sum(folder.small for folder in folders):
+        return False
+    first = min(folder.folder for folder in folders if folder.small)
     commits = [one for one in table.commits() if posixpath.basename(table.path(one)) >= first]
-    large = [name for name in sorted(files.keys() - small) if name > first]
+    large = sum(folder.large for folder in folders if folder.folder >= first)
     if table.patches(commits[1:]):
-        rows = table.read_commits(commits).coalesce(len(large) + needed)
+        rows = table.read_commits(commits).coalesce(large + needed)
     else:
-        rows = _read(table, small).coalesce(needed)
+        stored = table.spark.read.parquet(*map(table.path, commits), mergeSchema=True)
+        is_small = _is_small(stored.metadataColumn("_metadata").file_size, target_bytes)
+        rows = stored.where(is_small).coalesce(needed)
         if large:
-            kept = _read(table, large).coalesce(len(large))
-            rows = kept.unionByName(rows, allowMissingColumns=True)
+            rows = stored.where(~is_small).coalesce(large).union(rows)
     table.replace(rows, commits[0].since)
+    return True
 
 
-def _compact_partitions(table: PartitionedTable, target_bytes: int) -> None:
+def _compact_partitions(table: PartitionedTable, folders: Sequence[Row], target_bytes: int) -> bool:
     """Replace the partitions that have small files, all in one commit."""
-    most_files = {}
-    for folder, files in _by_folder(table.files()).items():
-        small, needed = _mergeable(files, target_bytes)
-        if small:
-            most_files[table.partition_of(folder)] = len(files) - len(small) + needed
+    most_files = {
+        table.partition_of(folder.folder): folder.large + needed
+        for folder in folders
+        if (needed := math.ceil(folder.small_bytes / target_bytes)) < folder.small
+    }
     if most_files:
         table.rewrite_partitions(most_files)
+    return bool(most_files)
+
+
+def _is_small(size: Column, target_bytes: int) -> Column:
+    return size < math.ceil(target_bytes / 2)
 
 
-def _mergeable(files: Mapping[str, int], target_bytes: int) -> tuple[list[str], int]:
-    """The small files and how many they merge into; no files if that would not be fewer."""
-    small = {name: size for name, size in files.items() if 2 * size < target_bytes}
-    needed = max(1, math.ceil(sum(small.values()) / target_bytes))
-    return list(small) if needed < len(small) else [], needed
+def _bucket(url: Column) -> Column:
+    return F.pmod(F.hash(url), F.lit(_PATH_BUCKETS))
 
 
-def _by_folder(files: Mapping[str, int]) -> dict[str, dict[str, int]]:
-    folders = defaultdict(dict)
-    for name, size in files.items():
-        folders[posixpath.dirname(name)][name] = size
-    return folders
+def _inventory(table: AnyTable) -> DataFrame:
+    if isinstance(table, Table):
+        return inventory(table.spark, table.folder, table.live_folders())
+    return table.inventory()
 
 
-def _read(table: AnyTable, files: list[str], merge_schemas: bool = True) -> DataFrame:
-    """What some files store. Columns that only some of them have are kept."""
-    paths = [escape_glob(f"{table.folder}/{name}") for name in files]
-    return table.spark.read.parquet(*paths, mergeSchema=merge_schemas, recursiveFileLookup=True)
+def _stored_rows(table: AnyTable, is_scattered: bool = False) -> int:
+    spark = table.spark
+    if isinstance(table, Table):
+        if table.patches(table.commits()):
+            return table.read().count()
+        return _count_rows(spark, [f"{table.folder}/{name}" for name in table.live_folders()])
+    if not is_scattered:
+        return _count_rows(spark, [table.folder])
+    tiny = _kinds_of_files(table.inventory().where(F.col("size") < _TINY_BYTES))
+    return sum(kind.rows for kind in tiny) + _count_rows(spark, [table.folder], _TINY_BYTES)
 
 
-def _stored_rows(table: AnyTable) -> int:
-    if isinstance(table, Table) and table.patches(table.commits()):
-        return table.read().count()
-    files = list(table.files())
-    return _read(table, files, merge_schemas=False).count() if files else 0
+def _count_rows(spark: SparkSession, folders: Sequence[str], from_bytes: int = 0) -> int:
+    """Without columns to decode, Spark reads only footers, whatever types they declare."""
+    paths = [escape_glob(folder) for folder in folders if Folder(spark, folder).exists()]
+    rows = spark.read.schema("unused int").parquet(*paths, recursiveFileLookup=True)
+    return rows.where(F.col("_metadata.file_size") >= from_bytes).count()

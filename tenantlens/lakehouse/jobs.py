@@ -5,8 +5,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tenantlens.lakehouse import compaction, lineage, listing, loading, replay
-from tenantlens.sinks.ordinary import CatalogTable
+from tenantlens.lakehouse import compaction, lineage, listing, loading, replay, storage
+from tenantlens.sinks.ordinary import CatalogTable, OrdinaryTable
 from tenantlens.sinks.store import Store
 from tenantlens.sources.items import LAKEHOUSE, Selection
 from tenantlens.sources.requests import DirectRequests, requests_for
@@ -96,21 +96,26 @@ def load_table(
     source: str,
     mode: str | None = None,
     schema: str | None = None,
+    partition_by: list[str] | None = None,
+    replace_schema: bool = False,
     multi_line: bool = True,
     database: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load CSV or Parquet files into a table of the lakehouse at `output_dir`.
+    """Load CSV or Parquet files into a table that any program can read.
 
     `source` is a file, folder or glob in the data folder; `mode` is Overwrite or Append. The table
-    may be a plain or partitioned Parquet folder, or with `database` a table of the catalog.
+    is a Parquet folder of the lakehouse at `output_dir`, or with `database` a table of the catalog.
+    A missing one is created, partitioned by `partition_by`. An existing one keeps its schema and
+    partitioning, unless an Overwrite of a folder asks to `replace_schema`.
     """
     if database:
         target = CatalogTable(spark, database, table)
     else:
         lakehouse = Store(spark, output_dir)
-        target = lakehouse.find(table) or lakehouse.table(table)
-    return loading.load_files(target, posixpath.join(data_dir, source), mode, schema, multi_line)
+        target = lakehouse.find(table) or OrdinaryTable(spark, lakehouse.path(table))
+    path = posixpath.join(data_dir, source)
+    return loading.load_files(target, path, mode, schema, multi_line, partition_by, replace_schema)
 
 
 def optimize_lakehouse(
@@ -119,22 +124,34 @@ def optimize_lakehouse(
     *,
     database: str | None = None,
     target_bytes: int = compaction.TARGET_FILE_BYTES,
+    convert_types: bool = False,
 ) -> DataFrame:
     """Merge the small files of every table. Here the data folder is the lakehouse itself.
 
     That covers this library's tables, plain and partitioned Parquet folders, and the tables of the
-    catalog `database`. Tables of other formats are listed without row counts and left alone.
+    catalog `database`. A table is left alone, and `left_because` says why, if it has another format,
+    cannot be read, or has a type that Spark cannot write back, such as an unsigned integer.
+    `convert_types` accepts the nearest Spark type instead.
     """
-    tables = compaction.lakehouse_tables(Store(spark, data_dir), database)
-    return compaction.compact_lakehouse(spark, tables, target_bytes)
+    tables = storage.live_tables(Store(spark, data_dir), database)
+    return compaction.compact_lakehouse(spark, tables, target_bytes, convert_types)
 
 
 def lakehouse_files(
-    spark: SparkSession, data_dir: str, *, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    target_bytes: int = compaction.TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Count the data files in each partition of the tables that `optimize_lakehouse` covers."""
-    tables = compaction.lakehouse_tables(Store(spark, data_dir), database)
-    return compaction.file_layout(spark, tables)
+    """List the live tables with their files per partition, to see what is worth compacting.
+
+    Here the data folder is the lakehouse itself, and `database` its part of the catalog.
+    `table_type` is 'Managed', 'External' or, for a folder that the catalog lacks, 'Folder'. A file
+    is small below `target_bytes`, and a partition is `worth_compacting` with two or more of them.
+    """
+    tables = storage.live_tables(Store(spark, data_dir), database)
+    return storage.partition_files(spark, tables, target_bytes)
 
 
 def _responses(tenant: Tenant, lakehouse: str | None, workspace: str | None) -> DataFrame:

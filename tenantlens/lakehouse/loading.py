@@ -1,5 +1,7 @@
 """Loading files into lakehouse tables, and checking requests to do so."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,10 +10,10 @@ from tenantlens.functions.expressions import decode_codes, first_label, quoted
 from tenantlens.functions.json_text import json_object, json_text
 from tenantlens.functions.text import file_extension
 from tenantlens.plans.outbox import if_accepted
-from tenantlens.sinks.ordinary import OrdinaryTable
+from tenantlens.sinks.ordinary import CatalogTable, OrdinaryTable
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
-from tenantlens.sources.files import FILE_FORMATS, read_files
-from tenantlens.sources.schemas import require_schema
+from tenantlens.sources.files import FILE_FORMATS, read_files, source_extension
+from tenantlens.sources.schemas import SchemaError, require_schema
 
 OVERWRITE = "Overwrite"
 APPEND = "Append"
@@ -23,26 +25,43 @@ def load_files(
     mode: str | None = None,
     schema: StructType | str | None = None,
     multi_line: bool = True,
+    partition_by: Sequence[str] | None = None,
+    replace_schema: bool = False,
 ) -> DataFrame:
-    """Load `source` into a table, by default replacing its rows, and return the stored table.
+    """Load `source` into a table, by default replacing all its rows, and return the stored table.
 
-    A table of another program keeps its schema and partitioning. A load that is refused or fails
-    while writing leaves the table as it was.
+    Either mode creates a missing table, with the source's types and partitioned by `partition_by`.
+    An ordinary table keeps both from then on, and CSV files are read with its types. Only an
+    Overwrite with `replace_schema` makes a folder anew. A load that is refused or fails while
+    writing leaves the table as it was.
     """
     if mode not in (None, OVERWRITE, APPEND):
         raise ValueError(f"The mode must be {OVERWRITE!r} or {APPEND!r}, not {mode!r}.")
+    is_csv = source_extension(source) == ".csv"
     if isinstance(table, KeyedTable | PartitionedTable):
         raise ValueError(f"{table.folder} is kept by another job and takes no loads.")
-    if isinstance(table, OrdinaryTable) and source.endswith(".csv"):
-        schema = schema or table.read().schema
+    if replace_schema and (mode == APPEND or isinstance(table, CatalogTable)):
+        raise ValueError("Only an Overwrite of a folder can replace the schema.")
     rows = read_files(table.spark, source, schema, multi_line)
-    if isinstance(table, OrdinaryTable):
-        table.load(rows, overwrite=mode != APPEND)
-    elif mode == APPEND and table.exists():
-        stored = table.read().schema
-        require_schema(source, rows.schema, stored)
-        require_schema(table.folder, stored, rows.schema)
-        table.append(rows.select(*map(quoted, stored.names)))
+    if isinstance(table, Table):
+        _require_partitioning(table, partition_by, [])
+        _load_commit(table, rows, mode)
+        return table.read()
+
+    table.finish_swaps()
+    if replace_schema or not table.exists():
+        if missing := [name for name in partition_by or () if name not in rows.columns]:
+            raise SchemaError(f"The source lacks the partition columns {missing}.")
+        table.create(rows, partition_by or ())
+        return table.read()
+
+    _require_partitioning(table, partition_by, table.partition_columns())
+    if is_csv and not schema:
+        stored = {field.name: field for field in table.read().schema}
+        typed = StructType([stored.get(field.name, field) for field in rows.schema])
+        rows = read_files(table.spark, source, typed, multi_line)
+    if mode == APPEND:
+        table.append(rows)
     else:
         table.overwrite(rows)
     return table.read()
@@ -90,3 +109,20 @@ def load_instructions(requests: DataFrame) -> DataFrame:
             if_accepted(json_text(body, keep_nulls=False)).alias("request_body"),
         )
     )
+
+
+def _require_partitioning(
+    table: Table | OrdinaryTable, wanted: Sequence[str] | None, stored: list[str]
+) -> None:
+    if wanted is not None and list(wanted) != stored:
+        raise ValueError(f"{table.folder} is partitioned by {stored}, not by {list(wanted)}.")
+
+
+def _load_commit(table: Table, rows: DataFrame, mode: str | None) -> None:
+    if mode == APPEND and table.exists():
+        stored = table.read().schema
+        require_schema("source", rows.schema, stored)
+        require_schema(table.folder, stored, rows.schema)
+        table.append(rows.select(*map(quoted, stored.names)))
+    else:
+        table.overwrite(rows)

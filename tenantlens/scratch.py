@@ -24,7 +24,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = scratch_folder(spark)
+        self.folder = scratch_folder(spark)
         self._tables: list[DataFrame] = []
 
     def __enter__(self) -> Self:
@@ -35,7 +35,7 @@ class Scratch:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, and read them from their files from now on."""
-        self._tables.append(_written(rows, f"{self._folder}/{len(self._tables)}"))
+        self._tables.append(_written(rows, f"{self.folder}/{len(self._tables)}"))
         return self._tables[-1]
 
     def release(self, table: DataFrame) -> None:
@@ -43,7 +43,7 @@ class Scratch:
         self._remove(str(self._tables.index(table)))
 
     def _remove(self, name: str) -> None:
-        system, path = hadoop_location(self._spark, f"{self._folder}/{name}")
+        system, path = hadoop_location(self._spark, f"{self.folder}/{name}")
         system.delete(path, True)
 
 

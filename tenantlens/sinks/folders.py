@@ -1,10 +1,13 @@
 """Folders on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+GLOB_SYMBOL = r"[\[\]{}*?\\]"
+
 _HIDDEN = re.compile(r"\..*|_[^=]*")
 
 
@@ -17,13 +20,14 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
 
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+    return re.sub(GLOB_SYMBOL, r"\\\g<0>", path)
 
 
 class Folder:
     """A folder on Hadoop's file system interface. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system, self._root = hadoop_location(spark, path)
 
@@ -31,11 +35,17 @@ class Folder:
         """The path with its scheme, which means the same on every machine."""
         return self._root.toString()
 
-    def children(self) -> list[str]:
-        """The sorted names of the entries directly inside."""
-        if not self._system.exists(self._root):
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._system.exists(self._root)
+
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries directly inside that match a glob `pattern`."""
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
+        matches = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._system.listStatus(self._root, matches)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def contains(self, relative_path: str) -> bool:
         """Whether a file or folder exists below this one."""
@@ -47,43 +57,35 @@ class Folder:
 
     def subfolders(self) -> list[str]:
         """The sorted names of the folders directly inside that readers do not skip."""
-        return [name for name, entry in self._visible(self._root) if entry.isDirectory()]
-
-    def data_files(self) -> dict[str, int]:
-        """The bytes of all files below that readers do not skip, by relative path."""
-        files, pending = {}, [("", self._root)]
-        while pending:
-            prefix, folder = pending.pop()
-            for name, entry in self._visible(folder):
-                if entry.isDirectory():
-                    pending.append((f"{prefix}{name}/", entry.getPath()))
-                else:
-                    files[prefix + name] = entry.getLen()
-        return files
-
-    def move(self, relative_path: str, destination: str) -> None:
-        """Give a file below this folder a new path on the same file system."""
-        target = self._as_path(destination)
-        self._system.mkdirs(target.getParent())
-        if not self._system.rename(self._below(relative_path), target):
-            raise OSError(f"Could not move {relative_path} to {destination}.")
-
-    def write_text(self, name: str, text: str) -> None:
-        """Write a new small file, which appears only once it is complete."""
-        stream = self._system.create(self._below(f"{name}.part"), False)
+        return sorted(name for name, entry in self._visible() if entry.isDirectory())
+
+    def first_file(self) -> str | None:
+        """The relative path of some file with data below, found without listing them all."""
+        for name, entry in self._visible():
+            if not entry.isDirectory():
+                if entry.getLen():
+                    return name
+            elif inner := Folder(self._spark, entry.getPath().toString()).first_file():
+                return f"{name}/{inner}"
+        return None
+
+    def read_bytes(self, relative_path: str, start: int, length: int) -> bytes:
+        """At most `length` bytes of a file. A negative `start` counts from its end."""
+        path = self._below(relative_path)
+        if start < 0:
+            start = max(0, self._system.getFileStatus(path).getLen() + start)
+        stream = self._system.open(path)
         try:
-            stream.write(text.encode())
+            stream.seek(start)
+            return bytes(stream.readNBytes(length))
         finally:
             stream.close()
-        self.move(f"{name}.part", f"{self.full_path()}/{name}")
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._system.open(self._below(name))
-        try:
-            return stream.readAllBytes().decode()
-        finally:
-            stream.close()
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        source, target = self._below(name), self._below(new_name)
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.full_path()}.")
 
     def size(self) -> int:
         """The bytes of all files below."""
@@ -92,7 +94,11 @@ class Folder:
     def _below(self, relative_path: str) -> JavaObject:
         return self._as_path(self._root, f"./{relative_path}")
 
-    def _visible(self, folder: JavaObject) -> list[tuple[str, JavaObject]]:
-        entries = self._system.listStatus(folder) if self._system.exists(folder) else []
-        named = {entry.getPath().getName(): entry for entry in entries}
-        return [(name, named[name]) for name in sorted(named) if not _HIDDEN.fullmatch(name)]
+    def _visible(self) -> Iterator[tuple[str, JavaObject]]:
+        if not self.exists():
+            return
+        entries = self._system.listStatusIterator(self._root)
+        while entries.hasNext():
+            entry = entries.next()
+            if not _HIDDEN.fullmatch(name := entry.getPath().getName()):
+                yield name, entry

@@ -1,138 +1,339 @@
-"""Parquet tables that other programs made and still read: folders, and catalog tables over them.
+"""Tables that any program can read: folders of files, and catalog tables over them.
 
-Such a table is whatever files its folder holds, so a change is a *swap* of files. The new ones are
-first written beside the table, under `_<table>.swaps/<id>/new`. Once they are complete, the list
-of files that they replace is recorded. The new files then move in and the old ones out, to
-`<id>/old`, where they stay. A stopped swap is finished by the next change. No reader ever misses
-a row, but one who lists the folder during the moves may see some twice.
+Changes keep a table's path, columns, types and partitioning. They go through `swaps`, so a change
+that is refused or fails while writing leaves the table as it was, and replaced files are kept.
 """
 
 import json
 import posixpath
-import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import and_, eq, or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampType
 
-from tenantlens.functions.expressions import quoted
-from tenantlens.sinks.folders import Folder
+from tenantlens.functions.expressions import constant, quoted
+from tenantlens.session import run_concurrently
+from tenantlens.sinks import footers
+from tenantlens.sinks.folders import Folder, escape_glob
+from tenantlens.sinks.inventory import inventory, read_same_files, unescaped
+from tenantlens.sinks.swaps import Swap, swaps_of
+from tenantlens.sources.files import with_text_columns
 from tenantlens.sources.schemas import SchemaError, require_schema
 
-# Folders by which other table formats list their files. Moving a file would break these tables.
-_FOREIGN_LOGS = ("_delta_log", "_spark_metadata", ".hoodie", "metadata")
-_REPLACED = "replaced.json"
+# The one partition of a table that has no partition columns.
+WHOLE_TABLE = "all"
+# What Spark and Hive call the partition of a null or empty value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# Folders in which other table formats list their files. Moving a file would break these tables.
+_FOREIGN_LOGS = {
+    "_delta_log": "delta",
+    ".hoodie": "hudi",
+    "metadata": "iceberg",
+    "_spark_metadata": None,
+}
+# The bytes that files of the binary formats begin with.
+_MAGIC = {footers.MAGIC: "parquet", b"ORC": "orc", b"Obj\x01": "avro"}
+_TEXT_FORMATS = {"csv": "csv", "tsv": "csv", "json": "json", "jsonl": "json", "txt": "text"}
 
 
 class OrdinaryTable:
-    """A plain or partitioned Parquet folder. It takes one writer at a time."""
+    """A plain or partitioned folder. It takes one writer at a time."""
+
+    table_type = "Folder"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder).full_path()
-        self._files = Folder(spark, self.folder)
-        parent, name = posixpath.split(self.folder)
-        self._swaps = f"{parent}/_{name}.swaps"
+
+    def exists(self) -> bool:
+        """Whether there is a table here."""
+        return self._files.first_file() is not None
+
+    def table_format(self) -> str:
+        """The format, told by the first bytes of a file, since files need no extension."""
+        if logged := next(filter(None, map(_FOREIGN_LOGS.get, self._foreign_logs())), None):
+            return logged
+        name = self._files.first_file()
+        head = self._files.read_bytes(name, 0, 256)
+        extensions = posixpath.basename(name).lower().split(".")[1:]
+        clues = [kind for magic, kind in _MAGIC.items() if head.startswith(magic)]
+        clues += filter(None, map(_TEXT_FORMATS.get, extensions))
+        if clues:
+            return clues[0]
+        return "unknown" if b"\0" in head else "json" if head.startswith(b"{") else "csv"
 
     def obstacle(self) -> str | None:
-        """Why this table's files must not be touched, if they must not."""
-        if logs := [name for name in _FOREIGN_LOGS if self._files.contains(name)]:
+        """Why this table's files must not be exchanged, if they must not."""
+        if logs := self._foreign_logs():
             return f"its files are listed in {logs[0]}"
-        if not all(name.endswith(".parquet") for name in self.files()):
-            return "it holds files that are not Parquet"
+        if (found := self.table_format()) != "parquet":
+            return f"its format is {found}"
         return None
 
-    def files(self) -> dict[str, int]:
-        """The bytes of each data file, by its path within the table."""
-        return self._files.data_files()
-
-    def exists(self) -> bool:
-        """Whether there is a table here."""
-        return bool(self.files())
-
-    def read(self) -> DataFrame:
-        """The table as other programs read it."""
-        return self.spark.read.parquet(self.folder)
+    def require_writable(self) -> None:
+        """Raise `ValueError` if there is an `obstacle`."""
+        if obstacle := self.obstacle():
+            raise ValueError(f"Cannot write to {self.folder}: {obstacle}.")
 
     def partition_columns(self) -> list[str]:
         """The columns that the table's subfolders are named after."""
-        steps = posixpath.dirname(min(self.files(), default="")).split("/")
+        steps = posixpath.dirname(self._files.first_file() or "").split("/")
         return [unquote(step.partition("=")[0]) for step in steps if "=" in step]
 
-    def load(self, rows: DataFrame, overwrite: bool) -> None:
-        """Add rows, or replace all. They need the table's columns, partition columns included."""
-        if obstacle := self.obstacle():
-            raise ValueError(f"Cannot load into {self.folder}: {obstacle}.")
-        self.finish_swaps()
-        stored, partitioning = self.read(), self.partition_columns()
-        if missing := [name for name in partitioning if name not in rows.columns]:
-            raise SchemaError(f"The source lacks the partition columns {missing}.")
-        given, wanted = (frame.drop(*partitioning).schema for frame in (rows, stored))
-        require_schema("source", given, wanted)
-        require_schema(self.folder, wanted, given)
-        writer = rows.select(*map(quoted, stored.columns)).write.partitionBy(*partitioning)
-        self.swap(writer, self.files() if overwrite else [])
-        self.refresh()
+    def read(self) -> DataFrame:
+        """The rows. Partition values are text, as they are stored."""
+        one_file = self.spark.read.parquet(escape_glob(f"{self.folder}/{self._files.first_file()}"))
+        schema = with_text_columns(one_file.schema, self.partition_columns())
+        return self.spark.read.schema(schema).parquet(escape_glob(self.folder))
+
+    def inventory(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The files of the named partitions, by default of all, with their partition `values`."""
+        steps = F.regexp_extract_all("folder", F.lit("=([^/]*)"))
+        files = inventory(self.spark, self.folder)
+        files = files.withColumn("values", F.transform(steps, lambda step: unescaped(step)))
+        if partitions is None:
+            return files
+        values = [F.get("values", level) for level in range(len(self.partition_columns()))]
+        return files.where(self.is_among(values, partitions))
+
+    def partition_values(self) -> list[Column]:
+        """The partition that a stored or `conformed` row belongs to, level by level."""
+        texts = [F.col(quoted(name)).cast("string") for name in self.partition_columns()]
+        return [F.when(text != "", text).otherwise(NO_VALUE) for text in texts]
+
+    def is_among(self, values: Sequence[Column], partitions: Sequence[str]) -> Column:
+        """Whether partition `values` belong to one of the named partitions.
+
+        A name is a value of the first partition column, such as `1995`, or a folder, such as
+        `year=1995/month=01`. It covers all that lies below it.
+        """
+        columns, leaves = self.partition_columns(), defaultdict(list)
+        if not columns:
+            if unknown := set(partitions) - {WHOLE_TABLE}:
+                raise ValueError(f"{self.folder} has no partitions, so none named {min(unknown)}.")
+            return F.lit(bool(partitions))
+        for name in partitions:
+            steps = [step.partition("=") for step in name.split("/")]
+            levels = [unquote(column) for column, sign, _ in steps if sign]
+            if not set(levels) & set(columns):
+                leaves[()].append(name)
+            elif levels == columns[: len(steps)] and len(levels) == len(steps):
+                *parents, leaf = (unquote(value) for _, _, value in steps)
+                leaves[tuple(parents)].append(leaf)
+            else:
+                raise ValueError(f"{name!r} names no partition of a table partitioned by {columns}.")
+        matches = [
+            reduce(and_, map(eq, values, parents), values[len(parents)].isin(own))
+            for parents, own in leaves.items()
+        ]
+        return reduce(or_, matches, F.lit(False))
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """`rows` as `put` needs them. Raises `SchemaError` unless they have the table's types."""
+        partitioning = self.partition_columns()
+        rows = self._in_stored_order(rows)
+        if layouts := self._layouts():
+            footers.require_same_types(self.spark, rows.drop(*partitioning).schema, layouts)
+        if footers.timestamp_form(layouts) == footers.MILLISECONDS:
+            rows = _in_whole_milliseconds(rows)
+        return rows.withColumns(
+            {name: self._spelled(rows, name, level) for level, name in enumerate(partitioning)}
+        )
+
+    def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make the table, in place of any that the folder holds, once all its files are written."""
+        if exists := self.exists():
+            self.require_writable()
+        self._swap(rows, partition_by, [], self.inventory() if exists else None)
 
-    def swap(self, writer: DataFrameWriter, replaced: Iterable[str], into: str = "") -> None:
-        """Put what `writer` writes into the subfolder `into`, in place of the files `replaced`."""
-        swap = f"{self._swaps}/{uuid.uuid4().hex}"
-        writer.parquet(f"{swap}/new/{into}")
-        Folder(self.spark, swap).write_text(_REPLACED, json.dumps(list(replaced)))
-        self._finish(swap)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that have the table's columns, partition columns included."""
+        self.require_writable()
+        self.put(self.conformed(rows), None)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows of all partitions."""
+        self.require_writable()
+        self.put(self.conformed(rows), self.inventory())
+
+    def put(self, rows: DataFrame, replaced: DataFrame | None) -> None:
+        """Store `conformed` rows in place of some files of the `inventory`, or of none."""
+        self._swap(rows, self.partition_columns(), self._layouts(), replaced)
 
     def finish_swaps(self) -> None:
         """Complete the swaps that were stopped after their new files had been written."""
-        swaps = Folder(self.spark, self._swaps)
-        for name in swaps.children():
-            if swaps.contains(f"{name}/{_REPLACED}") and not swaps.contains(f"{name}/done"):
-                self._finish(f"{self._swaps}/{name}")
-                self.refresh()
+        for swap in filter(Swap.is_stopped, swaps_of(self.spark, self.folder)):
+            swap.finish()
+            self.refresh()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders with the files that finished swaps have replaced."""
+        return [swap.folder for swap in swaps_of(self.spark, self.folder) if swap.is_done()]
 
     def refresh(self) -> None:
         """Make the session forget what it knew about the table's files."""
         self.spark.catalog.refreshByPath(self.folder)
 
-    def _finish(self, swap: str) -> None:
-        own, new = Folder(self.spark, swap), Folder(self.spark, f"{swap}/new")
-        for name in new.data_files():
-            new.move(name, f"{self.folder}/{name}")
-        for name in filter(self._files.contains, json.loads(own.read_text(_REPLACED))):
-            self._files.move(name, f"{swap}/old/{name}")
-        own.make_child("done")
+    @cached_property
+    def _files(self) -> Folder:
+        return Folder(self.spark, self.folder)
+
+    def _foreign_logs(self) -> list[str]:
+        return list(filter(self._files.contains, _FOREIGN_LOGS))
+
+    def _layouts(self) -> list[footers.Layout]:
+        return [footers.layout_of(self._files)] if self._files.first_file() else []
+
+    def _in_stored_order(self, rows: DataFrame) -> DataFrame:
+        stored, partitioning = self.read(), self.partition_columns()
+        if missing := [name for name in partitioning if name not in rows.columns]:
+            raise SchemaError(f"The source lacks the partition columns {missing}.")
+        given, wanted = (frame.drop(*partitioning).schema for frame in (rows, stored))
+        require_schema("source", given, wanted)
+        require_schema(self.folder, wanted, given)
+        return rows.select(*map(quoted, stored.columns))
+
+    def _spelled(self, rows: DataFrame, name: str, level: int) -> Column:
+        """A partition column as text. The number 1 becomes `01` if a folder spells it so."""
+        kind, text = rows.schema[name].dataType, F.col(quoted(name)).cast("string")
+        if isinstance(kind, StringType):
+            return text
+        stored = F.get("values", level)
+        usual = stored.try_cast(kind).cast("string")
+        odd = self.inventory().where(stored != usual).groupBy(usual).agg(F.min(stored))
+        spellings = constant(dict(odd.collect()), "map<string, string>")
+        return F.coalesce(F.try_element_at(spellings, text), text)
+
+    def _swap(
+        self,
+        rows: DataFrame,
+        partitioning: Sequence[str],
+        layouts: Sequence[footers.Layout],
+        replaced: DataFrame | None,
+    ) -> None:
+        swap = Swap(self.spark, self.folder)
+        writer = footers.writer_like(by_partition(rows, partitioning), layouts)
+        writer.partitionBy(*partitioning).parquet(swap.new)
+        if not Folder(self.spark, swap.new).first_file():
+            files = self.inventory()
+            if (files if replaced is None else files.join(replaced, "path", "left_anti")).isEmpty():
+                # A file without rows is all that tells readers the columns and the partitioning.
+                unnamed = "".join(f"{name}={NO_VALUE}/" for name in partitioning)
+                folder = posixpath.dirname(self._files.first_file() if layouts else unnamed)
+                nothing = rows.drop(*partitioning).limit(0)
+                footers.writer_like(nothing, layouts).parquet(f"{swap.new}/{folder}")
+        swap.commit(replaced)
+        self.refresh()
 
 
 class CatalogTable(OrdinaryTable):
     """A table of the session's catalog, which knows its schema and partitions."""
 
     def __init__(self, spark: SparkSession, database: str, name: str):
+        self.spark = spark
         self.name = f"{quoted(database)}.{quoted(name)}"
-        self._details = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-        super().__init__(spark, self._details["location"])
+
+    @cached_property
+    def folder(self) -> str:
+        """The table's root."""
+        return Folder(self.spark, unquote(self._details["location"])).full_path()
+
+    @property
+    def table_type(self) -> str:
+        """'Managed' or 'External'."""
+        return self._details["type"].capitalize()
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def table_format(self) -> str:
+        provider = self._details.get("provider", "unknown").lower()
+        return "parquet" if "parquet" in self._details.get("serde_library", "").lower() else provider
 
     def obstacle(self) -> str | None:
-        if (provider := self._details.get("provider", "unknown")).lower() != "parquet":
-            return f"its format is {provider}"
+        if obstacle := super().obstacle():
+            return obstacle
         if "num_buckets" in self._details:
             return "its files are buckets"
         self.spark.catalog.refreshTable(self.name)
-        if len(self.read().inputFiles()) != len(self.files()):
-            return "its partitions are not those in its folder"
-        return super().obstacle()
+        return None if self._is_its_folder() else "its partitions are not those in its folder"
 
-    def exists(self) -> bool:
-        return True
+    def partition_columns(self) -> list[str]:
+        return self._details.get("partition_columns", [])
+
+    def registered_partitions(self) -> DataFrame:
+        """The folder names, as `partition`, that the catalog lists for a partitioned table."""
+        return self.spark.sql(f"SHOW PARTITIONS {self.name}")
+
+    def lists_partitions(self) -> bool:
+        """Whether the catalog, and not the folder alone, says which partitions there are."""
+        is_tracked = self._details.get("partition_provider") == "Catalog"
+        return bool(self.partition_columns()) and is_tracked
+
+    def relocated_partitions(self) -> dict[str, str]:
+        """Where the partitions lie that are not in the subfolder of their name."""
+        if not self.lists_partitions() or self._is_its_folder():
+            return {}
+
+        def location(partition: str) -> str:
+            steps = (map(unquote, step.split("=")) for step in partition.split("/"))
+            spec = ", ".join(f"{quoted(column)} = {_sql_text(value)}" for column, value in steps)
+            found = self._described(f"PARTITION ({spec})")["location"]
+            return Folder(self.spark, unquote(found)).full_path()
+
+        names = [row.partition for row in self.registered_partitions().collect()]
+        locations = zip(names, run_concurrently(self.spark, location, names), strict=True)
+        return {name: found for name, found in locations if found != f"{self.folder}/{name}"}
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def partition_columns(self) -> list[str]:
-        return self._details.get("partition_columns", [])
+    def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        writer = footers.writer_like(by_partition(rows, partition_by), [])
+        writer.saveAsTable(self.name, "parquet", partitionBy=list(partition_by) or None)
+
+    def append(self, rows: DataFrame) -> None:
+        if self.obstacle():
+            # The catalog knows how to add to buckets, other formats and relocated partitions.
+            rows = by_partition(self._in_stored_order(rows), self.partition_columns())
+            rows.write.insertInto(self.name)
+        else:
+            self.put(self.conformed(rows), None)
+
+    def finish_swaps(self) -> None:
+        if self.exists():
+            super().finish_swaps()
 
     def refresh(self) -> None:
         if self.partition_columns():
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
+        super().refresh()
+
+    @cached_property
+    def _details(self) -> dict:
+        return self._described("")
+
+    def _described(self, part: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} {part} AS JSON").first()[0])
+
+    def _is_its_folder(self) -> bool:
+        return read_same_files(self.read(), self.inventory())
+
+    def _in_stored_order(self, rows: DataFrame) -> DataFrame:
+        stored = self.read().schema
+        typed = {
+            name: F.col(quoted(name)).cast(stored[name].dataType)
+            for name in self.partition_columns()
+            if not isinstance(stored[name].dataType, StringType)
+        }
+        return super()._in_stored_order(rows).withColumns(typed)
 
 
 def catalog_tables(spark: SparkSession, database: str) -> dict[str, CatalogTable]:
@@ -142,3 +343,22 @@ def catalog_tables(spark: SparkSession, database: str) -> dict[str, CatalogTable
         for table in spark.catalog.listTables(quoted(database))
         if table.tableType in ("MANAGED", "EXTERNAL")
     }
+
+
+def by_partition(rows: DataFrame, partitioning: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a small partition gets one file, and a large one many tasks."""
+    columns = [F.col(quoted(name)) for name in partitioning]
+    return rows.hint("rebalance", *columns) if columns else rows
+
+
+def _in_whole_milliseconds(rows: DataFrame) -> DataFrame:
+    """Make a write fail over an instant that it would otherwise cut short."""
+    for name in (field.name for field in rows.schema if field.dataType == TimestampType()):
+        is_whole = F.nvl(F.unix_micros(quoted(name)) % 1000, F.lit(0)) == 0
+        rows = rows.where(F.assert_true(is_whole, f"{name} holds whole milliseconds.").isNull())
+    return rows
+
+
+def _sql_text(value: str) -> str:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return "NULL" if value == NO_VALUE else f"'{escaped}'"

@@ -42,8 +42,8 @@ class Store:
         return {name: table for name in names if (table := self._table_at(f"{self.folder}/{name}"))}
 
     def superseded_folders(self) -> list[str]:
-        """The commits, of tables of any kind, that are no longer part of their table."""
-        tables = [table for table in self.all_tables().values() if isinstance(table, Table)]
+        """The folders with files, of tables of any kind, that are no longer part of their table."""
+        tables = self.all_tables().values()
         return [folder for table in tables for folder in table.superseded_folders()]
 
     def publish(self, name: str, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:

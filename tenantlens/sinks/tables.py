@@ -79,13 +79,9 @@ class Table:
         """The stored bytes of one commit."""
         return Folder(self.spark, self.path(commit)).size()
 
-    def files(self) -> dict[str, int]:
-        """The bytes of each data file that is part of the table now, by its path within it."""
-        return {
-            f"{folder}/{name}": size
-            for folder in self._live_folders()
-            for name, size in Folder(self.spark, f"{self.folder}/{folder}").data_files().items()
-        }
+    def live_folders(self) -> list[str]:
+        """The subfolders whose files are part of the table now."""
+        return [self._name(commit) for commit in self.commits()]
 
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned commits, which a retention policy may remove."""
@@ -174,15 +170,12 @@ class Table:
         _log.info("Wrote %s.", path)
         return path
 
-    def _live_folders(self) -> list[str]:
-        return [self._name(commit) for commit in self.commits()]
-
     def _name(self, commit: Commit) -> str:
         return f"{self.PREFIX}-{commit.number:09d}-from-{commit.since:09d}"
 
     def _attempts(self) -> list[Commit]:
         pattern = re.compile(rf"{self.PREFIX}-(\d+)-from-(\d+)")
-        names = filter(None, map(pattern.fullmatch, self._files.children()))
+        names = filter(None, map(pattern.fullmatch, self._files.children(f"{self.PREFIX}-*")))
         return sorted(Commit(int(name[1]), int(name[2])) for name in names)
 
     def _next_path(self, since: int | None) -> str:
@@ -284,7 +277,7 @@ class PartitionedTable(Table):
             replaced.update(map(self.partition_of, folders))
         return current
 
-    def _live_folders(self) -> list[str]:
+    def live_folders(self) -> list[str]:
         current = self._current(self.commits())
         return [f"{self._name(commit)}/{name}" for commit in current for name in current[commit]]
 

@@ -1,9 +1,10 @@
 """CSV and Parquet files that are to become tables."""
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The supported extensions, with the name the service gives each format.
 FILE_FORMATS = {".csv": "Csv", ".parquet": "Parquet"}
@@ -32,11 +33,30 @@ def read_files(
     malformed record fails the read, and so does `""`, the empty text, in a column of another
     type. Turn `multi_line` off when no value holds a line break, so that Spark can split
     single large files between tasks.
+
+    Without a schema, the columns that name the subfolders of a Parquet source are text, so that
+    `month=01` does not become the number 1.
     """
+    reader = spark.read.schema(schema) if schema else spark.read
+    if source_extension(source) == ".csv":
+        return reader.options(**_CSV_OPTIONS, multiLine=multi_line).csv(source)
+    rows = reader.parquet(source)
+    if schema:
+        return rows
+    stored = spark.read.parquet(source, recursiveFileLookup=True).schema
+    named = [name for name in rows.columns if name not in stored.names]
+    return spark.read.schema(with_text_columns(stored, named)).parquet(source) if named else rows
+
+
+def source_extension(source: str) -> str:
+    """The extension of a source, which must be one of `FILE_FORMATS`."""
     extension = posixpath.splitext(source.rstrip("/"))[1]
     if extension not in FILE_FORMATS:
         raise ValueError(f"Cannot load {source!r}: its extension must be .csv or .parquet.")
-    reader = spark.read.schema(schema) if schema else spark.read
-    if extension == ".csv":
-        return reader.options(**_CSV_OPTIONS, multiLine=multi_line).csv(source)
-    return reader.parquet(source)
+    return extension
+
+
+def with_text_columns(schema: StructType, names: Sequence[str]) -> StructType:
+    """A schema that ends with `names` as text columns."""
+    others = [field for field in schema if field.name not in names]
+    return StructType([*others, *(StructField(name, StringType()) for name in names)])

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -61,6 +62,14 @@ def store(spark, output_dir) -> Store:
     return Store(spark, output_dir)
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> str:
+    """A new database of the session's catalog, stored under `catalog` in the test's folder."""
+    name = f"lakehouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/catalog'")
+    return name
+
+
 @pytest.fixture
 def with_settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

@@ -104,11 +104,14 @@ def test_csv_values_are_loaded_exactly(load):
 def test_modes(load):
     assert_rows(load("a.csv", "x,y\n1,2", mode="Append"), [("1", "2")])
     assert_rows(load("b.csv", "y,x\n2,1", mode="Append"), [("1", "2")] * 2)
-    assert_rows(load("c.csv", "z\n3"), [("3",)])
+    assert_rows(load("c.csv", "x,y\n3,4"), [("3", "4")])
+    with pytest.raises(ValueError, match="x is missing"):
+        load("d.csv", "z\n3")
+    assert_rows(load("d.csv", "z\n3", replace_schema=True), [("3",)])
 
 
 def test_refused_and_failed_loads_leave_the_table_alone(load, store):
-    load("a.csv", "x\n1")
+    load("a.csv", "x\n1", schema="x int")
     with pytest.raises(ValueError, match="mode"):
         load("b.csv", "x\n2", mode="append")
     with pytest.raises(ValueError, match="extension"):
@@ -118,7 +121,7 @@ def test_refused_and_failed_loads_leave_the_table_alone(load, store):
     for misfit in ("three", '""'):
         with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
             load("b.csv", f"x\n2\n{misfit}", schema="x int")
-    assert_rows(store.table("t").read(), [("1",)])
+    assert_rows(pq.read_table(store.path("t")), [(1,)])
 
 
 def test_compaction_keeps_rows_and_runs_only_once(spark, store, caplog):
@@ -126,7 +129,7 @@ def test_compaction_keeps_rows_and_runs_only_once(spark, store, caplog):
     store.publish_all({"b": rows, "a": rows.limit(0)})
     with caplog.at_level(logging.INFO, "tenantlens"):
         report = jobs.optimize_lakehouse(spark, store.folder)
-    assert_rows(report, [("a", 1, 2, 0, 0, 1, 1), ("b", 2, 2, 60, 60, 12, 1)])
+    assert_rows(report, [("a", 1, 2, 0, 0, 1, 1, None), ("b", 2, 2, 60, 60, 12, 1, None)])
     assert "table b (2 of 2)" in caplog.text
     assert_rows(store.table("b").read(), rows)
     commits = store.table("b").commits()

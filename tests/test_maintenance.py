@@ -1,6 +1,7 @@
 """Compacting tables of every kind, and loading into those that other programs made."""
 
 import logging
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tenantlens.lakehouse.compaction import pack_bins
 from tenantlens.lakehouse.jobs import lakehouse_files, load_table, optimize_lakehouse
-from tenantlens.sinks.folders import Folder
+from tenantlens.sinks.inventory import move_files
+from tenantlens.sinks.jobs import superseded_folders
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable
 from tests.comparing import assert_rows, rows_of
 
@@ -82,15 +85,16 @@ def test_a_stopped_swap_loses_nothing_and_is_finished_later(
     spark, tmp_path, monkeypatch, moves_before_stop
 ):
     write_files(tmp_path / "t", [1], [2], [3])
-    allowed, move = iter(range(moves_before_stop)), Folder.move
+    allowed = iter(range(moves_before_stop))
 
-    def move_or_stop(*given):
-        if next(allowed, None) is None:
-            raise OSError("stopped")
-        move(*given)
+    def move_or_stop(files, target):
+        for (path,) in sorted(files.select("path").collect()):
+            if next(allowed, None) is None:
+                raise OSError("stopped")
+            move_files(spark.createDataFrame([(path, "")], "path string, folder string"), target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Folder, "move", move_or_stop)
+        patch.setattr("tenantlens.sinks.swaps.move_files", move_or_stop)
         file_counts(spark, tmp_path)
     assert set(rows_of(pq.read_table(tmp_path / "t"))) == {(1,), (2,), (3,)}
     assert file_counts(spark, tmp_path)["t"][1] == 1
@@ -118,7 +122,8 @@ def test_loads_keep_a_tables_partitioning(spark, tmp_path, database):
 
     load("Append", day=["a", "b"], n=[0, 9])
     assert file_counts(spark, lake, database=database) == {"t": (4, 2)}
-    layout = lakehouse_files(spark, str(lake), database=database).drop("bytes")
+    layout = lakehouse_files(spark, str(lake), database=database)
+    layout = layout.select("table_name", "partition_name", "file_count")
     assert_rows(layout, [("t", "day=a", 1), ("t", "day=b", 1)])
     with pytest.raises(ValueError, match="partition columns"):
         load("Overwrite", n=[1])
@@ -135,3 +140,105 @@ def test_csv_is_read_with_the_types_of_the_table(spark, tmp_path):
     folder = str(tmp_path)
     load_table(spark, folder, table="t", source="more.csv", mode="Append", output_dir=folder)
     assert_rows(pq.read_table(tmp_path / "t"), [(1,), (2,)])
+
+
+def report_of(spark, folder, **options):
+    report = optimize_lakehouse(spark, str(folder), target_bytes=TARGET_BYTES, **options)
+    return {line.table_name: line for line in report.collect()}
+
+
+def write_copies(folder, table, names=("a.parquet", "b.parquet", "c.parquet"), **options):
+    folder.mkdir(parents=True)
+    for name in names:
+        pq.write_table(table, folder / name, **options)
+
+
+def test_types_survive_or_the_table_is_left_with_a_reason(spark, tmp_path):
+    def one(value, kind):
+        return pa.table({"v": pa.array([value, None], kind)})
+
+    lists = pa.list_(pa.struct({"a": pa.int8(), "m": pa.map_(pa.string(), pa.float32())}))
+    strict = {"n": pa.int16(), "d": pa.date32(), "x": pa.decimal128(5, 2), "l": pa.list_(pa.int64())}
+    strict = pa.schema([pa.field(name, kind, nullable=False) for name, kind in strict.items()])
+    kept = {
+        "instant_ms": one(1, pa.timestamp("ms", "UTC")),
+        "instant_us": one(1, pa.timestamp("us", "UTC")),
+        "local_us": one(1, pa.timestamp("us")),
+        "nested": one([{"a": 1, "m": [("k", 0.5)]}], lists),
+        "required": pa.table([[1], [2], [Decimal("1.50")], [[3]]], schema=strict),
+        "odd_names": pa.table({name: [1] for name in ("_metadata", "row", "a.b", "url", "bin")}),
+    }
+    refused = {
+        "local_ms": (one(1, pa.timestamp("ms")), "v would change from timestamp[ms] to"),
+        "local_ns": (one(1, pa.timestamp("ns")), "PARQUET_TYPE_ILLEGAL"),
+        "uint32": (one(1, pa.uint32()), "v would change from uint32 to int64"),
+        "uint64": (one(2**63, pa.uint64()), "v would change from uint64 to decimal"),
+    }
+    for name, table in (kept | {name: table for name, (table, _) in refused.items()}).items():
+        write_copies(tmp_path / name, table)
+    write_copies(tmp_path / "hive", one(1, pa.int32()), [f"00000{n}_0" for n in range(3)])
+    old_times = one(1000, pa.timestamp("ns"))
+    write_copies(tmp_path / "int96", old_times, use_deprecated_int96_timestamps=True)
+    before = {folder.name: pq.read_table(folder) for folder in tmp_path.iterdir()}
+
+    report = report_of(spark, tmp_path)
+    assert report.keys() == before.keys()
+    for name, line in report.items():
+        assert pq.read_table(tmp_path / name).equals(before[name]), name
+        if name in refused:
+            assert line.files_after == 3 and refused[name][1] in line.left_because
+        else:
+            assert (line.files_after, line.left_because) == (1, None)
+
+
+def test_a_type_changes_only_on_request(spark, tmp_path):
+    write_copies(tmp_path / "t", pa.table({"v": pa.array([1], pa.uint32())}))
+    assert report_of(spark, tmp_path, convert_types=True)["t"].files_after == 1
+    assert pq.read_table(tmp_path / "t").equals(pa.table({"v": [1, 1, 1]}))
+
+
+def test_every_merged_file_is_checked_and_a_bad_table_stops_no_other(spark, tmp_path):
+    for name in ("cut", "good", "mixed"):
+        write_copies(tmp_path / name, pa.table({"v": pa.array([1], pa.timestamp("ms", "UTC"))}))
+    finer = pa.table({"v": pa.array([1], pa.timestamp("us", "UTC"))})
+    pq.write_table(finer, tmp_path / "mixed" / "b.parquet")
+    # The damage is made up for the test.
+    (tmp_path / "cut" / "b.parquet").write_bytes(b"PAR1 and no footer")
+    files = set(tmp_path.glob("[cm]*/*"))
+    report = report_of(spark, tmp_path)
+    assert [line.files_after for line in report.values()] == [3, 1, 3]
+    assert "b.parquet" in report["cut"].left_because and "ms" in report["mixed"].left_because
+    assert set(tmp_path.glob("[cm]*/*")) == files
+
+
+def test_bins_are_even_and_keep_neighbours_together(spark):
+    sizes = {"a": [40, 10, 30, 45, 5, 49, 20, 50, 900], "b": [10], "c": [49, 49, 49], "d": [1, 1]}
+    files = [(f"{f}/{n}", f, size) for f, own in sizes.items() for n, size in enumerate(own)]
+    plan = pack_bins(spark.createDataFrame(files, "path string, folder string, size long"), 100)
+    bins = {"a": "0001111", "c": "011", "d": "00"}
+    expected = [(f"{f}/{n}", int(digit)) for f, own in bins.items() for n, digit in enumerate(own)]
+    assert_rows(plan.select("path", "bin"), expected)
+
+
+def test_all_partitions_share_one_rewrite_and_rows_keep_their_order(spark, tmp_path):
+    def jobs_for(partitions):
+        lake, parts = tmp_path / str(partitions), [range(n, n + 900) for n in range(0, 8100, 900)]
+        for day in range(partitions):
+            write_files(lake / "t" / f"day={day:02d}", *parts)
+        spark.sparkContext.setJobGroup(lake.name, "compaction")
+        counts = file_counts(spark, lake)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert counts == {"t": (9 * partitions, 3 * partitions)}
+        runs = [pq.read_table(file)["n"].to_pylist() for file in lake.glob("t/day=01/*.parquet")]
+        assert sum(sorted(runs), []) == list(range(8100))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(lake.name))
+
+    assert jobs_for(20) == jobs_for(2) > 0
+
+
+def test_files_without_rows_leave_a_readable_table(spark, tmp_path):
+    write_files(tmp_path / "t" / "day=1", [], [], [])
+    assert file_counts(spark, tmp_path) == {"t": (3, 1)}
+    assert pq.read_table(tmp_path / "t").column_names == ["n", "day"]
+    (kept,) = superseded_folders(spark, str(tmp_path)).collect()
+    assert len(list(Path(kept.folder.removeprefix("file:")).glob("old/day=1/*.parquet"))) == 3
