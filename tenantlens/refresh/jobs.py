@@ -3,13 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenantlens.lakehouse.storage import live_tables
 from tenantlens.memory.segments import stored_sizes
-from tenantlens.refresh import durations, status
+from tenantlens.refresh import durations, in_place, status
 from tenantlens.refresh.kinds import DEFAULT_REFRESH_TYPE
 from tenantlens.refresh.partitions import StoredModel
 from tenantlens.semantic.model import open_model
 from tenantlens.sinks.store import Store
+from tenantlens.sources.files import read_files
 from tenantlens.sources.items import MODEL, Selection
 from tenantlens.sources.tenant import Tenant
 
@@ -92,3 +95,33 @@ def refresh_in_steps(
     sources = {name: model.partitioned(name) for name in tables or model.definition.tables}
     stored = StoredModel(Store(spark, output_dir), sources)
     return stored.refresh_in_steps(steps, model.definition.control_totals)
+
+
+def refresh_lakehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lakehouse_dir: str,
+    database: str | None = None,
+    scope: dict[str, list[str] | None] | None = None,
+    refresh_type: str = DEFAULT_REFRESH_TYPE,
+    derived_columns: dict[str, dict[str, str]] | None = None,
+) -> DataFrame:
+    """Refresh Parquet folders and catalog tables where they are, and count their partitions' rows.
+
+    The data folder holds each table's source as `<table>.parquet`. `scope` maps table names to lists
+    of partitions, such as "1995" or "year=1995/month=01", or to null for a whole table. Without it
+    all tables are refreshed. `derived_columns` gives, per table, SQL for columns that the source
+    lacks, usually its partition columns. Nothing is written unless the whole request is valid.
+    """
+
+    def source(name: str) -> DataFrame:
+        derived = (derived_columns or {}).get(name, {})
+        rows = read_files(spark, f"{data_dir}/{name}.parquet")
+        return rows.withColumns({column: F.expr(text) for column, text in derived.items()})
+
+    tables = live_tables(Store(spark, lakehouse_dir), database)
+    scope = scope or dict.fromkeys(tables)
+    refresh = in_place.prepare_refresh(tables, source, scope, refresh_type)
+    refresh()
+    return in_place.partition_rows(tables, scope)

@@ -1,6 +1,6 @@
 """Refreshing the stored tables of a model, whole or by partition."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ class StoredModel:
         partitions without rows. `clearValues` empties, and `defragment` rewrites the stored
         rows. `calculate` has nothing to do, as measures are computed when they are queried.
         """
-        self._check(scope, refresh_type)
+        check_refresh(scope, refresh_type, self.tables)
         scope = scope or dict.fromkeys(self.tables)
         if refresh_type != "calculate":
             run_concurrently(
@@ -51,7 +51,7 @@ class StoredModel:
         if not steps or any(step.keys() - {"scope", "refresh_type"} for step in steps):
             raise ValueError("Give one or more steps, which may have a scope and a refresh_type.")
         for scope, refresh_type in plan:
-            self._check(scope, refresh_type)
+            check_refresh(scope, refresh_type, self.tables)
         states = []
         for place, (scope, refresh_type) in enumerate(plan):
             self.refresh(scope, refresh_type)
@@ -86,12 +86,6 @@ class StoredModel:
             for name, table in self.tables.items()
         )
 
-    def _check(self, scope: Scope | None, refresh_type: str) -> None:
-        if refresh_type not in REFRESH_TYPES:
-            raise ValueError(f"Unknown refresh type {refresh_type!r}; use one of {REFRESH_TYPES}.")
-        if unknown := set(scope or ()) - self.tables.keys():
-            raise ValueError(f"Unknown tables: {sorted(unknown)}.")
-
     def _refresh(self, name: str, partitions: Sequence[str] | None, refresh_type: str) -> None:
         table, rows = self.tables[name], self.sources[name]
         if refresh_type == "clearValues":
@@ -109,6 +103,14 @@ class StoredModel:
             table.replace_partitions(rows, partitions)
 
 
+def check_refresh(scope: Scope | None, refresh_type: str, tables: Collection[str]) -> None:
+    """Raise `ValueError` unless the refresh type and all tables of the scope are known."""
+    if refresh_type not in REFRESH_TYPES:
+        raise ValueError(f"Unknown refresh type {refresh_type!r}; use one of {REFRESH_TYPES}.")
+    if unknown := set(scope or ()) - set(tables):
+        raise ValueError(f"Unknown tables: {sorted(unknown)}.")
+
+
 def _covered(partitions: Sequence[str] | None) -> Column:
     if partitions is None:
         return F.lit(True)
