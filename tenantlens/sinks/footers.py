@@ -5,14 +5,12 @@ microseconds, and would write them back so. Types are therefore compared in the
 """
 
 import json
-import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,9 +27,6 @@ _TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 _TIMESTAMP_FORMS = {"timestamp[ns]": "INT96", "timestamp[ms, tz=UTC]": MILLISECONDS}
 _STRONG_CODECS = ("zstd", "gzip")
 
-# The function that reads footers travels with the job, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class Layout(NamedTuple):
     """A file's leaf `types` by path, its `required` columns, and its compression `codec`."""

@@ -7,12 +7,14 @@ from tenantlens.sinks.store import Store
 from tenantlens.streaming.refresh_status import STATUS_TABLE, current_status
 from tenantlens.streaming.report_pages import PAGE_TABLE, current_pages
 from tenantlens.streaming.rewarming import ENDINGS, refresh_endings
+from tenantlens.streaming.warm_ups import OUTBOX, issued_warm_ups
 from tenantlens.workspaces.administration import MEMBERS, current_members
 
-# Upserted tables can be read only through the code that knows how their rows merge.
-_UPSERTED = {
+# Tables that are read through the code that knows how their rows merge, or what they consist of.
+_READERS = {
     ENDINGS: refresh_endings,
     MEMBERS: current_members,
+    OUTBOX: issued_warm_ups,
     PAGE_TABLE: current_pages,
     STATUS_TABLE: current_status,
 }
@@ -21,8 +23,8 @@ _UPSERTED = {
 def read_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
     """Read a written table. Here the data folder is the `output_dir` of an earlier job."""
     store = Store(spark, data_dir)
-    if table in _UPSERTED:
-        return _UPSERTED[table](store)
+    if table in _READERS:
+        return _READERS[table](store)
     return (store.find(table) or store.table(table)).read()
 
 

@@ -13,9 +13,9 @@ STATUS_TABLE = "live_refresh_status"
 
 
 def track_status(arrivals: Arrivals, store: Store) -> None:
-    """Upsert each batch of polls into the status table.
+    """Aggregate the polls in Spark's state store, and upsert the refreshes that a batch changes.
 
-    The table itself is the state, so executors hold nothing that grows with history.
+    The state holds one small row per refresh. Nothing expires, so a poll counts however late it is.
     """
     table = _status_table(store)
     states = arrivals.read(store.spark, "refresh_polls").selectExpr(
@@ -25,8 +25,8 @@ def track_status(arrivals: Arrivals, store: Store) -> None:
         "refresh_status",
         "nvl2(refresh_status, polled_at, NULL) AS status_at",
     )
-    writer = states.writeStream.foreachBatch(lambda batch, _: table.upsert(batch))
-    arrivals.run(writer, store, STATUS_TABLE)
+    changes = _merge_states(states).writeStream.outputMode("update")
+    arrivals.run(changes.foreachBatch(lambda rows, _: table.upsert(rows)), store, STATUS_TABLE)
 
 
 def current_status(store: Store) -> DataFrame:

@@ -1,54 +1,51 @@
 """Warm-up queries, issued once for every refresh that completes."""
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenantlens.operators.joins import fan_out
 from tenantlens.plans.cache import warm_up_queries
+from tenantlens.scratch import Scratch
+from tenantlens.sinks.folders import Folder
 from tenantlens.sinks.store import Store
-from tenantlens.sinks.tables import Table
 from tenantlens.streaming.arrivals import Arrivals
 
 QUERIES = "model_warm_up_queries"
-LEDGER = "refresh_warm_up_ledger"
 OUTBOX = "refresh_warm_up_outbox"
 
-_TRIGGER = "refresh_id string, model_id string"
+_WARM_UP = """refresh_id string, model_id string, table_name string, column_count bigint,
+    query_text string"""
 
 
 def issue_warm_ups(arrivals: Arrivals, resident: DataFrame, store: Store) -> None:
     """Append the queries for a model's `resident` columns when one of its refreshes completes.
 
-    The queries are prepared once per run. A ledger with one row per trigger says which batch owns
-    it, so repeated polls add nothing, however late they come. It also notes where the outbox stood
-    then. A fresh batch therefore reads none of the outbox, and a replayed one only what came after.
+    Spark's state store remembers the completions that it has seen, so repeated polls add nothing,
+    however late they come. The outbox is a Parquet folder partitioned by `batch_id`. A partition
+    gets its name only once it is complete, so a replayed batch need only look for its own. No batch
+    reads or lists what earlier ones wrote.
     """
     queries = store.publish(QUERIES, warm_up_queries(resident, "model_id"))
-    ledger = Table(store.spark, store.path(LEDGER), f"{_TRIGGER}, batch_id long, after_commit long")
-    outbox = _outbox(store)
-
-    def issue(triggers: DataFrame, batch_id: int) -> None:
-        claim = (f"{batch_id}L AS batch_id", f"{outbox.last_number()}L AS after_commit")
-        ledger.append(ledger.unseen(triggers).selectExpr("*", *claim))
-        due = ledger.read().where(F.col("batch_id") == batch_id)
-        after = due.agg(F.min("after_commit")).first()[0]
-        if after is not None:
-            if written := outbox.commits(after):
-                due = due.join(outbox.read_commits(written), triggers.columns, "left_anti")
-            warm_ups = fan_out(due, queries, ["model_id"])
-            outbox.append(warm_ups.select("refresh_id", *queries.columns))
-        ledger.consolidate()
+    outbox = Folder(store.spark, store.path(OUTBOX))
+
+    def issue(completions: DataFrame, batch_id: int) -> None:
+        partition, attempt = f"batch_id={batch_id}", f"_attempt-{uuid.uuid4().hex}"
+        with Scratch(store.spark) as scratch:
+            # The state is saved as the batch is read, so that happens once, and on a replay too.
+            due = scratch.write(completions)
+            if not outbox.contains(partition) and not due.isEmpty():
+                warm_ups = fan_out(due, queries, ["model_id"]).select("refresh_id", *queries.columns)
+                warm_ups.write.parquet(f"{outbox.full_path()}/{attempt}")
+                outbox.rename(attempt, partition)
 
     polls = arrivals.read(store.spark, "refresh_polls")
     completions = polls.where("refresh_status = 'Completed'").select("refresh_id", "model_id")
-    arrivals.run(completions.writeStream.foreachBatch(issue), store, OUTBOX)
+    arrivals.run(completions.dropDuplicates().writeStream.foreachBatch(issue), store, OUTBOX)
 
 
 def issued_warm_ups(store: Store) -> DataFrame:
     """All warm-up queries issued so far."""
-    return _outbox(store).read()
-
-
-def _outbox(store: Store) -> Table:
-    schema = f"{_TRIGGER}, table_name string, column_count bigint, query_text string"
-    return Table(store.spark, store.path(OUTBOX), schema)
+    outbox = Folder(store.spark, store.path(OUTBOX))
+    paths = [outbox.full_path()] if outbox.exists() else []
+    return store.spark.read.schema(_WARM_UP).parquet(*paths).drop("batch_id")

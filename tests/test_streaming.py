@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tenantlens.plans.jobs import warm_resident_columns
+from tenantlens.sinks.folders import Folder
 from tenantlens.sinks.jobs import read_table
 from tenantlens.sinks.tables import Table
 from tenantlens.statements import statement
@@ -35,11 +36,16 @@ def test_a_stream_resumes_after_a_crash(
 
     writes = itertools.count(1)
 
-    def crash_after_second_write(_table):
-        if next(writes) == 2:
-            raise OSError("stopped after writing, before the batch was acknowledged")
+    def crashing(write):
+        def crash_after_second_write(*given):
+            write(*given)
+            if next(writes) == 2:
+                raise OSError("stopped after writing, before the batch was acknowledged")
 
-    monkeypatch.setattr(Table, "consolidate", crash_after_second_write)
+        return crash_after_second_write
+
+    monkeypatch.setattr(Table, "consolidate", crashing(Table.consolidate))
+    monkeypatch.setattr(Folder, "rename", crashing(Folder.rename))
     for part in (0, 1):
         write_rows(arrivals / f"{part}.parquet", table, rows[part::3])
     with pytest.raises(StreamingQueryException, match="stopped after writing"):
@@ -83,7 +89,7 @@ def test_saved_columns_are_warmed_once_without_reading_earlier_warm_ups(
         return jobs.warm_after_refresh_stream(spark, tenant_of(), use_saved=True, **options)
 
     def stop(*_):
-        raise OSError("stopped between the ledger and the outbox")
+        raise OSError("stopped between the state and the outbox")
 
     write_rows(tmp_path / "polls" / "1.parquet", "refresh_polls", [poll("a", 1, "Completed")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -93,16 +99,38 @@ def test_saved_columns_are_warmed_once_without_reading_earlier_warm_ups(
 
     polls = [poll("a", 2, "Completed"), poll("b", 3, "Completed")]
     write_rows(tmp_path / "polls" / "2.parquet", "refresh_polls", polls)
-    read, read_commits = [], Table.read_commits
-
-    def recorded(table, commits):
-        read.append(table.folder)
-        return read_commits(table, commits)
-
-    monkeypatch.setattr(Table, "read_commits", recorded)
+    # Made up for the test: damage that any read of the earlier warm-ups would fail over.
+    earlier = {file: file.read_bytes() for file in tmp_path.rglob("batch_id=0/*.parquet")}
+    for file in earlier:
+        file.write_bytes(b"unreadable")
+    run()
+    for file, content in earlier.items():
+        file.write_bytes(content)
     issued = run().select("refresh_id", "query_text")
+    assert earlier
     assert_rows(issued, [("a", warm_up("A")), ("b", warm_up("A"))])
-    assert store.path("refresh_warm_up_outbox") not in read[:-1]
+
+
+def test_the_state_store_outlives_restarts_and_drops_no_late_poll(spark, tmp_path, store):
+    year = 365 * 86_400
+    batches = [
+        [poll("a", year, "InProgress"), poll("b", year, None)],
+        [poll("a", 1, "NotStarted"), poll("b", 1, "Failed"), poll("c", 2, "Completed")],
+        [poll("a", year + 1, None), poll("c", 2, "Completed")],
+    ]
+    for number, rows in enumerate(batches):
+        write_rows(tmp_path / "refresh_polls.parquet" / f"{number}.parquet", "refresh_polls", rows)
+        found = jobs.refresh_status_stream(spark, str(tmp_path), output_dir=store.folder)
+    assert_rows(
+        found.drop("model_id"),
+        [
+            ("a", moment(year + 1), "InProgress", False),
+            ("b", moment(year), "Failed", True),
+            ("c", moment(2), "Completed", True),
+        ],
+    )
+    state = spark.read.load(store.path("live_refresh_status_progress"), "statestore")
+    assert_rows(state.select("key.refresh_id"), [("a",), ("b",), ("c",)])
 
 
 def test_rewarming_goes_on_from_each_models_saved_set(spark, tenant_of, tmp_path, store):
