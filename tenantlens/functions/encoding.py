@@ -12,13 +12,17 @@ def encode_payload(text: ColumnOrName) -> Column:
 
 
 def decode_payload(payload: ColumnOrName) -> Column:
-    """The text inside a payload, or null unless it is padded base64 of valid UTF-8.
+    """The text inside a payload, or null unless it is padded base64 of valid UTF-8."""
+    return F.try_validate_utf8(payload_bytes(payload).cast("string"))
+
+
+def payload_bytes(payload: ColumnOrName) -> Column:
+    """The bytes inside a payload, or null unless it is padded base64.
 
     Line breaks are allowed. Stripping them costs more than decoding does, so it is tried
     only on payloads that do not decode as they are.
     """
-    content = F.coalesce(_decode_exactly(payload), _decode_exactly(_one_line(payload)))
-    return F.try_validate_utf8(content.cast("string"))
+    return F.coalesce(_decode_exactly(payload), _decode_exactly(_one_line(payload)))
 
 
 def _decode_exactly(payload: ColumnOrName) -> Column:

@@ -16,11 +16,15 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import ColumnOrName, let
+from tenantlens.functions.expressions import ColumnOrName, first_label, let
 
-# Spark's JSON parser refuses longer strings, and does not tell that from damage.
+# Spark's JSON parser refuses what goes beyond these limits, and does not tell that from damage.
 MAX_STRING_LENGTH = 20_000_000
+MAX_KEY_LENGTH = 50_000
+MAX_DIGITS = 1000
+MAX_DEPTH = 999
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
 _END_MARK = "end-of-text-7c1e9b52"
 _STRING_LEAF = re.compile(r"(:\s*|array<)string\b")
 
@@ -51,14 +55,37 @@ def with_document(rows: DataFrame, name: str, text: ColumnOrName, shape: str) ->
     filters. This also switches the session to accept repeated keys in JSON objects, which
     Spark offers only as a session setting.
 
-    A text that fails to parse and is long enough to have hit the parser's limits stops the run,
-    since it may be a valid document that would otherwise vanish from every listing.
+    A text beyond the parser's limits is null too. `exceeded_limit` tells it from a damaged one.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    too_long = F.raise_error(f"A JSON text of over {MAX_STRING_LENGTH} bytes could not be parsed.")
-    refusal = F.when(F.octet_length(text) > MAX_STRING_LENGTH, too_long)
-    document = F.coalesce(parse_document(text, shape), refusal)
-    return rows.withColumn(name, F.explode(F.array(document)))
+    return rows.withColumn(name, F.explode(F.array(parse_document(text, shape))))
+
+
+def exceeded_limit(text: ColumnOrName) -> Column:
+    """Why an unreadable text may be valid JSON nonetheless, or null if it is surely damaged.
+
+    That is 'too_large', 'too_deep', 'long_key' or 'long_number'. Ask only about texts that failed to
+    parse, since this costs more than parsing.
+    """
+
+    def deeper(depths: Column, bracket: Column) -> Column:
+        now = depths[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(now, F.greatest(now, depths[1]))
+
+    def is_long_key(token: Column) -> Column:
+        return (F.length(token) > MAX_KEY_LENGTH + len('"":')) & token.endswith(":")
+
+    strings = F.regexp_extract_all(text, F.lit(rf"{_STRING}\s*:?"), 0)
+    outside_strings = F.regexp_replace(text, _STRING, " ")
+    brackets = F.split(F.regexp_replace(outside_strings, r"[^\[\]{}]+", ""), "")
+    return first_label(
+        {
+            "too_large": F.octet_length(text) > MAX_STRING_LENGTH,
+            "too_deep": F.aggregate(brackets, F.lit([0, 0]), deeper)[1] > MAX_DEPTH,
+            "long_key": F.exists(strings, is_long_key),
+            "long_number": outside_strings.rlike(rf"(?<![\d.])[\d.]{{{MAX_DIGITS + 1}}}"),
+        }
+    )
 
 
 def string(value: ColumnOrName) -> Column:
@@ -87,12 +114,6 @@ def members(value: ColumnOrName) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def with_member(value: Column, name: str, member: Column) -> Column:
-    """A variant object in which the member `name` is the variant `member`."""
-    others = F.map_filter(members(value), lambda key, _: key != name)
-    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), member)))
-
-
 def json_object(**fields: Column | str | int) -> Column:
     """A struct to be written as a JSON object. Plain values are constants."""
     return F.named_struct(*[F.lit(part) for field in fields.items() for part in field])

@@ -1,21 +1,26 @@
 """Changing the measures in model files.
 
-A file is edited as a variant. Only the objects on the way to a measure are taken apart, so
-unknown members keep their values and arrays their order.
+Spark brings each file together with its changes. The changes are then spliced into the file's
+text, so all else keeps its spelling, order and layout, and a diff shows only them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import entry_count, flat_map, let, or_empty, or_false
-from tenantlens.functions.json_text import string, with_document, with_member
+from tenantlens.functions.expressions import entry_count
+from tenantlens.functions.json_edits import Node, spliced
 
 
 def with_measures(files: DataFrame, updates: DataFrame, creations: DataFrame) -> DataFrame:
     """Each of `files` (model_id, text) as `model_json`, with counts of the changes made to it.
 
-    `updates` give the new measure_expression for a measure_name. `creations` also have a
-    table_name, and are appended in the order of `created_by`.
+    The texts must be valid JSON. `updates` give the new measure_expression for a measure_name.
+    `creations` also have a table_name, and are appended in the order of `created_by`. Files without
+    either are not sent to Python.
     """
     changes = updates.groupBy("model_id").agg(
         F.expr("map_from_entries(collect_set((measure_name, measure_expression))) AS changes")
@@ -24,77 +29,48 @@ def with_measures(files: DataFrame, updates: DataFrame, creations: DataFrame) ->
     wishes = creations.groupBy("model_id").agg(
         F.sort_array(F.collect_list(creation)).alias("wishes")
     )
-    joined = files.join(changes, "model_id", "left").join(wishes, "model_id", "left")
 
-    def fits(wish: Column) -> Column:
-        is_taken = or_false(F.array_contains("measure_names", wish.measure_name))
-        return F.array_contains("table_names", wish.table_name) & ~is_taken
+    @F.arrow_udf("updated_count long, created_count long, text string")
+    def edit(*columns: pa.Array) -> pa.Array:
+        fields = {"updated_count": pa.int64(), "created_count": pa.int64(), "text": pa.string()}
+        return pa.array(map(_edited, *(column.to_pylist() for column in columns)), pa.struct(fields))
 
-    updated = F.filter("measure_names", lambda name: F.map_contains_key("changes", name))
-    tables = F.to_variant_object(F.transform("tables", _edited_table))
-    model = with_member(F.try_variant_get("file", "$.model", "variant"), "tables", tables)
-    edited = F.to_json(with_member(F.col("file"), "model", model))
+    touched = F.expr("IF(changes IS NULL AND wishes IS NULL, '{}', text)")
+    additions = F.transform("wishes", lambda wish: wish.dropFields("created_by"))
     return (
-        with_document(joined, "file", "text", "variant")
-        .withColumn("tables", _entries(F.col("file"), "model.tables"))
-        .withColumns(
-            {
-                "table_names": F.transform("tables", _name),
-                "measure_names": F.transform(
-                    flat_map("tables", lambda table: _entries(table, "measures")), _name
-                ),
-            }
-        )
-        .withColumn("additions", F.filter(or_empty("wishes"), fits))
-        .withColumns(
-            {
-                "updated_count": entry_count(updated).cast("long"),
-                "created_count": entry_count("additions").cast("long"),
-            }
-        )
+        files.join(changes, "model_id", "left")
+        .join(wishes, "model_id", "left")
+        .withColumn("new", edit(touched, "changes", additions))
         .select(
             "model_id",
-            "updated_count",
-            "created_count",
-            (entry_count("wishes") - F.col("created_count")).alias("skipped_count"),
-            F.when(F.expr("updated_count + created_count > 0"), edited)
-            .otherwise(F.col("text"))
-            .alias("model_json"),
+            "new.updated_count",
+            "new.created_count",
+            (entry_count("wishes") - F.col("new.created_count")).alias("skipped_count"),
+            F.expr("IF(new.updated_count + new.created_count > 0, new.text, text) AS model_json"),
         )
     )
 
 
-def _edited_table(table: Column, place: Column) -> Column:
-    """A table with its measures updated and, if it is the first of its name, added to."""
-    own = F.filter(
-        "additions", lambda wish: F.array_position("table_names", wish.table_name) == place + 1
-    )
-    added = F.transform(
-        own,
-        lambda wish: F.to_variant_object(
-            F.struct(wish.measure_name.alias("name"), wish.measure_expression.alias("expression"))
-        ),
-    )
-    return let(
-        F.concat(F.transform(_entries(table, "measures"), _edited_measure), added),
-        lambda measures: F.when(
-            F.size(measures) > 0, with_member(table, "measures", F.to_variant_object(measures))
-        ).otherwise(table),
-    )
-
-
-def _edited_measure(measure: Column) -> Column:
-    return let(
-        F.try_element_at("changes", _name(measure)),
-        lambda text: F.when(text.isNull(), measure).otherwise(
-            with_member(measure, "expression", text.cast("variant"))
-        ),
-    )
-
-
-def _entries(parent: Column, path: str) -> Column:
-    return or_empty(F.try_variant_get(parent, f"$.{path}", "array<variant>"))
-
-
-def _name(entry: Column) -> Column:
-    return string(F.try_variant_get(entry, "$.name", "variant"))
+def _edited(
+    text: str, changes: Sequence[tuple[str, str]] | None, wishes: Sequence[dict] | None
+) -> tuple[int, int, str]:
+    model, expressions = Node(text).member("model"), dict(changes or ())
+    tables = model.entries("tables") if model else []
+    measures = [measure for table in tables for measure in table.entries("measures")]
+    updates = [
+        measure.setting("expression", expressions[_name(measure)])
+        for measure in measures
+        if _name(measure) in expressions
+    ]
+    taken, first_named = set(map(_name, measures)), {_name(one): one for one in reversed(tables)}
+    additions = defaultdict(list)
+    for table, name, expression in (wish.values() for wish in wishes or ()):
+        if table in first_named and name not in taken:
+            additions[table].append({"name": name, "expression": expression})
+    creations = [first_named[table].appending("measures", new) for table, new in additions.items()]
+    return len(updates), sum(map(len, additions.values())), spliced(text, updates + creations)
+
+
+def _name(entry: Node) -> str | None:
+    name = entry.member("name")
+    return name and name.string

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.functions.encoding import decode_payload
+from tenantlens.functions.encoding import decode_payload, payload_bytes
 from tenantlens.functions.expressions import first_label
-from tenantlens.functions.json_text import with_document
+from tenantlens.functions.json_text import exceeded_limit, with_document
 from tenantlens.operators.latest import latest_per_key
 
 REPORT_FILE = "report.json"
@@ -28,7 +28,8 @@ def backups(items: DataFrame, definitions: DataFrame, file_path: str) -> DataFra
     """Each item with the decoded text of its newest file, and a status that explains gaps.
 
     Columns: item_id, workspace_id, display_name, status ('ok', 'missing' or 'unreadable'),
-    fetched_at and text, which is null unless the status is 'ok'.
+    fetched_at and text, which is null unless the status is 'ok'. A file beyond the parser's limits
+    has that limit as its status, as `exceeded_limit` names it.
     """
     files = newest_fetches(definitions, file_path).drop("workspace_id")
     decoded = (
@@ -37,7 +38,8 @@ def backups(items: DataFrame, definitions: DataFrame, file_path: str) -> DataFra
         .join(files.hint("merge"), "item_id", "left")
         .withColumn("text", decode_payload("payload"))
     )
-    status = first_label({"missing": "fetched_at IS NULL", "unreadable": "root IS NULL"}, "ok")
+    settled = first_label({"missing": "fetched_at IS NULL", "ok": "root IS NOT NULL"})
+    status = F.coalesce(settled, exceeded_limit("text"), F.lit("unreadable"))
     return with_document(decoded, "root", "text", "struct<>").select(
         "item_id",
         "workspace_id",
@@ -46,3 +48,21 @@ def backups(items: DataFrame, definitions: DataFrame, file_path: str) -> DataFra
         "fetched_at",
         F.expr("IF(root IS NULL, NULL, text) AS text"),
     )
+
+
+def unreadable_files(definitions: DataFrame) -> DataFrame:
+    """The newest report and model files that no listing can read, each with its `reason`."""
+    files = definitions.where(F.col("file_path").isin(REPORT_FILE, MODEL_FILE))
+    newest = latest_per_key(files, ["item_id", "file_path"], ["fetched_at"])
+    decoded = newest.withColumn("text", decode_payload("payload"))
+    undecoded = {
+        "no_payload": "payload IS NULL",
+        "not_base64": F.isnull("text") & payload_bytes("payload").isNull(),
+        "not_utf8": "text IS NULL",
+    }
+    reason = F.coalesce(first_label(undecoded), exceeded_limit("text"), F.lit("not_a_json_object"))
+    return (
+        with_document(decoded, "root", "text", "struct<>")
+        .where("root IS NULL")
+        .select("item_id", "workspace_id", "file_path", "fetched_at", reason.alias("reason"))
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.operators.rowsets import union_all
+from tenantlens.sources.definitions import unreadable_files
 from tenantlens.sources.schemas import TABLES
 from tenantlens.sources.tenant import Tenant
 
@@ -15,3 +16,13 @@ def check_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         tenant[table].select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
         for table in TABLES
     )
+
+
+def unreadable_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say why each newest report or model file that the other jobs set aside cannot be read.
+
+    'no_payload', 'not_base64', 'not_utf8' and 'not_a_json_object' call for a new fetch. With
+    'too_large', 'too_deep', 'long_key' or 'long_number' the file may be valid, but is beyond what
+    Spark's JSON parser accepts.
+    """
+    return unreadable_files(Tenant(spark, data_dir)["item_definitions"])

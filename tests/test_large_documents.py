@@ -7,6 +7,7 @@ import pytest
 from tenantlens.functions.json_text import MAX_STRING_LENGTH
 from tenantlens.models import jobs as models
 from tenantlens.reports import jobs as reports
+from tenantlens.sources.jobs import unreadable_definitions
 from tenantlens.usage.jobs import field_usage
 from tests.tenants import fetch, item, payload, write_tenant
 
@@ -60,12 +61,32 @@ def test_every_part_of_a_large_document_is_listed(spark, data_dir, job):
     assert job(spark, data_dir).toArrow().num_rows == PARTS
 
 
-def test_a_string_beyond_the_parsers_limit_stops_the_run(spark, tenant_of):
-    def summary(*strings):
-        data_dir = tenant_of(item_definitions=[fetch("r", 0, payload({"notes": strings}))])
-        return reports.report_summary(spark, data_dir).collect()
+def test_files_beyond_the_parsers_limits_get_a_reason_and_stop_no_other(spark, tenant_of):
+    def nested(depth):
+        return '{"a":' * depth + '"]}"' + "}" * depth
 
+    # The oversized and the damaged texts are made up for the test.
     half = "x" * (MAX_STRING_LENGTH // 2 + 100_000)
-    assert len(summary(half, half)) == 1
-    with pytest.raises(Exception, match="could not be parsed"):
-        summary(half + half)
+    texts = {
+        "ok": [{"notes": [half, half]}, nested(999), {"k" * 50_000: int("9" * 1000)}],
+        "too_large": [{"notes": half + half}, '{"cut": "' + half + half],
+        "too_deep": [nested(1000)],
+        "long_key": [{"k" * 50_001: 1}],
+        "long_number": [{"n": int("9" * 1001)}],
+        "unreadable": [nested(999)[:-1], '{"a": "' + '[\\"' * 2000 + "9" * 2000, "[]"],
+    }
+    files = {f"{kind} {n}": text for kind, own in texts.items() for n, text in enumerate(own)}
+    data_dir = tenant_of(
+        workspace_items=[item(name, "Report", name) for name in files],
+        item_definitions=[fetch(name, 0, payload(text)) for name, text in files.items()],
+    )
+    statuses = {name: name.split()[0] for name in files}
+    backups = reports.get_report_json(spark, data_dir).select("report_id", "status")
+    assert dict(backups.collect()) == statuses
+    assert len(reports.report_summary(spark, data_dir).collect()) == len(texts["ok"])
+    reasons = dict(unreadable_definitions(spark, data_dir).select("item_id", "reason").collect())
+    assert reasons == {
+        name: status.replace("unreadable", "not_a_json_object")
+        for name, status in statuses.items()
+        if status != "ok"
+    }
