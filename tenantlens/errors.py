@@ -1,15 +1,20 @@
 """Turning Spark's errors into a line of a report, so that one bad item stops no other."""
 
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from logging import LogRecord
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _CONDITION = re.compile(r"\[[A-Z][A-Z_.0-9]{5,}\] .*")
-# The SQLSTATE classes of errors that a value causes, and of those that an expression raises itself.
-_VALUE_STATE = re.compile(r"SQLSTATE: (21|22|23|P0)")
+# The SQLSTATE classes of unsupported or wrong SQL, of bad values, and of errors that SQL raises.
+_QUERY_STATE = re.compile(r"SQLSTATE: (0A|21|22|23|42|P0)")
 
 
 def reason_of(error: Exception) -> str:
@@ -19,6 +24,21 @@ def reason_of(error: Exception) -> str:
     return causes[-1].partition(" SQLSTATE")[0].rstrip(".")
 
 
-def is_caused_by_values(error: Exception) -> bool:
-    """Whether a job failed over the values it met, and so would fail on any cluster."""
-    return bool(_VALUE_STATE.search(str(error)))
+def is_caused_by_query(error: Exception) -> bool:
+    """Whether a job failed over its SQL or the values it met, and so would on any cluster."""
+    return bool(_QUERY_STATE.search(str(error)))
+
+
+@contextmanager
+def unlogged_query_errors() -> Iterator[None]:
+    """Keep PySpark from logging a stack trace for each SQL error that this thread handles itself."""
+    logger, thread = PySparkLogger.getLogger("SQLQueryContextLogger"), threading.get_ident()
+
+    def is_foreign(record: LogRecord) -> bool:
+        return record.thread != thread
+
+    logger.addFilter(is_foreign)
+    try:
+        yield
+    finally:
+        logger.removeFilter(is_foreign)

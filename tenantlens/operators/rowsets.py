@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import ColumnOrName, as_column, quoted
 
-# A table name in braces, or a stretch of SQL in which braces are plain text.
-_TABLE_OR_TEXT = re.compile(
-    r"""\{(?P<table>[^{}'"]+)\}
-    | \b[rR]'[^']*' | \b[rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*`
-    | --[^\n]* | /\*.*?\*/""",
-    re.VERBOSE | re.DOTALL,
-)
+# Stretches of SQL in which brackets and braces are plain text: strings, quoted names and comments.
+SQL_TEXT = r"""\b[rR]'[^']*' | \b[rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*`
+    | --[^\n]* | /\*.*?\*/"""
+_TABLE_OR_TEXT = re.compile(r"""\{(?P<table>[^{}'"]+)\} | """ + SQL_TEXT, re.VERBOSE | re.DOTALL)
 
 
 def matching(rows: DataFrame, **wanted: Any) -> DataFrame:

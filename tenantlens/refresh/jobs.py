@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tenantlens.lakehouse.storage import live_tables
 from tenantlens.memory.segments import stored_sizes
+from tenantlens.plans.cache import SAVED_COLUMNS
 from tenantlens.refresh import durations, in_place, status
 from tenantlens.refresh.kinds import DEFAULT_REFRESH_TYPE
 from tenantlens.refresh.partitions import StoredModel
-from tenantlens.semantic.model import open_model
+from tenantlens.semantic import warming
+from tenantlens.semantic.model import open_model, open_stored_model
+from tenantlens.sinks.ordinary import OrdinaryTable
 from tenantlens.sinks.store import Store
 from tenantlens.sources.files import read_files
 from tenantlens.sources.items import MODEL, Selection
@@ -125,3 +128,37 @@ def refresh_lakehouse(
     refresh = in_place.prepare_refresh(tables, source, scope, refresh_type)
     refresh()
     return in_place.partition_rows(tables, scope)
+
+
+def refresh_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str,
+    refresh_type: str = "full",
+    rewarm: bool = True,
+    model_file: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Refresh a model's own copies of the data folder's tables, and restore its memory.
+
+    It saves which columns are in memory, frees them, refreshes the tables in `model_dir`, and only
+    then warms the saved set, which it returns. Without `rewarm`, that last step is left to the job
+    `warm_saved_columns`. If nothing is in memory, the set last saved in `output_dir` stands, so a
+    stopped run can simply be repeated.
+    """
+    model, store = open_stored_model(spark, model_dir, None, model_file), Store(spark, output_dir)
+    tables = {n: OrdinaryTable(spark, f"{model_dir}/{n}.parquet") for n in model.definition.tables}
+    refresh = in_place.prepare_refresh(
+        tables,
+        lambda name: read_files(spark, f"{data_dir}/{name}.parquet"),
+        dict.fromkeys(tables),
+        refresh_type,
+    )
+    if warming.resident_columns(model) or not store.table(SAVED_COLUMNS).exists():
+        warming.save_resident(model, store, model.key)
+    warming.release(model)
+    refresh()
+    if rewarm:
+        return warming.warm_saved(model, store, model.key)
+    return warming.saved_columns(store, model.key)

@@ -1,13 +1,23 @@
 """What a model file declares: tables, relationships, measures, perspectives and partitions."""
 
+import hashlib
 import json
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from graphlib import CycleError, TopologicalSorter
 from itertools import islice
 from typing import NamedTuple
 
-CITATION = re.compile(r"\[([^\[\]]+)\]")
+from tenantlens.operators.rowsets import SQL_TEXT
+
+# Brackets right after a value are a subscript and cite nothing. In a name, `]` is written twice.
+_NAME = r"(?:[^\]]|\]\])+"
+_REFERENCE_OR_TEXT = re.compile(
+    rf"""(?:'(?P<quoted>(?:[^']|'')+)' | \b(?P<bare>\w+)) \[(?P<column>(?!\[){_NAME})\]
+    | (?<![\w)\]`'"]) \[(?P<measure>{_NAME})\] | {SQL_TEXT}""",
+    re.VERBOSE | re.DOTALL,
+)
 _QUALIFIED_NAME = re.compile(r"(?:'(?P<quoted>.+?)'|(?P<bare>[^'\[]+))\[(?P<column>.+)\]", re.S)
 
 
@@ -49,6 +59,21 @@ class Measure:
     of: str
 
 
+@dataclass(frozen=True)
+class Aggregate:
+    """Any Spark SQL aggregate `expression` over one table's rows.
+
+    Besides the table's columns it may read `related` ones, under the names that they have there.
+    It may also read the measures that it `cites`, under their `working_name`, each with its value
+    for the row's group.
+    """
+
+    table: str
+    expression: str
+    related: Mapping[str, ModelColumn] = field(default_factory=dict)
+    cites: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class DerivedMeasure:
     """A SQL expression over other measures, which it cites as `[Name]`."""
@@ -56,6 +81,9 @@ class DerivedMeasure:
     formula: str
 
 
+AnyMeasure = Measure | Aggregate | DerivedMeasure
+
+
 @dataclass(frozen=True)
 class ModelDefinition:
     """The registry of a model.
@@ -66,7 +94,7 @@ class ModelDefinition:
 
     tables: Sequence[str]
     relationships: Sequence[Relationship] = ()
-    measures: Mapping[str, Measure | DerivedMeasure] = field(default_factory=dict)
+    measures: Mapping[str, AnyMeasure] = field(default_factory=dict)
     perspectives: Mapping[str, Sequence[str]] = field(default_factory=dict)
     partitions: Mapping[str, str] = field(default_factory=dict)
     control_totals: Mapping[str, str] = field(default_factory=dict)
@@ -85,8 +113,7 @@ class ModelDefinition:
             for link in parts.get("relationships", [])
         ]
         parts["measures"] = {
-            name: DerivedMeasure(**measure) if "formula" in measure else Measure(**measure)
-            for name, measure in parts.get("measures", {}).items()
+            name: _declared_measure(fields) for name, fields in parts.get("measures", {}).items()
         }
         return cls(**parts)
 
@@ -112,19 +139,35 @@ class ModelDefinition:
             raise ModelError(f"{problem} from table {start!r} to table {end!r}.")
         return routes[0]
 
-    def base_measures(self, name: str, citing: Sequence[str] = ()) -> dict[str, Measure]:
-        """The aggregates that a measure is, or is computed from, by name."""
-        if name in citing:
-            raise ModelError(f"Measure {name!r} is defined in terms of itself.")
-        if name not in self.measures:
-            raise ModelError(f"Unknown measure {name!r}.")
-        measure = self.measures[name]
-        if isinstance(measure, Measure):
-            return {name: measure}
-        found: dict[str, Measure] = {}
-        for cited in CITATION.findall(measure.formula):
-            found |= self.base_measures(cited, [*citing, name])
-        return found
+    def in_order(self, names: Iterable[str], through_aggregates: bool = False) -> list[str]:
+        """Some measures and those that their formulas cite, each after all that it needs."""
+        needs, pending = {}, list(names)
+        while pending:
+            if (name := pending.pop(0)) in needs:
+                continue
+            if name not in self.measures:
+                raise ModelError(f"Unknown measure {name!r}.")
+            measure, needs[name] = self.measures[name], ()
+            if isinstance(measure, DerivedMeasure):
+                needs[name] = citations(measure.formula)
+            elif through_aggregates and isinstance(measure, Aggregate):
+                needs[name] = measure.cites
+            pending += needs[name]
+        try:
+            return list(TopologicalSorter(needs).static_order())
+        except CycleError as error:
+            name = error.args[1][0]
+            raise ModelError(f"Measure {name!r} is defined in terms of itself.") from None
+
+    def base_measures(self, *names: str) -> dict[str, Measure | Aggregate]:
+        """The aggregates that some measures are, or are formulas over, by name."""
+        found = {name: self.measures[name] for name in self.in_order(names)}
+        return {name: one for name, one in found.items() if not isinstance(one, DerivedMeasure)}
+
+    def tables_behind(self, name: str) -> set[str]:
+        """The tables whose rows go into a measure, however indirectly."""
+        involved = self.in_order([name], through_aggregates=True)
+        return {measure.table for measure in self.base_measures(*involved).values()}
 
     def _routes(self, start: str, end: str, visited: set[str]) -> Iterator[list[Relationship]]:
         if start == end:
@@ -135,3 +178,38 @@ class ModelDefinition:
             if link.active and link.many.table == start and step not in visited:
                 for rest in self._routes(step, end, visited | {step}):
                     yield [link, *rest]
+
+
+def replace_references(
+    expression: str,
+    measure: Callable[[str], str],
+    column: Callable[[ModelColumn], str | None] = lambda _: None,
+) -> str:
+    """Put SQL in the place of each `[Measure]` and `Table[Column]`, unless `column` gives None."""
+
+    def replaced(match: re.Match) -> str:
+        if match["measure"]:
+            return measure(match["measure"].replace("]]", "]"))
+        if match["column"]:
+            table = match["bare"] or match["quoted"].replace("''", "'")
+            return column(ModelColumn(table, match["column"].replace("]]", "]"))) or match[0]
+        return match[0]
+
+    return _REFERENCE_OR_TEXT.sub(replaced, expression)
+
+
+def citations(expression: str) -> list[str]:
+    """The distinct measures that an expression cites."""
+    found = (match["measure"] for match in _REFERENCE_OR_TEXT.finditer(expression))
+    return list(dict.fromkeys(name.replace("]]", "]") for name in found if name))
+
+
+def working_name(*names: str) -> str:
+    """A column name that stands for exactly these names, although Spark ignores their case."""
+    return "_" + hashlib.sha256(json.dumps(names).encode()).hexdigest()[:16]
+
+
+def _declared_measure(fields: Mapping[str, str]) -> AnyMeasure:
+    if "formula" in fields:
+        return DerivedMeasure(**fields)
+    return Aggregate(**fields) if "expression" in fields else Measure(**fields)

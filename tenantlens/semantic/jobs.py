@@ -4,14 +4,20 @@ The data folder holds the model's tables and `model_file` defines the model. The
 all options fit the bundled sales model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.operators.rowsets import literal_rows, preview, run_sql
-from tenantlens.semantic import statistics, summaries, warming
-from tenantlens.semantic.model import open_model
+from tenantlens.scratch import staged
+from tenantlens.semantic import integrity, statistics, summaries, warming
+from tenantlens.semantic.definition import ModelColumn, Relationship
+from tenantlens.semantic.formulas import StoredMeasure
+from tenantlens.semantic.model import open_model, open_stored_model
+from tenantlens.semantic.registry import ModelRegistry, evaluate_each
+from tenantlens.sinks.store import Store
 
 _ORDERS_BY_SEGMENT = """
 SELECT c_mktsegment, o_orderstatus, count(*) AS order_count, max(o_totalprice) AS largest_order
@@ -173,9 +179,9 @@ def warm_data_tables(
 ) -> DataFrame:
     """Hold a perspective's columns in memory until `clear_data_tables` or the session's end."""
     model = open_model(spark, data_dir, model_file)
-    tables = warming.perspective_tables(model, perspective, add_keys)
-    warming.warm(tables)
-    return warming.describe(tables)
+    columns = model.perspective_columns(perspective, add_keys)
+    warming.warm(model, columns)
+    return warming.describe(model, columns)
 
 
 def clear_data_tables(
@@ -188,6 +194,154 @@ def clear_data_tables(
 ) -> DataFrame:
     """Release what `warm_data_tables` holds for the same options, and name the tables."""
     model = open_model(spark, data_dir, model_file)
-    tables = warming.perspective_tables(model, perspective, add_keys)
-    warming.release(tables)
-    return literal_rows(spark, [{"table_name": name} for name in tables], "table_name string")
+    columns = model.perspective_columns(perspective, add_keys)
+    warming.release(model, columns)
+    return literal_rows(spark, [{"table_name": name} for name in columns], "table_name string")
+
+
+def warm_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Sequence[str],
+    model: str | None = None,
+    model_file: str | None = None,
+) -> DataFrame:
+    """Bring any columns into cluster memory, and list all that the model then holds.
+
+    Here and in the other jobs on memory, `model` names a subfolder if the data folder has one per
+    model. Memory lasts as long as the Spark application.
+    """
+    stored = open_stored_model(spark, data_dir, model, model_file)
+    warming.warm(stored, warming.by_table([stored.column(text) for text in columns]))
+    return warming.listing(stored, warming.resident_columns(stored))
+
+
+def model_memory(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, model_file: str | None = None
+) -> DataFrame:
+    """Show which of a model's columns are in memory now, with the rows and values held there."""
+    return staged(warming.memory_report(open_stored_model(spark, data_dir, model, model_file)))
+
+
+def save_model_memory(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str,
+    model: str | None = None,
+    model_file: str | None = None,
+) -> DataFrame:
+    """Store which columns a model holds in memory, for `warm_saved_columns` to bring them back."""
+    stored = open_stored_model(spark, data_dir, model, model_file)
+    return warming.save_resident(stored, Store(spark, output_dir), stored.key)
+
+
+def warm_saved_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str,
+    model: str | None = None,
+    model_id: str | None = None,
+    model_file: str | None = None,
+) -> DataFrame:
+    """Bring the columns that `save_model_memory` stored in `output_dir` back into memory.
+
+    With `model_id`, it warms the set that `warm_resident_columns` saved for that model of the
+    service instead. Saved columns that no longer exist have the `status` 'missing'.
+    """
+    stored = open_stored_model(spark, data_dir, model, model_file)
+    return warming.warm_saved(stored, Store(spark, output_dir), model_id or stored.key)
+
+
+def clear_model_memory(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, model_file: str | None = None
+) -> DataFrame:
+    """Free all memory of one model, and list the columns that it held. Other models keep theirs."""
+    stored = open_stored_model(spark, data_dir, model, model_file)
+    return warming.listing(stored, warming.release(stored))
+
+
+def create_measure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str,
+    name: str,
+    expression: str,
+    output_dir: str,
+    model_id: str = "sales",
+    model_file: str | None = None,
+) -> DataFrame:
+    """Add a measure to `measure_registry`, unless its name exists or its table does not.
+
+    `expression` is any aggregate in Spark SQL, such as `percentile(l_quantity, 0.9)`. It may cite
+    other measures as `[Name]`, and columns of related tables as `part[p_size]`.
+    """
+    tables = open_model(spark, data_dir, model_file).definition.tables
+    stored = ModelRegistry(Store(spark, output_dir), model_id)
+    return stored.create(StoredMeasure(name, table, expression), tables)
+
+
+def update_measure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name: str,
+    expression: str,
+    output_dir: str,
+    model_id: str = "sales",
+) -> DataFrame:
+    """Give a measure in `measure_registry` a new expression. Those that cite it follow."""
+    return ModelRegistry(Store(spark, output_dir), model_id).update(name, expression)
+
+
+def evaluate_registry(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str,
+    model_id: str = "sales",
+    measures: Sequence[str] | None = None,
+    group_by: Sequence[str] = (),
+    relationships: Sequence[str] = (),
+    model_file: str | None = None,
+) -> DataFrame:
+    """Evaluate the measures of the `measure_registry` in `output_dir`, by default all of a model.
+
+    Each gives a row per group with the `status` 'ok', or else a single 'invalid' row whose `problem`
+    says why. An invalid measure stops no other.
+    """
+    model = open_model(spark, data_dir, model_file, relationships)
+    stored = ModelRegistry(Store(spark, output_dir), model_id).measures()
+    return evaluate_each(model, stored, group_by, measures)
+
+
+def check_relationships(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    also: Mapping[str, str] | None = None,
+    model_file: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Find the keys that match nothing, or several rows, in any of a model's relationships.
+
+    Run it after a load or refresh. `also` maps many-side columns to one-side columns, to try
+    relationships that the model does not declare. Every offending key goes to
+    `relationship_violations` with its rows. Null keys are counted but allowed.
+    """
+    model = open_model(spark, data_dir, model_file)
+    proposed = [
+        Relationship(many, ModelColumn.parse(many), ModelColumn.parse(one))
+        for many, one in (also or {}).items()
+    ]
+    links = [*model.definition.relationships, *proposed]
+    model = model.redefined(replace(model.definition, relationships=links))
+    return integrity.check_relationships(model, Store(spark, output_dir))
+
+
+def check_sales_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the sales model's relationships, and whether orders could point to their lines."""
+    return check_relationships(spark, data_dir, also={"orders[o_orderkey]": "lineitem[l_orderkey]"})

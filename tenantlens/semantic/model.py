@@ -1,9 +1,10 @@
 """A model definition together with its data."""
 
 import re
+import uuid
 from collections.abc import Callable, Collection, Iterable
+from dataclasses import replace
 from importlib import resources
-from itertools import product
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,38 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import quoted
 from tenantlens.semantic.definition import ModelColumn, ModelDefinition, ModelError
+from tenantlens.semantic.residency import ModelMemory
 from tenantlens.session import run_concurrently
+from tenantlens.sinks.folders import Folder
 from tenantlens.sinks.tables import PartitionedTable
 
+_ALL_COLUMNS = re.compile(r"\*\s*(?:[,)]|except\b)", re.IGNORECASE)
+
 
 class SemanticModel:
-    """Opens the tables of `definition` through `read` as they are needed, each once."""
+    """Opens the tables of `definition` through `read` as they are needed, each once.
+
+    Models with the same `key` share what any of them has brought into cluster memory.
+    """
 
     def __init__(
-        self, spark: SparkSession, definition: ModelDefinition, read: Callable[[str], DataFrame]
+        self,
+        spark: SparkSession,
+        definition: ModelDefinition,
+        read: Callable[[str], DataFrame],
+        key: str | None = None,
     ):
         self.spark = spark
         self.definition = definition
+        self.key = key or uuid.uuid4().hex
+        self.memory = ModelMemory(spark, self.key)
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
+    def redefined(self, definition: ModelDefinition) -> "SemanticModel":
+        """The same data and memory under another definition."""
+        return SemanticModel(self.spark, definition, self.table, self.key)
+
     def table(self, name: str) -> DataFrame:
         """All rows and columns of a table."""
         if name not in self.definition.tables:
@@ -58,18 +76,14 @@ class SemanticModel:
 
     def covering(self, name: str, columns: Collection[str]) -> DataFrame:
         """A table's rows with at least `columns`, from memory if any job has warmed those."""
-        rows = self.table(name)
-        for perspective, add_keys in product(self.definition.perspectives, (True, False)):
-            held = self.perspective_columns(perspective, add_keys).get(name)
-            if held and set(columns) <= set(held) <= set(rows.columns):
-                warmed = rows.select(*map(quoted, held))
-                if warmed.storageLevel.useMemory:
-                    return warmed
-        return rows
+        held = self.memory.held(name)
+        return held if held is not None and set(columns) <= set(held.columns) else self.table(name)
 
     def mentioned(self, name: str, expressions: Iterable[str]) -> list[str]:
         """The columns of a table that SQL expressions may read: those whose names they hold."""
         text = " ".join(expressions).replace("``", "`")
+        if _ALL_COLUMNS.search(re.sub(r"(?i)count\s*\(\s*\*\s*\)", "", text)):
+            return self.table(name).columns
         return [
             column
             for column in self.table(name).columns
@@ -78,7 +92,10 @@ class SemanticModel:
 
     def column(self, text: str) -> ModelColumn:
         """Resolve `'Table'[Column]` or `Table[Column]`."""
-        column = ModelColumn.parse(text)
+        return self.require(ModelColumn.parse(text))
+
+    def require(self, column: ModelColumn) -> ModelColumn:
+        """The column itself. Raises `ModelError` if the model lacks it."""
         if column.name not in self.table(column.table).columns:
             raise ModelError(f"Table {column.table!r} has no column {column.name!r}.")
         return column
@@ -97,12 +114,27 @@ def open_model(
 ) -> SemanticModel:
     """The model that `model_file` defines over the `<table>.parquet` data in `data_dir`.
 
-    Without a file this is the bundled sales model. The named `relationships` are activated.
+    Without a file this is the bundled sales model. The named `relationships` are activated. A model
+    is known by its folder and its file, so two files over one folder have separate memory.
     """
     file = Path(model_file) if model_file else resources.files(__package__) / "sales_model.json"
     definition = ModelDefinition.from_json(file.read_text(encoding="utf-8"))
+    folder = Folder(spark, data_dir).full_path()
     return SemanticModel(
         spark,
         definition.activating(relationships),
         lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"),
+        f"{folder} ({file.resolve()})" if model_file else folder,
     )
+
+
+def open_stored_model(
+    spark: SparkSession, data_dir: str, model: str | None = None, model_file: str | None = None
+) -> SemanticModel:
+    """`open_model` for the subfolder `model`, if one is named, with just the tables that it holds."""
+    folder = f"{data_dir}/{model}" if model else data_dir
+    whole, files = open_model(spark, folder, model_file), Folder(spark, folder)
+    stored = [name for name in whole.definition.tables if files.contains(f"{name}.parquet")]
+    if not stored:
+        raise ModelError(f"{folder} holds none of the model's tables.")
+    return whole.redefined(replace(whole.definition, tables=stored))

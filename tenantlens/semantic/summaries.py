@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from tenantlens.functions.expressions import quoted
 from tenantlens.operators.joins import lookup
 from tenantlens.operators.ordering import top_ranked
 from tenantlens.operators.rowsets import union_all
+from tenantlens.scratch import staged
 from tenantlens.semantic.definition import (
-    CITATION,
+    Aggregate,
     Measure,
     ModelColumn,
-    ModelDefinition,
     ModelError,
     Relationship,
+    replace_references,
+    working_name,
 )
 from tenantlens.semantic.model import SemanticModel
 
@@ -32,7 +34,7 @@ _TWO_STEP = {
 }
 
 # Group columns by the working name they have until the result is labelled.
-_Groups = Mapping[str, ModelColumn]
+Groups = Mapping[str, ModelColumn]
 
 
 def summarize(
@@ -49,25 +51,61 @@ def summarize(
         return distinct_values(model, group_by)
     if not isinstance(measures, Mapping):
         measures = {column_name(name): name for name in measures}
-    definition = model.definition
-    by_table: dict[str, dict[str, Measure]] = defaultdict(dict)
-    for wanted in measures.values():
-        for name, measure in definition.base_measures(wanted).items():
-            by_table[measure.table][name] = measure
+    starts = {base.table for base in model.definition.base_measures(*measures.values()).values()}
     ends = [ModelColumn.parse(text).table for text in group_by]
-    routes = [definition.route(start, end) for start in by_table for end in ends]
-    model.tables([*by_table, *(link.one.table for route in routes for link in route)])
+    routes = [model.definition.route(start, end) for start in starts for end in ends]
+    model.tables([*starts, *(link.one.table for route in routes for link in route)])
 
-    groups = {f"_group{place}": model.column(text) for place, text in enumerate(group_by)}
-    rows = union_all(_aggregate(model, table, groups, own) for table, own in by_table.items())
-    if len(by_table) > 1:
+    groups = group_columns(model, group_by)
+    rows = measure_values(model, groups, measures.values())
+    values = [working_name(name) for name in measures.values()]
+    if groups:
+        rows = rows.where(" OR ".join(f"{value} IS NOT NULL" for value in values))
+    return rows.select(*groups, *values).toDF(*group_labels(groups), *measures)
+
+
+def measure_values(model: SemanticModel, groups: Groups, names: Collection[str]) -> DataFrame:
+    """The group columns, and each of the named measures under its `working_name`.
+
+    The column `reach_of(table)` is true for the groups that a measured table's rows reach. Measures
+    of one table share a pass over it, unless they need the values of others first.
+    """
+    bases, passes = model.definition.base_measures(*names), defaultdict(dict)
+    for name, measure in bases.items():
+        passes[measure.table, type(measure), getattr(measure, "cites", ())][name] = measure
+    results = []
+    for (table, kind, _), own in passes.items():
+        aggregate = _aggregate if kind is Measure else _aggregate_expressions
+        values = aggregate(model, table, groups, own).toDF(*groups, *map(working_name, own))
+        results.append(values.withColumn(reach_of(table), F.lit(True)))
+    rows = union_all(results)
+    if len(passes) > 1:
         values = [name for name in rows.columns if name not in groups]
-        rows = rows.groupBy(*groups).agg(*[F.max(quoted(name)).alias(name) for name in values])
+        rows = rows.groupBy(*groups).agg(*[F.max(name).alias(name) for name in values])
+    for name in model.definition.in_order(names):
+        if name not in bases:
+            formula = replace_references(model.definition.measures[name].formula, working_name)
+            rows = rows.withColumn(working_name(name), F.expr(formula))
+    return rows
 
-    formulas = {label: _formula(definition, name) for label, name in measures.items()}
-    if groups:
-        rows = rows.where(" OR ".join(f"{formula} IS NOT NULL" for formula in formulas.values()))
-    return rows.selectExpr(*groups, *formulas.values()).toDF(*_labels(groups), *formulas)
+
+def reach_of(table: str) -> str:
+    """The column of `measure_values` that marks the groups which a table's rows reach."""
+    return working_name(table, "rows", "reach")
+
+
+def group_columns(model: SemanticModel, group_by: Sequence[str]) -> Groups:
+    """Resolve columns to group by."""
+    return {f"_group{place}": model.column(text) for place, text in enumerate(group_by)}
+
+
+def group_labels(groups: Groups) -> list[str]:
+    """Result names for group columns. Names that occur twice get their table in front."""
+    names = [column.name for column in groups.values()]
+    return [
+        column.name if names.count(column.name) == 1 else f"{column.table}_{column.name}"
+        for column in groups.values()
+    ]
 
 
 def distinct_values(model: SemanticModel, group_by: Sequence[str]) -> DataFrame:
@@ -104,7 +142,7 @@ def column_name(measure: str) -> str:
 
 
 def _aggregate(
-    model: SemanticModel, table: str, groups: _Groups, measures: Mapping[str, Measure]
+    model: SemanticModel, table: str, groups: Groups, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """One table's measures by the group columns.
 
@@ -133,12 +171,33 @@ def _aggregate(
     else:
         finals = [_one_step(measure, name) for name, measure in inputs.items()]
         rows = _attach(model, rows, branches)
-    return rows.groupBy(*groups).agg(*map(F.expr, finals)).toDF(*groups, *measures)
+    return rows.groupBy(*groups).agg(*map(F.expr, finals))
+
+
+def _aggregate_expressions(
+    model: SemanticModel, table: str, groups: Groups, measures: Mapping[str, Aggregate]
+) -> DataFrame:
+    """Arbitrary aggregates of one table. Nothing is known about them, so all joins come first."""
+    expressions = [measure.expression for measure in measures.values()]
+    related = {name: far for measure in measures.values() for name, far in measure.related.items()}
+    own, branches = _branches(model, table, {**groups, **related})
+    keys = {**own, **{key: link.many.name for key, (link, _) in branches.items()}}
+    rows = model.covering(table, [*keys.values(), *model.mentioned(table, expressions)])
+    rows = rows.withColumns({key: F.col(quoted(name)) for key, name in keys.items()})
+    rows = _attach(model, rows, branches)
+    cites = sorted({name for measure in measures.values() for name in measure.cites})
+    values = [working_name(name) for name in cites]
+    if cites:
+        # Inside a struct, a null group matches itself. Staging keeps a chain's plan from growing.
+        group = F.struct(F.lit(0), *groups).alias("_groups")
+        cited = staged(measure_values(model, groups, cites).select(group, *values))
+        rows = lookup(rows.select("*", group), cited, ["_groups"])
+    return rows.groupBy(*groups, *values).agg(*map(F.expr, expressions)).drop(*values)
 
 
 def _branches(
-    model: SemanticModel, table: str, groups: _Groups
-) -> tuple[dict[str, str], dict[str, tuple[Relationship, _Groups]]]:
+    model: SemanticModel, table: str, groups: Groups
+) -> tuple[dict[str, str], dict[str, tuple[Relationship, Groups]]]:
     """Sort group columns into the table's own and those behind each of its relationships."""
     own, behind = {}, defaultdict(dict)
     for name, column in groups.items():
@@ -149,7 +208,7 @@ def _branches(
     return own, {f"_key{place}": branch for place, branch in enumerate(behind.items())}
 
 
-def _dimension(model: SemanticModel, link: Relationship, groups: _Groups, key: str) -> DataFrame:
+def _dimension(model: SemanticModel, link: Relationship, groups: Groups, key: str) -> DataFrame:
     """A relationship's key, as `key`, with the group columns that lie behind it.
 
     The small far ends are joined first, so the many side meets each branch only once.
@@ -162,7 +221,7 @@ def _dimension(model: SemanticModel, link: Relationship, groups: _Groups, key: s
 
 
 def _attach(
-    model: SemanticModel, rows: DataFrame, branches: Mapping[str, tuple[Relationship, _Groups]]
+    model: SemanticModel, rows: DataFrame, branches: Mapping[str, tuple[Relationship, Groups]]
 ) -> DataFrame:
     """Join a table's rows to the group columns behind each of its keys."""
     for key, (link, beyond) in branches.items():
@@ -183,20 +242,3 @@ def _two_steps(inputs: Mapping[str, Measure]) -> tuple[list[str], list[str]]:
         partials += [f"{step}({column}) AS {column}_{step}" for step in steps]
         finals.append(combine.format(*[f"{column}_{step}" for step in steps], column=column))
     return partials, finals
-
-
-def _formula(definition: ModelDefinition, name: str) -> str:
-    """A measure as SQL over the columns of the base measures."""
-    measure = definition.measures[name]
-    if isinstance(measure, Measure):
-        return quoted(name)
-    return "(" + CITATION.sub(lambda cited: _formula(definition, cited[1]), measure.formula) + ")"
-
-
-def _labels(groups: _Groups) -> list[str]:
-    """Result names for group columns. Names that occur twice get their table in front."""
-    names = [column.name for column in groups.values()]
-    return [
-        column.name if names.count(column.name) == 1 else f"{column.table}_{column.name}"
-        for column in groups.values()
-    ]

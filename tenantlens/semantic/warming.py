@@ -1,13 +1,33 @@
-"""Holding the columns of a perspective in cluster memory."""
+"""Bringing a model's columns into cluster memory, saving which are there, and freeing them."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.functions.expressions import or_zero, quoted
-from tenantlens.operators.rowsets import union_all
+from tenantlens.functions.text import qualified_name
+from tenantlens.operators.rowsets import literal_rows, union_all
+from tenantlens.plans.cache import SAVED_COLUMNS
+from tenantlens.semantic.definition import ModelColumn
 from tenantlens.semantic.model import SemanticModel
+from tenantlens.semantic.statistics import exact_cardinalities
+from tenantlens.sinks.store import Store
+
+# Column names by table.
+ColumnSet = Mapping[str, Collection[str]]
+
+_SAVED = """model_id string, table_name string, column_name string, dax_object_name string,
+    is_resident boolean, temperature double"""
+
+
+def by_table(columns: Iterable[ModelColumn]) -> dict[str, set[str]]:
+    """Sort columns into their tables."""
+    tables = defaultdict(set)
+    for column in columns:
+        tables[column.table].add(column.name)
+    return dict(tables)
 
 
 def perspective_tables(
@@ -15,37 +35,116 @@ def perspective_tables(
 ) -> dict[str, DataFrame]:
     """Each table of a perspective, cut down to its columns in that perspective."""
     return {
-        table: model.table(table).select(*map(quoted, columns))
+        table: model.memory.entry_for(model.table(table), columns)
         for table, columns in model.perspective_columns(perspective, add_keys).items()
     }
 
 
-def warm(tables: Mapping[str, DataFrame]) -> None:
-    """Load `perspective_tables` into memory, one table at a time to spare the cluster.
+def warm(model: SemanticModel, columns: ColumnSet) -> None:
+    """Load columns into memory, one table at a time to spare the cluster.
 
-    Later jobs of the session find them there. Blocks that are lost with an executor are read
-    from the files again.
+    Later summaries that need no other columns of a table read it from there. Blocks that are lost
+    with an executor are read from the files again.
     """
-    for rows in tables.values():
-        rows.persist().count()
+    for table in sorted(columns):
+        model.memory.hold(table, model.table(table), columns[table])
+
+
+def release(model: SemanticModel, columns: ColumnSet | None = None) -> dict[str, list[str]]:
+    """Free some columns, by default all, and return those that were in memory."""
+    freed = {}
+    for table, held in resident_columns(model).items():
+        kept = set() if columns is None else set(held) - set(columns.get(table, ()))
+        if len(kept) < len(held):
+            freed[table] = sorted(set(held) - kept)
+            model.memory.release(table)
+            warm(model, {table: kept} if kept else {})
+    return freed
+
+
+def resident_columns(model: SemanticModel) -> dict[str, list[str]]:
+    """The columns that are in memory now."""
+    return {table: rows.columns for table, rows in _held_tables(model).items()}
+
+
+def listing(model: SemanticModel, columns: ColumnSet) -> DataFrame:
+    """A set of columns as rows of (table_name, column_name)."""
+    rows = [{"table_name": table, "column_name": name} for table in columns for name in columns[table]]
+    return literal_rows(model.spark, rows, "table_name string, column_name string")
+
+
+def save_resident(model: SemanticModel, store: Store, model_id: str) -> DataFrame:
+    """Store which columns are in memory now, in place of the set saved for this model before."""
+    fields = {
+        "model_id": F.lit(model_id),
+        "dax_object_name": qualified_name("table_name", "column_name"),
+        "is_resident": F.lit(True),
+    }
+    rows = listing(model, resident_columns(model)).withColumns(fields)
+    key = literal_rows(model.spark, [{"model_id": model_id}], "model_id string")
+    store.publish(SAVED_COLUMNS, union_all([literal_rows(model.spark, [], _SAVED), rows]), key)
+    return saved_columns(store, model_id)
+
+
+def saved_columns(store: Store, model_id: str) -> DataFrame:
+    """The set that was last saved for a model, as rows of (table_name, column_name)."""
+    saved = store.table(SAVED_COLUMNS).read().where(F.col("model_id") == model_id)
+    return saved.select("table_name", "column_name").dropna().distinct()
+
+
+def warm_saved(model: SemanticModel, store: Store, model_id: str) -> DataFrame:
+    """Warm a saved set. A column's `status` is 'warmed', or 'missing' if the model has lost it."""
+    wanted = by_table(ModelColumn(*row) for row in saved_columns(store, model_id).collect())
+    tables = model.tables(table for table in wanted if table in model.definition.tables)
+    present = {
+        table: names for table, rows in tables.items() if (names := wanted[table] & {*rows.columns})
+    }
+    warm(model, present)
+    missing = {table: names - present.get(table, set()) for table, names in wanted.items()}
+    outcomes = {"warmed": present, "missing": missing}
+    return union_all(
+        listing(model, columns).withColumn("status", F.lit(status))
+        for status, columns in outcomes.items()
+    )
 
 
-def release(tables: Mapping[str, DataFrame]) -> None:
-    """Drop `perspective_tables` from memory, whichever job of this session warmed them."""
-    for rows in tables.values():
-        rows.unpersist()
+def memory_report(model: SemanticModel) -> DataFrame:
+    """Every column, whether it `is_resident`, and then its rows and distinct values in memory."""
+    held = _held_tables(model)
+    columns = listing(model, {table: rows.columns for table, rows in model.tables().items()})
+    figures = [literal_rows(model.spark, [], "row_count bigint, cardinality bigint"), columns]
+    if held:
+        figures.append(exact_cardinalities(held))
+    for table, rows in held.items():
+        counted = rows.select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+        figures.append(counted.withColumn("column_name", F.explode(F.lit(rows.columns))))
+    return (
+        union_all(figures)
+        .groupBy(*columns.columns)
+        .agg(
+            F.expr("count(row_count) > 0 AS is_resident"),
+            F.max("row_count").alias("row_count"),
+            F.max("cardinality").alias("cardinality"),
+        )
+    )
 
 
-def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
+def describe(model: SemanticModel, columns: ColumnSet) -> DataFrame:
     """Per table: its column names, its rows, and the distinct value combinations among them."""
     return union_all(
-        rows.groupBy(*map(quoted, rows.columns))
+        model.covering(table, names)
+        .groupBy(*map(quoted, names))
         .agg(F.count("*").alias("_copies"))
         .select(
-            F.lit(name).alias("table_name"),
-            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.lit(table).alias("table_name"),
+            F.lit(",".join(names)).alias("column_names"),
             or_zero(F.sum("_copies")).alias("row_count"),
             F.count("*").alias("combination_count"),
         )
-        for name, rows in tables.items()
+        for table, names in columns.items()
     )
+
+
+def _held_tables(model: SemanticModel) -> dict[str, DataFrame]:
+    found = {table: model.memory.held(table) for table in model.definition.tables}
+    return {table: rows for table, rows in found.items() if rows is not None}

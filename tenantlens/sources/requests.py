@@ -1,8 +1,9 @@
 """Users' requests: the arguments they call jobs with, from the log or given directly."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,17 +53,19 @@ def never_changed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "timestamp(NULL) AS requested_at", "bigint(NULL) AS request_id")
 
 
-def stamped(tenant: Tenant, log: str, requests: Sequence[Mapping[str, object]]) -> DataFrame:
-    """Requests as rows of the raw table `log`, made just now.
+def new_stamps() -> Iterator[dict[str, object]]:
+    """The `requested_at` and `request_id` for requests that are made just now.
 
-    Their ids are negative, unlike the log's, and follow the clock in nanoseconds, so they rise
+    The ids are negative, unlike the log's, and follow the clock in nanoseconds, so they rise
     within a call and differ from those of earlier calls.
     """
     now = datetime.now(UTC).isoformat()
-    rows = [
-        dict(request, request_id=number, requested_at=now)
-        for number, request in enumerate(requests, start=time.time_ns() - 2**63)
-    ]
+    return ({"requested_at": now, "request_id": number} for number in count(time.time_ns() - 2**63))
+
+
+def stamped(tenant: Tenant, log: str, requests: Sequence[Mapping[str, object]]) -> DataFrame:
+    """Requests as rows of the raw table `log`, made just now."""
+    rows = [{**request, **stamp} for request, stamp in zip(requests, new_stamps(), strict=False)]
     return literal_rows(tenant.spark, rows, TABLES[log])
 
 

@@ -146,10 +146,10 @@ def test_warmed_columns_are_used_and_change_no_result(model):
         "city": ["land", "name"],
         "land": ["id", "name"],
     }
-    warming.warm(tables)
+    warming.warm(model, model.perspective_columns("Places", add_keys=True))
     assert "InMemoryTableScan" in query()._jdf.queryExecution().executedPlan().toString()
     assert rows_of(query()) == cold
-    warming.release(tables)
+    warming.release(model)
     assert rows_of(query()) == cold
 
 
