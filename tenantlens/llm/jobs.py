@@ -71,11 +71,13 @@ def domain_mix(
     """Give each document the sampling rate that brings the corpus to the target weights.
 
     The domains are learned from the documents in `labels`: the values of `domain_column` for
-    those of good quality, and "low_quality" for the others.
+    those of good quality, and "low_quality" for the others. That one's target is 0 unless it is
+    given. Other domains without a target keep their share.
     """
     docs = read_table(spark, data_dir, "documents")
     labels = mixing.quality_domains(docs, read_table(spark, data_dir, "labels"), domain_column)
-    rated = mixing.fit_rates(docs, mixing.fit_domain_model(docs, labels), targets, budget, max_rate)
+    model, weights = mixing.fit_domain_model(docs, labels), {mixing.LOW_QUALITY: 0.0, **targets}
+    rated = mixing.fit_rates(docs, model, weights, budget, max_rate)
     return rated.select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
 
 
@@ -133,10 +135,17 @@ def document_languages(spark: SparkSession, data_dir: str, *, dimensions: int =
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
-def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each document against the corpus's prose in its language, and say if it is kept."""
+def document_quality(
+    spark: SparkSession, data_dir: str, *, common_words: int = 16, guessed_languages: int = 256
+) -> DataFrame:
+    """Measure each document against the corpus's prose in its language, and say if it is kept.
+
+    A document without a language is tried against the `guessed_languages` largest ones.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return quality.judge_quality(docs, quality.fit_references(docs)).drop("text", "lang")
+    references = quality.fit_references(docs, common_words)
+    judged = quality.judge_quality(docs, references, guessed_languages=guessed_languages)
+    return judged.drop("text", "lang")
 
 
 def document_shards(

@@ -21,7 +21,6 @@ from tenantlens.llm.batches import slices
 from tenantlens.llm.corpus import whole_text, with_fields
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _CODE_POINT_BITS = 21
 _BLOCK_CHARACTERS = 1 << 20
@@ -40,7 +39,7 @@ def fit_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
     """Bundle all rows' `text` by their `lang`. Rows without a language or a letter add nothing.
 
     Tasks sum their own rows first, so only one vector per task and language is shuffled. The
-    sums are whole numbers and so do not depend on the partitioning.
+    sums are whole numbers and so do not depend on the partitioning. Every language gets a prototype.
     """
     if dimensions < 64 or dimensions % 8:
         raise ValueError("dimensions must be a multiple of 8, and at least 64.")
@@ -64,15 +63,12 @@ def fit_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
         .agg(F.sum("col").alias("total"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
-        .limit(MAX_LANGUAGES + 1)
-        .collect()
+        .toArrow()
+        .sort_by("lang")
     )
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    totals.sort()
-    vectors = np.array([vector for _, vector in totals], float).reshape(-1, dimensions)
+    vectors = totals[1].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return Prototypes([language for language, _ in totals], units)
+    return Prototypes(totals["lang"].to_pylist(), units)
 
 
 def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:

@@ -19,7 +19,6 @@ from tenantlens.functions.expressions import constant, let
 from tenantlens.llm.corpus import spare_name, uniform_draw, with_fields, words
 from tenantlens.scratch import Scratch
 
-MAX_DOMAINS = 64
 FEATURES = 4096
 LOW_QUALITY = "low_quality"
 
@@ -49,7 +48,8 @@ def fit_domain_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_
     """Learn the domains of `labels` (doc_id, domain) from the words of those documents.
 
     At most `max_examples` distinct labels are used, chosen by a hash of the id. Labels with a
-    null, or without a document, teach nothing. A document with two labels counts for both.
+    null, or without a document, teach nothing. A document with two labels counts for both. The
+    model has `FEATURES` numbers for each domain among the labels used.
     """
     chosen = (
         labels.select("doc_id", F.col("domain").cast("string"))
@@ -68,11 +68,8 @@ def fit_domain_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_
         .count()
         .groupBy("domain")
         .agg(F.map_from_entries(F.collect_list(F.struct("feature", "count"))))
-        .limit(MAX_DOMAINS + 1)
         .collect()
     )
-    if len(tallies) > MAX_DOMAINS:
-        raise ValueError(f"The labels name more than {MAX_DOMAINS} domains.")
     counts = {domain: Counter(tally) for domain, tally in sorted(tallies)}
     documents = [tally.pop(FEATURES) for tally in counts.values()]
     return DomainModel(
@@ -88,15 +85,15 @@ def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     Naive Bayes takes words for independent and so is far too sure of long texts. Dividing the
     evidence by the root of the length keeps mixed texts mixed. Without words, the priors stand.
     """
+    priors = constant(model.priors, "array<double>")
+    tables = constant(model.likelihoods, "array<array<double>>")
 
-    def score(features: Column, prior: float, likelihoods: list[float]) -> Column:
-        table = constant(likelihoods, "array<double>")
+    def score(features: Column, prior: Column, table: Column) -> Column:
         evidence = F.aggregate(features, F.lit(0.0), lambda total, feature: total + table[feature])
         return prior + evidence / F.sqrt(F.greatest(F.size(features), F.lit(1)))
 
     def fields(features: Column) -> Column:
-        domains = zip(model.priors, model.likelihoods, strict=True)
-        scores = F.array(*(score(features, *domain) for domain in domains)).cast("array<double>")
+        scores = F.zip_with(priors, tables, lambda prior, table: score(features, prior, table))
         return F.struct(
             F.size(features).cast("long").alias("n_tokens"),
             let(scores, _softmax).alias("posteriors"),
@@ -116,12 +113,13 @@ def fit_rates(
 ) -> DataFrame:
     """Add `n_tokens`, `posteriors` (a map by domain), `rate` and `copies` to documents.
 
-    The mix is to hold `budget` times the corpus's tokens, shared among the domains in proportion
-    to `targets`. A domain without a target gets none, and a target that the model does not know
-    is left out with a warning; if none is left, all rates are equal. Rates lie between 0 and
+    The mix is to hold `budget` times the corpus's tokens. A domain that `targets` does not name
+    keeps its present share, with a warning, and the named ones divide the rest in proportion. A
+    target that the model does not know is left out, also with a warning. Rates lie between 0 and
     `max_rate` and minimise the sum of each domain's squared miss over its supply, so a target
     beyond reach is approached as far as they allow. The descent stops when a step moves no total
-    by `tolerance` of the corpus. `copies` is the rate rounded up or down by a hash of the row.
+    by `tolerance` of the corpus, or with a warning after `max_steps`. `copies` is the rate rounded
+    up or down by a hash of the row.
 
     A null or empty text has no tokens and follows the priors; long texts count whole. Repeated
     rows each count and get the same result. A null `doc_id` is no obstacle, and an empty table
@@ -129,12 +127,14 @@ def fit_rates(
     """
     if min(budget, max_rate, *targets.values()) < 0:
         raise ValueError("Targets, budget and max_rate must not be negative.")
-    if unknown := sorted(targets.keys() - set(model.domains)):
+    if unknown := sorted(name for name in targets.keys() - set(model.domains) if targets[name]):
         _log.warning("No labelled document belongs to %s, so the mix leaves them out.", unknown)
-    weights = [targets.get(domain, 0.0) for domain in model.domains]
+    if unnamed := [domain for domain in model.domains if domain not in targets]:
+        _log.warning("The domains %s have no target, so they keep their share.", unnamed)
+    weights = [targets.get(domain) for domain in model.domains]
     scored = with_posteriors(docs, model)
     steps: list[list[float]] = []
-    if any(weights):
+    if len(unnamed) < len(weights):
         with Scratch(docs.sparkSession) as scratch:
             memberships = scratch.write(scored.select("n_tokens", "posteriors"))
             steps = _descend(memberships, weights, budget, max_rate, tolerance, max_steps)
@@ -160,7 +160,7 @@ def resample(rated: DataFrame) -> DataFrame:
 
 def _descend(
     memberships: DataFrame,
-    weights: Sequence[float],
+    weights: Sequence[float | None],
     budget: float,
     max_rate: float,
     tolerance: float,
@@ -171,7 +171,10 @@ def _descend(
     Dividing by the supply bounds the curvature by 1, so a step of length 1 never overshoots.
     """
     supply = _expected_tokens(memberships, F.lit(1.0), len(weights))
-    wanted = [budget * sum(supply) * weight / sum(weights) for weight in weights]
+    domains = list(zip(weights, supply, strict=True))
+    named_tokens = sum(tokens for weight, tokens in domains if weight is not None)
+    unit = named_tokens / (sum(filter(None, weights)) or 1.0)
+    wanted = [budget * (tokens if weight is None else weight * unit) for weight, tokens in domains]
     totals = [min(budget, max_rate) * tokens for tokens in supply]
     steps = []
     while len(steps) < max_steps:
@@ -181,6 +184,8 @@ def _descend(
         totals = _expected_tokens(memberships, _rate(steps, budget, max_rate), len(weights))
         if math.dist(totals, before) <= tolerance * sum(supply):
             break
+    else:
+        _log.warning("The rates had not settled after %d steps.", max_steps)
     _log.info("After %d steps the mix expects %s tokens for %s.", len(steps), totals, wanted)
     return steps
 
@@ -212,8 +217,11 @@ def _smoothed_logs(tally: Counter) -> list[float]:
 
 
 def _softmax(scores: Column) -> Column:
-    odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
-    return let(odds, lambda each: F.transform(each, lambda one: one / _sum(each)))
+    def shares(odds: Column) -> Column:
+        return let(_sum(odds), lambda total: F.transform(odds, lambda one: one / total))
+
+    best = F.array_max(scores)
+    return let(let(best, lambda top: F.transform(scores, lambda one: F.exp(one - top))), shares)
 
 
 def _sum(values: Column) -> Column:

@@ -2,19 +2,21 @@
 
 Two base rules catch short and repetitive documents. The others are compared with a reference
 for their language in two histograms, of character classes and of the language's most common
-words, by Jensen-Shannon distance. Everything is built-in expressions, and judging needs no shuffle.
+words, by Jensen-Shannon distance. Everything is built-in expressions. The references are a table
+with a row for every language, however small, which is joined to the documents.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import constant, flat_map, let
-from tenantlens.llm.corpus import WORD, whole_text, with_fields, words
+from tenantlens.functions.expressions import constant, flat_map, let, or_empty
+from tenantlens.llm.corpus import WORD, spare_name, whole_text, with_fields, words
+from tenantlens.scratch import staged
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -32,23 +34,14 @@ _RARE_CLASSES = (
     "[!?¡¿！？]",
 )
 _CLASS_COUNT = len(_RARE_CLASSES) + 3
-_LONGEST_COMMON_WORD_BYTES = 24
 # Every document has this many votes to spread over its words. Whole numbers add up exactly.
 _VOTES = 10**7
 _REFERENCES = (
-    "array<struct<lang: string, class_shares: array<double>,"
+    "array<struct<lang: string, documents: long, class_shares: array<double>,"
     " common_words: array<string>, word_shares: array<double>>>"
 )
-
-
-@dataclass(frozen=True)
-class Reference:
-    """What a language's prose looks like. The last word share is that of all other words."""
-
-    lang: str
-    class_shares: list[float]
-    common_words: list[str]
-    word_shares: list[float]
+# A reference from this many documents, junk among them, is taken to stray as far as one text does.
+_THIN_DOCUMENTS = 4
 
 
 @dataclass(frozen=True)
@@ -71,14 +64,12 @@ CLASS_LIMIT = Limit(distance=0.15, noise=0.9)
 WORD_LIMIT = Limit(distance=0.2, noise=2.0)
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 10, max_languages: int = 256
-) -> list[Reference]:
-    """Learn a reference for each `lang` from the `text` of a whole corpus, junk included.
+def fit_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
+    """Learn what each `lang`'s prose looks like from the `text` of a whole corpus, junk included.
 
-    Junk has little say: class shares are medians over the documents, and word shares are means
-    over the documents with a varied vocabulary, each counting alike. Only the `max_languages`
-    largest languages get a reference, and only if they have `min_documents` non-empty texts.
+    A row has the language's non-empty `documents`, `class_shares`, `common_words`, and `word_shares`,
+    the last of which is that of all other words. Junk has little say: class shares are medians over
+    the documents, and word shares are means over those with a varied vocabulary.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(
         F.isnotnull("lang") & (F.octet_length("text") > 0)
@@ -89,28 +80,34 @@ def fit_references(
         labelled.select("lang", F.explode(F.array(_class_shares(whole_text()))).alias("shares"))
         .groupBy("lang")
         .agg(F.count("*").alias("documents"), F.array(*medians).alias("shares"))
-        .where((F.col("documents") >= min_documents) & (F.array_max("shares") > 0))
-        .orderBy(F.desc("documents"), "lang")
-        .limit(max_languages)
-        .collect()
     )
-    known = labelled.where(F.col("lang").isin([row.lang for row in languages]))
-    top_words = _top_words(known, common_words).collect()
-    references = []
-    for row in sorted(languages):
-        votes = {top.word: top.votes for top in top_words if top.lang == row.lang}
-        total = votes.pop("", 1)
-        common = sorted(votes)
-        word_votes = [*(votes[word] for word in common), total - sum(votes.values())]
-        references.append(Reference(row.lang, _shares(row.shares), common, _shares(word_votes)))
-    return references
+    ballots = (
+        _top_words(labelled, common_words)
+        .groupBy("lang")
+        .agg(
+            F.expr("sort_array(collect_list(struct(word, votes)) FILTER (WHERE word != '')) AS top"),
+            F.expr("max(votes) AS total"),
+        )
+    )
+    votes, total = or_empty("top.votes"), F.coalesce("total", F.lit(1))
+    class_shares = "transform(shares, one -> try_divide(one, aggregate(shares, 0D, (a, b) -> a + b)))"
+    return staged(
+        languages.join(ballots, "lang", "left").select(
+            "lang",
+            "documents",
+            F.expr(class_shares).alias("class_shares"),
+            or_empty("top.word").alias("common_words"),
+            _with_rest(votes, total).alias("word_shares"),
+        )
+    )
 
 
 def judge_quality(
     docs: DataFrame,
-    references: Sequence[Reference],
+    references: DataFrame,
     class_limit: Limit = CLASS_LIMIT,
     word_limit: Limit = WORD_LIMIT,
+    guessed_languages: int = 256,
 ) -> DataFrame:
     """Add measurements and the verdict `kept` to rows with a `text` and a `lang`.
 
@@ -123,18 +120,24 @@ def judge_quality(
     - `kept`: it passes the base rules, and the two distances lie within the ellipse that has
       their limits as axes. One large distance rejects it, and so do two fairly large ones.
 
-    A document whose language is null or has no reference is held against the nearest one, ties
-    going to the first by name. Texts of any length are measured whole; a null or empty one has
-    counts of 0 and fails. Each row is judged alone, so repeated rows get the same result and an
-    empty table stays empty. Input columns named like the results are replaced.
+    A reference from few documents is unsure, and widens the ellipse accordingly. A document whose
+    language is null, or was not in the corpus of the references, is held against the nearest of
+    the `guessed_languages` largest, ties going to the first by name.
+
+    Texts of any length are measured whole; a null or empty one has counts of 0 and fails. Each row
+    is judged alone, so repeated rows get the same result and an empty table stays empty. Input
+    columns named like the results are replaced.
     """
-    everyone = constant([asdict(reference) for reference in references], _REFERENCES)
-    own = F.filter(everyone, lambda reference: reference.lang == F.col("lang"))
-    candidates = F.when(F.size(own) > 0, own).otherwise(everyone)
+    largest = references.orderBy(F.desc("documents"), "lang").limit(guessed_languages)
+    guesses = constant([row.asDict() for row in largest.collect()], _REFERENCES)
+    name = spare_name(docs)
+    own = F.col(name)
+    candidates = F.when(own.isNull(), guesses).otherwise(F.array(own))
 
     def within_limits(nearest: Column, count: Column) -> Column:
         of_words = word_limit.share_used(nearest.words, count)
-        return F.hypot(of_words, class_limit.share_used(nearest.classes, count)) <= 1
+        doubt = F.coalesce(_THIN_DOCUMENTS / nearest.documents, F.lit(0.0))
+        return F.hypot(of_words, class_limit.share_used(nearest.classes, count)) <= F.sqrt(1 + doubt)
 
     def verdict(text_words: Column, repeated: Column) -> Column:
         count = F.size(text_words).cast("long")
@@ -155,9 +158,10 @@ def judge_quality(
             ),
         )
 
-    return with_fields(
-        docs, let(words(), lambda found: let(_repeated_words(found), lambda n: verdict(found, n)))
-    )
+    same_language = F.col("lang").cast("string") == own.lang
+    paired = docs.join(references.select(F.struct("*").alias(name)), same_language, "left")
+    fields = let(words(), lambda found: let(_repeated_words(found), lambda n: verdict(found, n)))
+    return with_fields(paired, fields).drop(name)
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -171,10 +175,6 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _shares(amounts: Sequence[float]) -> list[float]:
-    return [amount / sum(amounts) for amount in amounts]
-
-
 def _top_words(docs: DataFrame, count: int) -> DataFrame:
     """Per language, the all-letter words with most votes, and as the empty word all its votes."""
     ballots = (
@@ -182,7 +182,6 @@ def _top_words(docs: DataFrame, count: int) -> DataFrame:
         .where(2 * F.size(F.array_distinct("words")) >= MIN_WORDS)
         .select("lang", "words", F.floor(_VOTES / F.size("words")).alias("each"))
         .select("lang", "each", F.explode(F.array_append("words", "")).alias("word"))
-        .where(F.octet_length("word") <= _LONGEST_COMMON_WORD_BYTES)
     )
     votes = F.sum(F.when(F.col("word") == "", _VOTES).otherwise(F.col("each")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("votes"), "word"))
@@ -196,7 +195,7 @@ def _top_words(docs: DataFrame, count: int) -> DataFrame:
 
 
 def _nearest(text_words: Column, references: Column) -> Column:
-    """The distances (words, classes) to the reference that is nearest in words, and its lang."""
+    """The distances (words, classes) to the reference that is nearest in words, its lang and size."""
 
     def distances(class_shares: Column, reference: Column) -> Column:
         word_shares = _word_shares(text_words, reference.common_words)
@@ -204,6 +203,7 @@ def _nearest(text_words: Column, references: Column) -> Column:
             jensen_shannon_distance(word_shares, reference.word_shares).alias("words"),
             jensen_shannon_distance(class_shares, reference.class_shares).alias("classes"),
             reference.lang.alias("lang"),
+            reference.documents.alias("documents"),
         )
 
     return let(

@@ -56,3 +56,21 @@ def test_empty_tables(spark):
     assert identify_languages(documents(spark, []), prototypes).collect() == []
     predicted = identify_languages(documents(spark, [(1, "word")]), prototypes)
     assert predicted.first().lang_pred == "und"
+
+
+def test_predictions_and_scores_equal_plain_python(spark, corpus):
+    docs = [doc for doc in corpus if 100 < doc["n_chars"] < 400 and doc["text"][0].isalpha()][:60]
+    table = spark.createDataFrame([(d["lang"], d["text"]) for d in docs], "lang string, text string")
+    profiles = np.array([plain_profile(doc["text"], 128) for doc in docs])
+    names = sorted({doc["lang"] for doc in docs})
+    sums = np.array([profiles[[doc["lang"] == name for doc in docs]].sum(axis=0) for name in names])
+    cosines = profiles @ sums.T / np.outer(*(np.linalg.norm(v, axis=1) for v in (profiles, sums)))
+    found = identify_languages(table, fit_prototypes(table, 128)).collect()
+    assert [row.lang_pred for row in found] == [names[n] for n in cosines.argmax(axis=1)]
+    assert np.allclose([row.score for row in found], cosines.max(axis=1))
+
+
+def test_every_language_gets_a_prototype(spark):
+    rows = [(f"l{n}", prose(n, 20)) for n in range(1200)]
+    table = spark.createDataFrame(rows, "lang string, text string")
+    assert identify_languages(table, fit_prototypes(table, 256)).where("lang != lang_pred").isEmpty()

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tenantlens.llm.jobs import LANGUAGE_TARGETS, domain_mix
-from tenantlens.llm.mixing import fit_domain_model, fit_rates, resample
-from tests.llm.samples import ODD_ROWS, documents
+from tenantlens.llm.mixing import FEATURES, fit_domain_model, fit_rates, resample
+from tests.llm.samples import ODD_ROWS, documents, prose
 
 LABELS = "doc_id long, domain string"
 
@@ -76,3 +76,30 @@ def test_without_labels_or_rows(spark, blends):
     assert fit_rates(documents(spark, []), model, {"law": 1}).collect() == []
     with pytest.raises(ValueError):
         fit_rates(docs, model, {"law": -1})
+
+
+def test_posteriors_and_every_rate_equal_plain_python(blends, caplog):
+    rated = fit_rates(*blends, {"code": 1, "law": 4}, tolerance=0, max_steps=5).collect()
+    assert "not settled after 5 steps" in caplog.text
+    counts = np.array([[row.text.split().count(w) for w in ("code", "law", "the")] for row in rated])
+    tallies = np.array([counts[remainder::11].sum(axis=0) for remainder in (2, 8)])
+    likelihoods = np.log((tallies + 1) / (tallies.sum(axis=1, keepdims=True) + FEATURES)).round(3)
+    lengths = counts.sum(axis=1, keepdims=True)
+    odds = np.exp(counts @ likelihoods.T / np.sqrt(lengths))
+    shares = odds / odds.sum(axis=1, keepdims=True)
+    tokens, rates = shares * lengths, np.ones(len(rated))
+    for _ in range(5):
+        misses = (rates @ tokens - np.array([0.2, 0.8]) * tokens.sum()) / tokens.sum(axis=0)
+        rates = np.clip(rates - shares @ misses, 0, 4)
+    assert [row.posteriors["law"] for row in rated] == pytest.approx(shares[:, 1])
+    assert [row.rate for row in rated] == pytest.approx(rates)
+
+
+def test_hundreds_of_domains_without_a_target_keep_their_share(spark, caplog):
+    texts = [prose(n, 20).replace(" ", f"{n} ") * 9 for n in range(200)]
+    docs = documents(spark, enumerate(texts * 2))
+    labels = spark.createDataFrame([(n, f"d{n}") for n in range(200)], LABELS)
+    rows = fit_rates(docs, fit_domain_model(docs, labels), {"d0": 1, "d1": 0}, 0.5).collect()
+    expected = [1.0, 0.0, *[0.5] * 198] * 2
+    assert [row.rate for row in rows] == pytest.approx(expected, abs=0.01)
+    assert "'d199'" in caplog.text and "keep their share" in caplog.text

@@ -3,16 +3,27 @@
 import math
 import re
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tenantlens.llm.corpus import read_table
 from tenantlens.llm.jobs import document_quality
 from tenantlens.llm.quality import fit_references, jensen_shannon_distance, judge_quality
-from tests.llm.samples import ODD_ROWS, documents, plain_words
+from tests.llm.samples import ODD_ROWS, documents, plain_words, prose
 
 BASE_COLUMNS = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
+CLASSES = [
+    r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    " ",
+    r"[\p{Lu}\p{Lt}\p{N}]",
+    r"(?! )[\t-\r\p{Z}]",
+    r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]""",
+    "[!?¡¿！？]",
+]
 
 
 def plain_measures(text):
@@ -31,6 +42,30 @@ def plain_measures(text):
     ]
 
 
+def plain_classes(text):
+    counts = [len(regex.findall(pattern, text)) for pattern in CLASSES]
+    return [count / len(text) for count in (*counts, len(text) - sum(counts))]
+
+
+def plain_reference(texts):
+    def rounded(share):
+        return float(Decimal(repr(share)).quantize(Decimal("0.001"), ROUND_HALF_UP))
+
+    medians = np.median([[*map(rounded, plain_classes(text))] for text in texts], axis=0)
+    varied = [words for words in map(plain_words, texts) if len(set(words)) >= 25]
+    votes = Counter()
+    for words in varied:
+        votes.update({word: n * (10**7 // len(words)) for word, n in Counter(words).items()})
+    common = sorted(sorted(filter(str.isalpha, votes), key=lambda word: (-votes[word], word))[:16])
+    shares = [votes[word] / 10**7 / len(varied) for word in common]
+    return list(medians / medians.sum()), common, [*shares, 1 - sum(shares)]
+
+
+def plain_distance(first, second):
+    pairs = [*zip(first, second, strict=True), *zip(second, first, strict=True)]
+    return math.sqrt(max(0, sum(p * math.log2(2 * p / (p + q)) for p, q in pairs if p > 0) / 2))
+
+
 @pytest.fixture(scope="module")
 def references(spark, corpus_dir):
     return fit_references(read_table(spark, corpus_dir, "documents"))
@@ -54,7 +89,7 @@ def test_job_counts_exactly_and_agrees_with_the_ratings(spark, corpus_dir, corpu
     assert verdicts[1, False] == 0
     assert verdicts[0, False] >= 20 * verdicts[0, True] and verdicts[0, False] > 10
     result.explain()
-    assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+    assert not re.search(r"Python|Arrow|\bExchange", capsys.readouterr().out)
 
 
 def test_unknown_languages_use_the_nearest_reference(spark, corpus, ratings, references):
@@ -65,7 +100,7 @@ def test_unknown_languages_use_the_nearest_reference(spark, corpus, ratings, ref
 
 
 def test_either_histogram_can_reject(spark, corpus, ratings, references):
-    english = next(reference for reference in references if reference.lang == "en")
+    english = references.where("lang = 'en'").first()
     good = [doc["text"] for doc in corpus if ratings.get(doc["doc_id"]) and doc["lang"] == "en"]
     words = plain_words(max(good, key=len))
     # Corrupted for the test: one text without its common words, and one with digits in the others.
@@ -80,7 +115,7 @@ def test_either_histogram_can_reject(spark, corpus, ratings, references):
 def test_odd_rows(spark, references):
     rows = [*ODD_ROWS, (20, "a b\n\n \na b\n \na b\r\nc"), (21, "a a a a"), (22, "a a a")]
     docs = documents(spark, rows, clashing=True)
-    for known in (references, fit_references(docs, min_documents=1), []):
+    for known in (references, fit_references(docs), references.limit(0)):
         result = judge_quality(docs, known).collect()
         assert [[row[name] for name in BASE_COLUMNS] for row in result] == [
             plain_measures(text) for _, text in rows
@@ -90,4 +125,48 @@ def test_odd_rows(spark, references):
 
 def test_empty_table(spark):
     docs = documents(spark, [])
-    assert fit_references(docs) == [] and judge_quality(docs, []).collect() == []
+    references = fit_references(docs)
+    assert references.collect() == judge_quality(docs, references).collect() == []
+
+
+def test_references_distances_and_verdicts_equal_plain_python(spark, corpus_dir, corpus, references):
+    expected = {}
+    for reference in references.collect():
+        docs = [doc for doc in corpus if doc["lang"] == reference.lang and doc["text"]]
+        classes, common, shares = plain_reference([doc["text"] for doc in docs])
+        assert (reference.documents, reference.common_words) == (len(docs), common)
+        assert reference.class_shares == pytest.approx(classes, abs=1e-9)
+        assert reference.word_shares == pytest.approx(shares)
+        for doc in docs:
+            words = plain_words(doc["text"])
+            if plain_measures(doc["text"])[-1]:
+                expected[doc["doc_id"]] = (None, None, False)
+                continue
+            own = [words.count(word) / len(words) for word in common]
+            by_words = plain_distance([*own, 1 - sum(own)], shares)
+            by_classes = plain_distance(plain_classes(doc["text"]), classes)
+            noise = len(words) ** -0.5
+            used = math.hypot(by_words / (0.2 + 2 * noise), by_classes / (0.15 + 0.9 * noise))
+            expected[doc["doc_id"]] = (by_words, by_classes, used**2 <= 1 + 4 / len(docs))
+    for row in document_quality(spark, corpus_dir).collect():
+        wanted = expected.get(row.doc_id, (None, None, False))
+        assert (row.word_distance, row.class_distance, row.kept) == pytest.approx(wanted, abs=1e-6)
+
+
+def test_small_and_many_languages_keep_their_good_documents(spark, corpus, ratings):
+    good = [d for d in corpus if ratings.get(d["doc_id"]) and not plain_measures(d["text"])[-1]]
+    german = [doc["text"] for doc in good if doc["lang"] == "de"]
+    rows = [(doc["text"], "en") for doc in good if doc["lang"] == "en"]
+    rows += [(text, f"de-{size}") for size in (2, 3, 9) for text in german[:size]]
+    rows += [(german[n % len(german)], f"dialect-{n}") for n in range(300)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    judged = judge_quality(docs, fit_references(docs)).collect()
+    assert [(row.reference_lang, row.kept) for row in judged] == [(lang, True) for _, lang in rows]
+
+
+def test_long_words_can_be_common_and_tied_references_go_by_name(spark):
+    text = " ".join(f"{word} {'ы' * 20}" for word in prose(1, 60).split())
+    docs = spark.createDataFrame([(text, "b"), (text, "a"), (text, None)], "text string, lang string")
+    references = fit_references(docs)
+    assert "ы" * 20 in references.first().common_words
+    assert [row.reference_lang for row in judge_quality(docs, references).collect()] == list("baa")
