@@ -16,6 +16,7 @@ names count. A lost executor can therefore leave a stray file but never a damage
 
 import hashlib
 import json
+import logging
 import posixpath
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -37,36 +38,41 @@ from tenantlens.llm.vocabulary import encode_texts
 from tenantlens.sinks.folders import Folder
 
 MAGIC = b"TOKZ\x01"
-SHORT_DOCUMENT_BYTES = 2048
+SAMPLE_BYTES = 2048
 COMPRESSION_LEVEL = 3
 
 _INDEX = "doc_id long, file string, offset long, length long, ids_before long, n_tokens long"
 
+_log = logging.getLogger(__name__)
+
 
 def write_token_files(
     docs: DataFrame,
     folder: str,
     tokenizer: Tokenizer,
     end_id: int = 0,
-    sample_documents: int = 2000,
+    samples: int = 2000,
     dictionary_bytes: int = 32 << 10,
 ) -> None:
     """Encode each `text`, append `end_id`, and write the ids to the new `folder` by `doc_id`.
 
-    The dictionary is trained on the short ones of `sample_documents` texts, chosen by hash; with
-    too few to train on, it is empty. A null or empty text is the end id alone, and long texts are
-    written whole. Every row is written: a null `doc_id` sorts first, and rows that share one are
-    ordered by text. An empty table gives a valid, empty folder. Other columns are ignored.
+    The dictionary is trained on at most `samples` stretches of `SAMPLE_BYTES`, drawn by hash from
+    texts of any length. If the corpus is too small to train on, it is empty and a warning says so.
+    Tasks write through Arrow's file systems, so a folder that only Hadoop can reach is refused.
+
+    A null or empty text is the end id alone, and long texts are written whole. Every row is written:
+    a null `doc_id` sorts first, and rows that share one are ordered by text. An empty table gives a
+    valid, empty folder. Other columns are ignored.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
     if target.children():
         raise FileExistsError(f"{folder} is not empty.")
-    location = target.full_path()
+    location = _opened(target)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
-    sample = encode_texts(tokenizer, _sample(texts, sample_documents), {})
+    sample = encode_texts(tokenizer, _sample(texts, samples), {})
     dictionary = _trained(_serialized(sample, end_id, id_type), dictionary_bytes)
     digest = hashlib.sha256(dictionary)
     _write_file(location, "dictionary", dictionary)
@@ -194,12 +200,32 @@ def _read_frames(
     return wanted.mapInArrow(read, f"doc_id long, start long, {schema}")
 
 
+def _opened(target: Folder) -> str:
+    """Make the folder through Arrow, and see through Hadoop that both mean the same place."""
+    location = target.full_path()
+    try:
+        system, path = _resolved(location, "")
+        system.create_dir(path)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"Arrow cannot write to {location}: {error}") from error
+    if not target.exists():
+        raise ValueError(f"Arrow and Hadoop take {location} for different places.")
+    return location
+
+
 def _sample(texts: DataFrame, count: int) -> pa.Array:
-    """The short texts among the `count` documents whose ids hash lowest."""
+    """At most `count` stretches out of the `count` documents whose ids hash lowest."""
     draw = F.xxhash64("doc_id")
     highest = texts.select(draw.alias("draw")).orderBy("draw").limit(count).agg(F.max("draw"))
-    is_short = F.octet_length("text").between(1, SHORT_DOCUMENT_BYTES)
-    drawn = texts.where((draw <= highest.first()[0]) & is_short).orderBy(draw, "text").limit(count)
+    stretches = f"""transform(sequence(1, length(content), {SAMPLE_BYTES}),
+        start -> make_valid_utf8(string(substr(content, start, {SAMPLE_BYTES}))))"""
+    drawn = (
+        texts.where((draw <= highest.first()[0]) & (F.col("text") != ""))
+        .selectExpr("doc_id", "explode(array(binary(text))) AS content")
+        .selectExpr("doc_id", f"posexplode({stretches}) AS (place, text)")
+        .orderBy(F.xxhash64("doc_id", "place"), "text")
+        .limit(count)
+    )
     return pa.array([row.text for row in drawn.collect()], pa.string())
 
 
@@ -213,7 +239,8 @@ def _trained(sample: list[np.ndarray], size: int) -> bytes:
     arrays = [ids.tobytes() for ids in sample]
     try:
         return zstandard.train_dictionary(size, arrays, level=COMPRESSION_LEVEL).as_bytes()
-    except zstandard.ZstdError:
+    except zstandard.ZstdError as error:
+        _log.warning("Writing without a dictionary: %d samples gave none (%s).", len(arrays), error)
         return b""
 
 

@@ -120,6 +120,20 @@ def test_files_of_odd_rows(spark, tokenizer, plain_ids, tmp_path):
         write_token_files(docs, folder, tokenizer)
 
 
-def test_files_of_an_empty_table(spark, tokenizer, output_dir):
+def test_long_documents_alone_train_a_dictionary(spark, tokenizer, corpus, output_dir):
+    texts = [" ".join(doc["text"] for doc in corpus[n:300:3]) for n in range(3)]
+    write_token_files(documents(spark, enumerate(texts)), output_dir, tokenizer)
+    assert Path(output_dir, "dictionary").stat().st_size == 32 << 10
+
+
+def test_a_folder_that_only_hadoop_reaches_is_refused(spark, tokenizer, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="Arrow"):
+        write_token_files(documents(spark, ODD_ROWS), "viewfs://tokens/data/out", tokenizer)
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_files_of_an_empty_table(spark, tokenizer, output_dir, caplog):
     write_token_files(documents(spark, []), output_dir, tokenizer)
+    assert "without a dictionary" in caplog.text
     assert read_token_files(spark, output_dir).collect() == []
