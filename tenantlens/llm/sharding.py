@@ -3,10 +3,13 @@
 A document's key is the hash of its text, then the hash of its id, so shards are shuffled and
 equal texts lie side by side. A size-weighted sample of keys gives the boundaries of many small
 ranges. These are measured exactly, overfull ones are sampled and cut again, and consecutive
-ranges are packed into shards. No task ever sorts more than its ranges.
+ranges are packed into shards. No task ever sorts more than its ranges. The ranges of one text are
+packed as a unit, and the few heavy units are placed first, so that the others can even them out.
 """
 
+import heapq
 import math
+from bisect import bisect_right
 from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -20,6 +23,8 @@ RECORD_OVERHEAD_BYTES = 8
 SAMPLES_PER_RANGE = 8
 # A range is overfull if it holds this many planned ranges besides the largest record.
 OVERFULL_FACTOR = 3
+# A unit is heavy if it has more than this share of a shard.
+HEAVY_SHARE = 1 / 16
 
 _LOWEST = -(1 << 63)
 Key = tuple[int, int]
@@ -30,10 +35,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add `size`, `shard` (from 0) and `slot` (gapless from 0 in each shard) to documents.
 
-    `size` is the text's UTF-8 bytes plus `RECORD_OVERHEAD_BYTES`; a null text has none. A shard
-    misses the mean size by at most one range. Equal texts share a shard unless they overfill
-    their range, which is then divided by `doc_id`. The sample holds about `SAMPLES_PER_RANGE`
-    keys per range. `docs` is read twice and must give the same rows both times.
+    `size` is the text's UTF-8 bytes plus `RECORD_OVERHEAD_BYTES`; a null text has none. Equal
+    texts share a shard unless they exceed the mean size of one, and then are divided by `doc_id`.
+    A shard misses that mean by at most one range or one such group. The sample holds about
+    `SAMPLES_PER_RANGE` keys per range. `docs` is read twice and must give the same rows both times.
 
     Rows equal in `doc_id` (null or not) and `text` stay together and get consecutive slots. A
     text is never cut, so one larger than a shard, like a table with few rows, leaves shards
@@ -49,7 +54,7 @@ def assign_shards(
         step = min(max_range_bytes, math.ceil(total / (shards * ranges_per_shard)))
         boundaries, loads = _fit_ranges(records, step, largest + OVERFULL_FACTOR * step)
 
-    placements = _packed(loads, len(boundaries) + 1, shards, total)
+    placements = _packed(_units(loads, total / shards), len(boundaries) + 1, shards)
     name = spare_name(docs)
     place = constant(placements, "array<struct<shard: int, first_slot: long>>")[F.col(name)]
     position = F.row_number().over(Window.partitionBy(name).orderBy(key)) - 1
@@ -76,13 +81,17 @@ def _fit_ranges(records: DataFrame, step: int, limit: int) -> tuple[list[Key], l
             .agg(
                 F.sum("size").alias("bytes"),
                 F.count("*").alias("rows"),
-                (F.min("key") < F.max("key")).alias("divisible"),
+                F.min("key").alias("first"),
+                F.max("key").alias("last"),
             )
             .collect()
         )
-        overfull = [load.range for load in loads if load.bytes > limit and load.divisible]
+        overfull = [load.range for load in loads if load.bytes > limit and load.first < load.last]
         crowded = ranged.where(F.col("range").isin(overfull))
-        finer = sorted({*boundaries, *_splitters(_sample(crowded, step, attempt), step)})
+        cuts = _splitters(_sample(crowded, step, attempt), step)
+        # A text that is cut gets ranges of its own, which can be put together again.
+        edges = {(min(text + end, ~_LOWEST), _LOWEST) for text, _ in cuts for end in (0, 1)}
+        finer = sorted({*boundaries, *cuts, *edges})
         if finer == boundaries:
             return boundaries, loads
         boundaries = finer
@@ -122,13 +131,43 @@ def _range_of(key: Column, boundaries: list[Key]) -> Column:
     return let(key, search)
 
 
-def _packed(loads: list[Row], ranges: int, shards: int, total: int) -> list[dict | None]:
-    """For each range with rows, the shard that its middle byte falls in, and its first slot."""
+def _units(loads: list[Row], shard_bytes: float) -> list[list[Row]]:
+    """The ranges in key order, with those of one text together if they fit into a shard."""
+    runs: list[list[Row]] = []
+    for load in sorted(loads):
+        if not runs or runs[-1][-1].last.text != load.first.text:
+            runs.append([])
+        runs[-1].append(load)
+    fitting = ([run] if _bytes(run) <= shard_bytes else [[load] for load in run] for run in runs)
+    return [unit for units in fitting for unit in units]
+
+
+def _packed(units: list[list[Row]], ranges: int, shards: int) -> list[dict | None]:
+    """For each range with rows, its shard and its first slot.
+
+    Heavy units go to the emptiest shard, the heaviest first. The others are laid end to end over the
+    room that is left, and go where their middle falls.
+    """
+    sizes = list(map(_bytes, units))
+    mean, homes, fills = sum(sizes) / shards, {}, [(0, shard) for shard in range(shards)]
+    for number in sorted(range(len(units)), key=sizes.__getitem__, reverse=True):
+        if sizes[number] > HEAVY_SHARE * mean:
+            fill, homes[number] = fills[0]
+            heapq.heapreplace(fills, (fill + sizes[number], homes[number]))
+
+    filled = {shard: fill for fill, shard in fills}
+    ends = list(accumulate(max(mean - filled[shard], 0) for shard in range(shards)))
+    light = [0 if number in homes else size for number, size in enumerate(sizes)]
+    scale = ends[-1] / max(sum(light), 1)
     placements: list[dict | None] = [None] * ranges
-    filled = [0] * shards
-    loads = sorted(loads)
-    for load, end in zip(loads, accumulate(load.bytes for load in loads), strict=True):
-        shard = (2 * end - load.bytes) * shards // (2 * total)
-        placements[load.range] = {"shard": shard, "first_slot": filled[shard]}
-        filled[shard] += load.rows
+    slots = [0] * shards
+    for number, reach in enumerate(accumulate(light)):
+        shard = homes.get(number, bisect_right(ends, (reach - sizes[number] / 2) * scale))
+        for load in units[number]:
+            placements[load.range] = {"shard": shard, "first_slot": slots[shard]}
+            slots[shard] += load.rows
     return placements
+
+
+def _bytes(loads: list[Row]) -> int:
+    return sum(load.bytes for load in loads)

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -61,3 +62,26 @@ def test_odd_rows(spark):
 def test_one_row_and_none(spark):
     assert assign_shards(documents(spark, [(1, None)]), 1).first()[-3:] == (8, 0, 0)
     assert assign_shards(documents(spark, []), 24).collect() == []
+
+
+def test_groups_that_fit_into_a_shard_are_never_split(spark):
+    copies = [*(20 + n * 7 % 81 for n in range(300)), 600, 700, 4000, *[1] * 3000]
+    texts = [f"{group:08d}" for group, count in enumerate(copies) for _ in range(count)]
+    result = assign_shards(documents(spark, enumerate(texts)), 24).collect()
+    spread = Counter(text for text, _ in {(row.text, row.shard) for row in result})
+    assert [text for text in spread if spread[text] > 1] == [f"{copies.index(4000):08d}"]
+    sizes = shard_sizes(result).values()
+    assert len(sizes) == 24 and max(sizes) < 1.12 * min(sizes)
+
+
+def test_shards_and_slots_equal_a_plain_cut_of_the_sorted_keys(spark):
+    docs = documents(spark, [(n, prose(n, 30 + n % 10)) for n in range(400)])
+    keyed = docs.selectExpr("xxhash64(text)", "doc_id", "octet_length(text) + 8")
+    _, ids, sizes = zip(*sorted(keyed.collect()), strict=True)
+    expected, slots = {}, Counter()
+    for doc_id, size, end in zip(ids, sizes, accumulate(sizes), strict=True):
+        shard = int((end - size / 2) * 5 / sum(sizes))
+        expected[doc_id] = (shard, slots[shard])
+        slots[shard] += 1
+    result = assign_shards(docs, 5, ranges_per_shard=1000).collect()
+    assert {row.doc_id: (row.shard, row.slot) for row in result} == expected
