@@ -4,8 +4,8 @@ With A the document by shingle incidence matrix, A times A transposed holds all
 n shingles needs an overlap of at least threshold times n, and that bound is used to skip almost
 all of the product without losing a link:
 
-1. Column blocks of A count how many of its shingles each document shares with any other.
-   Documents with too few are set aside, and equal sets are reduced to one row.
+1. Column blocks of A count how many of its shingles each document shares with no other.
+   Documents with too many are set aside, and equal sets are reduced to one row.
 2. With shingles ordered from rare to frequent, two linked sets share one among their first few.
    Rows that share such a shingle form a row block, which keeps boilerplate from forming any.
 3. Row blocks are cut into stripes of bounded size and multiplied tile by tile. Pairs whose
@@ -130,8 +130,8 @@ def _blocked(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All documents, the distinct sets that may link, and these sets' places in row blocks."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shared = scratch.write(_shared_counts(texts.where("doc_id IS NOT NULL"), similarity))
-    counted = texts.join(shared.hint(_NEVER_BROADCAST), "doc_id", "left")
+    unshared = scratch.write(_unshared_counts(texts.where("doc_id IS NOT NULL"), similarity))
+    counted = texts.join(unshared.hint(_NEVER_BROADCAST), "doc_id", "left")
     documents = scratch.write(_screened(counted, similarity))
     sets = scratch.write(
         documents.where("digest IS NOT NULL")
@@ -156,46 +156,57 @@ def _lowest_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     return shingles[: len(shingles) - len(shingles) * percent * 4 // 500]
 
 
-def _shared_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per doc_id, how many of its `_lowest_hashes` are also among those of another row."""
-    spark = texts.sparkSession
+def column_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the texts' `_lowest_hashes` to blocks, as lists of `shingles` with their `owners`.
+
+    A shingle that a task has seen twice in a batch is known to be shared, whoever holds it. It is
+    sent once, in the list `common`, so boilerplate makes no block larger than the others. A shingle
+    that nothing shares always goes with its owner, however a repeated task cuts its batches.
+    """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(MIN_COLUMN_BLOCKS, 4 * partitions, math.ceil(text_bytes / SLICE_BYTES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A shingle that repeats within a batch is known to be shared, so its documents are credited
-        # and it is sent once: a column holds at most one entry per batch. The credits go to the
-        # shingle's block, whose counts are then the same however a repeated task cuts its batches.
+        sent = np.array([], np.int64)
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
             sets = [_lowest_hashes(shingles, similarity.percent) for shingles in sets]
             owners = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
             shingles = np.concatenate(sets)
-            distinct, numbers, uses = np.unique(shingles, return_inverse=True, return_counts=True)
-            alone, common = uses[numbers] == 1, distinct[uses > 1]
-            homes = shingles % blocks
+            distinct, numbers, uses = np.unique(
+                np.append(shingles, sent), return_inverse=True, return_counts=True
+            )
+            alone, is_new = uses[numbers[: len(shingles)]] == 1, uses > 1
+            is_new[numbers[len(shingles) :]] = False
+            sent, common, shingles = distinct[uses > 1], distinct[is_new], shingles[alone]
             yield _packed(
-                (homes[alone], {"shingles": shingles[alone], "owners": owners[alone]}),
+                (shingles % blocks, {"shingles": shingles, "owners": owners[alone]}),
                 (common % blocks, {"common": common}),
-                (homes[~alone], {"credited": owners[~alone]}),
             )
 
-    def count(column_blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in column_blocks:
-            shingles, owners, common, credited = (
-                lists.flatten().to_numpy() for lists in block.columns[1:]
-            )
+    lists = ("shingles", "owners", "common")
+    return texts.mapInArrow(deal, "block long, " + ", ".join(f"{n} array<long>" for n in lists))
+
+
+def _unshared_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per doc_id of just one row, how many of its `_lowest_hashes` no other row has among them."""
+
+    def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            shingles, owners, common = (lists.flatten().to_numpy() for lists in block.columns[1:])
             entries = np.concatenate([shingles, common])
             _, numbers, uses = np.unique(entries, return_inverse=True, return_counts=True)
-            is_shared = uses[numbers[: len(owners)]] > 1
-            sharing, shared = np.unique(np.append(owners[is_shared], credited), return_counts=True)
-            yield pa.record_batch({"doc_id": sharing, "shared": shared})
+            found = np.unique(owners[uses[numbers[: len(owners)]] == 1], return_counts=True)
+            yield pa.record_batch(list(found), ["doc_id", "unshared"])
 
-    lists = ("shingles", "owners", "common", "credited")
-    dealt = texts.mapInArrow(deal, "block long, " + ", ".join(f"{n} array<long>" for n in lists))
-    counts = map_groups(dealt, ["block"], count, "doc_id long, shared long")
-    return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    dealt = column_blocks(texts, similarity)
+    return (
+        map_groups(dealt, ["block"], count, "doc_id long, unshared long")
+        .union(texts.select("doc_id", F.lit(0)))
+        .groupBy("doc_id")
+        .agg(F.expr("IF(count_if(unshared = 0) = 1, sum(unshared), 0) AS unshared"))
+    )
 
 
 def _packed(*tables: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
@@ -216,7 +227,8 @@ def _screened(counted: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
             sizes = np.array([len(shingles) for shingles in sets])
-            shared = batch["shared"].fill_null(0).to_numpy()
+            lowest = np.array([len(_lowest_hashes(own, similarity.percent)) for own in sets])
+            shared = lowest - batch["unshared"].fill_null(lowest.max()).to_numpy()
             hopeful = (sizes > 0) & (500 * shared >= similarity.percent * sizes)
             kept = [own if may_link else None for own, may_link in zip(sets, hopeful, strict=True)]
             digests = [None if own is None else xxhash.xxh3_128_digest(own) for own in kept]

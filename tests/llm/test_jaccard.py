@@ -6,9 +6,10 @@ from itertools import combinations, pairwise, product
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tenantlens.llm.components import connected_components
-from tenantlens.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
+from tenantlens.llm.jaccard import Similarity, column_blocks, near_duplicate_groups, similar_pairs
 from tenantlens.llm.jobs import near_duplicate_texts
 from tenantlens.llm.shingles import overlap_counts, shingle_sets
 from tenantlens.scratch import Scratch
@@ -101,6 +102,21 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert moved == {21: 20, 25: 24, 28: 7, 30: 5}
 
 
+def test_a_shingle_in_every_document_makes_no_block_large(spark):
+    texts = "IF(id % 3 > 0, 'the very same five words', concat('own words of ', id)) AS text"
+    dealt = column_blocks(spark.range(300_000).selectExpr("id AS doc_id", texts), Similarity())
+    entries = dealt.groupBy("block").agg(F.expr("sum(size(shingles) + size(common)) AS entries"))
+    largest, median = entries.selectExpr("max(entries)", "median(entries)").first()
+    assert largest < 1.3 * median
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_groups_do_not_depend_on_how_batches_are_cut(spark, with_settings, batch_rows):
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    groups = near_duplicate_groups(documents(spark, crowded_rows()))
+    assert Counter(map(tuple, groups.collect())) == plain_groups(crowded_rows())
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
