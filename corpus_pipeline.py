@@ -1,9 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, mask, mix and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,29 @@ TOKEN_BUDGET = 0.7
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Long texts are judged whole, a null `lang` is guessed, and repeated rows share their fate. An
+    empty table stays empty.
+    """
     judged = quality.judge_quality(_wrapped(docs), quality.fit_references(docs))
     return judged.where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group of near copies, once. Rows without an id stay."""
+    """Keep the lowest doc_id of each group of near copies, once however often its row repeats.
+
+    Rows without an id or without words stay. Long texts are compared whole, and an empty table
+    stays empty.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and recount `n_chars`. Other rows, null texts included, stay as is."""
+    """Mask personal data and recount `n_chars`. Other rows, null and empty texts too, stay as is.
+
+    Long texts are searched whole, repeated rows are masked alike, and an empty table stays empty.
+    """
     document = F.col("document")
     masked = document.withField("text", F.col("redacted_text"))
     masked = masked.withField("n_chars", F.length("redacted_text").cast("long"))
@@ -38,19 +51,31 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return examined.withColumn("document", chosen).select("document.*")
 
 
-def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the documents until the predicted languages have their target shares of tokens.
+def mix_domains(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    targets: Mapping[str, float] = LANGUAGE_TARGETS,
+    budget: float = TOKEN_BUDGET,
+) -> DataFrame:
+    """Thin out the documents until the predicted languages have their `targets` shares of tokens.
 
-    If none of the documents is in `labels`, all are thinned alike. Repeated rows share their fate.
+    Languages without a target keep their share. If none of the documents is in `labels`, all are
+    thinned alike. Null and empty texts have no tokens, long ones count whole, and repeated rows
+    share their fate. An empty table stays empty.
     """
     labels = mixing.quality_domains(docs, read_table(spark, sf_dir, "labels"), "lang")
-    model = mixing.fit_domain_model(docs, labels)
-    rated = mixing.fit_rates(_wrapped(docs), model, LANGUAGE_TARGETS, TOKEN_BUDGET, max_rate=1.0)
+    model, weights = mixing.fit_domain_model(docs, labels), {mixing.LOW_QUALITY: 0.0, **targets}
+    rated = mixing.fit_rates(_wrapped(docs), model, weights, budget, max_rate=1.0)
     return mixing.resample(rated).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token `ids` and their number. A null text has none."""
+    """Replace each row's text by its token `ids` and `n_tokens`, in place of columns so named.
+
+    A null or empty text has no ids, and long ones are encoded whole. Repeated rows stay repeated,
+    and an empty table stays empty.
+    """
     return bpe.encode(docs, load_tokenizer()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -63,13 +88,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    targets: Mapping[str, float] = LANGUAGE_TARGETS,
+    budget: float = TOKEN_BUDGET,
+) -> DataFrame:
     """Send the folder's documents through all stages, each written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
+    options = {"domain_mix": {"targets": targets, "budget": budget}}
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
-        for _, stage in earlier:
-            docs = scratch.write(stage(spark, docs, sf_dir))
+        for name, stage in earlier:
+            docs = scratch.write(stage(spark, docs, sf_dir, **options.get(name, {})))
         return staged(last(spark, docs, sf_dir))
 
 
