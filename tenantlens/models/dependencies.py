@@ -1,12 +1,11 @@
 """How measures build on measures, and how tables reach tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.functions.expressions import flat_map
 from tenantlens.functions.text import bracketed_names
 from tenantlens.operators.graph import shortest_paths
-from tenantlens.operators.joins import lookup
-from tenantlens.sources.catalog import listing
 
 
 def measure_names(catalogs: DataFrame) -> DataFrame:
@@ -15,35 +14,44 @@ def measure_names(catalogs: DataFrame) -> DataFrame:
     return catalogs.select("model_id", F.explode(names).alias("measure_name"))
 
 
-def citations(catalogs: DataFrame) -> DataFrame:
-    """Graph edges from each measure to the measures that its expression names in brackets."""
-    mentions = (
-        listing(catalogs, "measure")
-        .where("measure_name IS NOT NULL")
-        .select("model_id", "measure_name", F.explode(bracketed_names("measure_expression")))
-        .toDF("graph", "source", "target")
+def with_citations(catalogs: DataFrame, backwards: bool = False) -> DataFrame:
+    """Add each model's graph, whose edges lead from a measure to those that it names in brackets."""
+
+    def edges(measure: Column) -> Column:
+        def edge(cited: Column) -> Column:
+            source, target = (measure.measure_name, cited)[:: -1 if backwards else 1]
+            return F.struct(source.alias("source"), target.alias("target"))
+
+        return F.transform(bracketed_names(measure.measure_expression), edge)
+
+    return catalogs.withColumns(
+        {
+            "graph": F.col("model_id"),
+            "nodes": F.col("measure_list.measure_name"),
+            "edges": flat_map("measure_list", edges),
+        }
     )
-    measures = measure_names(catalogs).toDF("graph", "target")
-    return lookup(mentions, measures, ["graph", "target"], "left_semi")
 
 
 def measure_dependencies(catalogs: DataFrame) -> DataFrame:
     """Every measure that each measure depends on, with the fewest citations between them."""
-    return shortest_paths(citations(catalogs)).selectExpr(
+    return shortest_paths(with_citations(catalogs)).selectExpr(
         "graph AS model_id", "source AS measure_name", "target AS depends_on", "hops AS depth"
     )
 
 
 def relationship_paths(catalogs: DataFrame) -> DataFrame:
     """The tables each table reaches over active relationships, and by how many shortest routes."""
-    links = (
-        listing(catalogs, "relationship")
-        .where("is_active AND from_table != to_table")
-        .distinct()
-        .selectExpr("model_id AS graph", "from_table AS source", "to_table AS target")
+    # Spark finds distinct texts by hashing, but distinct structs by comparing every pair.
+    links = "array_distinct(transform(filter(relationship_list, r -> r.is_active), r -> to_json(r)))"
+    ends = "from_json(link, 'from_table string, to_table string')"
+    graphs = catalogs.selectExpr(
+        "model_id AS graph",
+        "array_union(relationship_list.from_table, relationship_list.to_table) AS nodes",
+        f"transform({links}, link -> {ends}::struct<source string, target string>) AS edges",
     )
     return (
-        shortest_paths(links)
+        shortest_paths(graphs)
         .where("source != target")
         .toDF("model_id", "from_table", "to_table", "hops", "route_count")
     )

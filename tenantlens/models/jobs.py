@@ -208,7 +208,7 @@ def relationship_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which tables each table can be grouped by, and where several routes tie.
 
     Only active relationships count, from their many side to their one side. A `route_count`
-    above 1 makes the grouping ambiguous.
+    above 1 makes the grouping ambiguous. It is null if there are more routes than a bigint holds.
     """
     return dependencies.relationship_paths(_catalogs(spark, data_dir))
 

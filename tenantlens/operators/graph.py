@@ -1,114 +1,97 @@
-"""Shortest paths over many directed graphs at once.
+"""Breadth-first searches over many directed graphs at once.
 
-Edges are rows of (graph, source, target), none null. Joins are keyed by node, which spreads one
-large graph over the cluster. Every step writes a table, so plans and their size estimates stay
-small, and a graph that is finished takes no part in later steps.
+A graph is one row of (graph, nodes, edges), as a model's catalog is. `edges` holds structs of
+(source, target), and those with an end that is not among the `nodes` are ignored. Such a row is
+small, but what its searches reach may be quadratic in it. Spark therefore deals the searches of a
+large graph out to many tasks, and each streams its findings. That takes one shuffle of the edges
+and none of the results, however long the paths are.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Mapping
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tenantlens.operators.joins import fan_out, lookup
-from tenantlens.operators.rowsets import union_all
-from tenantlens.scratch import Scratch, staged
+# A graph gets another task for each time that its searches could follow this many edges.
+STEPS_PER_TASK = 2_000_000
 
-_PAIR = ["graph", "source", "target"]
-_NODE = ["graph", "node"]
+_MOST_ROUTES = 2**63 - 1
+_ROWS_AT_ONCE = 50_000
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+def shortest_paths(graphs: DataFrame) -> DataFrame:
     """Every reachable pair: (graph, source, target, hops, routes).
 
     `hops` is the fewest edges needed and `routes` the number of paths that short, with parallel
-    edges counted apart. A node is paired with itself if it lies on a cycle. Each step doubles the
-    distance covered and writes only its new pairs. Reading `routes` beyond a bigint is an error.
-    """
-    direct = edges.groupBy(*_PAIR).agg(F.lit(1).alias("hops"), F.count("*").alias("routes"))
-    layers, covered = [staged(direct)], 1
-    # A longer shortest path passes exactly one node at distance `covered`, so cutting it there
-    # counts it exactly once. A graph without paths of that length is finished.
-    while not (heads := layers[-1].where(f"hops = {covered}")).isEmpty():
-        paths = _of_graphs(union_all(layers), heads)
-        onward = paths.selectExpr("graph", "source AS target", "(target, hops, routes) AS rest")
-        longer = fan_out(heads, onward, ["graph", "target"]).selectExpr(
-            *_PAIR[:2], "rest.target", "hops + rest.hops", "try_multiply(routes, rest.routes)"
-        )
-        shortest = (
-            paths.union(longer)
-            .repartition(*_PAIR)
-            .groupBy(*_PAIR, "hops")
-            .agg(F.expr("IF(count(routes) = count(*), try_sum(routes), NULL) AS routes"))
-            .groupBy(*_PAIR)
-            .agg(F.min("hops").alias("hops"), F.min_by("routes", "hops").alias("routes"))
-        )
-        layers.append(staged(shortest.where(f"hops > {covered}")))
-        covered *= 2
-    too_many = "raise_error('Graph ' || graph || ' has more routes than a bigint can count.')"
-    return union_all(layers).selectExpr(*_PAIR, "hops", f"coalesce(routes, {too_many}) AS routes")
-
-
-def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """How far each reachable node is from the nearest start: (graph, node, distance).
-
-    `starts` holds (graph, node). Each step follows the edges and jumps that leave the nodes whose
-    distance has just improved. A jump leads to a node from 2, 4, 8... edges back along one chosen
-    line of predecessors. A chain thus takes few steps, yet there are never more jumps of one
-    length than nodes, whatever hubs the graph has.
+    edges counted apart, or null if a bigint cannot hold it. A node is paired with itself if it lies
+    on a cycle.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        steps = scratch.write(edges.where("source != target").selectExpr(*_PAIR, "1 AS hops"))
-        jumps = _main_lines(steps)
-        reached = starts.distinct().selectExpr(*_NODE, "0 AS distance", "true AS improved")
-        frontiers = []
-        while True:
-            reached = scratch.write(reached)
-            frontiers.append(reached.where("improved"))
-            if frontiers[-1].isEmpty():
-                everything = union_all(frontiers).groupBy(*_NODE)
-                return staged(everything.agg(F.min("distance").alias("distance")))
-            if jumps is not None:
-                jumps = scratch.write(_doubled(_of_graphs(jumps, frontiers[-1])))
-                steps = steps.unionByName(jumps)
-                jumps = None if jumps.isEmpty() else jumps
-            reached = _relaxed(_of_graphs(reached, frontiers[-1]), frontiers[-1], steps)
-
-
-def _relaxed(reached: DataFrame, frontier: DataFrame, steps: DataFrame) -> DataFrame:
-    """The best distances after one step from the frontier, and which of them have improved."""
-    leaving = frontier.selectExpr("graph", "node AS source", "distance")
-    offers = lookup(steps, leaving, ["graph", "source"], "inner").selectExpr(
-        "graph", "target AS node", "distance + hops AS distance", "true AS improved"
-    )
-    return (
-        offers.unionByName(reached.withColumn("improved", F.lit(False)))
-        .groupBy(*_NODE)
-        .agg(
-            F.min("distance").alias("distance"),
-            F.expr("min(distance) IS DISTINCT FROM min(IF(improved, NULL, distance)) AS improved"),
-        )
-    )
-
+    each = F.expr("transform(array_distinct(nodes), node -> struct(node AS origin, array(node)))")
+    found = _search(graphs.withColumn("searches", each), counts_starts=False)
+    return found.toDF("graph", "source", "target", "hops", "routes")
 
-def _main_lines(steps: DataFrame) -> DataFrame:
-    """One edge into each node, if possible from a node that can be reached and is no hub."""
-    degrees = (
-        steps.selectExpr("graph", "stack(2, source, true, target, false) AS (node, leaves)")
-        .groupBy("graph", F.col("node").alias("source"))
-        .agg(F.bool_and("leaves").alias("is_origin"), F.count_if("leaves").alias("leaving"))
-    )
-    best = F.min(F.struct("is_origin", "leaving", "source"))["source"].alias("source")
-    return lookup(steps, degrees, ["graph", "source"]).groupBy("graph", "target", "hops").agg(best)
 
+def distances_from(graphs: DataFrame) -> DataFrame:
+    """How far each reachable node is from a search's nearest start: (graph, origin, node, distance).
 
-def _doubled(jumps: DataFrame) -> DataFrame:
-    """Jumps of twice the length. Around a cycle they could grow for ever, so huge ones end."""
-    earlier = jumps.selectExpr("graph", "target AS source", "source AS origin")
+    Here a graph also has `searches`: structs of a label, the `origin`, and a list of starts.
+    """
+    return _search(graphs, counts_starts=True).drop("routes").withColumnRenamed("hops", "distance")
+
+
+def _search(graphs: DataFrame, counts_starts: bool) -> DataFrame:
+    partitions = int(graphs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = graphs.selectExpr(
+        "graph", "searches[0].origin AS origin", "nodes[0] AS node", "0 AS hops", "0L AS routes"
+    ).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def findings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for row in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            graph, nodes, sources, targets, searches = (value.as_py() for value in row)
+            known, onward = set(nodes) - {None}, defaultdict(Counter)
+            for source, target in zip(sources or (), targets or (), strict=True):
+                if target in known:
+                    onward[source][target] += 1
+            for origin, starts in (search.values() for search in searches):
+                for finding in _spread(onward, known.intersection(starts), counts_starts):
+                    yield graph, origin, *finding
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = findings(batches)
+        while some := list(islice(rows, _ROWS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
+
+    work = f"ceil(1D * size(searches) * (size(nodes) + nvl(size(edges), 0)) / {STEPS_PER_TASK})"
     return (
-        lookup(jumps.where(f"hops < {1 << 29}"), earlier, ["graph", "source"], "inner")
-        .selectExpr("graph", "origin AS source", "target", "2 * hops AS hops")
-        .where("source != target")
+        graphs.where("size(searches) > 0 AND size(nodes) > 0")
+        .withColumn("tasks", F.expr(f"int(least({work}, size(searches), {partitions}))"))
+        .withColumn("task", F.expr("explode(sequence(0, tasks - 1))"))
+        .withColumn("searches", F.expr("filter(searches, (_, place) -> place % tasks = task)"))
+        .repartitionById(partitions, F.expr(f"pmod(hash(graph), {partitions}) + task"))
+        .select("graph", "nodes", "edges.source", "edges.target", "searches")
+        .mapInArrow(search, schema)
     )
 
 
-def _of_graphs(rows: DataFrame, active: DataFrame) -> DataFrame:
-    return lookup(rows, active.select("graph").distinct(), ["graph"], "left_semi")
+def _spread(
+    onward: Mapping[Hashable, Counter], starts: set, counts_starts: bool
+) -> Iterator[tuple[Hashable, int, int | None]]:
+    """Each node that is reached, with its distance and its number of shortest routes."""
+    frontier, seen, hops = dict.fromkeys(starts, 1), set(starts) if counts_starts else set(), 0
+    yield from ((node, 0, 1) for node in seen)
+    while frontier:
+        following, hops = {}, hops + 1
+        for node, routes in frontier.items():
+            for target, parallel in onward[node].items():
+                if target not in seen:
+                    total = following.get(target, 0) + routes * parallel
+                    following[target] = min(total, _MOST_ROUTES + 1)
+        seen.update(following)
+        for node, routes in following.items():
+            yield node, hops, routes if routes <= _MOST_ROUTES else None
+        frontier = following

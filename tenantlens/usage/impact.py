@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.models.dependencies import measure_dependencies
+from tenantlens.models.dependencies import with_citations
 from tenantlens.models.lake import LAKE_MODE
+from tenantlens.operators.graph import distances_from
 from tenantlens.operators.joins import fan_out, lookup
 from tenantlens.operators.rowsets import union_all
 from tenantlens.scratch import staged
@@ -54,19 +55,17 @@ def table_impact(
 
 
 def _affected_measures(catalogs: DataFrame) -> DataFrame:
-    """Each lake-backed table with the measures that read it, at any depth of citation."""
+    """Each lake-backed table with the measures that read it, at any depth of citation.
 
-    def is_read(table: Column) -> Column:
+    One search per table runs backwards from the measures that name it.
+    """
+
+    def search(table: Column) -> Column:
         opening = F.concat(F.lit("'"), F.replace(table, F.lit("'"), F.lit("''")), F.lit("'["))
-        return F.contains("measure_expression", opening)
+        readers = F.filter("measure_list", lambda one: F.contains(one.measure_expression, opening))
+        return F.struct(table.alias("origin"), readers["measure_name"].alias("starts"))
 
     lake_backed = F.filter("partition_list", lambda entry: entry.storage_mode == LAKE_MODE)
-    readers = (
-        catalogs.withColumn("tables", F.array_distinct(lake_backed["table_name"]))
-        .selectExpr("model_id", "tables", "inline(measure_list)")
-        .where("measure_name IS NOT NULL")
-        .select("model_id", F.explode(F.filter("tables", is_read)), "measure_name")
-        .toDF(*_TABLE, "depends_on")
-    )
-    citing = fan_out(measure_dependencies(catalogs), readers, ["model_id", "depends_on"])
-    return staged(citing.select(*_TABLE, "measure_name").union(readers).distinct())
+    searches = F.transform(F.array_distinct(lake_backed["table_name"]), search)
+    reached = distances_from(with_citations(catalogs, backwards=True).withColumn("searches", searches))
+    return staged(reached.drop("distance").toDF(*_TABLE, "measure_name"))

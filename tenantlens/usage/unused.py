@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenantlens.functions.expressions import first_label
 from tenantlens.functions.text import escaped_bracketed_names
 from tenantlens.models.catalog import security_rules
-from tenantlens.models.dependencies import citations, measure_names
+from tenantlens.models.dependencies import measure_names, with_citations
 from tenantlens.operators.graph import distances_from
 from tenantlens.operators.joins import lookup
 from tenantlens.operators.rowsets import union_all
@@ -43,12 +43,13 @@ def unused_columns(sizes: DataFrame, bound: DataFrame, catalogs: DataFrame) -> D
 
 def measure_usage(bound: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Whether reports use each measure directly, through other measures, or not at all."""
-    shown = bound.where("object_type = 'Measure'").selectExpr(
-        "model_id AS graph", "object_name AS node"
-    )
-    reached = distances_from(shown, citations(catalogs))
-    kind = first_label({"direct": "distance = 0", "indirect": "distance > 0"}, "unused")
     measure = ["model_id", "measure_name"]
+    shown = bound.where("object_type = 'Measure'").select("model_id", "object_name").toDF(*measure)
+    # Only names of the model's own catalog row are gathered, each once.
+    starts = measure_names(catalogs).join(shown.distinct(), measure, "left_semi").groupBy("model_id")
+    searches = starts.agg(F.expr("array(struct(0 AS origin, collect_list(measure_name))) AS searches"))
+    reached = distances_from(with_citations(catalogs).join(searches, "model_id")).drop("origin")
+    kind = first_label({"direct": "distance = 0", "indirect": "distance > 0"}, "unused")
     return (
         measure_names(catalogs)
         .join(reached.toDF(*measure, "distance"), measure, "left")

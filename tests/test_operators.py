@@ -5,11 +5,9 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tenantlens.operators import joins
-from tenantlens.operators.graph import distances_from, shortest_paths
+from tenantlens.operators.graph import STEPS_PER_TASK, distances_from, shortest_paths
 from tenantlens.operators.joins import fan_out, flag_exists, lookup
 from tenantlens.operators.latest import apply_latest
 from tenantlens.operators.ordering import numbered, successive_times
@@ -46,46 +44,57 @@ def edges():
     return tangles + [(9, n, (n + 1) % 70) for n in range(70)]
 
 
-@pytest.mark.parametrize("pairs_per_salt", [2, joins.PAIRS_PER_SALT])
-def test_shortest_paths_match_breadth_first_search(spark, edges, monkeypatch, pairs_per_salt):
-    monkeypatch.setattr(joins, "PAIRS_PER_SALT", pairs_per_salt)
+def as_graphs(edges):
+    """Rows of `EDGES` as one row per graph. The nodes 0 and 3 are always there."""
+    return edges.groupBy("graph").agg(
+        F.expr("concat(collect_set(source), collect_set(target), array(0, 3)) AS nodes"),
+        F.expr("collect_list(struct(source, target)) AS edges"),
+    )
+
+
+def starting_at(graphs, *starts):
+    return graphs.withColumn("searches", F.array(F.struct(F.lit(0).alias("origin"), F.lit([*starts]))))
+
+
+@pytest.mark.parametrize("steps_per_task", [2, STEPS_PER_TASK])
+def test_shortest_paths_match_breadth_first_search(spark, edges, monkeypatch, steps_per_task):
+    monkeypatch.setattr("tenantlens.operators.graph.STEPS_PER_TASK", steps_per_task)
     expected = [
         (graph, source, target, *figures)
         for graph, source in {edge[:2] for edge in edges}
         for target, figures in breadth_first(edges, graph, [source]).items()
     ]
-    paths = shortest_paths(spark.createDataFrame(edges, EDGES))
-    assert_rows(paths, expected)
-    assert spark.read.parquet(*paths.inputFiles()).count() == len(expected)
+    assert_rows(shortest_paths(as_graphs(spark.createDataFrame(edges, EDGES))), expected)
+
 
+def test_a_route_count_beyond_bigint_is_null_and_spoils_no_other(spark):
+    chain = [(0, n, n + 1) for n in range(9)] * 256
+    paths = shortest_paths(as_graphs(spark.createDataFrame(chain, EDGES))).drop("graph")
+    exact = [(n, n + 7, 7, 2**56) for n in range(3)]
+    assert_rows(paths.where("hops > 6"), [*exact, (0, 8, 8, None), (1, 9, 8, None), (0, 9, 9, None)])
 
-def test_a_route_count_beyond_bigint_is_an_error_only_if_it_is_read(spark):
-    chain = [(0, n, n + 1) for n in range(8)] * 256
-    paths = shortest_paths(spark.createDataFrame(chain, EDGES)).where("source = 0 AND target > 6")
-    assert_rows(paths.where("target = 7"), [(0, 0, 7, 7, 2**56)])
-    assert_rows(paths.drop("routes"), [(0, 0, 7, 7), (0, 0, 8, 8)])
-    with pytest.raises(SparkRuntimeException, match="more routes than a bigint"):
-        paths.collect()
+
+def test_the_searches_of_one_large_graph_are_spread_over_all_tasks(spark):
+    chain = spark.range(3000).selectExpr("0 AS graph", "id AS source", "id + 1 AS target")
+    paths = shortest_paths(as_graphs(chain.where("source % 300 > 0")))
+    assert largest_task_share(paths) < 0.14
 
 
 def test_distances_match_breadth_first_search(spark, edges):
-    starts = [(graph, node) for graph in range(10) for node in (0, 0, 3)]
     at_start = {0: (0, 1), 3: (0, 1)}
     expected = [
         (graph, node, hops)
         for graph in range(10)
         for node, (hops, _) in (breadth_first(edges, graph, at_start) | at_start).items()
     ]
-    found = distances_from(
-        spark.createDataFrame(starts, "graph int, node int"), spark.createDataFrame(edges, EDGES)
-    )
-    assert_rows(found, expected)
+    graphs = as_graphs(spark.createDataFrame([*edges, (0, None, 0), (8, 0, None)], EDGES))
+    assert_rows(distances_from(starting_at(graphs, 0, 0, 3, 99)).drop("origin"), expected)
 
 
 def test_distances_do_not_pair_up_the_neighbours_of_a_hub(spark):
     spokes = spark.range(1, 100_001).selectExpr("0 AS graph", "int(id) AS node")
     edges = spokes.selectExpr("graph", "stack(2, node, 0, 0, -node) AS (source, target)")
-    found = distances_from(spokes.where("node = 1"), edges).groupBy("distance").count()
+    found = distances_from(starting_at(as_graphs(edges), 1)).groupBy("distance").count()
     assert_rows(found, [(0, 1), (1, 1), (2, 100_000)])
 
 
