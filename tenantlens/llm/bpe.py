@@ -2,11 +2,11 @@
 
 Spark splits and counts the words, and each distinct word is encoded once. The ids are then
 joined back by position, in two parts because word frequencies are so skewed. A bounded number of
-frequent words is broadcast and joined inside the tasks. All other words, which are many but
-make up little of the text, go through a shuffle join.
+frequent words meets the texts in a broadcast join. All other words, which are many but make up
+little of the text, go through a shuffle join. Decoding is a broadcast join with the vocabulary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -15,19 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenantlens.llm.batches import (
-    BATCH_BYTES,
-    as_lists,
-    gathered,
-    limit_batches,
-    offsets_of,
-    slices,
-)
+from tenantlens.functions.expressions import or_empty, quoted
+from tenantlens.llm.batches import as_lists, limit_batches, list_parts, offsets_of, slices
 from tenantlens.llm.corpus import ROW_KEY, row_key, spare_name, whole_text
 from tenantlens.llm.vocabulary import ID_LISTS, encode_words, piece_table, special_tokens
 from tenantlens.operators.joins import lookup
@@ -35,6 +28,10 @@ from tenantlens.scratch import Scratch, staged
 
 LONGEST_FREQUENT_WORD_BYTES = 32
 
+# Pieces hold ids plus one as numbers of this type, which leaves 0 to mark a rare word's place.
+_NUMBER = "<i4"
+_GAP = bytes(4)
+
 # The split pattern of byte-level tokenizers, with its most frequent case first.
 _SPLIT = r"(?U) ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Cuts only where white space begins, which is right whatever the other characters are.
@@ -50,36 +47,33 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 500_000)
     own text. An empty table stays empty. An input column `ids` is replaced.
     """
     spark = docs.sparkSession
-    limit_batches(spark)
     text_words = _split(tokenizer)
     with Scratch(spark) as scratch:
         table = scratch.write(word_table(docs, tokenizer))
         is_frequent = _frequent(table, frequent_words)
-        frequent = table.where(is_frequent).select("word", "count", "ids").toArrow()
-        frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-        shared_words = spark.sparkContext.broadcast(frequent["word"].combine_chunks())
-        shared_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
-        rare = _rare_words(docs.select(*row_key(), text_words.alias("words")), shared_words)
-        rare_ids = staged(
+        frequent = staged(table.where(is_frequent).select("word", "piece"))
+        uses = docs.select(*row_key(), text_words.alias("words"))
+        uses = uses.select(*ROW_KEY, F.posexplode("words").alias("pos", "word"))
+        rare = uses.join(F.broadcast(frequent), "word", "left_anti")
+        rare_pieces = staged(
             lookup(rare, table.where(~is_frequent), ["word"], "inner")
             .groupBy(*ROW_KEY)
-            .agg(F.sort_array(F.collect_set(F.struct("pos", "ids")))["ids"].alias("ids"))
+            .agg(F.sort_array(F.collect_set(F.struct("pos", "piece")))["piece"].alias("pieces"))
         )
 
-    # Documents wait for their rare words as packed word numbers, half the size of their text.
-    draft = spare_name(docs)
-    found = draft + "_"
-    numbers = _word_numbers(text_words, shared_words).alias("numbers")
+    # Documents wait for their rare words as compressed ids with gaps, smaller than their text.
+    key = spare_name(docs)
+    draft, found = f"{key}draft", f"{key}found"
+    kept = [*map(quoted, docs.drop("text").columns), F.struct(*row_key()).alias(key)]
     return (
-        docs.withColumn(draft, F.explode(F.array(F.struct(*row_key(), numbers))))
-        .drop("text")
+        _joined_by_position(docs, kept, text_words, frequent, draft, _GAP, _packed)
         .join(
-            rare_ids.select(F.struct("*").alias(found)),
-            [F.col(draft)[key] == F.col(found)[key] for key in ROW_KEY],
+            rare_pieces.select(F.struct("*").alias(found)),
+            [F.col(key)[name] == F.col(found)[name] for name in ROW_KEY],
             "left",
         )
-        .withColumn("ids", _joined_ids(F.col(draft).numbers, F.col(found).ids, shared_ids))
-        .drop(draft, found)
+        .withColumn("ids", _filled(F.col(draft), F.col(found).pieces))
+        .drop(key, draft, found)
     )
 
 
@@ -89,36 +83,30 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Every id is joined to its piece in a broadcast table of the vocabulary's size. Null and
     unknown ids are skipped, a null list is empty, and bytes that are not UTF-8 become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
-
-    @F.arrow_udf("binary")
-    def joined_pieces(id_lists: pa.Array) -> pa.Array:
-        unknown = len(shared.value)
-        pieces = pa.concat_arrays([shared.value, pa.array([b""])])
-        texts = [pa.array([], pa.binary())]
-        for batch in slices([pa.record_batch({"ids": id_lists})]):
-            ids = batch["ids"].flatten().fill_null(unknown).to_numpy()
-            rows = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-            lengths = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            texts.append(pc.binary_join(as_lists(pieces.take(rows), lengths), b""))
-        return pa.concat_arrays(texts)
-
-    return encoded.withColumn("text", F.make_valid_utf8(joined_pieces("ids").cast("string")))
+    pieces = piece_table(tokenizer)
+    ids = pa.array(range(len(pieces)), pa.int32())
+    table = encoded.sparkSession.createDataFrame(pa.table({"id": ids, "piece": pieces}))
+    kept = [quoted(name) for name in encoded.drop("text").columns]
+    decoded = _joined_by_position(encoded, kept, F.col("ids"), staged(table), "text", b"", bytes)
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every distinct word of the documents' texts: (word, count, ids)."""
+    """Every distinct word of the texts, its `count`, and as its `piece` each of its ids plus one."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("ids", encode_words(shared.value, batch["word"]))
+            ids, lengths = list_parts(encode_words(shared.value, batch["word"]))
+            buffers = (offsets_of(lengths * len(_GAP)).astype(np.int32), (ids + 1).astype(_NUMBER))
+            pieces = pa.Array.from_buffers(pa.binary(), len(batch), [None, *map(pa.py_buffer, buffers)])
+            yield batch.append_column("piece", pieces)
 
     return (
         docs.select(F.explode(_split(tokenizer)).alias("word"))
         .groupBy("word")
         .count()
-        .mapInArrow(add_ids, "word string, count long, ids array<int>")
+        .mapInArrow(add_pieces, "word string, count long, piece binary")
     )
 
 
@@ -146,57 +134,80 @@ def _frequent(table: DataFrame, most: int) -> Column:
     return eligible
 
 
-def _numbered(batch: pa.RecordBatch, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's row in the frequent words, from 1, or 0 if it is rare; and where texts begin."""
-    rows = pc.index_in(batch["words"].flatten(), frequent).fill_null(-1).to_numpy() + 1
-    return rows, offsets_of(batch["words"].value_lengths().to_numpy())
-
-
-def _rare_words(split: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Each use of a word that is not frequent, with its place `pos` among its text's rare words."""
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2 * BATCH_BYTES):
-            rows, bounds = _numbered(batch, frequent.value)
-            places = np.flatnonzero(rows == 0)
-            counts = np.diff(np.searchsorted(places, bounds))
-            rare = as_lists(batch["words"].flatten().take(places), counts)
-            yield batch.select(ROW_KEY).append_column("words", rare)
-
-    picked = split.mapInArrow(pick, "id long, version long, words array<string>")
-    return picked.select(*ROW_KEY, F.posexplode("words").alias("pos", "word"))
-
-
-def _word_numbers(text_words: Column, frequent: Broadcast) -> Column:
-    """The numbers of `_numbered`, compressed with equal byte positions side by side."""
-
-    @F.arrow_udf("binary")
-    def pack(word_lists: pa.Array) -> pa.Array:
-        compressor, packed = zstandard.ZstdCompressor(level=1), []
-        for batch in slices([pa.record_batch({"words": word_lists})], 2 * BATCH_BYTES):
-            rows, bounds = _numbered(batch, frequent.value)
-            planes = rows.astype("<i4").view(np.uint8).reshape(-1, 4).T
-            packed += [compressor.compress(planes[:, a:b].tobytes()) for a, b in pairwise(bounds)]
-        return pa.array(packed, pa.binary())
-
-    return pack(text_words)
-
+def _joined_by_position(
+    rows: DataFrame,
+    kept: list[Column | str],
+    keys: Column,
+    table: DataFrame,
+    name: str,
+    unmatched: bytes,
+    finish: Callable[[bytes], bytes],
+) -> DataFrame:
+    """The `kept` columns, and as `name` the pieces of each row's `keys` in order, after `finish`.
+
+    Every position becomes a row and is joined to the bounded `table` of (key, piece). A broadcast
+    join leaves these rows in order and in their task, so they are put together without a shuffle.
+    Only the first one carries the kept columns.
+    """
+    limit_batches(rows.sparkSession)
+    zipped = F.arrays_zip(or_empty(keys).alias("key"), F.array(F.struct(*kept)).alias("row"))
+    piece = F.coalesce("piece", F.when(F.isnull("key"), b"").otherwise(unmatched))
+    positions = (
+        rows.select(F.posexplode(zipped))
+        .select("pos", "col.*")
+        .join(F.broadcast(table.toDF("key", "piece")), "key", "left")
+        .select("pos", "row", piece.alias("piece"))
+    )
 
-def _joined_ids(numbers: Column, rare_ids: Column, frequent_ids: Broadcast) -> Column:
-    """A text's ids: those of its frequent words, and in every gap those of its next rare word."""
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heads, parts, last = [], [], -1
+        for batch in batches:
+            places = batch["pos"].to_numpy()
+            if places[np.diff(places, prepend=last) != 1].any():
+                raise RuntimeError("The join has reordered the positions of a row.")
+            starts, last = np.flatnonzero(places == 0), places[-1]
+            stretches = as_lists(batch["piece"], np.diff(starts, prepend=0, append=len(batch)))
+            rest, *begun = pc.binary_join(stretches, pa.scalar(b"", batch["piece"].type)).to_pylist()
+            if parts:
+                parts[-1].append(rest)
+            if begun:
+                yield from finished(heads, parts)
+                heads, parts = batch["row"].take(starts), [[first] for first in begun]
+        yield from finished(heads, parts)
+
+    def finished(heads: pa.Array, parts: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
+        if parts:
+            joined = pa.array([finish(b"".join(own)) for own in parts], pa.binary())
+            yield pa.record_batch({"row": heads, "piece": joined})
+
+    regrouped = positions.mapInArrow(regroup, positions.drop("pos").schema.toNullable())
+    return regrouped.select("row.*", F.col("piece").alias(name))
+
+
+def _packed(numbers: bytes) -> bytes:
+    """Numbers compressed with their equal byte positions side by side."""
+    return zstandard.compress(np.frombuffer(numbers, np.uint8).reshape(-1, len(_GAP)).T.tobytes(), 1)
+
+
+def _filled(draft: Column, rare_pieces: Column) -> Column:
+    """A text's ids: those of its `_packed` draft, and in every gap those of its next rare word."""
+
+    def ids_of(packed: bytes, pieces: list[bytes] | None) -> np.ndarray:
+        planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(len(_GAP), -1)
+        numbers = np.frombuffer(planes.T.tobytes(), _NUMBER)
+        if pieces:
+            widths = np.ones(len(numbers), np.int64)
+            widths[numbers == 0] = [len(piece) // len(_GAP) for piece in pieces]
+            numbers = np.repeat(numbers, widths)
+            numbers[numbers == 0] = np.frombuffer(b"".join(pieces), _NUMBER)
+        return numbers - 1
 
     @F.arrow_udf("array<int>")
-    def join(packed: pa.Array, rare: pa.Array) -> pa.Array:
-        decompressor, joined = zstandard.ZstdDecompressor(), [pa.array([], ID_LISTS)]
-        frequent = frequent_ids.value.cast(ID_LISTS)
+    def fill(packed: pa.Array, rare: pa.Array) -> pa.Array:
+        filled = [pa.array([], ID_LISTS)]
         for batch in slices([pa.record_batch({"packed": packed, "rare": rare})]):
-            texts = map(decompressor.decompress, batch["packed"].to_pylist())
-            planes = [np.frombuffer(text, np.uint8).reshape(4, -1) for text in texts]
-            rows = np.frombuffer(np.concatenate(planes, axis=1).T.tobytes(), "<i4") - 1
-            rare_lists = batch["rare"].flatten().cast(ID_LISTS)
-            rows[rows < 0] = len(frequent) + np.arange(len(rare_lists))
-            counts = np.array([text.shape[1] for text in planes])
-            joined.append(gathered(pa.concat_arrays([frequent, rare_lists]), rows, counts))
-        return pa.concat_arrays(joined)
-
-    return join(numbers, rare_ids)
+            texts = list(map(ids_of, *(column.to_pylist() for column in batch.columns)))
+            filled.append(as_lists(np.concatenate(texts), [len(ids) for ids in texts]))
+        return pa.concat_arrays(filled)
+
+    return fill(draft, rare_pieces)
