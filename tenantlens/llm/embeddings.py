@@ -1,15 +1,18 @@
 """Near-duplicate embeddings, found through an inverted index of product-quantised vectors.
 
-Every distinct vector is filed in the list of its nearest centroid, and searches the lists of its
-nearest few. Table lookups on the residual codes pick the candidates, and an exact cosine decides.
-The lookup allows for each code's own error, so only an unprobed list can hide a link.
+The index has two levels. Every distinct vector is filed in the *region* of its nearest centroid, and
+searches a fixed number of regions. The task that holds a region divides it into lists, so these
+grow in number with the table, and a query probes only some of them. Table lookups on the residual
+codes pick the candidates, and an exact cosine decides. Vectors travel to the lookups as codes and
+queries as one byte per dimension; only candidates are fetched in full. The lookup allows for both
+errors, so only an unprobed list can hide a link.
 
 Large groups of copies cost no pairs. Equal vectors are counted, and those within half the
 threshold's angle of a centroid, its *core*, are known to link with one another.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,15 @@ from pyspark.sql import functions as F
 from tenantlens.llm.batches import as_lists, list_parts, map_groups, slices
 from tenantlens.llm.components import connected_components, local_roots
 from tenantlens.llm.corpus import uniform_draw
-from tenantlens.llm.quantiser import Quantiser, fit_quantiser, padded_width
+from tenantlens.llm.quantiser import Quantiser, fit_quantiser, inverted_lists, padded_width
 from tenantlens.operators.joins import lookup
 from tenantlens.scratch import Scratch, staged
 
-SAMPLES_PER_LIST = 8
+SAMPLES_PER_REGION = 8
+# A task looks up codes that stand for at most this many numbers, for four times as many queries.
+LOOKUP_NUMBERS = 8 << 20
 
+_LIST = ["cell", "part", "list"]
 _QUERIES_AT_ONCE = 256
 _ROUNDING_SLACK = 1e-4
 _INDEXED_BYTES_AT_ONCE = 1 << 20
@@ -34,17 +40,18 @@ _INDEXED_BYTES_AT_ONCE = 1 << 20
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    probes: int | None = None,
+    probes: int = 10,
     sample_size: int = 16_384,
+    list_rows: int = 256,
     stripe_rows: int = 4096,
 ) -> DataFrame:
     """Per row (vec_id, embedding): `vec_id`, `n_links`, `component_id` and `kept`.
 
     Rows link if their cosine, in double precision, is at least `threshold`; no pair below it is
     ever linked. `component_id` is the lowest vec_id that links reach, and that row is `kept`. The
-    index is trained on at most `sample_size` distinct vectors and holds all of them. It has about
-    as many lists as the root of their number, and by default `probes` is 8 plus the root of that.
-    `stripe_rows` bounds the work of one tile and never changes the result.
+    quantiser is trained on at most `sample_size` distinct vectors, and the index holds all of them,
+    in lists of about `list_rows`. Each vector searches `probes` regions. `stripe_rows` bounds the
+    work of one exact comparison and never changes the result.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     So does a row with a null `vec_id`, which is kept and has a null component. Vectors of different
@@ -68,8 +75,11 @@ def near_duplicate_vectors(
         if not vectors.isEmpty():
             shared = _trained(vectors, threshold, sample_size)
             index = scratch.write(_indexed(vectors, shared, threshold, probes))
-            searched = scratch.write(_searched(_tiles(index, stripe_rows), shared, threshold))
-            found = found.union(_core_links(index)).union(searched)
+            candidates = scratch.write(_candidates(index, shared, threshold, list_rows))
+            tiles = _tiles(candidates, _LIST, stripe_rows, stripe_rows)
+            in_full = tiles.join(vectors, "row").join(index.select("row", "probes"), "row")
+            found = found.union(_core_links(index))
+            found = found.union(scratch.write(_reranked(in_full, threshold)))
 
         edges = found.select("node", "root").union(members.select("vec_id", "node"))
         components = connected_components(edges, scratch).toDF("vec_id", "component")
@@ -92,8 +102,8 @@ def _trained(vectors: DataFrame, threshold: float, sample_size: int) -> Broadcas
     shortlist = vectors.select("embedding").where(draw * count < 2 * sample_size + 100)
     drawn = shortlist.orderBy(draw).limit(sample_size)
     sample = _units(drawn.toArrow()["embedding"].combine_chunks(), padded_width(dimensions))
-    lists = max(1, min(math.isqrt(count), len(sample) // SAMPLES_PER_LIST))
-    quantiser = fit_quantiser(sample, lists, threshold)
+    regions = max(1, min(math.isqrt(count) // 2, len(sample) // SAMPLES_PER_REGION))
+    quantiser = fit_quantiser(sample, regions, threshold)
     return vectors.sparkSession.sparkContext.broadcast(tuple(quantiser))
 
 
@@ -106,127 +116,173 @@ def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _units(embeddings: pa.ListArray, width: int) -> np.ndarray:
-    matrix = _matrix(embeddings, width)
+    return _scaled(_matrix(embeddings, width))
+
+
+def _scaled(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _indexed(
-    vectors: DataFrame, shared: Broadcast, threshold: float, probes: int | None
-) -> DataFrame:
-    """Add the lists to probe (the first is the vector's home), its code, error and core flag."""
+def _indexed(vectors: DataFrame, shared: Broadcast, threshold: float, probes: int) -> DataFrame:
+    """The regions to probe (the first is the vector's home), its code and its rounded `query`."""
     core_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_SLACK
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantiser = Quantiser(*shared.value)
-        lists, width = quantiser.centroids.shape
-        count = min(lists, probes or 8 + math.isqrt(lists))
         for batch in slices(batches, _INDEXED_BYTES_AT_ONCE):
-            units = _units(batch["embedding"], width)
+            units = _units(batch["embedding"], quantiser.centroids.shape[1])
             cosines = units @ quantiser.centroids.T
-            nearest = np.argsort(-cosines, axis=1)[:, :count].astype(np.int32)
+            nearest = np.argsort(-cosines, axis=1)[:, :probes].astype(np.int32)
             codes, errors = quantiser.encode(units, nearest[:, 0])
+            rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True))
             yield pa.record_batch(
                 {
-                    **dict(zip(batch.column_names, batch.columns, strict=True)),
-                    "probes": as_lists(nearest.ravel(), [count] * len(batch)),
-                    "code": [code.tobytes() for code in codes],
-                    "error": errors,
+                    **{name: batch[name] for name in ("row", "node", "copies")},
+                    "length": batch["embedding"].value_lengths(),
+                    "probes": as_lists(nearest.ravel(), [nearest.shape[1]] * len(batch)),
                     "core": cosines.max(axis=1) >= core_cosine,
+                    "code": [code.tobytes() for code in codes],
+                    "error": errors.astype(np.float32),
+                    "query": [query.tobytes() for query in rounded.astype(np.int8)],
+                    "query_error": np.linalg.norm(_scaled(rounded) - units, axis=1).astype("f4"),
                 }
             )
 
-    added = "probes array<int>, code binary, error double, core boolean"
-    return vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, {added}")
+    schema = """row long, node long, copies long, length int, probes array<int>, core boolean,
+        code binary, error float, query binary, query_error float"""
+    return vectors.mapInArrow(file, schema)
 
 
 def _core_links(index: DataFrame) -> DataFrame:
-    """The links within each list's core, which the triangle inequality guarantees."""
-    cores = index.where("core").selectExpr(
-        "probes[0] AS list", "size(embedding) AS length", "row", "node", "copies"
-    )
-    keys = ["list", "length"]
+    """The links within each region's core, which the triangle inequality guarantees."""
+    cores = index.where("core").withColumn("region", F.col("probes")[0])
+    keys = ["region", "length"]
     totals = cores.groupBy(*keys).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
     return lookup(cores, totals, keys, "inner").selectExpr(
         "row", "node", "total - copies AS links", "root"
     )
 
 
-def _tiles(index: DataFrame, stripe_rows: int) -> DataFrame:
-    """Pair each stripe of a cell's members with each stripe of the queries that probe it.
+def _candidates(index: DataFrame, shared: Broadcast, threshold: float, list_rows: int) -> DataFrame:
+    """The members and queries of each list that table lookups find near to some other there.
 
-    List n has the cells 2n and, for its core, 2n + 1. Core vectors skip their own cell.
+    Region n has the cells 2n and, for its core, 2n + 1. Core vectors skip their own cell.
     """
-    roles = index.selectExpr("row", "core", "probes", "2 * probes[0] + int(core) AS home")
-    members = roles.selectExpr("row", "home AS cell", "true AS is_member")
+
+    def look_up(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantiser = Quantiser(*shared.value)
+        for unordered in groups:
+            tile = unordered.sort_by("row")
+            for number, near in enumerate(_near(tile, quantiser, threshold, list_rows)):
+                found = tile.select(["row", "is_member", "cell", "tile"]).take(near)
+                found = found.rename_columns({"tile": "part"})
+                yield found.append_column("list", pa.array(np.full(len(near), number)))
+
+    homes = index.withColumn("home", F.expr("2 * probes[0] + int(core)"))
+    members = homes.selectExpr("row", "home AS cell", "true AS is_member", "code", "error")
     queries = (
-        roles.selectExpr("*", "explode(flatten(transform(probes, n -> array(2 * n, 2 * n + 1))))")
+        homes.selectExpr("*", "explode(flatten(transform(probes, n -> array(2 * n, 2 * n + 1))))")
         .where("NOT (core AND col = home)")
-        .selectExpr("row", "col AS cell", "false AS is_member")
+        .selectExpr("row", "col", "false", "query", "query_error")
     )
-    visits = members.union(queries)
-    cells = visits.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(is_member) / {stripe_rows}) AS member_stripes"),
-        F.expr(f"ceil(count_if(NOT is_member) / {stripe_rows}) AS query_stripes"),
+    rows = math.ceil(LOOKUP_NUMBERS / Quantiser(*shared.value).centroids.shape[1])
+    tiles = _tiles(members.union(queries), ["cell"], rows, 4 * rows, has_few_keys=True)
+    schema = "row long, is_member boolean, cell int, part long, list long"
+    return map_groups(tiles, ["cell", "tile"], look_up, schema)
+
+
+def _near(
+    tile: pa.RecordBatch, quantiser: Quantiser, threshold: float, list_rows: int
+) -> Iterator[np.ndarray]:
+    """For each list, the places in the tile of its members and queries that may link."""
+    rows, is_member, errors = (tile[name].to_numpy(False) for name in ("row", "is_member", "error"))
+    members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    if not len(members) or not len(queries):
+        return
+    codes, rounded = (
+        np.frombuffer(b"".join(tile["code"].take(side).to_pylist()), kind).reshape(len(side), -1)
+        for side, kind in ((members, np.uint8), (queries, np.int8))
     )
+    region, radius = tile["cell"][0].as_py() // 2, math.sqrt(2 - 2 * threshold)
+
+    def portions(places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(places), _QUERIES_AT_ONCE):
+            some = places[start : start + _QUERIES_AT_ONCE]
+            yield queries[some], _scaled(rounded[some].astype(np.float32))
+
+    centroid = quantiser.centroids[region]
+    offsets = (units - centroid for _, units in portions(np.arange(len(queries))))
+    for filed, probing in inverted_lists(quantiser.residuals(codes), offsets, list_rows, radius):
+        is_near, askers = np.zeros(len(filed), bool), []
+        for some, units in portions(probing):
+            reach = radius + errors[members[filed], None] + errors[some].max()
+            estimates = quantiser.squared_distances(codes[filed], units, region)
+            near = estimates <= reach**2 + _ROUNDING_SLACK
+            near &= rows[members[filed], None] != rows[some]
+            is_near |= near.any(axis=1)
+            askers.append(some[near.any(axis=0)])
+        yield np.concatenate([members[filed[is_near]], *askers])
+
+
+def _tiles(
+    visits: DataFrame,
+    keys: Sequence[str],
+    member_rows: int,
+    query_rows: int,
+    has_few_keys: bool = False,
+) -> DataFrame:
+    """Pair each stripe of a key's members with each stripe of its queries, as a `tile`."""
+    stripes = visits.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(is_member) / {member_rows}) AS member_stripes"),
+        F.expr(f"ceil(count_if(NOT is_member) / {query_rows}) AS query_stripes"),
+    )
+    stripes = stripes.where("member_stripes > 0 AND query_stripes > 0")
+    draw = f"xxhash64(row, {', '.join(keys)})"
     return (
-        lookup(visits, cells.where("member_stripes > 0 AND query_stripes > 0"), ["cell"], "inner")
+        lookup(visits, F.broadcast(stripes) if has_few_keys else stripes, keys, "inner")
         .selectExpr(
             "*",
-            "pmod(xxhash64(row), IF(is_member, member_stripes, query_stripes)) AS own",
+            f"pmod({draw}, IF(is_member, member_stripes, query_stripes)) AS own",
             "explode(sequence(0L, IF(is_member, query_stripes, member_stripes) - 1)) AS other",
         )
         .selectExpr(
-            "row",
-            "cell",
-            "is_member",
+            *visits.columns,
             "IF(is_member, own * query_stripes + other, other * query_stripes + own) AS tile",
         )
-        .join(index, "row")
     )
 
 
-def _searched(tiles: DataFrame, shared: Broadcast, threshold: float) -> DataFrame:
+def _reranked(tiles: DataFrame, threshold: float) -> DataFrame:
     """For each linked vector of each tile: its links there, and the first node that they reach."""
 
     def search(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        quantiser = Quantiser(*shared.value)
         for unordered in groups:
             tile = unordered.sort_by("node")
             copies = tile["copies"].to_numpy()
             links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-            for member, query in _matches(tile, quantiser, threshold):
+            for member, query in _matches(tile, threshold):
                 np.add.at(links, member, copies[query])
                 np.add.at(links, query, copies[member])
                 roots = local_roots(len(tile), roots[member], roots[query])[roots]
             columns = [tile["row"], tile["node"], links, tile["node"].take(roots)]
             yield pa.record_batch(columns, names=["row", "node", "links", "root"]).filter(links > 0)
 
-    return map_groups(tiles, ["cell", "tile"], search, "row long, node long, links long, root long")
+    return map_groups(tiles, [*_LIST, "tile"], search, "row long, node long, links long, root long")
 
 
-def _matches(
-    tile: pa.RecordBatch, quantiser: Quantiser, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _matches(tile: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places in the tile of linked members and queries. Each pair comes from one tile only."""
     is_member = tile["is_member"].to_numpy(False)
-    members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    if not len(members):
-        return
-    vectors = _matrix(tile["embedding"], quantiser.centroids.shape[1])
-    norms, lengths = np.linalg.norm(vectors, axis=1), tile["embedding"].value_lengths().to_numpy()
+    left, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    lengths = tile["embedding"].value_lengths().to_numpy()
+    vectors = _matrix(tile["embedding"], lengths.max())
+    norms = np.linalg.norm(vectors, axis=1)
     rows, probes = tile["row"].to_numpy(), list_parts(tile["probes"])[0].reshape(len(tile), -1)
-    packed_codes = b"".join(tile["code"].take(members).to_pylist())
-    codes = np.frombuffer(packed_codes, np.uint8).reshape(len(members), -1)
-    reach = math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[members, None]
 
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries[start : start + _QUERIES_AT_ONCE]
-        units = vectors[some] / norms[some, None]
-        estimates = quantiser.squared_distances(codes, units, tile["cell"][0].as_py() // 2)
-        near = (estimates <= reach**2 + _ROUNDING_SLACK) & (rows[members, None] != rows[some])
-        left, right = members[near.any(axis=1)], some[near.any(axis=0)]
+        right = queries[start : start + _QUERIES_AT_ONCE]
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-        # If the member also probes the query's list, the pair comes up twice; one order counts.
+        # If the member also probes the query's region, the pair comes up twice; one order counts.
         homes, home_numbers = np.unique(probes[right, 0], return_inverse=True)
         mutual = (probes[left, :, None] == homes).any(axis=1)[:, home_numbers]
         counts = ~mutual | (rows[left, None] < rows[right])

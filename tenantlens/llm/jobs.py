@@ -119,7 +119,7 @@ def bpe_round_trip(
 
 
 def near_duplicate_embeddings(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.9, probes: int | None = None
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.9, probes: int = 10
 ) -> DataFrame:
     """Group the embeddings that have a cosine of `threshold` or more, and keep one per group."""
     vectors = read_table(spark, data_dir, "embeddings")

@@ -5,6 +5,7 @@ The method is from Jégou, Douze and Schmid, "Product Quantization for Nearest N
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,11 @@ CODEWORDS = 256
 _ITERATIONS = 8
 _RESIDUALS_PER_CODEWORD = 16
 _ROWS_AT_ONCE = 1024
+_LIST_ITERATIONS = 2
+_PROBES_PER_ROOT = 3
+# A step to a neighbour is taken to point anywhere within at most this many dimensions.
+_FREE_DIMENSIONS = 64
+_MARGIN_DEVIATIONS = 2.5
 
 
 class Quantiser(NamedTuple):
@@ -30,6 +36,10 @@ class Quantiser(NamedTuple):
         decoded = np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return codes.T.astype(np.uint8), np.sqrt(((residuals - decoded) ** 2).sum(axis=(0, 2)))
 
+    def residuals(self, codes: np.ndarray) -> np.ndarray:
+        """The offsets from their centroid that codes stand for."""
+        return self.codebooks[np.arange(len(self.codebooks)), codes].reshape(len(codes), -1)
+
     def squared_distances(self, codes: np.ndarray, queries: np.ndarray, home: int) -> np.ndarray:
         """From each coded vector of list `home` to each exact query, by table lookup alone."""
         residuals = (queries - self.centroids[home]).astype(np.float32)
@@ -65,6 +75,34 @@ def fit_quantiser(sample: np.ndarray, lists: int, threshold: float) -> Quantiser
     return Quantiser(centroids, np.array(codebooks, np.float32))
 
 
+def inverted_lists(
+    members: np.ndarray, queries: Iterable[np.ndarray], list_rows: int, radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Divide residuals into lists by direction. Give each list's members and the queries to probe it.
+
+    `queries` come in portions. A query probes its best lists, three times the root of their number.
+    It also probes all that a step of `radius` could well make the best, which in a dense cluster
+    are nearly all. Lists so few that all are among the best are left as one.
+    """
+    count = math.ceil(len(members) / list_rows)
+    count = count if count > _PROBES_PER_ROOT**2 else 1
+    sample = members[:: max(1, list_rows // _RESIDUALS_PER_CODEWORD)]
+    centres = _directions(sample[:count])
+    for _ in range(_LIST_ITERATIONS if count > 1 else 0):
+        centres = _directions(_means(sample, centres))
+    best = min(count, math.ceil(_PROBES_PER_ROOT * math.sqrt(count)))
+    margin = _MARGIN_DEVIATIONS * radius * math.sqrt(2 / min(members.shape[1], _FREE_DIMENSIONS))
+
+    def probed(portion: np.ndarray) -> np.ndarray:
+        scores = portion @ centres.T
+        bar = np.minimum(np.partition(scores, -best, axis=1)[:, -best], scores.max(axis=1) - margin)
+        return np.packbits(scores >= bar[:, None], axis=1, bitorder="little")
+
+    homes, bits = _nearest(members, centres), np.concatenate([*map(probed, queries)]).T.copy()
+    for number in np.unique(homes):
+        yield np.flatnonzero(homes == number), np.flatnonzero(bits[number // 8] >> number % 8 & 1)
+
+
 def padded_width(dimensions: int) -> int:
     """The number of dimensions, rounded up to whole subspaces."""
     return math.ceil(dimensions / SUBSPACE_DIMENSIONS) * SUBSPACE_DIMENSIONS
@@ -75,6 +113,10 @@ def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(parts.transpose(1, 0, 2))
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
 def _distinct(centroids: np.ndarray, threshold: float) -> np.ndarray:
     return centroids[~np.tril(centroids @ centroids.T >= threshold, -1).any(axis=1)]
 
