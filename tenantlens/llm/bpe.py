@@ -8,7 +8,6 @@ little of the text, go through a shuffle join. Decoding is a broadcast join with
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import pairwise
 from operator import or_
 
 import numpy as np
@@ -92,14 +91,15 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every distinct word of the texts, its `count`, and as its `piece` each of its ids plus one."""
+    """Every distinct `word` of the texts, its `count`, and its ids as a `piece`."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lengths = list_parts(encode_words(shared.value, batch["word"]))
-            buffers = (offsets_of(lengths * len(_GAP)).astype(np.int32), (ids + 1).astype(_NUMBER))
-            pieces = pa.Array.from_buffers(pa.binary(), len(batch), [None, *map(pa.py_buffer, buffers)])
+            offsets = offsets_of(lengths * len(_GAP)).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer((ids + 1).astype(_NUMBER))]
+            pieces = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
             yield batch.append_column("piece", pieces)
 
     return (
@@ -167,7 +167,8 @@ def _joined_by_position(
                 raise RuntimeError("The join has reordered the positions of a row.")
             starts, last = np.flatnonzero(places == 0), places[-1]
             stretches = as_lists(batch["piece"], np.diff(starts, prepend=0, append=len(batch)))
-            rest, *begun = pc.binary_join(stretches, pa.scalar(b"", batch["piece"].type)).to_pylist()
+            nothing = pa.scalar(b"", batch["piece"].type)
+            rest, *begun = pc.binary_join(stretches, nothing).to_pylist()
             if parts:
                 parts[-1].append(rest)
             if begun:
@@ -186,7 +187,8 @@ def _joined_by_position(
 
 def _packed(numbers: bytes) -> bytes:
     """Numbers compressed with their equal byte positions side by side."""
-    return zstandard.compress(np.frombuffer(numbers, np.uint8).reshape(-1, len(_GAP)).T.tobytes(), 1)
+    planes = np.frombuffer(numbers, np.uint8).reshape(-1, len(_GAP)).T
+    return zstandard.compress(planes.tobytes(), level=1)
 
 
 def _filled(draft: Column, rare_pieces: Column) -> Column:

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found through an inverted index of product-quantised vectors.
 
-The index has two levels. Every distinct vector is filed in the *region* of its nearest centroid, and
-searches a fixed number of regions. The task that holds a region divides it into lists, so these
+The index has two levels. Every distinct vector is filed in the *region* of its nearest centroid,
+and searches a fixed number of regions. The task that holds a region divides it into lists, so these
 grow in number with the table, and a query probes only some of them. Table lookups on the residual
 codes pick the candidates, and an exact cosine decides. Vectors travel to the lookups as codes and
 queries as one byte per dimension; only candidates are fetched in full. The lookup allows for both

@@ -180,7 +180,7 @@ def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(
     spark: SparkSession, data_dir: str, *, min_count: int = 10, top: int = 2000
 ) -> DataFrame:
-    """Rank each language's phrases of two or three words by how firmly their words hold together."""
+    """Rank each language's phrases of two or three words by how firmly they hold together."""
     return mine_collocations(read_table(spark, data_dir, "documents"), min_count, top)
 
 

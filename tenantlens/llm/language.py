@@ -38,8 +38,8 @@ class Prototypes(NamedTuple):
 def fit_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
     """Bundle all rows' `text` by their `lang`. Rows without a language or a letter add nothing.
 
-    Tasks sum their own rows first, so only one vector per task and language is shuffled. The
-    sums are whole numbers and so do not depend on the partitioning. Every language gets a prototype.
+    Tasks sum their own rows first, so only one vector per task and language is shuffled. The sums
+    are whole numbers and so do not depend on the partitioning. Every language gets a prototype.
     """
     if dimensions < 64 or dimensions % 8:
         raise ValueError("dimensions must be a multiple of 8, and at least 64.")

@@ -72,8 +72,9 @@ def train_network(features: np.ndarray, labels: np.ndarray, hidden_units: int) -
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits of unseen rows that gives the lowest cross entropy.
 
-    As in Platt scaling, each label is softened by one imagined counterexample, so a few rows without
-    a mistake do not make the network certain. Unless both labels occur, the temperature is 1.
+    As in Platt scaling, each label is softened by one imagined counterexample, so a few rows
+    without a mistake do not make the network certain. Unless both labels occur, the temperature is
+    1.
     """
     good = labels.sum()
     if good in (0, len(labels)):

@@ -67,9 +67,9 @@ WORD_LIMIT = Limit(distance=0.2, noise=2.0)
 def fit_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     """Learn what each `lang`'s prose looks like from the `text` of a whole corpus, junk included.
 
-    A row has the language's non-empty `documents`, `class_shares`, `common_words`, and `word_shares`,
-    the last of which is that of all other words. Junk has little say: class shares are medians over
-    the documents, and word shares are means over those with a varied vocabulary.
+    A row has the language's non-empty `documents`, `class_shares`, `common_words`, and
+    `word_shares`, the last of which is that of all other words. Junk has little say: class shares
+    are medians over the documents, and word shares are means over those with a varied vocabulary.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(
         F.isnotnull("lang") & (F.octet_length("text") > 0)
@@ -85,12 +85,12 @@ def fit_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
         _top_words(labelled, common_words)
         .groupBy("lang")
         .agg(
-            F.expr("sort_array(collect_list(struct(word, votes)) FILTER (WHERE word != '')) AS top"),
+            F.expr("sort_array(collect_list((word, votes)) FILTER (WHERE word != '')) AS top"),
             F.expr("max(votes) AS total"),
         )
     )
     votes, total = or_empty("top.votes"), F.coalesce("total", F.lit(1))
-    class_shares = "transform(shares, one -> try_divide(one, aggregate(shares, 0D, (a, b) -> a + b)))"
+    class_shares = "transform(shares, x -> try_divide(x, aggregate(shares, 0D, (a, b) -> a + b)))"
     return staged(
         languages.join(ballots, "lang", "left").select(
             "lang",
@@ -136,8 +136,9 @@ def judge_quality(
 
     def within_limits(nearest: Column, count: Column) -> Column:
         of_words = word_limit.share_used(nearest.words, count)
+        of_classes = class_limit.share_used(nearest.classes, count)
         doubt = F.coalesce(_THIN_DOCUMENTS / nearest.documents, F.lit(0.0))
-        return F.hypot(of_words, class_limit.share_used(nearest.classes, count)) <= F.sqrt(1 + doubt)
+        return F.hypot(of_words, of_classes) <= F.sqrt(1 + doubt)
 
     def verdict(text_words: Column, repeated: Column) -> Column:
         count = F.size(text_words).cast("long")
@@ -195,7 +196,7 @@ def _top_words(docs: DataFrame, count: int) -> DataFrame:
 
 
 def _nearest(text_words: Column, references: Column) -> Column:
-    """The distances (words, classes) to the reference that is nearest in words, its lang and size."""
+    """The distances (words, classes) to the reference nearest in words, its lang and size."""
 
     def distances(class_shares: Column, reference: Column) -> Column:
         word_shares = _word_shares(text_words, reference.common_words)

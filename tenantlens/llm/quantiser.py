@@ -78,7 +78,7 @@ def fit_quantiser(sample: np.ndarray, lists: int, threshold: float) -> Quantiser
 def inverted_lists(
     members: np.ndarray, queries: Iterable[np.ndarray], list_rows: int, radius: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Divide residuals into lists by direction. Give each list's members and the queries to probe it.
+    """Divide residuals into lists by direction, and give each list's members and queries.
 
     `queries` come in portions. A query probes its best lists, three times the root of their number.
     It also probes all that a step of `radius` could well make the best, which in a dense cluster

@@ -59,7 +59,8 @@ class WordVectors(NamedTuple):
         rows = []
         for batch in slices([pa.record_batch({"text": texts})], _CACHED_BYTES):
             tokens = token_buckets(batch["text"], len(self.table))
-            rows += [self._pool(own[1:]) for own in np.split(tokens, np.flatnonzero(tokens < 0))[1:]]
+            documents = np.split(tokens, np.flatnonzero(tokens < 0))[1:]
+            rows += [self._pool(own[1:]) for own in documents]
         return np.array(rows, np.float32).reshape(len(texts), 2 * self.table.shape[1] + 3)
 
     def _pool(self, tokens: np.ndarray) -> np.ndarray:

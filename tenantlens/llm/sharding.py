@@ -145,8 +145,8 @@ def _units(loads: list[Row], shard_bytes: float) -> list[list[Row]]:
 def _packed(units: list[list[Row]], ranges: int, shards: int) -> list[dict | None]:
     """For each range with rows, its shard and its first slot.
 
-    Heavy units go to the emptiest shard, the heaviest first. The others are laid end to end over the
-    room that is left, and go where their middle falls.
+    Heavy units go to the emptiest shard, the heaviest first. The others are laid end to end over
+    the room that is left, and go where their middle falls.
     """
     sizes = list(map(_bytes, units))
     mean, homes, fills = sum(sizes) / shards, {}, [(0, shard) for shard in range(shards)]

@@ -60,9 +60,9 @@ def write_token_files(
     texts of any length. If the corpus is too small to train on, it is empty and a warning says so.
     Tasks write through Arrow's file systems, so a folder that only Hadoop can reach is refused.
 
-    A null or empty text is the end id alone, and long texts are written whole. Every row is written:
-    a null `doc_id` sorts first, and rows that share one are ordered by text. An empty table gives a
-    valid, empty folder. Other columns are ignored.
+    A null or empty text is the end id alone, and long texts are written whole. Every row is
+    written: a null `doc_id` sorts first, and rows that share one are ordered by text. An empty
+    table gives a valid, empty folder. Other columns are ignored.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)

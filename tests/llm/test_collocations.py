@@ -107,7 +107,8 @@ def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     a = 10**15
 
     def counts(*rows):
-        return lambda *_: spark.createDataFrame(list(rows), "lang string, phrase string, count long")
+        schema = "lang string, phrase string, count long"
+        return lambda *_: spark.createDataFrame(list(rows), schema)
 
     monkeypatch.setattr(collocations, "count_words", counts(("en", "x", a), ("en", "y", a + 1)))
     monkeypatch.setattr(collocations, "count_phrases", counts(("en", "x y", a)))

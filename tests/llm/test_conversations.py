@@ -80,7 +80,7 @@ def test_edits_worked_out_by_hand(spark):
         (1, 4, "user", " "),
         (1, 6, "assistant", "Bye."),
     ]
-    # Deleting the truncated turn costs as much as keeping it behind an insertion, and D sorts first.
+    # Deleting the truncated turn costs as much as keeping it behind an insertion. D sorts first.
     assert repair_conversations(table(spark, rows)).first()[4:] == (2, 1, 1, 1, 3, 9, "KKDDDK")
     (part,) = repair_conversations(table(spark, rows), Costs(truncated=0)).collect()
     assert (part.cost, part.audit) == (8, "KKDIKDK")

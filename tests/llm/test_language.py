@@ -60,7 +60,7 @@ def test_empty_tables(spark):
 
 def test_predictions_and_scores_equal_plain_python(spark, corpus):
     docs = [doc for doc in corpus if 100 < doc["n_chars"] < 400 and doc["text"][0].isalpha()][:60]
-    table = spark.createDataFrame([(d["lang"], d["text"]) for d in docs], "lang string, text string")
+    table = spark.createDataFrame([(doc["lang"], doc["text"]) for doc in docs], ["lang", "text"])
     profiles = np.array([plain_profile(doc["text"], 128) for doc in docs])
     names = sorted({doc["lang"] for doc in docs})
     sums = np.array([profiles[[doc["lang"] == name for doc in docs]].sum(axis=0) for name in names])
@@ -73,4 +73,5 @@ def test_predictions_and_scores_equal_plain_python(spark, corpus):
 def test_every_language_gets_a_prototype(spark):
     rows = [(f"l{n}", prose(n, 20)) for n in range(1200)]
     table = spark.createDataFrame(rows, "lang string, text string")
-    assert identify_languages(table, fit_prototypes(table, 256)).where("lang != lang_pred").isEmpty()
+    predicted = identify_languages(table, fit_prototypes(table, 256))
+    assert predicted.where("lang != lang_pred").isEmpty()

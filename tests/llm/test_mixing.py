@@ -81,7 +81,7 @@ def test_without_labels_or_rows(spark, blends):
 def test_posteriors_and_every_rate_equal_plain_python(blends, caplog):
     rated = fit_rates(*blends, {"code": 1, "law": 4}, tolerance=0, max_steps=5).collect()
     assert "not settled after 5 steps" in caplog.text
-    counts = np.array([[row.text.split().count(w) for w in ("code", "law", "the")] for row in rated])
+    counts = np.array([[*map(row.text.split().count, ("code", "law", "the"))] for row in rated])
     tallies = np.array([counts[remainder::11].sum(axis=0) for remainder in (2, 8)])
     likelihoods = np.log((tallies + 1) / (tallies.sum(axis=1, keepdims=True) + FEATURES)).round(3)
     lengths = counts.sum(axis=1, keepdims=True)

@@ -2,17 +2,25 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tenantlens.llm.corpus import read_table
+from tenantlens.llm.corpus import read_table, uniform_draw
 from tenantlens.llm.jobs import LANGUAGE_TARGETS
 from tenantlens.scratch import staged
-from tests.llm.samples import CLASHING_NAMES, ODD_ROWS, documents, plain_words
+from tests.llm.samples import CLASHING_NAMES, ODD_ROWS, documents, plain_words, prose
 from tests.llm.test_jaccard import plain_groups
 from tests.llm.test_pii import plain_spans
 
 
+def with_good_labels(folder, doc_ids):
+    labels = pa.table({"doc_id": doc_ids, "quality": [1] * len(doc_ids)})
+    pq.write_table(labels, folder / "labels.parquet")
+    return str(folder)
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, ratings, plain_ids):
     docs = original = read_table(spark, corpus_dir, "documents")
     outputs = []
@@ -44,7 +52,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, ratings, p
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_odd_rows_in_every_stage(spark, corpus_dir, name, stage):
+def test_odd_rows_in_every_stage(spark, tmp_path, name, stage):
+    corpus_dir = with_good_labels(tmp_path, [5])
+    is_drawn = uniform_draw("doc_id", "text") >= 1 - corpus_pipeline.TOKEN_BUDGET
     docs = documents(spark, ODD_ROWS, clashing=True)
     result = stage(spark, docs, corpus_dir)
     rows, given = result.collect(), Counter(docs.collect())
@@ -59,6 +69,16 @@ def test_odd_rows_in_every_stage(spark, corpus_dir, name, stage):
         "quality_rules": Counter([5, 6, 6, 7, 7, None, -1]),
         "near_duplicates": everyone - Counter([6, 7]),
         "personal_data": everyone,
+        "domain_mix": Counter(row.doc_id for row in docs.where(is_drawn).collect()),
+        "bpe_encoding": everyone,
     }
-    assert ids == expected.get(name, ids)
+    assert ids == expected[name]
     assert stage(spark, documents(spark, []), corpus_dir).collect() == []
+
+
+def test_two_hundred_languages_pass_and_targets_are_the_callers(spark, tmp_path):
+    texts = [prose(n, 200).replace(" ", f" {prose(n + 1000, 1)}x ") for n in range(200)]
+    docs = {"doc_id": range(200), "text": texts, "lang": [f"l{n}" for n in range(200)]}
+    pq.write_table(pa.table(docs | {"n_chars": [*map(len, texts)]}), tmp_path / "documents.parquet")
+    encoded = corpus_pipeline.run(spark, with_good_labels(tmp_path, range(200)), {"l7": 0}, 1.0)
+    assert sorted(row.doc_id for row in encoded.collect()) == [n for n in range(200) if n != 7]

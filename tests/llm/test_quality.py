@@ -129,7 +129,7 @@ def test_empty_table(spark):
     assert references.collect() == judge_quality(docs, references).collect() == []
 
 
-def test_references_distances_and_verdicts_equal_plain_python(spark, corpus_dir, corpus, references):
+def test_references_and_verdicts_equal_plain_python(spark, corpus_dir, corpus, references):
     expected = {}
     for reference in references.collect():
         docs = [doc for doc in corpus if doc["lang"] == reference.lang and doc["text"]]
@@ -166,7 +166,7 @@ def test_small_and_many_languages_keep_their_good_documents(spark, corpus, ratin
 
 def test_long_words_can_be_common_and_tied_references_go_by_name(spark):
     text = " ".join(f"{word} {'ы' * 20}" for word in prose(1, 60).split())
-    docs = spark.createDataFrame([(text, "b"), (text, "a"), (text, None)], "text string, lang string")
+    docs = spark.createDataFrame([(text, "b"), (text, "a"), (text, None)], ["text", "lang"])
     references = fit_references(docs)
     assert "ы" * 20 in references.first().common_words
     assert [row.reference_lang for row in judge_quality(docs, references).collect()] == list("baa")

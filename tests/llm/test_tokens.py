@@ -133,7 +133,8 @@ def test_long_documents_alone_train_a_dictionary(spark, tokenizer, corpus, outpu
 
 
 def test_a_folder_that_only_hadoop_reaches_is_refused(spark, tokenizer, tmp_path):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    mount = "fs.viewfs.mounttable.tokens.link./data"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     with pytest.raises(ValueError, match="Arrow"):
         write_token_files(documents(spark, ODD_ROWS), "viewfs://tokens/data/out", tokenizer)
     assert list(tmp_path.iterdir()) == []
