@@ -31,7 +31,7 @@ def is_caused_by_query(error: Exception) -> bool:
 
 @contextmanager
 def unlogged_query_errors() -> Iterator[None]:
-    """Keep PySpark from logging a stack trace for each SQL error that this thread handles itself."""
+    """Keep PySpark from logging a stack trace for each SQL error that this thread handles."""
     logger, thread = PySparkLogger.getLogger("SQLQueryContextLogger"), threading.get_ident()
 
     def is_foreign(record: LogRecord) -> bool:

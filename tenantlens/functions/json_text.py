@@ -64,8 +64,8 @@ def with_document(rows: DataFrame, name: str, text: ColumnOrName, shape: str) ->
 def exceeded_limit(text: ColumnOrName) -> Column:
     """Why an unreadable text may be valid JSON nonetheless, or null if it is surely damaged.
 
-    That is 'too_large', 'too_deep', 'long_key' or 'long_number'. Ask only about texts that failed to
-    parse, since this costs more than parsing.
+    That is 'too_large', 'too_deep', 'long_key' or 'long_number'. Ask only about texts that failed
+    to parse, since this costs more than parsing.
     """
 
     def deeper(depths: Column, bracket: Column) -> Column:

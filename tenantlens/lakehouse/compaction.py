@@ -141,7 +141,7 @@ def compact_files(
         marks = bytes(bucket in buckets for bucket in range(_PATH_BUCKETS))
 
         def planned(rows: DataFrame) -> DataFrame:
-            """Rows with the `url` and `size` of a planned file, and its plan. Others stay unread."""
+            """Rows whose `url` and `size` are a planned file's, with its plan."""
             wanted = F.substring(F.lit(marks), _bucket(F.col("url")) + 1, 1) == F.lit(b"\1")
             rows = rows.where(_is_small(F.col("size"), target_bytes) & wanted)
             return rows.drop("size").join(plan, "url")
@@ -202,7 +202,7 @@ def _in_bins(rows: DataFrame, tasks: int) -> DataFrame:
 
 
 def _with_required(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Spark reads every column as nullable. A fallback that is never used makes it required again."""
+    """Spark reads every column as nullable. An unused fallback makes it required again."""
     for name in set.intersection(*(set(layout.required) for layout in layouts)):
         field, column = rows.schema[name], F.col(quoted(name))
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType):

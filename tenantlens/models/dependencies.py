@@ -15,7 +15,7 @@ def measure_names(catalogs: DataFrame) -> DataFrame:
 
 
 def with_citations(catalogs: DataFrame, backwards: bool = False) -> DataFrame:
-    """Add each model's graph, whose edges lead from a measure to those that it names in brackets."""
+    """Add each model's graph, whose edges lead from a measure to those it names in brackets."""
 
     def edges(measure: Column) -> Column:
         def edge(cited: Column) -> Column:
@@ -43,7 +43,8 @@ def measure_dependencies(catalogs: DataFrame) -> DataFrame:
 def relationship_paths(catalogs: DataFrame) -> DataFrame:
     """The tables each table reaches over active relationships, and by how many shortest routes."""
     # Spark finds distinct texts by hashing, but distinct structs by comparing every pair.
-    links = "array_distinct(transform(filter(relationship_list, r -> r.is_active), r -> to_json(r)))"
+    active = "filter(relationship_list, link -> link.is_active)"
+    links = f"array_distinct(transform({active}, link -> to_json(link)))"
     ends = "from_json(link, 'from_table string, to_table string')"
     graphs = catalogs.selectExpr(
         "model_id AS graph",

@@ -33,7 +33,8 @@ def with_measures(files: DataFrame, updates: DataFrame, creations: DataFrame) ->
     @F.arrow_udf("updated_count long, created_count long, text string")
     def edit(*columns: pa.Array) -> pa.Array:
         fields = {"updated_count": pa.int64(), "created_count": pa.int64(), "text": pa.string()}
-        return pa.array(map(_edited, *(column.to_pylist() for column in columns)), pa.struct(fields))
+        results = map(_edited, *(column.to_pylist() for column in columns))
+        return pa.array(results, pa.struct(fields))
 
     touched = F.expr("IF(changes IS NULL AND wishes IS NULL, '{}', text)")
     additions = F.transform("wishes", lambda wish: wish.dropFields("created_by"))

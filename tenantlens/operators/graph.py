@@ -36,7 +36,7 @@ def shortest_paths(graphs: DataFrame) -> DataFrame:
 
 
 def distances_from(graphs: DataFrame) -> DataFrame:
-    """How far each reachable node is from a search's nearest start: (graph, origin, node, distance).
+    """How far each reachable node is from the nearest start: (graph, origin, node, distance).
 
     Here a graph also has `searches`: structs of a label, the `origin`, and a list of starts.
     """

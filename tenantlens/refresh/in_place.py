@@ -89,6 +89,7 @@ def _load_missing(table: OrdinaryTable, rows: DataFrame) -> None:
     if values := table.partition_values():
         key, partition = "tenantlens_partition", F.array(*values)
         loaded = table.read().select(partition.alias(key)).distinct()
-        table.put(lookup(rows.withColumn(key, partition), loaded, [key], "left_anti").drop(key), None)
+        missing = lookup(rows.withColumn(key, partition), loaded, [key], "left_anti")
+        table.put(missing.drop(key), None)
     elif table.read().isEmpty():
         table.put(rows, table.inventory())

@@ -112,10 +112,11 @@ def refresh_lakehouse(
 ) -> DataFrame:
     """Refresh Parquet folders and catalog tables where they are, and count their partitions' rows.
 
-    The data folder holds each table's source as `<table>.parquet`. `scope` maps table names to lists
-    of partitions, such as "1995" or "year=1995/month=01", or to null for a whole table. Without it
-    all tables are refreshed. `derived_columns` gives, per table, SQL for columns that the source
-    lacks, usually its partition columns. Nothing is written unless the whole request is valid.
+    The data folder holds each table's source as `<table>.parquet`. `scope` maps table names to
+    lists of partitions, such as "1995" or "year=1995/month=01", or to null for a whole table.
+    Without it all tables are refreshed. `derived_columns` gives, per table, SQL for columns that
+    the source lacks, usually its partition columns. Nothing is written unless the whole request is
+    valid.
     """
 
     def source(name: str) -> DataFrame:

@@ -56,8 +56,8 @@ def compile_measures(
 ) -> Compiled:
     """Resolve the `wanted` measures and all that they cite, the cited ones first.
 
-    A measure has a problem if its name is missing or defined in several ways, if it lies on a cycle,
-    if Spark rejects it, or if it cites one that has a problem.
+    A measure has a problem if its name is missing or defined in several ways, if it lies on a
+    cycle, if Spark rejects it, or if it cites one that has a problem.
     """
     versions = defaultdict(set)
     for measure in stored:

@@ -1,8 +1,8 @@
 """Holding a model's relationships against its data.
 
 A relationship needs every key of its many side to occur exactly once on its one side. An *orphan*
-occurs there not at all, and summaries put its rows into a blank group. A *duplicate* occurs more than
-once, and summaries would count its rows several times.
+occurs there not at all, and summaries put its rows into a blank group. A *duplicate* occurs more
+than once, and summaries would count its rows several times.
 """
 
 from pyspark.sql import DataFrame

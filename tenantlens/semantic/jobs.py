@@ -310,8 +310,8 @@ def evaluate_registry(
 ) -> DataFrame:
     """Evaluate the measures of the `measure_registry` in `output_dir`, by default all of a model.
 
-    Each gives a row per group with the `status` 'ok', or else a single 'invalid' row whose `problem`
-    says why. An invalid measure stops no other.
+    Each gives a row per group with the `status` 'ok', or else a single 'invalid' row whose
+    `problem` says why. An invalid measure stops no other.
     """
     model = open_model(spark, data_dir, model_file, relationships)
     stored = ModelRegistry(Store(spark, output_dir), model_id).measures()

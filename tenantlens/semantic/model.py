@@ -10,7 +10,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.functions.expressions import quoted
 from tenantlens.semantic.definition import ModelColumn, ModelDefinition, ModelError
 from tenantlens.semantic.residency import ModelMemory
 from tenantlens.session import run_concurrently
@@ -131,7 +130,7 @@ def open_model(
 def open_stored_model(
     spark: SparkSession, data_dir: str, model: str | None = None, model_file: str | None = None
 ) -> SemanticModel:
-    """`open_model` for the subfolder `model`, if one is named, with just the tables that it holds."""
+    """`open_model` for the subfolder `model`, if one is named, with just the tables stored."""
     folder = f"{data_dir}/{model}" if model else data_dir
     whole, files = open_model(spark, folder, model_file), Folder(spark, folder)
     stored = [name for name in whole.definition.tables if files.contains(f"{name}.parquet")]

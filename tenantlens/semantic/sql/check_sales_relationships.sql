@@ -10,7 +10,8 @@ WITH links (from_table, from_column, to_table, to_column) AS (
 cells (column_name, key) AS (
     SELECT unnest(['l_orderkey', 'l_partkey', 'l_suppkey']),
            unnest([l_orderkey, l_partkey, l_suppkey]) FROM lineitem
-    UNION ALL SELECT unnest(['o_orderkey', 'o_custkey']), unnest([o_orderkey, o_custkey]) FROM orders
+    UNION ALL SELECT unnest(['o_orderkey', 'o_custkey']), unnest([o_orderkey, o_custkey])
+              FROM orders
     UNION ALL SELECT unnest(['c_custkey', 'c_nationkey']), unnest([c_custkey, c_nationkey])
               FROM customer
     UNION ALL SELECT unnest(['s_suppkey', 's_nationkey']), unnest([s_suppkey, s_nationkey])

@@ -69,7 +69,9 @@ def resident_columns(model: SemanticModel) -> dict[str, list[str]]:
 
 def listing(model: SemanticModel, columns: ColumnSet) -> DataFrame:
     """A set of columns as rows of (table_name, column_name)."""
-    rows = [{"table_name": table, "column_name": name} for table in columns for name in columns[table]]
+    rows = [
+        {"table_name": table, "column_name": name} for table in columns for name in columns[table]
+    ]
     return literal_rows(model.spark, rows, "table_name string, column_name string")
 
 

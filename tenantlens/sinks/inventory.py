@@ -68,7 +68,7 @@ def unescaped(text: ColumnOrName) -> Column:
 
 
 def move_files(files: DataFrame, target: Column) -> None:
-    """Move each file `path` into its `target` folder, many files to a call and calls side by side."""
+    """Move each file `path` into its `target` folder, many to a call and calls side by side."""
     spark = files.sparkSession
     shell = getattr(spark._jvm, "org.apache.hadoop.fs.FsShell")
 

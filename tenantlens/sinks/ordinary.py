@@ -127,7 +127,7 @@ class OrdinaryTable:
                 *parents, leaf = (unquote(value) for _, _, value in steps)
                 leaves[tuple(parents)].append(leaf)
             else:
-                raise ValueError(f"{name!r} names no partition of a table partitioned by {columns}.")
+                raise ValueError(f"{name!r} names no partition: the levels are {columns}.")
         matches = [
             reduce(and_, map(eq, values, parents), values[len(parents)].isin(own))
             for parents, own in leaves.items()
@@ -253,8 +253,9 @@ class CatalogTable(OrdinaryTable):
         return self.spark.catalog.tableExists(self.name)
 
     def table_format(self) -> str:
-        provider = self._details.get("provider", "unknown").lower()
-        return "parquet" if "parquet" in self._details.get("serde_library", "").lower() else provider
+        if "parquet" in self._details.get("serde_library", "").lower():
+            return "parquet"
+        return self._details.get("provider", "unknown").lower()
 
     def obstacle(self) -> str | None:
         if obstacle := super().obstacle():
@@ -321,7 +322,8 @@ class CatalogTable(OrdinaryTable):
         return self._described("")
 
     def _described(self, part: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} {part} AS JSON").first()[0])
+        (text,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {part} AS JSON").first()
+        return json.loads(text)
 
     def _is_its_folder(self) -> bool:
         return read_same_files(self.read(), self.inventory())

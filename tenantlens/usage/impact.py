@@ -67,5 +67,5 @@ def _affected_measures(catalogs: DataFrame) -> DataFrame:
 
     lake_backed = F.filter("partition_list", lambda entry: entry.storage_mode == LAKE_MODE)
     searches = F.transform(F.array_distinct(lake_backed["table_name"]), search)
-    reached = distances_from(with_citations(catalogs, backwards=True).withColumn("searches", searches))
-    return staged(reached.drop("distance").toDF(*_TABLE, "measure_name"))
+    graphs = with_citations(catalogs, backwards=True).withColumn("searches", searches)
+    return staged(distances_from(graphs).drop("distance").toDF(*_TABLE, "measure_name"))

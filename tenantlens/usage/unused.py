@@ -46,8 +46,9 @@ def measure_usage(bound: DataFrame, catalogs: DataFrame) -> DataFrame:
     measure = ["model_id", "measure_name"]
     shown = bound.where("object_type = 'Measure'").select("model_id", "object_name").toDF(*measure)
     # Only names of the model's own catalog row are gathered, each once.
-    starts = measure_names(catalogs).join(shown.distinct(), measure, "left_semi").groupBy("model_id")
-    searches = starts.agg(F.expr("array(struct(0 AS origin, collect_list(measure_name))) AS searches"))
+    starts = measure_names(catalogs).join(shown.distinct(), measure, "left_semi")
+    search = F.expr("array(struct(0 AS origin, collect_list(measure_name))) AS searches")
+    searches = starts.groupBy("model_id").agg(search)
     reached = distances_from(with_citations(catalogs).join(searches, "model_id")).drop("origin")
     kind = first_label({"direct": "distance = 0", "indirect": "distance > 0"}, "unused")
     return (

@@ -26,7 +26,8 @@ def line(name, partition, kind, table_format, root, *folders):
 
 def test_every_table_is_listed_as_storage_holds_it_now(spark, tmp_path, database):
     lake, catalog, outside = tmp_path / "the lake", tmp_path / "catalog", tmp_path / "out side"
-    rows = spark.range(4, numPartitions=2).selectExpr("id", "'1995' AS year", "'0' || id % 2 AS month")
+    levels = ("'1995' AS year", "'0' || id % 2 AS month")
+    rows = spark.range(4, numPartitions=2).selectExpr("id", *levels)
     rows.write.saveAsTable(f"{database}.managed", partitionBy=["year", "month"])
     rows.write.saveAsTable(f"{database}.external", "csv", path=str(outside))
     spark.sql(f"CREATE TABLE {database}.staging (id int) USING parquet")
@@ -76,7 +77,8 @@ def test_a_relocated_partition_is_counted_where_it_lies(spark, tmp_path, databas
             line("t", "day=b%27c", "Managed", "parquet", root, elsewhere),
         ],
     )
-    assert "partitions" in optimize_lakehouse(spark, str(root.parent), **options).first().left_because
+    (report,) = optimize_lakehouse(spark, str(root.parent), **options).collect()
+    assert "partitions" in report.left_because
 
 
 def test_a_lakehouse_without_tables_gives_no_rows(spark, tmp_path):

@@ -158,7 +158,7 @@ def test_types_survive_or_the_table_is_left_with_a_reason(spark, tmp_path):
         return pa.table({"v": pa.array([value, None], kind)})
 
     lists = pa.list_(pa.struct({"a": pa.int8(), "m": pa.map_(pa.string(), pa.float32())}))
-    strict = {"n": pa.int16(), "d": pa.date32(), "x": pa.decimal128(5, 2), "l": pa.list_(pa.int64())}
+    strict = {"n": pa.int16(), "d": pa.date32(), "x": pa.decimal128(5, 2), "l": pa.list_(pa.int8())}
     strict = pa.schema([pa.field(name, kind, nullable=False) for name, kind in strict.items()])
     kept = {
         "instant_ms": one(1, pa.timestamp("ms", "UTC")),

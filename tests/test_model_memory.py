@@ -37,7 +37,8 @@ def resident(spark, folder, model, **options):
 
 def total(spark, folder, model):
     """The order total by status, and whether it came from memory."""
-    found = jobs.evaluate_measure(spark, f"{folder}/{model}", measure="Order Total", group_by=[STATUS])
+    options = {"measure": "Order Total", "group_by": [STATUS]}
+    found = jobs.evaluate_measure(spark, f"{folder}/{model}", **options)
     plan = found._jdf.queryExecution().executedPlan().toString()
     return found.first().order_total, "InMemoryTableScan" in plan
 
@@ -81,7 +82,7 @@ def test_models_over_the_same_files_have_separate_memory(spark, folder, tmp_path
     assert resident(spark, folder, "sales", **twin) == {"o_totalprice": (2, 1)}
 
 
-def test_any_saved_set_is_warmed_and_lost_columns_are_reported(spark, folder, tenant_of, output_dir):
+def test_any_saved_set_is_warmed_and_lost_columns_reported(spark, folder, tenant_of, output_dir):
     names = [("orders", "o_orderkey"), ("orders", "dropped"), ("Gone", "o_totalprice")]
     collected = tenant_of(storage_columns=[stored_column("m", *name) for name in names])
     warm_resident_columns(spark, collected, output_dir=output_dir)
@@ -90,7 +91,8 @@ def test_any_saved_set_is_warmed_and_lost_columns_are_reported(spark, folder, te
     spark.catalog.clearCache()
     assert resident(spark, folder, "accounts") == {}
 
-    outcome = jobs.warm_saved_columns(spark, folder, model="sales", model_id="m", output_dir=output_dir)
+    options = {"model": "sales", "model_id": "m", "output_dir": output_dir}
+    outcome = jobs.warm_saved_columns(spark, folder, **options)
     assert_rows(outcome, [(*names[0], "warmed"), (*names[1], "missing"), (*names[2], "missing")])
     assert resident(spark, folder, "sales") == {"o_orderkey": (2, 2)}
     jobs.warm_saved_columns(spark, folder, model="accounts", output_dir=output_dir)

@@ -1,4 +1,4 @@
-"""Loaded tables, as Arrow and the catalog read them. The faulty records are made up for the tests."""
+"""Loaded tables, as Arrow and the catalog read them. Faulty records are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

@@ -53,7 +53,8 @@ def as_graphs(edges):
 
 
 def starting_at(graphs, *starts):
-    return graphs.withColumn("searches", F.array(F.struct(F.lit(0).alias("origin"), F.lit([*starts]))))
+    search = F.struct(F.lit(0).alias("origin"), F.lit([*starts]))
+    return graphs.withColumn("searches", F.array(search))
 
 
 @pytest.mark.parametrize("steps_per_task", [2, STEPS_PER_TASK])
@@ -71,7 +72,8 @@ def test_a_route_count_beyond_bigint_is_null_and_spoils_no_other(spark):
     chain = [(0, n, n + 1) for n in range(9)] * 256
     paths = shortest_paths(as_graphs(spark.createDataFrame(chain, EDGES))).drop("graph")
     exact = [(n, n + 7, 7, 2**56) for n in range(3)]
-    assert_rows(paths.where("hops > 6"), [*exact, (0, 8, 8, None), (1, 9, 8, None), (0, 9, 9, None)])
+    beyond = [(0, 8, 8, None), (1, 9, 8, None), (0, 9, 9, None)]
+    assert_rows(paths.where("hops > 6"), exact + beyond)
 
 
 def test_the_searches_of_one_large_graph_are_spread_over_all_tasks(spark):

@@ -38,7 +38,8 @@ def test_repeated_keys_multiply_nothing_and_every_offender_is_written(check, sto
 
 def test_keys_of_different_kinds_compare_as_text(check):
     found = check(also={"trip[code]": "city[id]", "city[id]": "trip[code]"})
-    assert_rows(found.select("from_table", "orphan_rows", "orphan_keys"), [("trip", 1, 1), ("city", 5, 2)])
+    orphans = found.select("from_table", "orphan_rows", "orphan_keys")
+    assert_rows(orphans, [("trip", 1, 1), ("city", 5, 2)])
 
 
 def test_null_keys_are_allowed_and_unknown_columns_are_not(check):

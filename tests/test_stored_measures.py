@@ -153,4 +153,5 @@ def test_a_chain_that_doubles_at_every_level_stays_small(spark, sales):
 
 
 def test_subscripts_strings_and_comments_cite_nothing():
-    assert citations("a[0] + f(x)[1][2] + `[b]`[3] + '[c]' /* [d] */ + [e] * ([f]) - [e]") == ["e", "f"]
+    text = "a[0] + f(x)[1][2] + `[b]`[3] + '[c]' /* [d] */ + [e] * ([f]) - [e]"
+    assert citations(text) == ["e", "f"]
