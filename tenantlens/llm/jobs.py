@@ -136,16 +136,16 @@ def document_languages(spark: SparkSession, data_dir: str, *, dimensions: int =
 
 
 def document_quality(
-    spark: SparkSession, data_dir: str, *, common_words: int = 16, guessed_languages: int = 256
+    spark: SparkSession, data_dir: str, *, sure_documents: int = 16, guessed_languages: int = 256
 ) -> DataFrame:
     """Measure each document against the corpus's prose in its language, and say if it is kept.
 
-    A document without a language is tried against the `guessed_languages` largest ones.
+    Languages with fewer than `sure_documents` are judged more leniently. A document without a
+    language is tried against the `guessed_languages` largest ones.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    references = quality.fit_references(docs, common_words)
-    judged = quality.judge_quality(docs, references, guessed_languages=guessed_languages)
-    return judged.drop("text", "lang")
+    options = {"sure_documents": sure_documents, "guessed_languages": guessed_languages}
+    return quality.judge_quality(docs, quality.fit_references(docs), **options).drop("text", "lang")
 
 
 def document_shards(

@@ -40,8 +40,6 @@ _REFERENCES = (
     "array<struct<lang: string, documents: long, class_shares: array<double>,"
     " common_words: array<string>, word_shares: array<double>>>"
 )
-# A reference from this many documents, junk among them, is taken to stray as far as one text does.
-_THIN_DOCUMENTS = 4
 
 
 @dataclass(frozen=True)
@@ -107,6 +105,7 @@ def judge_quality(
     references: DataFrame,
     class_limit: Limit = CLASS_LIMIT,
     word_limit: Limit = WORD_LIMIT,
+    sure_documents: int = 16,
     guessed_languages: int = 256,
 ) -> DataFrame:
     """Add measurements and the verdict `kept` to rows with a `text` and a `lang`.
@@ -120,9 +119,10 @@ def judge_quality(
     - `kept`: it passes the base rules, and the two distances lie within the ellipse that has
       their limits as axes. One large distance rejects it, and so do two fairly large ones.
 
-    A reference from few documents is unsure, and widens the ellipse accordingly. A document whose
-    language is null, or was not in the corpus of the references, is held against the nearest of
-    the `guessed_languages` largest, ties going to the first by name.
+    A reference from fewer than `sure_documents` strays by chance itself, and widens the ellipse by
+    the root of its shortfall. A document whose language is null, or was not in the corpus of the
+    references, is held against the nearest of the `guessed_languages` largest, ties going to the
+    first by name.
 
     Texts of any length are measured whole; a null or empty one has counts of 0 and fails. Each row
     is judged alone, so repeated rows get the same result and an empty table stays empty. Input
@@ -137,8 +137,8 @@ def judge_quality(
     def within_limits(nearest: Column, count: Column) -> Column:
         of_words = word_limit.share_used(nearest.words, count)
         of_classes = class_limit.share_used(nearest.classes, count)
-        doubt = F.coalesce(_THIN_DOCUMENTS / nearest.documents, F.lit(0.0))
-        return F.hypot(of_words, of_classes) <= F.sqrt(1 + doubt)
+        doubt = F.greatest(sure_documents / nearest.documents, F.lit(1.0))
+        return F.hypot(of_words, of_classes) <= F.sqrt(doubt)
 
     def verdict(text_words: Column, repeated: Column) -> Column:
         count = F.size(text_words).cast("long")
