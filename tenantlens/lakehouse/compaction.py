@@ -19,7 +19,7 @@ from pyspark.sql.types import AtomicType, DateType, TimestampNTZType, TimestampT
 
 from tenantlens.errors import SPARK_ERRORS, reason_of
 from tenantlens.functions.expressions import quoted
-from tenantlens.lakehouse.storage import AnyTable
+from tenantlens.lakehouse.storage import AnyTable, overlapping
 from tenantlens.operators.rowsets import literal_rows
 from tenantlens.scratch import Scratch
 from tenantlens.session import run_concurrently
@@ -54,16 +54,17 @@ def compact_lakehouse(
     Running it again after a stop skips what was finished. A table that cannot be read, or not be
     rewritten as it is, stays untouched, and `left_because` says why.
     """
-    names = list(tables)
+    names, overlaps = list(tables), overlapping(tables, tables)
 
     def compact(place: int) -> dict:
         name, table = names[place], tables[names[place]]
         line = {"table_name": name, "table_no": place + 1, "table_count": len(names)}
-        if isinstance(table, OrdinaryTable):
+        is_ordinary = isinstance(table, OrdinaryTable)
+        if is_ordinary and name not in overlaps:
             table.finish_swaps()
         try:
             line["files_before"] = line["files_after"] = _inventory(table).count()
-            if isinstance(table, OrdinaryTable) and (obstacle := table.obstacle()):
+            if obstacle := overlaps.get(name) or is_ordinary and table.obstacle():
                 raise SchemaError(obstacle)
             line["rows_before"] = line["rows_after"] = _stored_rows(table, is_scattered=True)
             has_changed = compact_table(table, target_bytes, convert_types)
@@ -76,7 +77,11 @@ def compact_lakehouse(
         _log.info("Compacted table %s (%d of %d).", name, place + 1, len(names))
         return line
 
-    return literal_rows(spark, run_concurrently(spark, compact, range(len(names))), _REPORT)
+    report = run_concurrently(spark, compact, range(len(names)))
+    for name in overlaps:
+        if isinstance(tables[name], OrdinaryTable):
+            tables[name].forget_files()
+    return literal_rows(spark, report, _REPORT)
 
 
 def compact_table(
@@ -135,7 +140,10 @@ def compact_files(
             F.collect_set(_bucket(F.col("url"))).alias("buckets"),
             F.expr(f"greatest(max(bin) + 1, ceil(sum(size) / {target_bytes})) AS tasks"),
             F.expr("count_if(reach = size) AS folders"),
+            F.expr("min(folder) FILTER (WHERE folder RLIKE '(^|/)[^=/]+(/|$)') AS stranger"),
         ).first()
+        if extent.stranger:
+            raise SchemaError(f"its subfolder {extent.stranger} is not a partition")
         if not (buckets := set(extent.buckets)):
             return False
         marks = bytes(bucket in buckets for bucket in range(_PATH_BUCKETS))

@@ -1,6 +1,7 @@
 """The tables of a live lakehouse, and the files that storage holds for them right now."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,23 @@ def live_tables(lakehouse: Store, database: str | None = None) -> dict[str, AnyT
     return dict(sorted(tables.items()))
 
 
+def overlapping(tables: Mapping[str, AnyTable], changed: Collection[str]) -> dict[str, str]:
+    """Those of the `changed` tables whose files are also another's, each with that as a reason.
+
+    Of several changed tables in one folder, the first counts as its owner.
+    """
+    holders, owners, reasons = {}, {}, {}
+    for name, table in tables.items():
+        holders |= dict.fromkeys(PurePosixPath(table.folder).parents, name)
+    for name in changed:
+        folder = PurePosixPath(tables[name].folder)
+        if folder in holders:
+            reasons[name] = f"its folder holds the table {holders[folder]}"
+        elif owners.setdefault(folder, name) != name:
+            reasons[name] = f"it has the same files as the table {owners[folder]}"
+    return reasons
+
+
 def partition_files(
     spark: SparkSession, tables: Mapping[str, AnyTable], target_bytes: int
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantlens.lakehouse.compaction import compact_files
-from tenantlens.lakehouse.storage import AnyTable
+from tenantlens.lakehouse.storage import AnyTable, overlapping
 from tenantlens.operators.joins import lookup
 from tenantlens.operators.rowsets import union_all
 from tenantlens.refresh.partitions import Scope, check_refresh
@@ -39,6 +39,8 @@ def prepare_refresh(
         raise ValueError("There is no table to refresh.")
     if kept := [name for name in scope if not isinstance(tables[name], OrdinaryTable)]:
         raise ValueError(f"The tables {kept} are kept by other jobs.")
+    for name, reason in overlapping(tables, scope).items():
+        raise ValueError(f"Cannot refresh {name}: {reason}.")
     spark = tables[min(scope)].spark
 
     def prepare(name: str) -> Callable[[], object]:
@@ -67,7 +69,7 @@ def partition_rows(tables: Mapping[str, OrdinaryTable], scope: Scope) -> DataFra
         table = tables[name]
         values = table.partition_values() or [F.lit(WHOLE_TABLE)]
         return (
-            table.read()
+            table.with_stored_spelling(table.read())
             .groupBy(
                 F.lit(name).alias("table_name"),
                 F.concat_ws("/", *values).alias("partition_name"),
@@ -88,7 +90,7 @@ def _is_covered(table: OrdinaryTable, partitions: Sequence[str] | None) -> Colum
 def _load_missing(table: OrdinaryTable, rows: DataFrame) -> None:
     if values := table.partition_values():
         key, partition = "tenantlens_partition", F.array(*values)
-        loaded = table.read().select(partition.alias(key)).distinct()
+        loaded = table.with_stored_spelling(table.read()).select(partition.alias(key)).distinct()
         missing = lookup(rows.withColumn(key, partition), loaded, [key], "left_anti")
         table.put(missing.drop(key), None)
     elif table.read().isEmpty():

@@ -4,6 +4,8 @@ A written table outlives any executor, gives the optimizer its true size, and le
 fetch only the columns it needs. A checkpoint does only the first.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +50,22 @@ class Scratch:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    # The table makes its shuffle files useless. Spark would keep them until a garbage collection.
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A written table makes its shuffle files useless, but Spark keeps them until a collection.
+
+    Of writes that overlap, only the one that turned the setting on turns it off again.
+    """
+    was_off = spark.conf.get(_FREE_SHUFFLES) != "true"
+    if was_off:
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, "false")

@@ -30,12 +30,14 @@ WHOLE_TABLE = "all"
 # What Spark and Hive call the partition of a null or empty value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# Folders in which other table formats list their files. Moving a file would break these tables.
+# Where other programs list a table's files, with the format that this means, if any. Moving a file
+# would break such a table.
 _FOREIGN_LOGS = {
     "_delta_log": "delta",
     ".hoodie": "hudi",
     "metadata": "iceberg",
     "_spark_metadata": None,
+    "_metadata": None,
 }
 # The bytes that files of the binary formats begin with.
 _MAGIC = {footers.MAGIC: "parquet", b"ORC": "orc", b"Obj\x01": "avro"}
@@ -103,7 +105,7 @@ class OrdinaryTable:
         return files.where(self.is_among(values, partitions))
 
     def partition_values(self) -> list[Column]:
-        """The partition that a stored or `conformed` row belongs to, level by level."""
+        """The partition that a row `with_stored_spelling` belongs to, level by level."""
         texts = [F.col(quoted(name)).cast("string") for name in self.partition_columns()]
         return [F.when(text != "", text).otherwise(NO_VALUE) for text in texts]
 
@@ -142,9 +144,12 @@ class OrdinaryTable:
             footers.require_same_types(self.spark, rows.drop(*partitioning).schema, layouts)
         if footers.timestamp_form(layouts) == footers.MILLISECONDS:
             rows = _in_whole_milliseconds(rows)
-        return rows.withColumns(
-            {name: self._spelled(rows, name, level) for level, name in enumerate(partitioning)}
-        )
+        return self.with_stored_spelling(rows)
+
+    def with_stored_spelling(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their partition columns as the text that names their folders."""
+        levels = enumerate(self.partition_columns())
+        return rows.withColumns({name: self._spelled(rows, name, level) for level, name in levels})
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the table, in place of any that the folder holds, once all its files are written."""
@@ -177,6 +182,10 @@ class OrdinaryTable:
         return [swap.folder for swap in swaps_of(self.spark, self.folder) if swap.is_done()]
 
     def refresh(self) -> None:
+        """Make the table's readers see the files that it has now."""
+        self.forget_files()
+
+    def forget_files(self) -> None:
         """Make the session forget what it knew about the table's files."""
         self.spark.catalog.refreshByPath(self.folder)
 
@@ -242,7 +251,7 @@ class CatalogTable(OrdinaryTable):
     @cached_property
     def folder(self) -> str:
         """The table's root."""
-        return Folder(self.spark, unquote(self._details["location"])).full_path()
+        return Folder(self.spark, self._details["location"]).full_path()
 
     @property
     def table_type(self) -> str:
@@ -286,7 +295,7 @@ class CatalogTable(OrdinaryTable):
             steps = (map(unquote, step.split("=")) for step in partition.split("/"))
             spec = ", ".join(f"{quoted(column)} = {_sql_text(value)}" for column, value in steps)
             found = self._described(f"PARTITION ({spec})")["location"]
-            return Folder(self.spark, unquote(found)).full_path()
+            return Folder(self.spark, found).full_path()
 
         names = [row.partition for row in self.registered_partitions().collect()]
         locations = zip(names, run_concurrently(self.spark, location, names), strict=True)
@@ -314,9 +323,12 @@ class CatalogTable(OrdinaryTable):
     def refresh(self) -> None:
         if self.partition_columns():
             self.spark.catalog.recoverPartitions(self.name)
-        self.spark.catalog.refreshTable(self.name)
         super().refresh()
 
+    def forget_files(self) -> None:
+        self.spark.catalog.refreshTable(self.name)
+        super().forget_files()
+
     @cached_property
     def _details(self) -> dict:
         return self._described("")

@@ -105,3 +105,16 @@ def test_nothing_is_written_unless_the_whole_request_is_valid(refresh, tmp_path)
     with pytest.raises(SPARK_ERRORS, match="DIVIDE_BY_ZERO"):
         refresh("full", {"t": None}, STALE, derived_columns={"t": {"n": "1 DIV n"}})
     assert refresh("calculate", None) == STALE
+
+
+def test_numbered_partitions_keep_the_spelling_of_their_folders(spark, tmp_path, database):
+    pq.write_to_dataset(pa.table({"n": [0, 0], "month": ["01", "02"]}), tmp_path / "t", ["month"])
+    columns = "(n bigint, month int) USING parquet PARTITIONED BY (month)"
+    spark.sql(f"CREATE TABLE {database}.t {columns} LOCATION '{tmp_path}/t'")
+    spark.catalog.recoverPartitions(f"{database}.t")
+    pq.write_table(pa.table({"n": [1, 2, 3], "month": [1, 2, 3]}), tmp_path / "t.parquet")
+    options = {"lakehouse_dir": str(tmp_path), "database": database}
+    refresh_lakehouse(spark, str(tmp_path), scope={"t": ["02"]}, refresh_type="full", **options)
+    summary = refresh_lakehouse(spark, str(tmp_path), **options)
+    assert_rows(summary, [("t", name, True, 1) for name in ("01", "02", "3")])
+    assert_rows(spark.table(f"{database}.t"), [(0, 1), (2, 2), (3, 3)])

@@ -242,3 +242,22 @@ def test_files_without_rows_leave_a_readable_table(spark, tmp_path):
     assert pq.read_table(tmp_path / "t").column_names == ["n", "day"]
     (kept,) = superseded_folders(spark, str(tmp_path)).collect()
     assert len(list(Path(kept.folder.removeprefix("file:")).glob("old/day=1/*.parquet"))) == 3
+
+
+def test_files_that_several_tables_claim_are_merged_only_once(spark, tmp_path, database):
+    lake = tmp_path / "50%41 lake"
+    write_files(lake / "outer" / "inner", [1], [2])
+    write_files(lake / "bundle" / "a", [1], [2], column="a")
+    write_files(lake / "bundle" / "b", [1], [2], column="b")
+    for name in ("first", "second"):
+        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{lake}/outer/inner'")
+        spark.table(f"{database}.{name}").count()
+    report = report_of(spark, lake, database=database)
+    assert {name: line.left_because for name, line in report.items()} == {
+        "bundle": "its subfolder a is not a partition",
+        "first": None,
+        "outer": "its folder holds the table second",
+        "second": "it has the same files as the table first",
+    }
+    assert report["first"].files_after == 1
+    assert_rows(spark.table(f"{database}.second"), [(1,), (2,)])
