@@ -36,6 +36,7 @@ _RARE_CLASSES = (
 _CLASS_COUNT = len(_RARE_CLASSES) + 3
 # Every document has this many votes to spread over its words. Whole numbers add up exactly.
 _VOTES = 10**7
+_START_BITS = 31
 _REFERENCES = (
     "array<struct<lang: string, documents: long, class_shares: array<double>,"
     " common_words: array<string>, word_shares: array<double>>>"
@@ -72,10 +73,11 @@ def fit_references(docs: DataFrame, common_words: int = 16) -> DataFrame:
     labelled = docs.select(F.col("lang").cast("string"), "text").where(
         F.isnotnull("lang") & (F.octet_length("text") > 0)
     )
+    shares = let(whole_text(), _class_shares)
     # Rounding leaves an exact median at most a thousand distinct values to remember.
     medians = [F.median(F.round(F.col("shares")[n], 3)) for n in range(_CLASS_COUNT)]
     languages = (
-        labelled.select("lang", F.explode(F.array(_class_shares(whole_text()))).alias("shares"))
+        labelled.select("lang", F.explode(F.array(shares)).alias("shares"))
         .groupBy("lang")
         .agg(F.count("*").alias("documents"), F.array(*medians).alias("shares"))
     )
@@ -130,8 +132,8 @@ def judge_quality(
     """
     largest = references.orderBy(F.desc("documents"), "lang").limit(guessed_languages)
     guesses = constant([row.asDict() for row in largest.collect()], _REFERENCES)
-    name = spare_name(docs)
-    own = F.col(name)
+    names = [spare_name(docs) + role for role in ("reference", "text", "words", "windows")]
+    own, text, text_words, windows = map(F.col, names)
     candidates = F.when(own.isNull(), guesses).otherwise(F.array(own))
 
     def within_limits(nearest: Column, count: Column) -> Column:
@@ -140,16 +142,16 @@ def judge_quality(
         doubt = F.greatest(sure_documents / nearest.documents, F.lit(1.0))
         return F.hypot(of_words, of_classes) <= F.sqrt(doubt)
 
-    def verdict(text_words: Column, repeated: Column) -> Column:
+    def verdict(repeated: Column) -> Column:
         count = F.size(text_words).cast("long")
         failed = (count < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * count)
         return let(
-            F.when(~failed, _nearest(text_words, candidates)),
+            F.when(~failed, _nearest(text, text_words, candidates)),
             lambda nearest: F.struct(
                 count.alias("n_words"),
                 F.length(F.array_join(text_words, "")).cast("long").alias("word_chars"),
-                F.regexp_count(whole_text(), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-                _duplicate_lines(whole_text()).alias("n_dup_lines"),
+                F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+                _duplicate_lines(text).alias("n_dup_lines"),
                 repeated.alias("n_repeat_words"),
                 failed.alias("base_failed"),
                 nearest.lang.alias("reference_lang"),
@@ -160,9 +162,12 @@ def judge_quality(
         )
 
     same_language = F.col("lang").cast("string") == own.lang
-    paired = docs.join(references.select(F.struct("*").alias(name)), same_language, "left")
-    fields = let(words(), lambda found: let(_repeated_words(found), lambda n: verdict(found, n)))
-    return with_fields(paired, fields).drop(name)
+    rows = docs.join(references.select(F.struct("*").alias(names[0])), same_language, "left")
+    # As columns of their own, these are computed once per row and by generated code.
+    steps = [whole_text(), F.regexp_extract_all(text, F.lit(WORD), 0), _sorted_windows(text_words)]
+    for name, step in zip(names[1:], steps, strict=True):
+        rows = rows.withColumn(name, step)
+    return with_fields(rows, let(_repeated_words(text_words, windows), verdict)).drop(*names)
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -195,7 +200,7 @@ def _top_words(docs: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _nearest(text_words: Column, references: Column) -> Column:
+def _nearest(text: Column, text_words: Column, references: Column) -> Column:
     """The distances (words, classes) to the reference nearest in words, its lang and size."""
 
     def distances(class_shares: Column, reference: Column) -> Column:
@@ -208,7 +213,7 @@ def _nearest(text_words: Column, references: Column) -> Column:
         )
 
     return let(
-        _class_shares(whole_text()),
+        _class_shares(text),
         lambda shares: F.array_min(F.transform(references, lambda one: distances(shares, one))),
     )
 
@@ -230,13 +235,16 @@ def _class_shares(text: Column) -> Column:
 
 
 def _word_shares(text_words: Column, common: Column) -> Column:
-    counts = let(
-        F.filter(text_words, lambda word: F.array_contains(common, word)),
-        lambda hits: F.transform(
-            common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word))
-        ),
-    )
-    return _with_rest(counts, F.size(text_words))
+    """Common words have only letters, so one search in their list finds a word's rank."""
+
+    def ranks(listed: Column) -> Column:
+        each = F.transform(text_words, lambda word: F.find_in_set(word, listed))
+        return F.array_remove(each, 0)
+
+    def counts(hits: Column) -> Column:
+        return F.transform(common, lambda _, n: F.size(hits) - F.size(F.array_remove(hits, n + 1)))
+
+    return _with_rest(let(let(F.array_join(common, ","), ranks), counts), F.size(text_words))
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
@@ -254,40 +262,45 @@ def _duplicate_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
-def _repeated_words(text_words: Column) -> Column:
-    """Sorting puts equal windows side by side, in n log n steps.
+def _sorted_windows(text_words: Column) -> Column:
+    """Each three-word window as a hash with its start in the low bits. Plain numbers sort fast.
 
-    Plain numbers sort fastest, so each window is first a hash with its start in the low bits.
-    Only those that share their hash are then sorted and compared by their words.
+    Zipping shifted copies of the words costs far less than looking up each one's neighbours.
     """
-    last, start_bits = F.size(text_words) - 3, 31
 
-    def content(start: Column) -> list[Column]:
-        return [text_words[start], text_words[start + 1], text_words[start + 2]]
+    def from_word(place: int) -> Column:
+        return F.slice(text_words, place, F.greatest(F.size(text_words) - 2, F.lit(0)))
 
-    def as_number(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*content(start)), start_bits).bitwiseOR(start)
+    def numbered(content: Column, start: Column) -> Column:
+        return F.shiftleft(content, _START_BITS).bitwiseOR(start)
 
-    def as_words(number: Column) -> Column:
-        start = number.bitwiseAND((1 << start_bits) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *content(start)).alias("words"), start.alias("start"))
+    pairs = F.zip_with(from_word(1), from_word(2), lambda first, second: F.xxhash64(first, second))
+    hashes = F.zip_with(pairs, from_word(3), lambda pair, third: F.xxhash64(pair, third))
+    return F.sort_array(F.transform(hashes, numbered))
 
-    numbers = F.transform(F.sequence(F.lit(0), last), as_number)
-    suspects = _with_twin(numbers, lambda number: F.shiftright(number, start_bits))
-    repeats = _with_twin(F.transform(suspects, as_words), lambda window: window.words)
-    covered = flat_map(repeats.start, lambda start: F.array(start, start + 1, start + 2))
-    return F.when(last > 0, F.size(F.array_distinct(covered))).otherwise(0).cast("long")
 
+def _repeated_words(text_words: Column, windows: Column) -> Column:
+    """Only the `_sorted_windows` that share their hash are sorted and compared by their words."""
 
-def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries that share their `key` with another. Entries must sort by it first."""
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        content = F.array_join(F.slice(text_words, start + 1, 3), " ")
+        return F.struct(content.alias("words"), start.alias("start"))
+
+    suspects = F.array_distinct(_twins(windows, lambda number: F.shiftright(number, _START_BITS)))
+    repeats = let(
+        F.sort_array(F.transform(suspects, as_words)),
+        lambda ordered: F.array_distinct(_twins(ordered, lambda window: window.words).start),
+    )
+    covered = flat_map(repeats, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(covered)).cast("long")
 
-    def pick(ordered: Column) -> Column:
-        seconds = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda n: key(F.get(ordered, n)) == key(F.get(ordered, n - 1)),
-        )
-        both = F.array_union(seconds, F.transform(seconds, lambda n: n - 1))
-        return F.transform(both, lambda n: ordered[n])
 
-    return let(F.sort_array(entries), pick)
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """Both entries of every pair of neighbours that are equal in `key`."""
+
+    def if_equal(one: Column, following: Column) -> Column:
+        return F.when(key(one) == key(following), F.array(one, following))
+
+    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_equal)
+    return F.flatten(F.array_compact(pairs))

@@ -147,7 +147,7 @@ def test_references_and_verdicts_equal_plain_python(spark, corpus_dir, corpus, r
             by_classes = plain_distance(plain_classes(doc["text"]), classes)
             noise = len(words) ** -0.5
             used = math.hypot(by_words / (0.2 + 2 * noise), by_classes / (0.15 + 0.9 * noise))
-            expected[doc["doc_id"]] = (by_words, by_classes, used**2 <= 1 + 4 / len(docs))
+            expected[doc["doc_id"]] = (by_words, by_classes, used**2 <= max(1, 16 / len(docs)))
     for row in document_quality(spark, corpus_dir).collect():
         wanted = expected.get(row.doc_id, (None, None, False))
         assert (row.word_distance, row.class_distance, row.kept) == pytest.approx(wanted, abs=1e-6)
