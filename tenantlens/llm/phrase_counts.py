@@ -32,6 +32,7 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 _END = "."
 _FOLDING = bytes(ord(_END) if byte in PIECE_ENDS else byte for byte in bytes(range(256)).lower())
 _WORDS_AT_ONCE = 1 << 18
+_WINDOWS_AT_ONCE = 1 << 16
 _MOST_TASK_WORDS = 1 << 19
 _PHRASES = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
 
@@ -167,27 +168,49 @@ class _WindowCounter:
         hashes[places] = [zlib.crc32(word.encode()) for word in self._ids]
         is_common = _are_among(words, common)
         self._ids = {_END: 0}
-        while self._tries:
-            lang, trie = self._tries.popitem()
-            keys, counts = trie.entries()
-            first, second, third = (places[ids_at(keys, depth)] for depth in range(DEPTH))
+
+        def partitions_of(keys: np.ndarray) -> np.ndarray:
+            first, second, third = (ids_at(keys, depth) for depth in range(DEPTH))
             prefix = scrambled(hashes[first] << np.uint64(32) | hashes[second])
             prefix += hashes[third] * (is_common[first] & is_common[second])
             targets = (scrambled(prefix) >> np.uint64(16)) % np.uint64(partitions)
-            targets = targets.astype(np.min_scalar_type(partitions))
-            order = np.argsort(packed(first, second, third))
-            order = order[np.argsort(targets[order], kind="stable")]
+            return targets.astype(np.min_scalar_type(partitions))
+
+        for lang in list(self._tries):
+            keys, counts = _renumbered(*self._tries.pop(lang).entries(), places)
+            cuts = range(_WINDOWS_AT_ONCE, len(keys), _WINDOWS_AT_ONCE)
+            targets = np.concatenate([*map(partitions_of, np.split(keys, cuts))])
+            order = np.argsort(targets, kind="stable")
             starts = run_starts(targets[order])
-            lengths = np.diff(starts, append=len(order))
-            tokens = words.take(np.column_stack([first, second, third])[order].ravel())
-            yield pa.record_batch(
-                {
-                    "partition": targets[order[starts]].astype(np.int64),
-                    "lang": pa.repeat(lang, len(starts)),
-                    "windows": pc.binary_join(as_lists(tokens, DEPTH * lengths), " "),
-                    "counts": as_lists(counts[order], lengths),
-                }
-            )
+            # Spelled out, a window is many times larger, so only a few runs are at a time.
+            for some in np.split(order, starts[run_starts(starts // _WINDOWS_AT_ONCE)][1:]):
+                yield _runs(lang, words, targets[some], keys[some], counts[some])
+
+
+def _renumbered(
+    keys: np.ndarray, counts: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A trie's entries with each word id replaced by its place, and sorted."""
+    keys = packed(*(places[ids_at(keys, depth)] for depth in range(DEPTH)))
+    order = np.argsort(keys)
+    return keys[order], counts[order]
+
+
+def _runs(
+    lang: str, words: pa.Array, targets: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each stretch of windows that have the same target partition."""
+    starts = run_starts(targets)
+    lengths = np.diff(starts, append=len(keys))
+    tokens = words.take(np.column_stack([ids_at(keys, depth) for depth in range(DEPTH)]).ravel())
+    return pa.record_batch(
+        {
+            "partition": targets[starts].astype(np.int64),
+            "lang": pa.repeat(lang, len(starts)),
+            "windows": pc.binary_join(as_lists(tokens, DEPTH * lengths), " "),
+            "counts": as_lists(counts, lengths),
+        }
+    )
 
 
 class _Windows(NamedTuple):
