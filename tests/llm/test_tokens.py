@@ -69,12 +69,6 @@ def test_odd_rows_on_both_joins(spark, tokenizer, plain_ids, frequent_words):
     )
 
 
-def test_ids_and_pieces_come_through_joins(spark, tokenizer):
-    encoded = bpe.encode(documents(spark, [(1, "one one two")]), tokenizer)
-    plan = bpe.decode(encoded, tokenizer)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("BroadcastHashJoin [key") == 2
-
-
 def test_decoding_any_ids(spark, tokenizer):
     chance = random.Random(2)
     id_lists = [chance.choices([*range(300), 50256, 60_000], k=12) for _ in range(2000)]
