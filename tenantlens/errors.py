@@ -13,20 +13,24 @@ from pyspark.logger import PySparkLogger
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _CONDITION = re.compile(r"\[[A-Z][A-Z_.0-9]{5,}\] .*")
-# The SQLSTATE classes of unsupported or wrong SQL, of bad values, and of errors that SQL raises.
-_QUERY_STATE = re.compile(r"SQLSTATE: (0A|21|22|23|42|P0)")
+_CAUSE = re.compile(r"^Caused by: (?:[\w$]+\.)*(.*)", re.MULTILINE)
+# Expressions fail in countless ways, so it is the failures of machines and storage that are listed.
+_OUTAGE = re.compile(
+    r"ExecutorLostFailure|FetchFailed|FAILED_READ_FILE|java\.(io|net)\.\w+Exception"
+    r"|Job \d+ cancelled|stopped SparkContext"
+)
 
 
 def reason_of(error: Exception) -> str:
     """The innermost cause that an error names, in one line."""
     text = str(error).strip()
-    causes = _CONDITION.findall(text) or [text.partition("\n")[0]]
+    causes = _CONDITION.findall(text) or _CAUSE.findall(text) or [text.partition("\n")[0]]
     return causes[-1].partition(" SQLSTATE")[0].rstrip(".")
 
 
 def is_caused_by_query(error: Exception) -> bool:
     """Whether a job failed over its SQL or the values it met, and so would on any cluster."""
-    return bool(_QUERY_STATE.search(str(error)))
+    return not _OUTAGE.search(str(error))
 
 
 @contextmanager

@@ -105,6 +105,25 @@ def test_the_other_refresh_types(refresh):
     assert refresh(changed, None, "clearValues") == {}
 
 
+def test_each_step_shows_what_storage_holds_after_it(spark, tenant_of, refresh, output_dir):
+    refresh({1999: 1, 2000: 1}, None, "full")
+    orders = [{"o_orderdate": datetime(y, 1, 1), "o_totalprice": 5.0} for y in (1999, 2000, 2000)]
+    steps = [{"refresh_type": "clearValues", "scope": {"orders": ["2000"]}}, {}]
+    options = {"steps": [*steps, {"refresh_type": "full"}], "output_dir": output_dir}
+    found = jobs.refresh_in_steps(spark, tenant_of(orders=orders), tables=["orders"], **options)
+    assert_rows(
+        found.drop("table_name"),
+        [
+            (1, "clearValues", "1999", 1, 1.0),
+            (1, "clearValues", "2000", 0, 0.0),
+            (2, "automatic", "1999", 1, 1.0),
+            (2, "automatic", "2000", 2, 10.0),
+            (3, "full", "1999", 1, 5.0),
+            (3, "full", "2000", 2, 10.0),
+        ],
+    )
+
+
 def test_unknown_types_and_tables_are_refused(spark, scrambled):
     with pytest.raises(ValueError, match="Unknown refresh type"):
         jobs.refresh_tables(spark, scrambled, refresh_type="Full")

@@ -1,7 +1,10 @@
 """Creating, updating and evaluating registry measures, against values worked out by hand."""
 
+from pathlib import Path
+
 import pytest
 
+from tenantlens.errors import SPARK_ERRORS
 from tenantlens.models import jobs as models
 from tenantlens.semantic import jobs
 from tenantlens.semantic.definition import Aggregate, DerivedMeasure, citations
@@ -127,6 +130,7 @@ def test_each_unusable_measure_gets_one_row_and_stops_no_other(spark, sales):
         "Text": ("max(l_returnflag)", "not a number"),
         "Zero": ("sum(l_quantity / l_discount)", "DIVIDE_BY_ZERO"),
         "After Zero": ("[Zero] + [Good]", "DIVIDE_BY_ZERO"),
+        "Pattern": ("count_if(string(l_quantity) RLIKE '(')", "Unclosed group"),
         "Dead": ("[Gone] + 1", "cites [Gone]"),
         "Ping": ("[Pong]", "itself"),
         "Pong": ("[Ping] + count(*)", "itself"),
@@ -145,6 +149,16 @@ def test_each_unusable_measure_gets_one_row_and_stops_no_other(spark, sales):
     assert [(name, text) for name, text in problems.items() if reasons[name] not in text] == []
 
 
+def test_unreadable_data_is_not_blamed_on_a_measure(spark, tenant_of):
+    data_dir = tenant_of(**SALES)
+    model = open_model(spark, data_dir)
+    (file,) = model.table("lineitem").inputFiles()
+    # The damage is made up for the test.
+    Path(file.removeprefix("file:")).write_bytes(b"lost")
+    with pytest.raises(SPARK_ERRORS, match="FAILED_READ_FILE"):
+        evaluate_each(model, on_lines({"Sum": "sum(l_quantity)"}), [])
+
+
 def test_a_chain_that_doubles_at_every_level_stays_small(spark, sales):
     chain = {f"m{n}": f"[m{n - 1}] + [m{n - 1}]" for n in range(1, 41)}
     stored = on_lines({"m0": "count(*)"} | chain)

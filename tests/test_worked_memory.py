@@ -289,3 +289,15 @@ def test_custom_visual_adoption(spark, tenant_of):
         custom_visual_adoption(spark, tenant_of(item_definitions=fetches)),
         [("a", 3, 2, 3, 1), ("A", 1, 1, 0, 1)],
     )
+
+
+def test_the_sessions_view_lists_each_session_once_and_unchanged(spark, tenant_of):
+    # These sessions are made up for the test.
+    sessions = [
+        (1, "m", "Someone@Example.org ", moment(1), "{sessions}\n'数'", moment(2)),
+        (2, None, None, moment(3), None, None),
+        (3, "unknown", "", moment(3), "", moment(3)),
+    ]
+    columns = "session_id model_id user_name started_at last_command last_command_at"
+    data_dir = tenant_of(model_sessions=records(columns, *sessions, sessions[0]))
+    assert_rows(memory.query_system_views(spark, data_dir), sessions)
