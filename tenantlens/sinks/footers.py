@@ -25,6 +25,7 @@ MILLISECONDS = "TIMESTAMP_MILLIS"
 _TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 # How Arrow sees the other two ways in which Spark can store an instant.
 _TIMESTAMP_FORMS = {"timestamp[ns]": "INT96", "timestamp[ms, tz=UTC]": MILLISECONDS}
+_SHREDDED_VARIANT = {"metadata", "value", "typed_value"}
 _STRONG_CODECS = ("zstd", "gzip")
 
 
@@ -122,7 +123,10 @@ def _parsed(tail: bytes) -> tuple[int | None, str | None]:
 
 def _leaves(path: str, kind: pa.DataType) -> Iterator[tuple[str, str]]:
     """Writers name the inner parts of lists and maps as they like, so those names are left out."""
-    if pa.types.is_struct(kind):
+    if pa.types.is_struct(kind) and {field.name for field in kind} == _SHREDDED_VARIANT:
+        # Which parts of a variant get columns of their own is each file's choice, not a type.
+        yield from ((f"{path}.{name}", "binary") for name in ("metadata", "value"))
+    elif pa.types.is_struct(kind):
         for field in kind:
             yield from _leaves(f"{path}.{field.name}", field.type)
     elif pa.types.is_map(kind):

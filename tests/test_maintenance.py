@@ -191,6 +191,14 @@ def test_types_survive_or_the_table_is_left_with_a_reason(spark, tmp_path):
             assert (line.files_after, line.left_because) == (1, None)
 
 
+def test_variants_are_merged_however_each_file_stores_them(spark, tmp_path):
+    rows = spark.range(6, numPartitions=3).selectExpr("to_variant_object(map(string(id), id)) AS v")
+    rows.write.parquet(str(tmp_path / "t"))
+    assert file_counts(spark, tmp_path) == {"t": (3, 1)}
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert_rows(stored.select(F.to_json("v")), rows.select(F.to_json("v")))
+
+
 def test_a_type_changes_only_on_request(spark, tmp_path):
     write_copies(tmp_path / "t", pa.table({"v": pa.array([1], pa.uint32())}))
     assert report_of(spark, tmp_path, convert_types=True)["t"].files_after == 1
