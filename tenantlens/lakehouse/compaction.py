@@ -4,8 +4,9 @@ A file is small if it has less than half the target size. Small files are merged
 folder, and only if that leaves fewer of them, so a second run adds none.
 
 Spark lists a table's files and packs the small ones into bins. Their footers tell whether it can
-write their types back. One job then rewrites the bins of all partitions, and the new files are
-swapped in only if they hold as many rows as the old footers state.
+write their types back; if not, its tasks encode the files with Arrow. One job then rewrites the
+bins of all partitions, and the new files are swapped in only if they hold as many rows as the old
+footers state.
 """
 
 import logging
@@ -15,7 +16,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DateType, TimestampNTZType, TimestampType, VariantType
+from pyspark.sql.types import (
+    AtomicType,
+    DateType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+    VariantType,
+)
 
 from tenantlens.errors import SPARK_ERRORS, reason_of
 from tenantlens.functions.expressions import quoted
@@ -23,8 +31,9 @@ from tenantlens.lakehouse.storage import AnyTable, overlapping
 from tenantlens.operators.rowsets import literal_rows
 from tenantlens.scratch import Scratch
 from tenantlens.session import run_concurrently
+from tenantlens.sinks.arrow_files import ArrowFiles
 from tenantlens.sinks.folders import Folder, escape_glob
-from tenantlens.sinks.footers import Layout, footer_of, require_same_types, writer_like
+from tenantlens.sinks.footers import Layout, footer_of, spark_keeps_types, tail_of, writer_like
 from tenantlens.sinks.inventory import inventory
 from tenantlens.sinks.ordinary import OrdinaryTable
 from tenantlens.sinks.swaps import DESTINATION, Swap
@@ -89,8 +98,8 @@ def compact_table(
 ) -> bool:
     """Merge a table's small files into files of about `target_bytes`, and say if there were any.
 
-    The old files remain the table until the new ones are complete. If a column would change its
-    type, this raises `SchemaError`, unless `convert_types` accepts the types that Spark writes.
+    The old files remain the table until the new ones are complete. Columns keep their types, or
+    this raises `SchemaError`. With `convert_types`, a table that Spark can read gets its types.
     """
     if isinstance(table, OrdinaryTable):
         return compact_files(table, table.inventory(), target_bytes, convert_types)
@@ -154,29 +163,17 @@ def compact_files(
             rows = rows.where(_is_small(F.col("size"), target_bytes) & wanted)
             return rows.drop("size").join(plan, "url")
 
-        kinds = _kinds_of_files(planned(files.select("url", "size", "content")))
-        layouts = [Layout.from_json(kind.layout) for kind in kinds]
-        examples = [escape_glob(kind.example) for kind in kinds]
-        schema = spark.read.parquet(*examples, mergeSchema=True, recursiveFileLookup=True).schema
-        if not convert_types:
-            require_same_types(spark, schema, layouts)
-
-        swap = Swap(spark, table.folder)
+        contents = planned(files.select("url", "size", "content"))
+        kinds, swap = _kinds_of_files(contents), Swap(spark, table.folder)
         tasks = max(extent.tasks, min(extent.folders, spark.sparkContext.defaultParallelism))
-        stored = spark.read.schema(schema)
-        stored = stored.parquet(escape_glob(table.folder), recursiveFileLookup=True)
-        file = stored.metadataColumn("_metadata")
-        rows = stored.select(F.struct("*"), file.file_path, file.file_size, file.row_index)
-        rows = planned(rows.toDF("row", "url", "size", "row_index"))
-        merged = _with_required(_in_bins(rows, tasks), layouts)
-        writer = writer_like(merged, layouts).option("maxRecordsPerFile", 0)
-        expected = sum(kind.rows for kind in kinds)
-        if expected:
-            writer.partitionBy(DESTINATION).parquet(swap.new)
+        if schema := _spark_schema(spark, kinds, convert_types):
+            rows = _in_bins(planned(_rows_by_file(table, schema)), tasks)
+            _write_rows(rows, kinds, table.folder, swap.new)
         else:
-            # One file without rows remains, in case no other states the table's columns.
-            folder = posixpath.dirname(kinds[0].example).removeprefix(table.folder)
-            writer_like(merged.drop(DESTINATION).limit(0), layouts).parquet(swap.new + folder)
+            whole = contents.withColumns({"row": F.struct("content"), "row_index": F.lit(0)})
+            writer = ArrowFiles.like([tail_of(spark, kind.example) for kind in kinds])
+            writer.merge(_in_bins(whole, tasks), [DESTINATION], swap.new)
+        expected = sum(kind.rows for kind in kinds)
         if (written := _count_rows(spark, [swap.new])) != expected:
             raise SchemaError(f"its files state {expected} rows, but {written} could be read")
         swap.commit(plan)
@@ -194,7 +191,41 @@ def _kinds_of_files(files: DataFrame) -> list[Row]:
     )
     if strangers := [kind.example for kind in kinds if kind.layout is None]:
         raise SchemaError(f"{strangers[0]} is not a readable Parquet file")
-    return kinds
+    return sorted(kinds, key=lambda kind: kind.example)
+
+
+def _spark_schema(
+    spark: SparkSession, kinds: Sequence[Row], convert_types: bool
+) -> StructType | None:
+    """The columns of all kinds of files, unless Spark cannot read one or would change its type."""
+    examples = [escape_glob(kind.example) for kind in kinds]
+    try:
+        schema = spark.read.parquet(*examples, mergeSchema=True, recursiveFileLookup=True).schema
+    except SPARK_ERRORS:
+        return None
+    layouts = [Layout.from_json(kind.layout) for kind in kinds]
+    return schema if convert_types or spark_keeps_types(spark, schema, layouts) else None
+
+
+def _rows_by_file(table: OrdinaryTable, schema: StructType) -> DataFrame:
+    """Each `row` as a struct, with the `url` and `size` of its file and its `row_index` there."""
+    reader = table.spark.read.schema(schema)
+    stored = reader.parquet(escape_glob(table.folder), recursiveFileLookup=True)
+    file = stored.metadataColumn("_metadata")
+    rows = stored.select(F.struct("*"), file.file_path, file.file_size, file.row_index)
+    return rows.toDF("row", "url", "size", "row_index")
+
+
+def _write_rows(rows: DataFrame, kinds: Sequence[Row], old_root: str, new_root: str) -> None:
+    layouts = [Layout.from_json(kind.layout) for kind in kinds]
+    rows = _with_required(rows, layouts)
+    if any(kind.rows for kind in kinds):
+        writer = writer_like(rows, layouts).option("maxRecordsPerFile", 0)
+        writer.partitionBy(DESTINATION).parquet(new_root)
+    else:
+        # One file without rows remains, in case no other states the table's columns.
+        folder = posixpath.dirname(kinds[0].example).removeprefix(old_root)
+        writer_like(rows.drop(DESTINATION).limit(0), layouts).parquet(new_root + folder)
 
 
 def _in_bins(rows: DataFrame, tasks: int) -> DataFrame:

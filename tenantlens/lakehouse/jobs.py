@@ -129,9 +129,9 @@ def optimize_lakehouse(
     """Merge the small files of every table. Here the data folder is the lakehouse itself.
 
     That covers this library's tables, plain and partitioned Parquet folders, and the tables of the
-    catalog `database`. A table is left alone, and `left_because` says why, if it has another
-    format, cannot be read, or has a type that Spark cannot write back, such as an unsigned integer.
-    `convert_types` accepts the nearest Spark type instead.
+    catalog `database`. Columns keep their types, also those that Spark lacks, such as unsigned
+    integers, unless `convert_types` asks for the nearest Spark type. A table is left alone, and
+    `left_because` says why, if it has another format, cannot be read, or its files disagree.
     """
     tables = storage.live_tables(Store(spark, data_dir), database)
     return compaction.compact_lakehouse(spark, tables, target_bytes, convert_types)

@@ -12,7 +12,7 @@ from tenantlens.functions.text import file_extension
 from tenantlens.plans.outbox import if_accepted
 from tenantlens.sinks.ordinary import CatalogTable, OrdinaryTable
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable, Table
-from tenantlens.sources.files import FILE_FORMATS, read_files, source_extension
+from tenantlens.sources.files import FILE_FORMATS, first_source_file, read_files, source_extension
 from tenantlens.sources.schemas import SchemaError, require_schema
 
 OVERWRITE = "Overwrite"
@@ -52,7 +52,8 @@ def load_files(
     if replace_schema or not table.exists():
         if missing := [name for name in partition_by or () if name not in rows.columns]:
             raise SchemaError(f"The source lacks the partition columns {missing}.")
-        table.create(rows, partition_by or ())
+        like = None if is_csv or schema else first_source_file(table.spark, source)
+        table.create(rows, partition_by or (), like)
         return table.read()
 
     _require_partitioning(table, partition_by, table.partition_columns())

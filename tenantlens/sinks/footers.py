@@ -5,14 +5,19 @@ microseconds, and would write them back so. Types are therefore compared in the
 """
 
 import json
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tenantlens.scratch import Scratch
@@ -27,14 +32,20 @@ _TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 _TIMESTAMP_FORMS = {"timestamp[ns]": "INT96", "timestamp[ms, tz=UTC]": MILLISECONDS}
 _SHREDDED_VARIANT = {"metadata", "value", "typed_value"}
 _STRONG_CODECS = ("zstd", "gzip")
+# What a printed Parquet schema says a column means. Int is optional, and Null says nothing.
+_ANNOTATION = re.compile(r"\bint96(?= field_id)|(?<= \()(?!(?:Int|Null)\b)[A-Z]\w+")
 
 
 class Layout(NamedTuple):
-    """A file's leaf `types` by path, its `required` columns, and its compression `codec`."""
+    """A file's leaf `types` by path, its `required` columns, and its compression `codec`.
+
+    Its `annotations` include meanings that Arrow's types leave out, such as Enum and Interval.
+    """
 
     types: dict[str, str]
     required: list[str]
     codec: str | None
+    annotations: list[str]
 
     @classmethod
     def from_json(cls, text: str) -> "Layout":
@@ -57,15 +68,20 @@ def footer_of(content: str) -> Column:
     return parsed(F.expr(f"IF({is_parquet}, substr({content}, -int({length})), X'')"))
 
 
-def layout_of(folder: Folder) -> Layout:
-    """The layout of one of a folder's Parquet files."""
-    name = folder.first_file()
+def tail_of(spark: SparkSession, path: str) -> bytes:
+    """The last bytes of a Parquet file, from where its footer begins."""
+    folder, name = Folder(spark, posixpath.dirname(path)), posixpath.basename(path)
     length = int.from_bytes(folder.read_bytes(name, -8, 4), "little", signed=True) + 8
     is_whole = folder.read_bytes(name, -4, 4) == MAGIC and length > 0
-    _, layout = _parsed(folder.read_bytes(name, -length, length) if is_whole else b"")
-    if layout is None:
+    tail = folder.read_bytes(name, -length, length) if is_whole else b""
+    if _parsed(tail) == (None, None):
         raise SchemaError(f"{name} is not a readable Parquet file")
-    return Layout.from_json(layout)
+    return tail
+
+
+def layout_in(tail: bytes) -> Layout:
+    """The layout of the Parquet file that ends in `tail`."""
+    return Layout.from_json(_parsed(tail)[1])
 
 
 def timestamp_form(layouts: Sequence[Layout]) -> str:
@@ -86,39 +102,45 @@ def writer_like(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrameWriter:
     if '"timestamp"' in rows.schema.json() and spark.conf.get(_TIMESTAMP_SETTING) != form:
         # Only a session has this setting, and other jobs may be writing in the caller's.
         rows = _in_own_session(rows, {_TIMESTAMP_SETTING: form})
-    codecs = [codec for codec in _STRONG_CODECS if codec in {layout.codec for layout in layouts}]
-    return rows.write.option("compression", codecs[0]) if codecs else rows.write
+    codec = strong_codec(layouts)
+    return rows.write.option("compression", codec) if codec else rows.write
+
 
+def strong_codec(layouts: Sequence[Layout]) -> str | None:
+    """The compression of some files, if it is one that a table was given to save space."""
+    return next(filter({layout.codec for layout in layouts}.__contains__, _STRONG_CODECS), None)
 
-def require_same_types(spark: SparkSession, schema: StructType, layouts: Sequence[Layout]) -> None:
-    """Raise `SchemaError` if writing rows of `schema` would change a type that the files have.
 
-    A file without rows shows that, before any real work is done.
+def spark_keeps_types(spark: SparkSession, schema: StructType, layouts: Sequence[Layout]) -> bool:
+    """Whether Spark stores rows of `schema` with the types that some files have.
+
+    Unless they plainly are Spark's own, a file without rows shows it before any real work is done.
     """
+    stored = {leaf for layout in layouts for leaf in layout.types.items()}
+    with suppress(PySparkException):
+        if stored <= _leaf_types(to_arrow_schema(schema)).items():
+            return True
     with Scratch(spark) as scratch:
         writer_like(spark.read.schema(schema).parquet(), layouts).parquet(scratch.folder)
-        written = layout_of(Folder(spark, scratch.folder)).types
-    changes = {
-        f"{path} would change from {name} to {written.get(path, 'another shape')}"
-        for layout in layouts
-        for path, name in layout.types.items()
-        if written.get(path) != name
-    }
-    if changes:
-        raise SchemaError("; ".join(sorted(changes)))
+        trial = f"{scratch.folder}/{Folder(spark, scratch.folder).first_file()}"
+        return stored <= layout_in(tail_of(spark, trial)).types.items()
 
 
 def _parsed(tail: bytes) -> tuple[int | None, str | None]:
     try:
-        footer = pq.read_metadata(pa.BufferReader(tail))
-        fields = footer.schema.to_arrow_schema()
+        file = pq.ParquetFile(pa.BufferReader(tail))
+        footer, fields = file.metadata, file.schema_arrow
     except (pa.ArrowException, OSError):
         return None, None
-    types = dict(leaf for field in fields for leaf in _leaves(field.name, field.type))
     required = [field.name for field in fields if not field.nullable]
     has_data = footer.num_row_groups and footer.num_columns
     codec = footer.row_group(0).column(0).compression.lower() if has_data else None
-    return footer.num_rows, json.dumps([types, required, codec])
+    annotations = sorted(set(_ANNOTATION.findall(str(footer.schema))))
+    return footer.num_rows, json.dumps(Layout(_leaf_types(fields), required, codec, annotations))
+
+
+def _leaf_types(fields: pa.Schema) -> dict[str, str]:
+    return dict(leaf for field in fields for leaf in _leaves(field.name, field.type))
 
 
 def _leaves(path: str, kind: pa.DataType) -> Iterator[tuple[str, str]]:

@@ -69,11 +69,25 @@ def unescaped(text: ColumnOrName) -> Column:
 
 def move_files(files: DataFrame, target: Column) -> None:
     """Move each file `path` into its `target` folder, many to a call and calls side by side."""
-    spark = files.sparkSession
-    shell = getattr(spark._jvm, "org.apache.hadoop.fs.FsShell")
+    _run_moves(
+        files.withColumn("target", target)
+        .withColumn("call", F.expr(f"monotonically_increasing_id() DIV {FILES_PER_MOVE}"))
+        .groupBy("target", "call")
+        .agg(F.array_append(F.collect_list("path"), F.col("target")))
+        .drop("call")
+    )
+
 
-    def literal(name: str) -> Column:
-        return F.regexp_replace(name, GLOB_SYMBOL, r"\\$0")
+def rename_files(files: DataFrame, new_path: Column) -> None:
+    """Give each file `path` another one within its folder."""
+    folder = F.regexp_replace("path", r"/[^/]*\z", "")
+    _run_moves(files.select(folder, F.array("path", new_path)))
+
+
+def _run_moves(moves: DataFrame) -> None:
+    """Each row has a folder that must exist, and some paths followed by where they go."""
+    spark = moves.sparkSession
+    shell = getattr(spark._jvm, "org.apache.hadoop.fs.FsShell")
 
     def move(command: JavaObject) -> None:
         folder = command.getString(0)
@@ -82,14 +96,8 @@ def move_files(files: DataFrame, target: Column) -> None:
         if shell(spark._jsc.hadoopConfiguration()).run(arguments):
             raise OSError(f"Could not move all files to {folder}.")
 
-    words = [F.array(F.lit("-mv")), F.collect_list(literal("path")), F.array(literal("target"))]
-    commands = (
-        files.withColumn("target", target)
-        .withColumn("call", F.expr(f"monotonically_increasing_id() DIV {FILES_PER_MOVE}"))
-        .groupBy("target", "call")
-        .agg(F.concat(*words))
-        .drop("call")
-    )
+    literal = F.transform("paths", lambda path: F.regexp_replace(path, GLOB_SYMBOL, r"\\$0"))
+    commands = moves.toDF("folder", "paths").select("folder", F.array_prepend(literal, "-mv"))
     run_concurrently(spark, move, commands._jdf.collectAsList())
 
 

@@ -5,9 +5,10 @@ that is refused or fails while writing leaves the table as it was, and replaced
 """
 
 import json
+import logging
 import posixpath
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from operator import and_, eq, or_
 from urllib.parse import unquote
@@ -19,12 +20,16 @@ from pyspark.sql.types import StringType, TimestampType
 from tenantlens.functions.expressions import constant, quoted
 from tenantlens.session import run_concurrently
 from tenantlens.sinks import footers
+from tenantlens.sinks.arrow_files import ArrowFiles
 from tenantlens.sinks.folders import Folder, escape_glob
 from tenantlens.sinks.inventory import inventory, read_same_files, unescaped
 from tenantlens.sinks.swaps import Swap, swaps_of
 from tenantlens.sources.files import with_text_columns
 from tenantlens.sources.schemas import SchemaError, require_schema
 
+# Writes rows, partitioned by some of their columns, to a new folder.
+Write = Callable[[DataFrame, Sequence[str], str], None]
+
 # The one partition of a table that has no partition columns.
 WHOLE_TABLE = "all"
 # What Spark and Hive call the partition of a null or empty value.
@@ -43,6 +48,8 @@ _FOREIGN_LOGS = {
 _MAGIC = {footers.MAGIC: "parquet", b"ORC": "orc", b"Obj\x01": "avro"}
 _TEXT_FORMATS = {"csv": "csv", "tsv": "csv", "json": "json", "jsonl": "json", "txt": "text"}
 
+_log = logging.getLogger(__name__)
+
 
 class OrdinaryTable:
     """A plain or partitioned folder. It takes one writer at a time."""
@@ -138,12 +145,8 @@ class OrdinaryTable:
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` as `put` needs them. Raises `SchemaError` unless they have the table's types."""
-        partitioning = self.partition_columns()
         rows = self._in_stored_order(rows)
-        if layouts := self._layouts():
-            footers.require_same_types(self.spark, rows.drop(*partitioning).schema, layouts)
-        if footers.timestamp_form(layouts) == footers.MILLISECONDS:
-            rows = _in_whole_milliseconds(rows)
+        _writer_for(rows, self.partition_columns(), self._example())
         return self.with_stored_spelling(rows)
 
     def with_stored_spelling(self, rows: DataFrame) -> DataFrame:
@@ -151,11 +154,20 @@ class OrdinaryTable:
         levels = enumerate(self.partition_columns())
         return rows.withColumns({name: self._spelled(rows, name, level) for level, name in levels})
 
-    def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make the table, in place of any that the folder holds, once all its files are written."""
+    def create(self, rows: DataFrame, partition_by: Sequence[str], like: str | None = None) -> None:
+        """Make the table, in place of any that the folder holds, once all its files are written.
+
+        Its columns get the types that they have in the Parquet file `like`. Without one, or with a
+        warning where no writer can keep those, they get Spark's.
+        """
         if exists := self.exists():
             self.require_writable()
-        self._swap(rows, partition_by, [], self.inventory() if exists else None)
+        try:
+            write = _writer_for(rows, partition_by, like)
+        except SchemaError as error:
+            _log.warning("The new table %s gets Spark's types: %s.", self.folder, error)
+            write = _writer_for(rows, partition_by, None)
+        self._swap(rows, partition_by, write, self.inventory() if exists else None)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have the table's columns, partition columns included."""
@@ -169,7 +181,8 @@ class OrdinaryTable:
 
     def put(self, rows: DataFrame, replaced: DataFrame | None) -> None:
         """Store `conformed` rows in place of some files of the `inventory`, or of none."""
-        self._swap(rows, self.partition_columns(), self._layouts(), replaced)
+        partitioning = self.partition_columns()
+        self._swap(rows, partitioning, _writer_for(rows, partitioning, self._example()), replaced)
 
     def finish_swaps(self) -> None:
         """Complete the swaps that were stopped after their new files had been written."""
@@ -196,8 +209,8 @@ class OrdinaryTable:
     def _foreign_logs(self) -> list[str]:
         return list(filter(self._files.contains, _FOREIGN_LOGS))
 
-    def _layouts(self) -> list[footers.Layout]:
-        return [footers.layout_of(self._files)] if self._files.first_file() else []
+    def _example(self) -> str | None:
+        return (name := self._files.first_file()) and f"{self.folder}/{name}"
 
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
         stored, partitioning = self.read(), self.partition_columns()
@@ -220,23 +233,18 @@ class OrdinaryTable:
         return F.coalesce(F.try_element_at(spellings, text), text)
 
     def _swap(
-        self,
-        rows: DataFrame,
-        partitioning: Sequence[str],
-        layouts: Sequence[footers.Layout],
-        replaced: DataFrame | None,
+        self, rows: DataFrame, partitioning: Sequence[str], write: Write, replaced: DataFrame | None
     ) -> None:
         swap = Swap(self.spark, self.folder)
-        writer = footers.writer_like(by_partition(rows, partitioning), layouts)
-        writer.partitionBy(*partitioning).parquet(swap.new)
+        write(by_partition(rows, partitioning), partitioning, swap.new)
         if not Folder(self.spark, swap.new).first_file():
             files = self.inventory()
             if (files if replaced is None else files.join(replaced, "path", "left_anti")).isEmpty():
                 # A file without rows is all that tells readers the columns and the partitioning.
                 unnamed = "".join(f"{name}={NO_VALUE}/" for name in partitioning)
-                folder = posixpath.dirname(self._files.first_file() if layouts else unnamed)
-                nothing = rows.drop(*partitioning).limit(0)
-                footers.writer_like(nothing, layouts).parquet(f"{swap.new}/{folder}")
+                is_kept = self.partition_columns() == list(partitioning)
+                folder = posixpath.dirname(is_kept and self._files.first_file() or unnamed)
+                write(rows.drop(*partitioning).limit(0), (), f"{swap.new}/{folder}")
         swap.commit(replaced)
         self.refresh()
 
@@ -304,7 +312,8 @@ class CatalogTable(OrdinaryTable):
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def create(self, rows: DataFrame, partition_by: Sequence[str], like: str | None = None) -> None:
+        """Make the table. The catalog declares its types, so they are Spark's."""
         writer = footers.writer_like(by_partition(rows, partition_by), [])
         writer.saveAsTable(self.name, "parquet", partitionBy=list(partition_by) or None)
 
@@ -365,6 +374,27 @@ def by_partition(rows: DataFrame, partitioning: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns) if columns else rows
 
 
+def _writer_for(rows: DataFrame, partitioning: Sequence[str], example: str | None) -> Write:
+    """The writer that gives rows the types of an `example` file.
+
+    That is Spark's writer wherever it can. Raises `SchemaError` if Arrow's cannot either.
+    """
+    spark, schema, layouts = rows.sparkSession, rows.drop(*partitioning).schema, []
+    if example:
+        layout = footers.layout_in(tail := footers.tail_of(spark, example))
+        types = {path: name for path, name in layout.types.items() if path not in partitioning}
+        layouts = [layout._replace(types=types)]
+        if not footers.spark_keeps_types(spark, schema, layouts):
+            return ArrowFiles.like([tail]).taking(schema).write
+
+    def write(rows: DataFrame, partitioning: Sequence[str], folder: str) -> None:
+        if footers.timestamp_form(layouts) == footers.MILLISECONDS:
+            rows = _in_whole_milliseconds(rows)
+        footers.writer_like(rows, layouts).partitionBy(*partitioning).parquet(folder)
+
+    return write
+
+
 def _in_whole_milliseconds(rows: DataFrame) -> DataFrame:
     """Make a write fail over an instant that it would otherwise cut short."""
     for name in (field.name for field in rows.schema if field.dataType == TimestampType()):

@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # The supported extensions, with the name the service gives each format.
@@ -48,6 +49,12 @@ def read_files(
     return spark.read.schema(with_text_columns(stored, named)).parquet(source) if named else rows
 
 
+def first_source_file(spark: SparkSession, source: str) -> str | None:
+    """The file of a source that comes first by name, which is the one that gives it its schema."""
+    files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+    return files.coalesce(spark.sparkContext.defaultParallelism).agg(F.min("path")).first()[0]
+
+
 def source_extension(source: str) -> str:
     """The extension of a source, which must be one of `FILE_FORMATS`."""
     extension = posixpath.splitext(source.rstrip("/"))[1]

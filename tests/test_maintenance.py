@@ -153,7 +153,7 @@ def write_copies(folder, table, names=("a.parquet", "b.parquet", "c.parquet"), *
         pq.write_table(table, folder / name, **options)
 
 
-def test_types_survive_or_the_table_is_left_with_a_reason(spark, tmp_path):
+def test_types_survive_also_those_that_spark_lacks(spark, tmp_path):
     def one(value, kind):
         return pa.table({"v": pa.array([value, None], kind)})
 
@@ -167,14 +167,12 @@ def test_types_survive_or_the_table_is_left_with_a_reason(spark, tmp_path):
         "nested": one([{"a": 1, "m": [("k", 0.5)]}], lists),
         "required": pa.table([[1], [2], [Decimal("1.50")], [[3]]], schema=strict),
         "odd_names": pa.table({name: [1] for name in ("_metadata", "row", "a.b", "url", "bin")}),
+        "local_ms": one(1, pa.timestamp("ms")),
+        "local_ns": one(1, pa.timestamp("ns")),
+        "uint32": one(1, pa.uint32()),
+        "uint64": one(2**63, pa.uint64()),
     }
-    refused = {
-        "local_ms": (one(1, pa.timestamp("ms")), "v would change from timestamp[ms] to"),
-        "local_ns": (one(1, pa.timestamp("ns")), "PARQUET_TYPE_ILLEGAL"),
-        "uint32": (one(1, pa.uint32()), "v would change from uint32 to int64"),
-        "uint64": (one(2**63, pa.uint64()), "v would change from uint64 to decimal"),
-    }
-    for name, table in (kept | {name: table for name, (table, _) in refused.items()}).items():
+    for name, table in kept.items():
         write_copies(tmp_path / name, table)
     write_copies(tmp_path / "hive", one(1, pa.int32()), [f"00000{n}_0" for n in range(3)])
     old_times = one(1000, pa.timestamp("ns"))
@@ -185,10 +183,7 @@ def test_types_survive_or_the_table_is_left_with_a_reason(spark, tmp_path):
     assert report.keys() == before.keys()
     for name, line in report.items():
         assert pq.read_table(tmp_path / name).equals(before[name]), name
-        if name in refused:
-            assert line.files_after == 3 and refused[name][1] in line.left_because
-        else:
-            assert (line.files_after, line.left_because) == (1, None)
+        assert (line.files_after, line.left_because) == (1, None)
 
 
 def test_variants_are_merged_however_each_file_stores_them(spark, tmp_path):

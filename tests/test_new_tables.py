@@ -104,11 +104,15 @@ def test_instants_are_stored_as_the_table_stores_them(tmp_path, load):
     assert_rows(pq.read_table(folder), [(moment(1),), (moment(0.002),), (None,)])
 
 
-def test_a_load_that_would_change_a_stored_type_is_refused(tmp_path, load):
-    unsigned = pa.table({"n": pa.array([1], pa.uint32())})
-    pq.write_to_dataset(unsigned, tmp_path / "catalog" / "t")
-    with pytest.raises(ValueError, match="would change from uint32"):
-        load(unsigned, "Append")
+def test_a_load_never_changes_a_stored_type(tmp_path, load):
+    unsigned, folder = pa.table({"n": pa.array([1], pa.uint32())}), tmp_path / "catalog" / "t"
+    pq.write_to_dataset(unsigned, folder)
+    load(unsigned, "Append")
+    load("n\n4294967295", "Append")
+    with pytest.raises(SPARK_ERRORS, match="not in range"):
+        load("n\n-1", "Append")
+    assert [pq.read_schema(file).types for file in folder.glob("*.parquet")] == [[pa.uint32()]] * 3
+    assert_rows(pq.read_table(folder), [(1,), (1,), (2**32 - 1,)])
 
 
 def test_the_catalog_appends_to_tables_whose_files_cannot_be_swapped(spark, load, database):
