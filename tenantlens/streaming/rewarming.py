@@ -12,6 +12,7 @@ from tenantlens.operators.joins import lookup
 from tenantlens.plans.cache import resident_columns, warm_up_queries
 from tenantlens.plans.refreshes import full_refreshes
 from tenantlens.refresh.kinds import FINAL_STATUSES
+from tenantlens.scratch import Scratch
 from tenantlens.sinks.store import Store
 from tenantlens.sinks.tables import KeyedTable, Table
 from tenantlens.sources.items import Selection
@@ -51,20 +52,29 @@ def await_and_warm(arrivals: Arrivals, store: Store) -> None:
     """Follow the polls, and write a model's warm-up queries once its awaited refresh completes.
 
     The endings of all refreshes are noted, since a later run may add the model that awaits one.
+    Spark's state store lets each ending through once, however often it is polled. Only a run's
+    first batch can be a replay, so no later one reads the outbox.
     """
     endings = _endings(store)
     schema = "model_id string, refresh_id string, table_name string, column_count bigint"
     outbox = Table(store.spark, store.path(QUERY_OUTBOX), f"{schema}, query_text string")
     saved = store.table(SAVED).read().where("column_name IS NOT NULL")
+    is_resuming = outbox.exists()
 
     def warm(ended: DataFrame) -> None:
-        due = outbox.unseen(ended.where("completed").select(*_REFRESH))
+        due = ended.where("completed").select(*_REFRESH)
+        due = outbox.unseen(due) if is_resuming else due
         outbox.append(warm_up_queries(lookup(saved, due, _REFRESH, "left_semi"), *_REFRESH))
         outbox.consolidate()
 
     def note_and_warm(ended: DataFrame, _batch_id: int) -> None:
-        endings.upsert(ended)
-        warm(ended)
+        nonlocal is_resuming
+        with Scratch(store.spark) as scratch:
+            # The state is saved as the batch is read, so that happens once.
+            if not (new := scratch.write(ended)).isEmpty():
+                endings.upsert(new)
+                warm(new)
+        is_resuming = False
 
     if endings.exists():
         warm(endings.read())
@@ -72,6 +82,7 @@ def await_and_warm(arrivals: Arrivals, store: Store) -> None:
         arrivals.read(store.spark, "refresh_polls")
         .where(F.col("refresh_status").isin(*FINAL_STATUSES))
         .selectExpr(*_REFRESH, "refresh_status = 'Completed' AS completed")
+        .dropDuplicates()
     )
     arrivals.run(final_polls.writeStream.foreachBatch(note_and_warm), store, QUERY_OUTBOX)
 

@@ -157,3 +157,35 @@ def test_rewarming_goes_on_from_each_models_saved_set(spark, tenant_of, tmp_path
     assert_rows(queries, [("m1", warm_up("A")), ("m2", warm_up("B"))])
     calls = store.table("rewarm_refresh_outbox").read().drop("refresh_id")
     assert_rows(calls, [(model, '{"type":"full"}') for model in ("m1", "m2", "m3")])
+
+
+def test_rewarming_checks_its_outbox_only_for_a_replay(
+    spark, tenant_of, tmp_path, store, monkeypatch
+):
+    models = ["m1", "m2", "m3"]
+    polls = [poll(f"{model}'s", 1, "Completed", model_id=model) for model in models]
+    columns = [stored_column(model, "T", "A") for model in models]
+    data_dir = tenant_of(storage_columns=columns, refresh_polls=polls)
+    options = {"arrivals_dir": str(tmp_path / "polls"), "output_dir": store.folder}
+    append, unseen, checks = Table.append, Table.unseen, []
+
+    def append_and_stop(table, rows):
+        append(table, rows)
+        if table.folder.endswith("rewarm_query_outbox"):
+            raise OSError("stopped before the batch was acknowledged")
+
+    def counted(table, keys):
+        checks.append(table.folder)
+        return unseen(table, keys)
+
+    write_rows(tmp_path / "polls" / "1.parquet", "refresh_polls", polls[:1])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Table, "append", append_and_stop)
+        jobs.refresh_and_rewarm(spark, data_dir, **options)
+    for count in (2, 3):
+        write_rows(tmp_path / "polls" / f"{count}.parquet", "refresh_polls", polls[:count] * 2)
+    monkeypatch.setattr(Table, "unseen", counted)
+    jobs.refresh_and_rewarm(spark, data_dir, files_per_batch=1, **options)
+    assert_rows(store.table("rewarm_query_outbox").read().select("model_id"), zip(models))
+    # One check covers the endings noted before the run, and one the replayed batch.
+    assert len(checks) == 2
