@@ -38,6 +38,7 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 CONCURRENT_ACTIONS = 8
+SCRATCH_NAME = "tenantlens-[0-9a-f]{32}"
 
 
 def build_session(

@@ -1,8 +1,12 @@
 """Jobs that read back what other jobs have written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantlens.operators.rowsets import literal_rows
+from tenantlens.session import SCRATCH_NAME
+from tenantlens.sinks.folders import Folder
+from tenantlens.sinks.inventory import inventory
 from tenantlens.sinks.store import Store
 from tenantlens.streaming.refresh_status import STATUS_TABLE, current_status
 from tenantlens.streaming.report_pages import PAGE_TABLE, current_pages
@@ -35,3 +39,25 @@ def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folders = Store(spark, data_dir).superseded_folders()
     return literal_rows(spark, [{"folder": folder} for folder in folders], "folder string")
+
+
+def leftover_folders(spark: SparkSession, data_dir: str, *, idle_hours: float = 24) -> DataFrame:
+    """List what jobs have left in the checkpoint folder, which is the data folder here.
+
+    These are the tables that results were read from, and the outputs of jobs that were given no
+    `output_dir`. A folder is listed, for a retention policy to remove, once no file in it has been
+    written for `idle_hours`. Whether a running application still reads it cannot be seen.
+    """
+    name = F.substring_index("folder", "/", 1)
+    idle_since = F.current_timestamp() - F.make_dt_interval(secs=F.lit(idle_hours * 3600))
+    return (
+        inventory(spark, data_dir)
+        .where(name.rlike(f"^{SCRATCH_NAME}$"))
+        .groupBy(F.concat(F.lit(f"{Folder(spark, data_dir).full_path()}/"), name).alias("folder"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("size").alias("total_bytes"),
+            F.max("modificationTime").alias("last_written_at"),
+        )
+        .where(F.col("last_written_at") <= idle_since)
+    )

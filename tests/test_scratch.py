@@ -1,11 +1,16 @@
 """Intermediate tables in the shared folder."""
 
+import os
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from tenantlens.scratch import Scratch, staged
+from tenantlens.session import scratch_folder
+from tenantlens.sinks.jobs import leftover_folders
+from tests.comparing import assert_rows
 
 
 def files_of(table):
@@ -30,3 +35,16 @@ def test_only_its_own_tables_can_be_released(spark):
     with Scratch(spark) as scratch, pytest.raises(ValueError):
         scratch.release(foreign)
     assert foreign.count() == 3
+
+
+def test_only_idle_folders_of_the_library_are_listed_as_leftovers(spark, tmp_path):
+    idle, busy = (Path(scratch_folder(spark)).name for _ in range(2))
+    hours_ago = {f"{idle}/a": 30, f"{idle}/0/b": 26, f"{busy}/a": 30, f"{busy}/b": 1, "other/a": 30}
+    for name, hours in hours_ago.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"rows")
+        os.utime(tmp_path / name, (0, time.time() - 3600 * hours))
+    found = leftover_folders(spark, str(tmp_path))
+    assert_rows(found.drop("last_written_at"), [(f"file:{tmp_path}/{idle}", 2, 8)])
+    assert leftover_folders(spark, str(tmp_path), idle_hours=0.5).count() == 2
+    assert leftover_folders(spark, str(tmp_path / "absent")).count() == 0
