@@ -106,6 +106,26 @@ def repair_conversations(
     return short.unionByName(_repair_parts(parts, costs, most_parts, part_rows))
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The repaired conversations as rows of (conv_id, turn, role, text, source_turn, edit).
+
+    Turns are numbered anew from 0, without gaps. `edit` is K, R or I, and an inserted turn has no
+    `source_turn`. A conversation that lost all its turns has no rows. Whole conversations are
+    numbered where they are, and only cut ones go through a range sort.
+    """
+    rows = parts.selectExpr("conv_id", "part", "is_whole", "posexplode(turns) AS (pos, said)")
+    whole = rows.where("is_whole").withColumn("place", F.col("pos") + 1)
+    cut = numbered(rows.where("NOT is_whole"), ["conv_id"], ["part", "pos"], "place")
+    return whole.unionByName(cut).selectExpr(
+        "conv_id",
+        "place - 1 AS turn",
+        "said.role",
+        "said.text",
+        "said.turn AS source_turn",
+        "said.edit",
+    )
+
+
 def repair_report(parts: DataFrame) -> DataFrame:
     """One row per repaired conversation: its `COUNTS`, its `audit` and `repaired_sha256`.
 

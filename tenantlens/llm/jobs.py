@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm import bpe, embeddings, jaccard, language, mixing, pii, quality, sharding
 from tenantlens.llm.collocations import mine_collocations
-from tenantlens.llm.conversations import repair_conversations, repair_report
+from tenantlens.llm.conversations import repair_conversations, repair_report, repaired_turns
 from tenantlens.llm.corpus import read_table
-from tenantlens.llm.quality_classifier import fit_quality_model, score_quality
+from tenantlens.llm.quality_classifier import (
+    calibration,
+    fit_quality_model,
+    load_quality_model,
+    save_quality_model,
+    score_quality,
+)
 from tenantlens.llm.random_indexing import fit_word_vectors
 from tenantlens.llm.repeats import remove_repeats
 from tenantlens.llm.token_files import audit_token_files, write_token_files
@@ -177,6 +183,11 @@ def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all conversations as they are after repair, each turn with the edit that made it."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
 def phrase_collocations(
     spark: SparkSession, data_dir: str, *, min_count: int = 10, top: int = 2000
 ) -> DataFrame:
@@ -189,10 +200,36 @@ def quality_scores(spark: SparkSession, data_dir: str, *, max_examples: int = 20
 
     Word vectors come from all texts. The ratings are learned from at most `max_examples` labels.
     """
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    held_out = _is_rating_held_out()
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     scored = score_quality(
         docs, fit_quality_model(docs, labels, fit_word_vectors(docs), max_examples)
     )
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def train_quality_model(
+    spark: SparkSession, data_dir: str, *, model_dir: str, max_examples: int = 20_000
+) -> DataFrame:
+    """Save the model of `quality_scores` to a new folder, and test it on the held-out ratings.
+
+    The result sets each band of scores against the share of good documents in it, and gives the
+    precision and recall of a filter that keeps this band and all higher ones.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    seen, unseen = labels.where(~_is_rating_held_out()), labels.where(_is_rating_held_out())
+    model = fit_quality_model(docs, seen, fit_word_vectors(docs), max_examples)
+    save_quality_model(spark, model, model_dir)
+    tested = docs.where(_is_rating_held_out()).join(unseen, "doc_id", "left_semi")
+    return calibration(score_quality(tested, model), unseen)
+
+
+def apply_quality_model(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+    """Score any corpus with a saved model, in one pass that needs no labels and no shuffle."""
+    docs, model = read_table(spark, data_dir, "documents"), load_quality_model(spark, model_dir)
+    return score_quality(docs, model).select("doc_id", "score", "predicted")
+
+
+def _is_rating_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

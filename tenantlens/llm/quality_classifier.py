@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.llm.batches import as_lists, limit_batches
@@ -95,3 +95,53 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         return pa.StructArray.from_arrays([scores, verdicts], ["score", "predicted"])
 
     return with_fields(docs, predict(whole_text()))
+
+
+def calibration(scored: DataFrame, labels: DataFrame, bands: int = 10) -> DataFrame:
+    """How far the `score` of rated documents can be trusted, in equal bands from `min_score` up.
+
+    A band has its `documents`, their `mean_score` and the `good_share` among them, which should be
+    close. `precision` and `recall` describe keeping all documents from its `min_score` up; without
+    any good one, `recall` is null. Repeated rows count once, and rows without a doc_id, a score or
+    a rating of 0 or 1 not at all. Bands without documents are left out.
+    """
+    if bands < 1:
+        raise ValueError("There must be at least one band.")
+    ratings = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
+    rated = scored.select("doc_id", "score").dropna().distinct().join(ratings.distinct(), "doc_id")
+    upwards = "OVER (ORDER BY min_score DESC)"
+    return (
+        rated.groupBy(F.expr(f"least(floor(score * {bands}), {bands - 1}) / {bands} AS min_score"))
+        .agg(*map(F.expr, ["count(*) AS documents", "avg(score) AS mean", "sum(quality) AS good"]))
+        .selectExpr(
+            "min_score",
+            "documents",
+            "mean AS mean_score",
+            "good / documents AS good_share",
+            f"sum(good) {upwards} / sum(documents) {upwards} AS precision",
+            f"try_divide(sum(good) {upwards}, sum(good) OVER ()) AS recall",
+        )
+    )
+
+
+def save_quality_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Write a model to a new folder as a Parquet table of (name, shape, values), one per array."""
+    arrays = {"vectors": model.vectors.table, **model.network._asdict()}
+    values = [np.ravel(array).astype(np.float64) for array in arrays.values()]
+    shapes = pa.array(map(np.shape, arrays.values()), pa.list_(pa.int64()))
+    table = pa.table({"name": list(arrays), "shape": shapes, "values": values})
+    spark.createDataFrame(table).coalesce(1).write.parquet(folder)
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """Read a saved model, which gives exactly the scores that it gave before."""
+    stored = spark.read.parquet(folder).select("name", "shape", "values").toArrow()
+    arrays = {
+        name.as_py(): values.values.to_numpy().reshape(shape.as_py())
+        for name, shape, values in zip(*stored.columns, strict=True)
+    }
+    vectors, temperature = arrays.pop("vectors"), float(arrays.pop("temperature"))
+    # Features are single floats, and are standardised as such.
+    arrays |= {name: arrays[name].astype(np.float32) for name in ("centre", "spread")}
+    network = Network(**arrays, temperature=temperature)
+    return QualityModel(WordVectors(vectors.astype(np.float32)), network)

@@ -1,5 +1,6 @@
 """Conversation repair against brute force. All turns are made up for the tests."""
 
+import hashlib
 import itertools
 import random
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantlens.llm import jobs
-from tenantlens.llm.conversations import Costs, repair_conversations, repair_report
+from tenantlens.llm.conversations import Costs, repair_conversations, repair_report, repaired_turns
 from tenantlens.llm.edit_lattice import STATES, Layer, Move, cheapest_path
 from tests.comparing import assert_rows, rows_of
 from tests.llm.plain_repair import plain_report
@@ -127,3 +128,32 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_reports_on_the_whole_table(spark, corpus_dir):
     rows = rows_of(pq.read_table(f"{corpus_dir}/conversations.parquet"))
     assert_rows(jobs.conversation_repairs(spark, corpus_dir), plain_report(rows))
+
+
+def test_repaired_turns_are_numbered_across_parts_and_equal_brute_force(spark):
+    chance = random.Random(3)
+    long = [
+        (conv_id, 3 * turn, chance.choice(ROLES), f"Line {chance.randrange(40)}.")
+        for conv_id in (None, 99)
+        for turn in range(10, 50)
+    ]
+    rows = ODD_TURNS + long
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = repaired_turns(repair_conversations(turns, part_rows=8)).collect()
+    for conv_id, *_, audit, checksum in plain_report(rows):
+        own = sorted((row for row in found if row.conv_id == conv_id), key=lambda row: row.turn)
+        lines = "\n".join(f"{row.role}:{row.text}" for row in own)
+        assert [row.turn for row in own] == list(range(len(own)))
+        assert "".join(row.edit for row in own) == audit.replace("D", "")
+        assert hashlib.sha256(lines.encode()).hexdigest() == checksum
+    assert repaired_turns(repair_conversations(turns.limit(0))).count() == 0
+
+
+def test_repaired_conversations_say_where_each_turn_came_from(spark, tmp_path):
+    rows = [(1, 4, "user", "Hi."), (1, 4, "user", "Hi."), (1, 7, "user", "Hello.")]
+    rows += [(2, 1, "assistant", "Welcome.")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    turns.write.parquet(str(tmp_path / "conversations.parquet"))
+    expected = [(1, 0, "user", "Hi.", 4, "K"), (1, 1, "assistant", "Hello.", 7, "R")]
+    expected += [(2, 0, "user", "", None, "I"), (2, 1, "assistant", "Welcome.", 1, "K")]
+    assert_rows(jobs.repaired_conversations(spark, str(tmp_path)), expected)

@@ -13,9 +13,9 @@ import pytest
 
 from tenantlens.llm import jobs
 from tenantlens.llm.network import best_temperature, train_network
-from tenantlens.llm.quality_classifier import fit_quality_model, score_quality
+from tenantlens.llm.quality_classifier import calibration, fit_quality_model, score_quality
 from tenantlens.llm.random_indexing import fit_word_vectors, index_places, token_buckets
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import CLASHING_NAMES, ODD_ROWS, documents, prose
 
 BUCKETS, DIMENSIONS = 1024, 16
@@ -122,3 +122,26 @@ def test_without_both_ratings_every_text_gets_their_smoothed_share(spark, rating
     vectors = fit_word_vectors(docs.limit(0), BUCKETS, DIMENSIONS)
     model = fit_quality_model(docs, labels_of(spark, ratings), vectors, max_examples=2)
     assert_rows(score_quality(docs, model).select("score", "predicted"), [(score, 1)] * 3)
+
+
+def test_a_saved_model_gives_the_same_scores_without_labels(spark, corpus_dir, tmp_path):
+    model_dir = str(tmp_path / "model")
+    report = jobs.train_quality_model(spark, corpus_dir, model_dir=model_dir)
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    direct = jobs.quality_scores(spark, corpus_dir)
+    applied = jobs.apply_quality_model(spark, str(tmp_path), model_dir=model_dir)
+    assert rows_of(applied) == rows_of(direct.drop("held_out"))
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet")
+    assert_rows(report, calibration(direct.where("held_out"), labels))
+
+
+def test_calibration_sets_bands_of_scores_against_their_ratings(spark):
+    scores = [(1, 1.0), (1, 1.0), (2, 0.5), (3, 0.2), (4, 0.0), (5, None), (None, 0.9), (6, 0.9)]
+    scored = spark.createDataFrame(scores, "doc_id long, score double")
+    scored = scored.selectExpr("*", "'extra' AS quality")
+    labels = labels_of(spark, [(1, 1), (1, 1), (2, 1), (3, 1), (4, 0), (5, 1), (None, 1), (6, 7)])
+    expected = [(0.0, 2, 0.1, 0.5, 0.75, 1.0), (0.5, 2, 0.75, 1.0, 1.0, 2 / 3)]
+    assert_rows(calibration(scored, labels, bands=2), expected)
+    assert_rows(calibration(scored, labels.where("quality = 0")), [(0.0, 1, 0.0, 0.0, 0.0, None)])
+    assert calibration(scored.limit(0), labels).count() == 0
