@@ -145,8 +145,11 @@ class OrdinaryTable:
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` as `put` needs them. Raises `SchemaError` unless they have the table's types."""
-        rows = self._in_stored_order(rows)
-        _writer_for(rows, self.partition_columns(), self._example())
+        rows, example = self._in_stored_order(rows), self._example()
+        stored = footers.layout_in(footers.tail_of(self.spark, example)).types if example else {}
+        if spans := [path for path, name in stored.items() if "duration[" in name]:
+            raise SchemaError(f"{spans[0]} holds durations, whose unit Spark does not read")
+        _writer_for(rows, self.partition_columns(), example)
         return self.with_stored_spelling(rows)
 
     def with_stored_spelling(self, rows: DataFrame) -> DataFrame:
@@ -385,6 +388,9 @@ def _writer_for(rows: DataFrame, partitioning: Sequence[str], example: str | Non
         types = {path: name for path, name in layout.types.items() if path not in partitioning}
         layouts = [layout._replace(types=types)]
         if not footers.spark_keeps_types(spark, schema, layouts):
+            # A catalog may declare wider types than the file has. Casting those back would round.
+            as_read = spark.read.parquet(escape_glob(example)).drop(*partitioning).schema
+            require_schema("source", schema, as_read)
             return ArrowFiles.like([tail]).taking(schema).write
 
     def write(rows: DataFrame, partitioning: Sequence[str], folder: str) -> None:

@@ -24,7 +24,6 @@ READABLE = pa.table(
         "line": pa.array(["数😀", None, ""], pa.large_string()),
         "a.b": pa.array([1, None, -1], pa.timestamp("ms")),
         "zoned": pa.array([1, None, -1], pa.timestamp("us", "Europe/Paris")),
-        "waited": pa.array([5, None, -5], pa.duration("ms")),
         "kind": pa.array(["x", None, "y"]).dictionary_encode(),
         "codes": pa.array([[1, None], None, []], pa.list_(pa.uint16())),
         "month": ["01", "01", "a/b c"],
@@ -186,3 +185,31 @@ def test_a_new_table_gets_sparks_types_where_no_writer_keeps_the_sources(spark,
     load_table(spark, str(tmp_path), table="t", source="new.parquet", output_dir=str(tmp_path))
     assert pq.read_table(tmp_path / "t").equals(pa.table({"grade": ["high"]}))
     assert "order of its categories" in caplog.text
+
+
+def test_nanoseconds_are_loaded_exactly_once_spark_may_read_them(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.legacy.parquet.nanosAsLong": "true"})
+    frame = pd.DataFrame({"at": pd.to_datetime([1, None, 1_700_000_000_000_000_001], utc=True)})
+    frame.to_parquet(tmp_path / "new.parquet")
+    for _ in range(2):
+        options = {"source": "new.parquet", "mode": "Append", "output_dir": str(tmp_path)}
+        load_table(spark, str(tmp_path), table="t", **options)
+    expected = pd.concat([frame, frame], ignore_index=True)
+    pd.testing.assert_frame_equal(pd.read_parquet(tmp_path / "t"), expected)
+
+
+def test_no_value_is_rounded_or_given_another_unit(spark, tmp_path, database):
+    def load(name, values, **options):
+        pq.write_table(pa.table({"v": values}), tmp_path / "new.parquet")
+        options |= {"source": "new.parquet", "mode": "Append", "output_dir": str(tmp_path)}
+        load_table(spark, str(tmp_path), table=name, **options)
+
+    load("spans", pa.array([5], pa.duration("ms")))
+    with pytest.raises(ValueError, match="durations"):
+        load("spans", pa.array([5], pa.duration("s")))
+    assert pq.read_table(tmp_path / "spans")["v"].chunks == [pa.array([5], pa.duration("ms"))]
+
+    write_files(tmp_path / "narrow", pa.table({"v": pa.array([0.5], pa.float32())}))
+    spark.sql(f"CREATE TABLE {database}.wide (v double) USING parquet LOCATION '{tmp_path}/narrow'")
+    with pytest.raises(ValueError, match="is double, expected float"):
+        load("wide", pa.array([0.1]), database=database)
