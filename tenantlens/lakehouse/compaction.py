@@ -4,9 +4,10 @@ A file is small if it has less than half the target size. Small files are merged
 folder, and only if that leaves fewer of them, so a second run adds none.
 
 Spark lists a table's files and packs the small ones into bins. Their footers tell whether it can
-write their types back; if not, its tasks encode the files with Arrow. One job then rewrites the
-bins of all partitions, and the new files are swapped in only if they hold as many rows as the old
-footers state.
+write their types back; if not, its tasks merge the stored bytes with Arrow. Decoded rows take
+several times those bytes, so a heavy bin is not shuffled: the task that writes it reads its files.
+One job rewrites the light bins of all partitions. The new files are swapped in only if they hold as
+many rows as the old footers state.
 """
 
 import logging
@@ -34,7 +35,7 @@ from tenantlens.session import run_concurrently
 from tenantlens.sinks.arrow_files import ArrowFiles
 from tenantlens.sinks.folders import Folder, escape_glob
 from tenantlens.sinks.footers import Layout, footer_of, spark_keeps_types, tail_of, writer_like
-from tenantlens.sinks.inventory import inventory
+from tenantlens.sinks.inventory import for_each_group, inventory, unescaped
 from tenantlens.sinks.ordinary import OrdinaryTable
 from tenantlens.sinks.swaps import DESTINATION, Swap
 from tenantlens.sinks.tables import PartitionedTable, Table
@@ -46,6 +47,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _PATH_BUCKETS = 1 << 14
 # Fetching such a file whole is several times faster than opening a Parquet reader on it.
 _TINY_BYTES = 256 * 1024
+# The stored bytes that are worth a task. A bin with as many is heavy; lighter ones share tasks.
+_TASK_BYTES = 16 * 1024 * 1024
 _REPORT = """table_name string, table_no int, table_count int, rows_before bigint,
     rows_after bigint, files_before bigint, files_after bigint, left_because string"""
 
@@ -144,35 +147,28 @@ def compact_files(
     """`compact_table` for some `files` of an ordinary table's inventory. Large ones stay."""
     spark = table.spark
     with Scratch(spark) as scratch:
-        plan = scratch.write(pack_bins(files.select("path", "url", "folder", "size"), target_bytes))
-        extent = plan.agg(
-            F.collect_set(_bucket(F.col("url"))).alias("buckets"),
-            F.expr(f"greatest(max(bin) + 1, ceil(sum(size) / {target_bytes})) AS tasks"),
-            F.expr("count_if(reach = size) AS folders"),
-            F.expr("min(folder) FILTER (WHERE folder RLIKE '(^|/)[^=/]+(/|$)') AS stranger"),
-        ).first()
+        bins = pack_bins(files.select("path", "url", "folder", "size"), target_bytes)
+        bin_bytes = F.sum("size").over(Window.partitionBy("folder", "bin"))
+        plan = scratch.write(bins.withColumn("is_heavy", bin_bytes >= _TASK_BYTES))
+        extent = _extent(plan)
         if extent.stranger:
             raise SchemaError(f"its subfolder {extent.stranger} is not a partition")
-        if not (buckets := set(extent.buckets)):
+        if not extent.buckets:
             return False
-        marks = bytes(bucket in buckets for bucket in range(_PATH_BUCKETS))
-
-        def planned(rows: DataFrame) -> DataFrame:
-            """Rows whose `url` and `size` are a planned file's, with its plan."""
-            wanted = F.substring(F.lit(marks), _bucket(F.col("url")) + 1, 1) == F.lit(b"\1")
-            rows = rows.where(_is_small(F.col("size"), target_bytes) & wanted)
-            return rows.drop("size").join(plan, "url")
-
-        contents = planned(files.select("url", "size", "content"))
+        contents = _planned(files.select("url", "size", "content"), plan, extent)
         kinds, swap = _kinds_of_files(contents), Swap(spark, table.folder)
-        tasks = max(extent.tasks, min(extent.folders, spark.sparkContext.defaultParallelism))
         if schema := _spark_schema(spark, kinds, convert_types):
-            rows = _in_bins(planned(_rows_by_file(table, schema)), tasks)
-            _write_rows(rows, kinds, table.folder, swap.new)
+            light = plan.where("NOT is_heavy")
+            light_extent = _extent(light) if extent.has_heavy else extent
+            if light_extent.buckets:
+                rows = _planned(_rows_by_file(table, schema), light, light_extent)
+                _write_rows(_in_bins(rows, light_extent), kinds, table.folder, swap.new)
+            if extent.has_heavy:
+                _write_heavy_bins(plan.where("is_heavy"), schema, kinds, swap)
         else:
             whole = contents.withColumns({"row": F.struct("content"), "row_index": F.lit(0)})
             writer = ArrowFiles.like([tail_of(spark, kind.example) for kind in kinds])
-            writer.merge(_in_bins(whole, tasks), [DESTINATION], swap.new)
+            writer.merge(_in_bins(whole, extent), [DESTINATION], swap.new)
         expected = sum(kind.rows for kind in kinds)
         if (written := _count_rows(spark, [swap.new])) != expected:
             raise SchemaError(f"its files state {expected} rows, but {written} could be read")
@@ -181,6 +177,26 @@ def compact_files(
     return True
 
 
+def _extent(plan: DataFrame) -> Row:
+    """What it takes to scan the files of some bins, and to deal those bins to tasks."""
+    return plan.agg(
+        F.collect_set(_bucket(F.col("url"))).alias("buckets"),
+        F.max("size").alias("largest"),
+        F.bool_or("is_heavy").alias("has_heavy"),
+        F.expr(f"greatest(max(bin) + 1, ceil(sum(size) / {_TASK_BYTES})) AS tasks"),
+        F.expr("count_if(reach = size) AS folders"),
+        F.expr("min(folder) FILTER (WHERE folder RLIKE '(^|/)[^=/]+(/|$)') AS stranger"),
+    ).first()
+
+
+def _planned(rows: DataFrame, plan: DataFrame, extent: Row) -> DataFrame:
+    """Rows whose `url` and `size` are a planned file's, with its plan."""
+    buckets = set(extent.buckets)
+    marks = bytes(bucket in buckets for bucket in range(_PATH_BUCKETS))
+    wanted = F.substring(F.lit(marks), _bucket(F.col("url")) + 1, 1) == F.lit(b"\1")
+    return rows.where((F.col("size") <= extent.largest) & wanted).drop("size").join(plan, "url")
+
+
 def _kinds_of_files(files: DataFrame) -> list[Row]:
     """Each distinct `layout` among some files, with their `rows` and the path of an `example`."""
     kinds = (
@@ -228,8 +244,34 @@ def _write_rows(rows: DataFrame, kinds: Sequence[Row], old_root: str, new_root:
         writer_like(rows.drop(DESTINATION).limit(0), layouts).parquet(new_root + folder)
 
 
-def _in_bins(rows: DataFrame, tasks: int) -> DataFrame:
+def _write_heavy_bins(
+    plan: DataFrame, schema: StructType, kinds: Sequence[Row], swap: Swap
+) -> None:
+    """Give each bin a task that reads just its files, and writes their rows in their order."""
+    layouts = [Layout.from_json(kind.layout) for kind in kinds]
+
+    def write(name: str, stored: DataFrame) -> None:
+        folder, _, number = name.rpartition("/")
+        file = stored.metadataColumn("_metadata")
+        is_escaped = file.file_name.contains("%")
+        file_name = F.when(is_escaped, unescaped(file.file_name)).otherwise(file.file_name)
+        rows = (
+            stored.select(F.struct("*"), file_name, file.row_index)
+            .toDF("row", "file_name", "row_index")
+            .coalesce(1)
+            .sortWithinPartitions("file_name", "row_index")
+            .select("row.*")
+        )
+        writer = writer_like(_with_required(rows, layouts), layouts).option("maxRecordsPerFile", 0)
+        writer.parquet(swap.new_part(folder, number))
+
+    for_each_group(plan, F.concat_ws("/", "folder", "bin"), schema, write)
+
+
+def _in_bins(rows: DataFrame, extent: Row) -> DataFrame:
     """Deal the bins of a folder to different tasks, with their rows in the order of the files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(extent.tasks, min(extent.folders, cores))
     task = F.pmod(F.hash("folder") + F.col("bin"), F.lit(tasks)).cast("int")
     destination = F.concat("folder", F.lit("/")).alias(DESTINATION)
     return (

@@ -84,9 +84,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_concurrently(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
+def run_concurrently(
+    spark: SparkSession, action: Callable, arguments: Iterable, at_once: int = CONCURRENT_ACTIONS
+) -> list:
     """Run independent Spark actions side by side, so that one's tail leaves no core idle."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [
             pool.submit(inheritable_thread_target(spark)(action), argument)
             for argument in arguments

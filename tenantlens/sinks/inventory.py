@@ -4,11 +4,12 @@ A table may have millions of files. Spark lists them, chooses among them and han
 file system, so their paths never travel to Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenantlens.functions.expressions import ColumnOrName
 from tenantlens.session import run_concurrently
@@ -67,6 +68,25 @@ def unescaped(text: ColumnOrName) -> Column:
     )
 
 
+def for_each_group(
+    files: DataFrame, group: Column, schema: StructType, action: Callable[[str, DataFrame], None]
+) -> None:
+    """Call `action` with the name of each `group` of Parquet files and a scan of just those files.
+
+    Enough calls run side by side to keep all cores busy even if each of them starts only one task.
+    """
+    spark = files.sparkSession
+
+    def run(entry: JavaObject) -> None:
+        paths = _array_of(spark, "java.lang.String", entry.getList(1).toArray())
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        action(entry.getString(0), DataFrame(reader._jreader.parquet(paths), spark))
+
+    groups = files.groupBy(group).agg(F.collect_list(_without_globs(F.col("path"))))
+    at_once = 2 * spark.sparkContext.defaultParallelism
+    run_concurrently(spark, run, groups._jdf.collectAsList(), at_once)
+
+
 def move_files(files: DataFrame, target: Column) -> None:
     """Move each file `path` into its `target` folder, many to a call and calls side by side."""
     _run_moves(
@@ -96,11 +116,15 @@ def _run_moves(moves: DataFrame) -> None:
         if shell(spark._jsc.hadoopConfiguration()).run(arguments):
             raise OSError(f"Could not move all files to {folder}.")
 
-    literal = F.transform("paths", lambda path: F.regexp_replace(path, GLOB_SYMBOL, r"\\$0"))
+    literal = F.transform("paths", _without_globs)
     commands = moves.toDF("folder", "paths").select("folder", F.array_prepend(literal, "-mv"))
     run_concurrently(spark, move, commands._jdf.collectAsList())
 
 
+def _without_globs(path: Column) -> Column:
+    return F.regexp_replace(path, GLOB_SYMBOL, r"\\$0")
+
+
 def _listing(scan: DataFrame) -> JavaObject:
     urls = _array_of(scan.sparkSession, "java.lang.Object", scan._jdf.inputFiles())
     return getattr(scan.sparkSession._jvm, "java.util.Arrays").asList(urls)

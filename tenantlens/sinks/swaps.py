@@ -7,7 +7,9 @@ a row, but one who lists the folder during the moves may see some twice.
 """
 
 import posixpath
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ class Swap:
         self.new = f"{self.folder}/new"
         self._own = Folder(spark, self.folder)
 
+    def new_part(self, subfolder: str, part: str) -> str:
+        """Where one of several simultaneous writes puts its files for a subfolder of the table."""
+        escaped = re.sub(r"\W", lambda symbol: quote(symbol[0], safe=""), f"{subfolder}/")
+        return f"{self.new}/{DESTINATION}={escaped}/{part}"
+
     def commit(self, replaced: DataFrame | None) -> None:
         """Put the new files in place of some rows of the table's inventory, or beside all."""
         if replaced is not None:
@@ -54,7 +61,8 @@ class Swap:
 
     def _move(self, is_resumed: bool) -> None:
         is_routed = F.col("folder").startswith(f"{DESTINATION}=")
-        routed = unescaped(F.substr("folder", F.lit(len(DESTINATION) + 2)))
+        route = F.substring_index("folder", "/", 1)
+        routed = unescaped(F.substr(route, F.lit(len(DESTINATION) + 2)))
         folder = F.when(is_routed, routed).otherwise(F.col("folder"))
         move_files(inventory(self._spark, self.new), F.concat(F.lit(f"{self._table}/"), folder))
         if self._own.contains("replaced"):

@@ -1,6 +1,7 @@
 """Compacting tables of every kind, and loading into those that other programs made."""
 
 import logging
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tenantlens.lakehouse import compaction
 from tenantlens.lakehouse.compaction import pack_bins
 from tenantlens.lakehouse.jobs import lakehouse_files, load_table, optimize_lakehouse
 from tenantlens.sinks.inventory import move_files
@@ -239,6 +241,46 @@ def test_all_partitions_share_one_rewrite_and_rows_keep_their_order(spark, tmp_p
     assert jobs_for(20) == jobs_for(2) > 0
 
 
+def test_heavy_bins_are_not_shuffled_and_share_no_task(spark, tmp_path, monkeypatch):
+    noise = random.Random(0)
+    for year, width in {1995: 90_000, 1996: 90_000, 1997: 90_000, 1998: 10}.items():
+        blobs = pa.table({"blob": [noise.randbytes(width) for _ in range(70)]})
+        write_copies(tmp_path / "t" / f"year={year}", blobs)
+    before, in_bins, shuffled = pq.read_table(tmp_path / "t"), compaction._in_bins, set()
+
+    def watched(rows, *others):
+        shuffled.update(folder for (folder,) in rows.select("folder").distinct().collect())
+        return in_bins(rows, *others)
+
+    monkeypatch.setattr(compaction, "_in_bins", watched)
+    (line,) = optimize_lakehouse(spark, str(tmp_path)).collect()
+    assert (line.files_before, line.files_after) == (12, 4)
+    assert pq.read_table(tmp_path / "t").equals(before)
+    assert shuffled == {"year=1998"}
+    # Spark names a file after the task and the job that wrote it.
+    assert len({file.name for file in tmp_path.glob("t/*/*.parquet")}) == 4
+
+
+def test_heavy_bins_keep_their_folders_types_and_row_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "_TASK_BYTES", 1)
+    required = pa.field("row", pa.int64(), nullable=False)
+    schema = pa.schema([required, pa.field("_metadata", pa.timestamp("ms", "UTC"))])
+    folders = [tmp_path / "plain", tmp_path / "dated" / "day=01 a+%3A" / "place=[é]"]
+    for folder in folders:
+        folder.mkdir(parents=True)
+        for number, name in enumerate(["a b", "a!b", "b[0]", "c", "d", "e"]):
+            values = range(1000 * number, 1010 * number + 250)
+            pq.write_table(pa.table([values, values], schema=schema), folder / name)
+
+    def runs(folder):
+        tables = [pq.ParquetFile(file).read() for file in folder.glob("[!._]*")]
+        return pa.concat_tables(sorted(tables, key=lambda table: table["row"][0].as_py()))
+
+    before = runs(folders[0])
+    assert file_counts(spark, tmp_path) == {"dated": (6, 2), "plain": (6, 2)}
+    assert all(runs(folder).equals(before) for folder in folders)
+
+
 def test_files_without_rows_leave_a_readable_table(spark, tmp_path):
     write_files(tmp_path / "t" / "day=1", [], [], [])
     assert file_counts(spark, tmp_path) == {"t": (3, 1)}
