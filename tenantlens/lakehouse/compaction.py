Merge large groups of small files without sorting their rows

Symptom: maintain_ordinary_tables spilled about 1,800 MB per input GB while compacting.
Evidence: On 0.83 GB, all spill came from the eight tasks that each sorted a whole output file's rows, only to restore their stored order.
Fix: Put the scan's file splits in order and stream them into the writer; rows, their order and the number of files stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 984 -> 782 s, shuffle 0.83 -> 0.83 GB, spill 1.38 -> 0.00 GB, read 10.21 -> 10.21 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 1309 -> 235 MB; at 6 GB of input CPU 2824 -> 2152 s, shuffle 4.94 -> 4.94 GB, spill 8.77 -> 0.00 GB, read 68.10 -> 68.10 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 940 -> 235 MB; with hot keys, at 1 GB of input CPU 821 -> 831 s, shuffle 0.86 -> 0.86 GB, spill 0.69 -> 0.00 GB, read 10.81 -> 10.81 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1309 -> 235 MB.

@@ -5,9 +5,9 @@ folder, and only if that leaves fewer of them, so a second run adds none.
 
 Spark lists a table's files and packs the small ones into bins. Their footers tell whether it can
 write their types back; if not, its tasks merge the stored bytes with Arrow. Decoded rows take
-several times those bytes, so a heavy bin is not shuffled: the task that writes it reads its files.
-One job rewrites the light bins of all partitions. The new files are swapped in only if they hold as
-many rows as the old footers state.
+several times those bytes, so a heavy bin is neither shuffled nor sorted: the task that writes it
+reads its files in turn. One job rewrites the light bins of all partitions. The new files are
+swapped in only if they hold as many rows as the old footers state.
 """
 
 import logging
@@ -35,7 +35,7 @@ from tenantlens.session import run_concurrently
 from tenantlens.sinks.arrow_files import ArrowFiles
 from tenantlens.sinks.folders import Folder, escape_glob
 from tenantlens.sinks.footers import Layout, footer_of, spark_keeps_types, tail_of, writer_like
-from tenantlens.sinks.inventory import for_each_group, inventory, unescaped
+from tenantlens.sinks.inventory import for_each_group, in_stored_order, inventory
 from tenantlens.sinks.ordinary import OrdinaryTable
 from tenantlens.sinks.swaps import DESTINATION, Swap
 from tenantlens.sinks.tables import PartitionedTable, Table
@@ -252,16 +252,7 @@ def _write_heavy_bins(
 
     def write(name: str, stored: DataFrame) -> None:
         folder, _, number = name.rpartition("/")
-        file = stored.metadataColumn("_metadata")
-        is_escaped = file.file_name.contains("%")
-        file_name = F.when(is_escaped, unescaped(file.file_name)).otherwise(file.file_name)
-        rows = (
-            stored.select(F.struct("*"), file_name, file.row_index)
-            .toDF("row", "file_name", "row_index")
-            .coalesce(1)
-            .sortWithinPartitions("file_name", "row_index")
-            .select("row.*")
-        )
+        rows = in_stored_order(stored)
         writer = writer_like(_with_required(rows, layouts), layouts).option("maxRecordsPerFile", 0)
         writer.parquet(swap.new_part(folder, number))
 

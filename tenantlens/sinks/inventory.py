@@ -1,10 +1,11 @@
 """The files of tables as DataFrames.
 
 A table may have millions of files. Spark lists them, chooses among them and hands them to Hadoop's
-file system, so their paths never travel to Python.
+file system, so Python never holds a table's listing.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,6 +88,23 @@ def for_each_group(
     run_concurrently(spark, run, groups._jdf.collectAsList(), at_once)
 
 
+def in_stored_order(scan: DataFrame) -> DataFrame:
+    """Stream a plain scan through one task: its files by name, each from first row to last.
+
+    Spark reads the largest splits first, and has no option for another order. Sorting the rows
+    would hold them all in the task, and a scan per file would fill Spark's driver with copies of
+    Hadoop's settings. So the splits that Spark has planned are put in order before they are read.
+    """
+    spark, rows = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    planned = [partition.files() for partition in rows.partitions()]
+    ordered = iter(sorted(chain(*planned), key=lambda one: (one.toPath().getName(), one.start())))
+    for splits in planned:
+        for place in range(len(splits)):
+            splits[place] = next(ordered)
+    frame = spark._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False)
+    return DataFrame(frame, spark).coalesce(1)
+
+
 def move_files(files: DataFrame, target: Column) -> None:
     """Move each file `path` into its `target` folder, many to a call and calls side by side."""
     _run_moves(

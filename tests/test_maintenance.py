@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenantlens.lakehouse import compaction
 from tenantlens.lakehouse.compaction import pack_bins
 from tenantlens.lakehouse.jobs import lakehouse_files, load_table, optimize_lakehouse
+from tenantlens.sinks.footers import writer_like
 from tenantlens.sinks.inventory import move_files
 from tenantlens.sinks.jobs import superseded_folders
 from tenantlens.sinks.tables import KeyedTable, PartitionedTable
@@ -281,6 +282,34 @@ def test_heavy_bins_keep_their_folders_types_and_row_order(spark, tmp_path, monk
     assert all(runs(folder).equals(before) for folder in folders)
 
 
+@pytest.mark.parametrize("split_bytes", ["30000", "128m"])
+def test_a_heavy_bin_keeps_its_order_without_a_sort(
+    spark, tmp_path, monkeypatch, with_settings, split_bytes
+):
+    folder, noise, plans = tmp_path / "t", random.Random(0), []
+    folder.mkdir()
+    schema = pa.schema({"id": pa.int64(), "a.b": pa.string()})
+    lengths = {"a b": 10, "a!b": 30, "b": 0, "c[0]": 900, "d%7A": 20, "da": 400, "é": 30}
+    lengths |= {f"part-{number}": noise.randrange(40) for number in range(40)}
+    for name, length in lengths.items():
+        ids = [noise.choice([None, 1, 2]) for _ in range(length)]
+        texts = [noise.choice([None, "", noise.randbytes(300).hex()]) for _ in range(length)]
+        pq.write_table(pa.table([ids, texts], schema=schema), folder / name, row_group_size=50)
+    before = pa.concat_tables(pq.ParquetFile(folder / name).read() for name in sorted(lengths))
+
+    def watched(rows, layouts):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_like(rows, layouts)
+
+    with_settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    monkeypatch.setattr(compaction, "_TASK_BYTES", 1)
+    monkeypatch.setattr(compaction, "writer_like", watched)
+    assert optimize_lakehouse(spark, str(tmp_path)).first().files_after == 1
+    assert pq.read_table(folder).equals(before)
+    (plan,) = plans
+    assert "Sort" not in plan and "Exchange" not in plan and plan.count("Scan") == 1
+
+
 def test_files_without_rows_leave_a_readable_table(spark, tmp_path):
     write_files(tmp_path / "t" / "day=1", [], [], [])
     assert file_counts(spark, tmp_path) == {"t": (3, 1)}
