@@ -165,9 +165,15 @@ def _aggregate(
         beside = [*(name for name in groups if name not in beyond), *distinct]
         rows = _attach(model, rows, branches).groupBy(key, *beside)
         rows = rows.agg(F.count("*"), *map(F.expr, partials))
+        dimension = _dimension(model, link, beyond, key)
+        if all(_counts_keys(model, measure, link) for measure in inputs.values()):
+            # With no repeats on either side, a key meets each group once and is simply counted.
+            # Unlike `distinct`, grouping also takes columns that hold maps.
+            dimension = dimension.groupBy(key, *beyond).agg({})
+            finals = [f"count({name})" for name in inputs]
         # With one row left per key, the join cannot be skewed and may reuse that shuffle.
         join = lookup if beside else DataFrame.join
-        rows = join(rows, _dimension(model, link, beyond, key), [key], "left")
+        rows = join(rows, dimension, [key], "left")
     else:
         finals = [_one_step(measure, name) for name, measure in inputs.items()]
         rows = _attach(model, rows, branches)
@@ -229,6 +235,21 @@ def _attach(
     return rows
 
 
+def _counts_keys(model: SemanticModel, measure: Measure, link: Relationship) -> bool:
+    """Whether a measure counts the distinct keys of a relationship whose ends have one type.
+
+    Across types, keys that differ on the one side, such as '1' and '01', may match the same row.
+    """
+    if measure.aggregate != "count_distinct":
+        return False
+    column = quoted(measure.of) if measure.of.isidentifier() else measure.of
+    many, one = (
+        model.covering(end.table, [end.name]).select(quoted(end.name)).schema[0].dataType
+        for end in (link.many, link.one)
+    )
+    return column == quoted(link.many.name) and many == one
+
+
 def _one_step(measure: Measure, column: str) -> str:
     if measure.aggregate == "count_distinct":
         return f"count(DISTINCT {column})"

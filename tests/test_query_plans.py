@@ -10,7 +10,7 @@ from tenantlens.reports import jobs as reports
 from tenantlens.reports.documents import StagedReports, newest_reports
 from tenantlens.reports.export import inventory_listings
 from tenantlens.scratch import Scratch
-from tenantlens.semantic.jobs import summarize_columns
+from tenantlens.semantic.jobs import orders_by_supplier_nation, summarize_columns
 from tenantlens.sources.tenant import Tenant
 from tenantlens.usage.jobs import field_usage
 
@@ -44,6 +44,13 @@ def test_field_usage_reads_the_definitions_once(plan_of):
     assert plan_of(field_usage).count("item_definitions.parquet") == 1
 
 
+def test_counting_the_keys_of_a_join_shuffles_only_totals_after_it(plan_of, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    after_join, join, _ = plan_of(orders_by_supplier_nation).partition("SortMergeJoin")
+    assert join and after_join.count("Exchange") == 1
+    assert "distinct" not in after_join
+
+
 def test_scans_read_only_what_is_needed(plan_of):
     assert "Exchange" not in plan_of(fallback_reasons)
     assert "source_query" not in plan_of(direct_lake_check)

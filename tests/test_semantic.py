@@ -37,6 +37,7 @@ TRIPS = ModelDefinition(
         "Mean Km": Measure("trip", "avg", "km"),
         "Median Km": Measure("trip", "median", "km"),
         "Lengths": Measure("trip", "count_distinct", "km"),
+        "Origins": Measure("trip", "count_distinct", "`from id`"),
         "People": Measure("city", "sum", "people"),
         "Km / Head": DerivedMeasure("try_divide([Km], [People])"),
         "Metres per Head": DerivedMeasure("1000 * [Km / Head]"),
@@ -82,6 +83,30 @@ def test_one_and_two_step_aggregates_agree_and_empty_groups_are_dropped(model):
     assert_rows(one_step, [("Xland", "Aa", 20.0, 10.0), (None, None, 3.0, 3.0)])
 
 
+@pytest.mark.parametrize(("key_type", "repeated_id"), [("bigint", "1"), ("string", "01")])
+def test_a_key_counts_once_in_each_group_despite_repeats_and_nulls(spark, key_type, repeated_id):
+    trips = [(1, 1.0), (1, 1.0), (1, None), (2, 1.0), (3, 1.0), (9, 1.0), (None, 1.0), (None, 2.0)]
+    cities = [("1", "Aa"), (repeated_id, "Aa"), ("1", "Bb"), ("2", "Aa"), ("3", None), (None, "Cc")]
+    tables = {
+        "trip": spark.createDataFrame(trips, "`from id` bigint, km double"),
+        "city": spark.createDataFrame(cities, "id string, name string").selectExpr(
+            f"{key_type}(id) AS id", "name", "map('size', 1) AS tags"
+        ),
+    }
+
+    def origins(group_by, *others, **replaced):
+        model = SemanticModel(spark, TRIPS, (tables | replaced).get)
+        return summarize(model, group_by, ["Origins", *others])
+
+    groups = ["city[name]", "trip[km]"]
+    matched = [("Aa", 1.0, 2), ("Aa", None, 1), ("Bb", 1.0, 1), ("Bb", None, 1)]
+    assert_rows(origins(groups), [*matched, (None, 1.0, 2), (None, 2.0, 0)])
+    assert_rows(origins(["city[name]"], "Km"), [("Aa", 2, 5.0), ("Bb", 1, 2.0), (None, 2, 5.0)])
+    assert origins(["city[tags]"]).where("tags IS NOT NULL").first().origins == 3
+    assert_rows(origins(["city[name]"], city=tables["city"].limit(0)), [(None, 4)])
+    assert origins(groups, trip=tables["trip"].limit(0)).isEmpty()
+
+
 def test_an_inactive_relationship_can_be_switched_on(model):
     model.definition = TRIPS.activating(["destination"])
     assert_rows(summarize(model, ["city[name]"], ["Km"]), [("Aa", 6.0), ("Bb", 20.0), ("Cc", 40.0)])
