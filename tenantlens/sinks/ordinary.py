@@ -15,7 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from tenantlens.functions.expressions import constant, quoted
 from tenantlens.session import run_concurrently
@@ -55,6 +55,7 @@ class OrdinaryTable:
     """A plain or partitioned folder. It takes one writer at a time."""
 
     table_type = "Folder"
+    _inspected: tuple[str, StructType] | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -97,8 +98,7 @@ class OrdinaryTable:
 
     def read(self) -> DataFrame:
         """The rows. Partition values are text, as they are stored."""
-        one_file = self.spark.read.parquet(escape_glob(f"{self.folder}/{self._files.first_file()}"))
-        schema = with_text_columns(one_file.schema, self.partition_columns())
+        schema = with_text_columns(self._file_schema(), self.partition_columns())
         return self.spark.read.schema(schema).parquet(escape_glob(self.folder))
 
     def inventory(self, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -215,6 +215,14 @@ class OrdinaryTable:
     def _example(self) -> str | None:
         return (name := self._files.first_file()) and f"{self.folder}/{name}"
 
+    def _file_schema(self) -> StructType:
+        """One file's columns. Finding them takes a job, so they are kept until that file leaves."""
+        if not (self._inspected and self._files.contains(self._inspected[0])):
+            name = self._files.first_file()
+            one_file = self.spark.read.parquet(escape_glob(f"{self.folder}/{name}"))
+            self._inspected = name, one_file.schema
+        return self._inspected[1]
+
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
         stored, partitioning = self.read(), self.partition_columns()
         if missing := [name for name in partitioning if name not in rows.columns]:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tenantlens.sinks.inventory import listed_urls
+
 # The supported extensions, with the name the service gives each format.
 FILE_FORMATS = {".csv": "Csv", ".parquet": "Parquet"}
 
@@ -42,7 +44,8 @@ def read_files(
     if source_extension(source) == ".csv":
         return reader.options(**_CSV_OPTIONS, multiLine=multi_line).csv(source)
     rows = reader.parquet(source)
-    if schema:
+    # Only a source with such subfolders is worth a second listing and a second look at a footer.
+    if schema or listed_urls(rows).where(F.col("url").contains("=")).isEmpty():
         return rows
     stored = spark.read.parquet(source, recursiveFileLookup=True).schema
     named = [name for name in rows.columns if name not in stored.names]

@@ -10,6 +10,8 @@ import pytest
 
 from tenantlens.errors import SPARK_ERRORS
 from tenantlens.lakehouse.jobs import load_table
+from tenantlens.lakehouse.loading import load_files
+from tenantlens.sinks.ordinary import OrdinaryTable
 from tests.comparing import assert_rows
 from tests.tenants import moment
 
@@ -90,6 +92,29 @@ def test_partition_folders_keep_their_spelling(spark, tmp_path, load):
         load("n,month\n3,01", partition_by=["n"])
 
 
+def test_an_append_inspects_source_and_table_once_each(spark, load):
+    context, source = spark.sparkContext, pa.table({"n": [1, 1, None], "text": ["a", "a", None]})
+    load(source)
+    context.setLocalProperty("spark.jobGroup.id", "append")
+    try:
+        loaded = load(source, "Append")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(loaded, [(1, "a"), (1, "a"), (None, None)] * 2)
+    assert_rows(load(source.slice(0, 0), "Append"), loaded)
+    # Two jobs read a schema, one writes the rows, and two plan the moves of the new files.
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("append")) <= 5
+
+
+def test_an_open_table_takes_the_columns_of_the_files_that_replace_its_own(spark, tmp_path):
+    table, source = OrdinaryTable(spark, str(tmp_path / "t")), tmp_path / "new.parquet"
+    for rows in (pa.table({"n": [1, None]}), pa.table({"text": ["a", ""]})):
+        pq.write_table(rows, source)
+        loaded = load_files(table, str(source), replace_schema=True)
+        assert loaded.columns == rows.column_names
+        assert_rows(loaded, rows)
+
+
 def test_instants_are_stored_as_the_table_stores_them(tmp_path, load):
     def instants(unit, *values):
         return pa.table({"at": pa.array(values, pa.timestamp(unit, "UTC"))})
